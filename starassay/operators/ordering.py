@@ -1,0 +1,76 @@
+"""Row numbers and neighbours within groups that may be too large for one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starassay.functions.columns import named
+from starassay.sources.scratch import materialize
+
+
+@dataclass(frozen=True)
+class GroupOrder:
+    """The equivalent of ``PARTITION BY keys ORDER BY order``, with hot groups cut into slices.
+
+    ``sliced`` spreads the rows evenly over sorted ranges. The other methods take such rows, or a
+    subset of them, run a window inside each slice and patch in what the slices before it hold.
+    ``order`` must not have ties within a group.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``_slice``. The rows are stored, so the slices stay as they are."""
+        ranges = rows.repartitionByRange(*self.keys, *self.order)
+        return materialize(ranges.selectExpr("*", "spark_partition_id() AS _slice"))
+
+    def with_position(self, sliced: DataFrame, name: str) -> DataFrame:
+        """Add each row's place in its group, from 1."""
+        return self._patched(
+            sliced,
+            summary="count(*)",
+            carried=f"nullif(sum(_summary) OVER ({self._slices('ASC')}) - _summary, 0)",
+            result=f"row_number() OVER ({self._rows('ASC')}) + coalesce(_carried, 0) AS {name}",
+        )
+
+    def with_previous(self, sliced: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the previous row's value of a column that is never null."""
+        return self._with_neighbour(sliced, column, name, "ASC", "max_by")
+
+    def with_next(self, sliced: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the next row's value of a column that is never null."""
+        return self._with_neighbour(sliced, column, name, "DESC", "min_by")
+
+    def _with_neighbour(
+        self, sliced: DataFrame, column: str, name: str, direction: str, pick_last: str
+    ) -> DataFrame:
+        return self._patched(
+            sliced,
+            summary=f"{pick_last}({column}, struct({', '.join(self.order)}))",
+            carried=f"lag(_summary) OVER ({self._slices(direction)})",
+            result=f"coalesce(lag({column}) OVER ({self._rows(direction)}), _carried) AS {name}",
+        )
+
+    def _patched(self, sliced: DataFrame, summary: str, carried: str, result: str) -> DataFrame:
+        piece = [*self.keys, "_slice"]
+        patches = (
+            sliced.groupBy(*piece)
+            .agg(*named(_summary=summary))
+            .selectExpr(*piece, f"{carried} AS _carried")
+            .where("_carried IS NOT NULL")
+        )
+        # Only a slice's first group can have begun earlier, so there is at most one row per slice.
+        patched = sliced.join(F.broadcast(patches), piece, "left")
+        return patched.selectExpr("* EXCEPT (_carried)", result)
+
+    def _slices(self, direction: str) -> str:
+        return f"PARTITION BY {', '.join(self.keys)} ORDER BY _slice {direction}"
+
+    def _rows(self, direction: str) -> str:
+        order = ", ".join(f"{column} {direction}" for column in self.order)
+        return f"PARTITION BY {', '.join(self.keys)}, _slice ORDER BY {order}"

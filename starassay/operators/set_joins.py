@@ -1,0 +1,93 @@
+"""Finding overlapping sets without comparing every set with every other.
+
+Sets are rows ``(owner, item)`` without repeats, never arrays, so a set may have any size. The
+joins are exact and rest on prefix filtering: when items are ordered from rare to common, two
+sets with enough in common must share one of their rarer items, so the common items, which
+would pair up nearly everybody, never take part in a self-join. See Xiao, Wang, Lin and Yu,
+"Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008).
+"""
+
+from __future__ import annotations
+
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
+
+from starassay.functions.columns import named
+from starassay.operators.ordering import GroupOrder
+from starassay.operators.skew import first_per_group, lookup_join, with_group_totals
+from starassay.sources.scratch import materialize
+
+
+def as_second(rows: DataFrame, *shared: str) -> DataFrame:
+    """The other side of a self-join: every column but the ``shared`` ones gets the suffix 2."""
+    return rows.toDF(*[name if name in shared else f"{name}2" for name in rows.columns])
+
+
+def commonest_items(sets: DataFrame, owner: str, item: str, count: int) -> DataFrame:
+    """The rows of each set's ``count`` most widely held items.
+
+    Two sets that share more than ``count`` items still share one once both have lost these.
+    """
+    weighed = with_group_totals(sets, [item], holders="count(*)")
+    return first_per_group(weighed, [owner], ["holders DESC", item], count).select(*sets.columns)
+
+
+def shared_items(pairs: DataFrame, sets: DataFrame, owner: str, item: str) -> DataFrame:
+    """One row per pair ``(owner, owner2)`` and item in both sets, with both sets' other columns.
+
+    The work is the size of the first set, so put the smaller one first.
+    """
+    first = lookup_join(pairs, sets, [owner])
+    return lookup_join(first, as_second(sets, item), [f"{owner}2", item])
+
+
+def similar_sets(
+    sets: DataFrame, owner: str, item: str, min_size: int, min_jaccard: float
+) -> DataFrame:
+    """All pairs of sets of ``min_size`` or more whose Jaccard similarity reaches ``min_jaccard``.
+
+    Returns ``(owner, owner2, shared, jaccard)`` with ``owner`` before ``owner2``.
+    """
+    if not 0 < min_jaccard <= 1:
+        raise ValueError(f"min_jaccard must be above 0 and at most 1, but is {min_jaccard}")
+    sized = with_group_totals(sets.select(owner, item), [owner], size="count(*)")
+    eligible = materialize(sized.where(f"size >= {min_size}"))
+    # An item that one set alone holds counts in that set's size and matters for nothing else.
+    shareable = with_group_totals(eligible, [item], holders="count(*)").where("holders > 1")
+    common_first = GroupOrder([owner], ["rarity", item])
+    ordered = common_first.sliced(shareable.selectExpr(owner, item, "size", "-holders AS rarity"))
+    candidates = _candidates(common_first.with_position(ordered, "reach"), owner, item, min_jaccard)
+    return (
+        shared_items(candidates, ordered.select(owner, item), owner, item)
+        .groupBy(owner, f"{owner}2", "size", "size2")
+        .agg(*named(shared="count(*)"))
+        .selectExpr(
+            f"least({owner}, {owner}2) AS {owner}",
+            f"greatest({owner}, {owner}2) AS {owner}2",
+            "shared",
+            "shared / (size + size2 - shared) AS jaccard",
+        )
+        .where(f"jaccard >= {min_jaccard}")
+    )
+
+
+def _candidates(ranked: DataFrame, owner: str, item: str, min_jaccard: float) -> DataFrame:
+    """The pairs that may be similar, smaller set first.
+
+    ``reach`` counts a set's items that are at least as common as this one: the most that two sets
+    can share if it is the rarest item they have in common.
+    """
+    # Rounded down, so that the integer tests below never lose a pair.
+    part, whole = Fraction(int(min_jaccard * 1000), 1000).as_integer_ratio()
+    prefixes = materialize(
+        ranked.where(f"reach * {whole} >= size * {part}").select(item, owner, "size", "reach")
+    )
+    smaller = prefixes.where(f"reach * {part + whole} >= size * {2 * part}")
+    return (
+        smaller.join(as_second(prefixes, item), item)
+        .where(f"size < size2 OR (size = size2 AND {owner} < {owner}2)")
+        .where(f"least(reach, reach2) * {part + whole} >= (size + size2) * {part}")
+        .select(owner, f"{owner}2", "size", "size2")
+        .distinct()
+    )

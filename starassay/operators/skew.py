@@ -1,0 +1,49 @@
+"""Joins and per-group selections that hold up when one key owns a third of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from starassay.functions.columns import named
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on ``keys`` such that adaptive execution is always able to split a hot key.
+
+    Spark leaves a skewed partition whole if an aggregation before or after the join shares the
+    join's partitioning, which is the usual case when counts are joined back to their rows. The
+    redundant hash column gives the join a partitioning of its own. Nothing is hinted: a side is
+    broadcast only if Spark finds it below its size threshold.
+    """
+    key_hash = f"hash({', '.join(keys)}) AS _key_hash"
+    left, right = rows.selectExpr("*", key_hash), lookup.selectExpr("*", key_hash)
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    """Add its group's aggregates to every row, without the one task per group of a window."""
+    return lookup_join(rows, rows.groupBy(*keys).agg(*named(**aggregates)), keys)
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that is greatest by ``order``; the others never reach the shuffle."""
+    others = ", ".join(f"`{column}`" for column in rows.columns if column not in keys)
+    latest = named(latest=f"max_by(struct({others}), struct({', '.join(order)}))")
+    return rows.groupBy(*keys).agg(*latest).selectExpr(*keys, "latest.*")
+
+
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int
+) -> DataFrame:
+    """The first ``limit`` rows of each group, numbered from 1 in ``position``.
+
+    Spark applies a limit below ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000) in every
+    map task, so a hot group is cut down before it is brought together.
+    """
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    numbered = rows.selectExpr("*", f"row_number() OVER ({window}) AS position")
+    return numbered.where(f"position <= {limit}")

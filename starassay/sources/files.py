@@ -1,0 +1,68 @@
+"""Access to whichever Hadoop file system a path names, for listings and small marker files."""
+
+from __future__ import annotations
+
+import json
+from contextlib import AbstractContextManager, closing
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+from starassay.session import session_settings
+
+
+class Folder:
+    """A folder on shared storage, which need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of that name exists here."""
+        return self._system.exists(self._child(name))
+
+    def size(self) -> int:
+        """The bytes in all files at or under this path."""
+        return self._system.getContentSummary(self._to_path(self.path)).getLength()
+
+    def read_json(self, name: str) -> Any:
+        """The content of a file that ``create_json`` wrote."""
+        with closing(self._system.open(self._child(name))) as stream:
+            return json.loads(bytes(stream.readAllBytes()))
+
+    def create_json(self, name: str, content: Any) -> None:
+        """Create a file that appears whole or not at all. An existing file is never replaced."""
+        draft = self._child(f"_draft-{uuid4().hex}")
+        with closing(self._system.create(draft, False)) as stream:
+            stream.write(json.dumps(content).encode())
+        if self.has(name) or not self._system.rename(draft, self._child(name)):
+            raise FileExistsError(f"{self.path}/{name} was created by another writer")
+
+    def _child(self, name: str) -> Any:
+        return self._to_path(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder that lasts until ``close`` or the end of the application."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/starassay-{uuid4().hex}")
+        self._own_path = self._to_path(self.path)
+        self._system.mkdirs(self._own_path)
+        self._system.deleteOnExit(self._own_path)
+
+    def close(self) -> None:
+        """Remove the folder that this object made."""
+        self._system.delete(self._own_path, True)
+        self._system.cancelDeleteOnExit(self._own_path)
+
+
+def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have readers opened in the block list files with one task per core, not one per folder."""
+    cores = spark.sparkContext.defaultParallelism
+    return session_settings(
+        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    )

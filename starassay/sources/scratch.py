@@ -1,0 +1,79 @@
+"""Intermediate results, kept as Parquet in the shared folder named by ``spark.checkpoint.dir``.
+
+A written step outlives any executor and cuts lineage. Unlike a cached or checkpointed frame it
+also comes back with its true size, which Spark checks before it broadcasts one side of a join.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starassay.sources.files import Folder, TemporaryFolder
+
+_innermost_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_application_folders: dict[str, str] = {}
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="starassay-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that lasts until the enclosing ``scratch_scope`` or the application ends."""
+    parent = _innermost_scope.get()
+    if parent is None:
+        shared = shared_folder(spark)
+        if shared not in _application_folders:
+            _application_folders[shared] = TemporaryFolder(spark, shared).path
+        parent = _application_folders[shared]
+    return f"{parent}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the steps written inside the block when it ends; keep only stored tables past it."""
+    with closing(TemporaryFolder(spark, shared_folder(spark))) as folder:
+        token = _innermost_scope.set(folder.path)
+        try:
+            yield
+        finally:
+            _innermost_scope.reset(token)
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them as read back, in ``spark`` if that is given."""
+    spark = spark or rows.sparkSession
+    path = scratch_path(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_split(rows: DataFrame, condition: str) -> tuple[DataFrame | None, DataFrame | None]:
+    """Compute ``rows`` once; return those that meet ``condition`` and the rest, ``None`` if empty.
+
+    The two parts are stored apart, so Spark knows the size of each.
+    """
+    spark = rows.sparkSession
+    folder = Folder(spark, scratch_path(spark))
+    parts = rows.selectExpr("*", f"IF({condition}, 'met', 'rest') AS part")
+    parts.write.partitionBy("part").parquet(folder.path)
+    reader = spark.read.schema(rows.schema)
+    met, rest = (
+        reader.parquet(f"{folder.path}/{part}") if folder.has(part) else None
+        for part in ("part=met", "part=rest")
+    )
+    return met, rest

@@ -1,0 +1,163 @@
+"""Result tables that change all at once.
+
+Overwriting a folder in place loses data when a job stops half way, and cannot upsert into the
+table it reads. So every write goes to a new ``commit=...`` folder with Spark's ordinary writer,
+and then one small file in ``_commits`` names the paths that now make up the table. Readers see
+the old table or the new one, never a mix, and no stored file is ever changed or removed.
+A table takes one writer at a time.
+"""
+
+from __future__ import annotations
+
+from bisect import bisect_left
+from collections.abc import Collection, Sequence
+from typing import Any
+from urllib.parse import unquote
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from starassay.operators.skew import lookup_join
+from starassay.sources.files import Folder, listing_per_core
+
+_FORMAT_OPTIONS = {
+    "parquet": {},
+    "json": {},
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "multiLine": True,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
+}
+
+
+class Table:
+    """A stored table that can be replaced, appended to and merged into.
+
+    Args:
+        partition_by: Column whose values each get a folder, so that filters on it skip files.
+        cluster_by: Column whose equal values are written together, so that a merge on it
+            rewrites few files. A value with very many rows is still split over several tasks.
+        fmt: ``parquet``, ``json`` or ``csv``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        *,
+        partition_by: str | None = None,
+        cluster_by: str | None = None,
+        fmt: str = "parquet",
+    ) -> None:
+        if fmt not in _FORMAT_OPTIONS:
+            raise ValueError(f"unknown format {fmt!r}; choose from {', '.join(_FORMAT_OPTIONS)}")
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._partition_by = partition_by
+        self._cluster_by = partition_by or cluster_by
+        self._format = fmt
+        self._commits = Folder(spark, f"{self.path}/_commits")
+
+    def exists(self) -> bool:
+        """Whether any write has been completed."""
+        return self._commits.has("1.json")
+
+    def version(self) -> int:
+        """The number of commits. They are numbered without gaps, so bisection finds the last."""
+
+        def is_unused(version: int) -> bool:
+            return not self._commits.has(f"{version}.json")
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_unused)
+
+    def tag(self) -> str | None:
+        """The tag of the last write, by which a restarted job recognises work it has done."""
+        return self._commit()["tag"] if self.exists() else None
+
+    def locations(self) -> list[str]:
+        """The folders and files that hold the current rows, for readers other than Spark."""
+        return [f"{self.path}/{part}" for part in self._commit()["parts"]]
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current rows, or those of ``version``. Later writes don't change the frame."""
+        commit = self._commit(version)
+        return self._load(commit["parts"], StructType.fromJson(commit["schema"]))
+
+    def replace(self, rows: DataFrame, tag: str | None = None) -> Table:
+        """Make ``rows`` the whole table."""
+        return self._write(rows, [], tag)
+
+    def append(self, rows: DataFrame, tag: str | None = None) -> Table:
+        """Add ``rows``, unless the last write already carries ``tag``."""
+        if not self.exists():
+            return self.replace(rows, tag)
+        latest = self._commit()
+        if tag is not None and tag == latest["tag"]:
+            return self
+        return self._write(rows, latest["parts"], tag)
+
+    def merge(self, rows: DataFrame, replacing: DataFrame, tag: str | None = None) -> Table:
+        """Drop the stored rows whose key occurs in ``replacing`` and add ``rows``.
+
+        The columns of ``replacing`` are the key. Only files that hold a dropped row are rewritten.
+        """
+        if not self.exists():
+            return self.replace(rows, tag)
+        stored, key = self.read(), replacing.columns
+        placed = stored.selectExpr(*key, "_metadata.file_path")
+        hits = lookup_join(placed, replacing, key, "left_semi").select("file_path").distinct()
+        touched = {_part_of(file) for (file,) in hits.collect()}
+        untouched = sorted({_part_of(file) for file in stored.inputFiles()} - touched)
+        if touched:
+            others = lookup_join(self._load(touched, stored.schema), replacing, key, "left_anti")
+            rows = others.unionByName(rows)
+        return self._write(rows.select(*stored.columns), untouched, tag)
+
+    def _write(self, rows: DataFrame, kept: Sequence[str], tag: str | None) -> Table:
+        version = self.version() + 1
+        folder = f"commit={version:06d}-{uuid4().hex[:8]}"
+        if self._cluster_by:
+            rows = rows.hint("rebalance", self._cluster_by)
+        rows.write.save(
+            f"{self.path}/{folder}",
+            format=self._format,
+            partitionBy=self._partition_by,
+            **_FORMAT_OPTIONS[self._format],
+        )
+        commit = {"schema": rows.schema.jsonValue(), "parts": [*kept, folder], "tag": tag}
+        self._commits.create_json(f"{version}.json", commit)
+        return self
+
+    def _load(self, parts: Collection[str], schema: StructType) -> DataFrame:
+        with listing_per_core(self.spark):
+            rows = self.spark.read.load(
+                [f"{self.path}/{part}" for part in parts],
+                format=self._format,
+                schema=schema,
+                basePath=self.path,
+                **_FORMAT_OPTIONS[self._format],
+            )
+        return rows.select(*schema.names)
+
+    def _commit(self, version: int | None = None) -> dict[str, Any]:
+        version = version or self.version()
+        if not version:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return self._commits.read_json(f"{version}.json")
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with ``rows`` and return them as read back."""
+    return Table(rows.sparkSession, path).replace(rows).read()
+
+
+def _part_of(file_uri: str) -> str:
+    """A data file's path inside its table."""
+    return unquote(file_uri[file_uri.rindex("/commit=") + 1 :])
