@@ -39,17 +39,17 @@ def connected_components(links: DataFrame, node: str, scope: Sequence[str] = ())
     return groups.selectExpr(*scope, f"node AS {node}", "group_id", "group_size")
 
 
-def suspicious_repo_groups(suspicious: DataFrame, partner_links: DataFrame) -> DataFrame:
+def suspicious_repo_groups(suspicious: DataFrame, shared_members: DataFrame) -> DataFrame:
     """Each target's suspicious repositories, split into groups that are connected as partners.
 
-    The target is left out, because it is a partner of them all.
+    The target is left out, because it is a partner of them all. ``shared_members`` pairs each
+    repository with itself too, so one without links becomes a group of one.
     """
     nodes = suspicious.where("repo <> target_repo").select("target_repo", "repo")
-    links = partner_links
+    links = shared_members.select("target_repo", "repo", "repo2")
     for side in (nodes, as_second(nodes, "target_repo")):
         links = lookup_join(links, side, side.columns, "left_semi")
-    links = materialize(union_all([links, nodes.selectExpr("*", "repo AS repo2")]))
-    return connected_components(links, "repo", ["target_repo"])
+    return connected_components(materialize(links), "repo", ["target_repo"])
 
 
 def _leaders(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:

@@ -88,7 +88,7 @@ def run_activity_detector(
     """Score all targets, replace the four result tables and return the stored scores."""
     events = flatten_events(read_event_archive(spark, archive, days))
     with scratch_scope(spark):
-        write_results(detect_from_activity(events, targets, rules, store_actions=True), output)
+        write_results(detect_from_activity(events, targets, rules, store_steps=True), output)
     register_views(spark, output)
     return result_table(spark, output, "scores").read()
 
@@ -235,7 +235,7 @@ def _update_targets(
 ) -> None:
     with_evidence = any(name in EVIDENCE_TABLES for name in names)
     with scratch_scope(events.sparkSession):
-        result = detect_from_activity(events, targets, rules, store_actions=with_evidence)
+        result = detect_from_activity(events, targets, rules, store_steps=with_evidence)
         write_results(result, output, names, only=targets)
 
 

@@ -149,7 +149,7 @@ def summarise_cohorts(
     )
     accounts = (
         account_counts(traits, scope)
-        .join(repo_lists, list(account), "left")
+        .join(repo_lists.hint("merge"), list(account), "left")
         .selectExpr("* EXCEPT (repos)", f"IF(n_repos <= {max_repos}, repos, NULL) AS repos")
     )
     members = materialize(lookup_join(cohort, accounts, account))

@@ -138,13 +138,13 @@ def _hits_among_own(cohorts: Cohorts, suspicious: DataFrame, hyperactive: DataFr
 
 
 def _with_hits(cohorts: Cohorts, hits: DataFrame) -> DataFrame:
+    """Fold each member's hits into its row, with one shuffle where a join would take two."""
     member = [*cohorts.keys, "actor"]
-    found = hits.groupBy(*member).agg(
-        *named(hits="sort_array(collect_list(repo))", n_hits="count(*)")
-    )
-    return cohorts.members.join(found, member, "left").selectExpr(
-        "* EXCEPT (repos, hits, n_hits)",
-        "coalesce(hits, array()) AS spammy_repo_overlap",
-        "coalesce(n_hits, 0) AS n_spammy_repo_overlap",
-        "coalesce(n_hits, 0) / n_repos AS p_spammy_repo_overlap",
+    members = cohorts.members.drop("repos")
+    columns = named(
+        **{name: f"max({name})" for name in members.columns if name not in member},
+        spammy_repo_overlap="sort_array(collect_list(repo))",
+        n_spammy_repo_overlap="count(repo)",
+        p_spammy_repo_overlap="count(repo) / max(n_repos)",
     )
+    return union_all([members, hits]).groupBy(*member).agg(*columns)

@@ -6,6 +6,8 @@ Only members that are not hyperactive count here. Two repositories are *partners
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named, sorted_set
@@ -85,20 +87,42 @@ def repo_members(cohorts: Cohorts, min_shared: int) -> DataFrame:
     )
 
 
-def partner_statistics(cohorts: Cohorts, min_shared: int) -> DataFrame:
+def shared_members(cohorts: Cohorts, min_shared: int) -> DataFrame:
+    """Each pair of partners once, with the number and the list of the members they share.
+
+    A repository paired with itself counts its own members. Pairs are formed inside one member's
+    list, whose length the hyperactivity rule bounds, and are counted before the shuffle. Spark
+    builds the lists, ``actor_overlap``, only for a caller that reads them.
+    """
+    return (
+        _lists_of_shared_repos(cohorts)
+        .selectExpr("*", "posexplode(repos) AS (place, repo)")
+        .selectExpr("* EXCEPT (repos)", "explode(slice(repos, place + 1, size(repos))) AS repo2")
+        .groupBy(*cohorts.keys, "repo", "repo2")
+        .agg(
+            *named(
+                shared_actors="count(*)",
+                actor_overlap="sort_array(collect_list(IF(repo <> repo2, actor, NULL)))",
+            )
+        )
+        .where(f"shared_actors >= {min_shared}")
+    )
+
+
+def partner_statistics(shared: DataFrame, keys: Sequence[str] = ("target_repo",)) -> DataFrame:
     """Per repository with partners: the mean number of shared members, also as a share of its own.
 
-    Each ratio is one division of exact integers, so a threshold is met or missed whatever the
-    order of the rows.
+    ``shared`` is ``shared_members``. Each ratio is one division of exact integers, so a threshold
+    is met or missed whatever the order of the rows.
     """
-    ends = _shared_members(cohorts, min_shared).selectExpr(
-        *cohorts.keys,
+    ends = shared.selectExpr(
+        *keys,
         "shared_actors",
         "repo <> repo2 AS is_partner",
         "explode(array_distinct(array(repo, repo2))) AS repo",
     )
     return (
-        ends.groupBy(*cohorts.keys, "repo")
+        ends.groupBy(*keys, "repo")
         .agg(
             *named(
                 n_actors="max(shared_actors)",
@@ -115,10 +139,11 @@ def partner_statistics(cohorts: Cohorts, min_shared: int) -> DataFrame:
     )
 
 
-def repo_pairs(cohorts: Cohorts, activity: DataFrame, min_shared: int) -> DataFrame:
+def repo_pairs(shared: DataFrame, activity: DataFrame) -> DataFrame:
     """Both directions of every pair of partners, with the intersections of their sets.
 
-    ``activity`` is ``repo_activity``. Shares are relative to the sets of ``repo``, not ``repo2``.
+    ``shared`` is ``shared_members`` and ``activity`` is ``repo_activity``. Shares are relative to
+    the sets of ``repo``, not of ``repo2``.
     """
     sizes = ", ".join(f"n_{facet}" for facet in REPO_OVERLAPS)
     sides = activity.selectExpr(
@@ -127,8 +152,7 @@ def repo_pairs(cohorts: Cohorts, activity: DataFrame, min_shared: int) -> DataFr
     second_sides = sides.toDF("target_repo", "repo2", "sets2", "sizes2")
     overlaps = REPO_OVERLAPS.items()
     return (
-        _shared_members(cohorts, min_shared)
-        .where("repo <> repo2")
+        shared.where("repo <> repo2")
         .transform(lookup_join, sides, _REPO)
         .transform(lookup_join, second_sides, ["target_repo", "repo2"])
         .selectExpr(
@@ -177,33 +201,6 @@ def repo_clusters(pairs: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
-def partner_links(cohorts: Cohorts, min_shared: int) -> DataFrame:
-    """Every pair of partners once, as ``repo`` before ``repo2``."""
-    pairs = _shared_members(cohorts, min_shared).where("repo <> repo2")
-    return pairs.select(*cohorts.keys, "repo", "repo2")
-
-
-def _shared_members(cohorts: Cohorts, min_shared: int) -> DataFrame:
-    """The members that two repositories share; a repository paired with itself counts its own.
-
-    Pairs are formed inside one member's list, whose length the hyperactivity rule bounds, and are
-    counted before the shuffle. Spark skips the member arrays unless a caller reads them.
-    """
-    return (
-        _lists_of_shared_repos(cohorts)
-        .selectExpr("*", "posexplode(repos) AS (place, repo)")
-        .selectExpr("* EXCEPT (repos)", "explode(slice(repos, place + 1, size(repos))) AS repo2")
-        .groupBy(*cohorts.keys, "repo", "repo2")
-        .agg(
-            *named(
-                shared_actors="count(*)",
-                actor_overlap="sort_array(collect_list(IF(repo <> repo2, actor, NULL)))",
-            )
-        )
-        .where(f"shared_actors >= {min_shared}")
-    )
-
-
 def _lists_of_shared_repos(cohorts: Cohorts) -> DataFrame:
     """Each member's repositories without those that nobody else in the cohort touched.
 

@@ -9,6 +9,7 @@ from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starassay.operators import actors, labels, repos
 from starassay.operators.cohorts import (
@@ -41,6 +42,8 @@ class ActivityVerdicts:
         cohort: Stored ``starring_actors``.
         activity: The flat events of those accounts.
         targets: The cohorts that get a score row even if they are empty.
+        scope: Extra columns of ``cohort`` and ``activity`` that tell independent runs apart.
+        store_steps: Also store the large steps, which pays off if several results read them.
     """
 
     cohort: DataFrame
@@ -48,22 +51,39 @@ class ActivityVerdicts:
     targets: DataFrame | None
     rules: ActivityRules = DEFAULT_ACTIVITY_RULES
     scope: Sequence[str] = ()
+    store_steps: bool = False
 
     @_step
     def cohorts(self) -> Cohorts:
         """The members with their counts and repositories."""
         return summarise_cohorts(self.cohort, self.activity, self.rules.max_repos, self.scope)
 
+    @_step
+    def shared_members(self) -> DataFrame:
+        """The pairs of partner repositories."""
+        return repos.shared_members(self.cohorts, self.rules.min_shared)
+
+    @_step
+    def partner_counts(self) -> DataFrame:
+        """``shared_members`` without the lists of members."""
+        counts = self.shared_members.withColumn("actor_overlap", F.array().cast("array<string>"))
+        return materialize(counts) if self.store_steps else counts
+
     @_step
     def partner_statistics(self) -> DataFrame:
         """Each repository's overlap with its partners."""
-        return repos.partner_statistics(self.cohorts, self.rules.min_shared)
+        return repos.partner_statistics(self.partner_counts, self.cohorts.keys)
 
     @_step
     def suspicious_repos(self) -> DataFrame:
         """The repositories on which a cohort clusters."""
         return materialize(labels.suspicious_repos(self.partner_statistics, self.rules))
 
+    @_step
+    def suspicious_overlap(self) -> DataFrame:
+        """The suspicious repositories that each member touched."""
+        return labels.suspicious_overlap(self.cohorts, self.suspicious_repos)
+
     @_step
     def actor_labels(self) -> DataFrame:
         """The verdict on every member."""
@@ -93,11 +113,6 @@ class ActivityResult(ActivityVerdicts):
         """Each member's resemblance to the rest of its cohort."""
         return actors.actor_similarity(self.activity, self.cohort)
 
-    @_step
-    def suspicious_overlap(self) -> DataFrame:
-        """The suspicious repositories that each member touched."""
-        return labels.suspicious_overlap(self.cohorts, self.suspicious_repos)
-
     @_step
     def actors(self) -> DataFrame:
         """The full actor table: activity, similarity, suspicious overlap and verdict."""
@@ -120,13 +135,13 @@ class ActivityResult(ActivityVerdicts):
     @_step
     def repo_pairs(self) -> DataFrame:
         """The overlap of every pair of partners."""
-        return repos.repo_pairs(self.cohorts, self._shared_repos, self.rules.min_shared)
+        return repos.repo_pairs(self.shared_members, self._shared_repos)
 
     @_step
     def repo_labels(self) -> DataFrame:
         """The full repository table: activity, mean overlap with partners and verdict."""
-        clusters = repos.repo_clusters(self.repo_pairs, self._shared_repos)
-        return labels.label_repos(clusters, self.rules)
+        pairs = repos.repo_pairs(self.partner_counts, self._shared_repos)
+        return labels.label_repos(repos.repo_clusters(pairs, self._shared_repos), self.rules)
 
     @_step
     def _shared_repos(self) -> DataFrame:
@@ -150,15 +165,15 @@ def detect_from_activity(
     events: DataFrame,
     targets: DataFrame | None = None,
     rules: ActivityRules = DEFAULT_ACTIVITY_RULES,
-    store_actions: bool = False,
+    store_steps: bool = False,
 ) -> ActivityResult:
     """Like ``label_from_activity``, with the evidence tables as well.
 
-    Set ``store_actions`` when several of them will be read: the members' events are then
-    extracted and parsed once instead of once per table.
+    Set ``store_steps`` when several of them will be read: the members' events are then extracted
+    and parsed, and their repositories paired, once instead of once per table.
     """
     cohort = materialize(starring_actors(events, targets))
     actions = normalize_actions(cohort_activity(events, cohort))
-    if store_actions:
+    if store_steps:
         actions = materialize(actions.drop("id", "actor_id", "repo_id", "type", "day"))
-    return ActivityResult(cohort, actions, targets, rules)
+    return ActivityResult(cohort, actions, targets, rules, store_steps=store_steps)

@@ -49,7 +49,7 @@ def suspicious_overlap(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """The suspicious repositories that each member touched: the case for a cluster label."""
-    return Run(spark, data_dir, options).evidence().suspicious_overlap.selectExpr(
+    return Run(spark, data_dir, options).verdicts().suspicious_overlap.selectExpr(
         "target_repo",
         "actor",
         "n_repos",

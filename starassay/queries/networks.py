@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starassay.analysis import timing
@@ -9,7 +11,6 @@ from starassay.graph import cascades, communities, components, footprints, locks
 from starassay.graph.density import densest_block
 from starassay.graph.propagation import suspicion_scores
 from starassay.operators.cohorts import first_stars, starring_actors
-from starassay.operators.repos import partner_links
 from starassay.operators.set_joins import similar_sets
 from starassay.queries.options import DEFAULTS, Options, Run
 from starassay.sources.scratch import materialize
@@ -82,9 +83,8 @@ def suspicious_repo_groups(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """Each target's suspicious repositories in connected groups, to tell campaigns apart."""
-    verdicts = Run(spark, data_dir, options).verdicts()
-    links = partner_links(verdicts.cohorts, options.activity_rules.min_shared)
-    return components.suspicious_repo_groups(verdicts.suspicious_repos, links)
+    verdicts = replace(Run(spark, data_dir, options).verdicts(), store_steps=True)
+    return components.suspicious_repo_groups(verdicts.suspicious_repos, verdicts.partner_counts)
 
 
 def snowball_from_known_fakes(

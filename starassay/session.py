@@ -18,6 +18,10 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the call site of every column costs more than it helps in a packaged job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no jars, so generated code needs no class loader per session; and iterative
+    # jobs generate more classes than the default cache of 100 keeps.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -32,6 +32,7 @@ _FORMAT_OPTIONS = {
         "ignoreTrailingWhiteSpace": False,
     },
 }
+FORMATS = tuple(_FORMAT_OPTIONS)
 
 
 class Table:
@@ -53,8 +54,8 @@ class Table:
         cluster_by: str | None = None,
         fmt: str = "parquet",
     ) -> None:
-        if fmt not in _FORMAT_OPTIONS:
-            raise ValueError(f"unknown format {fmt!r}; choose from {', '.join(_FORMAT_OPTIONS)}")
+        if fmt not in FORMATS:
+            raise ValueError(f"unknown format {fmt!r}; choose from {', '.join(FORMATS)}")
         self.spark = spark
         self.path = path.rstrip("/")
         self._partition_by = partition_by
