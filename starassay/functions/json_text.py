@@ -22,15 +22,15 @@ _SCALARS = {T.StringType(): "STRING", T.LongType(): "BIGINT", T.BooleanType(): "
 def with_document(rows: DataFrame, text: str, shape: str, name: str) -> DataFrame:
     """Add column ``name``: ``text`` parsed as the DDL type ``shape``, or null if it isn't one.
 
-    The text is wrapped in an envelope whose last field the parser reaches only after exactly
-    one complete value.
+    The text is wrapped in an envelope, which has just its two keys only if the text is exactly one
+    complete value.
     """
-    envelope = f"""concat('{{"value":', {text}, ',"complete":true}}')"""
-    schema = f"value {shape}, complete BOOLEAN, error STRING"
+    envelope = f"""concat('{{"envelope":{{"value":', {text}, ',"end of value":null}}}}')"""
+    schema = f"envelope MAP<STRING, {shape}>, error STRING"
+    is_intact = "_json.error IS NULL AND map_keys(_json.envelope) = array('value', 'end of value')"
     parsed = rows.selectExpr("*", f"from_json({envelope}, '{schema}', {_OPTIONS}) AS _json")
     return parsed.selectExpr(
-        "* EXCEPT (_json)",
-        f"IF(_json.complete AND _json.error IS NULL, _json.value, NULL) AS {name}",
+        "* EXCEPT (_json)", f"IF({is_intact}, _json.envelope['value'], NULL) AS {name}"
     )
 
 

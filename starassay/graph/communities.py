@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named
 from starassay.graph.nodes import OPPOSITE
+from starassay.operators.set_joins import as_second
 from starassay.operators.skew import lookup_join, with_group_totals
 from starassay.sources.scratch import materialize
 
 # Votes are whole numbers, so that sums and ties don't depend on the order of rows.
 _VOTES_PER_ACCOUNT = 100_000
 
+# Two communities merge if the votes between them exceed chance by this share of the smaller's own.
+_MIN_TIE = 0.3
+
 # A seller's accounts star most of its customers, whereas fans each pick a few from their field.
 _CHARACTER = """CASE
     WHEN community_size = 1 THEN 'isolated'
@@ -46,7 +50,8 @@ def co_star_communities(stars: DataFrame, sweeps: int = 3) -> DataFrame:
     accounts = _first_choices(votes, voters)
     repos = _best_choices(accounts, "actor", votes, total)
     for _ in range(sweeps - 1):
-        accounts = _best_choices(repos, "repo", votes, total)
+        merged = _merge_fragments(accounts, repos, votes, total)
+        accounts = _best_choices(merged, "repo", votes, total)
         repos = _best_choices(accounts, "actor", votes, total)
     return _describe(stars, accounts, repos)
 
@@ -81,6 +86,49 @@ def _best_choices(chosen: DataFrame, kind: str, votes: DataFrame, total: int) ->
     )
 
 
+def _merge_fragments(
+    accounts: DataFrame, repos: DataFrame, votes: DataFrame, total: int
+) -> DataFrame:
+    """Move each community's repositories into the larger community it is most closely tied to.
+
+    Single moves cannot reunite a field that has settled into several parts. A tie counts only if
+    it is strong beside the community's own stars, so a small, tight group isn't swallowed.
+    """
+    flows = materialize(
+        lookup_join(votes, accounts.selectExpr("actor", "community AS home"), ["actor"])
+        .transform(lookup_join, repos, ["repo"])
+        .groupBy("home", "community")
+        .agg(*named(flow="sum(vote)"))
+        .selectExpr(
+            "stack(2, home, community, flow, 0L, community, home, 0L, flow)"
+            " AS (community, community2, sent, received)"
+        )
+    )
+    sizes = flows.groupBy("community").agg(
+        *named(
+            given="sum(sent)",
+            taken="sum(received)",
+            kept="sum(IF(community = community2, sent, 0))",
+        )
+    )
+    by_chance = f"given * (taken2 / {total}) + given2 * (taken / {total})"
+    moves = (
+        lookup_join(flows, sizes, ["community"])
+        .transform(lookup_join, as_second(sizes), ["community2"])
+        .where("taken2 > taken OR (taken2 = taken AND community2 > community)")
+        .groupBy("community", "community2", "kept")
+        .agg(*named(tie=f"sum(sent + received) - max({by_chance})"))
+        .where(f"tie > {_MIN_TIE} * kept")
+        .groupBy("community")
+        .agg(*named(larger="max_by(community2, struct(tie, community2))"))
+    )
+    return materialize(
+        lookup_join(repos, moves, ["community"], "left").selectExpr(
+            "repo", "coalesce(larger, community) AS community", "weight"
+        )
+    )
+
+
 def _describe(stars: DataFrame, accounts: DataFrame, repos: DataFrame) -> DataFrame:
     homes = accounts.selectExpr("actor", "community AS home")
     per_repo = materialize(

@@ -51,10 +51,11 @@ def account_segments(
 
 
 def _best_model(vectors: DataFrame, k: int, good_cost: float, attempts: int) -> KMeansModel:
+    # Unlike the block solver, the row solver copes with fewer than k distinct points.
+    search = KMeans(k=k, tol=0.01, solver="row", weightCol="weight", predictionCol="segment")
     models = []
     for seed in range(attempts):
-        search = KMeans(k=k, seed=seed, tol=0.01, weightCol="weight", predictionCol="segment")
-        models.append(search.fit(vectors))
+        models.append(search.setSeed(seed).fit(vectors))
         if models[-1].summary.trainingCost <= good_cost:
             break
     return min(models, key=lambda model: model.summary.trainingCost)

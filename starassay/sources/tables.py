@@ -32,6 +32,8 @@ _FORMAT_OPTIONS = {
         "ignoreTrailingWhiteSpace": False,
     },
 }
+# Without a stand-in for null, the CSV reader takes quoted empty text for null as well.
+_READ_OPTIONS = _FORMAT_OPTIONS | {"csv": _FORMAT_OPTIONS["csv"] | {"nullValue": "\0"}}
 FORMATS = tuple(_FORMAT_OPTIONS)
 
 
@@ -143,7 +145,7 @@ class Table:
                 format=self._format,
                 schema=schema,
                 basePath=self.path,
-                **_FORMAT_OPTIONS[self._format],
+                **_READ_OPTIONS[self._format],
             )
         return rows.select(*schema.names)
 

@@ -124,19 +124,23 @@ def events_frame(spark: SparkSession, events: Iterable[dict]) -> DataFrame:
 
 
 @contextmanager
-def stopping_at(marker: str) -> Iterator[None]:
-    """Expect the block to stop, as in a crash, just before it creates a marker file.
+def stopping_at(marker: str, after: bool = False) -> Iterator[None]:
+    """Expect the block to stop, as in a crash, just before or ``after`` it creates a marker file.
 
     ``marker`` is the end of the file's path, such as ``scores/_commits/1.json``. The data that the
-    marker would have published is already on disk by then.
+    marker publishes is already on disk by then.
     """
     create = Folder.create_json
 
     def create_or_stop(folder: Folder, name: str, content: object) -> None:
-        if f"{folder.path}/{name}".endswith(f"/{marker}"):
+        stops = f"{folder.path}/{name}".endswith(f"/{marker}")
+        if after or not stops:
+            create(folder, name, content)
+        if stops:
             raise RuntimeError("stopped for the test")
-        create(folder, name, content)
 
-    with patch.object(Folder, "create_json", create_or_stop):
-        with pytest.raises(Exception, match="stopped for the test"):
-            yield
+    with (
+        patch.object(Folder, "create_json", create_or_stop),
+        pytest.raises(Exception, match="stopped for the test"),
+    ):
+        yield

@@ -1,4 +1,4 @@
-"""Every query against its DuckDB statement, on sample tables and on messy ones."""
+"""Every query against its DuckDB statement, on messy, empty and sample tables."""
 
 from __future__ import annotations
 
@@ -34,6 +34,6 @@ def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 
 
 @pytest.mark.parametrize("query", WITH_SQL)
-@pytest.mark.parametrize("data", ["messy_dir", "sample_dir"])
+@pytest.mark.parametrize("data", ["messy_dir", "empty_dir", "sample_dir"])
 def test_query_matches_its_sql(comparisons, query, data):
     comparisons[query, data].result()
