@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Sequence
 from dataclasses import fields
 from typing import Any
@@ -30,6 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options = _options(given)
     except ValueError as error:
         parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("starassay").setLevel(logging.INFO)
     spark = build_session(given.master)
     result = QUERIES[given.query](spark, given.data, options)
     if given.output:

@@ -6,35 +6,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starassay.functions.columns import named, union_all
+from starassay.functions.columns import named
 from starassay.operators.set_joins import as_second
 from starassay.operators.skew import lookup_join, with_group_totals
-from starassay.sources.scratch import materialize
+from starassay.sources.scratch import materialize, materialize_if_any
 
 
 def connected_components(links: DataFrame, node: str, scope: Sequence[str] = ()) -> DataFrame:
     """Each linked node's ``group_id``, the smallest name in its component, and ``group_size``.
 
     ``links`` are stored rows ``(*scope, node, node2)``; a link to itself includes a lone node.
-    In each pass every node merges into its neighbour with the lowest hash. That shrinks any graph
-    by a constant factor on average, so even a long chain takes a logarithmic number of passes.
-    See Bögeholz, Brand and Todor, "In-database Connected Component Analysis" (ICDE 2020).
+    In each pass every node moves two steps towards the lowest hash around it, and nodes that end
+    up together merge. That shrinks any graph by a constant factor on average, so even a long chain
+    takes a logarithmic number of passes. See Bögeholz, Brand and Todor, "In-database Connected
+    Component Analysis" (ICDE 2020).
     """
     edges = links.selectExpr(*scope, f"{node} AS node", f"{node}2 AS node2")
     merges: list[DataFrame] = []
-    while not merges or not edges.isEmpty():
-        merges.append(materialize(_leaders(edges, scope, seed=len(merges))))
-        edges = materialize(_between_leaders(edges, merges[-1], scope))
-    leaders = merges.pop()
-    for earlier in reversed(merges):
-        final = leaders.toDF(*scope, "leader", "final")
-        leaders = materialize(
-            lookup_join(earlier, final, [*scope, "leader"], "left").selectExpr(
-                *scope, "node", "coalesce(final, leader) AS leader"
-            )
-        )
+    while edges is not None:
+        nearest = _lowest_neighbours(edges, scope, seed=len(merges))
+        merges.append(materialize(_follow(nearest, nearest, scope)))
+        edges = materialize_if_any(_between_leaders(edges, merges[-1], scope))
+    leaders = merges[-1]
+    for earlier in reversed(merges[:-1]):
+        leaders = _follow(earlier, leaders, scope)
     groups = with_group_totals(
-        leaders, [*scope, "leader"], group_id="min(node)", group_size="count(*)"
+        materialize(leaders), [*scope, "leader"], group_id="min(node)", group_size="count(*)"
     )
     return groups.selectExpr(*scope, f"node AS {node}", "group_id", "group_size")
 
@@ -52,7 +49,7 @@ def suspicious_repo_groups(suspicious: DataFrame, shared_members: DataFrame) ->
     return connected_components(materialize(links), "repo", ["target_repo"])
 
 
-def _leaders(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
+def _lowest_neighbours(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
     ends = [f"struct(xxhash64({seed}, {end}) AS lot, {end} AS name)" for end in ("node", "node2")]
     return (
         edges.selectExpr("*", f"least({', '.join(ends)}) AS lower_end")
@@ -62,6 +59,14 @@ def _leaders(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
     )
 
 
+def _follow(first: DataFrame, second: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Chain two maps from ``node`` to ``leader``. A leader that the second lacks stays."""
+    onward = second.toDF(*scope, "leader", "next_leader")
+    return lookup_join(first, onward, [*scope, "leader"], "left").selectExpr(
+        *scope, "node", "coalesce(next_leader, leader) AS leader"
+    )
+
+
 def _between_leaders(edges: DataFrame, leaders: DataFrame, scope: Sequence[str]) -> DataFrame:
     return (
         lookup_join(edges, leaders, [*scope, "node"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable
 from typing import Any
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starassay.sources.files import Folder
 from starassay.sources.tables import Table
 
+_log = logging.getLogger(__name__)
+
 
 class Progress:
     """One marker file per finished stage, in ``<output>/_runs/<run_id>``.
@@ -44,6 +47,7 @@ class Progress:
         """Mark ``stage`` as finished, once its output is safely stored."""
         if not self.is_finished(stage):
             self._folder.create_json(f"{stage}.json", {"settings": self._settings, **notes})
+            _log.info("finished stage %s of %s %s", stage, self._folder.path, notes or "")
 
     def stored(self, stage: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table ``<output>/<stage>``, which is built and written only if still unfinished.

@@ -98,9 +98,8 @@ def actor_similarity(actions: DataFrame, cohort: DataFrame) -> DataFrame:
     A lone member has null means and empty overlaps.
     """
     traits = materialize(account_traits(actions, list(ACTOR_OVERLAPS)).where("value IS NOT NULL"))
-    sizes = traits.groupBy("actor").agg(
-        *named(n_traits="count(*)", **{f"n_{f}": f"count_if(facet = '{f}')" for f in ACTOR_OVERLAPS})
-    )
+    set_sizes = {f"n_{facet}": f"count_if(facet = '{facet}')" for facet in ACTOR_OVERLAPS}
+    sizes = traits.groupBy("actor").agg(*named(n_traits="count(*)", **set_sizes))
     members = materialize(
         with_group_totals(
             lookup_join(cohort.select(*_MEMBER), sizes, ["actor"]),

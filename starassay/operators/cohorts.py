@@ -83,7 +83,9 @@ def targets_starred_by(events: DataFrame, actors: DataFrame, targets: DataFrame)
 def normalize_actions(events: DataFrame) -> DataFrame:
     """Add ``date``, ``is_star`` and ``event``: the type, then the JSON text of its action."""
     action = field_text("payload", "action", "_payload.action")
-    return with_document(events, "payload", "STRUCT<action: VARIANT>", "_payload").selectExpr(
+    # About half of all payloads cannot hold the key, plainly or escaped, and need no parsing.
+    relevant = r"IF(contains(payload, 'action') OR contains(payload, r'\u00'), payload, NULL)"
+    return with_document(events, relevant, "STRUCT<action: VARIANT>", "_payload").selectExpr(
         "* EXCEPT (_payload)",
         f"concat(type, coalesce({action}, '')) AS event",
         "to_date(created_at) AS date",

@@ -14,6 +14,8 @@ from starassay.rules import CLUSTER, LOW_ACTIVITY, UNKNOWN, ActivityRules
 
 IS_SUSPECTED = f"fake_acct <> '{UNKNOWN}'"
 
+OVERLAP_COLUMNS = ("spammy_repo_overlap", "n_spammy_repo_overlap", "p_spammy_repo_overlap")
+
 SCORE_COUNTS = {
     "total_users_starring_repo": "count(fake_acct)",
     "fake_stars": f"count_if({IS_SUSPECTED})",

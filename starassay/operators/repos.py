@@ -79,11 +79,9 @@ def repo_members(cohorts: Cohorts, min_shared: int) -> DataFrame:
     """
     members = drop_hyperactive(cohorts.members).select("target_repo", "actor")
     touches = lookup_join(members, cohorts.touches, ["actor"])
+    shared_repos = "count_if(is_shared) OVER (PARTITION BY target_repo, actor)"
     return with_group_totals(touches, _REPO, is_shared=f"count(*) >= {min_shared}").selectExpr(
-        *_REPO,
-        "actor",
-        "n",
-        "is_shared AND count_if(is_shared) OVER (PARTITION BY target_repo, actor) > 1 AS in_overlap",
+        *_REPO, "actor", "n", f"is_shared AND {shared_repos} > 1 AS in_overlap"
     )
 
 

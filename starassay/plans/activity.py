@@ -117,14 +117,10 @@ class ActivityResult(ActivityVerdicts):
     def actors(self) -> DataFrame:
         """The full actor table: activity, similarity, suspicious overlap and verdict."""
         member = ["target_repo", "actor"]
-        described = self.actor_activity.join(self.actor_similarity, member)
         verdicts = labels.label_actors(self.suspicious_overlap, self.rules).selectExpr(
-            *member,
-            "spammy_repo_overlap",
-            "n_spammy_repo_overlap",
-            "p_spammy_repo_overlap",
-            "fake_acct",
+            *member, "n / n_repos AS actions_per_repo", *labels.OVERLAP_COLUMNS, "fake_acct"
         )
+        described = self.actor_activity.drop("actions_per_repo").join(self.actor_similarity, member)
         return described.join(verdicts, member)
 
     @_step
@@ -138,10 +134,15 @@ class ActivityResult(ActivityVerdicts):
         return repos.repo_pairs(self.shared_members, self._shared_repos)
 
     @_step
-    def repo_labels(self) -> DataFrame:
-        """The full repository table: activity, mean overlap with partners and verdict."""
+    def repo_clusters(self) -> DataFrame:
+        """Each repository's activity and mean overlap with its partners."""
         pairs = repos.repo_pairs(self.partner_counts, self._shared_repos)
-        return labels.label_repos(repos.repo_clusters(pairs, self._shared_repos), self.rules)
+        return repos.repo_clusters(pairs, self._shared_repos)
+
+    @_step
+    def repo_labels(self) -> DataFrame:
+        """The full repository table: ``repo_clusters`` with the verdict."""
+        return labels.label_repos(self.repo_clusters, self.rules)
 
     @_step
     def _shared_repos(self) -> DataFrame:
@@ -153,7 +154,7 @@ def label_from_activity(
     targets: DataFrame | None = None,
     rules: ActivityRules = DEFAULT_ACTIVITY_RULES,
 ) -> ActivityVerdicts:
-    """Judge the stargazers of ``targets``, or of every starred repository, from flat events.
+    """Label the stargazers of ``targets``, or of every starred repository, from flat events.
 
     The log is scanned twice however many targets there are, and payloads are never read.
     """

@@ -51,6 +51,6 @@ def detect_from_profiles(
     targets: DataFrame,
     rules: ProfileRules = DEFAULT_PROFILE_RULES,
 ) -> ProfileResult:
-    """Judge the listed stars of ``targets`` by their accounts' profiles, one per login."""
+    """Classify the listed stars of ``targets`` by their accounts' profiles, one per login."""
     classified = flag_profiles(enrich_stargazers(stargazers, profiles), rules)
     return ProfileResult(targets, stargazers, classified)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starassay.operators import actors, cohorts, repos
+from starassay.operators.labels import OVERLAP_COLUMNS
 from starassay.queries.options import DEFAULTS, Options, Run
 
 
@@ -49,14 +50,8 @@ def suspicious_overlap(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """The suspicious repositories that each member touched: the case for a cluster label."""
-    return Run(spark, data_dir, options).verdicts().suspicious_overlap.selectExpr(
-        "target_repo",
-        "actor",
-        "n_repos",
-        "spammy_repo_overlap",
-        "n_spammy_repo_overlap",
-        "p_spammy_repo_overlap",
-    )
+    overlap = Run(spark, data_dir, options).verdicts().suspicious_overlap
+    return overlap.select("target_repo", "actor", "n_repos", *OVERLAP_COLUMNS)
 
 
 def actor_labels(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -65,6 +60,11 @@ def actor_labels(spark: SparkSession, data_dir: str, options: Options = DEFAULTS
     return run.store("actor_labels", run.verdicts().actor_labels)
 
 
+def actor_summary(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Each member's label with all its evidence: activity, similarity and suspicious overlap."""
+    return Run(spark, data_dir, options).evidence(store_steps=True).actors
+
+
 def repo_activity(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """What each cohort, without its hyperactive members, did on every repository."""
     return Run(spark, data_dir, options).evidence().repo_activity
@@ -81,6 +81,11 @@ def repo_pairs(spark: SparkSession, data_dir: str, options: Options = DEFAULTS)
     return Run(spark, data_dir, options).evidence().repo_pairs
 
 
+def repo_clusters(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Each repository that has partners, with its own sets beside its mean overlap with theirs."""
+    return Run(spark, data_dir, options).evidence().repo_clusters
+
+
 def suspicious_repos(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The repositories on which a target's stargazers cluster."""
     return Run(spark, data_dir, options).verdicts().suspicious_repos

@@ -96,6 +96,13 @@ SUSPICIOUS_OVERLAP = statement(
 
 ACTOR_LABELS = statement(DETECTOR, "SELECT * EXCLUDE (run, suspected) FROM verdicts")
 
+ACTOR_SUMMARY = f"""
+SELECT a.* EXCLUDE (actions_per_repo), s.* EXCLUDE (target_repo, actor), actions_per_repo,
+    o.* EXCLUDE (target_repo, actor, n_repos), fake_acct
+FROM ({ACTOR_ACTIVITY}) a JOIN ({ACTOR_SIMILARITY}) s USING (target_repo, actor)
+    JOIN ({SUSPICIOUS_OVERLAP}) o USING (target_repo, actor)
+    JOIN ({ACTOR_LABELS}) USING (target_repo, actor)"""
+
 REPO_ACTIVITY = statement(
     DETECTOR,
     _REPOS,
@@ -136,3 +143,7 @@ REPO_LABELS = statement(
         LEFT JOIN suspicious USING (target_repo, repo)
     GROUP BY ALL""",
 )
+
+REPO_CLUSTERS = f"""
+SELECT a.* EXCLUDE (actions_per_actor), n_partners, COLUMNS('_overlap$'), a.actions_per_actor
+FROM ({REPO_ACTIVITY}) a JOIN ({REPO_LABELS}) USING (target_repo, repo)"""

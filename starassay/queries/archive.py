@@ -24,7 +24,7 @@ def ingest_archive_lines(
     """Turn raw hourly files into typed daily shards, one row per event."""
     run = Run(spark, data_dir, options)
     archive = archive_table(spark, f"{run.output}/delivered_events")
-    return jobs.ingest_lines(run.table("archive_lines"), archive, run.output)
+    return jobs.ingest_lines(run.documents("archive_lines"), archive, run.output)
 
 
 def quarantine_archive_lines(
@@ -32,7 +32,7 @@ def quarantine_archive_lines(
 ) -> DataFrame:
     """Every raw line that ingestion leaves out, with the reason; stored with counts per file."""
     run = Run(spark, data_dir, options)
-    return jobs.quarantine_lines(run.table("archive_lines"), run.output)
+    return jobs.quarantine_lines(run.documents("archive_lines"), run.output)
 
 
 def merge_delivered_events(
@@ -43,7 +43,7 @@ def merge_delivered_events(
     archive = archive_table(spark, f"{run.output}/archive")
     if not archive.exists():
         archive.replace(run.table("archive_events"))
-    return jobs.merge_delivery(run.table("archive_lines"), archive, run.output)
+    return jobs.merge_delivery(run.documents("archive_lines"), archive, run.output)
 
 
 def audit_archive_shards(

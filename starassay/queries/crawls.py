@@ -17,13 +17,13 @@ from starassay.sources.tables import Table
 def ingest_star_pages(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Turn paged stargazer responses into a stored table with one row per star."""
     run = Run(spark, data_dir, options)
-    return jobs.ingest_star_pages(run.table("star_pages"), run.output)
+    return jobs.ingest_star_pages(run.documents("star_pages"), run.output)
 
 
 def audit_star_crawl(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Whether each target's star list was fetched whole, at what cost, and where to resume."""
     run = Run(spark, data_dir, options)
-    return crawls.audit_star_crawl(parse_pages(run.table("star_pages")), run.targets())
+    return crawls.audit_star_crawl(parse_pages(run.documents("star_pages")), run.targets())
 
 
 def refresh_star_lists(
@@ -35,7 +35,7 @@ def refresh_star_lists(
     if not lists.exists():
         listed = run.stargazers().where("login IS NOT NULL").drop("date")
         lists.replace(latest_per_key(listed, ["target_repo", "login"], ["starred_at"]))
-    pages = run.table("star_pages")
+    pages = run.documents("star_pages")
     return jobs.refresh_star_lists(lists, pages, run.targets(), run.output, run.id)
 
 
@@ -44,7 +44,7 @@ def ingest_profile_lookups(
 ) -> DataFrame:
     """Turn user responses into a stored table of the accounts that still exist."""
     run = Run(spark, data_dir, options)
-    return jobs.ingest_profile_lookups(run.table("profile_lookups"), run.output)
+    return jobs.ingest_profile_lookups(run.documents("profile_lookups"), run.output)
 
 
 def upsert_user_profiles(
@@ -55,7 +55,7 @@ def upsert_user_profiles(
     profiles = Table(spark, f"{run.output}/user_profiles")
     if not profiles.exists():
         jobs.store_profile_snapshot(run.table("user_profiles"), profiles)
-    merged = jobs.upsert_profiles(profiles, run.table("profile_lookups"))
+    merged = jobs.upsert_profiles(profiles, run.documents("profile_lookups"))
     return merged.selectExpr("login", "origin", "fetched_at", *crawls.RULE_FIELDS)
 
 
@@ -74,5 +74,5 @@ def profile_version_history(
 ) -> DataFrame:
     """Every version of the fields that the profile rule reads, to explain past verdicts."""
     run = Run(spark, data_dir, options)
-    versions = crawls.profile_versions(parse_lookups(run.table("profile_lookups")))
+    versions = crawls.profile_versions(parse_lookups(run.documents("profile_lookups")))
     return run.store("profile_versions", versions)

@@ -90,10 +90,13 @@ class Run(Inputs):
         rules = self.options.activity_rules
         return label_from_activity(self.events_in_range(), self.targets(), rules)
 
-    def evidence(self, targets: DataFrame | None = None) -> ActivityResult:
+    def evidence(
+        self, targets: DataFrame | None = None, store_steps: bool = False
+    ) -> ActivityResult:
         """The activity detector with all its tables, for the watch list or other ``targets``."""
         targets = self.targets() if targets is None else targets
-        return detect_from_activity(self.events_in_range(), targets, self.options.activity_rules)
+        rules = self.options.activity_rules
+        return detect_from_activity(self.events_in_range(), targets, rules, store_steps)
 
     def profile_result(self) -> ProfileResult:
         """The profile detector for the watch list."""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starassay.analysis import stargazers as patterns
 from starassay.jobs import profiles as jobs
+from starassay.operators import profiles as rule
+from starassay.operators.history import chronological
 from starassay.plans.combined import profile_previews
 from starassay.queries.options import DEFAULTS, Options, Run
 from starassay.sources.profile_lookups import current_profiles, parse_lookups
@@ -26,12 +28,24 @@ def run_profile_detector_from_responses(
 ) -> DataFrame:
     """Run the profile detector straight from raw API responses, failed calls and all."""
     run = Run(spark, data_dir, options)
-    pages, lookups = run.table("star_pages"), run.table("profile_lookups")
+    pages, lookups = run.documents("star_pages"), run.documents("profile_lookups")
     return jobs.run_profile_detector_from_responses(
         pages, lookups, run.targets(), run.output, options.profile_rules
     )
 
 
+def listed_stargazers(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Every target's fetched star list, oldest star first."""
+    return chronological(Run(spark, data_dir, options).stargazers(), "starred_at", ["login"])
+
+
+def flattened_profiles(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """The profile snapshot, each account with its raw record and the address of its page."""
+    return Run(spark, data_dir, options).profiles()
+
+
 def classified_stargazers(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
@@ -39,6 +53,12 @@ def classified_stargazers(
     return Run(spark, data_dir, options).profile_result().classified.drop("raw_data")
 
 
+def real_stargazers(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Every target's star list, cleaned of flagged stars and of accounts that no longer exist."""
+    real = rule.real_stargazers(Run(spark, data_dir, options).profile_result().classified)
+    return real.select("target_repo", "username", "starred_at", "user_url")
+
+
 def flagged_usernames(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The accounts that the throwaway rule flags, once per target, for reporting to the host."""
     return Run(spark, data_dir, options).profile_result().flagged_usernames
@@ -71,7 +91,7 @@ def profile_flag_drift(
 ) -> DataFrame:
     """Stars whose verdict flips with a newer profile, such as fakes that were dressed up later."""
     run = Run(spark, data_dir, options)
-    newer = current_profiles(parse_lookups(run.table("profile_lookups")))
+    newer = current_profiles(parse_lookups(run.documents("profile_lookups")))
     return patterns.flag_drift(_accounts(run), newer, options.profile_rules)
 
 

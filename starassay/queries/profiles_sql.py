@@ -32,6 +32,8 @@ RUN_PROFILE_DETECTOR_FROM_RESPONSES = statement(
     FROM crawl LEFT JOIN judged USING (target_repo) GROUP BY ALL""",
 )
 
+LISTED_STARGAZERS = statement(LISTED, "SELECT *, starred_at::DATE AS date FROM listed")
+
 CLASSIFIED_STARGAZERS = statement(
     LISTED,
     """SELECT target_repo, login AS username, starred_at::DATE AS starred_at, created_at,
@@ -41,6 +43,10 @@ CLASSIFIED_STARGAZERS = statement(
     FROM classified""",
 )
 
+REAL_STARGAZERS = f"""
+SELECT target_repo, username, starred_at, user_url
+FROM ({CLASSIFIED_STARGAZERS}) WHERE matches_fake_heuristic = 0"""
+
 FLAGGED_USERNAMES = statement(
     LISTED, "SELECT DISTINCT target_repo, login AS username FROM classified WHERE flagged"
 )

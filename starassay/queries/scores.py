@@ -63,7 +63,7 @@ def refresh_scores_after_delivery(
     archive = Table(spark, f"{run.output}/scored_archive", cluster_by="day")
     if not archive.exists():
         archive.replace(run.table("archive_events"))
-    lines, rules = run.table("archive_lines"), options.activity_rules
+    lines, rules = run.documents("archive_lines"), options.activity_rules
     return jobs.refresh_after_delivery(
         archive, lines, run.targets(), run.output, run.id, options.days, rules
     )

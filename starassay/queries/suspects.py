@@ -83,7 +83,7 @@ def deletion_rate_by_label(
 ) -> DataFrame:
     """How many accounts with each label the host has since removed."""
     run = Run(spark, data_dir, options)
-    fates = latest_lookups(parse_lookups(run.table("profile_lookups")))
+    fates = latest_lookups(parse_lookups(run.documents("profile_lookups")))
     return evaluation.deletion_rate_by_label(run.verdicts().actor_labels, fates)
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
-from threading import RLock
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -25,7 +26,10 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
-_settings_lock = RLock()
+
+# Per session and key, the values that open ``session_settings`` blocks have displaced.
+_overridden: dict[tuple[SparkSession, str], list[str | None]] = defaultdict(list)
+_overrides_lock = Lock()
 
 
 def build_session(
@@ -38,19 +42,21 @@ def build_session(
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply runtime settings for the length of a block, one thread at a time."""
-    with _settings_lock:
-        earlier = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, str(value))
-            yield
-        finally:
-            for key, value in earlier.items():
-                if value is None:
+    """Apply tuning settings until the last block that asked for them ends, in whichever thread."""
+    with _overrides_lock:
+        for key, value in settings.items():
+            _overridden[spark, key].append(spark.conf.get(key, None))
+            spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            for key in settings:
+                earlier = _overridden[spark, key].pop()
+                if earlier is None:
                     spark.conf.unset(key)
                 else:
-                    spark.conf.set(key, value)
+                    spark.conf.set(key, earlier)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

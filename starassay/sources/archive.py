@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starassay.rules import DayRange
-from starassay.sources.files import listing_per_core
+from starassay.sources.files import Folder, one_task_per_core
 from starassay.sources.schemas import ARCHIVE_EVENT
 from starassay.sources.tables import Table
 
@@ -33,10 +33,10 @@ def read_event_archive(
     column. The range selects shards, not event times, and shards outside it are not opened.
     """
     table = archive_table(spark, path)
-    if table.exists():
+    if not Folder(spark, path).is_file() and table.exists():
         events = table.read()
     else:
-        with listing_per_core(spark):
+        with one_task_per_core(spark):
             events = spark.read.load(path, fmt, ARCHIVE_EVENT, timestampNTZFormat=JSON_TIME_FORMAT)
     return events.where(days.holds()) if days else events
 
@@ -44,7 +44,8 @@ def read_event_archive(
 def write_event_shards(events: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Export nested events to the new folder ``path``, with one ``day=...`` folder per shard."""
     by_day = events.hint("rebalance", "day")
-    by_day.write.save(path, format=fmt, partitionBy="day", **_WRITE_OPTIONS[fmt])
+    with one_task_per_core(events.sparkSession):
+        by_day.write.save(path, format=fmt, partitionBy="day", **_WRITE_OPTIONS[fmt])
 
 
 def flatten_events(events: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from starassay.session import session_settings
 
 
 class Folder:
-    """A folder on shared storage, which need not exist yet."""
+    """A path on shared storage, usually a folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
@@ -24,6 +24,16 @@ class Folder:
         """Whether a file or folder of that name exists here."""
         return self._system.exists(self._child(name))
 
+    def names(self, inside: str = ".") -> list[str]:
+        """The entries here or in a subfolder, without the hidden ones that Spark skips too."""
+        entries = self._system.listStatus(self._child(inside))
+        names = [entry.getPath().getName() for entry in entries]
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def is_file(self) -> bool:
+        """Whether this path is a single file."""
+        return self._system.isFile(self._to_path(self.path))
+
     def size(self) -> int:
         """The bytes in all files at or under this path."""
         return self._system.getContentSummary(self._to_path(self.path)).getLength()
@@ -60,9 +70,15 @@ class TemporaryFolder(Folder):
         self._system.cancelDeleteOnExit(self._own_path)
 
 
-def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have readers opened in the block list files with one task per core, not one per folder."""
+def one_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """List and write many small folders with all cores, in the readers and writers of the block.
+
+    Left alone, Spark starts a task per folder to list them, and writes them all from one task
+    if together they hold few bytes.
+    """
     cores = spark.sparkContext.defaultParallelism
-    return session_settings(
-        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-    )
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    }
+    return session_settings(spark, settings)

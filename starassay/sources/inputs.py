@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starassay.rules import DayRange
 from starassay.sources.archive import flatten_events, read_event_archive
+from starassay.sources.files import Folder
 from starassay.sources.schemas import INPUT_TABLES
 from starassay.sources.stargazers import read_stargazers, read_user_profiles
 
+_MIN_BYTES_PER_TASK = 2**17
+_MAX_BYTES_TO_SHARE = 2**28
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -29,6 +33,16 @@ class Inputs:
             return read_event_archive(self.spark, self.path(name))
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
 
+    def documents(self, name: str) -> DataFrame:
+        """A table of raw JSON, ready for parsing, which costs far more per byte than reading.
+
+        A table that is one modest file would be parsed by a single task, so it is shared out first.
+        """
+        rows, place = self.table(name), Folder(self.spark, self.path(name))
+        size = place.size() if place.is_file() else 0
+        tasks = min(size // _MIN_BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        return rows.repartition(tasks) if tasks > 1 and size < _MAX_BYTES_TO_SHARE else rows
+
     def events(self, days: DayRange | None = None) -> DataFrame:
         """Flat events from the shards in ``days``, or from all shards."""
         return flatten_events(read_event_archive(self.spark, self.path("archive_events"), days))

@@ -77,3 +77,8 @@ def materialize_split(rows: DataFrame, condition: str) -> tuple[DataFrame | None
         for part in ("part=met", "part=rest")
     )
     return met, rest
+
+
+def materialize_if_any(rows: DataFrame) -> DataFrame | None:
+    """Like ``materialize``, but ``None`` if there are no rows, which takes no extra job to tell."""
+    return materialize_split(rows, "true")[0]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starassay.functions.json_text import with_object
 from starassay.operators.skew import lookup_join
@@ -12,6 +13,11 @@ from starassay.sources.schemas import STAR_RECORD, USER_PROFILE
 # An account's public page is this address followed by its login.
 PROFILE_PAGE_PREFIX = "https://github.com/"
 
+_AS_THE_HOST_WRITES = {
+    "ignoreNullFields": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'",
+}
+
 
 def read_stargazers(
     spark: SparkSession, path: str, targets: DataFrame, fmt: str = "parquet"
@@ -38,8 +44,9 @@ def read_user_profiles(spark: SparkSession, path: str, fmt: str = "parquet") ->
         lines = spark.read.text(path).toDF("body")
         records = with_object(lines, "body", USER_PROFILE, "profile")
     else:
-        records = spark.read.load(path, fmt, USER_PROFILE).selectExpr(
-            "struct(*) AS profile", "to_json(struct(*), map('ignoreNullFields', 'false')) AS body"
+        record = F.struct("*")
+        records = spark.read.load(path, fmt, USER_PROFILE).select(
+            record.alias("profile"), F.to_json(record, _AS_THE_HOST_WRITES).alias("body")
         )
     return flatten_profiles(records.selectExpr("*", "profile.login").where("login IS NOT NULL"))
 

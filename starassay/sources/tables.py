@@ -9,8 +9,11 @@ A table takes one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from bisect import bisect_left
 from collections.abc import Collection, Sequence
+from contextlib import nullcontext
+from pathlib import PurePosixPath
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starassay.operators.skew import lookup_join
-from starassay.sources.files import Folder, listing_per_core
+from starassay.sources.files import Folder, one_task_per_core
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -36,6 +39,10 @@ _FORMAT_OPTIONS = {
 _READ_OPTIONS = _FORMAT_OPTIONS | {"csv": _FORMAT_OPTIONS["csv"] | {"nullValue": "\0"}}
 FORMATS = tuple(_FORMAT_OPTIONS)
 
+_FOLDER_PREFIX = "commit="
+
+_log = logging.getLogger(__name__)
+
 
 class Table:
     """A stored table that can be replaced, appended to and merged into.
@@ -63,6 +70,7 @@ class Table:
         self._partition_by = partition_by
         self._cluster_by = partition_by or cluster_by
         self._format = fmt
+        self._folder = Folder(spark, self.path)
         self._commits = Folder(spark, f"{self.path}/_commits")
 
     def exists(self) -> bool:
@@ -117,29 +125,48 @@ class Table:
         placed = stored.selectExpr(*key, "_metadata.file_path")
         hits = lookup_join(placed, replacing, key, "left_semi").select("file_path").distinct()
         touched = {_part_of(file) for (file,) in hits.collect()}
-        untouched = sorted({_part_of(file) for file in stored.inputFiles()} - touched)
         if touched:
             others = lookup_join(self._load(touched, stored.schema), replacing, key, "left_anti")
             rows = others.unionByName(rows)
-        return self._write(rows.select(*stored.columns), untouched, tag)
+        return self._write(rows.select(*stored.columns), self._parts_without(touched), tag)
+
+    def compact(self) -> Table:
+        """Rewrite the rows that many appends or merges have scattered into one new folder."""
+        return self.replace(self.read(), self.tag())
+
+    def superseded(self) -> list[str]:
+        """The folders that hold no current row, which a retention job may clear between runs."""
+        in_use = {part.partition("/")[0] for part in self._commit()["parts"]}
+        written = [name for name in self._folder.names() if name.startswith(_FOLDER_PREFIX)]
+        return [f"{self.path}/{name}" for name in written if name not in in_use]
+
+    def _parts_without(self, files: Collection[str]) -> list[str]:
+        """The current parts minus some files. Only the folders that hold those are listed."""
+        holding = {str(folder) for file in files for folder in PurePosixPath(file).parents}
+        pending, kept = self._commit()["parts"], []
+        while pending:
+            part = pending.pop()
+            if part in holding:
+                pending += [f"{part}/{name}" for name in self._folder.names(part)]
+            elif part not in files:
+                kept.append(part)
+        return sorted(kept)
 
     def _write(self, rows: DataFrame, kept: Sequence[str], tag: str | None) -> Table:
         version = self.version() + 1
-        folder = f"commit={version:06d}-{uuid4().hex[:8]}"
+        folder = f"{_FOLDER_PREFIX}{version:06d}-{uuid4().hex[:8]}"
         if self._cluster_by:
             rows = rows.hint("rebalance", self._cluster_by)
-        rows.write.save(
-            f"{self.path}/{folder}",
-            format=self._format,
-            partitionBy=self._partition_by,
-            **_FORMAT_OPTIONS[self._format],
-        )
+        writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
+        with one_task_per_core(self.spark) if self._partition_by else nullcontext():
+            writer.save(f"{self.path}/{folder}", partitionBy=self._partition_by)
         commit = {"schema": rows.schema.jsonValue(), "parts": [*kept, folder], "tag": tag}
         self._commits.create_json(f"{version}.json", commit)
+        _log.info("wrote version %d of %s", version, self.path)
         return self
 
     def _load(self, parts: Collection[str], schema: StructType) -> DataFrame:
-        with listing_per_core(self.spark):
+        with one_task_per_core(self.spark):
             rows = self.spark.read.load(
                 [f"{self.path}/{part}" for part in parts],
                 format=self._format,
@@ -163,4 +190,4 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 def _part_of(file_uri: str) -> str:
     """A data file's path inside its table."""
-    return unquote(file_uri[file_uri.rindex("/commit=") + 1 :])
+    return unquote(file_uri[file_uri.rindex(f"/{_FOLDER_PREFIX}") + 1 :])

@@ -75,8 +75,8 @@ def test_snowball_matches_brute_force(spark, request, data):
 def test_snowball_follows_a_chain_at_exactly_the_thresholds(spark):
     # Each trio marks two repositories where it is a fifth of the stargazers, which are two of the
     # three repositories of the next trio. One half is not enough for the last account.
-    edges = {(f"0-{n}", repo) for n in range(3) for repo in ("hub", "r0")}
-    edges |= {(f"{k}-{n}", r) for k in (1, 2) for n in range(3) for r in ("hub", f"r{k - 1}", f"r{k}")}
+    trios = [("hub", "r0"), ("hub", "r0", "r1"), ("hub", "r1", "r2")]
+    edges = {(f"{k}-{n}", repo) for k in range(3) for n in range(3) for repo in trios[k]}
     edges |= {(f"fan{k}-{n}", f"r{k}") for k in (0, 1) for n in range(9)}
     edges |= {("half", "hub"), ("half", "elsewhere")}
     seeds = ["0-0", "0-1", "0-2", "starless"]

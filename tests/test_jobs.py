@@ -12,15 +12,7 @@ from starassay.jobs.activity import FULL_RESULTS, backfill_monthly_scores, resco
 from starassay.jobs.progress import Progress
 from starassay.queries import archive, crawls, scores
 from starassay.queries.options import Options
-from tests.builders import (
-    MARCH,
-    event,
-    lines_of,
-    stars_of,
-    stopping_at,
-    targets_of,
-    write_inputs,
-)
+from tests.builders import MARCH, lines_of, stars_of, stopping_at, targets_of, write_inputs
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 TARGETS = targets_of("t/one", "t/two")

@@ -175,7 +175,8 @@ def test_expected_stars_are_the_least_squares_fit(spark, data_dir):
 @pytest.mark.parametrize("kinds", [(), ("ForkEvent",), ("ForkEvent", "PushEvent")])
 def test_expected_stars_with_constant_or_collinear_inputs(spark, tmp_path, kinds):
     events = [event(f"fan{n}", f"r/{size}") for size in (1, 2, 4, 7) for n in range(size**2)]
-    events += [event(f"dev{n}", f"r/{s}", kind) for s in (2, 4, 7) for n in range(s) for kind in kinds]
+    for kind in kinds:
+        events += [event(f"dev{n}", f"r/{size}", kind) for size in (2, 4, 7) for n in range(size)]
     data = write_inputs(tmp_path, archive_events=events)
     assert_least_squares(models.learn_expected_stars(spark, data).collect())
 

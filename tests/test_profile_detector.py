@@ -87,7 +87,7 @@ def test_limits_can_be_changed(spark, cases_dir):
 
 def test_the_job_stores_scores_usernames_and_history(spark, history_dir, output):
     scores = queries.run_profile_detector(spark, history_dir, Options(output=output))
-    assert sorted(scores.collect()) == [("no/stars", 0, 0, 0, 0, 0, None), ("t/t", 7, 6, 3, 3, 3, 50)]
+    assert set(scores.collect()) == {("no/stars", 0, 0, 0, 0, 0, None), ("t/t", 7, 6, 3, 3, 3, 50)}
     flagged = Table(spark, f"{output}/flagged_usernames").read()
     assert sorted(row.username for row in flagged.collect()) == ["fake1", "fake2", "fake3"]
     history = Table(spark, f"{output}/star_history").read().collect()

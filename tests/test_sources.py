@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import gzip
+import json
 from datetime import date, datetime
 
 import pytest
 
 from starassay import DayRange, Inputs
+from starassay.queries.profiles import flattened_profiles
 from starassay.sources.archive import (
     SHARD_FORMATS,
     archive_table,
@@ -106,3 +108,14 @@ def test_profiles_read_the_same_from_json_lines_and_parquet(spark, messy_dir, tm
     # The host's JSON has whole seconds, and some of the messy update times do not.
     differing = ("raw_data", "updated_at")
     assert_same_rows(from_json.drop(*differing), inputs.profiles().drop(*differing))
+
+
+def test_a_flattened_profile_keeps_its_fields_and_its_raw_record(spark, messy_dir):
+    stored = {row["login"]: row for row in rows_of(Inputs(spark, messy_dir).table("user_profiles"))}
+    flattened = rows_of(flattened_profiles(spark, messy_dir))
+    assert len(flattened) == len(stored)
+    for row in flattened:
+        login = row["login"] = row.pop("username")
+        assert row.pop("user_url") == f"https://github.com/{login}"
+        assert json.loads(row.pop("raw_data")) == json.loads(as_json(stored[login]))
+        assert row == stored[login]

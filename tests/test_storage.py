@@ -65,6 +65,17 @@ def test_an_append_that_comes_again_is_skipped(spark, output):
     assert [row.key for row in content(table)] == [1, 2, 3, 4, 5]
 
 
+def test_compacting_keeps_rows_and_tag_and_frees_the_old_folders(spark, output):
+    table = Table(spark, output)
+    for key in (1, 2):
+        table.append(frame(spark, [(key, "a")], SCHEMA), tag=f"batch-{key}")
+    scattered = table.locations()
+    assert table.superseded() == []
+    table.compact()
+    assert (content(table), table.tag()) == ([(1, "a"), (2, "a")], "batch-2")
+    assert table.superseded() == scattered
+
+
 def test_a_stop_before_the_commit_leaves_the_old_table(spark, output):
     table = Table(spark, output).replace(frame(spark, [(1, "old")], SCHEMA))
     news = frame(spark, [(1, "new")], SCHEMA)
