@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named, percent
 from starassay.operators.labels import IS_SUSPECTED
-from starassay.operators.set_joins import as_second, commonest_items, shared_items
+from starassay.operators.set_joins import as_second, costliest_items, shared_items
 from starassay.operators.skew import lookup_join, with_group_totals
 from starassay.sources.scratch import materialize
 
@@ -101,7 +101,8 @@ def shared_suspect_targets(labels: DataFrame, min_shared: int = 2) -> DataFrame:
     members = materialize(labels.selectExpr("target_repo", "actor", f"{IS_SUSPECTED} AS suspect"))
     sized = with_group_totals(members, ["target_repo"], size="count(*)", total="count_if(suspect)")
     suspects = materialize(sized.where("suspect").drop("suspect"))
-    busiest = commonest_items(suspects, "target_repo", "actor", min_shared - 1)
+    reach = suspects.groupBy("actor").agg(*named(cost="count(*)"))
+    busiest = costliest_items(suspects, reach, "target_repo", "actor", min_shared - 1)
     rarer = materialize(suspects.join(busiest, ["target_repo", "actor"], "left_anti"))
     candidates = (
         rarer.join(as_second(rarer, "actor"), "actor")

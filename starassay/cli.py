@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import fields
 from typing import Any
 
@@ -13,6 +13,7 @@ from starassay.queries.catalog import AREAS, QUERIES, queries_of
 from starassay.queries.options import DEFAULTS, Options
 from starassay.rules import ActivityRules, DayRange, ProfileRules, check_repo_name, parse_day
 from starassay.session import build_session
+from starassay.sources.schemas import INPUT_TABLES
 from starassay.sources.tables import FORMATS, Table
 
 _THRESHOLD_PARSERS = {"int": int, "float": float, "date": parse_day}
@@ -50,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     add = parser.add_argument
     add("query", choices=["list", *QUERIES], metavar="QUERY", help="a query, or 'list' to see all")
     add("--data", help="folder of input tables")
+    add("--table", action="append", default=[], metavar="NAME=PATH", help="a table kept elsewhere")
     add("--output", help="folder for result tables; without it nothing is kept")
     add("--format", choices=FORMATS, default="parquet", help="format of the stored result")
     add("--show", type=int, default=20, metavar="ROWS", help="rows to print")
@@ -57,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--first-day", metavar="DAY", help="first archive shard, like 230101 or 2023-01-01")
     add("--last-day", metavar="DAY", help="last archive shard")
     add("--set", action="append", default=[], metavar="NAME=VALUE", help="change a threshold")
-    add("--run-id", help="name of a resumable run; repeat it to carry on after a stop")
+    add("--run-id", help="name of the run to begin or resume")
     add("--repo", default=DEFAULTS.repo, help="repository for rescore_single_target")
     add("--detector", choices=DETECTORS, help="limit run_all_detectors to one detector")
     add("--redo", action="append", default=[], metavar="DAY", help="score this day's month again")
@@ -67,16 +69,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _options(given: argparse.Namespace) -> Options:
-    thresholds = dict(setting.partition("=")[::2] for setting in given.set)
-    activity_rules = ActivityRules(**_take(thresholds, ActivityRules))
-    profile_rules = ProfileRules(**_take(thresholds, ProfileRules))
-    if thresholds:
-        raise ValueError(f"unknown threshold: {', '.join(thresholds)}")
+    known = [field.name for rules in (ActivityRules, ProfileRules) for field in fields(rules)]
+    thresholds = _assignments(given.set, known)
     return Options(
         output=given.output,
         days=DayRange.parse(given.first_day, given.last_day),
-        activity_rules=activity_rules,
-        profile_rules=profile_rules,
+        activity_rules=ActivityRules(**_fields_of(ActivityRules, thresholds)),
+        profile_rules=ProfileRules(**_fields_of(ProfileRules, thresholds)),
+        tables=_assignments(given.table, INPUT_TABLES),
         run_id=given.run_id,
         repo=check_repo_name(given.repo),
         detectors=(given.detector,) if given.detector else DETECTORS,
@@ -86,10 +86,21 @@ def _options(given: argparse.Namespace) -> Options:
     )
 
 
-def _take(thresholds: dict[str, str], rules: type) -> dict[str, Any]:
-    """Remove and parse the thresholds that belong to one class of rules."""
+def _assignments(arguments: Sequence[str], names: Collection[str]) -> dict[str, str]:
+    """Read ``NAME=VALUE`` arguments."""
+    assigned = {}
+    for argument in arguments:
+        name, _, value = argument.partition("=")
+        if name not in names or not value:
+            raise ValueError(f"{argument!r} is not NAME=VALUE with a name from {', '.join(names)}")
+        assigned[name] = value
+    return assigned
+
+
+def _fields_of(rules: type, thresholds: dict[str, str]) -> dict[str, Any]:
+    """Parse the thresholds that belong to one class of rules."""
     return {
-        field.name: _THRESHOLD_PARSERS[field.type](thresholds.pop(field.name))
+        field.name: _THRESHOLD_PARSERS[field.type](thresholds[field.name])
         for field in fields(rules)
         if field.name in thresholds
     }

@@ -66,15 +66,14 @@ def member(variant: str, field: str) -> str:
 
 
 def field_text(document: str, field: str, variant: str) -> str:
-    """Compact JSON text of a top-level field; null where it is missing or JSON null.
+    """Compact JSON text of a top-level field; null where it is missing.
 
     ``variant`` is the field as already parsed. Strings are printed from it to keep their quotes;
     other values are cut from ``document``, because a variant forgets the order of keys.
     """
-    return f"""CASE coalesce(schema_of_variant({variant}), 'VOID')
-        WHEN 'VOID' THEN NULL
-        WHEN 'STRING' THEN to_json({variant})
-        ELSE get_json_object({document}, '$.{field}') END"""
+    return f"""CASE
+        WHEN schema_of_variant({variant}) IN ('STRING', 'VOID') THEN to_json({variant})
+        WHEN {variant} IS NOT NULL THEN get_json_object({document}, '$.{field}') END"""
 
 
 def _struct(fields: dict[str, str]) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from starassay.functions.columns import named, union_all
 from starassay.functions.times import SECONDS_PER_DAY, seconds_between, time_bucket, within_seconds
 from starassay.graph.components import connected_components
-from starassay.operators.set_joins import as_second, commonest_items, shared_items
+from starassay.operators.set_joins import as_second, costliest_items, shared_items
 from starassay.operators.skew import lookup_join, with_group_totals
 from starassay.sources.scratch import materialize
 
@@ -17,16 +17,20 @@ _BOTH_WAYS = "stack(2, actor, actor2, actor2, actor) AS (actor, actor2)"
 def lockstep_pairs(stars: DataFrame, seconds: int = 600, min_repos: int = 3) -> DataFrame:
     """All pairs of accounts whose stars are within ``seconds`` on at least ``min_repos`` repos.
 
-    Such a pair is also in step somewhere outside both accounts' ``min_repos - 1`` most popular
-    repositories. Pairs are therefore formed only there, inside time slots, and the popular stars
+    Such a pair is also in step somewhere outside both accounts' ``min_repos - 1`` most crowded
+    repositories. Pairs are therefore formed only there, inside time slots, and the crowded stars
     are looked up afterwards: a repository that everybody stars at once pairs up nobody.
     """
-    popular = materialize(commonest_items(stars, "actor", "repo", min_repos - 1))
-    quiet = materialize(
-        stars.join(popular, ["actor", "repo"], "left_anti").select(
-            "*", *named(slot=time_bucket("star_time", seconds))
-        )
+    stars = stars.select("*", *named(slot=time_bucket("star_time", seconds)))
+    # The cost of a repository is the number of stars that one of its stars shares a slot with.
+    crowding = (
+        stars.groupBy("repo", "slot")
+        .count()
+        .groupBy("repo")
+        .agg(*named(cost="sum(count * CAST(count AS DECIMAL(18))) DIV sum(count)"))
     )
+    crowded = materialize(costliest_items(stars, crowding, "actor", "repo", min_repos - 1))
+    quiet = materialize(stars.join(crowded, ["actor", "repo"], "left_anti"))
     earlier = quiet.selectExpr("* EXCEPT (slot)", "explode(array(slot, slot + 1)) AS slot")
     meetings = materialize(
         earlier.join(as_second(quiet, "repo", "slot"), ["repo", "slot"])
@@ -34,14 +38,14 @@ def lockstep_pairs(stars: DataFrame, seconds: int = 600, min_repos: int = 3) ->
         .transform(_in_step, seconds)
     )
     acquainted = meetings.selectExpr(_BOTH_WAYS).distinct()
-    on_popular = (
-        lookup_join(acquainted, popular, ["actor"])
+    on_crowded = (
+        lookup_join(acquainted, crowded, ["actor"])
         .transform(lookup_join, as_second(stars, "repo"), ["actor2", "repo"])
         .transform(_in_step, seconds)
         .distinct()
     )
     return (
-        union_all([meetings, on_popular])
+        union_all([meetings, on_crowded])
         .groupBy("actor", "actor2")
         .agg(
             *named(

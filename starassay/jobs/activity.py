@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starassay.functions.columns import literal_rows, named, union_all
 from starassay.jobs.archive import merge_events, validate_lines
-from starassay.jobs.progress import Progress
+from starassay.jobs.progress import resumable
 from starassay.operators.actors import ACTOR_OVERLAPS
 from starassay.operators.cohorts import targets_starred_by
 from starassay.operators.labels import IS_SUSPECTED, SCORE_COLUMNS, SCORE_COUNTS
@@ -87,8 +87,9 @@ def run_activity_detector(
 ) -> DataFrame:
     """Score all targets, replace the four result tables and return the stored scores."""
     events = flatten_events(read_event_archive(spark, archive, days))
+    names = sorted({*FULL_RESULTS, *_tables_in(spark, output)})
     with scratch_scope(spark):
-        write_results(detect_from_activity(events, targets, rules, store_steps=True), output)
+        write_results(detect_from_activity(events, targets, rules, store_steps=True), output, names)
     register_views(spark, output)
     return result_table(spark, output, "scores").read()
 
@@ -113,33 +114,37 @@ def refresh_after_delivery(
     lines: DataFrame,
     targets: DataFrame,
     output: str,
-    delivery_id: str,
     days: DayRange = DEFAULT_DAYS,
     rules: ActivityRules = DEFAULT_ACTIVITY_RULES,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Merge raw lines into the archive and rescore only the targets that they can affect.
 
     If ``output`` has no results yet, the archive is scored first. The affected targets are stored
-    before the merge, since replaced events are gone afterwards. Running again with the same
-    ``delivery_id`` finishes an interrupted refresh. Returns each score beside the earlier one.
+    before the merge, since replaced events are gone afterwards, so after a stop run the job again
+    with the same lines. Returns each score beside the earlier one.
     """
     spark = archive.spark
-    progress = Progress(spark, output, delivery_id, (days, rules))
     scores = result_table(spark, output, "scores")
-    with scratch_scope(spark):
-        stored = flatten_events(archive.read().where(days.holds()))
+    stored = flatten_events(archive.read().where(days.holds()))
+
+    def first_scores() -> DataFrame:
         if not _tables_in(spark, output):
             write_results(detect_from_activity(stored, targets, rules), output, BRIEF_RESULTS)
-        before = progress.stored("scores_before", scores.read)
-        delivered = validate_lines(lines, output)
-        affected = progress.stored(
+        return scores.read()
+
+    with resumable(spark, output, "refresh", run_id, (days, rules)) as run, scratch_scope(spark):
+        before, delivered = concurrently(
+            spark,
+            lambda: run.stored("scores_before", first_scores),
+            lambda: validate_lines(lines, output),
+        )
+        affected = run.stored(
             "affected_targets",
             lambda: affected_targets(stored, flatten_events(delivered), targets, days),
         )
-        if not progress.is_finished("rescored"):
-            merged = flatten_events(merge_events(archive, delivered).read().where(days.holds()))
-            _update_targets(merged, affected, output, _tables_in(spark, output), rules)
-            progress.finish("rescored")
+        merged = flatten_events(merge_events(archive, delivered).read().where(days.holds()))
+        _update_targets(merged, affected, output, _tables_in(spark, output), rules)
     return _score_changes(before, scores.read())
 
 
@@ -167,28 +172,33 @@ def backfill_monthly_scores(
     archive: str,
     targets: DataFrame,
     output: str,
-    run_id: str,
     rules: ActivityRules = DEFAULT_ACTIVITY_RULES,
     redo: Collection[date] = (),
+    run_id: str | None = None,
     months_per_pass: int = 24,
 ) -> DataFrame:
-    """Score each month of the archive that this run hasn't finished, and return the whole series.
+    """Score each month of the archive that is not finished, and return the whole series.
 
-    The months that hold a date in ``redo`` are scored again, replacing only their own rows.
+    A month stays finished, from call to call, while its number of events is unchanged. The months
+    that hold a date in ``redo`` are scored again, replacing only their own rows, and a new
+    ``run_id`` starts the whole series afresh.
     """
-    progress = Progress(spark, output, run_id, rules)
     table = Table(spark, f"{output}/monthly_scores", partition_by="month")
     events = flatten_events(read_event_archive(spark, archive))
     month_of_shard = F.trunc("day", "month")
-    months = [month for (month,) in events.select(month_of_shard).distinct().collect()]
-    due = {month for month in months if not progress.is_finished(f"month-{month}")}
-    due |= {day.replace(day=1) for day in redo}
-    for batch in batched(sorted(due), months_per_pass):
-        with scratch_scope(spark):
-            scores = monthly_scores(events.where(month_of_shard.isin(*batch)), targets, rules)
-            table.merge(scores, replacing=literal_rows(spark, zip(batch), "month date"))
-        for month in batch:
-            progress.finish(f"month-{month}")
+    sizes = dict(events.groupBy(month_of_shard).count().collect())
+
+    def stage(month: date) -> str:
+        return f"{month:%Y-%m}-with-{sizes.get(month, 0)}-events"
+
+    with resumable(spark, output, "monthly", run_id or "series", rules) as run:
+        due = {month for month in sizes if not run.is_finished(stage(month))}
+        for months in batched(sorted(due | {day.replace(day=1) for day in redo}), months_per_pass):
+            with scratch_scope(spark):
+                scores = monthly_scores(events.where(month_of_shard.isin(*months)), targets, rules)
+                table.merge(scores, replacing=literal_rows(spark, zip(months), "month date"))
+            for month in months:
+                run.finish(stage(month))
     return table.read() if table.exists() else monthly_scores(events, targets, rules)
 
 

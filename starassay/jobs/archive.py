@@ -26,19 +26,21 @@ from starassay.sources.tables import Table, store
 def validate_lines(lines: DataFrame, output: str) -> DataFrame:
     """Parse a delivery once and return its events, one per id.
 
-    What was left out replaces ``quarantined_lines`` and, per file and reason,
-    ``quarantine_counts``.
+    What was left out goes to ``quarantined_lines``, in place of what it held of the same files,
+    and is counted per file and reason in ``quarantine_counts``.
     """
     parsed = materialize(parse_lines(lines))
     accepted = materialize(accepted_events(parsed))
-    refused = store(refused_lines(parsed, accepted), f"{output}/quarantined_lines")
-    counts = refused.groupBy("file_name", "reason").agg(*named(n_lines="count(*)"))
+    quarantine = Table(lines.sparkSession, f"{output}/quarantined_lines").merge(
+        refused_lines(parsed, accepted), replacing=parsed.select("file_name").distinct()
+    )
+    counts = quarantine.read().groupBy("file_name", "reason").agg(*named(n_lines="count(*)"))
     store(counts, f"{output}/quarantine_counts")
     return accepted
 
 
 def quarantine_lines(lines: DataFrame, output: str) -> DataFrame:
-    """Check a delivery without loading it, and return the stored lines that it would lose."""
+    """Check a delivery without loading it, and return the quarantine table."""
     with scratch_scope(lines.sparkSession):
         validate_lines(lines, output)
     return Table(lines.sparkSession, f"{output}/quarantined_lines").read()

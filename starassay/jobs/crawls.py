@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starassay.jobs.progress import Progress
+from starassay.jobs.progress import resumable
 from starassay.operators.crawls import audit_star_crawl, star_list_changes
 from starassay.operators.monitoring import require_unique
 from starassay.session import concurrently
@@ -50,12 +50,16 @@ def ingest_profile_lookups(lookups: DataFrame, output: str) -> DataFrame:
 
 
 def refresh_star_lists(
-    star_lists: Table, responses: DataFrame, targets: DataFrame, output: str, fetch_id: str
+    star_lists: Table,
+    responses: DataFrame,
+    targets: DataFrame,
+    output: str,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Apply a newer fetch to stored ``(target_repo, login, starred_at)`` and return the change log.
 
-    The log is stored first and applying it twice does no harm, so running again with the same
-    ``fetch_id`` finishes an interrupted refresh.
+    The log is stored first and applying it twice does no harm, so running the job again with the
+    same responses finishes an interrupted refresh.
     """
     spark = star_lists.spark
 
@@ -64,13 +68,13 @@ def refresh_star_lists(
         crawl = audit_star_crawl(parsed, targets)
         return star_list_changes(star_lists.read(), page_stars(parsed), crawl)
 
-    with scratch_scope(spark):
-        log = Progress(spark, output, fetch_id).stored("star_list_changes", compare)
-    changed = log.where("change IN ('inserted', 'updated', 'deleted')")
-    star_lists.merge(
-        changed.where("change <> 'deleted'").drop("change"),
-        replacing=changed.select("target_repo", "login"),
-    )
+    with resumable(spark, output, "star_lists", run_id) as run, scratch_scope(spark):
+        log = run.stored("star_list_changes", compare)
+        changed = log.where("change IN ('inserted', 'updated', 'deleted')")
+        star_lists.merge(
+            changed.where("change <> 'deleted'").drop("change"),
+            replacing=changed.select("target_repo", "login"),
+        )
     return log
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,47 +17,66 @@ from starassay.sources.tables import Table
 _log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
 class Progress:
-    """One marker file per finished stage, in ``<output>/_runs/<run_id>``.
+    """One small file in ``markers`` per finished stage of a run that writes to ``output``."""
 
-    Starting again with the same ``run_id`` resumes; a new one starts afresh. ``settings`` are the
-    parameters that the stages depend on: resuming with others would mix two runs, and is refused.
-    """
-
-    def __init__(self, spark: SparkSession, output: str, run_id: str, settings: Any = None) -> None:
-        if not re.fullmatch(r"\w[\w.-]*", run_id):
-            raise ValueError(f"run id {run_id!r} may hold only letters, digits, '.', '_' and '-'")
-        self._spark = spark
-        self._output = output
-        self._settings = repr(settings)
-        self._folder = Folder(spark, f"{output}/_runs/{run_id}")
+    spark: SparkSession
+    output: str
+    markers: Folder
 
     def is_finished(self, stage: str) -> bool:
         """Whether this run has completed ``stage``."""
-        if not self._folder.has(f"{stage}.json"):
-            return False
-        settings = self.record(stage)["settings"]
-        if settings != self._settings:
-            raise ValueError(f"{self._folder.path} was started with {settings}; use a new run id")
-        return True
-
-    def record(self, stage: str) -> dict[str, Any]:
+        return self.markers.has(f"{stage}.json")
+
+    def notes(self, stage: str) -> dict[str, Any]:
         """What was noted about a finished stage, such as its ``row_count``."""
-        return self._folder.read_json(f"{stage}.json")
+        return self.markers.read_json(f"{stage}.json")
 
     def finish(self, stage: str, **notes: Any) -> None:
         """Mark ``stage`` as finished, once its output is safely stored."""
         if not self.is_finished(stage):
-            self._folder.create_json(f"{stage}.json", {"settings": self._settings, **notes})
-            _log.info("finished stage %s of %s %s", stage, self._folder.path, notes or "")
+            self.markers.create_json(f"{stage}.json", notes)
+            _log.info("%s: finished %s %s", self.markers.path, stage, notes or "")
 
     def stored(self, stage: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table ``<output>/<stage>``, which is built and written only if still unfinished.
 
         A finished stage is read as this run left it, even if another run has replaced it since.
         """
-        table = Table(self._spark, f"{self._output}/{stage}")
+        table = Table(self.spark, f"{self.output}/{stage}")
         if not self.is_finished(stage):
             row_count = table.replace(build()).read().count()
             self.finish(stage, version=table.version(), row_count=row_count)
-        return table.read(self.record(stage)["version"])
+        return table.read(self.notes(stage)["version"])
+
+
+@contextmanager
+def resumable(
+    spark: SparkSession, output: str, job: str, run_id: str | None = None, settings: object = None
+) -> Iterator[Progress]:
+    """The progress of a run of ``job``, kept in ``<output>/_runs/<job>/<run_id>``.
+
+    Without a ``run_id`` runs are numbered: the last one is resumed if it was stopped, and otherwise
+    the next one begins. ``settings`` are the parameters that the stages depend on. A run is never
+    resumed with other settings, which would mix two sets of results.
+    """
+
+    def run_named(name: object) -> Progress:
+        return Progress(spark, output, Folder(spark, f"{output}/_runs/{job}/{name}"))
+
+    start = {"settings": repr(settings)}
+    if run_id is None:
+        last = Folder(spark, f"{output}/_runs/{job}").last_number("{}/start.json")
+        run = run_named(last)
+        if not last or run.is_finished("end") or run.notes("start") != start:
+            run = run_named(last + 1)
+    elif re.fullmatch(r"[\w.-]+", run_id):
+        run = run_named(f"id-{run_id}")
+    else:
+        raise ValueError(f"run id {run_id!r} may hold only letters, digits, '.', '_' and '-'")
+    run.finish("start", **start)
+    if run.notes("start") != start:
+        raise ValueError(f"run {run_id} began with {run.notes('start')}; use a new run id")
+    yield run
+    run.finish("end")

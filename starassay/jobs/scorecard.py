@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starassay.jobs.activity import EVIDENCE_TABLES
-from starassay.jobs.progress import Progress
-from starassay.operators.cohorts import cohort_activity, normalize_actions, starring_actors
+from starassay.jobs.progress import Progress, resumable
+from starassay.operators.cohorts import cohort_activity, starring_actors
 from starassay.operators.labels import activity_score
 from starassay.operators.monitoring import require_unique
-from starassay.plans.activity import ActivityResult
+from starassay.plans.activity import ActivityVerdicts
 from starassay.plans.combined import account_verdicts, scorecard
 from starassay.plans.profiles import ProfileResult, detect_from_profiles
 from starassay.rules import (
@@ -33,52 +31,44 @@ DETECTORS = ("activity", "profile")
 def run_detectors(
     inputs: Inputs,
     output: str,
-    run_id: str,
     detectors: Collection[str] = DETECTORS,
     days: DayRange = DEFAULT_DAYS,
     activity_rules: ActivityRules = DEFAULT_ACTIVITY_RULES,
     profile_rules: ProfileRules = DEFAULT_PROFILE_RULES,
-    with_evidence: bool = False,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Run the stages that ``run_id`` hasn't finished, storing each as a table under ``output``.
+    """Store each stage as a table under ``output``, skipping those that a stopped run finished.
 
     Returns the scorecard, or the detector's own scores if only one is asked for.
-    ``with_evidence`` adds the activity detector's large tables, which the scorecard doesn't need.
     """
     if not detectors or not set(detectors) <= set(DETECTORS):
         raise ValueError(f"choose detectors from {DETECTORS}, not {detectors!r}")
-    progress = Progress(inputs.spark, output, run_id, (days, activity_rules, profile_rules))
-    stages = {
-        "activity": lambda: _activity_stages(progress, inputs, days, activity_rules, with_evidence),
-        "profile": lambda: _profile_stages(progress, inputs, profile_rules),
-    }
-    with scratch_scope(inputs.spark):
-        done = concurrently(inputs.spark, *[stages[name] for name in stages if name in detectors])
-    if len(done) == 1:
-        return done[0][1]
-    (labels, activity_scores), (classified, profile_scores) = done
-    return progress.stored(
-        "scorecard",
-        lambda: scorecard(account_verdicts(labels, classified), activity_scores, profile_scores),
-    )
+    spark, settings = inputs.spark, (inputs.folder, days, activity_rules, profile_rules)
+    with resumable(spark, output, "detectors", run_id, settings) as run, scratch_scope(spark):
+        stages = {
+            "activity": lambda: _activity_stages(run, inputs, days, activity_rules),
+            "profile": lambda: _profile_stages(run, inputs, profile_rules),
+        }
+        results = concurrently(spark, *[stages[name] for name in DETECTORS if name in detectors])
+        verdicts, scores = zip(*results, strict=True)
+        if len(scores) == 1:
+            return scores[0]
+        return run.stored("scorecard", lambda: scorecard(account_verdicts(*verdicts), *scores))
 
 
 def _activity_stages(
-    progress: Progress, inputs: Inputs, days: DayRange, rules: ActivityRules, with_evidence: bool
+    run: Progress, inputs: Inputs, days: DayRange, rules: ActivityRules
 ) -> tuple[DataFrame, DataFrame]:
     """The stored labels and scores of the activity detector."""
     events, targets = inputs.events(days), inputs.targets()
-    cohort = progress.stored("cohort", lambda: starring_actors(events, targets))
-    actions = normalize_actions(cohort_activity(events, cohort))
-    result = ActivityResult(cohort, actions, targets, rules)
-    for name in EVIDENCE_TABLES if with_evidence else ():
-        progress.stored(name, partial(getattr, result, name))
-    labels = progress.stored("actor_labels", lambda: result.actor_labels)
-    return labels, progress.stored("scores", lambda: activity_score(labels, targets))
+    cohort = run.stored("cohort", lambda: starring_actors(events, targets))
+    verdicts = ActivityVerdicts(cohort, cohort_activity(events, cohort), targets, rules)
+    labels = run.stored("actor_labels", lambda: verdicts.actor_labels)
+    return labels, run.stored("activity_scores", lambda: activity_score(labels, targets))
 
 
 def _profile_stages(
-    progress: Progress, inputs: Inputs, rules: ProfileRules
+    run: Progress, inputs: Inputs, rules: ProfileRules
 ) -> tuple[DataFrame, DataFrame]:
     """The stored classified stars and scores of the profile detector."""
     stargazers, targets = inputs.stargazers(), inputs.targets()
@@ -88,7 +78,7 @@ def _profile_stages(
         require_unique(profiles, "username")
         return detect_from_profiles(stargazers, profiles, targets, rules).classified
 
-    result = ProfileResult(targets, stargazers, progress.stored("classified_stargazers", classify))
-    progress.stored("flagged_usernames", lambda: result.flagged_usernames)
-    progress.stored("star_history", lambda: result.history)
-    return result.classified, progress.stored("profile_scores", lambda: result.scores)
+    result = ProfileResult(targets, stargazers, run.stored("classified_stargazers", classify))
+    run.stored("flagged_usernames", lambda: result.flagged_usernames)
+    run.stored("star_history", lambda: result.history)
+    return result.classified, run.stored("profile_scores", lambda: result.scores)

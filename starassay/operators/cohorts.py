@@ -27,6 +27,10 @@ _TRAIT_VALUES = {
 }
 _IS_REPO_TRAIT = "facet = 'repos' AND value IS NOT NULL"
 
+# The payload that the host writes for every star.
+_STAR_ACTION = '"started"'
+_STAR_PAYLOAD = f'{{"action":{_STAR_ACTION}}}'
+
 
 @dataclass(frozen=True)
 class Cohorts:
@@ -75,19 +79,24 @@ def cohort_activity(events: DataFrame, cohort: DataFrame, scope: Sequence[str] =
 
 def targets_starred_by(events: DataFrame, actors: DataFrame, targets: DataFrame) -> DataFrame:
     """The targets with one of ``actors`` in their cohort: all that news about them can affect."""
-    stars = lookup_join(star_events(events), actors, ["actor"], "left_semi")
+    accounts = actors.select("actor").distinct()
+    stars = lookup_join(star_events(events), accounts, ["actor"], "left_semi")
     starred = stars.selectExpr("repo AS target_repo").distinct()
     return starred.join(targets, "target_repo", "left_semi")
 
 
 def normalize_actions(events: DataFrame) -> DataFrame:
     """Add ``date``, ``is_star`` and ``event``: the type, then the JSON text of its action."""
-    action = field_text("payload", "action", "_payload.action")
-    # About half of all payloads cannot hold the key, plainly or escaped, and need no parsing.
-    relevant = r"IF(contains(payload, 'action') OR contains(payload, r'\u00'), payload, NULL)"
-    return with_document(events, relevant, "STRUCT<action: VARIANT>", "_payload").selectExpr(
+    # Most payloads need no parsing: they are a star's, or cannot hold the key even when escaped.
+    may_have_action = r"(contains(payload, 'action') OR contains(payload, r'\u00'))"
+    unknown = f"IF(payload <> '{_STAR_PAYLOAD}' AND {may_have_action}, payload, NULL)"
+    action = f"""CASE
+        WHEN payload = '{_STAR_PAYLOAD}' THEN '{_STAR_ACTION}'
+        WHEN _payload.action IS NULL OR is_variant_null(_payload.action) THEN ''
+        ELSE {field_text("payload", "action", "_payload.action")} END"""
+    return with_document(events, unknown, "STRUCT<action: VARIANT>", "_payload").selectExpr(
         "* EXCEPT (_payload)",
-        f"concat(type, coalesce({action}, '')) AS event",
+        f"concat(type, {action}) AS event",
         "to_date(created_at) AS date",
         f"{IS_STAR} AS is_star",
     )

@@ -216,7 +216,7 @@ def _lists_of_shared_repos(cohorts: Cohorts) -> DataFrame:
         .groupBy(*member)
         .agg(*named(private="collect_list(repo)"))
     )
-    return members.join(private, member, "left").selectExpr(
+    return members.join(private.hint("merge"), member, "left").selectExpr(
         *cohorts.keys, "actor", "array_except(repos, coalesce(private, array())) AS repos"
     )
 

@@ -24,13 +24,15 @@ def as_second(rows: DataFrame, *shared: str) -> DataFrame:
     return rows.toDF(*[name if name in shared else f"{name}2" for name in rows.columns])
 
 
-def commonest_items(sets: DataFrame, owner: str, item: str, count: int) -> DataFrame:
-    """The rows of each set's ``count`` most widely held items.
+def costliest_items(
+    sets: DataFrame, costs: DataFrame, owner: str, item: str, count: int
+) -> DataFrame:
+    """The rows of each set's ``count`` items with the highest ``cost`` in ``costs``.
 
     Two sets that share more than ``count`` items still share one once both have lost these.
     """
-    weighed = with_group_totals(sets, [item], holders="count(*)")
-    return first_per_group(weighed, [owner], ["holders DESC", item], count).select(*sets.columns)
+    weighed = lookup_join(sets, costs, [item])
+    return first_per_group(weighed, [owner], ["cost DESC", item], count).select(*sets.columns)
 
 
 def shared_items(pairs: DataFrame, sets: DataFrame, owner: str, item: str) -> DataFrame:

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starassay.functions.events import BY_PERSON
 from starassay.operators import actors, labels, repos
 from starassay.operators.cohorts import (
     Cohorts,
@@ -153,13 +154,20 @@ def label_from_activity(
     events: DataFrame,
     targets: DataFrame | None = None,
     rules: ActivityRules = DEFAULT_ACTIVITY_RULES,
+    scope: Sequence[str] = (),
 ) -> ActivityVerdicts:
     """Label the stargazers of ``targets``, or of every starred repository, from flat events.
 
-    The log is scanned twice however many targets there are, and payloads are never read.
+    The log is scanned twice however many targets there are, and payloads are never read. With a
+    ``scope``, each value of those columns is a run of its own, and empty cohorts get no score row.
     """
-    cohort = materialize(starring_actors(events, targets))
-    return ActivityVerdicts(cohort, cohort_activity(events, cohort), targets, rules)
+    cohort = materialize(starring_actors(events, targets, scope))
+    if targets is None:
+        # Most accounts are members of some cohort, so picking them out first would not pay.
+        activity = events.where(BY_PERSON)
+    else:
+        activity = cohort_activity(events, cohort, scope)
+    return ActivityVerdicts(cohort, activity, None if scope else targets, rules, scope)
 
 
 def detect_from_activity(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 from itertools import batched
 
@@ -11,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from starassay.functions.columns import each_of, named, union_all
 from starassay.functions.times import short_date
 from starassay.operators import labels
-from starassay.operators.cohorts import Cohorts, cohort_activity, starring_actors
+from starassay.operators.cohorts import Cohorts, starring_actors
 from starassay.operators.identities import with_current_names
 from starassay.operators.skew import lookup_join
-from starassay.plans.activity import ActivityVerdicts
+from starassay.plans.activity import ActivityVerdicts, label_from_activity
 from starassay.rules import (
     DEFAULT_ACTIVITY_RULES,
     DEFAULT_DAYS,
@@ -35,7 +34,7 @@ def monthly_scores(
 ) -> DataFrame:
     """A score per target and ``month`` with stars, each from that month's shards alone."""
     by_month = events.selectExpr("*", "trunc(day, 'month') AS month")
-    scores = _scoped_verdicts(by_month, targets, rules, ["month"]).scores
+    scores = label_from_activity(by_month, targets, rules, ["month"]).scores
     return scores.selectExpr("target_repo", "* EXCEPT (target_repo)")
 
 
@@ -56,7 +55,7 @@ def rename_aware_scores(
             with_current_names(events, history).selectExpr("*", "true AS renamed"),
         ]
     )
-    verdicts = _scoped_verdicts(both, targets, rules, ["renamed"]).actor_labels
+    verdicts = label_from_activity(both, targets, rules, ["renamed"]).actor_labels
     runs = targets.selectExpr("target_repo", "explode(array(false, true)) AS renamed")
     return (
         labels.activity_score(verdicts, runs, ["renamed", "target_repo"])
@@ -127,10 +126,3 @@ def _scores_under(
     verdicts = labels.actor_labels(cohorts, materialize(suspicious.select(*keys, "repo")), rules)
     runs = None if targets is None else targets.select("*", rule_sets)
     return labels.activity_score(verdicts, runs, keys)
-
-
-def _scoped_verdicts(
-    events: DataFrame, targets: DataFrame, rules: ActivityRules, scope: Sequence[str]
-) -> ActivityVerdicts:
-    cohort = materialize(starring_actors(events, targets, scope))
-    return ActivityVerdicts(cohort, cohort_activity(events, cohort, scope), None, rules, scope)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starassay.jobs import archive as jobs
@@ -14,7 +16,7 @@ from starassay.sources.archive import archive_table
 def scan_event_shards(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Export daily shards as Parquet and gzipped JSON, and summarise a date range of each."""
     run = Run(spark, data_dir, options)
-    folder = f"{run.output}/shards/{run.id}"
+    folder = f"{run.output}/shards/{options.run_id or uuid4().hex}"
     return jobs.export_shards(run.table("archive_events"), folder, options.days)
 
 

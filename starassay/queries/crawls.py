@@ -36,7 +36,7 @@ def refresh_star_lists(
         listed = run.stargazers().where("login IS NOT NULL").drop("date")
         lists.replace(latest_per_key(listed, ["target_repo", "login"], ["starred_at"]))
     pages = run.documents("star_pages")
-    return jobs.refresh_star_lists(lists, pages, run.targets(), run.output, run.id)
+    return jobs.refresh_star_lists(lists, pages, run.targets(), run.output, options.run_id)
 
 
 def ingest_profile_lookups(

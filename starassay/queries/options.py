@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -38,7 +38,8 @@ class Options:
     Attributes:
         output: Folder for result tables; by default one that lasts as long as the application.
         days: The archive shards that the activity detector reads.
-        run_id: Names a resumable run, so that repeating it carries on; by default a new one.
+        tables: Paths of input tables that lie outside the data folder, by name.
+        run_id: Names a resumable run; by default a stopped run is resumed, or a new one begun.
         repo: The repository to score on demand.
         detectors: Which detectors the combined job runs.
         redo: Dates whose months the monthly backfill scores again.
@@ -50,6 +51,7 @@ class Options:
     days: DayRange = DEFAULT_DAYS
     activity_rules: ActivityRules = DEFAULT_ACTIVITY_RULES
     profile_rules: ProfileRules = DEFAULT_PROFILE_RULES
+    tables: Mapping[str, str] = field(default_factory=dict)
     run_id: str | None = None
     repo: str = "quorvane/tessellary"
     detectors: tuple[str, ...] = DETECTORS
@@ -72,10 +74,9 @@ class Run(Inputs):
         """Where this run's tables go."""
         return self.options.output or scratch_path(self.spark)
 
-    @cached_property
-    def id(self) -> str:
-        """The name under which this run's finished stages are recorded."""
-        return self.options.run_id or uuid4().hex
+    def path(self, name: str) -> str:
+        """Where the named table lies, which the options may override."""
+        return self.options.tables.get(name) or super().path(name)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the named result table and return it as read back."""

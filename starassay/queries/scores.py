@@ -37,7 +37,7 @@ def run_all_detectors(spark: SparkSession, data_dir: str, options: Options = DEF
     """Run both detectors as one resumable job that ends in a scorecard per target."""
     run = Run(spark, data_dir, options)
     rules = (options.activity_rules, options.profile_rules)
-    return run_detectors(run, run.output, run.id, options.detectors, options.days, *rules)
+    return run_detectors(run, run.output, options.detectors, options.days, *rules, options.run_id)
 
 
 def run_scan_requests(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -65,7 +65,7 @@ def refresh_scores_after_delivery(
         archive.replace(run.table("archive_events"))
     lines, rules = run.documents("archive_lines"), options.activity_rules
     return jobs.refresh_after_delivery(
-        archive, lines, run.targets(), run.output, run.id, options.days, rules
+        archive, lines, run.targets(), run.output, options.days, rules, options.run_id
     )
 
 
@@ -84,7 +84,7 @@ def monthly_activity_scores(
     run = Run(spark, data_dir, options)
     archive, rules = run.path("archive_events"), options.activity_rules
     return jobs.backfill_monthly_scores(
-        spark, archive, run.targets(), run.output, run.id, rules, options.redo
+        spark, archive, run.targets(), run.output, rules, options.redo, options.run_id
     )
 
 

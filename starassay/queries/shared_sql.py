@@ -178,7 +178,7 @@ delivered AS (
         {json_string("doc", "actor.avatar_url")} AS avatar_url,
         {json_string("doc", "repo.name")} AS repo, {json_string("doc", "org.login")} AS org,
         {json_string("doc", "payload.action")} AS action,
-        nullif(json_extract(doc, '$.payload')::VARCHAR, 'null') AS payload, created_at,
+        json_extract(doc, '$.payload')::VARCHAR AS payload, created_at,
         coalesce(try_strptime(file_name[:10], '%Y-%m-%d'), created_at)::DATE AS day
     FROM checked_lines WHERE fault IS NULL
     QUALIFY line_id = max(line_id) OVER (PARTITION BY id)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starassay.rules import DayRange
-from starassay.sources.files import Folder, one_task_per_core
+from starassay.sources.files import Folder, one_task_per_core, read_records
 from starassay.sources.schemas import ARCHIVE_EVENT
 from starassay.sources.tables import Table
 
@@ -15,9 +15,6 @@ _WRITE_OPTIONS = {
     "json": {"compression": "gzip", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"},
 }
 
-# Times in JSON files are UTC, with or without a fraction and the closing Z.
-JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]['Z']"
-
 
 def archive_table(spark: SparkSession, path: str) -> Table:
     """An archive that deliveries can be merged into."""
@@ -25,7 +22,7 @@ def archive_table(spark: SparkSession, path: str) -> Table:
 
 
 def read_event_archive(
-    spark: SparkSession, path: str, days: DayRange | None = None, fmt: str = "parquet"
+    spark: SparkSession, path: str, days: DayRange | None = None, fmt: str | None = None
 ) -> DataFrame:
     """Nested events from the shards in ``days``, or from all shards.
 
@@ -36,8 +33,7 @@ def read_event_archive(
     if not Folder(spark, path).is_file() and table.exists():
         events = table.read()
     else:
-        with one_task_per_core(spark):
-            events = spark.read.load(path, fmt, ARCHIVE_EVENT, timestampNTZFormat=JSON_TIME_FORMAT)
+        events = read_records(spark, path, ARCHIVE_EVENT, fmt)
     return events.where(days.holds()) if days else events
 
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from starassay.functions.columns import named
 from starassay.functions.json_text import decode, field_text, member, with_object
 from starassay.functions.times import exact_date
+from starassay.operators.ordering import GroupOrder
 from starassay.operators.skew import latest_per_key
 from starassay.sources.schemas import ARCHIVE_EVENT, ARCHIVE_LINE_DOCUMENT
+from starassay.sources.scratch import materialize
 
 QUARANTINE_COLUMNS = ("line_id", "file_name", "reason", "line")
 
@@ -21,6 +23,23 @@ _REASON = r"""CASE
     WHEN event.created_at IS NULL THEN 'bad_time' END"""
 
 
+def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files at ``path``, gzipped or not, as ``(line_id, file_name, line)``.
+
+    Lines are numbered in the order in which their files landed.
+    """
+    place = {
+        "landed_at": "_metadata.file_modification_time",
+        "file_name": "_metadata.file_name",
+        "block": "_metadata.file_block_start",
+        "row": "monotonically_increasing_id()",
+    }
+    lines = materialize(spark.read.text(path).select(*named(delivery="0", line="value", **place)))
+    landing = GroupOrder(["delivery"], list(place))
+    numbered = landing.with_position(landing.sliced(lines), "line_id")
+    return numbered.select("line_id", "file_name", "line")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line in the archive's schema, with the ``reason`` it is refused, if any.
 

@@ -1,16 +1,21 @@
-"""Access to whichever Hadoop file system a path names, for listings and small marker files."""
+"""Files on whichever Hadoop file system a path names: records, listings and small markers."""
 
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from contextlib import AbstractContextManager, closing
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starassay.session import session_settings
 
+# Times in JSON files are UTC, with or without a fraction and the closing Z.
+_JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]['Z']"
+
 
 class Folder:
     """A path on shared storage, usually a folder, which need not exist yet."""
@@ -30,6 +35,20 @@ class Folder:
         names = [entry.getPath().getName() for entry in entries]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_number(self, pattern: str) -> int:
+        """The highest number that fills in ``pattern``, if files are numbered 1, 2, 3, ...; else 0.
+
+        It is found by bisection, which stays quick where a listing would grow with every file.
+        """
+
+        def is_unused(number: int) -> bool:
+            return not self.has(pattern.format(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_unused)
+
     def is_file(self) -> bool:
         """Whether this path is a single file."""
         return self._system.isFile(self._to_path(self.path))
@@ -70,6 +89,20 @@ class TemporaryFolder(Folder):
         self._system.cancelDeleteOnExit(self._own_path)
 
 
+def format_of(path: str) -> str:
+    """``json`` for a file, folder or pattern named like JSON lines; otherwise ``parquet``."""
+    return "json" if path.rstrip("/").endswith((".json", ".json.gz")) else "parquet"
+
+
+def read_records(
+    spark: SparkSession, path: str, schema: StructType, fmt: str | None = None
+) -> DataFrame:
+    """Parquet or JSON lines with a declared schema. By default the name tells the format."""
+    with one_task_per_core(spark):
+        reader = spark.read.option("timestampNTZFormat", _JSON_TIME_FORMAT)
+        return reader.load(path, fmt or format_of(path), schema)
+
+
 def one_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
     """List and write many small folders with all cores, in the readers and writers of the block.
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starassay.rules import DayRange
 from starassay.sources.archive import flatten_events, read_event_archive
-from starassay.sources.files import Folder
+from starassay.sources.archive_lines import read_archive_files
+from starassay.sources.files import Folder, format_of, read_records
 from starassay.sources.schemas import INPUT_TABLES
 from starassay.sources.stargazers import read_stargazers, read_user_profiles
 
@@ -29,9 +30,12 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         """One of ``schemas.INPUT_TABLES``, as stored."""
+        path = self.path(name)
         if name == "archive_events":
-            return read_event_archive(self.spark, self.path(name))
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
+            return read_event_archive(self.spark, path)
+        if name == "archive_lines" and format_of(path) == "json":
+            return read_archive_files(self.spark, path)
+        return read_records(self.spark, path, INPUT_TABLES[name])
 
     def documents(self, name: str) -> DataFrame:
         """A table of raw JSON, ready for parsing, which costs far more per byte than reading.

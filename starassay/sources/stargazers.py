@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starassay.functions.json_text import with_object
 from starassay.operators.skew import lookup_join
-from starassay.sources.archive import JSON_TIME_FORMAT
+from starassay.sources.files import format_of, read_records
 from starassay.sources.schemas import STAR_RECORD, USER_PROFILE
 
 # An account's public page is this address followed by its login.
@@ -20,11 +20,10 @@ _AS_THE_HOST_WRITES = {
 
 
 def read_stargazers(
-    spark: SparkSession, path: str, targets: DataFrame, fmt: str = "parquet"
+    spark: SparkSession, path: str, targets: DataFrame, fmt: str | None = None
 ) -> DataFrame:
     """The listed stars of the targets; see ``listed_stars``."""
-    records = spark.read.load(path, fmt, STAR_RECORD, timestampNTZFormat=JSON_TIME_FORMAT)
-    return listed_stars(records, targets)
+    return listed_stars(read_records(spark, path, STAR_RECORD, fmt), targets)
 
 
 def listed_stars(records: DataFrame, targets: DataFrame) -> DataFrame:
@@ -35,17 +34,17 @@ def listed_stars(records: DataFrame, targets: DataFrame) -> DataFrame:
     return lookup_join(stars, targets, ["target_repo"], "left_semi")
 
 
-def read_user_profiles(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_user_profiles(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """A profile snapshot in the columns of ``flatten_profiles``.
 
     JSON lines that are no object with a login describe nobody and are skipped.
     """
-    if fmt == "json":
+    if (fmt or format_of(path)) == "json":
         lines = spark.read.text(path).toDF("body")
         records = with_object(lines, "body", USER_PROFILE, "profile")
     else:
         record = F.struct("*")
-        records = spark.read.load(path, fmt, USER_PROFILE).select(
+        records = read_records(spark, path, USER_PROFILE, fmt).select(
             record.alias("profile"), F.to_json(record, _AS_THE_HOST_WRITES).alias("body")
         )
     return flatten_profiles(records.selectExpr("*", "profile.login").where("login IS NOT NULL"))

@@ -10,7 +10,6 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import logging
-from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from contextlib import nullcontext
 from pathlib import PurePosixPath
@@ -78,15 +77,8 @@ class Table:
         return self._commits.has("1.json")
 
     def version(self) -> int:
-        """The number of commits. They are numbered without gaps, so bisection finds the last."""
-
-        def is_unused(version: int) -> bool:
-            return not self._commits.has(f"{version}.json")
-
-        beyond = 1
-        while not is_unused(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_unused)
+        """The number of completed writes."""
+        return self._commits.last_number("{}.json")
 
     def tag(self) -> str | None:
         """The tag of the last write, by which a restarted job recognises work it has done."""

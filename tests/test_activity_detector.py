@@ -173,6 +173,7 @@ def test_an_event_is_its_type_and_the_json_text_of_its_action(spark):
     suffixes = {
         '{"action": "started"}': '"started"',
         '{"action": {"b": 1, "a": 2}}': '{"b":1,"a":2}',
+        '{"\\u0061ction": "escaped"}': '"escaped"',
         '{"action": null}': "",
         '{"issue": {"action": "x"}}': "",
         '{"action": "x"': "",

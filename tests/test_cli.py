@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import os
 from unittest.mock import patch
 
 import pytest
@@ -9,7 +11,7 @@ import pytest
 from starassay import Table
 from starassay.cli import main
 from starassay.queries.catalog import QUERIES
-from tests.builders import stars_of, targets_of, write_inputs
+from tests.builders import lines_of, stars_of, targets_of, write_inputs
 
 
 def test_list_describes_every_query(capsys):
@@ -29,12 +31,29 @@ def test_a_query_runs_with_changed_thresholds_and_is_stored(spark, tmp_path, out
     assert stored.collect() == [("t/t", "ann", 2, 2, 2 / 3)]
 
 
+def test_hourly_files_are_ingested_and_the_new_archive_is_scored(spark, tmp_path, output):
+    stars = stars_of(["ann", "bob"], ["t/t"])
+    correction = stars[1] | {"actor": {"login": "cy"}}
+    # The file that lands last wins, although its name sorts first.
+    for landed, (hour, events) in enumerate([(12, stars), (11, [correction])]):
+        path = tmp_path / f"2023-03-01-{hour}.json.gz"
+        path.write_bytes(gzip.compress("\n".join(row["line"] for row in lines_of(events)).encode()))
+        os.utime(path, (landed + 1, landed + 1))
+    common = ["--data", write_inputs(tmp_path, targets=targets_of("t/t")), "--output", output]
+    with patch("starassay.cli.build_session", return_value=spark):
+        main(["ingest_archive_lines", *common, "--table", f"archive_lines={tmp_path}/*.json.gz"])
+        main(["actor_labels", *common, "--table", f"archive_events={output}/delivered_events"])
+    labels = Table(spark, f"{output}/actor_labels").read()
+    assert sorted(row.actor for row in labels.collect()) == ["ann", "cy"]
+
+
 @pytest.mark.parametrize(
     "mistake",
     [
         ["--set", "no_such=1"],
         ["--set", "max_rate=nan"],
         ["--set", "min_shared=1"],
+        ["--table", "targets"],
         ["--repo", "no slash"],
         ["--last-day", "220101"],
     ],

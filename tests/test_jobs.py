@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
-from starassay import ActivityRules, DayRange, Inputs, Table
+from starassay import DayRange, Inputs, Table
 from starassay.jobs.activity import FULL_RESULTS, backfill_monthly_scores, rescore_target
-from starassay.jobs.progress import Progress
+from starassay.jobs.progress import resumable
 from starassay.queries import archive, crawls, scores
 from starassay.queries.options import Options
 from tests.builders import MARCH, lines_of, stars_of, stopping_at, targets_of, write_inputs
@@ -22,7 +25,7 @@ RING_TWO = stars_of("wxyz", ["t/two", "s/b"], at=datetime(2023, 4, 1))
 
 @pytest.fixture
 def options(output) -> Options:
-    return Options(output=output, run_id="nightly")
+    return Options(output=output)
 
 
 @pytest.fixture
@@ -74,22 +77,36 @@ def test_a_stopped_refresh_resumes_and_rescoring_is_limited(spark, tmp_path, opt
     assert_matches_sql("refresh_scores_after_delivery", result, data)
     assert stored("affected_targets").read().collect() == [("t/one",)]
     assert stored("actor_labels").read().count() == 7
-    again = scores.refresh_scores_after_delivery(spark, data, replace(options, run_id="again"))
+    again = scores.refresh_scores_after_delivery(spark, data, options)
     assert [row.changed for row in again.collect()] == [False, False]
 
 
 def test_the_combined_job_resumes_without_redoing_stages(spark, messy_dir, options, stored):
-    with stopping_at("scores/_commits/1.json"):
+    with stopping_at("activity_scores/_commits/1.json"):
         scores.run_all_detectors(spark, messy_dir, options)
     card = scores.run_all_detectors(spark, messy_dir, options)
     assert_matches_sql("run_all_detectors", card, messy_dir)
-    progress = Progress(spark, options.output, options.run_id)
-    for stage in ("cohort", "actor_labels", "scores", "classified_stargazers", "scorecard"):
+    stages = ("cohort", "actor_labels", "activity_scores", "classified_stargazers", "scorecard")
+    for stage in stages:
         assert stored(stage).version() == 1
-        assert progress.record(stage)["row_count"] == stored(stage).read().count()
+        notes = json.loads(Path(options.output, f"_runs/detectors/1/{stage}.json").read_text())
+        assert notes["row_count"] == stored(stage).read().count()
+
+
+def test_only_a_stopped_run_with_the_same_settings_is_resumed(spark, output):
+    def resumes(settings: str, stops: bool, run_id: str | None = None) -> bool:
+        with suppress(InterruptedError), resumable(spark, output, "job", run_id, settings) as run:
+            was_begun = run.is_finished("first")
+            run.finish("first")
+            if stops:
+                raise InterruptedError
+        return was_begun
+
+    attempts = [("a", True), ("a", False), ("a", True), ("b", False)]
+    assert [resumes(*attempt) for attempt in attempts] == [False, True, False, False]
+    assert [resumes("a", False, "nightly") for _ in range(2)] == [False, True]
     with pytest.raises(ValueError, match="new run id"):
-        changed = replace(options, activity_rules=ActivityRules(max_rate=3))
-        scores.run_all_detectors(spark, messy_dir, changed)
+        resumes("b", False, "nightly")
 
 
 def test_the_combined_job_can_run_one_detector(spark, messy_dir, options, stored):
@@ -101,7 +118,7 @@ def test_the_combined_job_can_run_one_detector(spark, messy_dir, options, stored
 def test_the_backfill_skips_finished_months_and_can_redo_one(spark, tmp_path, options, stored):
     data = write_inputs(tmp_path / "old", archive_events=RING_ONE + RING_TWO, targets=TARGETS)
     inputs = Inputs(spark, data)
-    arguments = (inputs.path("archive_events"), inputs.targets(), options.output, options.run_id)
+    arguments = (inputs.path("archive_events"), inputs.targets(), options.output)
     with stopping_at("monthly_scores/_commits/2.json"):
         backfill_monthly_scores(spark, *arguments, months_per_pass=1)
     march_files = set(stored("monthly_scores").read().inputFiles())
@@ -139,7 +156,7 @@ def test_an_upsert_survives_a_stop_and_a_rerun(spark, messy_dir, options, stored
     assert stored(table).version() == 1
     assert_matches_sql(job.__name__, job(spark, messy_dir, options), messy_dir)
     merged = stored(table).read()
-    job(spark, messy_dir, replace(options, run_id="again"))
+    job(spark, messy_dir, options)
     assert_same_rows(stored(table).read(), merged)
 
 
