@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named, sorted_set, union_all
 from starassay.functions.events import ORG_OR_NONE
-from starassay.operators.cohorts import account_traits
+from starassay.operators.cohorts import account_traits, values_of
 from starassay.operators.skew import lookup_join, with_group_totals
 from starassay.sources.scratch import materialize
 
@@ -108,11 +108,8 @@ def actor_similarity(actions: DataFrame, cohort: DataFrame) -> DataFrame:
             widest="max_by(actor, struct(n_traits, actor))",
         )
     )
-    totals, unions = {}, {}
-    for facet, overlap in ACTOR_OVERLAPS.items():
-        value = "date(value)" if facet == "dates" else "value"
-        totals[f"shared_{facet}"] = f"sum(IF(facet = '{facet}', other_holders, 0))"
-        unions[overlap] = f"sort_array(collect_list(IF(facet = '{facet}', {value}, NULL)))"
+    totals = {f"shared_{f}": f"sum(IF(facet = '{f}', other_holders, 0))" for f in ACTOR_OVERLAPS}
+    unions = {overlap: values_of(facet) for facet, overlap in ACTOR_OVERLAPS.items()}
     shared = _shared_traits(members, traits).groupBy(*_MEMBER).agg(*named(**totals, **unions))
     overlaps = ACTOR_OVERLAPS.items()
     return (

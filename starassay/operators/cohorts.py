@@ -133,6 +133,12 @@ def account_traits(
     )
 
 
+def values_of(facet: str) -> str:
+    """Aggregate over distinct rows ``(facet, value)``: one facet's values as a sorted array."""
+    value = "date(value)" if facet == "dates" else "value"
+    return f"sort_array(collect_list(IF(facet = '{facet}', {value}, NULL)))"
+
+
 def account_counts(traits: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each account's number of actions and of distinct repositories, dates and organisations."""
     return traits.groupBy(*scope, "actor").agg(

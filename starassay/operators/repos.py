@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named, sorted_set
 from starassay.functions.events import ORG_OR_NONE
-from starassay.operators.cohorts import Cohorts, drop_hyperactive
+from starassay.operators.cohorts import Cohorts, drop_hyperactive, values_of
+from starassay.operators.set_joins import as_second
 from starassay.operators.skew import lookup_join, with_group_totals
 
 # The sets that repositories are compared by, and the name of each set's intersection.
@@ -24,6 +25,7 @@ REPO_OVERLAPS = {
 }
 # A repository's actors can be a whole cohort, so they are rows of ``repo_members``, not an array.
 _ARRAY_OVERLAPS = {facet: name for facet, name in REPO_OVERLAPS.items() if facet != "actors"}
+_WIDTH = " + ".join(f"n_{facet}" for facet in _ARRAY_OVERLAPS)
 _REPO = ["target_repo", "repo"]
 
 
@@ -137,26 +139,35 @@ def partner_statistics(shared: DataFrame, keys: Sequence[str] = ("target_repo",)
     )
 
 
-def repo_pairs(shared: DataFrame, activity: DataFrame) -> DataFrame:
+def repo_pairs(shared: DataFrame, activity: DataFrame, max_width: int = 1_000) -> DataFrame:
     """Both directions of every pair of partners, with the intersections of their sets.
 
-    ``shared`` is ``shared_members`` and ``activity`` is ``repo_activity``. Shares are relative to
-    the sets of ``repo``, not of ``repo2``.
+    ``shared`` is ``shared_members`` and ``activity`` is stored ``repo_activity``. Shares are
+    relative to the sets of ``repo``, not of ``repo2``. A repository's sets are copied to each of
+    its pairs only if they hold at most ``max_width`` values; larger ones are probed with a join.
     """
-    sizes = ", ".join(f"n_{facet}" for facet in REPO_OVERLAPS)
-    sides = activity.selectExpr(
-        *_REPO, f"struct({', '.join(_ARRAY_OVERLAPS)}) AS sets", f"struct({sizes}) AS sizes"
+    sides = activity.select(
+        *_REPO,
+        *named(
+            width=_WIDTH,
+            sets=f"IF({_WIDTH} <= {max_width}, struct({', '.join(_ARRAY_OVERLAPS)}), NULL)",
+            sizes=f"struct({', '.join(f'n_{facet}' for facet in REPO_OVERLAPS)})",
+        ),
     )
-    second_sides = sides.toDF("target_repo", "repo2", "sets2", "sizes2")
-    overlaps = REPO_OVERLAPS.items()
-    return (
+    pairs = (
         shared.where("repo <> repo2")
         .transform(lookup_join, sides, _REPO)
-        .transform(lookup_join, second_sides, ["target_repo", "repo2"])
-        .selectExpr(
-            "*",
-            *[f"array_intersect(sets.{f}, sets2.{f}) AS {o}" for f, o in _ARRAY_OVERLAPS.items()],
-        )
+        .transform(lookup_join, as_second(sides, "target_repo"), ["target_repo", "repo2"])
+    )
+    if not sides.where(f"width > {max_width}").isEmpty():
+        pairs = _with_probed_sets(pairs, activity)
+    intersections = [
+        f"array_intersect(sets.{facet}, sets2.{facet}) AS {name}"
+        for facet, name in _ARRAY_OVERLAPS.items()
+    ]
+    overlaps = REPO_OVERLAPS.items()
+    return (
+        pairs.selectExpr("*", *intersections)
         .selectExpr(
             "target_repo",
             "stack(2, repo, repo2, sizes, repo2, repo, sizes2) AS (repo, repo2, sizes)",
@@ -221,6 +232,34 @@ def _lists_of_shared_repos(cohorts: Cohorts) -> DataFrame:
     )
 
 
+def _with_probed_sets(pairs: DataFrame, activity: DataFrame) -> DataFrame:
+    """Where a pair lacks one side's sets, stand in the values that its two sides have in common.
+
+    The values of the narrower side are looked up among those of the wider, row by row.
+    """
+    pair = [*_REPO, "repo2"]
+    as_text = ", ".join(f"'{facet}', CAST({facet} AS ARRAY<STRING>)" for facet in _ARRAY_OVERLAPS)
+    values = activity.selectExpr(*_REPO, f"explode(map({as_text})) AS (facet, items)").selectExpr(
+        *_REPO, "facet", "explode(items) AS value"
+    )
+    of_narrow, of_wide = (values.withColumnRenamed("repo", end) for end in ("narrow", "wide"))
+    sets = ", ".join(f"{values_of(facet)} AS {facet}" for facet in _ARRAY_OVERLAPS)
+    common = (
+        pairs.where("sets IS NULL OR sets2 IS NULL")
+        .selectExpr(*pair, "IF(width < width2, array(repo, repo2), array(repo2, repo)) AS ends")
+        .selectExpr(*pair, "ends[0] AS narrow", "ends[1] AS wide")
+        .transform(lookup_join, of_narrow, ["target_repo", "narrow"])
+        .transform(lookup_join, of_wide, of_wide.columns, "left_semi")
+        .groupBy(*pair)
+        .agg(*named(common=f"struct({sets})"))
+    )
+    nothing = f"struct({', '.join(f'array() AS {facet}' for facet in _ARRAY_OVERLAPS)})"
+    return pairs.join(common, pair, "left").selectExpr(
+        "* EXCEPT (sets, sets2, common)",
+        *[f"coalesce({side}, common, {nothing}) AS {side}" for side in ("sets", "sets2")],
+    )
+
+
 def _unnest(rows: DataFrame, *arrays: str) -> DataFrame:
     """Walk several arrays side by side, so that a group's union is built without holding them all.
 

@@ -12,7 +12,12 @@ from starassay.sources.tables import Table
 SHARD_FORMATS = ("parquet", "json")
 _WRITE_OPTIONS = {
     "parquet": {},
-    "json": {"compression": "gzip", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"},
+    "json": {
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
+        "compression": "gzip",
+        # A gzipped file can only be read by one task.
+        "maxRecordsPerFile": 200_000,
+    },
 }
 
 

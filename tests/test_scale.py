@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from starassay.graph.lockstep import lockstep_pairs
 from starassay.operators.ordering import GroupOrder
+from starassay.operators.repos import repo_pairs
 from starassay.operators.set_joins import similar_sets
 from starassay.operators.skew import first_per_group, with_group_totals
 from starassay.queries import activity
-from tests.compare import assert_same_rows
+from starassay.queries.options import Run
+from starassay.sources.scratch import materialize
+from tests.compare import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -80,6 +83,13 @@ def test_hubs_that_everybody_stars_at_once_pair_up_nobody(spark):
     assert similar_sets(stars, "actor", "repo", 4, 0.5).collect() == [("0", "1", 3, 0.6)]
 
 
+@pytest.mark.parametrize("max_width", [0, 9])
+def test_wide_repositories_are_probed_with_the_same_result(spark, messy_dir, max_width):
+    result = Run(spark, messy_dir).evidence()
+    pairs = repo_pairs(result.shared_members, materialize(result.repo_activity), max_width)
+    assert_matches_sql("repo_pairs", pairs, messy_dir)
+
+
 def test_labels_scan_the_archive_twice_and_stay_in_the_jvm(cluster, messy_dir):
     plans = []
     write = DataFrameWriter.parquet
