@@ -4,7 +4,7 @@ from starassay.plans.activity import detect_from_activity, label_from_activity
 from starassay.plans.profiles import detect_from_profiles
 from starassay.rules import ActivityRules, DayRange, ProfileRules
 from starassay.sources.inputs import Inputs
-from starassay.sources.tables import Table
+from starassay.toolkit.tables import Table
 
 __all__ = [
     "ActivityRules",

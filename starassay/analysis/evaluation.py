@@ -8,9 +8,9 @@ from starassay.functions.columns import named, union_all
 from starassay.functions.events import BY_PERSON
 from starassay.operators.cohorts import star_events
 from starassay.operators.labels import IS_SUSPECTED
-from starassay.operators.skew import first_per_group, lookup_join
 from starassay.rules import CLUSTER, LOW_ACTIVITY, DayRange
-from starassay.sources.scratch import materialize
+from starassay.toolkit.scratch import materialize
+from starassay.toolkit.skew import first_per_group, lookup_join
 
 # What each detector says of one row of ``account_verdicts``; null where it didn't see the login.
 _PREDICTIONS = {

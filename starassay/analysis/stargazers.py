@@ -19,9 +19,9 @@ from starassay.operators.profiles import (
     flag_profiles,
     profile_conditions,
 )
-from starassay.operators.skew import first_per_group, lookup_join
 from starassay.rules import DEFAULT_PROFILE_RULES, ProfileRules
-from starassay.sources.scratch import materialize
+from starassay.toolkit.scratch import materialize
+from starassay.toolkit.skew import first_per_group, lookup_join
 
 
 def profiled_accounts(stargazers: DataFrame, profiles: DataFrame) -> DataFrame:

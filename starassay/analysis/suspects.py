@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named, percent
 from starassay.operators.labels import IS_SUSPECTED
-from starassay.operators.set_joins import as_second, costliest_items, shared_items
-from starassay.operators.skew import lookup_join, with_group_totals
-from starassay.sources.scratch import materialize
+from starassay.toolkit.scratch import materialize
+from starassay.toolkit.set_joins import as_second, costliest_items, shared_items
+from starassay.toolkit.skew import lookup_join, with_group_totals
 
 
 def adjusted_star_ranking(scores: DataFrame) -> DataFrame:

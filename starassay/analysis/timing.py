@@ -12,8 +12,8 @@ from starassay.functions.columns import named, union_all
 from starassay.functions.events import IS_CONTRIBUTION, IS_FORK, IS_STAR
 from starassay.functions.times import SECONDS_PER_DAY, time_bucket, within_seconds
 from starassay.operators.cohorts import cohort_activity
-from starassay.operators.skew import first_per_group, lookup_join
-from starassay.sources.scratch import materialize
+from starassay.toolkit.scratch import materialize
+from starassay.toolkit.skew import first_per_group, lookup_join
 
 
 def star_bursts(

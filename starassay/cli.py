@@ -14,7 +14,7 @@ from starassay.queries.options import DEFAULTS, Options
 from starassay.rules import ActivityRules, DayRange, ProfileRules, check_repo_name, parse_day
 from starassay.session import build_session
 from starassay.sources.schemas import INPUT_TABLES
-from starassay.sources.tables import FORMATS, Table
+from starassay.toolkit.tables import FORMATS, Table
 
 _THRESHOLD_PARSERS = {"int": int, "float": float, "date": parse_day}
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named, union_all
 from starassay.graph.nodes import KINDS, OPPOSITE, as_nodes, degrees
-from starassay.operators.skew import lookup_join
-from starassay.sources.scratch import materialize, materialize_split
+from starassay.toolkit.scratch import materialize, materialize_split
+from starassay.toolkit.skew import lookup_join
 
 
 @dataclass(frozen=True)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named
 from starassay.graph.nodes import OPPOSITE
-from starassay.operators.set_joins import as_second
-from starassay.operators.skew import lookup_join, with_group_totals
-from starassay.sources.scratch import materialize
+from starassay.toolkit.scratch import materialize
+from starassay.toolkit.set_joins import as_second
+from starassay.toolkit.skew import lookup_join, with_group_totals
 
 # Votes are whole numbers, so that sums and ties don't depend on the order of rows.
 _VOTES_PER_ACCOUNT = 100_000
@@ -16,10 +16,11 @@ _VOTES_PER_ACCOUNT = 100_000
 # Two communities merge if the votes between them exceed chance by this share of the smaller's own.
 _MIN_TIE = 0.3
 
-# A seller's accounts star most of its customers, whereas fans each pick a few from their field.
+# Most of a seller's accounts star each of its customers, whereas fans agree on a favourite or two.
+_IS_COMMON = "inside >= greatest(4, community_accounts / 2)"
 _CHARACTER = """CASE
     WHEN community_size = 1 THEN 'isolated'
-    WHEN community_size >= 3 AND community_accounts >= 4 AND cohesion >= 0.6 THEN 'customer_list'
+    WHEN common_repos >= 4 THEN 'customer_list'
     ELSE 'interest_group' END"""
 
 
@@ -33,7 +34,7 @@ def co_star_communities(stars: DataFrame, sweeps: int = 3) -> DataFrame:
     Networks" (Physical Review E, 2007).
 
     Returns per ``repo``: ``community_id`` (the smallest name), ``community_size``,
-    ``community_accounts``, ``cohesion`` (the share of the community's possible stars that exist),
+    ``community_accounts``, ``common_repos`` (starred by at least half of those accounts),
     ``character``, and its own ``stargazers`` with the ``inside_share`` of them in the community.
     """
     votes = materialize(
@@ -131,32 +132,28 @@ def _merge_fragments(
 
 def _describe(stars: DataFrame, accounts: DataFrame, repos: DataFrame) -> DataFrame:
     homes = accounts.selectExpr("actor", "community AS home")
+    populations = accounts.groupBy("community").agg(*named(community_accounts="count(*)"))
     per_repo = materialize(
         lookup_join(stars, homes, ["actor"], "left")
         .transform(lookup_join, repos, ["repo"], "left")
         .groupBy("repo", *named(community="coalesce(community, xxhash64(repo))"))
         .agg(*named(stargazers="count(*)", inside="count_if(home = community)"))
-    )
-    populations = accounts.groupBy("community").agg(*named(community_accounts="count(*)"))
-    return (
-        with_group_totals(
-            per_repo,
-            ["community"],
-            community_id="min(repo)",
-            community_size="count(*)",
-            inner_stars="sum(inside)",
-        )
         .transform(lookup_join, populations, ["community"], "left")
         .fillna(0, ["community_accounts"])
-        .selectExpr("*", "try_divide(inner_stars, community_size * community_accounts) AS cohesion")
-        .selectExpr(
-            "repo",
-            "community_id",
-            "community_size",
-            "community_accounts",
-            "cohesion",
-            f"{_CHARACTER} AS character",
-            "stargazers",
-            "inside / stargazers AS inside_share",
-        )
+    )
+    return with_group_totals(
+        per_repo,
+        ["community"],
+        community_id="min(repo)",
+        community_size="count(*)",
+        common_repos=f"count_if({_IS_COMMON})",
+    ).selectExpr(
+        "repo",
+        "community_id",
+        "community_size",
+        "community_accounts",
+        "common_repos",
+        f"{_CHARACTER} AS character",
+        "stargazers",
+        "inside / stargazers AS inside_share",
     )

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named
-from starassay.operators.set_joins import as_second
-from starassay.operators.skew import lookup_join, with_group_totals
-from starassay.sources.scratch import materialize, materialize_if_any
+from starassay.toolkit.scratch import materialize, materialize_if_any
+from starassay.toolkit.set_joins import as_second
+from starassay.toolkit.skew import lookup_join, with_group_totals
 
 
 def connected_components(links: DataFrame, node: str, scope: Sequence[str] = ()) -> DataFrame:

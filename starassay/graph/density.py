@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starassay.functions.columns import union_all
 from starassay.graph.nodes import KINDS, as_nodes, degrees
-from starassay.operators.skew import lookup_join
-from starassay.sources.scratch import materialize
+from starassay.toolkit.scratch import materialize
+from starassay.toolkit.skew import lookup_join
 
 
 def densest_block(stars: DataFrame, slack: float = 0.1) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named
-from starassay.operators.skew import lookup_join, with_group_totals
-from starassay.sources.scratch import materialize
+from starassay.toolkit.scratch import materialize
+from starassay.toolkit.skew import lookup_join, with_group_totals
 
 
 def identical_footprints(stars: DataFrame, min_repos: int = 3, min_accounts: int = 3) -> DataFrame:

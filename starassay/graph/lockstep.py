@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from starassay.functions.columns import named, union_all
 from starassay.functions.times import SECONDS_PER_DAY, seconds_between, time_bucket, within_seconds
 from starassay.graph.components import connected_components
-from starassay.operators.set_joins import as_second, costliest_items, shared_items
-from starassay.operators.skew import lookup_join, with_group_totals
-from starassay.sources.scratch import materialize
+from starassay.toolkit.scratch import materialize
+from starassay.toolkit.set_joins import as_second, costliest_items, shared_items
+from starassay.toolkit.skew import lookup_join, with_group_totals
 
 _BOTH_WAYS = "stack(2, actor, actor2, actor2, actor) AS (actor, actor2)"
 

@@ -16,7 +16,6 @@ from starassay.jobs.progress import resumable
 from starassay.operators.actors import ACTOR_OVERLAPS
 from starassay.operators.cohorts import targets_starred_by
 from starassay.operators.labels import IS_SUSPECTED, SCORE_COLUMNS, SCORE_COUNTS
-from starassay.operators.skew import lookup_join
 from starassay.plans.activity import ActivityResult, detect_from_activity
 from starassay.plans.variants import SCAN_KEY, check_scan_requests, monthly_scores, scan_scores
 from starassay.rules import (
@@ -28,8 +27,9 @@ from starassay.rules import (
 )
 from starassay.session import concurrently
 from starassay.sources.archive import flatten_events, read_event_archive
-from starassay.sources.scratch import materialize, scratch_scope
-from starassay.sources.tables import Table
+from starassay.toolkit.scratch import materialize, scratch_scope
+from starassay.toolkit.skew import lookup_join
+from starassay.toolkit.tables import Table
 
 # Result tables are named after the attribute of ``ActivityResult`` that they hold.
 EVIDENCE_TABLES = ("actions", "actors", "repo_labels")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named, union_all
 from starassay.operators.shards import shard_summary
-from starassay.operators.skew import lookup_join
 from starassay.rules import DayRange
 from starassay.session import concurrently
 from starassay.sources.archive import (
@@ -19,8 +18,9 @@ from starassay.sources.archive import (
 )
 from starassay.sources.archive_lines import accepted_events, parse_lines, refused_lines
 from starassay.sources.schemas import ARCHIVE_EVENT
-from starassay.sources.scratch import materialize, scratch_scope
-from starassay.sources.tables import Table, store
+from starassay.toolkit.scratch import materialize, scratch_scope
+from starassay.toolkit.skew import lookup_join
+from starassay.toolkit.tables import Table, store
 
 
 def validate_lines(lines: DataFrame, output: str) -> DataFrame:

@@ -16,9 +16,9 @@ from starassay.sources.profile_lookups import (
     unreadable_lookups,
 )
 from starassay.sources.schemas import USER_PROFILE
-from starassay.sources.scratch import materialize, scratch_scope
 from starassay.sources.star_pages import page_stars, parse_pages, unreadable_page_content
-from starassay.sources.tables import Table, store
+from starassay.toolkit.scratch import materialize, scratch_scope
+from starassay.toolkit.tables import Table, store
 
 
 def store_page_stars(parsed_pages: DataFrame, output: str) -> DataFrame:

@@ -12,13 +12,13 @@ from starassay.jobs.crawls import ingest_profile_lookups, store_page_stars
 from starassay.operators.crawls import audit_star_crawl
 from starassay.operators.monitoring import require_unique
 from starassay.operators.profiles import enrich_stargazers, flag_profiles
-from starassay.operators.skew import lookup_join
 from starassay.plans.profiles import ProfileResult, detect_from_profiles
 from starassay.rules import DEFAULT_PROFILE_RULES, ProfileRules
 from starassay.session import concurrently
-from starassay.sources.scratch import materialize, scratch_scope
 from starassay.sources.star_pages import parse_pages
-from starassay.sources.tables import Table, store
+from starassay.toolkit.scratch import materialize, scratch_scope
+from starassay.toolkit.skew import lookup_join
+from starassay.toolkit.tables import Table, store
 
 REPORT_FORMATS = ("parquet", "csv", "json")
 

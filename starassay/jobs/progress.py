@@ -11,8 +11,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starassay.sources.files import Folder
-from starassay.sources.tables import Table
+from starassay.toolkit.files import Folder
+from starassay.toolkit.tables import Table
 
 _log = logging.getLogger(__name__)
 

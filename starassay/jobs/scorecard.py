@@ -23,7 +23,7 @@ from starassay.rules import (
 )
 from starassay.session import concurrently
 from starassay.sources.inputs import Inputs
-from starassay.sources.scratch import scratch_scope
+from starassay.toolkit.scratch import scratch_scope
 
 DETECTORS = ("activity", "profile")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starassay.functions.columns import named
-from starassay.sources.scratch import materialize
+from starassay.toolkit.scratch import materialize
 
 # Checks made before this date train a model and later ones test it, as they would in service.
 TEST_FROM = date(2024, 3, 1)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named
 from starassay.functions.events import BY_PERSON, IS_FORK, IS_STAR
-from starassay.sources.scratch import materialize
+from starassay.toolkit.scratch import materialize
 
 _ROLES = {
     "stargazers": IS_STAR,

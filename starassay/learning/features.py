@@ -8,8 +8,8 @@ from starassay.functions.columns import named
 from starassay.functions.events import BY_PERSON, IS_CONTRIBUTION, IS_FORK, IS_STAR
 from starassay.functions.times import seconds_between
 from starassay.operators.cohorts import first_stars
-from starassay.operators.skew import lookup_join
-from starassay.sources.scratch import materialize
+from starassay.toolkit.scratch import materialize
+from starassay.toolkit.skew import lookup_join
 
 _PROFILE_COUNTS = ("followers", "following", "public_gists", "public_repos")
 _PROFILE_TEXTS = ("bio", "blog", "email", "company", "name", "location", "twitter_username")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named
 from starassay.functions.events import BY_PERSON, IS_STAR
-from starassay.operators.skew import lookup_join, with_group_totals
-from starassay.sources.scratch import materialize
+from starassay.toolkit.scratch import materialize
+from starassay.toolkit.skew import lookup_join, with_group_totals
 
 # An account's coordinates. Logarithms keep a few very busy accounts from claiming every segment.
 _AXES = {

@@ -1 +1 @@
-"""The steps of both detectors, and the skew-proof building blocks they share."""
+"""The steps of both detectors, each a function from DataFrames to a DataFrame."""

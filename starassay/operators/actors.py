@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from starassay.functions.columns import named, sorted_set, union_all
 from starassay.functions.events import ORG_OR_NONE
 from starassay.operators.cohorts import account_traits, values_of
-from starassay.operators.skew import lookup_join, with_group_totals
-from starassay.sources.scratch import materialize
+from starassay.toolkit.scratch import materialize
+from starassay.toolkit.skew import lookup_join, with_group_totals
 
 # The sets that members are compared by, and the name of each set's intersection.
 ACTOR_OVERLAPS = {
@@ -76,7 +76,7 @@ def actor_pairs(activity: DataFrame, tile_size: int = 256) -> DataFrame:
     columns = banded.toDF("target_repo", "two", "tile_column", "tile_row")
     overlaps = ACTOR_OVERLAPS.items()
     return (
-        rows.join(columns, tile)
+        rows.join(columns.hint("merge"), tile)
         .where("one.actor <> two.actor")
         .selectExpr("*", *[f"array_intersect(one.{f}, two.{f}) AS {o}" for f, o in overlaps])
         .selectExpr(

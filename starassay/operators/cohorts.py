@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from starassay.functions.columns import named
 from starassay.functions.events import BY_PERSON, IS_STAR, ORG_OR_NONE
 from starassay.functions.json_text import field_text, with_document
-from starassay.operators.skew import first_per_group, lookup_join
-from starassay.sources.scratch import materialize
+from starassay.toolkit.scratch import materialize
+from starassay.toolkit.skew import first_per_group, lookup_join
 
 # The sets that describe an account, and the value that one action contributes to each.
 _TRAIT_VALUES = {

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named, union_all
-from starassay.operators.ordering import GroupOrder
-from starassay.operators.skew import lookup_join
 from starassay.sources.profile_lookups import LOOKUP_ORDER, decisive_lookups
 from starassay.sources.responses import NOT_FOUND, SERVER_ERROR, THROTTLED
-from starassay.sources.scratch import materialize
 from starassay.sources.star_pages import RESPONSE_ORDER
+from starassay.toolkit.ordering import GroupOrder
+from starassay.toolkit.scratch import materialize
+from starassay.toolkit.skew import lookup_join
 
 # Seconds to wait before a failed call is tried again.
 THROTTLE_WAIT = 600

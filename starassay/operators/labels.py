@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from starassay.functions.columns import named, percent, union_all
 from starassay.operators.cohorts import Cohorts, only_hyperactive
-from starassay.operators.skew import lookup_join
 from starassay.rules import CLUSTER, LOW_ACTIVITY, UNKNOWN, ActivityRules
+from starassay.toolkit.skew import lookup_join
 
 IS_SUSPECTED = f"fake_acct <> '{UNKNOWN}'"
 

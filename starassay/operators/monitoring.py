@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from starassay.functions.columns import each_of, named, union_all
-from starassay.operators.skew import first_per_group
+from starassay.toolkit.skew import first_per_group
 
 
 def stage_metrics(stages: Mapping[str, DataFrame], targets: DataFrame) -> DataFrame:

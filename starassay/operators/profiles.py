@@ -7,8 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named, percent, union_all
-from starassay.operators.skew import lookup_join
 from starassay.rules import DEFAULT_PROFILE_RULES, ProfileRules
+from starassay.toolkit.skew import lookup_join
 
 IS_FLAGGED = "matches_fake_heuristic = 1"
 IS_CLEAR = "matches_fake_heuristic = 0"

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from starassay.functions.columns import named, sorted_set
 from starassay.functions.events import ORG_OR_NONE
 from starassay.operators.cohorts import Cohorts, drop_hyperactive, values_of
-from starassay.operators.set_joins import as_second
-from starassay.operators.skew import lookup_join, with_group_totals
+from starassay.toolkit.set_joins import as_second
+from starassay.toolkit.skew import lookup_join, shuffle_join, with_group_totals
 
 # The sets that repositories are compared by, and the name of each set's intersection.
 REPO_OVERLAPS = {
@@ -142,9 +142,10 @@ def partner_statistics(shared: DataFrame, keys: Sequence[str] = ("target_repo",)
 def repo_pairs(shared: DataFrame, activity: DataFrame, max_width: int = 1_000) -> DataFrame:
     """Both directions of every pair of partners, with the intersections of their sets.
 
-    ``shared`` is ``shared_members`` and ``activity`` is stored ``repo_activity``. Shares are
-    relative to the sets of ``repo``, not of ``repo2``. A repository's sets are copied to each of
-    its pairs only if they hold at most ``max_width`` values; larger ones are probed with a join.
+    ``shared`` is ``shared_members``, with or without its lists, and ``activity`` is stored
+    ``repo_activity``. Shares are relative to the sets of ``repo``, not of ``repo2``. A repository's
+    sets are copied to each of its pairs only if they hold at most ``max_width`` values; larger ones
+    are probed with a join.
     """
     sides = activity.select(
         *_REPO,
@@ -156,33 +157,16 @@ def repo_pairs(shared: DataFrame, activity: DataFrame, max_width: int = 1_000) -
     )
     pairs = (
         shared.where("repo <> repo2")
-        .transform(lookup_join, sides, _REPO)
-        .transform(lookup_join, as_second(sides, "target_repo"), ["target_repo", "repo2"])
+        .transform(shuffle_join, sides, _REPO)
+        .transform(shuffle_join, as_second(sides, "target_repo"), ["target_repo", "repo2"])
     )
     if not sides.where(f"width > {max_width}").isEmpty():
         pairs = _with_probed_sets(pairs, activity)
-    intersections = [
-        f"array_intersect(sets.{facet}, sets2.{facet}) AS {name}"
+    intersections = {
+        name: f"array_intersect(sets.{facet}, sets2.{facet})"
         for facet, name in _ARRAY_OVERLAPS.items()
-    ]
-    overlaps = REPO_OVERLAPS.items()
-    return (
-        pairs.selectExpr("*", *intersections)
-        .selectExpr(
-            "target_repo",
-            "stack(2, repo, repo2, sizes, repo2, repo, sizes2) AS (repo, repo2, sizes)",
-            *REPO_OVERLAPS.values(),
-            "shared_actors AS n_actor_overlap",
-            *[f"bigint(size({name})) AS n_{name}" for name in _ARRAY_OVERLAPS.values()],
-        )
-        .selectExpr(
-            *_REPO,
-            "repo2",
-            *REPO_OVERLAPS.values(),
-            *[f"n_{name}" for _, name in overlaps],
-            *[f"n_{name} / sizes.n_{facet} AS p_{name}" for facet, name in overlaps],
-        )
-    )
+    }
+    return _both_ways(pairs.select("*", *named(**intersections)))
 
 
 def repo_clusters(pairs: DataFrame, activity: DataFrame) -> DataFrame:
@@ -232,6 +216,24 @@ def _lists_of_shared_repos(cohorts: Cohorts) -> DataFrame:
     )
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair as seen from either end, with the sizes and shares of its intersections."""
+    lists = [name for name in REPO_OVERLAPS.values() if name in pairs.columns]
+    return pairs.selectExpr(
+        "target_repo",
+        "stack(2, repo, repo2, sizes, repo2, repo, sizes2) AS (repo, repo2, sizes)",
+        *lists,
+        "shared_actors AS n_actor_overlap",
+        *[f"bigint(size({name})) AS n_{name}" for name in _ARRAY_OVERLAPS.values()],
+    ).selectExpr(
+        *_REPO,
+        "repo2",
+        *lists,
+        *[f"n_{name}" for name in REPO_OVERLAPS.values()],
+        *[f"n_{name} / sizes.n_{facet} AS p_{name}" for facet, name in REPO_OVERLAPS.items()],
+    )
+
+
 def _with_probed_sets(pairs: DataFrame, activity: DataFrame) -> DataFrame:
     """Where a pair lacks one side's sets, stand in the values that its two sides have in common.
 
@@ -248,13 +250,13 @@ def _with_probed_sets(pairs: DataFrame, activity: DataFrame) -> DataFrame:
         pairs.where("sets IS NULL OR sets2 IS NULL")
         .selectExpr(*pair, "IF(width < width2, array(repo, repo2), array(repo2, repo)) AS ends")
         .selectExpr(*pair, "ends[0] AS narrow", "ends[1] AS wide")
-        .transform(lookup_join, of_narrow, ["target_repo", "narrow"])
-        .transform(lookup_join, of_wide, of_wide.columns, "left_semi")
+        .transform(shuffle_join, of_narrow, ["target_repo", "narrow"])
+        .transform(shuffle_join, of_wide, of_wide.columns, "left_semi")
         .groupBy(*pair)
         .agg(*named(common=f"struct({sets})"))
     )
     nothing = f"struct({', '.join(f'array() AS {facet}' for facet in _ARRAY_OVERLAPS)})"
-    return pairs.join(common, pair, "left").selectExpr(
+    return shuffle_join(pairs, common, pair, "left").selectExpr(
         "* EXCEPT (sets, sets2, common)",
         *[f"coalesce({side}, common, {nothing}) AS {side}" for side in ("sets", "sets2")],
     )

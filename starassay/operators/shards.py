@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from starassay.functions.columns import named
 from starassay.functions.events import IS_STAR
 from starassay.functions.json_text import with_document
-from starassay.sources.scratch import materialize
+from starassay.toolkit.scratch import materialize
 
 
 def shard_summary(events: DataFrame) -> DataFrame:

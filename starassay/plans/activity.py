@@ -9,7 +9,6 @@ from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starassay.functions.events import BY_PERSON
 from starassay.operators import actors, labels, repos
@@ -22,7 +21,7 @@ from starassay.operators.cohorts import (
     summarise_cohorts,
 )
 from starassay.rules import DEFAULT_ACTIVITY_RULES, ActivityRules
-from starassay.sources.scratch import materialize
+from starassay.toolkit.scratch import materialize
 
 
 class _step(cached_property):
@@ -67,7 +66,7 @@ class ActivityVerdicts:
     @_step
     def partner_counts(self) -> DataFrame:
         """``shared_members`` without the lists of members."""
-        counts = self.shared_members.withColumn("actor_overlap", F.array().cast("array<string>"))
+        counts = self.shared_members.drop("actor_overlap")
         return materialize(counts) if self.store_steps else counts
 
     @_step

@@ -11,7 +11,7 @@ from starassay.operators.monitoring import preview, stage_metrics
 from starassay.operators.profiles import IS_FLAGGED, real_stargazers
 from starassay.plans.activity import ActivityVerdicts
 from starassay.plans.profiles import ProfileResult
-from starassay.sources.scratch import materialize
+from starassay.toolkit.scratch import materialize
 
 
 def account_verdicts(labels: DataFrame, classified: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from starassay.functions.times import short_date
 from starassay.operators import labels
 from starassay.operators.cohorts import Cohorts, starring_actors
 from starassay.operators.identities import with_current_names
-from starassay.operators.skew import lookup_join
 from starassay.plans.activity import ActivityVerdicts, label_from_activity
 from starassay.rules import (
     DEFAULT_ACTIVITY_RULES,
@@ -21,7 +20,8 @@ from starassay.rules import (
     ActivityRules,
     DayRange,
 )
-from starassay.sources.scratch import materialize
+from starassay.toolkit.scratch import materialize
+from starassay.toolkit.skew import lookup_join
 
 SCAN_RANGE = ("first_day", "last_day")
 SCAN_KEY = (*SCAN_RANGE, "target_repo")

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from starassay.jobs import crawls as jobs
 from starassay.operators import crawls
 from starassay.operators.history import chronological
-from starassay.operators.skew import latest_per_key
 from starassay.queries.options import DEFAULTS, Options, Run
 from starassay.sources.profile_lookups import parse_lookups
 from starassay.sources.star_pages import parse_pages
-from starassay.sources.tables import Table
+from starassay.toolkit.skew import latest_per_key
+from starassay.toolkit.tables import Table
 
 
 def ingest_star_pages(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

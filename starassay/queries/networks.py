@@ -11,9 +11,9 @@ from starassay.graph import cascades, communities, components, footprints, locks
 from starassay.graph.density import densest_block
 from starassay.graph.propagation import suspicion_scores
 from starassay.operators.cohorts import first_stars, starring_actors
-from starassay.operators.set_joins import similar_sets
 from starassay.queries.options import DEFAULTS, Options, Run
-from starassay.sources.scratch import materialize
+from starassay.toolkit.scratch import materialize
+from starassay.toolkit.set_joins import similar_sets
 
 
 def star_bursts(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

@@ -27,8 +27,8 @@ from starassay.rules import (
     ProfileRules,
 )
 from starassay.sources.inputs import Inputs
-from starassay.sources.scratch import materialize, scratch_path
-from starassay.sources.tables import store
+from starassay.toolkit.scratch import materialize, scratch_path
+from starassay.toolkit.tables import store
 
 
 @dataclass(frozen=True)

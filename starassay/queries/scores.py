@@ -10,7 +10,7 @@ from starassay.plans import variants
 from starassay.plans.activity import label_from_activity
 from starassay.plans.combined import detector_metrics
 from starassay.queries.options import DEFAULTS, Options, Run
-from starassay.sources.tables import Table
+from starassay.toolkit.tables import Table
 
 
 def run_activity_detector(

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from math import ceil
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starassay.functions.columns import named
 from starassay.queries.options import DEFAULTS, Options, Run
 from starassay.sources.archive import flatten_events
-from starassay.sources.files import Folder
 from starassay.sources.schemas import INPUT_TABLES
 from starassay.streaming import alerts, detectors, ingest
 from starassay.streaming.runner import StreamJob, read_arrivals, replay
@@ -22,7 +19,7 @@ _ARRIVAL_ORDER = {
     "star_records": ("starred_at", "target_repo", "user"),
 }
 _REPLAY_BATCHES = 3
-_REPLAY_BYTES_PER_TASK = 2**20
+_REPLAY_ROWS_PER_TASK = 15_000
 
 
 def stream_archive_ingest(
@@ -108,8 +105,8 @@ def _feed(run: Run, name: str, table: str) -> tuple[DataFrame, StreamJob]:
     if options.landing:
         arrivals = read_arrivals(spark, options.landing, INPUT_TABLES[table])
         return arrivals, StreamJob(spark, folder, options.interval)
-    batch_bytes = Folder(spark, run.path(table)).size() / _REPLAY_BATCHES
-    tasks = min(ceil(batch_bytes / _REPLAY_BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    rows = run.table(table)
+    tasks = 1 + rows.count() // (_REPLAY_BATCHES * _REPLAY_ROWS_PER_TASK)
+    tasks = min(tasks, spark.sparkContext.defaultParallelism)
     job = StreamJob(spark, folder, state_partitions=tasks)
-    spool, order = job.table("arrivals"), _ARRIVAL_ORDER[table]
-    return replay(run.table(table), spool, order, _REPLAY_BATCHES, max(tasks, 1)), job
+    return replay(rows, job.table("arrivals"), _ARRIVAL_ORDER[table], _REPLAY_BATCHES, tasks), job

@@ -1 +1 @@
-"""Readers for events, star lists and profiles, and the places that results are written to."""
+"""Readers and parsers for events, star lists and profiles."""

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starassay.rules import DayRange
-from starassay.sources.files import Folder, one_task_per_core, read_records
 from starassay.sources.schemas import ARCHIVE_EVENT
-from starassay.sources.tables import Table
+from starassay.toolkit.files import Folder, one_task_per_core, read_records
+from starassay.toolkit.tables import Table
 
 SHARD_FORMATS = ("parquet", "json")
 _WRITE_OPTIONS = {

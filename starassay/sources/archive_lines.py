@@ -8,10 +8,10 @@ from pyspark.sql.types import StringType
 from starassay.functions.columns import named
 from starassay.functions.json_text import decode, field_text, member, with_object
 from starassay.functions.times import exact_date
-from starassay.operators.ordering import GroupOrder
-from starassay.operators.skew import latest_per_key
 from starassay.sources.schemas import ARCHIVE_EVENT, ARCHIVE_LINE_DOCUMENT
-from starassay.sources.scratch import materialize
+from starassay.toolkit.ordering import GroupOrder
+from starassay.toolkit.scratch import materialize
+from starassay.toolkit.skew import latest_per_key
 
 QUARANTINE_COLUMNS = ("line_id", "file_name", "reason", "line")
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starassay.rules import DayRange
 from starassay.sources.archive import flatten_events, read_event_archive
 from starassay.sources.archive_lines import read_archive_files
-from starassay.sources.files import Folder, format_of, read_records
 from starassay.sources.schemas import INPUT_TABLES
 from starassay.sources.stargazers import read_stargazers, read_user_profiles
+from starassay.toolkit.files import Folder, format_of, read_records
 
 _MIN_BYTES_PER_TASK = 2**17
 _MAX_BYTES_TO_SHARE = 2**28

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starassay.functions.json_text import with_object
-from starassay.operators.skew import latest_per_key
 from starassay.sources.responses import NOT_FOUND, SUCCEEDED
 from starassay.sources.schemas import USER_PROFILE
 from starassay.sources.stargazers import flatten_profiles
+from starassay.toolkit.skew import latest_per_key
 
 # Of several answers about the same login, the greatest by these columns counts.
 LOOKUP_ORDER = ("fetched_at", "lookup_id")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from starassay.functions.columns import union_all
 from starassay.functions.json_text import decode, with_array
-from starassay.operators.skew import latest_per_key
 from starassay.sources.responses import SUCCEEDED
 from starassay.sources.schemas import STAR_ENTRY
+from starassay.toolkit.skew import latest_per_key
 
 # Of several answers to the same question, the greatest by these columns counts.
 RESPONSE_ORDER = ("fetched_at", "response_id")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starassay.functions.json_text import with_object
-from starassay.operators.skew import lookup_join
-from starassay.sources.files import format_of, read_records
 from starassay.sources.schemas import STAR_RECORD, USER_PROFILE
+from starassay.toolkit.files import format_of, read_records
+from starassay.toolkit.skew import lookup_join
 
 # An account's public page is this address followed by its login.
 PROFILE_PAGE_PREFIX = "https://github.com/"

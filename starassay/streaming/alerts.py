@@ -10,9 +10,9 @@ from starassay.functions.columns import named
 from starassay.functions.events import BY_PERSON, IS_FORK, IS_STAR
 from starassay.functions.times import seconds_between, time_bucket
 from starassay.operators.cohorts import star_events
-from starassay.operators.skew import lookup_join
-from starassay.sources.scratch import materialize
 from starassay.streaming.runner import LiveTable, StreamJob
+from starassay.toolkit.scratch import materialize
+from starassay.toolkit.skew import lookup_join
 
 
 def stream_burst_alerts(

@@ -15,9 +15,9 @@ from starassay.rules import (
     ActivityRules,
     ProfileRules,
 )
-from starassay.sources.scratch import materialize
 from starassay.sources.stargazers import listed_stars
 from starassay.streaming.runner import LiveTable, StreamJob
+from starassay.toolkit.scratch import materialize
 
 _DAILY_COUNTS = {
     "raw_stars": "count(matches_fake_heuristic)",

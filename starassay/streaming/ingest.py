@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starassay.operators.skew import latest_per_key
 from starassay.session import concurrently
 from starassay.sources.archive_lines import QUARANTINE_COLUMNS, parse_lines
 from starassay.sources.profile_lookups import (
@@ -14,8 +13,9 @@ from starassay.sources.profile_lookups import (
     unreadable_lookups,
 )
 from starassay.sources.schemas import ARCHIVE_EVENT
-from starassay.sources.scratch import materialize
 from starassay.streaming.runner import LiveTable, StreamJob
+from starassay.toolkit.scratch import materialize
+from starassay.toolkit.skew import latest_per_key
 
 
 def stream_archive_ingest(lines: DataFrame, job: StreamJob) -> LiveTable:

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starassay.session import session_settings
-from starassay.sources.scratch import materialize, scratch_scope
-from starassay.sources.tables import Table
+from starassay.toolkit.scratch import materialize, scratch_scope
+from starassay.toolkit.tables import Table
 
 # State that is never evicted belongs on disk, and only its changes in each checkpoint.
 _STATE_SETTINGS = {

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starassay.functions.columns import named
-from starassay.sources.scratch import materialize
+from starassay.toolkit.scratch import materialize
 
 
 @dataclass(frozen=True)

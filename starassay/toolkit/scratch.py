@@ -14,7 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starassay.sources.files import Folder, TemporaryFolder
+from starassay.toolkit.files import Folder, TemporaryFolder
 
 _innermost_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[str, str] = {}

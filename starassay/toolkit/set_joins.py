@@ -14,9 +14,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named
-from starassay.operators.ordering import GroupOrder
-from starassay.operators.skew import first_per_group, lookup_join, with_group_totals
-from starassay.sources.scratch import materialize
+from starassay.toolkit.ordering import GroupOrder
+from starassay.toolkit.scratch import materialize
+from starassay.toolkit.skew import first_per_group, lookup_join, with_group_totals
 
 
 def as_second(rows: DataFrame, *shared: str) -> DataFrame:

@@ -24,6 +24,16 @@ def lookup_join(
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def shuffle_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A ``lookup_join`` that never broadcasts, for a side that ``explode`` has multiplied.
+
+    Spark takes such a side to be as small as it was before, so its size check cannot be trusted.
+    """
+    return lookup_join(rows, lookup.hint("merge"), keys, how)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     """Add its group's aggregates to every row, without the one task per group of a window."""
     return lookup_join(rows, rows.groupBy(*keys).agg(*named(**aggregates)), keys)

@@ -20,8 +20,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starassay.operators.skew import lookup_join
-from starassay.sources.files import Folder, one_task_per_core
+from starassay.toolkit.files import Folder, one_task_per_core
+from starassay.toolkit.skew import lookup_join
 
 _FORMAT_OPTIONS = {
     "parquet": {},

@@ -18,8 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starassay.sources.archive import flatten_events
-from starassay.sources.files import Folder
 from starassay.sources.schemas import INPUT_TABLES
+from starassay.toolkit.files import Folder
 
 MARCH = datetime(2023, 3, 1, 12)
 

@@ -15,9 +15,9 @@ from starassay.graph.components import connected_components
 from starassay.graph.density import densest_block
 from starassay.graph.lockstep import camouflaged_groups, lockstep_pairs
 from starassay.graph.propagation import suspicion_scores
-from starassay.operators.set_joins import similar_sets
 from starassay.queries import networks
 from starassay.queries.options import Run
+from starassay.toolkit.set_joins import similar_sets
 from tests.builders import MARCH, frame
 
 EDGES = "actor string, repo string"

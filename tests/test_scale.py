@@ -11,13 +11,13 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from starassay.graph.lockstep import lockstep_pairs
-from starassay.operators.ordering import GroupOrder
 from starassay.operators.repos import repo_pairs
-from starassay.operators.set_joins import similar_sets
-from starassay.operators.skew import first_per_group, with_group_totals
 from starassay.queries import activity
 from starassay.queries.options import Run
-from starassay.sources.scratch import materialize
+from starassay.toolkit.ordering import GroupOrder
+from starassay.toolkit.scratch import materialize
+from starassay.toolkit.set_joins import similar_sets
+from starassay.toolkit.skew import first_per_group, with_group_totals
 from tests.compare import assert_matches_sql, assert_same_rows
 
 

@@ -9,8 +9,8 @@ from urllib.parse import unquote, urlparse
 import pytest
 
 from starassay import Table
-from starassay.sources.scratch import materialize, materialize_split, scratch_scope, shared_folder
-from starassay.sources.tables import FORMATS
+from starassay.toolkit.scratch import materialize, materialize_split, scratch_scope, shared_folder
+from starassay.toolkit.tables import FORMATS
 from tests.builders import frame, stopping_at
 
 SCHEMA = "key int, part string"
