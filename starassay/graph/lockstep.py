@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named, union_all
-from starassay.functions.times import SECONDS_PER_DAY, seconds_between, time_bucket, within_seconds
+from starassay.functions.times import seconds_between, time_bucket, within_seconds
 from starassay.graph.components import connected_components
 from starassay.toolkit.scratch import materialize
-from starassay.toolkit.set_joins import as_second, costliest_items, shared_items
-from starassay.toolkit.skew import lookup_join, with_group_totals
+from starassay.toolkit.set_joins import as_second, costliest_items
+from starassay.toolkit.skew import lookup_join
 
 _BOTH_WAYS = "stack(2, actor, actor2, actor2, actor) AS (actor, actor2)"
 
@@ -66,41 +66,6 @@ def lockstep_rings(pairs: DataFrame) -> DataFrame:
     return rings.join(n_links, "actor")
 
 
-def camouflaged_groups(
-    stars: DataFrame,
-    days: int = 3,
-    min_repos: int = 3,
-    min_share: float = 0.5,
-    min_accounts: int = 3,
-    bands: int = 12,
-) -> DataFrame:
-    """Groups of accounts that mostly star the same repositories within ``days`` of each other.
-
-    Two accounts are linked if they agree on ``min_repos`` repositories that make up ``min_share``
-    of the stars of each, which leaves room for missed stars and decoys; linked accounts form a
-    group. Over several days far too many accounts meet to compare them all. Accounts are instead
-    hashed into buckets, ``bands`` times over, and compared only with each bucket's first member,
-    so the work is linear even for a huge group and only a loosely attached member can be missed.
-
-    Returns one row per member: ``group_id``, ``group_size``, ``group_repos`` (repositories that at
-    least half of the group starred), and its ``group_stars`` on those and ``other_stars``.
-    """
-    seconds = days * SECONDS_PER_DAY
-    active = materialize(
-        with_group_totals(stars, ["actor"], size="count(*)").where(f"size >= {min_repos}")
-    )
-    candidates = _bucket_mates(active, seconds, bands).where(f"size >= {min_share} * size2")
-    links = materialize(
-        shared_items(candidates, active.drop("size"), "actor", "repo")
-        .where(within_seconds("star_time", "star_time2", seconds))
-        .groupBy("actor", "actor2", "size2")
-        .count()
-        .where(f"count >= greatest({min_repos}, {min_share} * size2)")
-    )
-    members = connected_components(links, "actor").where(f"group_size >= {min_accounts}")
-    return _describe_members(members, active)
-
-
 def _in_step(star_pairs: DataFrame, seconds: int) -> DataFrame:
     return star_pairs.where(within_seconds("star_time", "star_time2", seconds)).selectExpr(
         "least(actor, actor2) AS actor",
@@ -109,52 +74,3 @@ def _in_step(star_pairs: DataFrame, seconds: int) -> DataFrame:
         f"abs({seconds_between('star_time', 'star_time2')}) AS gap",
         "least(star_time, star_time2) AS first_at",
     )
-
-
-def _bucket_mates(active: DataFrame, seconds: int, bands: int) -> DataFrame:
-    """Each account paired with the first member of its MinHash buckets, smaller account first.
-
-    A star is hashed with its period. Periods are several times as long as the allowed delay and
-    are shifted from band to band, so few bands cut between two stars that belong together.
-    """
-    length = 5 * seconds
-    period = time_bucket("star_time", length, shift=f"band * {length // bands}L")
-    minima = {f"low{i}": f"min(xxhash64({i}, band, repo, period))" for i in range(2)}
-    signatures = materialize(
-        active.selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-        .selectExpr("*", f"{period} AS period")
-        .groupBy("actor", "size", "band")
-        .agg(*named(**minima))
-        .selectExpr("struct(size, actor) AS account", f"xxhash64({', '.join(minima)}) AS bucket")
-    )
-    return (
-        with_group_totals(signatures, ["bucket"], mate="min_by(account, account.actor)")
-        .where("account <> mate")
-        .selectExpr("least(account, mate) AS one", "greatest(account, mate) AS two")
-        .selectExpr("one.*", "two.size AS size2", "two.actor AS actor2")
-        .distinct()
-    )
-
-
-def _describe_members(members: DataFrame, stars: DataFrame) -> DataFrame:
-    member_stars = materialize(lookup_join(stars.select("actor", "repo"), members, ["actor"]))
-    group_repos = (
-        member_stars.groupBy("group_id", "repo")
-        .agg(*named(is_common="2 * count(*) >= max(group_size)"))
-        .where("is_common")
-    )
-    widths = group_repos.groupBy("group_id").agg(*named(group_repos="count(*)"))
-    return (
-        lookup_join(member_stars, group_repos, ["group_id", "repo"], "left")
-        .groupBy("actor", "group_id", "group_size")
-        .agg(*named(group_stars="count(is_common)", other_stars="count_if(is_common IS NULL)"))
-        .transform(lookup_join, widths, ["group_id"], "left")
-        .selectExpr(
-            "actor",
-            "group_id",
-            "group_size",
-            "coalesce(group_repos, 0) AS group_repos",
-            "group_stars",
-            "other_stars",
-        )
-    )

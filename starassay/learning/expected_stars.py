@@ -46,7 +46,8 @@ def _least_squares(rows: DataFrame) -> str:
     covariances = [f"covar_pop({x}, {y})" for x in _PREDICTORS for y in variables]
     moments = rows.selectExpr(*[f"coalesce({sql}, 0)" for sql in means + covariances]).first()
     centre, *spread = np.reshape(list(moments), (-1, len(variables)))
-    system = np.array(spread)
+    # A constant predictor can come back with a variance that is pure floating-point noise.
+    system = np.where(np.abs(spread) < 1e-15, 0, spread)
     slopes = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-12)[0]
     intercept = centre[-1] - slopes @ centre[:-1]
     terms = [f"{slope}D * {x}" for slope, x in zip(slopes, _PREDICTORS, strict=True)]

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from starassay.analysis import timing
-from starassay.graph import cascades, communities, components, footprints, lockstep
+from starassay.graph import camouflage, cascades, communities, components, footprints, lockstep
 from starassay.graph.density import densest_block
 from starassay.graph.propagation import suspicion_scores
 from starassay.operators.cohorts import first_stars, starring_actors
@@ -50,7 +50,7 @@ def camouflaged_lockstep_groups(
 ) -> DataFrame:
     """Groups that star together despite missed stars, slow delivery and decoys."""
     run = Run(spark, data_dir, options)
-    return lockstep.camouflaged_groups(run.star_graph())
+    return camouflage.camouflaged_groups(run.star_graph())
 
 
 def identical_footprints(

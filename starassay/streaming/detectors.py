@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named, union_all
 from starassay.functions.events import BY_PERSON, IS_STAR, ORG_OR_NONE
-from starassay.operators.cohorts import targets_starred_by
+from starassay.operators.cohorts import (
+    cohort_activity,
+    star_events,
+    starring_actors,
+    targets_starred_by,
+)
 from starassay.operators.profiles import IS_CLEAR, IS_FLAGGED, enrich_stargazers, flag_profiles
-from starassay.plans.activity import label_from_activity
+from starassay.plans.activity import ActivityVerdicts
 from starassay.rules import (
     DEFAULT_ACTIVITY_RULES,
     DEFAULT_PROFILE_RULES,
     ActivityRules,
     ProfileRules,
 )
+from starassay.session import concurrently
 from starassay.sources.stargazers import listed_stars
 from starassay.streaming.runner import LiveTable, StreamJob
 from starassay.toolkit.scratch import materialize
@@ -36,19 +42,26 @@ def stream_activity_scores(
     """Keep every target's activity score in ``scores``.
 
     Any account may star a target later, so the few columns that labels need are kept for all
-    events in ``activity``. One event can change the labels of its account's whole cohort, so each
-    batch rescores the targets that its accounts have starred, and those that have no score yet.
+    events in ``activity``; ``stars`` repeats the stars alone, so that finding cohorts doesn't scan
+    it. One event can change the labels of its account's whole cohort, so each batch rescores the
+    targets that its accounts have starred, and those that have no score yet.
     """
-    activity, scores = job.table("activity"), job.table("scores")
+    activity, stars, scores = job.table("activity"), job.table("stars"), job.table("scores")
     watched = targets.select("target_repo")
 
     def apply(batch: DataFrame, tag: str) -> None:
-        so_far = activity.append(batch, tag).read()
+        all_events, all_stars = concurrently(
+            job.spark,
+            lambda: activity.append(batch, tag).read(),
+            lambda: stars.append(star_events(batch), tag).read(),
+        )
         due = watched
         if scores.exists():
             unscored = watched.join(scores.read(), "target_repo", "left_anti")
-            due = materialize(targets_starred_by(so_far, batch, watched).union(unscored))
-        scores.merge(label_from_activity(so_far, due, rules).scores, replacing=due)
+            due = materialize(targets_starred_by(all_stars, batch, watched).union(unscored))
+        cohort = materialize(starring_actors(all_stars, due))
+        verdicts = ActivityVerdicts(cohort, cohort_activity(all_events, cohort), due, rules)
+        scores.merge(verdicts.scores, replacing=due)
 
     needed = events.where(BY_PERSON).select("actor", "type", "repo", "org", "created_at")
     return LiveTable(job.start(needed, apply), scores)

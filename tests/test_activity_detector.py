@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
-from starassay import ActivityRules, DayRange, detect_from_activity, label_from_activity
+from starassay import ActivityRules, DayRange, Inputs, detect_from_activity, label_from_activity
 from starassay.operators.actors import actor_pairs
 from starassay.operators.cohorts import normalize_actions, starring_actors
 from starassay.operators.labels import SCORE_COUNTS
@@ -182,3 +182,10 @@ def test_an_event_is_its_type_and_the_json_text_of_its_action(spark):
     events = events_frame(spark, [event("a", TARGET, payload=text) for text in suffixes])
     found = {row.payload: row.event for row in normalize_actions(events).collect()}
     assert found == {text: f"WatchEvent{suffix}" for text, suffix in suffixes.items()}
+
+
+def test_a_target_scores_the_same_alone_and_among_all_repositories(spark, messy_dir):
+    events = Inputs(spark, messy_dir).events(DayRange())
+    alone = label_from_activity(events, frame(spark, targets_of("acme/app"), "targets")).scores
+    among_all = label_from_activity(events.repartition(7)).scores
+    assert_same_rows(alone, among_all.where("target_repo = 'acme/app'"))

@@ -9,11 +9,12 @@ from random import Random
 
 import pytest
 
+from starassay.graph.camouflage import camouflaged_groups
 from starassay.graph.cascades import snowball, star_graph_core
 from starassay.graph.communities import co_star_communities
 from starassay.graph.components import connected_components
 from starassay.graph.density import densest_block
-from starassay.graph.lockstep import camouflaged_groups, lockstep_pairs
+from starassay.graph.lockstep import lockstep_pairs
 from starassay.graph.propagation import suspicion_scores
 from starassay.queries import networks
 from starassay.queries.options import Run
@@ -189,12 +190,16 @@ def test_camouflaged_rings_are_found_but_fans_of_the_same_repos_are_not(spark):
         assert row[2:] == (len(group), len(common), len(own & common), len(own - common))
 
 
-def test_camouflaged_groups_hold_the_accounts_confirmed_fake(spark, sample_dir):
-    members = networks.camouflaged_lockstep_groups(spark, sample_dir)
-    reviews = Run(spark, sample_dir).table("reviewed_accounts")
-    verdicts = members.join(reviews, members.actor == reviews.login).collect()
-    assert len(verdicts) >= 25
-    assert sum(row.is_fake for row in verdicts) >= 0.9 * len(verdicts)
+def test_camouflaged_groups_agree_with_the_checks_by_hand(spark, sample_dir):
+    run = Run(spark, sample_dir)
+    verdicts = {row.login: row.is_fake for row in run.table("reviewed_accounts").collect()}
+    stars = Counter(row.actor for row in run.star_graph().collect())
+    busy_fakes = {login for login, is_fake in verdicts.items() if is_fake and stars[login] >= 3}
+    members = networks.camouflaged_lockstep_groups(spark, sample_dir).collect()
+    checked = {row.actor for row in members if row.actor in verdicts}
+    assert len(checked) >= 25
+    assert len(checked & busy_fakes) >= 0.9 * len(checked)
+    assert len(checked & busy_fakes) >= 0.8 * len(busy_fakes)
 
 
 def test_communities_separate_fields_and_customer_lists_despite_hubs(spark):
