@@ -121,11 +121,12 @@ def refresh_after_delivery(
     """Merge raw lines into the archive and rescore only the targets that they can affect.
 
     If ``output`` has no results yet, the archive is scored first. The affected targets are stored
-    before the merge, since replaced events are gone afterwards, so after a stop run the job again
-    with the same lines. Returns each score beside the earlier one.
+    before the merge, since replaced events are gone afterwards, and the run after a stop takes them
+    over. Returns each score beside the earlier one.
     """
     spark = archive.spark
     scores = result_table(spark, output, "scores")
+    affected = Table(spark, f"{output}/affected_targets")
     stored = flatten_events(archive.read().where(days.holds()))
 
     def first_scores() -> DataFrame:
@@ -139,12 +140,14 @@ def refresh_after_delivery(
             lambda: run.stored("scores_before", first_scores),
             lambda: validate_lines(lines, output),
         )
-        affected = run.stored(
-            "affected_targets",
-            lambda: affected_targets(stored, flatten_events(delivered), targets, days),
-        )
+        unscored = targets.select("target_repo").join(before, "target_repo", "left_anti")
+        found = affected_targets(stored, flatten_events(delivered), targets, days).union(unscored)
+        if run.is_finished("affected_targets"):
+            found = found.union(affected.read())
+        affected.replace(found.distinct())
+        run.finish("affected_targets")
         merged = flatten_events(merge_events(archive, delivered).read().where(days.holds()))
-        _update_targets(merged, affected, output, _tables_in(spark, output), rules)
+        _update_targets(merged, affected.read(), output, _tables_in(spark, output), rules)
     return _score_changes(before, scores.read())
 
 

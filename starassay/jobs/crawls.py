@@ -68,7 +68,8 @@ def refresh_star_lists(
         crawl = audit_star_crawl(parsed, targets)
         return star_list_changes(star_lists.read(), page_stars(parsed), crawl)
 
-    with resumable(spark, output, "star_lists", run_id) as run, scratch_scope(spark):
+    fetch = responses.selectExpr("count(*) AS responses", "max(fetched_at) AS ended_at").first()
+    with resumable(spark, output, "star_lists", run_id, fetch) as run, scratch_scope(spark):
         log = run.stored("star_list_changes", compare)
         changed = log.where("change IN ('inserted', 'updated', 'deleted')")
         star_lists.merge(

@@ -91,18 +91,22 @@ def shared_members(cohorts: Cohorts, min_shared: int) -> DataFrame:
     """Each pair of partners once, with the number and the list of the members they share.
 
     A repository paired with itself counts its own members. Pairs are formed inside one member's
-    list, whose length the hyperactivity rule bounds, and are counted before the shuffle. Spark
-    builds the lists, ``actor_overlap``, only for a caller that reads them.
+    list, whose length the hyperactivity rule bounds, and only once for a ring of members with the
+    same list. Spark builds the lists of members, ``actor_overlap``, only if a caller reads them.
     """
-    return (
+    distinct_lists = (
         _lists_of_shared_repos(cohorts)
-        .selectExpr("*", "posexplode(repos) AS (place, repo)")
+        .groupBy(*cohorts.keys, "repos")
+        .agg(*named(copies="count(*)", actors="collect_list(IF(size(repos) > 1, actor, NULL))"))
+    )
+    return (
+        distinct_lists.selectExpr("*", "posexplode(repos) AS (place, repo)")
         .selectExpr("* EXCEPT (repos)", "explode(slice(repos, place + 1, size(repos))) AS repo2")
         .groupBy(*cohorts.keys, "repo", "repo2")
         .agg(
             *named(
-                shared_actors="count(*)",
-                actor_overlap="sort_array(collect_list(IF(repo <> repo2, actor, NULL)))",
+                shared_actors="sum(copies)",
+                actor_overlap="sort_array(flatten(collect_list(IF(repo <> repo2, actors, NULL))))",
             )
         )
         .where(f"shared_actors >= {min_shared}")

@@ -18,8 +18,6 @@ _ARRIVAL_ORDER = {
     "profile_lookups": ("lookup_id",),
     "star_records": ("starred_at", "target_repo", "user"),
 }
-_REPLAY_BATCHES = 3
-_REPLAY_ROWS_PER_TASK = 15_000
 
 
 def stream_archive_ingest(
@@ -105,8 +103,4 @@ def _feed(run: Run, name: str, table: str) -> tuple[DataFrame, StreamJob]:
     if options.landing:
         arrivals = read_arrivals(spark, options.landing, INPUT_TABLES[table])
         return arrivals, StreamJob(spark, folder, options.interval)
-    rows = run.table(table)
-    tasks = 1 + rows.count() // (_REPLAY_BATCHES * _REPLAY_ROWS_PER_TASK)
-    tasks = min(tasks, spark.sparkContext.defaultParallelism)
-    job = StreamJob(spark, folder, state_partitions=tasks)
-    return replay(rows, job.table("arrivals"), _ARRIVAL_ORDER[table], _REPLAY_BATCHES, tasks), job
+    return replay(run.table(table), _ARRIVAL_ORDER[table], folder)

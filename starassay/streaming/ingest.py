@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starassay.session import concurrently
 from starassay.sources.archive_lines import QUARANTINE_COLUMNS, parse_lines
@@ -21,31 +22,31 @@ from starassay.toolkit.skew import latest_per_key
 def stream_archive_ingest(lines: DataFrame, job: StreamJob) -> LiveTable:
     """Store each event once in ``events`` and append refused lines to ``quarantined_lines``.
 
-    Lines equal in id, type and time are one event. Its shard is its own date, because the file
-    that its first copy came in would depend on the order of arrival.
+    Lines equal in id, type and time are one event, whose shard is its own date. A copy may come
+    years later, so the stored shards serve as the state: a batch is checked against its days alone.
     """
     events = job.table("events", partition_by="day")
     quarantine = job.table("quarantined_lines")
-    first_copies = (
-        parse_lines(lines)
-        .selectExpr(
-            "* EXCEPT (day, line)",
-            "to_date(created_at) AS day",
-            "nvl2(reason, line, NULL) AS line",
-            "nvl2(reason, line_id, NULL) AS refused_line_id",
-        )
-        .dropDuplicates(["id", "type", "created_at", "refused_line_id"])
-    )
+    identity = ["day", "id", "type", "created_at"]
+
+    def unseen(accepted: DataFrame) -> DataFrame:
+        copies = accepted.select(*ARCHIVE_EVENT.names, "line_id")
+        rows = latest_per_key(copies, identity, ["line_id"])
+        if events.exists():
+            days = [day for (day,) in accepted.select("day").distinct().collect()]
+            rows = rows.join(events.read().where(F.col("day").isin(days)), identity, "left_anti")
+        return rows.select(*ARCHIVE_EVENT.names)
 
     def apply(batch: DataFrame, tag: str) -> None:
         accepted, refused = batch.where("reason IS NULL"), batch.where("reason IS NOT NULL")
         concurrently(
             job.spark,
-            lambda: events.append(accepted.select(*ARCHIVE_EVENT.names), tag),
+            lambda: events.append(unseen(accepted), tag),
             lambda: quarantine.append(refused.select(*QUARANTINE_COLUMNS), tag),
         )
 
-    return LiveTable(job.start(first_copies, apply), events)
+    parsed = parse_lines(lines).withColumn("day", F.to_date("created_at"))
+    return LiveTable(job.start(parsed, apply), events)
 
 
 def stream_profile_state(lookups: DataFrame, job: StreamJob) -> LiveTable:

@@ -23,6 +23,10 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_MIN_REPLAY_BATCHES = 3
+_MIN_ROWS_PER_TASK = 15_000
+_MAX_ROWS_PER_TASK = 2_000_000
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -86,15 +90,19 @@ def read_arrivals(
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
-def replay(
-    rows: DataFrame, spool: Table, order: Sequence[str], batches: int = 3, files_per_batch: int = 1
-) -> DataFrame:
-    """Stored rows, unchanged, as a stream of several batches, for backfilling a streaming job.
+def replay(rows: DataFrame, order: Sequence[str], output: str) -> tuple[DataFrame, StreamJob]:
+    """Stored rows, unchanged, as a stream of several batches, and a job sized to backfill them.
 
-    The rows are laid out in ``spool`` once, in ranges of ``order``, so a restart sees the same
+    The rows are laid out under ``output`` once, in ranges of ``order``, so a restart sees the same
     files and carries on after the last finished batch.
     """
+    spark, total = rows.sparkSession, rows.count()
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(1 + total // (_MIN_REPLAY_BATCHES * _MIN_ROWS_PER_TASK), cores)
+    batches = max(total // (tasks * _MAX_ROWS_PER_TASK), _MIN_REPLAY_BATCHES)
+    job = StreamJob(spark, output, state_partitions=tasks)
+    spool = job.table("arrivals")
     if not spool.exists():
-        spool.replace(rows.repartitionByRange(batches * files_per_batch, *order))
+        spool.replace(rows.repartitionByRange(batches * tasks, *order))
     (folder,) = spool.locations()
-    return read_arrivals(spool.spark, folder, rows.schema, files_per_batch)
+    return read_arrivals(spark, folder, rows.schema, files_per_batch=tasks), job

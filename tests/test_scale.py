@@ -10,6 +10,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from starassay import label_from_activity
 from starassay.graph.lockstep import lockstep_pairs
 from starassay.operators.repos import repo_pairs
 from starassay.queries import activity
@@ -83,6 +84,19 @@ def test_hubs_that_everybody_stars_at_once_pair_up_nobody(spark):
     assert similar_sets(stars, "actor", "repo", 4, 0.5).collect() == [("0", "1", 3, 0.6)]
 
 
+def test_a_ring_of_identical_accounts_counts_in_full_although_it_is_paired_once(spark):
+    events = spark.range(4_000).selectExpr(
+        "string(id) AS actor",
+        "explode(transform(sequence(1, 100), n -> string(n))) AS repo",
+        "'WatchEvent' AS type",
+        "'ring' AS org",
+        "TIMESTAMP_NTZ '2023-03-01 00:00:00' AS created_at",
+    )
+    targets = spark.range(1, 3).selectExpr("string(id) AS target_repo")
+    shared = label_from_activity(events, targets).partner_counts
+    assert shared.groupBy("shared_actors").count().collect() == [(4_000, 2 * 5_050)]
+
+
 @pytest.mark.parametrize("max_width", [0, 9])
 def test_wide_repositories_are_probed_with_the_same_result(spark, messy_dir, max_width):
     result = Run(spark, messy_dir).evidence()
