@@ -4,6 +4,7 @@ from starassay.plans.activity import detect_from_activity, label_from_activity
 from starassay.plans.profiles import detect_from_profiles
 from starassay.rules import ActivityRules, DayRange, ProfileRules
 from starassay.sources.inputs import Inputs
+from starassay.toolkit.scratch import scratch_scope
 from starassay.toolkit.tables import Table
 
 __all__ = [
@@ -15,4 +16,5 @@ __all__ = [
     "detect_from_activity",
     "detect_from_profiles",
     "label_from_activity",
+    "scratch_scope",
 ]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starassay.analysis import sketches
@@ -12,6 +14,8 @@ from starassay.learning.features import activity_features, profile_features
 from starassay.learning.segments import account_segments
 from starassay.queries.options import DEFAULTS, Options, Run
 
+_log = logging.getLogger(__name__)
+
 
 def approx_distinct_stargazers(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
@@ -72,7 +76,8 @@ def learn_expected_stars(
 
 
 def _classify(run: Run, name: str, features: DataFrame) -> DataFrame:
-    """Score every account and store the quality reached on the held-out checks."""
+    """Score every account and report the quality reached on the held-out checks."""
     scores = classify_accounts(features, run.table("reviewed_accounts")).scores
-    run.store(f"{name}_quality", held_out_quality(scores))
+    quality = run.store(f"{name}_quality", held_out_quality(scores))
+    _log.info("%s on held-out accounts: %s", name, quality.first())
     return scores.drop("is_fake")

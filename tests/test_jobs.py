@@ -7,15 +7,27 @@ from contextlib import suppress
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from starassay import DayRange, Inputs, Table
 from starassay.jobs.activity import FULL_RESULTS, backfill_monthly_scores, rescore_target
 from starassay.jobs.progress import resumable
-from starassay.queries import archive, crawls, scores
+from starassay.queries import archive, crawls, profiles, scores
 from starassay.queries.options import Options
-from tests.builders import MARCH, lines_of, stars_of, stopping_at, targets_of, write_inputs
+from tests.builders import (
+    MARCH,
+    as_json,
+    lines_of,
+    profile,
+    star_record,
+    stars_of,
+    stopping_at,
+    targets_of,
+    write_inputs,
+)
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 TARGETS = targets_of("t/one", "t/two")
@@ -167,6 +179,49 @@ def test_merged_star_lists_hold_all_but_the_deleted_rows(spark, messy_dir, optio
     assert_same_rows(stored("star_lists").read(), log.where("change <> 'deleted'").drop("change"))
 
 
+def test_unreadable_responses_are_quarantined(spark, tmp_path, options, stored):
+    # The cut-off bodies are made up for the test.
+    entry = star_record("t/one", "ann")
+    pages = [(200, as_json([entry, {"user": None}])), (200, "[{"), (502, "Bad gateway")]
+    users = [(200, as_json(profile("ann"))), (200, '{"followers":'), (403, "Slow down")]
+    data = write_inputs(
+        tmp_path,
+        targets=TARGETS,
+        star_pages=[
+            {"response_id": n, "target_repo": "t/one", "page_no": n, "status": code, "body": body}
+            for n, (code, body) in enumerate(pages, 1)
+        ],
+        profile_lookups=[
+            {"lookup_id": n, "login": "ann", "fetched_at": MARCH, "status": code, "body": body}
+            for n, (code, body) in enumerate(users, 1)
+        ],
+    )
+    result = profiles.run_profile_detector_from_responses(spark, data, options)
+    assert sorted(result.collect()) == [
+        ("t/one", "partial", 1, 1, 1, 0, 100),
+        ("t/two", "not_started", 0, 0, 0, 0, None),
+    ]
+    assert sorted(stored("quarantined_pages").read().collect()) == [
+        (1, "t/one", 1, "bad_entry", '{"user":null}'),
+        (2, "t/one", 2, "bad_body", "[{"),
+    ]
+    assert [row.lookup_id for row in stored("quarantined_lookups").read().collect()] == [2]
+
+
+def test_the_work_list_is_stored_oldest_star_first(spark, sample_dir, options, stored):
+    crawls.pending_profile_lookups(spark, sample_dir, options)
+    (folder,) = stored("pending_lookups").locations()
+    dates = pq.read_table(folder)["first_starred"].to_pylist()
+    assert len(set(dates)) > 1
+    assert dates == sorted(dates)
+
+
+def test_more_rule_sets_than_fit_one_pass(spark, messy_dir):
+    with patch("starassay.plans.variants._RULE_SETS_PER_PASS", 2):
+        result = scores.score_by_rule_set(spark, messy_dir)
+    assert_matches_sql("score_by_rule_set", result, messy_dir)
+
+
 def test_ingestion_accounts_for_every_line_and_adds_no_copies(spark, messy_dir, options, stored):
     archive.ingest_archive_lines(spark, messy_dir, options)
     events = archive.ingest_archive_lines(spark, messy_dir, options)

@@ -11,8 +11,9 @@ import pytest
 from starassay import Table
 from starassay.queries import streams
 from starassay.queries.options import Options
+from starassay.queries.profiles_sql import CLASSIFIED_STARGAZERS
 from tests.builders import MARCH, event, stars_of, stopping_at, write_table
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.messy import messy_tables
 
 MINUTE = timedelta(minutes=1)
@@ -66,6 +67,15 @@ def test_arrival_order_and_stops_change_nothing(spark, messy_dir, tmp_path, opti
         assert Table(spark, str(path)).version() == 2
 
 
+def test_every_flagged_star_raises_one_alert(spark, messy_dir, output):
+    streams.stream_star_history(spark, messy_dir, Options(output))
+    flagged = f"""SELECT target_repo, starred_at AS date, username
+        FROM ({CLASSIFIED_STARGAZERS}) WHERE matches_fake_heuristic = 1"""
+    alerts = Table(spark, f"{output}/streams/star_history/alerts")
+    assert alerts.version() == 3
+    assert_same_rows(alerts.read(), run_sql(flagged, messy_dir))
+
+
 def test_a_suspect_is_withdrawn_once_it_does_more(spark, empty_dir, options, land):
     def suspects() -> set[str]:
         live = streams.stream_low_activity_suspects(spark, empty_dir, options)
