@@ -8,7 +8,7 @@ from starassay.functions.columns import named, percent
 from starassay.operators.labels import IS_SUSPECTED
 from starassay.toolkit.scratch import materialize
 from starassay.toolkit.set_joins import as_second, costliest_items, shared_items
-from starassay.toolkit.skew import lookup_join, with_group_totals
+from starassay.toolkit.skew import lookup_join, salted_join, with_group_totals
 
 
 def adjusted_star_ranking(scores: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def shared_suspect_targets(labels: DataFrame, min_shared: int = 2) -> DataFrame:
     busiest = costliest_items(suspects, reach, "target_repo", "actor", min_shared - 1)
     rarer = materialize(suspects.join(busiest, ["target_repo", "actor"], "left_anti"))
     candidates = (
-        rarer.join(as_second(rarer, "actor"), "actor")
+        salted_join(rarer, as_second(rarer, "actor"), ["actor"])
         .where("size < size2 OR (size = size2 AND target_repo < target_repo2)")
         .selectExpr("target_repo", "target_repo2", "total + total2 AS suspects")
         .distinct()

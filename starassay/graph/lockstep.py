@@ -9,7 +9,7 @@ from starassay.functions.times import seconds_between, time_bucket, within_secon
 from starassay.graph.components import connected_components
 from starassay.toolkit.scratch import materialize
 from starassay.toolkit.set_joins import as_second, costliest_items
-from starassay.toolkit.skew import lookup_join
+from starassay.toolkit.skew import lookup_join, salted_join
 
 _BOTH_WAYS = "stack(2, actor, actor2, actor2, actor) AS (actor, actor2)"
 
@@ -33,7 +33,7 @@ def lockstep_pairs(stars: DataFrame, seconds: int = 600, min_repos: int = 3) ->
     quiet = materialize(stars.join(crowded, ["actor", "repo"], "left_anti"))
     earlier = quiet.selectExpr("* EXCEPT (slot)", "explode(array(slot, slot + 1)) AS slot")
     meetings = materialize(
-        earlier.join(as_second(quiet, "repo", "slot"), ["repo", "slot"])
+        salted_join(earlier, as_second(quiet, "repo", "slot"), ["repo", "slot"])
         .where("star_time < star_time2 OR (star_time = star_time2 AND actor < actor2)")
         .transform(_in_step, seconds)
     )

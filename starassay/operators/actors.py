@@ -8,7 +8,8 @@ from starassay.functions.columns import named, sorted_set, union_all
 from starassay.functions.events import ORG_OR_NONE
 from starassay.operators.cohorts import account_traits, values_of
 from starassay.toolkit.scratch import materialize
-from starassay.toolkit.skew import lookup_join, with_group_totals
+from starassay.toolkit.set_joins import as_second
+from starassay.toolkit.skew import lookup_join, salted_join, with_group_totals
 
 # The sets that members are compared by, and the name of each set's intersection.
 ACTOR_OVERLAPS = {
@@ -51,41 +52,25 @@ def actor_activity(actions: DataFrame, cohort: DataFrame) -> DataFrame:
     )
 
 
-def actor_pairs(activity: DataFrame, tile_size: int = 256) -> DataFrame:
+def actor_pairs(activity: DataFrame) -> DataFrame:
     """Drill-down: the intersections of every ordered pair of members of a cohort.
 
     The result has N * (N - 1) rows for N members, so it is meant for cohorts that an analyst
-    picked; no label or score depends on it. Each cohort's pair matrix is cut into tiles with
-    about ``tile_size`` members a side, which are spread over the cluster.
+    picked; no label or score depends on it.
     """
-    members = activity.selectExpr(
-        "target_repo", f"struct(actor, {', '.join(ACTOR_OVERLAPS)}) AS member"
-    )
-    banded = materialize(
-        with_group_totals(members, ["target_repo"], bands=f"ceil(count(*) / {tile_size})")
-    ).selectExpr(
-        "target_repo",
-        "member",
-        "pmod(xxhash64(member.actor), bands)",
-        "explode(sequence(0, bands - 1))",
-    )
-    tile = ["target_repo", "tile_row", "tile_column"]
-    # A stated number of tasks keeps Spark from merging partitions that only look small.
-    tasks = activity.sparkSession.sparkContext.defaultParallelism
-    rows = banded.toDF("target_repo", "one", "tile_row", "tile_column").repartition(tasks, *tile)
-    columns = banded.toDF("target_repo", "two", "tile_column", "tile_row")
+    members = materialize(activity.select(*_MEMBER, *ACTOR_OVERLAPS))
     overlaps = ACTOR_OVERLAPS.items()
+    intersections = {name: f"array_intersect({facet}, {facet}2)" for facet, name in overlaps}
     return (
-        rows.join(columns.hint("merge"), tile)
-        .where("one.actor <> two.actor")
-        .selectExpr("*", *[f"array_intersect(one.{f}, two.{f}) AS {o}" for f, o in overlaps])
+        salted_join(members, as_second(members, "target_repo"), ["target_repo"])
+        .where("actor <> actor2")
+        .select("*", *named(**intersections))
         .selectExpr(
-            "target_repo",
-            "one.actor",
-            "two.actor AS actor2",
-            *ACTOR_OVERLAPS.values(),
-            *[f"bigint(size({overlap})) AS n_{overlap}" for _, overlap in overlaps],
-            *[f"size({overlap}) / size(one.{facet}) AS p_{overlap}" for facet, overlap in overlaps],
+            *_MEMBER,
+            "actor2",
+            *intersections,
+            *[f"bigint(size({name})) AS n_{name}" for name in intersections],
+            *[f"size({name}) / size({facet}) AS p_{name}" for facet, name in overlaps],
         )
     )
 

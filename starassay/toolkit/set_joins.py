@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from starassay.functions.columns import named
 from starassay.toolkit.ordering import GroupOrder
 from starassay.toolkit.scratch import materialize
-from starassay.toolkit.skew import first_per_group, lookup_join, with_group_totals
+from starassay.toolkit.skew import first_per_group, lookup_join, salted_join, with_group_totals
 
 
 def as_second(rows: DataFrame, *shared: str) -> DataFrame:
@@ -87,7 +87,7 @@ def _candidates(ranked: DataFrame, owner: str, item: str, min_jaccard: float) ->
     )
     smaller = prefixes.where(f"reach * {part + whole} >= size * {2 * part}")
     return (
-        smaller.join(as_second(prefixes, item), item)
+        salted_join(smaller, as_second(prefixes, item), [item])
         .where(f"size < size2 OR (size = size2 AND {owner} < {owner}2)")
         .where(f"least(reach, reach2) * {part + whole} >= (size + size2) * {part}")
         .select(owner, f"{owner}2", "size", "size2")

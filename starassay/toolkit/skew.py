@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named
+from starassay.toolkit.scratch import materialize_if_any
 
 
 def lookup_join(
@@ -34,6 +35,32 @@ def shuffle_join(
     return lookup_join(rows, lookup.hint("merge"), keys, how)
 
 
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], strip_rows: int = 250
+) -> DataFrame:
+    """An inner join of stored rows in which both sides may have many rows of one key.
+
+    Such a key is small going in and huge coming out, so adaptive execution doesn't notice it. Its
+    right rows are cut into strips of about ``strip_rows``, which meet the left rows in separate
+    tasks.
+    """
+    strips = right.groupBy(*keys).agg(*named(_strips=f"ceil(count(*) / {strip_rows})"))
+    hot = materialize_if_any(strips.where("_strips > 1"))
+    if hot is None:
+        return left.join(right, list(keys))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        counted = lookup_join(rows, hot, keys, "left").fillna(1, ["_strips"])
+        return counted.selectExpr("* EXCEPT (_strips)", f"{salt} AS _salt")
+
+    left = salted(left, "explode(sequence(0, _strips - 1))")
+    right = salted(right, "pmod(xxhash64(*), _strips)")
+    # A stated number of tasks keeps Spark from merging partitions that only look small.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = left.repartition(tasks, *keys, "_salt")
+    return spread.join(right.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     """Add its group's aggregates to every row, without the one task per group of a window."""
     return lookup_join(rows, rows.groupBy(*keys).agg(*named(**aggregates)), keys)

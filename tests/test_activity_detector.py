@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
+from unittest.mock import patch
 
 import pytest
 
@@ -12,6 +14,7 @@ from starassay.operators.cohorts import normalize_actions, starring_actors
 from starassay.operators.labels import SCORE_COUNTS
 from starassay.operators.repos import repo_members
 from starassay.rules import CLUSTER, LOW_ACTIVITY, UNKNOWN
+from starassay.toolkit.skew import salted_join
 from tests.builders import MARCH, event, events_frame, frame, stars_of, targets_of
 from tests.compare import assert_same_rows, rows_of
 
@@ -137,10 +140,11 @@ def test_evidence_of_the_base_case(base):
     assert base.actor_similarity.where("actor = 'r1'").first().n_repo_overlap == 1.75
 
 
-def test_pairs_do_not_depend_on_the_tiling(base):
-    tiled = rows_of(actor_pairs(base.actor_activity, tile_size=2))
-    assert len(tiled) == 9 * 8
-    assert_same_rows(tiled, actor_pairs(base.actor_activity))
+def test_pairs_do_not_depend_on_how_a_cohort_is_split(base):
+    with patch("starassay.operators.actors.salted_join", partial(salted_join, strip_rows=2)):
+        split = rows_of(actor_pairs(base.actor_activity))
+    assert len(split) == 9 * 8
+    assert_same_rows(split, actor_pairs(base.actor_activity))
 
 
 def test_stricter_partner_rule_drops_the_weak_partner(spark):

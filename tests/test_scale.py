@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 from io import StringIO
+from itertools import product
 from unittest.mock import patch
 
 import pytest
@@ -18,7 +20,7 @@ from starassay.queries.options import Run
 from starassay.toolkit.ordering import GroupOrder
 from starassay.toolkit.scratch import materialize
 from starassay.toolkit.set_joins import similar_sets
-from starassay.toolkit.skew import first_per_group, with_group_totals
+from starassay.toolkit.skew import first_per_group, salted_join, with_group_totals
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
@@ -54,6 +56,15 @@ def test_a_hot_key_is_split_even_between_two_aggregations(skewed):
     assert "skew=true" in plan_of(totals)
 
 
+def test_a_key_with_many_rows_on_both_sides_is_shared_out(cluster):
+    left = cluster.range(900).selectExpr("IF(id < 300, 0, id) AS key", "id")
+    pairs = salted_join(left, left.toDF("key", "id2"), ["key"], strip_rows=10)
+    rows = pairs.selectExpr("id", "id2", "spark_partition_id() AS task").collect()
+    expected = [*product(range(300), repeat=2), *[(n, n) for n in range(300, 900)]]
+    assert sorted(row[:2] for row in rows) == expected
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 4
+
+
 def test_a_group_limit_applies_before_the_shuffle(skewed):
     plan = plan_of(first_per_group(skewed, ["key"], ["value"], 5))
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
