@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starassay.toolkit.files import Folder, TemporaryFolder
 
+# Dictionaries can shrink a file a hundredfold, which would defeat that size check.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 _innermost_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[str, str] = {}
 
@@ -58,7 +61,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute ``rows`` once and return them as read back, in ``spark`` if that is given."""
     spark = spark or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -70,7 +73,7 @@ def materialize_split(rows: DataFrame, condition: str) -> tuple[DataFrame | None
     spark = rows.sparkSession
     folder = Folder(spark, scratch_path(spark))
     parts = rows.selectExpr("*", f"IF({condition}, 'met', 'rest') AS part")
-    parts.write.partitionBy("part").parquet(folder.path)
+    parts.write.options(**_WRITE_OPTIONS).partitionBy("part").parquet(folder.path)
     reader = spark.read.schema(rows.schema)
     met, rest = (
         reader.parquet(f"{folder.path}/{part}") if folder.has(part) else None

@@ -39,6 +39,7 @@ _READ_OPTIONS = _FORMAT_OPTIONS | {"csv": _FORMAT_OPTIONS["csv"] | {"nullValue":
 FORMATS = tuple(_FORMAT_OPTIONS)
 
 _FOLDER_PREFIX = "commit="
+_SMALL_TABLE_BYTES = 2**21
 
 _log = logging.getLogger(__name__)
 
@@ -109,18 +110,17 @@ class Table:
     def merge(self, rows: DataFrame, replacing: DataFrame, tag: str | None = None) -> Table:
         """Drop the stored rows whose key occurs in ``replacing`` and add ``rows``.
 
-        The columns of ``replacing`` are the key. Only files that hold a dropped row are rewritten.
+        The columns of ``replacing`` are the key. Only files that hold a dropped row are rewritten,
+        unless the table is so small that finding them would cost more than rewriting it.
         """
         if not self.exists():
             return self.replace(rows, tag)
-        stored, key = self.read(), replacing.columns
-        placed = stored.selectExpr(*key, "_metadata.file_path")
-        hits = lookup_join(placed, replacing, key, "left_semi").select("file_path").distinct()
-        touched = {_part_of(file) for (file,) in hits.collect()}
+        schema = StructType.fromJson(self._commit()["schema"])
+        touched = self._parts_holding(replacing)
         if touched:
-            others = lookup_join(self._load(touched, stored.schema), replacing, key, "left_anti")
-            rows = others.unionByName(rows)
-        return self._write(rows.select(*stored.columns), self._parts_without(touched), tag)
+            stored = self._load(touched, schema)
+            rows = lookup_join(stored, replacing, replacing.columns, "left_anti").unionByName(rows)
+        return self._write(rows.select(*schema.names), self._parts_without(touched), tag)
 
     def compact(self) -> Table:
         """Rewrite the rows that many appends or merges have scattered into one new folder."""
@@ -132,15 +132,25 @@ class Table:
         written = [name for name in self._folder.names() if name.startswith(_FOLDER_PREFIX)]
         return [f"{self.path}/{name}" for name in written if name not in in_use]
 
-    def _parts_without(self, files: Collection[str]) -> list[str]:
-        """The current parts minus some files. Only the folders that hold those are listed."""
-        holding = {str(folder) for file in files for folder in PurePosixPath(file).parents}
+    def _parts_holding(self, keys: DataFrame) -> set[str]:
+        """The parts to rewrite in order to drop the rows with these keys."""
+        parts = self._commit()["parts"]
+        is_one_folder = len(parts) == 1 and not self._partition_by
+        if is_one_folder and Folder(self.spark, *self.locations()).size() < _SMALL_TABLE_BYTES:
+            return set(parts)
+        placed = self.read().selectExpr(*keys.columns, "_metadata.file_path")
+        hits = lookup_join(placed, keys, keys.columns, "left_semi").select("file_path").distinct()
+        return {_part_of(file) for (file,) in hits.collect()}
+
+    def _parts_without(self, gone: Collection[str]) -> list[str]:
+        """The current parts minus some. Only the folders that hold those are listed."""
+        holding = {str(folder) for part in gone for folder in PurePosixPath(part).parents}
         pending, kept = self._commit()["parts"], []
         while pending:
             part = pending.pop()
             if part in holding:
                 pending += [f"{part}/{name}" for name in self._folder.names(part)]
-            elif part not in files:
+            elif part not in gone:
                 kept.append(part)
         return sorted(kept)
 

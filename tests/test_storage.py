@@ -50,6 +50,15 @@ def test_merge_rewrites_only_the_files_it_must(spark, output):
     assert "part=100" in kept
 
 
+def test_merge_into_a_large_unpartitioned_table_keeps_its_other_files(spark, output):
+    rows = spark.range(400_000, numPartitions=4).selectExpr("id", "xxhash64(id) AS value")
+    table = Table(spark, output).replace(rows)
+    before = set(table.read().inputFiles())
+    table.merge(rows.where("id = 0"), replacing=spark.range(10))
+    assert table.read().count() == 400_000 - 9
+    assert len(before & set(table.read().inputFiles())) == 3
+
+
 def test_a_table_can_be_emptied_and_filled_again(spark, output):
     table = Table(spark, output, partition_by="part")
     rows, key = frame(spark, [(1, "a")], SCHEMA), frame(spark, [(1,)], "key int")
