@@ -52,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     add("query", choices=["list", *QUERIES], metavar="QUERY", help="a query, or 'list' to see all")
     add("--data", help="folder of input tables")
     add("--table", action="append", default=[], metavar="NAME=PATH", help="a table kept elsewhere")
+    add("--labels", metavar="TABLE", help="stored actor labels for a report to start from")
     add("--output", help="folder for result tables; without it nothing is kept")
     add("--format", choices=FORMATS, default="parquet", help="format of the stored result")
     add("--show", type=int, default=20, metavar="ROWS", help="rows to print")
@@ -77,6 +78,7 @@ def _options(given: argparse.Namespace) -> Options:
         activity_rules=ActivityRules(**_fields_of(ActivityRules, thresholds)),
         profile_rules=ProfileRules(**_fields_of(ProfileRules, thresholds)),
         tables=_assignments(given.table, INPUT_TABLES),
+        labels=given.labels,
         run_id=given.run_id,
         repo=check_repo_name(given.repo),
         detectors=(given.detector,) if given.detector else DETECTORS,

@@ -28,7 +28,7 @@ from starassay.rules import (
 )
 from starassay.sources.inputs import Inputs
 from starassay.toolkit.scratch import materialize, scratch_path
-from starassay.toolkit.tables import store
+from starassay.toolkit.tables import Table, store
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,8 @@ class Options:
         output: Folder for result tables; by default one that lasts as long as the application.
         days: The archive shards that the activity detector reads.
         tables: Paths of input tables that lie outside the data folder, by name.
+        labels: A stored ``actor_labels`` or ``actors`` table for reports to start from; by default
+            they run the activity detector first.
         run_id: Names a resumable run; by default a stopped run is resumed, or a new one begun.
         repo: The repository to score on demand.
         detectors: Which detectors the combined job runs.
@@ -52,6 +54,7 @@ class Options:
     activity_rules: ActivityRules = DEFAULT_ACTIVITY_RULES
     profile_rules: ProfileRules = DEFAULT_PROFILE_RULES
     tables: Mapping[str, str] = field(default_factory=dict)
+    labels: str | None = None
     run_id: str | None = None
     repo: str = "quorvane/tessellary"
     detectors: tuple[str, ...] = DETECTORS
@@ -91,6 +94,12 @@ class Run(Inputs):
         rules = self.options.activity_rules
         return label_from_activity(self.events_in_range(), self.targets(), rules)
 
+    def labels(self) -> DataFrame:
+        """The watch list's actor labels: those of an earlier run if the options name its table."""
+        if self.options.labels:
+            return Table(self.spark, self.options.labels).read()
+        return self.verdicts().actor_labels
+
     def evidence(
         self, targets: DataFrame | None = None, store_steps: bool = False
     ) -> ActivityResult:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starassay.analysis import evaluation, suspects, timing
 from starassay.operators import history
 from starassay.operators.cohorts import first_stars
+from starassay.operators.labels import activity_score
 from starassay.plans.combined import account_verdicts
 from starassay.queries.options import DEFAULTS, Options, Run
 from starassay.sources.profile_lookups import latest_lookups, parse_lookups
@@ -17,7 +18,7 @@ def activity_star_history(
 ) -> DataFrame:
     """Real against raw stars per day, with the suspects' share of the last thirty days."""
     run = Run(spark, data_dir, options)
-    return history.activity_star_history(run.verdicts().actor_labels)
+    return history.activity_star_history(run.labels())
 
 
 def adjusted_star_ranking(
@@ -25,7 +26,7 @@ def adjusted_star_ranking(
 ) -> DataFrame:
     """Targets ranked by raw and by real stars, showing which owe their place to suspects."""
     run = Run(spark, data_dir, options)
-    return suspects.adjusted_star_ranking(run.verdicts().scores)
+    return suspects.adjusted_star_ranking(activity_score(run.labels(), run.targets()))
 
 
 def owner_score_rollup(
@@ -33,20 +34,20 @@ def owner_score_rollup(
 ) -> DataFrame:
     """Suspected stars by owner and month, to find owners who buy for several repositories."""
     run = Run(spark, data_dir, options)
-    return suspects.owner_score_rollup(run.verdicts().actor_labels)
+    return suspects.owner_score_rollup(run.labels())
 
 
 def repeat_offenders(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The accounts suspected on several targets, stored as ``block_list``."""
     run = Run(spark, data_dir, options)
-    return run.store("block_list", suspects.repeat_offenders(run.verdicts().actor_labels))
+    return run.store("block_list", suspects.repeat_offenders(run.labels()))
 
 
 def candidate_targets(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Repositories off the watch list that suspects also starred: the next ones to scan."""
     run = Run(spark, data_dir, options)
     stars = first_stars(run.events_in_range())
-    return suspects.candidate_targets(run.verdicts().actor_labels, stars, run.targets())
+    return suspects.candidate_targets(run.labels(), stars, run.targets())
 
 
 def shared_suspect_targets(
@@ -54,7 +55,7 @@ def shared_suspect_targets(
 ) -> DataFrame:
     """Pairs of targets starred by the same suspects, which points to a common seller."""
     run = Run(spark, data_dir, options)
-    return suspects.shared_suspect_targets(run.verdicts().actor_labels)
+    return suspects.shared_suspect_targets(run.labels())
 
 
 def post_star_engagement(
@@ -62,7 +63,7 @@ def post_star_engagement(
 ) -> DataFrame:
     """Whether stargazers with each label go on to use the target, or do anything at all."""
     run = Run(spark, data_dir, options)
-    return timing.post_star_engagement(run.verdicts().actor_labels, run.events())
+    return timing.post_star_engagement(run.labels(), run.events())
 
 
 def detector_agreement(
@@ -84,13 +85,13 @@ def deletion_rate_by_label(
     """How many accounts with each label the host has since removed."""
     run = Run(spark, data_dir, options)
     fates = latest_lookups(parse_lookups(run.documents("profile_lookups")))
-    return evaluation.deletion_rate_by_label(run.verdicts().actor_labels, fates)
+    return evaluation.deletion_rate_by_label(run.labels(), fates)
 
 
 def review_sample(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """A repeatable sample of unchecked accounts per target and label, to check by hand."""
     run = Run(spark, data_dir, options)
-    return evaluation.review_sample(run.verdicts().actor_labels, run.table("reviewed_accounts"))
+    return evaluation.review_sample(run.labels(), run.table("reviewed_accounts"))
 
 
 def reconcile_star_sources(
@@ -104,4 +105,4 @@ def reconcile_star_sources(
 
 
 def _both_verdicts(run: Run) -> DataFrame:
-    return account_verdicts(run.verdicts().actor_labels, run.profile_result().classified)
+    return account_verdicts(run.labels(), run.profile_result().classified)

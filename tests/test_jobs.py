@@ -15,7 +15,7 @@ import pytest
 from starassay import DayRange, Inputs, Table
 from starassay.jobs.activity import FULL_RESULTS, backfill_monthly_scores, rescore_target
 from starassay.jobs.progress import resumable
-from starassay.queries import archive, crawls, profiles, scores
+from starassay.queries import activity, archive, crawls, profiles, scores, suspects
 from starassay.queries.options import Options
 from tests.builders import (
     MARCH,
@@ -53,6 +53,14 @@ def test_the_detector_exposes_its_staging_relations_as_views(spark, messy_dir, o
     assert spark.table("repo_clusters").count() > spark.table("suspicious_repos").count()
 
 
+@pytest.mark.parametrize("table", ["actor_labels", "actor_summary"])
+def test_reports_can_start_from_stored_labels(spark, messy_dir, output, table):
+    Table(spark, output).replace(getattr(activity, table)(spark, messy_dir))
+    options = Options(labels=output, tables={"archive_events": "not/to/be/read"})
+    for report in (suspects.adjusted_star_ranking, suspects.activity_star_history):
+        assert_matches_sql(report.__name__, report(spark, messy_dir, options), messy_dir)
+
+
 def test_rescoring_replaces_one_target_in_every_table(spark, tmp_path, options, stored):
     def rows(target: str) -> dict[str, list[dict]]:
         own = f"target_repo = '{target}'"
