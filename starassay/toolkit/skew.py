@@ -13,7 +13,7 @@ from starassay.toolkit.scratch import materialize_if_any
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on ``keys`` such that adaptive execution is always able to split a hot key.
+    """Join on ``keys`` such that adaptive execution is free to split a hot key.
 
     Spark leaves a skewed partition whole if an aggregation before or after the join shares the
     join's partitioning, which is the usual case when counts are joined back to their rows. The
