@@ -35,15 +35,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which is removed when it ends."""
+    shared = shared_folder(spark)
+    if shared not in _application_folders:
+        _application_folders[shared] = TemporaryFolder(spark, shared).path
+    return _application_folders[shared]
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that lasts until the enclosing ``scratch_scope`` or the application ends."""
-    parent = _innermost_scope.get()
-    if parent is None:
-        shared = shared_folder(spark)
-        if shared not in _application_folders:
-            _application_folders[shared] = TemporaryFolder(spark, shared).path
-        parent = _application_folders[shared]
-    return f"{parent}/{uuid4().hex}"
+    return f"{_innermost_scope.get() or application_folder(spark)}/{uuid4().hex}"
 
 
 @contextmanager
