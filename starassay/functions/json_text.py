@@ -3,83 +3,100 @@
 ``from_json`` alone is too forgiving for landed data: it ignores text after the first value,
 takes an array where an object is expected and turns numbers into strings. Here a document
 counts only if it is one complete value, and a field only if it has the declared JSON type.
+
+Both follow from *marking* the text: a space goes after every quotation mark. Valid JSON stays
+valid, but now every string and every key begins with a space and nothing else does. So a field
+read as text still shows its type, and no input can spell the unmarked key that is put after it to
+prove that the parser got there. Fields that nobody reads are checked for syntax only, and of a
+repeated key the last counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from starassay.functions.times import exact_time
 
-_OPTIONS = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'columnNameOfCorruptRecord', 'error')"
-)
-_SCALARS = {T.StringType(): "STRING", T.LongType(): "BIGINT", T.BooleanType(): "BOOLEAN"}
-
-
-def with_document(rows: DataFrame, text: str, shape: str, name: str) -> DataFrame:
-    """Add column ``name``: ``text`` parsed as the DDL type ``shape``, or null if it isn't one.
+# Declares a field that may hold any value. It is returned as compact JSON text.
+ANY_JSON = T.VariantType()
 
-    The text is wrapped in an envelope, which has just its two keys only if the text is exactly one
-    complete value.
-    """
-    envelope = f"""concat('{{"envelope":{{"value":', {text}, ',"end of value":null}}}}')"""
-    schema = f"envelope MAP<STRING, {shape}>, error STRING"
-    is_intact = "_json.error IS NULL AND map_keys(_json.envelope) = array('value', 'end of value')"
-    parsed = rows.selectExpr("*", f"from_json({envelope}, '{schema}', {_OPTIONS}) AS _json")
-    return parsed.selectExpr(
-        "* EXCEPT (_json)", f"IF({is_intact}, _json.envelope['value'], NULL) AS {name}"
-    )
+_UNLIMITED = 2**31 - 1
+_OPTIONS = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxStringLen', '{_UNLIMITED}', 'maxNumLen', '{_UNLIMITED}',
+    'columnNameOfCorruptRecord', 'error')"""
 
 
 def with_object(rows: DataFrame, text: str, schema: T.StructType, name: str) -> DataFrame:
     """Add column ``name``: the JSON object in ``text`` as a ``schema`` struct, else null."""
-    shape = ", ".join(f"`{field}`: VARIANT" for field in schema.names)
-    fields = _struct({f.name: decode(f"{name}.`{f.name}`", f.dataType) for f in schema})
-    parsed = with_document(rows, text, f"STRUCT<{shape}>", name)
-    return _replace_once(parsed, name, f"IF({name} IS NULL, NULL, {fields})")
+    shape = f"STRUCT<{_text_fields(schema.names)}, `end`: STRING>"
+    parsed = _sole_value(text, shape, ending='{"end":1}', is_ending="last.`end` = '1'")
+    return _computed_once(rows, name, _let(parsed, "object", _decode_object("object", schema)))
 
 
 def with_array(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add column ``name``: the JSON array in ``text`` as variants for ``decode``, else null."""
-    return _replace_once(with_document(rows, text, "ARRAY<VARIANT>", name), name, name)
-
-
-def decode(variant: str, data_type: T.DataType) -> str:
-    """A variant as ``data_type``; null where the JSON value has another type."""
-    if isinstance(data_type, T.VariantType):
-        return variant
-    if isinstance(data_type, T.TimestampNTZType):
-        return exact_time(decode(variant, T.StringType()))
-    if isinstance(data_type, T.StructType):
-        fields = _struct({f.name: decode(member(variant, f.name), f.dataType) for f in data_type})
-        return f"IF(startswith(schema_of_variant({variant}), 'OBJECT'), {fields}, NULL)"
-    scalar = _SCALARS[data_type]
-    return f"IF(schema_of_variant({variant}) = '{scalar}', CAST({variant} AS {scalar}), NULL)"
-
-
-def member(variant: str, field: str) -> str:
-    """One field of a variant object, itself a variant; null where there is none."""
-    return f"try_variant_get({variant}, '$.{field}')"
-
-
-def field_text(document: str, field: str, variant: str) -> str:
-    """Compact JSON text of a top-level field; null where it is missing.
-
-    ``variant`` is the field as already parsed. Strings are printed from it to keep their quotes;
-    other values are cut from ``document``, because a variant forgets the order of keys.
-    """
-    return f"""CASE
-        WHEN schema_of_variant({variant}) IN ('STRING', 'VOID') THEN to_json({variant})
-        WHEN {variant} IS NOT NULL THEN get_json_object({document}, '$.{field}') END"""
-
-
-def _struct(fields: dict[str, str]) -> str:
-    return "struct({})".format(", ".join(f"{sql} AS `{name}`" for name, sql in fields.items()))
-
-
-def _replace_once(rows: DataFrame, name: str, value: str) -> DataFrame:
-    """Set a column behind a generator, so that later filters don't each repeat the parsing."""
-    return rows.selectExpr(f"* EXCEPT ({name})", f"explode(array({value})) AS {name}")
+    """Add column ``name``: the JSON texts of the elements of the array in ``text``, else null."""
+    parsed = _sole_value(text, "ARRAY<STRING>", ending='["end"]', is_ending="last = array('end')")
+    elements = f"transform({parsed}, element -> coalesce({_decode('element', ANY_JSON)}, 'null'))"
+    return _computed_once(rows, name, elements)
+
+
+def _sole_value(text: str, shape: str, ending: str, is_ending: str) -> str:
+    """The marked ``text`` as ``shape`` if, in a list with ``ending``, it is the first of two."""
+    listed = f"""concat('{{"items":[', {_marked(text)}, ',{ending}]}}')"""
+    parsed = f"from_json({listed}, 'items ARRAY<{shape}>, error STRING', {_OPTIONS})"
+    has_ending = _let("get(list.items, 1)", "last", is_ending)
+    is_intact = f"list.error IS NULL AND size(list.items) = 2 AND {has_ending}"
+    return _let(parsed, "list", f"IF({is_intact}, get(list.items, 0), NULL)")
+
+
+def _marked(text: str) -> str:
+    """A quotation mark that is escaped by its number is first given the usual escape."""
+    by_number = r"(?<!\\)((?:\\\\)*+\\)u0022"
+    respelled = f"""regexp_replace(raw, r'{by_number}', '$1"')"""
+    uniform = _let(text, "raw", f"IF(contains(raw, 'u0022'), {respelled}, raw)")
+    return f"""replace({uniform}, '"', '" ')"""
+
+
+def _decode(value: str, data_type: T.DataType) -> str:
+    """A marked value, read as text, as ``data_type``; null where it has another JSON type."""
+    is_string, unmarked = f"startswith({value}, ' ')", f"""replace({value}, '" ', '"')"""
+    match data_type:
+        case T.StringType():
+            return f"IF({is_string}, substr({unmarked}, 2), NULL)"
+        case T.TimestampNTZType():
+            return exact_time(_decode(value, T.StringType()))
+        case T.LongType():
+            return f"IF({is_string}, NULL, try_cast({value} AS BIGINT))"
+        case T.BooleanType():
+            return f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END"
+        case T.StructType():
+            text = f"IF(startswith({value}, '{{'), {value}, NULL)"
+            parsed = f"from_json({text}, 'STRUCT<{_text_fields(data_type.names)}>', {_OPTIONS})"
+            return _let(parsed, "nested", _decode_object("nested", data_type))
+        case T.VariantType():
+            quoted = f"btrim(to_json(array(substr({unmarked}, 2))), '[]')"
+            return f"IF({is_string}, {quoted}, {unmarked})"
+    raise TypeError(f"no JSON value is read as {data_type}")
+
+
+def _decode_object(parsed: str, schema: T.StructType) -> str:
+    fields = [f"{_decode(f'{parsed}.` {f.name}`', f.dataType)} AS `{f.name}`" for f in schema]
+    return f"IF({parsed} IS NULL, NULL, struct({', '.join(fields)}))"
+
+
+def _text_fields(names: Sequence[str]) -> str:
+    return ", ".join(f"` {name}`: STRING" for name in names)
+
+
+def _let(value: str, name: str, result: str) -> str:
+    """``result``, in which ``name`` stands for a ``value`` that is computed only once."""
+    return f"transform(array({value}), {name} -> {result})[0]"
+
+
+def _computed_once(rows: DataFrame, name: str, value: str) -> DataFrame:
+    """Add a column behind a generator, so that later filters don't each repeat the parsing."""
+    return rows.selectExpr("*", f"explode(array({value})) AS {name}")

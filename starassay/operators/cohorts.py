@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named
 from starassay.functions.events import BY_PERSON, IS_STAR, ORG_OR_NONE
-from starassay.functions.json_text import field_text, with_document
+from starassay.functions.json_text import with_object
+from starassay.sources.schemas import PAYLOAD_AS_JSON
 from starassay.toolkit.scratch import materialize
-from starassay.toolkit.skew import first_per_group, lookup_join
+from starassay.toolkit.skew import first_per_group, lookup_join, salted_join, shuffle_join
 
 # The sets that describe an account, and the value that one action contributes to each.
 _TRAIT_VALUES = {
@@ -90,11 +91,8 @@ def normalize_actions(events: DataFrame) -> DataFrame:
     # Most payloads need no parsing: they are a star's, or cannot hold the key even when escaped.
     may_have_action = r"(contains(payload, 'action') OR contains(payload, r'\u00'))"
     unknown = f"IF(payload <> '{_STAR_PAYLOAD}' AND {may_have_action}, payload, NULL)"
-    action = f"""CASE
-        WHEN payload = '{_STAR_PAYLOAD}' THEN '{_STAR_ACTION}'
-        WHEN _payload.action IS NULL OR is_variant_null(_payload.action) THEN ''
-        ELSE {field_text("payload", "action", "_payload.action")} END"""
-    return with_document(events, unknown, "STRUCT<action: VARIANT>", "_payload").selectExpr(
+    action = f"IF(payload = '{_STAR_PAYLOAD}', '{_STAR_ACTION}', coalesce(_payload.action, ''))"
+    return with_object(events, unknown, PAYLOAD_AS_JSON, "_payload").selectExpr(
         "* EXCEPT (_payload)",
         f"concat(type, {action}) AS event",
         "to_date(created_at) AS date",
@@ -102,9 +100,26 @@ def normalize_actions(events: DataFrame) -> DataFrame:
     )
 
 
-def cohort_actions(actions: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Each normalized action once for every target that its account starred."""
-    return lookup_join(actions, cohort.select("target_repo", "actor"), ["actor"]).selectExpr(
+def member_actions(events: DataFrame, cohort: DataFrame) -> DataFrame:
+    """The members' normalized actions without payloads, which are dropped before the shuffle.
+
+    A filter on the cohort, in a join that shuffles, lets Spark put a Bloom filter of the members on
+    the scan, so that few other accounts' payloads are even parsed.
+    """
+    actions = normalize_actions(events.where(BY_PERSON)).select(
+        "actor", "event", "date", "created_at", "avatar_url", "repo", "org", "is_star"
+    )
+    return shuffle_join(actions, cohort.where(BY_PERSON), ["actor"], "left_semi")
+
+
+def cohort_actions(events: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Each event, normalized, once for every target that its account starred.
+
+    An account with many events and many targets is spread over many tasks before it multiplies.
+    """
+    own = cohort_activity(events, cohort).drop("actor_id", "repo_id", "day")
+    per_target = salted_join(cohort.select("target_repo", "actor"), own, ["actor"])
+    return normalize_actions(per_target).selectExpr(
         "target_repo",
         "actor",
         "event",
@@ -152,11 +167,11 @@ def account_counts(traits: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def summarise_cohorts(
-    cohort: DataFrame, activity: DataFrame, max_repos: int, scope: Sequence[str] = ()
+    cohort: DataFrame, traits: DataFrame, max_repos: int, scope: Sequence[str] = ()
 ) -> Cohorts:
-    """Reduce the members' events, in one pass, to what the labels need."""
+    """Reduce the members' ``account_traits`` to what the labels need."""
     account = (*scope, "actor")
-    traits = materialize(account_traits(activity, scope=scope))
+    traits = materialize(traits)
     touches = traits.where(_IS_REPO_TRAIT).selectExpr(*account, "value AS repo", "n")
     # The limit only cuts the lists of hyperactive accounts, which are discarded below.
     repo_lists = (

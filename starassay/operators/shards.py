@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named
 from starassay.functions.events import IS_STAR
-from starassay.functions.json_text import with_document
+from starassay.functions.json_text import with_object
+from starassay.sources.schemas import PAYLOAD
 from starassay.toolkit.scratch import materialize
 
 
@@ -28,7 +29,7 @@ def shard_summary(events: DataFrame) -> DataFrame:
 
 def audit_shards(events: DataFrame) -> DataFrame:
     """Repeats, late rows, broken fields and hours covered per day; a missing day has zeros."""
-    parsed = with_document(events, "payload", "STRUCT<action: STRING>", "document")
+    parsed = with_object(events, "payload", PAYLOAD, "document")
     faults = {
         "late_rows": "count_if(to_date(created_at) < day)",
         "null_logins": "count_if(actor IS NULL)",

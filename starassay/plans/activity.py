@@ -14,9 +14,10 @@ from starassay.functions.events import BY_PERSON
 from starassay.operators import actors, labels, repos
 from starassay.operators.cohorts import (
     Cohorts,
+    account_traits,
     cohort_actions,
     cohort_activity,
-    normalize_actions,
+    member_actions,
     starring_actors,
     summarise_cohorts,
 )
@@ -40,14 +41,14 @@ class ActivityVerdicts:
 
     Attributes:
         cohort: Stored ``starring_actors``.
-        activity: The flat events of those accounts.
+        traits: The ``account_traits`` of those accounts.
         targets: The cohorts that get a score row even if they are empty.
-        scope: Extra columns of ``cohort`` and ``activity`` that tell independent runs apart.
-        store_steps: Also store the large steps, which pays off if several results read them.
+        scope: Extra columns of ``cohort`` and ``traits`` that tell independent runs apart.
+        store_steps: Also store the pairs of repositories, if several results will read them.
     """
 
     cohort: DataFrame
-    activity: DataFrame
+    traits: DataFrame
     targets: DataFrame | None
     rules: ActivityRules = DEFAULT_ACTIVITY_RULES
     scope: Sequence[str] = ()
@@ -56,7 +57,7 @@ class ActivityVerdicts:
     @_step
     def cohorts(self) -> Cohorts:
         """The members with their counts and repositories."""
-        return summarise_cohorts(self.cohort, self.activity, self.rules.max_repos, self.scope)
+        return summarise_cohorts(self.cohort, self.traits, self.rules.max_repos, self.scope)
 
     @_step
     def shared_members(self) -> DataFrame:
@@ -95,13 +96,38 @@ class ActivityVerdicts:
         return labels.activity_score(self.actor_labels, self.targets, self.cohorts.keys)
 
 
+@dataclass(kw_only=True)
 class ActivityResult(ActivityVerdicts):
-    """The verdicts together with their evidence. ``activity`` must be normalized actions."""
+    """The verdicts together with their evidence.
+
+    Attributes:
+        events: The flat events of the run, which only ``actions`` reads again, for the payloads.
+        activity: The stored ``member_actions``.
+    """
+
+    events: DataFrame
+    activity: DataFrame
+
+    @classmethod
+    def of_cohort(
+        cls,
+        cohort: DataFrame,
+        events: DataFrame,
+        targets: DataFrame | None,
+        rules: ActivityRules = DEFAULT_ACTIVITY_RULES,
+        store_steps: bool = False,
+    ) -> ActivityResult:
+        """Extract, once, what the members of stored ``starring_actors`` did."""
+        activity = materialize(member_actions(events, cohort))
+        traits = account_traits(activity)
+        return cls(
+            cohort, traits, targets, rules, (), store_steps, events=events, activity=activity
+        )
 
     @_step
     def actions(self) -> DataFrame:
         """Everything that each target's members did."""
-        return cohort_actions(self.activity, self.cohort)
+        return cohort_actions(self.events, self.cohort)
 
     @_step
     def actor_activity(self) -> DataFrame:
@@ -166,7 +192,8 @@ def label_from_activity(
         activity = events.where(BY_PERSON)
     else:
         activity = cohort_activity(events, cohort, scope)
-    return ActivityVerdicts(cohort, activity, None if scope else targets, rules, scope)
+    traits = account_traits(activity, scope=scope)
+    return ActivityVerdicts(cohort, traits, None if scope else targets, rules, scope)
 
 
 def detect_from_activity(
@@ -177,11 +204,8 @@ def detect_from_activity(
 ) -> ActivityResult:
     """Like ``label_from_activity``, with the evidence tables as well.
 
-    Set ``store_steps`` when several of them will be read: the members' events are then extracted
-    and parsed, and their repositories paired, once instead of once per table.
+    Set ``store_steps`` when several of them will be read: the repositories are then paired once
+    instead of once per table.
     """
     cohort = materialize(starring_actors(events, targets))
-    actions = normalize_actions(cohort_activity(events, cohort))
-    if store_steps:
-        actions = materialize(actions.drop("id", "actor_id", "repo_id", "type", "day"))
-    return ActivityResult(cohort, actions, targets, rules, store_steps=store_steps)
+    return ActivityResult.of_cohort(cohort, events, targets, rules, store_steps)

@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame
 from starassay.functions.columns import each_of, named, union_all
 from starassay.functions.times import short_date
 from starassay.operators import labels
-from starassay.operators.cohorts import Cohorts, starring_actors
+from starassay.operators.cohorts import (
+    Cohorts,
+    account_traits,
+    cohort_activity,
+    star_events,
+    starring_actors,
+)
 from starassay.operators.identities import with_current_names
 from starassay.plans.activity import ActivityVerdicts, label_from_activity
 from starassay.rules import (
@@ -21,7 +27,7 @@ from starassay.rules import (
     DayRange,
 )
 from starassay.toolkit.scratch import materialize
-from starassay.toolkit.skew import lookup_join
+from starassay.toolkit.skew import lookup_join, salted_join
 
 SCAN_RANGE = ("first_day", "last_day")
 SCAN_KEY = (*SCAN_RANGE, "target_repo")
@@ -87,14 +93,19 @@ def scan_scores(
 ) -> DataFrame:
     """A score for each distinct row ``(first_day, last_day, target_repo)`` of ``scans``.
 
-    Scans with the same range share the summary of every account they have in common.
+    Scans with the same range share the summary of every account they have in common. A repository
+    or an account may have many events and many ranges, so both joins with the ranges are salted.
     """
     in_range = "day >= first_day AND day <= last_day"
-    on_target = lookup_join(events, scans.withColumnRenamed("target_repo", "repo"), ["repo"])
-    cohort = materialize(starring_actors(on_target.where(in_range), scope=SCAN_RANGE))
+    events = events.select("actor", "type", "repo", "org", "created_at", "day")
+    requested = scans.withColumnRenamed("target_repo", "repo")
+    stars = materialize(lookup_join(star_events(events), requested, ["repo"], "left_semi"))
+    on_target = salted_join(stars, requested, ["repo"]).where(in_range)
+    cohort = materialize(starring_actors(on_target, scope=SCAN_RANGE))
     ranges = cohort.select(*SCAN_RANGE, "actor").distinct()
-    activity = lookup_join(events, ranges, ["actor"]).where(in_range)
-    return ActivityVerdicts(cohort, activity, scans, rules, SCAN_RANGE).scores
+    activity = salted_join(materialize(cohort_activity(events, cohort)), ranges, ["actor"])
+    traits = account_traits(activity.where(in_range), scope=SCAN_RANGE)
+    return ActivityVerdicts(cohort, traits, scans, rules, SCAN_RANGE).scores
 
 
 def scores_by_rule_set(verdicts: ActivityVerdicts, rule_sets: DataFrame) -> DataFrame:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType
 
 from starassay.functions.columns import named
-from starassay.functions.json_text import decode, field_text, member, with_object
+from starassay.functions.json_text import with_object
 from starassay.functions.times import exact_date
-from starassay.sources.schemas import ARCHIVE_EVENT, ARCHIVE_LINE_DOCUMENT
+from starassay.sources.schemas import ARCHIVE_EVENT, ARCHIVE_LINE_DOCUMENT, PAYLOAD
 from starassay.toolkit.ordering import GroupOrder
 from starassay.toolkit.scratch import materialize
 from starassay.toolkit.skew import latest_per_key
@@ -47,7 +46,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Works on batches and on streams.
     """
     file_date = exact_date("left(file_name, 10)")
-    return with_object(lines, "line", ARCHIVE_LINE_DOCUMENT, "event").select(
+    events = with_object(lines, "line", ARCHIVE_LINE_DOCUMENT, "event")
+    is_json_null = "event IS NOT NULL AND array_contains(json_object_keys(line), 'payload')"
+    return with_object(events, "event.payload", PAYLOAD, "details").select(
         *named(
             line_id="line_id",
             file_name="file_name",
@@ -58,8 +59,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             actor="event.actor",
             repo="event.repo",
             org="event.org",
-            action=decode(member("event.payload", "action"), StringType()),
-            payload=field_text("line", "payload", "event.payload"),
+            action="details.action",
+            payload=f"coalesce(event.payload, IF({is_json_null}, 'null', NULL))",
             created_at="event.created_at",
             day=f"coalesce({file_date}, to_date(event.created_at))",
         )

@@ -2,6 +2,8 @@
 
 from pyspark.sql import types as T
 
+from starassay.functions.json_text import ANY_JSON
+
 _TEXT = T.StringType()
 _COUNT = T.LongType()
 _INT = T.IntegerType()
@@ -22,7 +24,9 @@ _EVENT_HEAD = {
     "org": _record(login=_TEXT),
 }
 ARCHIVE_EVENT = _record(**_EVENT_HEAD, payload=_TEXT, created_at=_TIME, day=T.DateType())
-ARCHIVE_LINE_DOCUMENT = _record(**_EVENT_HEAD, payload=T.VariantType(), created_at=_TIME)
+ARCHIVE_LINE_DOCUMENT = _record(**_EVENT_HEAD, payload=ANY_JSON, created_at=_TIME)
+PAYLOAD = _record(action=_TEXT)
+PAYLOAD_AS_JSON = _record(action=ANY_JSON)
 
 STAR_ENTRY = _record(user=_record(login=_TEXT), starred_at=_TIME)
 STAR_RECORD = _record(target_repo=_TEXT, user=_record(login=_TEXT), starred_at=_TIME)

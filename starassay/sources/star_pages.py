@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starassay.functions.columns import union_all
-from starassay.functions.json_text import decode, with_array
+from starassay.functions.json_text import with_array, with_object
 from starassay.sources.responses import SUCCEEDED
 from starassay.sources.schemas import STAR_ENTRY
 from starassay.toolkit.skew import latest_per_key
@@ -42,7 +42,7 @@ def unreadable_page_content(parsed: DataFrame) -> DataFrame:
     return union_all(
         [
             bodies.selectExpr(*origin, "'bad_body' AS reason", "body AS text"),
-            entries.selectExpr(*origin, "'bad_entry' AS reason", "to_json(entry) AS text"),
+            entries.selectExpr(*origin, "'bad_entry' AS reason", "entry AS text"),
         ]
     )
 
@@ -50,9 +50,8 @@ def unreadable_page_content(parsed: DataFrame) -> DataFrame:
 def _current_entries(parsed: DataFrame) -> DataFrame:
     page = ["target_repo", "page_no"]
     usable = parsed.where("entries IS NOT NULL").select(*page, *RESPONSE_ORDER, "entries")
-    return (
-        latest_per_key(usable, page, RESPONSE_ORDER)
-        .selectExpr(*page, "response_id", "explode(entries) AS entry")
-        .selectExpr("*", f"{decode('entry', STAR_ENTRY)} AS star")
-        .selectExpr(*page, "response_id", "entry", "star.user.login", "star.starred_at")
+    current = latest_per_key(usable, page, RESPONSE_ORDER)
+    entries = current.selectExpr(*page, "response_id", "explode(entries) AS entry")
+    return with_object(entries, "entry", STAR_ENTRY, "star").selectExpr(
+        *entries.columns, "star.user.login", "star.starred_at"
     )

@@ -6,9 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starassay.functions.columns import named
+from starassay.functions.columns import named, union_all
 from starassay.toolkit.scratch import materialize_if_any
 
+# Cutting one key finer than this would copy more rows without keeping more tasks busy.
+_CELLS_PER_TASK = 8
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -38,27 +41,49 @@ def shuffle_join(
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], strip_rows: int = 250
 ) -> DataFrame:
-    """An inner join of stored rows in which both sides may have many rows of one key.
+    """An inner join in which both sides may have many rows of one key. Each is read twice.
 
     Such a key is small going in and huge coming out, so adaptive execution doesn't notice it. Its
-    right rows are cut into strips of about ``strip_rows``, which meet the left rows in separate
-    tasks.
+    rows are cut into strips on both sides, such that two strips give about ``strip_rows`` squared
+    results, and every two strips meet in a task of their own.
     """
-    strips = right.groupBy(*keys).agg(*named(_strips=f"ceil(count(*) / {strip_rows})"))
-    hot = materialize_if_any(strips.where("_strips > 1"))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = materialize_if_any(_strips(left, right, keys, strip_rows**2, _CELLS_PER_TASK * tasks))
     if hot is None:
-        return left.join(right, list(keys))
+        return lookup_join(left, right, keys)
 
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        counted = lookup_join(rows, hot, keys, "left").fillna(1, ["_strips"])
-        return counted.selectExpr("* EXCEPT (_strips)", f"{salt} AS _salt")
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        counted = lookup_join(rows, hot, keys, "left").fillna(1, [own, other])
+        return counted.selectExpr(
+            f"* EXCEPT ({own}, {other})",
+            f"pmod(xxhash64(*), {own}) AS {own}",
+            f"explode(sequence(0, {other} - 1)) AS {other}",
+        )
 
-    left = salted(left, "explode(sequence(0, _strips - 1))")
-    right = salted(right, "pmod(xxhash64(*), _strips)")
+    cell = [*keys, "_left", "_right"]
     # A stated number of tasks keeps Spark from merging partitions that only look small.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = left.repartition(tasks, *keys, "_salt")
-    return spread.join(right.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    spread = salted(left, "_left", "_right").repartition(tasks, *cell)
+    return spread.join(salted(right, "_right", "_left").hint("merge"), cell).drop("_left", "_right")
+
+
+def _strips(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], cell_rows: int, max_cells: int
+) -> DataFrame:
+    """For the keys with over ``cell_rows`` results, the number of ``_left`` and ``_right`` strips.
+
+    Strips of equal length on both sides need the fewest copies of rows.
+    """
+    sides = union_all(
+        [left.selectExpr(*keys, "1 AS _left"), right.selectExpr(*keys, "1 AS _right")]
+    )
+    sizes = sides.groupBy(*keys).agg(*named(_m="double(count(_left))", _n="double(count(_right))"))
+    grids = sizes.where(f"_m * _n > {cell_rows}").selectExpr(
+        *keys,
+        f"least(ceil(_m * _n / {cell_rows}), {max_cells}) AS _cells",
+        "least(ceil(sqrt(_cells * _m / _n)), _cells) AS _left",
+        "ceil(_cells / _left) AS _right",
+    )
+    return grids.drop("_cells")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:

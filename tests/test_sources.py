@@ -5,10 +5,12 @@ from __future__ import annotations
 import gzip
 import json
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 
 from starassay import DayRange, Inputs
+from starassay.operators.crawls import audit_star_crawl
 from starassay.queries.profiles import flattened_profiles
 from starassay.sources.archive import (
     SHARD_FORMATS,
@@ -17,6 +19,7 @@ from starassay.sources.archive import (
     write_event_shards,
 )
 from starassay.sources.archive_lines import accepted_events, parse_lines, refused_lines
+from starassay.sources.star_pages import page_stars, parse_pages, unreadable_page_content
 from starassay.sources.stargazers import read_stargazers, read_user_profiles
 from tests.builders import MARCH, as_json, event, frame, star_record, targets_of
 from tests.compare import assert_same_rows, rows_of
@@ -33,6 +36,10 @@ REASONS = {
     as_json(GOOD)[:-1]: "malformed",
     as_json(GOOD)[:-1] + ",}": "malformed",
     as_json(GOOD) + ',"more":1': "malformed",
+    as_json(GOOD) + ',"end of value":null}} junk': "malformed",
+    as_json(GOOD) + ',{"end":1}]} junk': "malformed",
+    as_json(GOOD) + r',{"\u0065nd":1}]}': "malformed",
+    as_json(GOOD) + '],"items":[' + as_json(GOOD): "malformed",
     as_json(GOOD).replace('"', "'"): "malformed",
     as_json(GOOD | {"extra": float("nan")}): "malformed",
     "{}": "bad_id",
@@ -59,6 +66,46 @@ def test_each_line_is_accepted_or_refused_with_its_first_fault(spark):
     assert (kept.created_at, kept.day) == (datetime(2023, 3, 12, 2, 30), date(2023, 3, 12))
 
 
+def parsed_lines(spark, *endings: str) -> list:
+    """Good lines, each with more members before its closing brace."""
+    lines = [(n, "f", f"{as_json(GOOD)[:-1]},{more}}}") for n, more in enumerate(endings)]
+    return parse_lines(frame(spark, lines, "archive_lines")).orderBy("line_id").collect()
+
+
+def test_repeated_keys_and_huge_payloads_lose_no_event(spark):
+    huge = f'{{"action":"opened","body":"{"x" * 21_000_000}"}}'
+    payloads = ['{"x":{"k":1,"k":2},"action":"opened"}', huge, "null", '"{}"', "[1]"]
+    rows = parsed_lines(
+        spark, *[f'"actor":{{"k":1,"k":2,"login":"a"}},"payload":{p}' for p in payloads]
+    )
+    assert {(row.reason, row.actor.login) for row in rows} == {(None, "a")}
+    assert [row.action for row in rows] == ["opened", "opened", None, None, None]
+    assert all(row.payload == payload for row, payload in zip(rows, payloads, strict=True))
+
+
+def test_strings_come_back_exactly_however_quotes_and_spaces_are_escaped(spark):
+    parts = [r"\"", r"\\", r"\u0022", r"\u005c", "u0022", " ", r"\u0020", "é"]
+    texts = [f'"{"".join(chosen)}"' for chosen in product(parts, repeat=3)]
+    rows = parsed_lines(
+        spark, *[f'"actor":{{"login":{t}}},"payload":{{"action":{t}}}' for t in texts]
+    )
+    for row, text in zip(rows, texts, strict=True):
+        assert row.actor.login == row.action == json.loads(text)
+        assert json.loads(row.payload) == {"action": row.action}
+
+
+def test_one_odd_entry_does_not_cost_a_page_its_stars(spark):
+    ann, bob, quoted = (as_json(star_record("t/t", login)) for login in ("ann", "bob", "cy"))
+    odd = [json.dumps(quoted), "5", "null"]
+    body = f'[{ann[:-1]},"x":{{"k":1,"k":2}}}},{",".join(odd)},{bob}]'
+    page = {"response_id": 1, "target_repo": "t/t", "page_no": 1, "status": 200, "has_next": False}
+    parsed = parse_pages(frame(spark, [page | {"body": body}], "star_pages"))
+    assert sorted(row.login for row in page_stars(parsed).collect()) == ["ann", "bob"]
+    assert sorted(row.text for row in unreadable_page_content(parsed).collect()) == odd
+    audit = audit_star_crawl(parsed, frame(spark, targets_of("t/t"), "targets"))
+    assert audit.first().state == "complete"
+
+
 @pytest.mark.parametrize("fmt", SHARD_FORMATS)
 def test_shards_come_back_unchanged(spark, messy_dir, output, fmt):
     events = Inputs(spark, messy_dir).table("archive_events")
