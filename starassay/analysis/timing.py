@@ -45,7 +45,14 @@ def star_bursts(
 
 
 def star_sprees(star_events: DataFrame, gap_seconds: int = 600, min_repos: int = 4) -> DataFrame:
-    """Sittings in which an account starred ``min_repos`` repositories without a longer pause.
+    """Sittings in which an account starred ``min_repos`` repositories without a longer pause."""
+    return star_sittings(star_events, gap_seconds, min_repos).where(f"n_repos >= {min_repos}")
+
+
+def star_sittings(
+    star_events: DataFrame, gap_seconds: int, min_stars: int = 1, **aggregates: str
+) -> DataFrame:
+    """Runs of at least ``min_stars`` stars without a longer pause, with any more ``aggregates``.
 
     Slots are as long as the allowed pause, so a sitting can only end between two slots.
     """
@@ -61,10 +68,9 @@ def star_sprees(star_events: DataFrame, gap_seconds: int = 600, min_repos: int =
         .selectExpr(*slot, "started_at", "sum(n) OVER (PARTITION BY actor, started_at) AS n")
     )
     return (
-        lookup_join(stars, sittings.where(f"n >= {min_repos}"), slot)
+        lookup_join(stars, sittings.where(f"n >= {min_stars}"), slot)
         .groupBy("actor", "started_at")
-        .agg(*named(ended_at="max(created_at)", n_repos="count(DISTINCT repo)"))
-        .where(f"n_repos >= {min_repos}")
+        .agg(*named(ended_at="max(created_at)", n_repos="count(DISTINCT repo)", **aggregates))
     )
 
 

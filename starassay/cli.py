@@ -10,7 +10,8 @@ from typing import Any
 
 from starassay.jobs.scorecard import DETECTORS
 from starassay.queries.catalog import AREAS, QUERIES, queries_of
-from starassay.queries.options import DEFAULTS, Options
+from starassay.queries.options import Options
+from starassay.queries.scores import rescore_single_target
 from starassay.rules import ActivityRules, DayRange, ProfileRules, check_repo_name, parse_day
 from starassay.session import build_session
 from starassay.sources.schemas import INPUT_TABLES
@@ -38,9 +39,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = QUERIES[given.query](spark, given.data, options)
     if given.output:
         path = f"{given.output}/results/{given.query}/{given.format}"
-        table = Table(spark, path, fmt=given.format)
-        result = table.replace(result).read()
-        print("Result:", *table.locations())
+        result = Table(spark, path, fmt=given.format).replace(result).read()
+        print("Result:", path)
     result.show(given.show)
 
 
@@ -61,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--last-day", metavar="DAY", help="last archive shard")
     add("--set", action="append", default=[], metavar="NAME=VALUE", help="change a threshold")
     add("--run-id", help="name of the run to begin or resume")
-    add("--repo", default=DEFAULTS.repo, help="repository for rescore_single_target")
+    add("--repo", help="the repository, which rescore_single_target requires")
     add("--detector", choices=DETECTORS, help="limit run_all_detectors to one detector")
     add("--redo", action="append", default=[], metavar="DAY", help="score this day's month again")
     add("--landing", metavar="FOLDER", help="folder that a streaming job watches")
@@ -72,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
 def _options(given: argparse.Namespace) -> Options:
     known = [field.name for rules in (ActivityRules, ProfileRules) for field in fields(rules)]
     thresholds = _assignments(given.set, known)
+    needs_repo = QUERIES[given.query] is rescore_single_target
     return Options(
         output=given.output,
         days=DayRange.parse(given.first_day, given.last_day),
@@ -80,7 +81,7 @@ def _options(given: argparse.Namespace) -> Options:
         tables=_assignments(given.table, INPUT_TABLES),
         labels=given.labels,
         run_id=given.run_id,
-        repo=check_repo_name(given.repo),
+        repo=check_repo_name(given.repo) if needs_repo or given.repo else None,
         detectors=(given.detector,) if given.detector else DETECTORS,
         redo=tuple(map(parse_day, given.redo)),
         landing=given.landing,

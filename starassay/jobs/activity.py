@@ -14,9 +14,15 @@ from starassay.functions.columns import literal_rows, named, union_all
 from starassay.jobs.archive import merge_events, validate_lines
 from starassay.jobs.progress import resumable
 from starassay.operators.actors import ACTOR_OVERLAPS
-from starassay.operators.cohorts import targets_starred_by
+from starassay.operators.cohorts import starring_actors, targets_starred_by
 from starassay.operators.labels import IS_SUSPECTED, SCORE_COLUMNS, SCORE_COUNTS
-from starassay.plans.activity import ActivityResult, detect_from_activity
+from starassay.operators.repos import mark_overlap
+from starassay.plans.activity import (
+    ActivityResult,
+    ActivityVerdicts,
+    detect_from_activity,
+    label_from_activity,
+)
 from starassay.plans.variants import SCAN_KEY, check_scan_requests, monthly_scores, scan_scores
 from starassay.rules import (
     DEFAULT_ACTIVITY_RULES,
@@ -31,19 +37,29 @@ from starassay.toolkit.scratch import materialize, scratch_scope
 from starassay.toolkit.skew import lookup_join
 from starassay.toolkit.tables import Table
 
-# Result tables are named after the attribute of ``ActivityResult`` that they hold.
+# Result tables are named after the attribute of ``ActivityResult`` that they hold. Every job
+# uses these names and keeps all the tables that a folder has in step.
 EVIDENCE_TABLES = ("actions", "actors", "repo_labels")
 FULL_RESULTS = (*EVIDENCE_TABLES, "scores")
 BRIEF_RESULTS = ("actor_labels", "scores")
+RESULT_KEY = "target_repo"
 
 
 def result_table(spark: SparkSession, output: str, name: str) -> Table:
-    """One of the detector's tables. A target's rows lie together, so it can be replaced cheaply."""
-    return Table(spark, f"{output}/{name}", cluster_by="target_repo")
+    """One of the detector's tables. Replacing a target's rows rewrites only its bucket."""
+    return Table(spark, f"{output}/{name}", bucket_by=RESULT_KEY)
+
+
+def tables_to_replace(
+    spark: SparkSession, output: str, at_least: Sequence[str] = FULL_RESULTS
+) -> list[str]:
+    """The result tables that ``output`` holds, together with ``at_least``."""
+    others = {*FULL_RESULTS, *BRIEF_RESULTS} - {*at_least}
+    return sorted([*at_least, *(n for n in others if result_table(spark, output, n).exists())])
 
 
 def write_results(
-    result: ActivityResult,
+    result: ActivityVerdicts,
     output: str,
     names: Sequence[str] = FULL_RESULTS,
     only: DataFrame | None = None,
@@ -61,10 +77,21 @@ def write_results(
     concurrently(spark, *[partial(write, name) for name in names])
 
 
-def register_views(spark: SparkSession, output: str) -> None:
-    """Expose ``actor_similarity``, ``repo_clusters`` and ``suspicious_repos`` to Spark SQL."""
-    actors = result_table(spark, output, "actors").read()
-    repos = result_table(spark, output, "repo_labels").read()
+def register_views(
+    spark: SparkSession, output: str, rules: ActivityRules = DEFAULT_ACTIVITY_RULES
+) -> None:
+    """Expose four relations over the tables that a run with ``rules`` stored to Spark SQL.
+
+    They are ``actor_similarity``, ``repo_clusters``, ``suspicious_repos`` and ``repo_members``.
+    """
+    actions, actors, repos = (result_table(spark, output, name).read() for name in EVIDENCE_TABLES)
+    ordinary = actors.where(f"n_repos <= {rules.max_repos}")
+    touches = (
+        actions.where("repo IS NOT NULL")
+        .groupBy("target_repo", "repo", "actor")
+        .agg(*named(n="count(*)"))
+        .transform(lookup_join, ordinary, ["target_repo", "actor"], "left_semi")
+    )
     overlaps = [prefix + name for prefix in ("n_", "p_", "") for name in ACTOR_OVERLAPS.values()]
     views = {
         "actor_similarity": actors.selectExpr("target_repo", "actor", *overlaps),
@@ -72,6 +99,7 @@ def register_views(spark: SparkSession, output: str) -> None:
         "suspicious_repos": repos.where(IS_SUSPECTED).selectExpr(
             "target_repo", "repo", "n_actors", "n_partners", "n_actor_overlap", "p_actor_overlap"
         ),
+        "repo_members": mark_overlap(touches, rules.min_shared),
     }
     for name, view in views.items():
         view.createOrReplaceTempView(name)
@@ -87,10 +115,10 @@ def run_activity_detector(
 ) -> DataFrame:
     """Score all targets, replace the four result tables and return the stored scores."""
     events = flatten_events(read_event_archive(spark, archive, days))
-    names = sorted({*FULL_RESULTS, *_tables_in(spark, output)})
+    names = tables_to_replace(spark, output)
     with scratch_scope(spark):
         write_results(detect_from_activity(events, targets, rules, store_steps=True), output, names)
-    register_views(spark, output)
+    register_views(spark, output, rules)
     return result_table(spark, output, "scores").read()
 
 
@@ -105,8 +133,13 @@ def rescore_target(
     """Score one repository, replace only its rows in the result tables and return its score."""
     target = literal_rows(spark, [(check_repo_name(repo),)], "target_repo string")
     events = flatten_events(read_event_archive(spark, archive, days))
-    _update_targets(events, target, output, _tables_in(spark, output) or FULL_RESULTS, rules)
-    return result_table(spark, output, "scores").read().where(F.col("target_repo") == repo)
+    scores = result_table(spark, output, "scores")
+    names = tables_to_replace(spark, output, () if scores.exists() else FULL_RESULTS)
+    with scratch_scope(spark):
+        cohort = materialize(starring_actors(events.where(F.col("repo") == repo)))
+        result = ActivityResult.of_cohort(cohort, events, target, rules, store_steps=True)
+        write_results(result, output, names, only=target)
+    return scores.read().where(F.col("target_repo") == repo)
 
 
 def refresh_after_delivery(
@@ -126,12 +159,13 @@ def refresh_after_delivery(
     """
     spark = archive.spark
     scores = result_table(spark, output, "scores")
-    affected = Table(spark, f"{output}/affected_targets")
+    affected = Table(spark, f"{output}/affected_targets", bucket_by=RESULT_KEY)
     stored = flatten_events(archive.read().where(days.holds()))
 
     def first_scores() -> DataFrame:
-        if not _tables_in(spark, output):
-            write_results(detect_from_activity(stored, targets, rules), output, BRIEF_RESULTS)
+        if not scores.exists():
+            names = tables_to_replace(spark, output, BRIEF_RESULTS)
+            write_results(_detect_for(names, stored, targets, rules), output, names)
         return scores.read()
 
     with resumable(spark, output, "refresh", run_id, (days, rules)) as run, scratch_scope(spark):
@@ -142,12 +176,15 @@ def refresh_after_delivery(
         )
         unscored = targets.select("target_repo").join(before, "target_repo", "left_anti")
         found = affected_targets(stored, flatten_events(delivered), targets, days).union(unscored)
+        found = materialize(found.distinct())
         if run.is_finished("affected_targets"):
-            found = found.union(affected.read())
-        affected.replace(found.distinct())
-        run.finish("affected_targets")
+            affected.merge(found, replacing=found)
+        else:
+            affected.replace(found)
+            run.finish("affected_targets")
         merged = flatten_events(merge_events(archive, delivered).read().where(days.holds()))
-        _update_targets(merged, affected.read(), output, _tables_in(spark, output), rules)
+        names, due = tables_to_replace(spark, output, ()), affected.read()
+        write_results(_detect_for(names, merged, due, rules), output, names, only=due)
     return _score_changes(before, scores.read())
 
 
@@ -180,28 +217,28 @@ def backfill_monthly_scores(
     run_id: str | None = None,
     months_per_pass: int = 24,
 ) -> DataFrame:
-    """Score each month of the archive that is not finished, and return the whole series.
+    """Score every month of the archive, or those with a date in ``redo``; return the whole series.
 
-    A month stays finished, from call to call, while its number of events is unchanged. The months
-    that hold a date in ``redo`` are scored again, replacing only their own rows, and a new
-    ``run_id`` starts the whole series afresh.
+    A month replaces only its own rows. Months are skipped only when a stopped run is resumed; any
+    other call scores them afresh.
     """
     table = Table(spark, f"{output}/monthly_scores", partition_by="month")
     events = flatten_events(read_event_archive(spark, archive))
     month_of_shard = F.trunc("day", "month")
-    sizes = dict(events.groupBy(month_of_shard).count().collect())
-
-    def stage(month: date) -> str:
-        return f"{month:%Y-%m}-with-{sizes.get(month, 0)}-events"
-
-    with resumable(spark, output, "monthly", run_id or "series", rules) as run:
-        due = {month for month in sizes if not run.is_finished(stage(month))}
-        for months in batched(sorted(due | {day.replace(day=1) for day in redo}), months_per_pass):
+    chosen = sorted({day.replace(day=1) for day in redo})
+    known = events.select(month_of_shard)
+    if table.exists():
+        known = known.union(table.read().select("month"))
+    wanted = chosen or sorted(month for (month,) in known.distinct().collect())
+
+    with resumable(spark, output, "monthly", run_id, (archive, rules, chosen)) as run:
+        due = [month for month in wanted if not run.is_finished(f"{month:%Y-%m}")]
+        for months in batched(due, months_per_pass):
             with scratch_scope(spark):
                 scores = monthly_scores(events.where(month_of_shard.isin(*months)), targets, rules)
                 table.merge(scores, replacing=literal_rows(spark, zip(months), "month date"))
             for month in months:
-                run.finish(stage(month))
+                run.finish(f"{month:%Y-%m}")
     return table.read() if table.exists() else monthly_scores(events, targets, rules)
 
 
@@ -220,7 +257,11 @@ def run_scan_requests(
     ids = requests.select("request_id")
     checked = check_scan_requests(requests, default_days)
     refused = checked.where("refusal IS NOT NULL").select(*requests.columns, "refusal")
-    Table(spark, f"{output}/refused_requests").merge(refused, replacing=ids)
+    refusals, results = (
+        Table(spark, f"{output}/{name}", bucket_by="request_id")
+        for name in ("refused_requests", "scan_results")
+    )
+    refusals.merge(refused, replacing=ids)
     status = "coalesce(refusal, IF(total_users_starring_repo = 0, 'no_stars', 'scored')) AS status"
     with scratch_scope(spark):
         scans = materialize(checked.where("refusal IS NULL").select(*SCAN_KEY).distinct())
@@ -230,26 +271,16 @@ def run_scan_requests(
         answers = lookup_join(checked, scores, SCAN_KEY, "left").selectExpr(
             "request_id", "target_repo", status, *SCORE_COLUMNS
         )
-        return Table(spark, f"{output}/scan_results").merge(answers, replacing=ids).read()
-
+        return results.merge(answers, replacing=ids).read()
 
-def _tables_in(spark: SparkSession, output: str) -> list[str]:
-    """The tables of every complete set of results that ``output`` holds."""
-    complete = [
-        names
-        for names in (FULL_RESULTS, BRIEF_RESULTS)
-        if all(result_table(spark, output, name).exists() for name in names)
-    ]
-    return sorted({name for names in complete for name in names})
 
-
-def _update_targets(
-    events: DataFrame, targets: DataFrame, output: str, names: Sequence[str], rules: ActivityRules
-) -> None:
-    with_evidence = any(name in EVIDENCE_TABLES for name in names)
-    with scratch_scope(events.sparkSession):
-        result = detect_from_activity(events, targets, rules, store_steps=with_evidence)
-        write_results(result, output, names, only=targets)
+def _detect_for(
+    names: Sequence[str], events: DataFrame, targets: DataFrame, rules: ActivityRules
+) -> ActivityVerdicts:
+    """As much of the detector as the named tables need."""
+    if any(name in EVIDENCE_TABLES for name in names):
+        return detect_from_activity(events, targets, rules, store_steps=True)
+    return label_from_activity(events, targets, rules)
 
 
 def _score_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named, union_all
+from starassay.jobs.progress import resumable
 from starassay.operators.shards import shard_summary
 from starassay.rules import DayRange
 from starassay.session import concurrently
@@ -31,9 +32,8 @@ def validate_lines(lines: DataFrame, output: str) -> DataFrame:
     """
     parsed = materialize(parse_lines(lines))
     accepted = materialize(accepted_events(parsed))
-    quarantine = Table(lines.sparkSession, f"{output}/quarantined_lines").merge(
-        refused_lines(parsed, accepted), replacing=parsed.select("file_name").distinct()
-    )
+    quarantine = Table(lines.sparkSession, f"{output}/quarantined_lines", bucket_by="file_name")
+    quarantine.merge(refused_lines(parsed, accepted), parsed.select("file_name").distinct())
     counts = quarantine.read().groupBy("file_name", "reason").agg(*named(n_lines="count(*)"))
     store(counts, f"{output}/quarantine_counts")
     return accepted
@@ -70,13 +70,23 @@ def ingest_lines(lines: DataFrame, archive: Table, output: str) -> DataFrame:
     )
 
 
-def merge_delivery(lines: DataFrame, archive: Table, output: str) -> DataFrame:
-    """Merge raw lines into an existing archive and report, per day, what that changed."""
-    with scratch_scope(archive.spark):
-        before = archive.read()
+def merge_delivery(
+    lines: DataFrame, archive: Table, output: str, run_id: str | None = None
+) -> DataFrame:
+    """Merge raw lines into an existing archive and report, per day, what that changed.
+
+    What the merge will change is stored first, so a run that resumes reports the same.
+    """
+    spark = archive.spark
+    with scratch_scope(spark):
         delivered = validate_lines(lines, output)
-        after = merge_events(archive, delivered).read()
-        return store(_merge_report(before, delivered, after), f"{output}/merge_report")
+        delivery = delivered.selectExpr("count(*) AS events", "bit_xor(xxhash64(id, day))").first()
+        with resumable(spark, output, "merge", run_id, tuple(delivery)) as run:
+            changes = run.stored("merge_changes", lambda: _merge_changes(archive.read(), delivered))
+            after = merge_events(archive, delivered).read().selectExpr(
+                "day", "1 AS rows_after", "nvl2(repo.name, 0, 1) AS null_repos_after"
+            )
+            return store(_totals_by_day(changes, after), f"{output}/merge_report")
 
 
 def export_shards(events: DataFrame, output: str, days: DayRange) -> DataFrame:
@@ -94,7 +104,7 @@ def export_shards(events: DataFrame, output: str, days: DayRange) -> DataFrame:
     return union_all(concurrently(spark, *[partial(export, fmt) for fmt in SHARD_FORMATS]))
 
 
-def _merge_report(before: DataFrame, delivered: DataFrame, after: DataFrame) -> DataFrame:
+def _merge_changes(before: DataFrame, delivered: DataFrame) -> DataFrame:
     delivered_ids = delivered.selectExpr("id", "id AS replaced_id")
     old = materialize(
         lookup_join(before.select("id", "day"), delivered_ids, ["id"], "left")
@@ -105,7 +115,10 @@ def _merge_report(before: DataFrame, delivered: DataFrame, after: DataFrame) ->
     new = delivered.join(known_ids, "id", "left").selectExpr(
         "day", "nvl2(was_stored, 1, 0) AS rows_updated", "nvl2(was_stored, 0, 1) AS rows_inserted"
     )
-    now = after.selectExpr("day", "1 AS rows_after", "nvl2(repo.name, 0, 1) AS null_repos_after")
-    rows = union_all([old.drop("replaced_id"), new, now])
+    return _totals_by_day(old.drop("replaced_id"), new)
+
+
+def _totals_by_day(*counts: DataFrame) -> DataFrame:
+    rows = union_all(counts)
     totals = {name: f"coalesce(sum({name}), 0)" for name in rows.columns if name != "day"}
     return rows.groupBy("day").agg(*named(**totals))

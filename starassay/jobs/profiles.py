@@ -77,7 +77,7 @@ def write_report(
     """Replace ``star_report/<format>`` and return the first format as read back.
 
     Each series lies in one file, in date order; it has at most one row per calendar day.
-    ``report_locations`` tells where the current files are.
+    ``report_locations`` tells where the files are.
     """
     spark = history.sparkSession
     tables = {fmt: Table(spark, f"{output}/star_report/{fmt}", fmt=fmt) for fmt in formats}
@@ -85,7 +85,7 @@ def write_report(
         by_target = materialize(history).repartition("target_repo")
         in_order = by_target.sortWithinPartitions("target_repo", "series", "date")
         concurrently(spark, *[partial(table.replace, in_order) for table in tables.values()])
-    places = [(fmt, place) for fmt, table in tables.items() for place in table.locations()]
+    places = [(fmt, table.path) for fmt, table in tables.items()]
     locations = literal_rows(spark, places, "format string, location string")
     store(locations, f"{output}/report_locations")
     return tables[formats[0]].read()

@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,28 +28,27 @@ class Progress:
 
     def is_finished(self, stage: str) -> bool:
         """Whether this run has completed ``stage``."""
-        return self.markers.has(f"{stage}.json")
+        return bool(self.notes(stage))
 
     def notes(self, stage: str) -> dict[str, Any]:
         """What was noted about a finished stage, such as its ``row_count``."""
-        return self.markers.read_json(f"{stage}.json")
+        return self.markers.read_note(f"{stage}.json")
 
     def finish(self, stage: str, **notes: Any) -> None:
         """Mark ``stage`` as finished, once its output is safely stored."""
-        if not self.is_finished(stage):
-            self.markers.create_json(f"{stage}.json", notes)
-            _log.info("%s: finished %s %s", self.markers.path, stage, notes or "")
+        self.markers.write_note(f"{stage}.json", finished_at=str(datetime.now(UTC)), **notes)
+        _log.info("%s: finished %s %s", self.markers.path, stage, notes or "")
 
-    def stored(self, stage: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The table ``<output>/<stage>``, which is built and written only if still unfinished.
+    def has_stored(self, stage: str) -> bool:
+        """Whether this run has written the table of ``stage``, and that table is still whole."""
+        return self.is_finished(stage) and Table(self.spark, f"{self.output}/{stage}").exists()
 
-        A finished stage is read as this run left it, even if another run has replaced it since.
-        """
-        table = Table(self.spark, f"{self.output}/{stage}")
-        if not self.is_finished(stage):
-            row_count = table.replace(build()).read().count()
-            self.finish(stage, version=table.version(), row_count=row_count)
-        return table.read(self.notes(stage)["version"])
+    def stored(self, stage: str, build: Callable[[], DataFrame], **layout: str) -> DataFrame:
+        """The table ``<output>/<stage>``, which is built and written only if still unfinished."""
+        table = Table(self.spark, f"{self.output}/{stage}", **layout)
+        if not self.has_stored(stage):
+            self.finish(stage, row_count=table.replace(build()).read().count())
+        return table.read()
 
 
 @contextmanager
@@ -57,26 +57,31 @@ def resumable(
 ) -> Iterator[Progress]:
     """The progress of a run of ``job``, kept in ``<output>/_runs/<job>/<run_id>``.
 
-    Without a ``run_id`` runs are numbered: the last one is resumed if it was stopped, and otherwise
-    the next one begins. ``settings`` are the parameters that the stages depend on. A run is never
-    resumed with other settings, which would mix two sets of results.
+    Without a ``run_id`` the last unnamed run is resumed if it was stopped, and otherwise a new one
+    begins. ``settings`` are the parameters that the stages depend on. A run is never resumed with
+    other settings, which would mix two sets of results.
     """
+    runs = Folder(spark, f"{output}/_runs/{job}")
 
-    def run_named(name: object) -> Progress:
-        return Progress(spark, output, Folder(spark, f"{output}/_runs/{job}/{name}"))
+    def run_named(name: str) -> Progress:
+        return Progress(spark, output, Folder(spark, f"{runs.path}/{name}"))
+
+    def began_alike(run: Progress) -> bool:
+        return run.notes("start").get("settings") == repr(settings)
 
-    start = {"settings": repr(settings)}
     if run_id is None:
-        last = Folder(spark, f"{output}/_runs/{job}").last_number("{}/start.json")
-        run = run_named(last)
-        if not last or run.is_finished("end") or run.notes("start") != start:
-            run = run_named(last + 1)
+        run = run_named(runs.read_note("latest.json").get("name", "none"))
+        if run.is_finished("end") or not began_alike(run):
+            name = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+            runs.write_note("latest.json", name=name)
+            run = run_named(name)
     elif re.fullmatch(r"[\w.-]+", run_id):
         run = run_named(f"id-{run_id}")
     else:
         raise ValueError(f"run id {run_id!r} may hold only letters, digits, '.', '_' and '-'")
-    run.finish("start", **start)
-    if run.notes("start") != start:
+    if not run.is_finished("start"):
+        run.finish("start", settings=repr(settings))
+    if not began_alike(run):
         raise ValueError(f"run {run_id} began with {run.notes('start')}; use a new run id")
     yield run
     run.finish("end")

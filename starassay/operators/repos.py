@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named, sorted_set
 from starassay.functions.events import ORG_OR_NONE
-from starassay.operators.cohorts import Cohorts, drop_hyperactive, values_of
+from starassay.operators.cohorts import Cohorts, drop_hyperactive
 from starassay.toolkit.set_joins import as_second
 from starassay.toolkit.skew import lookup_join, shuffle_join, with_group_totals
 
@@ -25,7 +25,6 @@ REPO_OVERLAPS = {
 }
 # A repository's actors can be a whole cohort, so they are rows of ``repo_members``, not an array.
 _ARRAY_OVERLAPS = {facet: name for facet, name in REPO_OVERLAPS.items() if facet != "actors"}
-_WIDTH = " + ".join(f"n_{facet}" for facet in _ARRAY_OVERLAPS)
 _REPO = ["target_repo", "repo"]
 
 
@@ -74,13 +73,17 @@ def repo_activity(actions: DataFrame, cohorts: Cohorts) -> DataFrame:
 
 
 def repo_members(cohorts: Cohorts, min_shared: int) -> DataFrame:
-    """One row per target, repository and member; ``in_overlap`` if it touched a partner too.
+    """One row per target, repository and member; ``in_overlap`` if it touched a partner too."""
+    members = drop_hyperactive(cohorts.members).select("target_repo", "actor")
+    return mark_overlap(lookup_join(members, cohorts.touches, ["actor"]), min_shared)
+
+
+def mark_overlap(touches: DataFrame, min_shared: int) -> DataFrame:
+    """Add ``in_overlap`` to the distinct rows ``(target_repo, repo, actor, n)`` of the members.
 
     Every member touched the target, so a repository has partners exactly if it has ``min_shared``
     members, and then the target is among them. No pairs are needed.
     """
-    members = drop_hyperactive(cohorts.members).select("target_repo", "actor")
-    touches = lookup_join(members, cohorts.touches, ["actor"])
     shared_repos = "count_if(is_shared) OVER (PARTITION BY target_repo, actor)"
     return with_group_totals(touches, _REPO, is_shared=f"count(*) >= {min_shared}").selectExpr(
         *_REPO, "actor", "n", f"is_shared AND {shared_repos} > 1 AS in_overlap"
@@ -143,19 +146,17 @@ def partner_statistics(shared: DataFrame, keys: Sequence[str] = ("target_repo",)
     )
 
 
-def repo_pairs(shared: DataFrame, activity: DataFrame, max_width: int = 1_000) -> DataFrame:
+def repo_pairs(shared: DataFrame, activity: DataFrame) -> DataFrame:
     """Both directions of every pair of partners, with the intersections of their sets.
 
     ``shared`` is ``shared_members``, with or without its lists, and ``activity`` is stored
-    ``repo_activity``. Shares are relative to the sets of ``repo``, not of ``repo2``. A repository's
-    sets are copied to each of its pairs only if they hold at most ``max_width`` values; larger ones
-    are probed with a join.
+    ``repo_activity``. Shares are relative to the sets of ``repo``, not of ``repo2``. Each pair gets
+    a copy of both ends' kinds of event, dates and organisations, but never of their members.
     """
     sides = activity.select(
         *_REPO,
         *named(
-            width=_WIDTH,
-            sets=f"IF({_WIDTH} <= {max_width}, struct({', '.join(_ARRAY_OVERLAPS)}), NULL)",
+            sets=f"struct({', '.join(_ARRAY_OVERLAPS)})",
             sizes=f"struct({', '.join(f'n_{facet}' for facet in REPO_OVERLAPS)})",
         ),
     )
@@ -164,8 +165,6 @@ def repo_pairs(shared: DataFrame, activity: DataFrame, max_width: int = 1_000) -
         .transform(shuffle_join, sides, _REPO)
         .transform(shuffle_join, as_second(sides, "target_repo"), ["target_repo", "repo2"])
     )
-    if not sides.where(f"width > {max_width}").isEmpty():
-        pairs = _with_probed_sets(pairs, activity)
     intersections = {
         name: f"array_intersect(sets.{facet}, sets2.{facet})"
         for facet, name in _ARRAY_OVERLAPS.items()
@@ -238,34 +237,6 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _with_probed_sets(pairs: DataFrame, activity: DataFrame) -> DataFrame:
-    """Where a pair lacks one side's sets, stand in the values that its two sides have in common.
-
-    The values of the narrower side are looked up among those of the wider, row by row.
-    """
-    pair = [*_REPO, "repo2"]
-    as_text = ", ".join(f"'{facet}', CAST({facet} AS ARRAY<STRING>)" for facet in _ARRAY_OVERLAPS)
-    values = activity.selectExpr(*_REPO, f"explode(map({as_text})) AS (facet, items)").selectExpr(
-        *_REPO, "facet", "explode(items) AS value"
-    )
-    of_narrow, of_wide = (values.withColumnRenamed("repo", end) for end in ("narrow", "wide"))
-    sets = ", ".join(f"{values_of(facet)} AS {facet}" for facet in _ARRAY_OVERLAPS)
-    common = (
-        pairs.where("sets IS NULL OR sets2 IS NULL")
-        .selectExpr(*pair, "IF(width < width2, array(repo, repo2), array(repo2, repo)) AS ends")
-        .selectExpr(*pair, "ends[0] AS narrow", "ends[1] AS wide")
-        .transform(shuffle_join, of_narrow, ["target_repo", "narrow"])
-        .transform(shuffle_join, of_wide, of_wide.columns, "left_semi")
-        .groupBy(*pair)
-        .agg(*named(common=f"struct({sets})"))
-    )
-    nothing = f"struct({', '.join(f'array() AS {facet}' for facet in _ARRAY_OVERLAPS)})"
-    return shuffle_join(pairs, common, pair, "left").selectExpr(
-        "* EXCEPT (sets, sets2, common)",
-        *[f"coalesce({side}, common, {nothing}) AS {side}" for side in ("sets", "sets2")],
-    )
-
-
 def _unnest(rows: DataFrame, *arrays: str) -> DataFrame:
     """Walk several arrays side by side, so that a group's union is built without holding them all.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starassay.operators import actors, cohorts, repos
 from starassay.operators.labels import OVERLAP_COLUMNS
 from starassay.queries.options import DEFAULTS, Options, Run
+from starassay.toolkit.scratch import materialize
 
 
 def starring_actors(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -18,7 +19,9 @@ def starring_actors(spark: SparkSession, data_dir: str, options: Options = DEFAU
 def cohort_actions(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Everything that each target's stargazers did anywhere, stored as ``actions``."""
     run = Run(spark, data_dir, options)
-    return run.store("actions", run.evidence().actions)
+    events = run.events_in_range()
+    cohort = materialize(cohorts.starring_actors(events, run.targets()))
+    return run.store_result("actions", cohorts.cohort_actions(events, cohort))
 
 
 def actor_activity(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -57,12 +60,12 @@ def suspicious_overlap(
 def actor_labels(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each stargazer as a cluster suspect, a low-activity suspect or unknown; stored."""
     run = Run(spark, data_dir, options)
-    return run.store("actor_labels", run.verdicts().actor_labels)
+    return run.store_result("actor_labels", run.verdicts().actor_labels)
 
 
 def actor_summary(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each member's label with all its evidence: activity, similarity and suspicious overlap."""
-    return Run(spark, data_dir, options).evidence(store_steps=True).actors
+    return Run(spark, data_dir, options).evidence().actors
 
 
 def repo_activity(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -94,5 +97,5 @@ def suspicious_repos(spark: SparkSession, data_dir: str, options: Options = DEFA
 def repo_labels(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each repository's mean overlap with its partners and its label; stored with its sets."""
     run = Run(spark, data_dir, options)
-    stored = run.store("repo_labels", run.evidence().repo_labels)
+    stored = run.store_result("repo_labels", run.evidence().repo_labels)
     return stored.drop("events", "dates", "orgs", "n_events", "n_dates", "n_orgs")

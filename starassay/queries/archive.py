@@ -42,10 +42,8 @@ def merge_delivered_events(
 ) -> DataFrame:
     """Upsert late and corrected events into a working copy of the archive; report by day."""
     run = Run(spark, data_dir, options)
-    archive = archive_table(spark, f"{run.output}/archive")
-    if not archive.exists():
-        archive.replace(run.table("archive_events"))
-    return jobs.merge_delivery(run.documents("archive_lines"), archive, run.output)
+    lines = run.documents("archive_lines")
+    return jobs.merge_delivery(lines, run.working_archive(), run.output, options.run_id)
 
 
 def audit_archive_shards(

@@ -31,7 +31,7 @@ def refresh_star_lists(
 ) -> DataFrame:
     """Merge a newer fetch into the stored star lists and return the change log."""
     run = Run(spark, data_dir, options)
-    lists = Table(spark, f"{run.output}/star_lists", cluster_by="target_repo")
+    lists = Table(spark, f"{run.output}/star_lists", bucket_by="target_repo")
     if not lists.exists():
         listed = run.stargazers().where("login IS NOT NULL").drop("date")
         lists.replace(latest_per_key(listed, ["target_repo", "login"], ["starred_at"]))
@@ -52,7 +52,7 @@ def upsert_user_profiles(
 ) -> DataFrame:
     """Apply newer lookups to the stored profile snapshot: insert, replace and delete."""
     run = Run(spark, data_dir, options)
-    profiles = Table(spark, f"{run.output}/user_profiles")
+    profiles = Table(spark, f"{run.output}/user_profiles", bucket_by="login")
     if not profiles.exists():
         jobs.store_profile_snapshot(run.table("user_profiles"), profiles)
     merged = jobs.upsert_profiles(profiles, run.documents("profile_lookups"))

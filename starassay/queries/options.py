@@ -9,6 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from starassay.jobs.activity import result_table
 from starassay.jobs.scorecard import DETECTORS
 from starassay.operators.cohorts import first_stars
 from starassay.plans.activity import (
@@ -26,6 +27,7 @@ from starassay.rules import (
     DayRange,
     ProfileRules,
 )
+from starassay.sources.archive import archive_table
 from starassay.sources.inputs import Inputs
 from starassay.toolkit.scratch import materialize, scratch_path
 from starassay.toolkit.tables import Table, store
@@ -56,7 +58,7 @@ class Options:
     tables: Mapping[str, str] = field(default_factory=dict)
     labels: str | None = None
     run_id: str | None = None
-    repo: str = "quorvane/tessellary"
+    repo: str | None = None
     detectors: tuple[str, ...] = DETECTORS
     redo: tuple[date, ...] = ()
     landing: str | None = None
@@ -85,6 +87,15 @@ class Run(Inputs):
         """Replace the named result table and return it as read back."""
         return store(rows, f"{self.output}/{name}")
 
+    def store_result(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like ``store``, for a table of the activity detector that later jobs update by target."""
+        return result_table(self.spark, self.output, name).replace(rows).read()
+
+    def working_archive(self) -> Table:
+        """The output's copy of the archive, by day, which deliveries are merged into."""
+        archive = archive_table(self.spark, f"{self.output}/archive")
+        return archive if archive.exists() else archive.replace(self.table("archive_events"))
+
     def events_in_range(self) -> DataFrame:
         """Flat events from the shards that the options select."""
         return self.events(self.options.days)
@@ -100,13 +111,10 @@ class Run(Inputs):
             return Table(self.spark, self.options.labels).read()
         return self.verdicts().actor_labels
 
-    def evidence(
-        self, targets: DataFrame | None = None, store_steps: bool = False
-    ) -> ActivityResult:
+    def evidence(self, targets: DataFrame | None = None) -> ActivityResult:
         """The activity detector with all its tables, for the watch list or other ``targets``."""
         targets = self.targets() if targets is None else targets
-        rules = self.options.activity_rules
-        return detect_from_activity(self.events_in_range(), targets, rules, store_steps)
+        return detect_from_activity(self.events_in_range(), targets, self.options.activity_rules)
 
     def profile_result(self) -> ProfileResult:
         """The profile detector for the watch list."""

@@ -10,7 +10,9 @@ from starassay.plans import variants
 from starassay.plans.activity import label_from_activity
 from starassay.plans.combined import detector_metrics
 from starassay.queries.options import DEFAULTS, Options, Run
-from starassay.toolkit.tables import Table
+
+# What a call without options scores. Any options, as from the command line, must name their own.
+_EXAMPLE_TARGET = Options(repo="quorvane/tessellary")
 
 
 def run_activity_detector(
@@ -25,7 +27,7 @@ def run_activity_detector(
 
 
 def rescore_single_target(
-    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+    spark: SparkSession, data_dir: str, options: Options = _EXAMPLE_TARGET
 ) -> DataFrame:
     """Score one repository, on the watch list or not, replacing only its stored rows."""
     run = Run(spark, data_dir, options)
@@ -60,12 +62,9 @@ def refresh_scores_after_delivery(
 ) -> DataFrame:
     """Merge late files into a working copy of the archive and rescore the affected targets."""
     run = Run(spark, data_dir, options)
-    archive = Table(spark, f"{run.output}/scored_archive", cluster_by="day")
-    if not archive.exists():
-        archive.replace(run.table("archive_events"))
     lines, rules = run.documents("archive_lines"), options.activity_rules
     return jobs.refresh_after_delivery(
-        archive, lines, run.targets(), run.output, options.days, rules, options.run_id
+        run.working_archive(), lines, run.targets(), run.output, options.days, rules, options.run_id
     )
 
 

@@ -103,4 +103,4 @@ def _feed(run: Run, name: str, table: str) -> tuple[DataFrame, StreamJob]:
     if options.landing:
         arrivals = read_arrivals(spark, options.landing, INPUT_TABLES[table])
         return arrivals, StreamJob(spark, folder, options.interval)
-    return replay(run.table(table), _ARRIVAL_ORDER[table], folder)
+    return replay(run.table(table), _ARRIVAL_ORDER[table], folder), StreamJob(spark, folder)

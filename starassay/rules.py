@@ -103,8 +103,8 @@ def parse_day(text: str) -> date:
     return date.fromisoformat(f"20{text}" if len(text) == 6 else text)
 
 
-def check_repo_name(name: str) -> str:
+def check_repo_name(name: str | None) -> str:
     """Return ``name`` if it has the form ``owner/name``; raise ``ValueError`` otherwise."""
-    if not re.fullmatch(REPO_NAME_PATTERN, name):
+    if name is None or not re.fullmatch(REPO_NAME_PATTERN, name):
         raise ValueError(f"{name!r} is not a repository name like owner/name")
     return name

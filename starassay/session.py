@@ -17,6 +17,9 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A cohort too large to broadcast still makes a good filter for the archive's scan. Spark caps
+    # such a Bloom filter at 8 MiB, whatever it is built from.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
     # Recording the call site of every column costs more than it helps in a packaged job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs add no jars, so generated code needs no class loader per session; and iterative

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starassay.rules import DayRange
 from starassay.sources.schemas import ARCHIVE_EVENT
-from starassay.toolkit.files import Folder, one_task_per_core, read_records
+from starassay.toolkit.files import one_task_per_core, read_records
 from starassay.toolkit.tables import Table
 
 SHARD_FORMATS = ("parquet", "json")
@@ -35,10 +35,7 @@ def read_event_archive(
     column. The range selects shards, not event times, and shards outside it are not opened.
     """
     table = archive_table(spark, path)
-    if not Folder(spark, path).is_file() and table.exists():
-        events = table.read()
-    else:
-        events = read_records(spark, path, ARCHIVE_EVENT, fmt)
+    events = table.read() if table.exists() else read_records(spark, path, ARCHIVE_EVENT, fmt)
     return events.where(days.holds()) if days else events
 
 

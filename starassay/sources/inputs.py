@@ -7,14 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starassay.rules import DayRange
+from starassay.settings import PARSE_TASKS
 from starassay.sources.archive import flatten_events, read_event_archive
 from starassay.sources.archive_lines import read_archive_files
 from starassay.sources.schemas import INPUT_TABLES
 from starassay.sources.stargazers import read_stargazers, read_user_profiles
-from starassay.toolkit.files import Folder, format_of, read_records
-
-_MIN_BYTES_PER_TASK = 2**17
-_MAX_BYTES_TO_SHARE = 2**28
+from starassay.toolkit.files import format_of, read_records
 
 
 @dataclass(frozen=True)
@@ -38,14 +36,9 @@ class Inputs:
         return read_records(self.spark, path, INPUT_TABLES[name])
 
     def documents(self, name: str) -> DataFrame:
-        """A table of raw JSON, ready for parsing, which costs far more per byte than reading.
-
-        A table that is one modest file would be parsed by a single task, so it is shared out first.
-        """
-        rows, place = self.table(name), Folder(self.spark, self.path(name))
-        size = place.size() if place.is_file() else 0
-        tasks = min(size // _MIN_BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
-        return rows.repartition(tasks) if tasks > 1 and size < _MAX_BYTES_TO_SHARE else rows
+        """A table of raw JSON, shared out for parsing if ``PARSE_TASKS`` asks for that."""
+        rows, tasks = self.table(name), PARSE_TASKS.of(self.spark)
+        return rows.repartition(tasks) if tasks else rows
 
     def events(self, days: DayRange | None = None) -> DataFrame:
         """Flat events from the shards in ``days``, or from all shards."""

@@ -2,5 +2,5 @@
 
 Archive files can come weeks late, and a late row can change an old verdict, so no job sets a
 watermark: state lies in RocksDB or in tables and nothing is dropped. Arrival order, batch
-boundaries and restarts have no effect on the final tables.
+boundaries and restarts have no effect on the final tables. A batch writes only its own changes.
 """

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starassay.analysis.timing import star_sprees
-from starassay.functions.columns import named
+from starassay.analysis.timing import star_sittings
+from starassay.functions.columns import named, union_all
 from starassay.functions.events import BY_PERSON, IS_FORK, IS_STAR
 from starassay.functions.times import seconds_between, time_bucket
 from starassay.operators.cohorts import star_events
+from starassay.streaming.change_log import keep_latest
+from starassay.streaming.daily_rows import DailyRows, days_of
 from starassay.streaming.runner import LiveTable, StreamJob
 from starassay.toolkit.scratch import materialize
 from starassay.toolkit.skew import lookup_join
@@ -27,8 +31,8 @@ def stream_burst_alerts(
     Repeats are dropped by account and the rest are counted, so the count is exact although no
     state row ever holds a window's accounts.
     """
-    alerts = job.table("alerts")
     alert = ["repo", "window_start", "window_end"]
+    alerts = job.log("alerts", keep_latest(alert))
     bursts = (
         star_events(events)
         .select("repo", "actor", F.window("created_at", length, slide))
@@ -38,11 +42,7 @@ def stream_burst_alerts(
         .agg(*named(stargazers="count(*)"))
         .where(f"stargazers >= {min_stargazers}")
     )
-
-    def apply(changed: DataFrame, tag: str) -> None:
-        alerts.merge(changed, replacing=changed.select(*alert), tag=tag)
-
-    return LiveTable(job.start(bursts, apply, mode="update"), alerts)
+    return LiveTable(job.start(bursts, alerts.append, mode="update"), alerts)
 
 
 def stream_star_sprees(
@@ -51,26 +51,58 @@ def stream_star_sprees(
     """Keep in ``sprees`` the sittings in which an account starred many repositories.
 
     A late star can join two sittings of any age, which session windows only allow up to a
-    watermark. So stars are kept in ``stars`` and each batch redoes the sittings of its accounts.
+    watermark. So stars are kept by day in ``stars``, and each batch redoes the sittings that its
+    own stars fall into.
     """
-    stars, sprees = job.table("stars"), job.table("sprees")
+    arriving = star_events(events).selectExpr(
+        "actor", "repo", "created_at", "to_date(created_at) AS day"
+    )
+    stars = job.daily_rows("stars", arriving.schema, arriving.columns)
+    sprees = job.log("sprees", _widest_sittings)
 
-    def apply(batch: DataFrame, tag: str) -> None:
-        accounts = materialize(batch.select("actor").distinct())
-        theirs = lookup_join(stars.append(batch, tag).read(), accounts, ["actor"], "left_semi")
-        sprees.merge(star_sprees(theirs, gap_seconds, min_repos), replacing=accounts, tag=tag)
+    def apply(rows: DataFrame, batch: int) -> None:
+        stars.add(rows.distinct())
+        sittings = _sittings_around(rows, stars, gap_seconds)
+        sprees.append(sittings.where(f"n_repos >= {min_repos}"), batch)
 
-    arriving = star_events(events).select("actor", "repo", "created_at")
     return LiveTable(job.start(arriving, apply), sprees)
 
 
+def _sittings_around(news: DataFrame, stars: DailyRows, gap_seconds: int) -> DataFrame:
+    """The whole sittings that hold new stars. More days are read only if one runs over midnight."""
+    pause = f"INTERVAL '{gap_seconds}' SECOND"
+
+    def days_in_reach(rows: DataFrame, first: str, last: str) -> set[date]:
+        reach = f"sequence(to_date({first} - {pause}), to_date({last} + {pause}))"
+        return days_of(rows.selectExpr(f"explode({reach}) AS day"))
+
+    accounts = news.select("actor").distinct()
+    days = days_in_reach(news, "created_at", "created_at")
+    while True:
+        theirs = lookup_join(stars.read(days), accounts, ["actor"], "left_semi")
+        marked = union_all([theirs, news.selectExpr("*", "true AS is_new")])
+        found = star_sittings(marked, gap_seconds, is_new="any(is_new)")
+        sittings = materialize(found.where("is_new").drop("is_new"))
+        if (needed := days_in_reach(sittings, "started_at", "ended_at")) <= days:
+            return sittings
+        days |= needed
+
+
+def _widest_sittings(changes: DataFrame) -> DataFrame:
+    """A sitting only ever grows, so a logged one is out of date if another contains it."""
+    earlier = """PARTITION BY actor ORDER BY started_at, ended_at DESC, n_repos DESC
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
+    ranked = changes.selectExpr("*", f"max(ended_at) OVER ({earlier}) >= ended_at AS is_contained")
+    return ranked.where("is_contained IS NOT TRUE").drop("batch", "is_contained")
+
+
 def stream_star_then_fork(events: DataFrame, job: StreamJob, seconds: int = 600) -> LiveTable:
     """Append to ``matches`` each star and fork of one account and repository within ``seconds``.
 
     Either may arrive first. Both sides are deduplicated, so the join emits each match once, and
     it is keyed by time slot, so a star is compared only with the forks around it.
     """
-    matches = job.table("matches")
+    matches = job.log("matches")
 
     def side(test: str, time: str) -> DataFrame:
         rows = events.where(f"{test} AND {BY_PERSON} AND repo IS NOT NULL")

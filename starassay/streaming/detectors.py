@@ -4,14 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starassay.functions.columns import named, union_all
+from starassay.functions.columns import named
 from starassay.functions.events import BY_PERSON, IS_STAR, ORG_OR_NONE
-from starassay.operators.cohorts import (
-    cohort_activity,
-    star_events,
-    starring_actors,
-    targets_starred_by,
-)
+from starassay.operators.cohorts import account_traits, starring_actors
 from starassay.operators.profiles import IS_CLEAR, IS_FLAGGED, enrich_stargazers, flag_profiles
 from starassay.plans.activity import ActivityVerdicts
 from starassay.rules import (
@@ -22,8 +17,10 @@ from starassay.rules import (
 )
 from starassay.session import concurrently
 from starassay.sources.stargazers import listed_stars
+from starassay.streaming.change_log import aggregated, keep_latest
 from starassay.streaming.runner import LiveTable, StreamJob
 from starassay.toolkit.scratch import materialize
+from starassay.toolkit.skew import lookup_join
 
 _DAILY_COUNTS = {
     "raw_stars": "count(matches_fake_heuristic)",
@@ -41,27 +38,35 @@ def stream_activity_scores(
 ) -> LiveTable:
     """Keep every target's activity score in ``scores``.
 
-    Any account may star a target later, so the few columns that labels need are kept for all
-    events in ``activity``; ``stars`` repeats the stars alone, so that finding cohorts doesn't scan
-    it. One event can change the labels of its account's whole cohort, so each batch rescores the
-    targets that its accounts have starred, and those that have no score yet.
+    Any account may star a target later, and any repository may be watched later. So all accounts'
+    counts per date, repository and organisation are kept in ``traits`` and all cohorts in
+    ``cohorts``; no event is kept or read again. One event can change the labels of its account's
+    whole cohort, so each batch rescores the targets that its accounts have starred, and those that
+    have no score yet.
     """
-    activity, stars, scores = job.table("activity"), job.table("stars"), job.table("scores")
+    traits = job.log("traits", aggregated(["actor", "facet", "value"], n="sum(n)"))
+    cohorts = job.log("cohorts", aggregated(["target_repo", "actor"], star_time="min(star_time)"))
+    scores = job.log("scores", keep_latest(["target_repo"]))
     watched = targets.select("target_repo")
 
-    def apply(batch: DataFrame, tag: str) -> None:
-        all_events, all_stars = concurrently(
+    def having(rows: DataFrame, column: str, of: DataFrame) -> DataFrame:
+        return lookup_join(rows, of.select(column).distinct(), [column], "left_semi")
+
+    def apply(rows: DataFrame, batch: int) -> None:
+        all_traits, all_members = concurrently(
             job.spark,
-            lambda: activity.append(batch, tag).read(),
-            lambda: stars.append(star_events(batch), tag).read(),
+            lambda: traits.append(account_traits(rows), batch).changes(),
+            lambda: cohorts.append(starring_actors(rows).drop("star_events"), batch).changes(),
         )
         due = watched
         if scores.exists():
-            unscored = watched.join(scores.read(), "target_repo", "left_anti")
-            due = materialize(targets_starred_by(all_stars, batch, watched).union(unscored))
-        cohort = materialize(starring_actors(all_stars, due))
-        verdicts = ActivityVerdicts(cohort, cohort_activity(all_events, cohort), due, rules)
-        scores.merge(verdicts.scores, replacing=due)
+            scored = scores.changes().where(f"batch < {batch}")
+            affected = having(watched, "target_repo", of=having(all_members, "actor", of=rows))
+            unscored = watched.join(scored, "target_repo", "left_anti")
+            due = materialize(affected.union(unscored).distinct())
+        cohort = materialize(cohorts.fold(having(all_members, "target_repo", of=due)))
+        theirs = traits.fold(having(all_traits, "actor", of=cohort))
+        scores.append(ActivityVerdicts(cohort, theirs, due, rules).scores, batch)
 
     needed = events.where(BY_PERSON).select("actor", "type", "repo", "org", "created_at")
     return LiveTable(job.start(needed, apply), scores)
@@ -73,9 +78,10 @@ def stream_low_activity_suspects(
     """Keep in ``suspects`` the accounts that did next to nothing but star one repository.
 
     "Exactly one" date, repository or organisation is tested as "least equals greatest", so each
-    account's state has a fixed size. An account is withdrawn as soon as it does more.
+    account's state has a fixed size. An account is withdrawn, by a change without a star time, as
+    soon as it does more.
     """
-    suspects = job.table("suspects")
+    suspects = job.log("suspects", keep_latest(["actor"], where="star_time IS NOT NULL"))
     single_valued = [f"min({x}) = max({x})" for x in ("to_date(created_at)", "repo", ORG_OR_NONE)]
     accounts = (
         events.where(BY_PERSON)
@@ -89,13 +95,10 @@ def stream_low_activity_suspects(
             )
         )
     )
-
-    def apply(changed: DataFrame, tag: str) -> None:
-        current = changed.where(f"is_narrow AND n <= {max_actions} AND star_time IS NOT NULL")
-        rows = current.select("actor", "repo", "star_time", "n")
-        suspects.merge(rows, replacing=changed.select("actor"), tag=tag)
-
-    return LiveTable(job.start(accounts, apply, mode="update"), suspects)
+    while_suspect = f"IF(is_narrow AND n <= {max_actions}, star_time, NULL) AS star_time"
+    stargazers = accounts.where("star_time IS NOT NULL")
+    changes = stargazers.selectExpr("actor", "repo", while_suspect, "n")
+    return LiveTable(job.start(changes, suspects.append, mode="update"), suspects)
 
 
 def stream_star_history(
@@ -106,14 +109,12 @@ def stream_star_history(
     rules: ProfileRules = DEFAULT_PROFILE_RULES,
 ) -> LiveTable:
     """Classify arriving star records, add them to ``daily_stars`` and list fakes in ``alerts``."""
-    daily, alerts = job.table("daily_stars"), job.table("alerts")
     day = ["target_repo", "date"]
+    daily = job.log("daily_stars", aggregated(day, **{n: f"sum({n})" for n in _DAILY_COUNTS}))
+    alerts = job.log("alerts")
 
-    def apply(batch: DataFrame, tag: str) -> None:
-        # Counts are added, so they are written last and a batch that comes again is skipped.
-        if daily.tag() == tag:
-            return
-        enriched = enrich_stargazers(listed_stars(batch, targets), profiles, how="left")
+    def apply(rows: DataFrame, batch: int) -> None:
+        enriched = enrich_stargazers(listed_stars(rows, targets), profiles, how="left")
         judged = materialize(
             flag_profiles(enriched, rules).selectExpr(
                 "target_repo",
@@ -122,13 +123,7 @@ def stream_star_history(
                 "nvl2(user_url, matches_fake_heuristic, NULL) AS matches_fake_heuristic",
             )
         )
-        alerts.append(judged.where(IS_FLAGGED).select(*day, "username"), tag)
-        counts = judged.groupBy(*day).agg(*named(**_DAILY_COUNTS))
-        days = counts.select(*day)
-        if daily.exists():
-            earlier = daily.read().join(days, day, "left_semi")
-            totals = named(**{name: f"sum({name})" for name in _DAILY_COUNTS})
-            counts = union_all([earlier, counts]).groupBy(*day).agg(*totals)
-        daily.merge(counts, replacing=days, tag=tag)
+        alerts.append(judged.where(IS_FLAGGED).select(*day, "username"), batch)
+        daily.append(judged.groupBy(*day).agg(*named(**_DAILY_COUNTS)), batch)
 
     return LiveTable(job.start(records, apply), daily)

@@ -14,8 +14,8 @@ from starassay.sources.profile_lookups import (
     unreadable_lookups,
 )
 from starassay.sources.schemas import ARCHIVE_EVENT
+from starassay.streaming.change_log import keep_latest
 from starassay.streaming.runner import LiveTable, StreamJob
-from starassay.toolkit.scratch import materialize
 from starassay.toolkit.skew import latest_per_key
 
 
@@ -25,24 +25,17 @@ def stream_archive_ingest(lines: DataFrame, job: StreamJob) -> LiveTable:
     Lines equal in id, type and time are one event, whose shard is its own date. A copy may come
     years later, so the stored shards serve as the state: a batch is checked against its days alone.
     """
-    events = job.table("events", partition_by="day")
-    quarantine = job.table("quarantined_lines")
     identity = ["day", "id", "type", "created_at"]
+    events = job.daily_rows("events", ARCHIVE_EVENT, identity)
+    quarantine = job.log("quarantined_lines")
 
-    def unseen(accepted: DataFrame) -> DataFrame:
-        copies = accepted.select(*ARCHIVE_EVENT.names, "line_id")
-        rows = latest_per_key(copies, identity, ["line_id"])
-        if events.exists():
-            days = [day for (day,) in accepted.select("day").distinct().collect()]
-            rows = rows.join(events.read().where(F.col("day").isin(days)), identity, "left_anti")
-        return rows.select(*ARCHIVE_EVENT.names)
-
-    def apply(batch: DataFrame, tag: str) -> None:
-        accepted, refused = batch.where("reason IS NULL"), batch.where("reason IS NOT NULL")
+    def apply(rows: DataFrame, batch: int) -> None:
+        accepted = rows.where("reason IS NULL").select(*ARCHIVE_EVENT.names, "line_id")
+        refused = rows.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
         concurrently(
             job.spark,
-            lambda: events.append(unseen(accepted), tag),
-            lambda: quarantine.append(refused.select(*QUARANTINE_COLUMNS), tag),
+            lambda: events.add(latest_per_key(accepted, identity, ["line_id"])),
+            lambda: quarantine.append(refused, batch),
         )
 
     parsed = parse_lines(lines).withColumn("day", F.to_date("created_at"))
@@ -55,21 +48,14 @@ def stream_profile_state(lookups: DataFrame, job: StreamJob) -> LiveTable:
     A deleted account keeps its row, so that an older lookup arriving later cannot revive it.
     Unreadable bodies are appended to ``quarantined_lookups``.
     """
-    accounts = job.table("accounts")
-    quarantine = job.table("quarantined_lookups")
-
-    def upsert(batch: DataFrame) -> None:
-        rows = news = materialize(latest_lookups(batch, "profile"))
-        if accounts.exists():
-            known = accounts.read().join(news, "login", "left_semi")
-            rows = latest_per_key(known.unionByName(news), ["login"], LOOKUP_ORDER)
-        accounts.merge(rows, replacing=news.select("login"))
+    accounts = job.log("accounts", keep_latest(["login"], LOOKUP_ORDER))
+    quarantine = job.log("quarantined_lookups")
 
-    def apply(batch: DataFrame, tag: str) -> None:
+    def apply(rows: DataFrame, batch: int) -> None:
         concurrently(
             job.spark,
-            lambda: upsert(batch),
-            lambda: quarantine.append(unreadable_lookups(batch), tag),
+            lambda: accounts.append(latest_lookups(rows, "profile"), batch),
+            lambda: quarantine.append(unreadable_lookups(rows), batch),
         )
 
     return LiveTable(job.start(parse_lookups(lookups), apply), accounts)

@@ -10,6 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starassay.session import session_settings
+from starassay.settings import REPLAY_BATCHES, STATE_PARTITIONS
+from starassay.streaming.change_log import ChangeLog, Fold, keep_all
+from starassay.streaming.daily_rows import DailyRows
 from starassay.toolkit.scratch import materialize, scratch_scope
 from starassay.toolkit.tables import Table
 
@@ -23,17 +26,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_MIN_REPLAY_BATCHES = 3
-_MIN_ROWS_PER_TASK = 15_000
-_MAX_ROWS_PER_TASK = 2_000_000
-
 
 @dataclass(frozen=True)
 class LiveTable:
     """A running query and the table that it keeps current."""
 
     query: StreamingQuery
-    table: Table
+    table: ChangeLog | DailyRows
 
     def result(self) -> DataFrame:
         """Wait until the query ends and return the table."""
@@ -48,35 +47,36 @@ class StreamJob:
     Attributes:
         output: The job's own folder. Starting again on the same folder resumes.
         interval: Such as ``"5 minutes"``. Without it the job ends once it has caught up.
-        state_partitions: Fixed at the first start; by default one per core.
     """
 
     spark: SparkSession
     output: str
     interval: str | None = None
-    state_partitions: int | None = None
 
-    def table(self, name: str, **layout: str) -> Table:
-        """One of the job's tables."""
-        return Table(self.spark, f"{self.output}/{name}", **layout)
+    def log(self, name: str, fold: Fold = keep_all) -> ChangeLog:
+        """One of the job's tables of changes."""
+        return ChangeLog(self.spark, f"{self.output}/{name}", fold)
+
+    def daily_rows(self, name: str, schema: StructType, identity: Sequence[str]) -> DailyRows:
+        """One of the job's tables of rows by day."""
+        return DailyRows(self.spark, f"{self.output}/{name}", schema, identity)
 
     def start(
-        self, stream: DataFrame, apply: Callable[[DataFrame, str], object], mode: str = "append"
+        self, stream: DataFrame, apply: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``apply(rows, tag)`` for each micro-batch, computed once however often it is read.
+        """Call ``apply(rows, batch)`` for each micro-batch, computed once however often it is read.
 
-        After a stop the last batch may come again with the same tag. Upserts don't mind that, and
-        ``Table.append`` recognises the tag.
+        After a stop the last batch may come again with the same number, which both kinds of table
+        allow for.
         """
 
-        def on_batch(rows: DataFrame, batch_id: int) -> None:
+        def on_batch(rows: DataFrame, batch: int) -> None:
             with scratch_scope(self.spark):
-                apply(materialize(rows, self.spark), f"batch-{batch_id}")
+                apply(materialize(rows, self.spark), batch)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-        partitions = self.state_partitions or self.spark.sparkContext.defaultParallelism
-        settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": partitions}
+        settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": _partitions(self.spark)}
         with session_settings(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.output}/_checkpoint")
 
@@ -90,19 +90,18 @@ def read_arrivals(
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
-def replay(rows: DataFrame, order: Sequence[str], output: str) -> tuple[DataFrame, StreamJob]:
-    """Stored rows, unchanged, as a stream of several batches, and a job sized to backfill them.
+def replay(rows: DataFrame, order: Sequence[str], output: str) -> DataFrame:
+    """Stored rows, unchanged, as a stream of ``REPLAY_BATCHES`` batches.
 
     The rows are laid out under ``output`` once, in ranges of ``order``, so a restart sees the same
     files and carries on after the last finished batch.
     """
-    spark, total = rows.sparkSession, rows.count()
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(1 + total // (_MIN_REPLAY_BATCHES * _MIN_ROWS_PER_TASK), cores)
-    batches = max(total // (tasks * _MAX_ROWS_PER_TASK), _MIN_REPLAY_BATCHES)
-    job = StreamJob(spark, output, state_partitions=tasks)
-    spool = job.table("arrivals")
+    spark = rows.sparkSession
+    spool, tasks = Table(spark, f"{output}/arrivals"), _partitions(spark)
     if not spool.exists():
-        spool.replace(rows.repartitionByRange(batches * tasks, *order))
-    (folder,) = spool.locations()
-    return read_arrivals(spark, folder, rows.schema, files_per_batch=tasks), job
+        spool.replace(rows.repartitionByRange(REPLAY_BATCHES.of(spark) * tasks, *order))
+    return read_arrivals(spark, spool.path, rows.schema, files_per_batch=tasks)
+
+
+def _partitions(spark: SparkSession) -> int:
+    return STATE_PARTITIONS.of(spark) or spark.sparkContext.defaultParallelism

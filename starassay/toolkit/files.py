@@ -1,10 +1,9 @@
-"""Files on whichever Hadoop file system a path names: records, listings and small markers."""
+"""Files on whichever Hadoop file system a path names: records, small notes and own folders."""
 
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
-from contextlib import AbstractContextManager, closing
+from contextlib import AbstractContextManager, closing, suppress
 from typing import Any
 from uuid import uuid4
 
@@ -23,65 +22,40 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_path = self._to_path(path)
+        self._system = self._own_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists here."""
         return self._system.exists(self._child(name))
 
-    def names(self, inside: str = ".") -> list[str]:
-        """The entries here or in a subfolder, without the hidden ones that Spark skips too."""
-        entries = self._system.listStatus(self._child(inside))
-        names = [entry.getPath().getName() for entry in entries]
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def is_unused(self) -> bool:
+        """Whether there is nothing at this path, or an empty folder."""
+        return not (self._system.exists(self._own_path) and self._system.listStatus(self._own_path))
 
-    def last_number(self, pattern: str) -> int:
-        """The highest number that fills in ``pattern``, if files are numbered 1, 2, 3, ...; else 0.
+    def read_note(self, name: str) -> dict[str, Any]:
+        """What ``write_note`` wrote; empty if it never did, or was stopped half way."""
+        if self.has(name):
+            with closing(self._system.open(self._child(name))) as stream, suppress(ValueError):
+                return json.loads(bytes(stream.readAllBytes()))
+        return {}
 
-        It is found by bisection, which stays quick where a listing would grow with every file.
-        """
-
-        def is_unused(number: int) -> bool:
-            return not self.has(pattern.format(number))
-
-        beyond = 1
-        while not is_unused(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_unused)
-
-    def is_file(self) -> bool:
-        """Whether this path is a single file."""
-        return self._system.isFile(self._to_path(self.path))
-
-    def size(self) -> int:
-        """The bytes in all files at or under this path."""
-        return self._system.getContentSummary(self._to_path(self.path)).getLength()
-
-    def read_json(self, name: str) -> Any:
-        """The content of a file that ``create_json`` wrote."""
-        with closing(self._system.open(self._child(name))) as stream:
-            return json.loads(bytes(stream.readAllBytes()))
-
-    def create_json(self, name: str, content: Any) -> None:
-        """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._child(f"_draft-{uuid4().hex}")
-        with closing(self._system.create(draft, False)) as stream:
+    def write_note(self, name: str, /, **content: Any) -> None:
+        """Write a small JSON file, in place of any earlier one."""
+        with closing(self._system.create(self._child(name))) as stream:
             stream.write(json.dumps(content).encode())
-        if self.has(name) or not self._system.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
     def _child(self, name: str) -> Any:
         return self._to_path(f"{self.path}/{name}")
 
 
-class TemporaryFolder(Folder):
-    """A new, uniquely named folder that lasts until ``close`` or the end of the application."""
+class OwnFolder(Folder):
+    """A new, uniquely named folder, which is the only kind that the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent.rstrip('/')}/starassay-{uuid4().hex}")
-        self._own_path = self._to_path(self.path)
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "starassay") -> None:
+        self.name = f"{prefix}-{uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self._system.mkdirs(self._own_path)
-        self._system.deleteOnExit(self._own_path)
 
     def close(self) -> None:
         """Remove the folder that this object made."""
@@ -89,6 +63,14 @@ class TemporaryFolder(Folder):
         self._system.cancelDeleteOnExit(self._own_path)
 
 
+class TemporaryFolder(OwnFolder):
+    """An ``OwnFolder`` that lasts at most until the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, parent)
+        self._system.deleteOnExit(self._own_path)
+
+
 def format_of(path: str) -> str:
     """``json`` for a file, folder or pattern named like JSON lines; otherwise ``parquet``."""
     return "json" if path.rstrip("/").endswith((".json", ".json.gz")) else "parquet"

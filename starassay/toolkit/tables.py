@@ -1,26 +1,25 @@
-"""Result tables that change all at once.
+"""Result tables: plain folders, written with Spark's overwrite modes and open to any reader.
 
-Overwriting a folder in place loses data when a job stops half way, and cannot upsert into the
-table it reads. So every write goes to a new ``commit=...`` folder with Spark's ordinary writer,
-and then one small file in ``_commits`` names the paths that now make up the table. Readers see
-the old table or the new one, never a mix, and no stored file is ever changed or removed.
+A note beside the folder, ``_<name>.json``, holds the schema and says that the last write was
+finished. A folder that has content but never had a note is not a result and is never overwritten.
 A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
-from contextlib import nullcontext
-from pathlib import PurePosixPath
+import posixpath
+from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
-from urllib.parse import unquote
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starassay.toolkit.files import Folder, one_task_per_core
+from starassay.settings import TABLE_BUCKETS
+from starassay.toolkit.files import Folder, OwnFolder, one_task_per_core
+from starassay.toolkit.scratch import materialize
 from starassay.toolkit.skew import lookup_join
 
 _FORMAT_OPTIONS = {
@@ -38,151 +37,144 @@ _FORMAT_OPTIONS = {
 _READ_OPTIONS = _FORMAT_OPTIONS | {"csv": _FORMAT_OPTIONS["csv"] | {"nullValue": "\0"}}
 FORMATS = tuple(_FORMAT_OPTIONS)
 
-_FOLDER_PREFIX = "commit="
-_SMALL_TABLE_BYTES = 2**21
+_BUCKET = "bucket"
+_POINTER = "_staged.json"
 
 _log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
 class Table:
-    """A stored table that can be replaced, appended to and merged into.
+    """A stored table that can be replaced and, if it has partitions, merged into.
 
-    Args:
-        partition_by: Column whose values each get a folder, so that filters on it skip files.
-        cluster_by: Column whose equal values are written together, so that a merge on it
-            rewrites few files. A value with very many rows is still split over several tasks.
+    Attributes:
+        partition_by: A date column, never null, whose values each get a partition.
+        bucket_by: Or a key, whose hash picks the partition ``bucket``. Such rows are written from
+            the tasks that produce them, without a shuffle.
         fmt: ``parquet``, ``json`` or ``csv``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        *,
-        partition_by: str | None = None,
-        cluster_by: str | None = None,
-        fmt: str = "parquet",
-    ) -> None:
-        if fmt not in FORMATS:
-            raise ValueError(f"unknown format {fmt!r}; choose from {', '.join(FORMATS)}")
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._partition_by = partition_by
-        self._cluster_by = partition_by or cluster_by
-        self._format = fmt
-        self._folder = Folder(spark, self.path)
-        self._commits = Folder(spark, f"{self.path}/_commits")
+    spark: SparkSession
+    path: str
+    partition_by: str | None = None
+    bucket_by: str | None = None
+    fmt: str = "parquet"
 
-    def exists(self) -> bool:
-        """Whether any write has been completed."""
-        return self._commits.has("1.json")
-
-    def version(self) -> int:
-        """The number of completed writes."""
-        return self._commits.last_number("{}.json")
-
-    def tag(self) -> str | None:
-        """The tag of the last write, by which a restarted job recognises work it has done."""
-        return self._commit()["tag"] if self.exists() else None
-
-    def locations(self) -> list[str]:
-        """The folders and files that hold the current rows, for readers other than Spark."""
-        return [f"{self.path}/{part}" for part in self._commit()["parts"]]
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or those of ``version``. Later writes don't change the frame."""
-        commit = self._commit(version)
-        return self._load(commit["parts"], StructType.fromJson(commit["schema"]))
+    def __post_init__(self) -> None:
+        if self.fmt not in FORMATS:
+            raise ValueError(f"unknown format {self.fmt!r}; choose from {', '.join(FORMATS)}")
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> Table:
+    def exists(self) -> bool:
+        """Whether the table has been written, and to the end."""
+        return bool(self._parent.read_note(self._note))
+
+    def read(self) -> DataFrame:
+        """The current rows. The frame is valid until the table is next written."""
+        rows = self._stored()
+        if staged := self._folder.read_note(_POINTER):
+            untouched = rows.where(~_among(staged["column"], staged["touched"]))
+            rows = untouched.unionByName(self._staged_rows(staged))
+        return rows.select(*self._layout()["columns"])
+
+    def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the whole table."""
-        return self._write(rows, [], tag)
-
-    def append(self, rows: DataFrame, tag: str | None = None) -> Table:
-        """Add ``rows``, unless the last write already carries ``tag``."""
-        if not self.exists():
-            return self.replace(rows, tag)
-        latest = self._commit()
-        if tag is not None and tag == latest["tag"]:
-            return self
-        return self._write(rows, latest["parts"], tag)
+        if not (self._parent.has(self._note) or self._folder.is_unused()):
+            raise FileExistsError(f"{self.path} holds something other than a result table")
+        buckets = TABLE_BUCKETS.of(self.spark)
+        placed = self._placed(rows, buckets)
+        self._parent.write_note(self._note)
+        self._save(placed, "static")
+        layout = {"schema": placed.schema.jsonValue(), "columns": rows.columns, "buckets": buckets}
+        self._parent.write_note(self._note, **layout)
+        return self
 
-    def merge(self, rows: DataFrame, replacing: DataFrame, tag: str | None = None) -> Table:
+    def merge(self, rows: DataFrame, replacing: DataFrame) -> Table:
         """Drop the stored rows whose key occurs in ``replacing`` and add ``rows``.
 
-        The columns of ``replacing`` are the key. Only files that hold a dropped row are rewritten,
-        unless the table is so small that finding them would cost more than rewriting it.
+        The columns of ``replacing`` are the key. The new content of the affected partitions is
+        staged, a pointer is set to it, and then it overwrites them. Until that is done ``read``
+        follows the pointer, so a stop leaves the old table or the new one, never a mix.
         """
+        if self._column is None:
+            raise ValueError("only a table with partition_by or bucket_by can be merged into")
         if not self.exists():
-            return self.replace(rows, tag)
-        schema = StructType.fromJson(self._commit()["schema"])
-        touched = self._parts_holding(replacing)
-        if touched:
-            stored = self._load(touched, schema)
-            rows = lookup_join(stored, replacing, replacing.columns, "left_anti").unionByName(rows)
-        return self._write(rows.select(*schema.names), self._parts_without(touched), tag)
-
-    def compact(self) -> Table:
-        """Rewrite the rows that many appends or merges have scattered into one new folder."""
-        return self.replace(self.read(), self.tag())
-
-    def superseded(self) -> list[str]:
-        """The folders that hold no current row, which a retention job may clear between runs."""
-        in_use = {part.partition("/")[0] for part in self._commit()["parts"]}
-        written = [name for name in self._folder.names() if name.startswith(_FOLDER_PREFIX)]
-        return [f"{self.path}/{name}" for name in written if name not in in_use]
-
-    def _parts_holding(self, keys: DataFrame) -> set[str]:
-        """The parts to rewrite in order to drop the rows with these keys."""
-        parts = self._commit()["parts"]
-        is_one_folder = len(parts) == 1 and not self._partition_by
-        if is_one_folder and Folder(self.spark, *self.locations()).size() < _SMALL_TABLE_BYTES:
-            return set(parts)
-        placed = self.read().selectExpr(*keys.columns, "_metadata.file_path")
-        hits = lookup_join(placed, keys, keys.columns, "left_semi").select("file_path").distinct()
-        return {_part_of(file) for (file,) in hits.collect()}
-
-    def _parts_without(self, gone: Collection[str]) -> list[str]:
-        """The current parts minus some. Only the folders that hold those are listed."""
-        holding = {str(folder) for part in gone for folder in PurePosixPath(part).parents}
-        pending, kept = self._commit()["parts"], []
-        while pending:
-            part = pending.pop()
-            if part in holding:
-                pending += [f"{part}/{name}" for name in self._folder.names(part)]
-            elif part not in gone:
-                kept.append(part)
-        return sorted(kept)
-
-    def _write(self, rows: DataFrame, kept: Sequence[str], tag: str | None) -> Table:
-        version = self.version() + 1
-        folder = f"{_FOLDER_PREFIX}{version:06d}-{uuid4().hex[:8]}"
-        if self._cluster_by:
-            rows = rows.hint("rebalance", self._cluster_by)
-        writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
-        with one_task_per_core(self.spark) if self._partition_by else nullcontext():
-            writer.save(f"{self.path}/{folder}", partitionBy=self._partition_by)
-        commit = {"schema": rows.schema.jsonValue(), "parts": [*kept, folder], "tag": tag}
-        self._commits.create_json(f"{version}.json", commit)
-        _log.info("wrote version %d of %s", version, self.path)
+            return self.replace(rows)
+        self._apply_staged()
+        stored, buckets, key = self._stored(), self._layout()["buckets"], replacing.columns
+        news = materialize(self._placed(rows, buckets))
+        if (self.bucket_by or self.partition_by) in key:
+            dropped = self._placed(replacing, buckets)
+        else:
+            dropped = lookup_join(stored, replacing, key, "left_semi")
+        touched = self._partitions(dropped.select(self._column).union(news.select(self._column)))
+        kept = lookup_join(stored.where(_among(self._column, touched)), replacing, key, "left_anti")
+
+        staging = OwnFolder(self.spark, self.path, "_staged")
+        kept.unionByName(news).write.parquet(f"{staging.path}/rows")
+        self._folder.write_note(_POINTER, folder=staging.name, column=self._column, touched=touched)
+        self._apply_staged()
+        staging.close()
         return self
 
-    def _load(self, parts: Collection[str], schema: StructType) -> DataFrame:
+    def _apply_staged(self) -> None:
+        if staged := self._folder.read_note(_POINTER):
+            rows = self._staged_rows(staged)
+            self._save(rows, "dynamic")
+            # A dynamic overwrite passes over the partitions for which it has no rows.
+            for emptied in set(staged["touched"]) - set(self._partitions(rows)):
+                nothing = rows.drop(self._column).limit(0)
+                nothing.write.save(f"{self.path}/{self._column}={emptied}", self.fmt, "overwrite")
+            self._folder.write_note(_POINTER)
+
+    def _save(self, rows: DataFrame, overwriting: str) -> None:
+        if self.partition_by:
+            rows = rows.hint("rebalance", self.partition_by)
+        writer = rows.write.options(partitionOverwriteMode=overwriting, **_FORMAT_OPTIONS[self.fmt])
+        with one_task_per_core(self.spark):
+            writer.save(self.path, self.fmt, "overwrite", self._column)
+        _log.info("wrote %s", self.path)
+
+    def _stored(self) -> DataFrame:
         with one_task_per_core(self.spark):
-            rows = self.spark.read.load(
-                [f"{self.path}/{part}" for part in parts],
-                format=self._format,
-                schema=schema,
-                basePath=self.path,
-                **_READ_OPTIONS[self._format],
-            )
-        return rows.select(*schema.names)
-
-    def _commit(self, version: int | None = None) -> dict[str, Any]:
-        version = version or self.version()
-        if not version:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self._commits.read_json(f"{version}.json")
+            reader = self.spark.read.options(**_READ_OPTIONS[self.fmt])
+            return reader.load(self.path, self.fmt, self._schema())
+
+    def _staged_rows(self, staged: dict[str, Any]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema())
+        return reader.parquet(f"{self.path}/{staged['folder']}/rows")
+
+    def _partitions(self, rows: DataFrame) -> list[str]:
+        """The partitions that rows fall into, of which there is at most one per date or bucket."""
+        return sorted(str(value) for (value,) in rows.select(self._column).distinct().collect())
+
+    def _placed(self, rows: DataFrame, buckets: int) -> DataFrame:
+        if self.bucket_by is None:
+            return rows
+        return rows.withColumn(_BUCKET, F.expr(f"int(pmod(xxhash64({self.bucket_by}), {buckets}))"))
+
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._layout()["schema"])
+
+    def _layout(self) -> dict[str, Any]:
+        if layout := self._parent.read_note(self._note):
+            return layout
+        raise FileNotFoundError(f"no table has been written to {self.path}")
+
+    @property
+    def _column(self) -> str | None:
+        return _BUCKET if self.bucket_by else self.partition_by
+
+    @property
+    def _note(self) -> str:
+        return f"_{posixpath.basename(self._folder.path)}.json"
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    @cached_property
+    def _parent(self) -> Folder:
+        return Folder(self.spark, f"{self._folder.path}/..")
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -190,6 +182,6 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return Table(rows.sparkSession, path).replace(rows).read()
 
 
-def _part_of(file_uri: str) -> str:
-    """A data file's path inside its table."""
-    return unquote(file_uri[file_uri.rindex(f"/{_FOLDER_PREFIX}") + 1 :])
+def _among(column: str, partitions: list[str]) -> Column:
+    listed = ", ".join(f"'{value}'" for value in partitions)
+    return F.expr(f"string({column}) IN ({listed})" if partitions else "false")

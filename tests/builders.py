@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
 from itertools import count
@@ -13,7 +13,7 @@ from unittest.mock import patch
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -124,23 +124,30 @@ def events_frame(spark: SparkSession, events: Iterable[dict]) -> DataFrame:
 
 
 @contextmanager
-def stopping_at(marker: str, after: bool = False) -> Iterator[None]:
-    """Expect the block to stop, as in a crash, just before or ``after`` it creates a marker file.
+def stopping_at(ending: str, after: bool = False) -> Iterator[None]:
+    """Expect the block to stop, as in a crash, just before or ``after`` it writes to a path.
 
-    ``marker`` is the end of the file's path, such as ``scores/_commits/1.json``. The data that the
-    marker publishes is already on disk by then.
+    ``ending`` is the end of the path of a folder that Spark writes or of a note.
     """
-    create = Folder.create_json
 
-    def create_or_stop(folder: Folder, name: str, content: object) -> None:
-        stops = f"{folder.path}/{name}".endswith(f"/{marker}")
-        if after or not stops:
-            create(folder, name, content)
-        if stops:
-            raise RuntimeError("stopped for the test")
+    def stopping(write: Callable, path_of: Callable[..., str]) -> Callable:
+        def write_or_stop(owner: object, name: str, /, *values: object, **options: object) -> None:
+            stops = path_of(owner, name).endswith(f"/{ending}")
+            if after or not stops:
+                write(owner, name, *values, **options)
+            if stops:
+                raise RuntimeError("stopped for the test")
 
+        return write_or_stop
+
+    writers = {
+        name: stopping(getattr(DataFrameWriter, name), lambda _, path: path)
+        for name in ("save", "parquet")
+    }
+    note_writer = stopping(Folder.write_note, lambda folder, name: f"{folder.path}/{name}")
     with (
-        patch.object(Folder, "create_json", create_or_stop),
+        patch.multiple(DataFrameWriter, **writers),
+        patch.object(Folder, "write_note", note_writer),
         pytest.raises(Exception, match="stopped for the test"),
     ):
         yield

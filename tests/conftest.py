@@ -15,6 +15,7 @@ from tests.messy import messy_tables
 
 _SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.starassay.statePartitions": "2",
     # A zone with daylight saving, so that any dependence on the session zone shows.
     "spark.sql.session.timeZone": "America/Los_Angeles",
     "spark.driver.memory": "6g",
@@ -35,7 +36,9 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """The mid-sized sample tables."""
+    """The mid-sized sample tables. The tests that need them are skipped if no folder is named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -62,3 +62,8 @@ def test_mistakes_are_reported_before_spark_starts(mistake):
     with patch("starassay.cli.build_session") as build, pytest.raises(SystemExit):
         main(["actor_labels", "--data", "unread", *mistake])
     build.assert_not_called()
+
+
+def test_rescoring_needs_a_repository():
+    with pytest.raises(SystemExit):
+        main(["rescore_single_target", "--data", "unread"])

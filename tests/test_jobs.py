@@ -48,7 +48,7 @@ def stored(spark, output):
 
 def test_the_detector_exposes_its_staging_relations_as_views(spark, messy_dir, options):
     scores.run_activity_detector(spark, messy_dir, options)
-    for view in ("actor_similarity", "suspicious_repos"):
+    for view in ("actor_similarity", "suspicious_repos", "repo_members"):
         assert_matches_sql(view, spark.table(view), messy_dir)
     assert spark.table("repo_clusters").count() > spark.table("suspicious_repos").count()
 
@@ -91,7 +91,7 @@ def test_a_stopped_refresh_resumes_and_rescoring_is_limited(spark, tmp_path, opt
         archive_lines=lines_of(delivery),
         targets=TARGETS,
     )
-    with stopping_at("scores/_commits/2.json"):
+    with stopping_at("scores/_staged.json"):
         scores.refresh_scores_after_delivery(spark, data, options)
     result = scores.refresh_scores_after_delivery(spark, data, options)
     assert_matches_sql("refresh_scores_after_delivery", result, data)
@@ -102,15 +102,52 @@ def test_a_stopped_refresh_resumes_and_rescoring_is_limited(spark, tmp_path, opt
 
 
 def test_the_combined_job_resumes_without_redoing_stages(spark, messy_dir, options, stored):
-    with stopping_at("activity_scores/_commits/1.json"):
+    with stopping_at("scores", after=True):
         scores.run_all_detectors(spark, messy_dir, options)
+    finished = ("cohort", "actions", "actors", "repo_labels", "classified_stargazers")
+    files = {stage: set(stored(stage).read().inputFiles()) for stage in finished}
     card = scores.run_all_detectors(spark, messy_dir, options)
     assert_matches_sql("run_all_detectors", card, messy_dir)
-    stages = ("cohort", "actor_labels", "activity_scores", "classified_stargazers", "scorecard")
-    for stage in stages:
-        assert stored(stage).version() == 1
-        notes = json.loads(Path(options.output, f"_runs/detectors/1/{stage}.json").read_text())
-        assert notes["row_count"] == stored(stage).read().count()
+    assert files == {stage: set(stored(stage).read().inputFiles()) for stage in finished}
+    for stage in (*finished, "scores", "scorecard"):
+        (marker,) = Path(options.output).glob(f"_runs/detectors/*/{stage}.json")
+        assert json.loads(marker.read_text())["row_count"] == stored(stage).read().count() > 0
+    assert_matches_sql("cohort_actions", stored("actions").read(), messy_dir)
+    assert_matches_sql("actor_summary", stored("actors").read(), messy_dir)
+    assert_matches_sql("suspicious_repos", spark.table("suspicious_repos"), messy_dir)
+
+
+def test_all_jobs_keep_one_set_of_result_tables_in_step(spark, tmp_path, options):
+    def members() -> dict[str, int]:
+        plain = {name: spark.read.parquet(f"{options.output}/{name}") for name in FULL_RESULTS}
+        totals = sorted(
+            plain["scores"].select("target_repo", "total_users_starring_repo").collect()
+        )
+        for rows in (plain["actors"], plain["actions"].where("is_target_repo")):
+            assert sorted(rows.groupBy("target_repo").count().collect()) == totals
+        return dict(totals)
+
+    data = write_inputs(
+        tmp_path / "all",
+        archive_events=RING_ONE + RING_TWO,
+        archive_lines=lines_of(stars_of("v", ["t/two"])),
+        targets=TARGETS,
+    )
+    scores.run_all_detectors(spark, data, options)
+    assert members() == {"t/one": 4, "t/two": 4}
+    fewer = write_inputs(tmp_path / "fewer", archive_events=stars_of("a", ["t/one"]))
+    scores.rescore_single_target(spark, fewer, replace(options, repo="t/one"))
+    assert members() == {"t/one": 1, "t/two": 4}
+    scores.refresh_scores_after_delivery(spark, data, options)
+    assert members() == {"t/one": 1, "t/two": 5}
+    assert Path(options.output, f"archive/day={MARCH.date()}").is_dir()
+
+
+def test_a_second_report_leaves_one_copy_for_any_reader(spark, messy_dir, options):
+    for _ in range(2):
+        profiles.publish_star_report(spark, messy_dir, options)
+    report = spark.read.parquet(f"{options.output}/star_report/parquet")
+    assert_matches_sql("publish_star_report", report, messy_dir)
 
 
 def test_only_a_stopped_run_with_the_same_settings_is_resumed(spark, output):
@@ -139,7 +176,7 @@ def test_the_backfill_skips_finished_months_and_can_redo_one(spark, tmp_path, op
     data = write_inputs(tmp_path / "old", archive_events=RING_ONE + RING_TWO, targets=TARGETS)
     inputs = Inputs(spark, data)
     arguments = (inputs.path("archive_events"), inputs.targets(), options.output)
-    with stopping_at("monthly_scores/_commits/2.json"):
+    with stopping_at("monthly_scores/_staged.json"):
         backfill_monthly_scores(spark, *arguments, months_per_pass=1)
     march_files = set(stored("monthly_scores").read().inputFiles())
     series = scores.monthly_activity_scores(spark, data, options)
@@ -150,6 +187,18 @@ def test_the_backfill_skips_finished_months_and_can_redo_one(spark, tmp_path, op
     assert [row.month for row in series.collect()] == [date(2023, 4, 1)]
 
 
+def test_a_new_target_and_a_correction_of_equal_size_reach_the_series(spark, tmp_path, options):
+    def totals(events: list[dict], targets: list[dict]) -> dict[str, int]:
+        data = write_inputs(tmp_path / "data", archive_events=events, targets=targets)
+        series = scores.monthly_activity_scores(spark, data, options)
+        return {row.target_repo: row.total_users_starring_repo for row in series.collect()}
+
+    assert totals(RING_ONE + RING_TWO, TARGETS[:1]) == {"t/one": 4}
+    corrected = [RING_ONE[0] | {"type": "ForkEvent"}, *RING_ONE[1:]]
+    assert totals(corrected + RING_TWO, TARGETS) == {"t/one": 3, "t/two": 4}
+    assert totals(RING_TWO, TARGETS) == {"t/two": 4}
+
+
 def test_scan_results_are_upserted_by_request(spark, tmp_path, options, stored):
     def answer(name: str, requests: dict[int, str]) -> dict[int, str]:
         rows = [{"request_id": key, "target_repo": repo} for key, repo in requests.items()]
@@ -170,12 +219,14 @@ def test_scan_results_are_upserted_by_request(spark, tmp_path, options, stored):
         (crawls.upsert_user_profiles, "user_profiles"),
     ],
 )
-def test_an_upsert_survives_a_stop_and_a_rerun(spark, messy_dir, options, stored, job, table):
-    with stopping_at(f"{table}/_commits/2.json"):
+@pytest.mark.parametrize("after", [False, True], ids=["before the pointer", "after it"])
+def test_an_upsert_survives_a_stop_and_a_rerun(
+    spark, messy_dir, options, stored, job, table, after
+):
+    with stopping_at(f"{table}/_staged.json", after=after):
         job(spark, messy_dir, options)
-    assert stored(table).version() == 1
     assert_matches_sql(job.__name__, job(spark, messy_dir, options), messy_dir)
-    merged = stored(table).read()
+    merged = rows_of(stored(table).read())
     job(spark, messy_dir, options)
     assert_same_rows(stored(table).read(), merged)
 
@@ -218,8 +269,7 @@ def test_unreadable_responses_are_quarantined(spark, tmp_path, options, stored):
 
 def test_the_work_list_is_stored_oldest_star_first(spark, sample_dir, options, stored):
     crawls.pending_profile_lookups(spark, sample_dir, options)
-    (folder,) = stored("pending_lookups").locations()
-    dates = pq.read_table(folder)["first_starred"].to_pylist()
+    dates = pq.read_table(stored("pending_lookups").path)["first_starred"].to_pylist()
     assert len(set(dates)) > 1
     assert dates == sorted(dates)
 
@@ -233,7 +283,8 @@ def test_more_rule_sets_than_fit_one_pass(spark, messy_dir):
 def test_ingestion_accounts_for_every_line_and_adds_no_copies(spark, messy_dir, options, stored):
     archive.ingest_archive_lines(spark, messy_dir, options)
     events = archive.ingest_archive_lines(spark, messy_dir, options)
-    shards, refused = stored("delivered_events").read(), stored("quarantined_lines").read()
+    shards = spark.read.parquet(stored("delivered_events").path)
+    refused = stored("quarantined_lines").read()
     assert_same_rows(shards.select("id", "day"), events.select("id", "day"))
     line_ids = Inputs(spark, messy_dir).table("archive_lines").select("line_id")
     assert_same_rows(events.select("line_id").union(refused.select("line_id")), line_ids)

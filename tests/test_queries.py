@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -29,11 +30,13 @@ def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     yield {
         (query, data): pool.submit(compare, query, request.getfixturevalue(data))
         for query, data in selected
+        if data != "sample_dir" or "TEST_DATA_DIR" in os.environ
     }
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", WITH_SQL)
 @pytest.mark.parametrize("data", ["messy_dir", "empty_dir", "sample_dir"])
-def test_query_matches_its_sql(comparisons, query, data):
+def test_query_matches_its_sql(request, comparisons, query, data):
+    request.getfixturevalue(data)
     comparisons[query, data].result()

@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from starassay import label_from_activity
 from starassay.graph.lockstep import lockstep_pairs
-from starassay.operators.repos import repo_pairs
-from starassay.queries import activity
-from starassay.queries.options import Run
+from starassay.jobs.activity import result_table
+from starassay.operators.cohorts import cohort_actions, starring_actors
+from starassay.plans.variants import scan_scores
+from starassay.queries.catalog import QUERIES
+from starassay.queries.options import Options
 from starassay.toolkit.ordering import GroupOrder
-from starassay.toolkit.scratch import materialize
 from starassay.toolkit.set_joins import similar_sets
 from starassay.toolkit.skew import first_per_group, salted_join, with_group_totals
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -49,6 +50,41 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def plans_of(query: str, spark: SparkSession, data_dir: str, **options: str) -> list[str]:
+    """The operators, in detail, of everything that a query writes and of its result."""
+    plans = []
+
+    def recording(write):
+        def record(writer: DataFrameWriter, *arguments: object) -> None:
+            plans.append(plan_of(writer._df, "formatted"))
+            write(writer, *arguments)
+
+        return record
+
+    writers = {name: recording(getattr(DataFrameWriter, name)) for name in ("parquet", "save")}
+    with patch.multiple(DataFrameWriter, **writers):
+        plans.append(plan_of(QUERIES[query](spark, data_dir, Options(**options)), "formatted"))
+    return "\n".join(plans).split("\n\n")
+
+
+def events_with_a_hot_account(spark: SparkSession) -> DataFrame:
+    """One account has a third of the events and stars all hundred repositories."""
+    return spark.range(30_000, numPartitions=4).selectExpr(
+        "string(id) AS id",
+        "'WatchEvent' AS type",
+        "IF(id % 3 = 0, 'hot', string(id)) AS actor",
+        "string(IF(id % 3 = 1, 0, id % 100)) AS repo",
+        *[f"'' AS {name}" for name in ("org", "avatar_url", "payload")],
+        "TIMESTAMP_NTZ '2023-03-01 00:00:00' + make_dt_interval(0, 0, 0, id) AS created_at",
+        "DATE '2023-03-01' AS day",
+    )
+
+
+def largest_share(rows: DataFrame, task: str = "spark_partition_id()") -> float:
+    sizes = [n for _, n in rows.selectExpr(f"{task} AS task").groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def test_a_hot_key_is_split_even_between_two_aggregations(skewed):
     joined = with_group_totals(skewed, ["key"], n="count(*)")
     totals = joined.groupBy("key", "n").max("value")
@@ -108,26 +144,63 @@ def test_a_ring_of_identical_accounts_counts_in_full_although_it_is_paired_once(
     assert shared.groupBy("shared_actors").count().collect() == [(4_000, 2 * 5_050)]
 
 
-@pytest.mark.parametrize("max_width", [0, 9])
-def test_wide_repositories_are_probed_with_the_same_result(spark, messy_dir, max_width):
-    result = Run(spark, messy_dir).evidence()
-    pairs = repo_pairs(result.shared_members, materialize(result.repo_activity), max_width)
-    assert_matches_sql("repo_pairs", pairs, messy_dir)
+def test_an_account_that_stars_every_target_is_written_by_many_tasks(cluster, output):
+    events = events_with_a_hot_account(cluster)
+    actions = cohort_actions(events, starring_actors(events))
+    stored = result_table(cluster, output, "actions").replace(actions).read()
+    assert stored.count() == 10_000 * 100 + 20_000
+    assert largest_share(stored, "left(_metadata.file_name, 10)") < 1 / 4
 
 
-def test_labels_scan_the_archive_twice_and_stay_in_the_jvm(cluster, messy_dir):
-    plans = []
-    write = DataFrameWriter.parquet
+def test_a_repository_or_account_with_many_ranges_is_shared_out(cluster):
+    scans = cluster.range(100).selectExpr(
+        "DATE '2023-03-01' - int(id) AS first_day",
+        "DATE '2023-03-01' AS last_day",
+        "'0' AS target_repo",
+    )
+    shares = []
+
+    def measured(*arguments: object) -> DataFrame:
+        shares.append(largest_share(joined := salted_join(*arguments)))
+        return joined
+
+    with patch("starassay.plans.variants.salted_join", measured):
+        scan_scores(events_with_a_hot_account(cluster), scans)
+    assert len(shares) == 2 and max(shares) < 1 / 4
+
 
-    def record(writer: DataFrameWriter, path: str) -> None:
-        plans.append(plan_of(writer._df, "formatted"))
-        write(writer, path)
+@pytest.mark.parametrize(
+    "query",
+    [
+        *("actor_activity", "actor_similarity", "actor_summary", "actor_pairs"),
+        *("repo_activity", "repo_pairs", "repo_clusters", "repo_labels"),
+    ],
+)
+def test_evidence_takes_two_scans_and_shuffles_no_payload(cluster, messy_dir, query):
+    steps = plans_of(query, cluster, messy_dir)
+    exchanges = [step for step in steps if re.match(r"\s*\(\d+\) Exchange", step)]
+    assert exchanges and not any("payload" in step for step in exchanges)
+    assert not any(re.search("Cartesian|NestedLoop|Python", step) for step in steps)
+    assert sum("archive_events" in step for step in steps) == 2
 
-    with patch.object(DataFrameWriter, "parquet", record):
-        plans.append(plan_of(activity.suspicious_overlap(cluster, messy_dir), "formatted"))
-    text = "\n".join(plans)
-    assert not re.search("Cartesian|NestedLoop|Broadcast|Python|SinglePartition", text)
-    stars, actions = [scan for scan in text.split("\n\n") if "archive_events" in scan]
+
+def test_a_large_scan_is_filtered_by_the_cohort_before_payloads_are_parsed(cluster, messy_dir):
+    large = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    cluster.conf.set(large, "0")
+    steps = plans_of("actor_activity", cluster, messy_dir)
+    scan = next(place for place, step in enumerate(steps) if "payload" in step)
+    assert "archive_events" in steps[scan] and "might_contain" in steps[scan + 1]
+
+
+def test_a_single_target_is_pushed_to_the_scan(cluster, messy_dir):
+    steps = plans_of("rescore_single_target", cluster, messy_dir, repo="t/t")
+    assert "EqualTo(repo.name,t/t)" in next(step for step in steps if "archive_events" in step)
+
+
+def test_labels_scan_the_archive_twice_and_stay_in_the_jvm(cluster, messy_dir):
+    steps = plans_of("suspicious_overlap", cluster, messy_dir)
+    assert not re.search("Cartesian|NestedLoop|Broadcast|Python|SinglePartition", "".join(steps))
+    stars, actions = [scan for scan in steps if "archive_events" in scan]
     assert "EqualTo(type,WatchEvent)" in stars
     for scan in (stars, actions):
         assert "GreaterThanOrEqual(day,2023-01-01)" in scan

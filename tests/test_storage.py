@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import unquote, urlparse
@@ -14,10 +15,12 @@ from starassay.toolkit.tables import FORMATS
 from tests.builders import frame, stopping_at
 
 SCHEMA = "key int, part string"
+DAILY = "key int, day date"
+DAY1, DAY2, DAY3, DAY4 = (date(2023, 3, day) for day in range(1, 5))
 
 
-def content(table: Table, version: int | None = None) -> list[tuple]:
-    return sorted(table.read(version).collect())
+def content(table: Table) -> list[tuple]:
+    return sorted(table.read().collect())
 
 
 def local_files(rows) -> list[Path]:
@@ -25,73 +28,75 @@ def local_files(rows) -> list[Path]:
 
 
 @pytest.mark.parametrize("fmt", FORMATS)
-def test_replace_keeps_awkward_text_and_older_versions(spark, output, fmt):
+def test_replace_keeps_awkward_text_and_nothing_of_the_old_rows(spark, output, fmt):
     rows = [(1, ' a,"b"\nc '), (2, "")]
     table = Table(spark, output, fmt=fmt)
     table.replace(frame(spark, [(0, "old")], SCHEMA)).replace(frame(spark, rows, SCHEMA))
     assert content(table) == rows
-    assert content(table, version=1) == [(0, "old")]
+    assert set(Path(output).rglob("part-*")) == set(local_files(table.read()))
 
 
-def test_an_unwritten_table_says_so(spark, output):
-    table = Table(spark, output)
-    assert (table.exists(), table.version(), table.tag()) == (False, 0, None)
+def test_an_unwritten_or_half_written_table_says_so(spark, output):
+    table, rows = Table(spark, output), frame(spark, [(1, "a")], SCHEMA)
+    assert not table.exists()
+    table.replace(rows)
+    with stopping_at("the output", after=True):
+        table.replace(rows)
+    assert not table.exists()
     with pytest.raises(FileNotFoundError):
         table.read()
+    assert content(table.replace(rows)) == [(1, "a")]
 
 
-def test_merge_rewrites_only_the_files_it_must(spark, output):
-    table = Table(spark, output, partition_by="part")
-    table.replace(frame(spark, [(1, "a/b"), (1, "c"), (2, "c"), (3, "100%")], SCHEMA))
+def test_a_folder_that_holds_something_else_is_never_overwritten(spark, tmp_path):
+    (precious := tmp_path / "thesis.txt").write_text("made up")
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path)).replace(spark.range(1))
+    assert precious.exists()
+
+
+def test_merge_rewrites_only_the_days_it_must_and_leaves_one_copy(spark, output):
+    table = Table(spark, output, partition_by="day")
+    table.replace(frame(spark, [(1, DAY1), (1, DAY2), (2, DAY2), (3, DAY3)], DAILY))
     before = set(table.read().inputFiles())
-    table.merge(frame(spark, [(1, "new")], SCHEMA), replacing=frame(spark, [(1,)], "key int"))
-    assert content(table) == [(1, "new"), (2, "c"), (3, "100%")]
+    for _ in range(2):
+        table.merge(frame(spark, [(1, DAY4)], DAILY), replacing=frame(spark, [(1,)], "key int"))
+    expected = [(1, DAY4), (2, DAY2), (3, DAY3)]
+    assert content(table) == sorted(spark.read.parquet(output).collect()) == expected
     (kept,) = before & set(table.read().inputFiles())
-    assert "part=100" in kept
+    assert f"day={DAY3}" in kept
+    assert not list(Path(output).glob("_staged-*"))
 
 
-def test_merge_into_a_large_unpartitioned_table_keeps_its_other_files(spark, output):
-    rows = spark.range(400_000, numPartitions=4).selectExpr("id", "xxhash64(id) AS value")
-    table = Table(spark, output).replace(rows)
+def test_merge_by_key_keeps_the_other_buckets(spark, output):
+    rows = spark.range(400_000, numPartitions=1).selectExpr("id", "xxhash64(id) AS value")
+    table = Table(spark, output, bucket_by="id").replace(rows)
     before = set(table.read().inputFiles())
-    table.merge(rows.where("id = 0"), replacing=spark.range(10))
-    assert table.read().count() == 400_000 - 9
-    assert len(before & set(table.read().inputFiles())) == 3
+    table.merge(rows.limit(0), replacing=spark.range(1))
+    assert (table.read().columns, table.read().count()) == (rows.columns, 400_000 - 1)
+    assert len(before - set(table.read().inputFiles())) == 1 < len(before)
 
 
 def test_a_table_can_be_emptied_and_filled_again(spark, output):
-    table = Table(spark, output, partition_by="part")
-    rows, key = frame(spark, [(1, "a")], SCHEMA), frame(spark, [(1,)], "key int")
+    table = Table(spark, output, partition_by="day")
+    rows, key = frame(spark, [(1, DAY1)], DAILY), frame(spark, [(1,)], "key int")
     assert content(table.replace(rows).merge(rows.limit(0), replacing=key)) == []
-    assert content(table.merge(rows, replacing=key)) == [(1, "a")]
-
-
-def test_an_append_that_comes_again_is_skipped(spark, output):
-    table = Table(spark, output)
-    for key in (1, 2, 2, 3, 4, 5, 5):
-        table.append(frame(spark, [(key, "a")], SCHEMA), tag=f"batch-{key}")
-        assert table.version() == key
-    assert [row.key for row in content(table)] == [1, 2, 3, 4, 5]
-
-
-def test_compacting_keeps_rows_and_tag_and_frees_the_old_folders(spark, output):
-    table = Table(spark, output)
-    for key in (1, 2):
-        table.append(frame(spark, [(key, "a")], SCHEMA), tag=f"batch-{key}")
-    scattered = table.locations()
-    assert table.superseded() == []
-    table.compact()
-    assert (content(table), table.tag()) == ([(1, "a"), (2, "a")], "batch-2")
-    assert table.superseded() == scattered
-
-
-def test_a_stop_before_the_commit_leaves_the_old_table(spark, output):
-    table = Table(spark, output).replace(frame(spark, [(1, "old")], SCHEMA))
-    news = frame(spark, [(1, "new")], SCHEMA)
-    with stopping_at("_commits/2.json"):
-        table.merge(news, replacing=news.select("key"))
-    assert content(table) == [(1, "old")]
-    assert content(table.merge(news, replacing=news.select("key"))) == [(1, "new")]
+    assert content(table.merge(rows, replacing=key)) == [(1, DAY1)]
+
+
+@pytest.mark.parametrize(
+    ("stop", "day"),
+    [("_staged.json", DAY1), ("the output", DAY2), (f"day={DAY1}", DAY2)],
+    ids=["staged", "pointed", "half overwritten"],
+)
+def test_a_stopped_merge_leaves_the_old_table_or_the_new(spark, output, stop, day):
+    table = Table(spark, output, partition_by="day").replace(frame(spark, [(1, DAY1)], DAILY))
+    moved, other = frame(spark, [(1, DAY2)], DAILY), frame(spark, [(2, DAY3)], DAILY)
+    with stopping_at(stop):
+        table.merge(moved, replacing=moved.select("key"))
+    assert content(table) == [(1, day)]
+    table.merge(other, replacing=other.select("key"))
+    assert sorted(spark.read.parquet(output).collect()) == [(1, day), (2, DAY3)]
 
 
 def test_steps_lie_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(spark):

@@ -4,30 +4,45 @@ from __future__ import annotations
 
 from datetime import timedelta
 from itertools import count
+from pathlib import Path
 from random import Random
 
 import pytest
 
-from starassay import Table
 from starassay.queries import streams
 from starassay.queries.options import Options
 from starassay.queries.profiles_sql import CLASSIFIED_STARGAZERS
-from tests.builders import MARCH, event, stars_of, stopping_at, write_table
+from starassay.session import session_settings
+from starassay.settings import FOLD_EVERY
+from starassay.streaming.change_log import ChangeLog, aggregated, keep_latest
+from tests.builders import (
+    MARCH,
+    as_json,
+    event,
+    frame,
+    profile,
+    star_record,
+    stars_of,
+    stopping_at,
+    targets_of,
+    write_inputs,
+    write_table,
+)
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.messy import messy_tables
 
 MINUTE = timedelta(minutes=1)
 
-# Per job: its input, the table that it commits last, and a table that it only appends to.
+# Per job: its input, and the folder that it writes last in its second batch.
 JOBS = {
-    "stream_archive_ingest": ("archive_lines", "events", "quarantined_lines"),
-    "stream_profile_state": ("profile_lookups", "accounts", "quarantined_lookups"),
-    "stream_activity_scores": ("archive_events", "scores", "activity"),
-    "stream_low_activity_suspects": ("archive_events", "suspects", None),
-    "stream_star_history": ("star_records", "daily_stars", "alerts"),
-    "stream_burst_alerts": ("archive_events", "alerts", None),
-    "stream_star_sprees": ("archive_events", "sprees", "stars"),
-    "stream_star_then_fork": ("archive_events", "matches", "matches"),
+    "stream_archive_ingest": ("archive_lines", "events"),
+    "stream_profile_state": ("profile_lookups", "accounts/even/batch=1"),
+    "stream_activity_scores": ("archive_events", "scores/even/batch=1"),
+    "stream_low_activity_suspects": ("archive_events", "suspects/even/batch=1"),
+    "stream_star_history": ("star_records", "daily_stars/even/batch=1"),
+    "stream_burst_alerts": ("archive_events", "alerts/even/batch=1"),
+    "stream_star_sprees": ("archive_events", "sprees/even/batch=1"),
+    "stream_star_then_fork": ("archive_events", "matches/even/batch=1"),
 }
 
 
@@ -49,7 +64,7 @@ def land(tmp_path):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_arrival_order_and_stops_change_nothing(spark, messy_dir, tmp_path, options, land, name):
-    source, result, appended = JOBS[name]
+    source, last_folder = JOBS[name]
     job = getattr(streams, name)
     rows = messy_tables(seed=1)[source]
     Random(0).shuffle(rows)
@@ -57,22 +72,58 @@ def test_arrival_order_and_stops_change_nothing(spark, messy_dir, tmp_path, opti
     job(spark, messy_dir, options)
     land(rows[1::2], source)
     # First a stop in the middle of a batch, then one after its last table but before Spark's log.
-    with stopping_at(f"{result}/_commits/2.json"):
+    with stopping_at(last_folder):
         job(spark, messy_dir, options)
-    with stopping_at(f"{result}/_commits/2.json", after=True):
+    with stopping_at(last_folder, after=True):
         job(spark, messy_dir, options)
     assert_matches_sql(name, job(spark, messy_dir, options), messy_dir)
-    if appended:
-        (path,) = tmp_path.glob(f"*/streams/*/{appended}")
-        assert Table(spark, str(path)).version() == 2
+    for path in tmp_path.glob("*/streams/*/quarantined_*"):
+        quarantine = ChangeLog(spark, str(path)).read()
+        assert quarantine.count() == quarantine.distinct().count() > 0
+
+
+@pytest.mark.parametrize("name", list(JOBS)[1:-1])
+def test_what_a_batch_writes_does_not_grow_with_the_history(spark, tmp_path, output, name):
+    days = {f"t/{day}": MARCH + timedelta(days=day) for day in range(6)}
+    stars = [(repo, f"fan-{n}-of-{repo}", at) for repo, at in days.items() for n in range(200)]
+    data = write_inputs(
+        tmp_path,
+        targets=targets_of(*days),
+        archive_events=[e for r, fan, at in stars for e in stars_of([fan], [r, *"abc"], at)],
+        star_records=[star_record(*star) for star in stars],
+        user_profiles=[profile(fan, at) for _, fan, at in stars],
+        profile_lookups=[
+            {"lookup_id": n, "login": fan, "status": 200, "body": as_json(profile(fan, at))}
+            for n, (_, fan, at) in enumerate(stars)
+        ],
+    )
+    with session_settings(spark, {"spark.starassay.replayBatches": len(days)}):
+        assert_matches_sql(name, getattr(streams, name)(spark, data, Options(output)), data)
+    written = [
+        sum(file.stat().st_size for file in Path(output).glob(f"**/batch={batch}/part-*"))
+        for batch in range(len(days))
+    ]
+    assert 0 < written[-1] < 1.5 * written[1]
+
+
+def test_folding_the_log_keeps_sums_and_deletions_although_batches_come_twice(spark, output):
+    sums = ChangeLog(spark, f"{output}/sums", aggregated(["key"], n="sum(n)"))
+    latest = ChangeLog(spark, f"{output}/latest", keep_latest(["key"], where="n > 0"))
+    batches = [("a", 1), ("b", 2), ("a", 0), ("b", 3), ("c", 4)]
+    with session_settings(spark, {FOLD_EVERY.key: 2}):
+        for batch in (0, 1, 2, 2, 3, 4, 4):
+            for log in (sums, latest):
+                log.append(frame(spark, [batches[batch]], "key string, n long"), batch)
+    assert sorted(sums.read().collect()) == [("a", 1), ("b", 5), ("c", 4)]
+    assert sorted(latest.changes().collect()) == [("b", 3, -1), ("c", 4, 4)]
 
 
 def test_every_flagged_star_raises_one_alert(spark, messy_dir, output):
     streams.stream_star_history(spark, messy_dir, Options(output))
     flagged = f"""SELECT target_repo, starred_at AS date, username
         FROM ({CLASSIFIED_STARGAZERS}) WHERE matches_fake_heuristic = 1"""
-    alerts = Table(spark, f"{output}/streams/star_history/alerts")
-    assert alerts.version() == 3
+    alerts = ChangeLog(spark, f"{output}/streams/star_history/alerts")
+    assert len(list(Path(alerts.path).glob("*/batch=*"))) == 3
     assert_same_rows(alerts.read(), run_sql(flagged, messy_dir))
 
 
@@ -96,3 +147,11 @@ def test_a_late_star_joins_two_sittings(spark, empty_dir, options, land):
     assert sprees() == [("ann", MARCH, MARCH, 4), ("ann", later, later, 4)]
     land(stars_of(["ann"], "a", at=MARCH + 10 * MINUTE))
     assert sprees() == [("ann", MARCH, later, 8)]
+
+
+def test_a_new_star_extends_a_sitting_that_began_days_before(spark, empty_dir, options, land):
+    times = [MARCH + 10 * step * MINUTE for step in range(400)]
+    for arriving in (times[:-1], times[-1:]):
+        land([event("ann", f"r/{at}", at=at) for at in arriving])
+        sprees = streams.stream_star_sprees(spark, empty_dir, options).collect()
+    assert sprees == [("ann", MARCH, times[-1], 400)]
