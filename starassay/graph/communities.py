@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import pairwise
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named
@@ -24,19 +29,33 @@ _CHARACTER = """CASE
     ELSE 'interest_group' END"""
 
 
-def co_star_communities(stars: DataFrame, sweeps: int = 3) -> DataFrame:
+class Sweep(NamedTuple):
+    """The ``community`` of all accounts and repositories, and the exact modularity of that."""
+
+    accounts: DataFrame
+    repos: DataFrame
+    modularity: Fraction
+
+
+def co_star_communities(stars: DataFrame) -> DataFrame:
     """Assign every starred repository to one community.
 
     Accounts and repositories take turns to join the community that holds most of their stars,
-    beyond what its size alone would explain, which raises the graph's bipartite modularity without
-    forming any pairs. Every account has the same total vote, so a collector of thousands of stars
-    doesn't glue communities together. See Barber, "Modularity and Community Detection in Bipartite
-    Networks" (Physical Review E, 2007).
+    beyond what its size alone would explain, until a further sweep no longer raises the graph's
+    bipartite modularity. No pairs are formed. Every account has the same total vote, so a collector
+    of thousands of stars doesn't glue communities together. See Barber, "Modularity and Community
+    Detection in Bipartite Networks" (Physical Review E, 2007).
 
     Returns per ``repo``: ``community_id`` (the smallest name), ``community_size``,
     ``community_accounts``, ``common_repos`` (starred by at least half of those accounts),
     ``character``, and its own ``stargazers`` with the ``inside_share`` of them in the community.
     """
+    best = next(one for one, then in pairwise(sweeps(stars)) if then.modularity <= one.modularity)
+    return _describe(stars, best.accounts, best.repos)
+
+
+def sweeps(stars: DataFrame) -> Iterator[Sweep]:
+    """The communities after each sweep, for as long as they are asked for."""
     votes = materialize(
         with_group_totals(stars.select("actor", "repo"), ["actor"], size="count(*)")
         .where("size > 1")
@@ -49,12 +68,12 @@ def co_star_communities(stars: DataFrame, sweeps: int = 3) -> DataFrame:
         )
     )
     accounts = _first_choices(votes, voters)
-    repos = _best_choices(accounts, "actor", votes, total)
-    for _ in range(sweeps - 1):
+    while True:
+        repos = _best_choices(accounts, "actor", votes, total)
+        (surplus,) = repos.selectExpr("coalesce(sum(surplus), 0)").first()
+        yield Sweep(accounts, repos, Fraction(int(surplus), total**2))
         merged = _merge_fragments(accounts, repos, votes, total)
         accounts = _best_choices(merged, "repo", votes, total)
-        repos = _best_choices(accounts, "actor", votes, total)
-    return _describe(stars, accounts, repos)
 
 
 def _first_choices(votes: DataFrame, voters: int) -> DataFrame:
@@ -74,16 +93,21 @@ def _first_choices(votes: DataFrame, voters: int) -> DataFrame:
 
 
 def _best_choices(chosen: DataFrame, kind: str, votes: DataFrame, total: int) -> DataFrame:
-    """Given the communities of one kind of node, the best community for each node of the other."""
+    """Given the communities of one kind of node, the best community for each node of the other.
+
+    A node's ``surplus`` is its part of the modularity, times the square of all votes.
+    """
     chooser = OPPOSITE[kind]
     offers = with_group_totals(chosen, ["community"], volume="sum(weight)").drop("weight")
-    best = f"max_by(community, struct(support - weight * (volume / {total}), community))"
+    surplus = f"CAST(support AS DECIMAL(19)) * {total} - CAST(weight AS DECIMAL(19)) * volume"
+    best = f"max(struct({surplus} AS surplus, community))"
     return materialize(
         lookup_join(votes, offers, [kind])
         .groupBy(chooser, "community")
         .agg(*named(support="sum(vote)", volume="max(volume)", weight=f"max({chooser}_votes)"))
         .groupBy(chooser)
-        .agg(*named(community=best, weight="max(weight)"))
+        .agg(*named(best=best, weight="max(weight)"))
+        .selectExpr(chooser, "best.community", "weight", "best.surplus")
     )
 
 

@@ -6,12 +6,13 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations, count, pairwise
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from starassay.graph.camouflage import camouflaged_groups
 from starassay.graph.cascades import snowball, star_graph_core
-from starassay.graph.communities import co_star_communities
+from starassay.graph.communities import co_star_communities, sweeps
 from starassay.graph.components import connected_components
 from starassay.graph.density import densest_block
 from starassay.graph.lockstep import lockstep_pairs
@@ -225,6 +226,38 @@ def test_communities_separate_fields_and_customer_lists_despite_hubs(spark):
     assert rows["lone"].character == "isolated"
 
 
+def test_communities_are_swept_until_one_more_sweep_gains_nothing(spark):
+    random, swept = Random(0), []
+    edges = {(f"a{n // 4}", f"r{(n + random.randint(0, 400)) // 12}") for n in range(2_400)}
+
+    def recorded(stars):
+        for sweep in sweeps(stars):
+            swept.append(sweep)
+            yield sweep
+
+    with patch("starassay.graph.communities.sweeps", recorded):
+        found = co_star_communities(frame(spark, edges, EDGES)).where("community_accounts > 0")
+    *rising, last = [sweep.modularity for sweep in swept]
+    assert len(rising) > 3 and rising == sorted(set(rising)) and last <= rising[-1]
+
+    best = swept[-2]
+    homes = {
+        row[0]: row.community for side in (best.accounts, best.repos) for row in side.collect()
+    }
+    assert found.select("community_id").distinct().count() == len(
+        {homes[r] for _, r in edges if r in homes}
+    )
+    sizes = Counter(actor for actor, _ in edges)
+    given, taken, inside = Counter(), Counter(), 0
+    for actor, repo in (edge for edge in edges if sizes[edge[0]] > 1):
+        vote = 100_000 // sizes[actor]
+        given[homes[actor]] += vote
+        taken[homes[repo]] += vote
+        inside += vote * (homes[actor] == homes[repo])
+    by_chance = sum(given[home] * taken[home] for home in given) / given.total()
+    assert float(best.modularity) == pytest.approx((inside - by_chance) / given.total())
+
+
 @pytest.mark.parametrize(
     "query",
     [
