@@ -7,21 +7,19 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starassay.functions.columns import named
+from starassay.settings import TRAINING_TASKS
 from starassay.toolkit.scratch import materialize
 
 # Checks made before this date train a model and later ones test it, as they would in service.
 TEST_FROM = date(2024, 3, 1)
 
-_TRAINING_ROWS_PER_TASK = 10_000
-_MAX_TRAINING_TASKS = 2_000
-_SCORE_STEPS = 10_000
-
 
 @dataclass(frozen=True)
 class Classification:
@@ -59,7 +57,7 @@ def classify_accounts(
     classes = Counter(dict(training.groupBy("is_fake").count().collect()))
     if classes[True] and classes[False]:
         assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-        model = _fit(assembler.transform(_in_fixed_order(training, key, classes.total())), seed)
+        model = _fit(assembler.transform(_in_fixed_order(training, key)), seed)
         accounts = model.transform(assembler.transform(accounts))
         p_fake = vector_to_array(F.col("probability"))[1]
     else:
@@ -71,31 +69,26 @@ def classify_accounts(
 def held_out_quality(scores: DataFrame) -> DataFrame:
     """The area under the ROC curve on the ``test`` split, with precision and recall at 0.5.
 
-    Scores are counted in 10,000 steps, which bounds the one sorted pass.
+    The area is that of the scores as they are, without bins; it is null if a class is missing.
     """
-    steps = (
-        scores.where("split = 'test'")
-        .groupBy("split", *named(step=f"floor(p_fake_account * {_SCORE_STEPS})"))
-        .agg(*named(fake="count_if(is_fake)", real="count_if(NOT is_fake)"))
-        .selectExpr("*", "sum(real) OVER (PARTITION BY split ORDER BY step) - real / 2 AS beaten")
-    )
-    called_fake = f"FILTER (WHERE step >= {_SCORE_STEPS // 2})"
-    caught = f"coalesce(sum(fake) {called_fake}, 0)"
-    return steps.groupBy("split").agg(
+    test = scores.where("split = 'test'")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="p_fake_account", numBins=0)
+    area = evaluator.evaluate(test.selectExpr("p_fake_account", "double(is_fake) AS label"))
+    caught = "count_if(is_fake AND p_fake_account >= 0.5)"
+    return test.groupBy("split").agg(
         *named(
-            fake_accounts="sum(fake)",
-            real_accounts="sum(real)",
-            auc="try_divide(sum(fake * beaten), double(sum(fake)) * sum(real))",
-            precision=f"try_divide({caught}, sum(fake + real) {called_fake})",
-            recall=f"try_divide({caught}, sum(fake))",
+            fake_accounts="count_if(is_fake)",
+            real_accounts="count_if(NOT is_fake)",
+            auc=f"IF(any(is_fake) AND NOT every(is_fake), double('{area}'), NULL)",
+            precision=f"try_divide({caught}, count_if(p_fake_account >= 0.5))",
+            recall=f"try_divide({caught}, count_if(is_fake))",
         )
     )
 
 
-def _in_fixed_order(rows: DataFrame, key: str, count: int) -> DataFrame:
+def _in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
     """Trees sample rows by position, so a fixed layout makes the model repeatable."""
-    tasks = min(count // _TRAINING_ROWS_PER_TASK + 2, _MAX_TRAINING_TASKS)
-    return rows.repartition(tasks, key).sortWithinPartitions(key)
+    return rows.repartition(TRAINING_TASKS.of(rows.sparkSession), key).sortWithinPartitions(key)
 
 
 def _fit(training: DataFrame, seed: int) -> RandomForestClassificationModel:

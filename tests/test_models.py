@@ -100,7 +100,7 @@ def test_classifiers_rank_held_out_accounts_well_and_report_it(spark, sample_dir
     fake, real = ([score for label, score in held_out if label is side] for side in (True, False))
     auc = (np.sign(np.subtract.outer(fake, real)).mean() + 1) / 2
     assert auc >= 0.85
-    assert Table(spark, f"{output}/{name}_quality").read().first().auc == pytest.approx(auc, 0.01)
+    assert Table(spark, f"{output}/{name}_quality").read().first().auc == pytest.approx(auc)
 
 
 def test_the_activity_classifier_scores_every_stargazer(spark, messy_dir):
