@@ -34,7 +34,7 @@ def deduplicate_nearly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten words in a row of a benchmark item, or all of a short one."""
+    """Drop the documents with ten words in a row of a benchmark item, or all of a short one."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
