@@ -91,7 +91,9 @@ def similar_pairs(
     of near copies, so it suits inspection; ``similarity_classes`` does not depend on it.
     """
 
-    def pairs(tile: pa.Table, first: np.ndarray, second: np.ndarray, jaccard: np.ndarray) -> Columns:
+    def pairs(
+        tile: pa.Table, first: np.ndarray, second: np.ndarray, jaccard: np.ndarray
+    ) -> Columns:
         ids = tile["first_id"]
         return {"doc_id": ids.take(first), "doc_id2": ids.take(second), "jaccard": jaccard}
 
@@ -114,7 +116,9 @@ def _index(docs: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
         return {"shingles": shingles.counts, "branches": branches}
 
     rows = docs.select("doc_id", "text", _digest())
-    sketches = store_step(annotate(rows, sketch, "shingles long, branches array<long>").drop("text"))
+    sketches = store_step(
+        annotate(rows, sketch, "shingles long, branches array<long>").drop("text")
+    )
     distinct = sketches.groupBy("digest", "shingles", "branches").agg(
         *named(copies="count(*)", first_id="min(doc_id)")
     )

@@ -103,7 +103,7 @@ def good_turing_discounts(counts_of_counts: Mapping[int, int]) -> np.ndarray:
 
 
 def with_reserve(total: np.ndarray, freed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Contexts whose discounts free nothing count one unseen follower, so no token is impossible."""
+    """Where discounts free nothing, count one unseen follower, so that no token is impossible."""
     return total + (freed == 0), freed + (freed == 0)
 
 

@@ -99,7 +99,9 @@ def _grow(
     return np.concatenate(features), np.concatenate(last_bins), node
 
 
-def _histograms(cells: np.ndarray, values: np.ndarray, nodes: int, boosting: Boosting) -> np.ndarray:
+def _histograms(
+    cells: np.ndarray, values: np.ndarray, nodes: int, boosting: Boosting
+) -> np.ndarray:
     """The sums of ``values`` by node, feature and bin."""
     by_feature = [np.bincount(cell, values, nodes * boosting.bins) for cell in cells]
     return np.reshape(by_feature, (len(cells), nodes, boosting.bins)).swapaxes(0, 1)

@@ -56,7 +56,7 @@ def score_quality(docs: DataFrame, model: BoostedTrees) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, model: BoostedTrees, min_score: float = 0.5) -> DataFrame:
-    """The rows that ``score_quality`` gives at least ``min_score``, with their columns unchanged."""
+    """The rows that ``score_quality`` gives at least ``min_score``, columns unchanged."""
     return keep_where(docs, lambda texts: model.probabilities(text_statistics(texts)) >= min_score)
 
 

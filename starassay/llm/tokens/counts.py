@@ -95,7 +95,8 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
     asked = histogram.withColumn("limits", F.lit(sorted(set(limits))).cast("array<long>"))
     own = "n > coalesce(previous_length, -1) AND (n <= n_tokens OR docs_at_least = n_docs)"
     lost = "greatest(tokens_at_least - context_limit * docs_at_least, 0)"
-    return asked.selectExpr("*", f"explode(filter(limits, n -> {own})) AS context_limit").selectExpr(
+    answering = asked.selectExpr("*", f"explode(filter(limits, n -> {own})) AS context_limit")
+    return answering.selectExpr(
         "context_limit",
         f"total_tokens - {lost} AS kept_tokens",
         f"{lost} AS lost_tokens",

@@ -107,7 +107,7 @@ def _fields(stream: BinaryIO) -> dict[str, str]:
         else:
             name, _, value = line.partition(":")
             name = name.lower()
-        fields[name] = f"{fields[name]} {value.strip()}".strip() if name in fields else value.strip()
+        fields[name] = f"{fields.get(name, '')} {value.strip()}".strip()
     return fields
 
 

@@ -67,8 +67,9 @@ def write_warc(
                         break
             yield {"file": [name], "n_captures": [count], "n_bytes": [size]}
 
+    files = map_batches(_with_originals(pages), write_files, _MANIFEST)
     with freeing_shuffles(pages.sparkSession):
-        map_batches(_with_originals(pages), write_files, _MANIFEST).write.parquet(f"{path}/manifest")
+        files.write.parquet(f"{path}/manifest")
     return pages.sparkSession.read.schema(_MANIFEST).parquet(f"{path}/manifest")
 
 

@@ -55,7 +55,9 @@ class Words:
         spellings = self.vocabulary.to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
-    def padded(self, values: np.ndarray, filler: int, gap: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    def padded(
+        self, values: np.ndarray, filler: int, gap: int = 1
+    ) -> tuple[np.ndarray, np.ndarray]:
         """A value per word with ``gap`` fillers after every text, and the texts' new offsets."""
         stream = np.insert(values, np.repeat(self.offsets[1:], gap), filler)
         return stream, self.offsets + gap * np.arange(len(self.offsets))

@@ -27,9 +27,9 @@ def scan(docs: list, items: list, window: int) -> list[tuple]:
     """Per document: its id, words, hit words and item ids."""
     owners = defaultdict(set)
     for item_id, text in items:
-        words = words_of(text)
+        words, name = words_of(text), "" if item_id is None else str(item_id)
         for start in range(max(len(words) - window + 1, min(len(words), 1))):
-            owners[tuple(words[start : start + window])].add("" if item_id is None else str(item_id))
+            owners[tuple(words[start : start + window])].add(name)
     found = []
     for doc_id, text in docs:
         words, hit, ids = words_of(text), set(), set()
@@ -88,7 +88,7 @@ def test_a_passage_at_the_end_of_a_very_long_text_drops_it_but_nine_words_do_not
 
 
 def test_either_table_may_be_empty(spark):
-    assert drop_contaminated(table(spark, ODD_ROWS), table(spark, [], ITEMS)).count() == len(ODD_ROWS)
+    assert bag(drop_contaminated(table(spark, ODD_ROWS), table(spark, [], ITEMS))) == bag(ODD_ROWS)
     assert find_contamination(table(spark, []), table(spark, [(1, "a")], ITEMS)).count() == 0
 
 

@@ -52,7 +52,9 @@ def unigram_proto(byte_fallback: bool, normalizing: bool) -> bytes:
     if normalizing:
         normalizer = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec()
         normalizer += field(3, 1) + field(4, 1) + field(5, 1)
-    return b"".join(entries) + field(2, field(3, 1) + field(35, byte_fallback)) + field(3, normalizer)
+    return b"".join(entries) + field(
+        2, field(3, 1) + field(35, byte_fallback)
+    ) + field(3, normalizer)
 
 
 @pytest.fixture(scope="module", params=["bpe", (True, False), (True, True), (False, True)], ids=str)

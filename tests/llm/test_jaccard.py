@@ -50,7 +50,8 @@ ROWS = corpus()
 @cache
 def shingles_of(text: str | None) -> set:
     words = words_of(text)
-    return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else {text or ""}
+    starts = range(max(len(words) - 4, 1))
+    return {tuple(words[i : i + 5]) for i in starts} if words else {text or ""}
 
 
 def jaccard(one: str | None, other: str | None) -> float:

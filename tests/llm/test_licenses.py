@@ -31,7 +31,8 @@ BSD = """Redistribution and use in source and binary forms, with or without
 #  * Redistributions in binary form must reproduce the above copyright notice, this list of
 #    conditions and the following disclaimer in the documentation and/or other materials
 #    provided with the distribution. {}
-# THIS SOFTWARE IS PROVIDED BY EXAMPLE WIDGETS LTD ``AS IS'' AND ANY EXPRESS OR IMPLIED WARRANTIES"""
+# THIS SOFTWARE IS PROVIDED BY EXAMPLE WIDGETS LTD ``AS IS'' AND ANY
+# EXPRESS OR IMPLIED WARRANTIES"""
 THIRD_CLAUSE = """3. Neither the name of Example Widgets nor the names of its contributors may be
 used to endorse or promote products derived from this software without specific prior written
 permission."""
@@ -51,7 +52,14 @@ def test_an_automaton_accepts_what_its_expression_does(markup, letters):
 
 @pytest.mark.parametrize(
     "markup",
-    ["", f"{OPEN}a{CLOSE}", f"a {OPEN}b", f"a {CLOSE}", '<<var;match=".+">> a', 'a <<var;match="[">>'],
+    [
+        "",
+        f"{OPEN}a{CLOSE}",
+        f"a {OPEN}b",
+        f"a {CLOSE}",
+        '<<var;match=".+">> a',
+        'a <<var;match="[">>',
+    ],
 )
 def test_unusable_markup_is_refused(markup):
     with pytest.raises(ValueError):

@@ -44,8 +44,8 @@ def test_every_token_comes_back_and_only_overlong_documents_are_split(spark, out
     for row in read_packed(spark, output).collect():
         assert row.input_ids[row.n_tokens :] == [7] * (32 - row.n_tokens)
         assert row.cu_seqlens == [*row.position_resets, row.n_tokens]
-        segments = zip(row.doc_ids, row.doc_numbers, row.doc_offsets, strict=True)
-        for (doc_id, number, offset), (a, b) in zip(segments, pairwise(row.cu_seqlens), strict=True):
+        segments = (row.doc_ids, row.doc_numbers, row.doc_offsets, pairwise(row.cu_seqlens))
+        for doc_id, number, offset, (a, b) in zip(*segments, strict=True):
             pieces[doc_id, row.shard, number][offset] = row.input_ids[a:b]
     restored = []
     for (doc_id, *_), parts in pieces.items():

@@ -21,7 +21,9 @@ def test_each_stage_removes_its_fault_and_nothing_else(spark, tmp_path, library)
     clean = {number: prose(random, 200) for number in range(60)}
     junk = {100 + number: prose(random, 200).replace(" ", " $$$ ") for number in range(40)}
     item = prose(random, 30)
-    texts = clean | junk | {200: clean[1], 201: f"{clean[2]} w1", 202: f"{prose(random, 150)} {item}"}
+    texts = clean | junk | {
+        200: clean[1], 201: f"{clean[2]} w1", 202: f"{prose(random, 150)} {item}"
+    }
     labels = [(number, int(number in clean)) for number in clean | junk]
     folder = write_folder(spark, tmp_path, texts.items(), labels, [(1, item)])
 

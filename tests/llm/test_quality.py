@@ -110,5 +110,7 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
 
 
 def test_accuracy_on_the_held_out_sample_labels(spark, sample_dir):
-    judged = quality_scores(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
+    judged = quality_scores(spark, sample_dir).join(
+        read_table(spark, sample_dir, "labels"), "doc_id"
+    )
     assert judged.where("held_out").selectExpr("avg(int(predicted = quality))").first()[0] > 0.93

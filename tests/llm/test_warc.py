@@ -35,14 +35,16 @@ def record(kind: str, name: str, *links: str, block: str = "", more: str = "") -
     fields = "".join(f"WARC-Concurrent-To: <{link}>\r\n" for link in links)
     return (
         f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID:\r\n <{name}>\r\n{fields}{more}"
-        f"Content-Type: application/{content}\r\nContent-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
+        f"Content-Type: application/{content}\r\n"
+        f"Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
     ).encode()
 
 
 def test_the_smallest_id_of_each_payload_is_the_response(spark, tmp_path):
     def row(page_id: int | None, html: str, refers_to: int | None = None) -> tuple:
         digest = b32encode(sha1(html.encode()).digest()).decode()
-        return page_id, len(html.encode()), digest, "revisit" if refers_to else "response", refers_to
+        record_type = "revisit" if refers_to else "response"
+        return page_id, len(html.encode()), digest, record_type, refers_to
 
     with_clashes(table(spark, ROWS, PAGES)).write.parquet(str(tmp_path / "pages.parquet"))
     expected = [
@@ -95,7 +97,9 @@ def test_records_are_joined_across_files_whichever_way_they_point(spark, tmp_pat
     (tmp_path / "answers.warc").write_bytes(b"".join(answers))
     (tmp_path / "others.warc.gz").write_bytes(gzip.compress(b"".join(others)))
     captures = resolve_revisits(read_captures(spark, str(tmp_path))).orderBy("capture_id")
-    ids = captures.select("response.record_id", "requests.record_id", "metadata.record_id", "original")
+    ids = captures.select(
+        "response.record_id", "requests.record_id", "metadata.record_id", "original"
+    )
     assert ids.collect() == [
         (None, ["<q4>"], [], None),
         ("<r1>", ["<q1>"], ["<m1>", "<m2>"], None),
