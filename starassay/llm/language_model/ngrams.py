@@ -99,7 +99,7 @@ def parcels_by_shard(matrix: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray
     """The distinct ``shards`` in order, and for each its columns of ``matrix``, packed in order."""
     order = sort_order(shards)
     firsts = np.flatnonzero(starts_run(shards[order]))
-    parts = np.split(matrix[:, order], firsts)[1:]
+    parts = np.split(matrix[:, order], firsts, axis=1)[1:]
     return shards[order[firsts]], [pack(part) for part in parts]
 
 
