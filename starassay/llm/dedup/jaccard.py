@@ -1,14 +1,8 @@
 """The self-join of a corpus on the Jaccard similarity of word shingles.
 
-1. Identical texts become one *node*. Each node is a leaf in every tree of an LSH forest, which is
-   spread over the cluster by *branch*, the subtree below a prefix short enough for the target
-   recall. Nodes that are alone in all their branches are done.
-2. The others are gathered into *blocks* of bounded size, likely partners together.
-3. Two blocks that meet in a branch, or a block and itself, form a *tile*. A tile gets the texts of
-   the nodes that meet, rebuilds its part of the forest and verifies the candidates exactly.
-
-Every candidate pair belongs to exactly one tile, so no pair is shuffled or counted twice, and a
-large family of near copies is shared out over many tasks without losing a link.
+Identical texts are collapsed, an LSH forest (``forest``) proposes candidates among the rest, and
+those are verified exactly in groups of bounded size (``tiles``). No bucket, family or list of
+partners is capped. What leaves a tile is a row per text, not per link.
 
 Words are runs of letters, digits and non-ASCII characters, with A to Z in lower case. A text
 without words, null included, is similar only to its exact copies; null equals empty.
@@ -16,8 +10,6 @@ without words, null included, is similar only to its exact copies; null equals e
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,20 +20,14 @@ from starassay.graph.components import connected_components
 from starassay.llm.arrays import list_array
 from starassay.llm.dedup.forest import Forest
 from starassay.llm.dedup.shingles import Shingles
-from starassay.llm.tasks import (
-    Columns,
-    annotate,
-    map_groups,
-    shuffle_partitions,
-    store_step,
-    text_bytes,
-)
-from starassay.toolkit.skew import lookup_join, salted_join, shuffle_join, with_group_totals
+from starassay.llm.dedup.tiles import candidates_of, cores_of, tiles_of, verify_tiles
+from starassay.llm.tasks import Columns, annotate, store_step, text_bytes
+from starassay.toolkit.skew import lookup_join, with_group_totals
 
 _DEFAULT_FOREST = Forest()
 _BLOCK_NODES = 512
-# A node takes up one place in its block for every so many shingles that it has begun.
-_SHINGLES_PER_PLACE = 1024
+# Of a node: some of its links, and one edge that keeps it connected to those partners.
+_SUMMARY = "node long, node2 long, linked_rows long, linked_texts long"
 
 
 def similarity_classes(
@@ -98,8 +84,9 @@ def similar_pairs(
         return {"doc_id": ids.take(first), "doc_id2": ids.take(second), "jaccard": jaccard}
 
     kind = docs.select("doc_id").dtypes[0][1]
-    tiles = _tiles(docs, _index(docs, forest)[1], block_nodes)
-    return _verify(tiles, forest, pairs, f"doc_id {kind}, doc_id2 {kind}, jaccard double")
+    candidates, leaves = candidates_of(_index(docs, forest)[1], _distinct_texts(docs))
+    tiles = tiles_of(candidates.selectExpr("*", "string(NULL) AS core"), leaves, block_nodes)
+    return verify_tiles(tiles, forest, pairs, f"doc_id {kind}, doc_id2 {kind}, jaccard double")
 
 
 def _digest() -> Column:
@@ -128,81 +115,41 @@ def _index(docs: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
     return sketches.select("doc_id", "digest"), store_step(nodes)
 
 
-def _blocks_by_branch(nodes: DataFrame, block_nodes: int) -> DataFrame:
-    """The ``nodes`` that each ``block`` has in each ``branch`` with more than one leaf.
-
-    Nodes whose lowest neighbour is the same go together, cut into as many blocks as they need.
-    """
-    leaves = nodes.where("shingles > 0").selectExpr(
-        "node", f"ceil(shingles / {_SHINGLES_PER_PLACE}) AS places", "explode(branches) AS branch"
-    )
-    branches = leaves.groupBy("branch").agg(*named(lowest="min(node)", leaves="count(*)"))
-    shared = branches.where("leaves > 1").drop("leaves")
-    neighbours = store_step(shuffle_join(leaves, shared, ["branch"]))
-    homes = neighbours.groupBy("node", "places").agg(*named(home="min(lowest)"))
-    cut = with_group_totals(homes, ["home"], pieces=f"ceil(sum(places) / {block_nodes})")
-    blocks = cut.selectExpr("node", "xxhash64(home, pmod(xxhash64(node), pieces)) AS block")
-    placed = lookup_join(neighbours, blocks, ["node"])
-    return store_step(placed.groupBy("branch", "block").agg(*named(nodes="collect_list(node)")))
-
-
-def _tiles(docs: DataFrame, nodes: DataFrame, block_nodes: int) -> DataFrame:
-    """A row with its text for every node in every tile, which is ``(low_block, high_block)``."""
-    present = _blocks_by_branch(nodes, block_nodes)
-    meetings = salted_join(present, present.selectExpr("branch", "block AS other"), ["branch"])
-    visits = (
-        meetings.groupBy("block", "other")
-        .agg(*named(nodes="array_distinct(flatten(collect_set(nodes)))"))
-        .selectExpr(
-            "least(block, other) AS low_block",
-            "greatest(block, other) AS high_block",
-            "block",
-            "explode(nodes) AS node",
-        )
-    )
-    visitors = shuffle_join(visits, nodes.select("node", "digest", "copies", "first_id"), ["node"])
-    texts = docs.select(_digest(), text_bytes()).dropDuplicates(["digest"])
-    return texts.join(visitors.hint("merge"), "digest").drop("digest")
-
-
-def _verify(
-    tiles: DataFrame, forest: Forest, report: Callable[..., Columns], schema: str
-) -> DataFrame:
-    """What ``report`` makes of each tile and the result of ``Forest.links`` in it."""
-
-    def verify(tile: pa.Table) -> Columns:
-        tile = tile.sort_by([("first_id", "ascending"), ("node", "ascending")])
-        block = tile["block"].to_numpy()
-        low, high = (block == tile[side].to_numpy() for side in ("low_block", "high_block"))
-        wanted = np.triu(low[:, None] & high | high[:, None] & low, 1)
-        shingles = Shingles(tile["text"].combine_chunks(), forest.shingle_words)
-        return report(tile, *forest.links(shingles, wanted))
-
-    # Tiles cost far more than their bytes suggest, so Spark must not merge their partitions.
-    keys = ["low_block", "high_block"]
-    return map_groups(tiles.repartition(shuffle_partitions(tiles), *keys), keys, verify, schema)
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(_digest(), text_bytes()).dropDuplicates(["digest"])
 
 
 def _linked_nodes(docs: DataFrame, nodes: DataFrame, forest: Forest, block_nodes: int) -> DataFrame:
     """Per ``digest`` with any link: how many rows and texts it is linked to, and its class."""
-    schema = "node long, node2 long, linked_rows long, linked_texts long"
-    summaries = store_step(_verify(_tiles(docs, nodes, block_nodes), forest, _summary, schema))
+    candidates, leaves = candidates_of(nodes, _distinct_texts(docs))
+    cores = cores_of(candidates, forest, block_nodes)
+    tiles = tiles_of(candidates.join(cores.drop("copies"), "node", "left"), leaves, block_nodes)
+    verified = verify_tiles(tiles, forest, _tile_summary, _SUMMARY)
+    summaries = store_step(verified.unionByName(_core_summary(cores)))
     degrees = summaries.groupBy("node").agg(
         *named(linked_rows="sum(linked_rows)", linked_texts="sum(linked_texts)")
     )
     components = connected_components(summaries, "node").select("node", "group_id")
-    linked = store_step(nodes.drop("branches").join(degrees, "node").join(components, "node"))
+    described = candidates.select("node", "digest", "copies", "first_id")
+    linked = store_step(described.join(degrees, "node").join(components, "node"))
     return with_group_totals(
         linked,
         ["group_id"],
         class_id="min(first_id)",
         class_size="sum(copies)",
         first_digest="min_by(digest, struct(first_id IS NULL, first_id, digest))",
-    ).drop("node", "shingles", "copies", "first_id")
+    ).drop("node", "copies", "first_id")
+
+
+def _core_summary(cores: DataFrame) -> DataFrame:
+    sums = {"node2": "min(node)", "core_rows": "sum(copies)", "core_texts": "count(*)"}
+    totals = with_group_totals(cores, ["core"], **sums)
+    return totals.where("core_texts > 1").selectExpr(
+        "node", "node2", "core_rows - copies AS linked_rows", "core_texts - 1 AS linked_texts"
+    )
 
 
-def _summary(tile: pa.Table, first: np.ndarray, second: np.ndarray, _: np.ndarray) -> Columns:
-    """A row per linked node: its links in the tile, and one edge that keeps it connected."""
+def _tile_summary(tile: pa.Table, first: np.ndarray, second: np.ndarray, _: np.ndarray) -> Columns:
     ends, partners = np.concatenate((first, second)), np.concatenate((second, first))
     texts = np.bincount(ends, minlength=len(tile))
     rows = np.bincount(ends, tile["copies"].to_numpy()[partners], len(tile)).astype(np.int64)

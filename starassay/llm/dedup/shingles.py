@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,7 @@ class Shingles:
 
     def jaccard(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """The exact similarity of pairs of texts, from the words themselves and not from hashes."""
-        sizes, bits = self._sets
+        sizes, bits = self._sizes, self._bit_sets
         shared = np.zeros(len(first), np.int64)
         step = _MATRIX_CELLS // bits.shape[1] + 1
         for start in range(0, len(first), step):
@@ -49,18 +50,43 @@ class Shingles:
             shared[pairs] = np.bitwise_count(bits[first[pairs]] & bits[second[pairs]]).sum(axis=1)
         return shared / (sizes[first] + sizes[second] - shared)
 
+    def consensus(self) -> tuple[str, np.ndarray]:
+        """A digest of the shingles that most texts have, and each text's similarity to them."""
+        shingle, text = self._members
+        is_common = 2 * np.bincount(shingle) > len(self.counts)
+        shared = np.bincount(text, is_common[shingle], len(self.counts))
+        spelling = [*self._words.vocabulary.to_pylist(), b""]
+        common = self._encoded.dictionary.filter(is_common).to_pylist()
+        spelled = (
+            b" ".join(spelling[word] for word in memoryview(ids).cast("i")) for ids in common
+        )
+        digest = sha256(b",".join(sorted(spelled))).hexdigest()
+        return digest, shared / (self._sizes + len(common) - shared)
+
     @cached_property
-    def _sets(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number of distinct shingles, and a bit set of those that others have too."""
-        texts = len(self.counts)
+    def _encoded(self) -> pa.DictionaryArray:
+        """Every shingle, as the bytes of its words' ids."""
         windows = sliding_window_view(self._stream, self._width)[self._starts]
         bounds = np.arange(len(windows) + 1) * self._width * windows.itemsize
-        ids = binary_array(windows.tobytes(), bounds).dictionary_encode().indices.to_numpy()
-        members = np.sort(ids.astype(np.int64) * texts + np.repeat(np.arange(texts), self.counts))
-        shingle, text = np.divmod(members[starts_run(members)], texts)
+        return binary_array(windows.tobytes(), bounds).dictionary_encode()
+
+    @cached_property
+    def _members(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a shingle's number and a text that has it, in order."""
+        texts, numbers = len(self.counts), self._encoded.indices.to_numpy().astype(np.int64)
+        members = np.sort(numbers * texts + np.repeat(np.arange(texts), self.counts))
+        return np.divmod(members[starts_run(members)], texts)
 
+    @cached_property
+    def _sizes(self) -> np.ndarray:
+        return np.bincount(self._members[1], minlength=len(self.counts))
+
+    @cached_property
+    def _bit_sets(self) -> np.ndarray:
+        """A row per text, with a bit for each of its shingles that another text has too."""
+        shingle, text = self._members
         is_shared = np.bincount(shingle)[shingle] > 1
         column = np.cumsum(starts_run(shingle[is_shared]), dtype=np.uint64)
-        bits = np.zeros((texts, int(column.max(initial=0)) // 64 + 1), np.uint64)
+        bits = np.zeros((len(self.counts), int(column.max(initial=0)) // 64 + 1), np.uint64)
         np.bitwise_or.at(bits, (text[is_shared], column // 64), np.uint64(1) << column % 64)
-        return np.bincount(text, minlength=texts), bits
+        return bits

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cache
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ import pytest
 from starassay.llm.dedup.forest import Forest
 from starassay.llm.dedup.jaccard import drop_near_copies, similar_pairs, similarity_classes
 from starassay.llm.dedup.shingles import Shingles
+from starassay.llm.dedup.tiles import verify_tiles
 from starassay.llm.queries import near_duplicate_classes
 from starassay.llm.queries_sql import NEAR_DUPLICATE_CLASSES
 from tests.llm.corpus import (
@@ -78,6 +80,14 @@ def test_classes_and_links_are_exact_however_a_family_is_cut(spark, block_nodes)
     assert bag(found) == bag(classes_by_brute_force())
 
 
+def test_a_large_tight_family_gets_all_its_links_without_a_comparison_of_pairs(spark):
+    family = table(spark, [(n, f"{run('w', 0, 60)} visitor {n}") for n in range(5_000)])
+    with patch("starassay.llm.dedup.jaccard.verify_tiles", wraps=verify_tiles) as verify:
+        classes = similarity_classes(family).drop("doc_id")
+    assert bag(classes) == {(0, 5_000, 4_999, 4_999): 5_000}
+    assert verify.call_args.args[0].count() == 0
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     docs = with_clashes(table(spark, ROWS))
     kept = drop_near_copies(docs)
