@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named, union_all
 from starassay.graph.nodes import KINDS, OPPOSITE, as_nodes, degrees
-from starassay.toolkit.scratch import materialize, materialize_split
+from starassay.toolkit.scratch import keeps_only_its_result, materialize, materialize_split
 from starassay.toolkit.skew import lookup_join
 
 
@@ -55,6 +55,7 @@ def spread_marks(stars: DataFrame, seeds: DataFrame, nodes: Mapping[str, DataFra
         sender = kind
 
 
+@keeps_only_its_result
 def snowball(
     stars: DataFrame,
     fakes: DataFrame,
@@ -84,6 +85,7 @@ def snowball(
     )
 
 
+@keeps_only_its_result
 def star_graph_core(stars: DataFrame, k: int = 4) -> DataFrame:
     """The largest subgraph in which every node has ``k`` stars, as ``(kind, name, ...)`` rows."""
     nodes = {

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named
 from starassay.graph.nodes import OPPOSITE
-from starassay.toolkit.scratch import materialize
+from starassay.toolkit.scratch import keeps_only_its_result, materialize
 from starassay.toolkit.set_joins import as_second
 from starassay.toolkit.skew import lookup_join, with_group_totals
 
@@ -37,6 +37,7 @@ class Sweep(NamedTuple):
     modularity: Fraction
 
 
+@keeps_only_its_result
 def co_star_communities(stars: DataFrame) -> DataFrame:
     """Assign every starred repository to one community.
 

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named, union_all
 from starassay.graph.nodes import OPPOSITE, as_nodes
-from starassay.toolkit.scratch import materialize
+from starassay.toolkit.scratch import keeps_only_its_result, materialize
 from starassay.toolkit.skew import lookup_join
 
 # Within one plan Spark shuffles the edges once per side and reuses that for every step.
 _STEPS_PER_PLAN = 5
 
 
+@keeps_only_its_result
 def suspicion_scores(
     stars: DataFrame, fakes: DataFrame, iterations: int = 20, restart: float = 0.15
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from starassay.jobs.archive import merge_events, validate_lines
 from starassay.jobs.progress import resumable
 from starassay.operators.actors import ACTOR_OVERLAPS
 from starassay.operators.cohorts import starring_actors, targets_starred_by
-from starassay.operators.labels import IS_SUSPECTED, SCORE_COLUMNS, SCORE_COUNTS
+from starassay.operators.labels import IS_SUSPECTED, SCORE_COLUMNS, SCORE_COUNTS, activity_score
 from starassay.operators.repos import mark_overlap
 from starassay.plans.activity import (
     ActivityResult,
@@ -43,6 +43,7 @@ EVIDENCE_TABLES = ("actions", "actors", "repo_labels")
 FULL_RESULTS = (*EVIDENCE_TABLES, "scores")
 BRIEF_RESULTS = ("actor_labels", "scores")
 RESULT_KEY = "target_repo"
+_LABEL_TABLES = ("actor_labels", "actors")
 
 
 def result_table(spark: SparkSession, output: str, name: str) -> Table:
@@ -64,17 +65,24 @@ def write_results(
     names: Sequence[str] = FULL_RESULTS,
     only: DataFrame | None = None,
 ) -> None:
-    """Replace the named tables or, given ``only``, just the rows of those targets in them."""
+    """Replace the named tables or, given ``only``, just the rows of those targets in them.
+
+    ``scores`` comes last, so a folder that has it has the others too.
+    """
     spark = result.cohort.sparkSession
 
-    def write(name: str) -> None:
-        table, rows = result_table(spark, output, name), getattr(result, name)
+    def write(name: str, rows: DataFrame | None = None) -> DataFrame:
+        table = result_table(spark, output, name)
+        rows = getattr(result, name) if rows is None else rows
         if only is None:
-            table.replace(rows)
-        else:
-            table.merge(rows, replacing=only)
-
-    concurrently(spark, *[partial(write, name) for name in names])
+            return table.replace(rows).read()
+        return lookup_join(table.merge(rows, only).read(), only, only.columns, "left_semi")
+
+    first = [name for name in names if name != "scores"]
+    written = concurrently(spark, *[partial(write, name) for name in first])
+    labelled = (rows for name, rows in zip(first, written, strict=True) if name in _LABEL_TABLES)
+    labels = next(labelled, None) or result.actor_labels
+    write("scores", activity_score(labels, result.targets))
 
 
 def register_views(

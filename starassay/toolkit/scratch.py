@@ -7,9 +7,10 @@ also comes back with its true size, which Spark checks before it broadcasts one
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,9 +63,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as read back, in ``spark`` if that is given."""
     spark = spark or rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.options(**_WRITE_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_at(scratch_path(spark), rows, spark)
+
+
+def keeps_only_its_result[**P](algorithm: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Store the result of an iterative function of a frame, and free all its rounds."""
+
+    @wraps(algorithm)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        spark = arguments[0].sparkSession
+        path = scratch_path(spark)
+        with scratch_scope(spark):
+            return _stored_at(path, algorithm(*arguments, **options), spark)
+
+    return run
 
 
 def materialize_split(rows: DataFrame, condition: str) -> tuple[DataFrame | None, DataFrame | None]:
@@ -87,3 +99,8 @@ def materialize_split(rows: DataFrame, condition: str) -> tuple[DataFrame | None
 def materialize_if_any(rows: DataFrame) -> DataFrame | None:
     """Like ``materialize``, but ``None`` if there are no rows, which takes no extra job to tell."""
     return materialize_split(rows, "true")[0]
+
+
+def _stored_at(path: str, rows: DataFrame, spark: SparkSession) -> DataFrame:
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -28,7 +28,8 @@ _SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", _SETTINGS)
+    """A local session in which a failed task gets a second attempt, as on a cluster."""
+    session = build_session("local[*,2]", _SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

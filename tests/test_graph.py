@@ -232,21 +232,18 @@ def test_communities_are_swept_until_one_more_sweep_gains_nothing(spark):
 
     def recorded(stars):
         for sweep in sweeps(stars):
-            swept.append(sweep)
+            sides = sweep.accounts.collect() + sweep.repos.collect()
+            swept.append((sweep.modularity, {row[0]: row.community for row in sides}))
             yield sweep
 
     with patch("starassay.graph.communities.sweeps", recorded):
         found = co_star_communities(frame(spark, edges, EDGES)).where("community_accounts > 0")
-    *rising, last = [sweep.modularity for sweep in swept]
+    *rising, last = [modularity for modularity, _ in swept]
     assert len(rising) > 3 and rising == sorted(set(rising)) and last <= rising[-1]
 
-    best = swept[-2]
-    homes = {
-        row[0]: row.community for side in (best.accounts, best.repos) for row in side.collect()
-    }
-    assert found.select("community_id").distinct().count() == len(
-        {homes[r] for _, r in edges if r in homes}
-    )
+    modularity, homes = swept[-2]
+    communities = {homes[repo] for _, repo in edges if repo in homes}
+    assert found.select("community_id").distinct().count() == len(communities)
     sizes = Counter(actor for actor, _ in edges)
     given, taken, inside = Counter(), Counter(), 0
     for actor, repo in (edge for edge in edges if sizes[edge[0]] > 1):
@@ -255,7 +252,7 @@ def test_communities_are_swept_until_one_more_sweep_gains_nothing(spark):
         taken[homes[repo]] += vote
         inside += vote * (homes[actor] == homes[repo])
     by_chance = sum(given[home] * taken[home] for home in given) / given.total()
-    assert float(best.modularity) == pytest.approx((inside - by_chance) / given.total())
+    assert float(modularity) == pytest.approx((inside - by_chance) / given.total())
 
 
 @pytest.mark.parametrize(

@@ -10,7 +10,13 @@ from urllib.parse import unquote, urlparse
 import pytest
 
 from starassay import Table
-from starassay.toolkit.scratch import materialize, materialize_split, scratch_scope, shared_folder
+from starassay.toolkit.scratch import (
+    keeps_only_its_result,
+    materialize,
+    materialize_split,
+    scratch_scope,
+    shared_folder,
+)
 from starassay.toolkit.tables import FORMATS
 from tests.builders import frame, stopping_at
 
@@ -109,6 +115,18 @@ def test_steps_lie_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(spa
     assert not any(file.exists() for file in inner)
 
 
+def test_an_iterative_function_leaves_only_its_result(spark):
+    rounds = []
+
+    @keeps_only_its_result
+    def doubled(rows):
+        rounds.extend(local_files(step := materialize(rows)))
+        return step.union(step)
+
+    assert doubled(spark.range(3)).count() == 6
+    assert rounds and not any(file.exists() for file in rounds)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
