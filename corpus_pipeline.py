@@ -3,10 +3,14 @@
 Each stage takes the session, the documents that the stage before it kept and the data folder, where
 ``labels`` and ``benchmark`` lie. All but the last return whole input rows, whatever their columns.
 A null text counts as empty, and no documents give no rows.
+
+As a script: ``spark-submit corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER``.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starassay.llm.decontamination.passages import drop_contaminated
@@ -16,6 +20,7 @@ from starassay.llm.quality.classifier import drop_low_quality
 from starassay.llm.queries import quality_model, read_table
 from starassay.llm.tasks import store_step
 from starassay.llm.tokens.encoding import encode_texts
+from starassay.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store_step(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the result")
+    given = parser.parse_args()
+    run(build_session(), given.data).write.parquet(given.output)
