@@ -24,9 +24,10 @@ from starassay.toolkit.scratch import application_folder, materialize
 
 Columns = Mapping[str, Any]
 
-BLOCK_BYTES = 2**22
+BLOCK_BYTES = 2**21
 # Counted for every row besides its text, so that a block of tiny texts is bounded too.
 _ROW_BYTES = 64
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied_applications: set[str] = set()
 
@@ -57,11 +58,12 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that ``compute`` makes of each partition's batches."""
-    supply_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = arrow_schema(schema)
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (record_batch(columns, layout) for columns in compute(batches))
+        yield from (record_batch(columns, layout) for columns in compute(batches))
+        _release_memory()
 
     return rows.mapInArrow(results, schema)
 
@@ -70,7 +72,7 @@ def map_groups(
     rows: DataFrame, keys: list[str], compute: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """The rows that ``compute`` makes of each group. The caller must bound a group's size."""
-    supply_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = arrow_schema(schema)
 
     def result(group: pa.Table) -> pa.Table:
@@ -83,22 +85,37 @@ def map_cogroups(
     left: DataFrame,
     right: DataFrame,
     keys: list[str],
-    compute: Callable[[pa.Table, pa.Table], Columns],
+    compute: Callable[[pa.Table, pa.Table], Columns | None],
     schema: str,
 ) -> DataFrame:
-    """Like ``map_groups``, for the rows that two frames have of one key."""
-    supply_package(left.sparkSession)
+    """Like ``map_groups``, for the rows that two frames have of one key. ``None`` is no rows."""
+    prepare_workers(left.sparkSession)
     layout = arrow_schema(schema)
 
     def result(first: pa.Table, second: pa.Table) -> pa.Table:
-        return pa.table(record_batch(compute(first, second), layout))
+        columns = compute(first, second)
+        return layout.empty_table() if columns is None else pa.table(record_batch(columns, layout))
 
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(result, schema)
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches cut into blocks with at most ``BLOCK_BYTES`` of text, or with one longer text."""
-    return (batch[block] for batch in batches for block in _blocks(batch["text"]))
+def text_blocks(
+    batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows in order, in blocks with at most ``block_bytes`` of text or with one longer text."""
+    parts, room = [], block_bytes
+    for batch in batches:
+        offsets, start = offsets_of(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES), 0
+        while start < len(batch):
+            fitting = int(np.searchsorted(offsets, offsets[start] + room, "right")) - 1
+            end = max(fitting, start if parts else start + 1)
+            parts.append(batch[start:end])
+            room, start = room - (offsets[end] - offsets[start]), end
+            if end < len(batch):
+                yield pa.concat_batches(parts)
+                parts, room = [], block_bytes
+    if parts:
+        yield pa.concat_batches(parts)
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -128,7 +145,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def supply_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Supply this library to Python workers and, unless the session says otherwise, small batches.
+
+    Spark's default batch of 64 MiB is held several times over on both sides of every worker.
+    """
+    _supply_package(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, BLOCK_BYTES)
+
+
+def _supply_package(spark: SparkSession) -> None:
     """Let executors import this library, unless it already came in an archive by ``--py-files``."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
     if context.applicationId in _supplied_applications or not package.is_dir():
@@ -144,26 +171,22 @@ def supply_package(spark: SparkSession) -> None:
 
 
 def _from_texts(spark: SparkSession, compute: Callable[[pa.Array], Columns], schema: str) -> Column:
-    supply_package(spark)
+    prepare_workers(spark)
     layout = arrow_schema(schema)
 
     def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for block in _blocks(texts):
-                yield record_batch(compute(texts[block]), layout).to_struct_array()
+        for block in text_blocks(pa.record_batch({"text": texts}) for texts in batches):
+            yield record_batch(compute(block["text"]), layout).to_struct_array()
+        _release_memory()
 
     # Spark would evaluate a deterministic function again for a filter on its result.
     return F.arrow_udf(results, schema).asNondeterministic()(text_bytes())
 
 
-def _blocks(texts: pa.Array) -> Iterator[slice]:
-    offsets = offsets_of(pc.binary_length(texts).to_numpy() + _ROW_BYTES)
-    start = 0
-    while start < len(texts):
-        fitting = int(np.searchsorted(offsets, offsets[start] + BLOCK_BYTES, "right")) - 1
-        end = max(fitting, start + 1)
-        yield slice(start, end)
-        start = end
+def _release_memory() -> None:
+    """A worker lives on after its task, and its allocators would keep all that they ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def _typed(values: Any, kind: pa.DataType) -> pa.Array:

@@ -8,6 +8,7 @@ sends each to the tokenizer once and remembers the answer.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import cached_property
 from itertools import batched, chain
 from typing import NamedTuple
@@ -20,14 +21,14 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, normalizers
 
-from starassay.llm.arrays import binary_array, binary_parts, offsets_of, owners_at
+from starassay.llm.arrays import binary_array, binary_parts, offsets_of, owners_at, positions_in
 from starassay.llm.tokens.piece_model import MARKER, Kind, PieceModel
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
 _MAX_MODEL_BYTES = 2**26
 _REMEMBERED_SEGMENTS, _REMEMBERED_SEGMENT_BYTES = 2**20, 32
-_SEGMENTS_PER_CALL, _SEGMENTS_PER_INPUT = 2**15, 256
+_SEGMENTS_PER_CALL, _SEGMENTS_PER_INPUT = 2**12, 256
 _ID_BYTES = np.dtype(np.int32).itemsize
 # Appended to a model file, this normaliser message turns off character map, prefix and trimming.
 _NO_NORMALIZATION = bytes.fromhex("1a06 1200 1800 2000")
@@ -69,7 +70,7 @@ class Codec:
 
     def __init__(self, proto: bytes, threads: int = 1, verify: bool = False) -> None:
         self.proto, self._threads, self._verify = proto, threads, verify
-        self._remembered: dict[bytes, bytes] = {}
+        self._known_segments = self._known_ids = pa.array([], pa.large_binary())
 
     @cached_property
     def model(self) -> PieceModel:
@@ -81,7 +82,7 @@ class Codec:
         data, bounds = binary_parts(self._normalized(texts))
         cuts = self._cuts(data, bounds)
         segments = binary_array(data, cuts).dictionary_encode()
-        packed, disputed = self._look_up(segments.dictionary.to_numpy(zero_copy_only=False))
+        packed, disputed = self._look_up(segments.dictionary)
         id_bytes, id_offsets = binary_parts(packed.take(segments.indices))
         first_segments = np.searchsorted(cuts, bounds)
         ids, offsets = np.frombuffer(id_bytes, np.int32), id_offsets[first_segments] // _ID_BYTES
@@ -123,33 +124,43 @@ class Codec:
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, segments: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    def _look_up(self, segments: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Each distinct segment's ids as bytes, and whether the two libraries disagree on it."""
-        packed = pa.array(list(map(self._remembered.get, segments)), pa.large_binary())
-        is_new, disputed, answers = packed.is_null(), np.zeros(len(segments), bool), []
-        for places in batched(pc.indices_nonzero(is_new).to_pylist(), _SEGMENTS_PER_CALL):
-            strings = [segments[place].decode() for place in places]
-            found = self._tokenize(strings)
-            expected = self._tokenize_by_library(strings) if self._verify else found
-            for place, ids, wanted in zip(places, found, expected, strict=True):
-                if ids != wanted:
-                    disputed[place] = True
-                elif self._is_worth_remembering(segment := segments[place]):
-                    self._remembered[segment] = ids
-            answers += found
-        return pc.replace_with_mask(packed, is_new, pa.array(answers, packed.type)), disputed
-
-    def _is_worth_remembering(self, segment: bytes) -> bool:
-        has_room = len(self._remembered) < _REMEMBERED_SEGMENTS
-        return has_room and len(segment) <= _REMEMBERED_SEGMENT_BYTES
-
-    def _tokenize(self, segments: list[str]) -> list[bytes]:
+        places = positions_in(self._known_segments, segments)
+        entries = np.full(len(segments), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        is_new, disputed = entries < 0, np.zeros(len(segments), bool)
+        packed = self._known_ids.take(pa.array(entries, mask=is_new))
+        if is_new.any():
+            found, disputed[is_new] = self._learn(segments.filter(is_new))
+            packed = pc.replace_with_mask(packed, is_new, found)
+        return packed, disputed
+
+    def _learn(self, segments: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Encode new segments and, while there is room, remember the short, undisputed ones."""
+        strings = segments.cast(pa.large_string())
+
+        def by(tokenize: Callable[[list[str]], pa.Array]) -> pa.Array:
+            starts = range(0, len(strings), _SEGMENTS_PER_CALL)
+            calls = (strings.slice(start, _SEGMENTS_PER_CALL).to_pylist() for start in starts)
+            return pa.concat_arrays(map(tokenize, calls))
+
+        found = by(self._tokenize)
+        agreed = pc.equal(found, by(self._tokenize_by_library) if self._verify else found)
+        if len(self._known_segments) < _REMEMBERED_SEGMENTS:
+            is_short = pc.less_equal(pc.binary_length(segments), _REMEMBERED_SEGMENT_BYTES)
+            keep = pc.and_(agreed, is_short)
+            self._known_segments = pa.concat_arrays([self._known_segments, segments.filter(keep)])
+            self._known_ids = pa.concat_arrays([self._known_ids, found.filter(keep)])
+        return found, ~agreed.to_numpy(zero_copy_only=False)
+
+    def _tokenize(self, segments: list[str]) -> pa.Array:
         inputs = list(batched(segments, _SEGMENTS_PER_INPUT))
         results = self._tokenizer.encode_batch(inputs, is_pretokenized=True)
         lengths = np.concatenate([np.bincount(result.word_ids) for result in results])
         return _packed([result.ids for result in results], lengths)
 
-    def _tokenize_by_library(self, segments: list[str]) -> list[bytes]:
+    def _tokenize_by_library(self, segments: list[str]) -> pa.Array:
         results = self._library.encode(segments, num_threads=self._threads)
         return _packed(results, np.fromiter(map(len, results), np.int64))
 
@@ -197,7 +208,6 @@ def _byte_pairs(data: bytes) -> np.ndarray:
     return values[:-1].astype(np.uint16) << 8 | values[1:]
 
 
-def _packed(ids: list[list[int]], lengths: np.ndarray) -> list[bytes]:
+def _packed(ids: list[list[int]], lengths: np.ndarray) -> pa.Array:
     flat = np.fromiter(chain.from_iterable(ids), np.int32)
-    packed = binary_array(flat.tobytes(), offsets_of(lengths) * _ID_BYTES)
-    return packed.to_numpy(zero_copy_only=False).tolist()
+    return binary_array(flat.tobytes(), offsets_of(lengths) * _ID_BYTES)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from starassay.llm.arrays import list_array, offsets_of
-from starassay.llm.tasks import Columns, annotate, supply_package
+from starassay.llm.tasks import Columns, annotate, prepare_workers
 from starassay.llm.tokens.codec import shared_codec
 
 
@@ -50,7 +50,7 @@ def decode_ids(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     vocabulary counts as the unknown piece. Bytes that form no character become U+FFFD.
     """
     codec = shared_codec(rows.sparkSession, model_path)
-    supply_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
