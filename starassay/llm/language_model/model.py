@@ -4,18 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starassay.llm.arrays import combine_hashes, positions_in
-from starassay.llm.language_model.ngrams import Lexicon, unpack
+from starassay.llm.language_model.ngrams import Lexicon
+from starassay.llm.language_model.parcels import decompress
+from starassay.llm.shared_files import create_file, open_file
 from starassay.llm.tasks import shuffle_partitions
 
 # Counts above this are trusted as they are.
 MAX_DISCOUNTED = 5
 
+TABLE_COLUMNS = "shard long, length int, parcel binary"
+
 _SHARDS_PER_TASK = 4
 
 
@@ -27,7 +32,7 @@ class Summary:
         order: The words in the longest n-grams.
         shards: Into how many shards the n-grams are divided.
         tokens, vocabulary: The number of training tokens, and of distinct ones.
-        discounts: Per length of n-gram, the factor for each count up to ``MAX_DISCOUNTED`` + 1.
+        discounts: A row of ``good_turing_discounts`` for each length of n-gram.
         unseen_count: What discounting takes from single words and gives to the unknown word.
         unigram_total: What the discounted counts of single words are divided by.
         word_counts, word_totals, word_backoffs: By code, what a shard would say of a common word.
@@ -37,7 +42,7 @@ class Summary:
     shards: int
     tokens: int
     vocabulary: int
-    discounts: Mapping[int, np.ndarray]
+    discounts: np.ndarray
     unseen_count: float
     unigram_total: float
     lexicon: Lexicon
@@ -47,7 +52,7 @@ class Summary:
 
     def discounted(self, length: int, counts: np.ndarray) -> np.ndarray:
         """The Good-Turing estimates for counts of n-grams of this length."""
-        return counts * self.discounts[length].take(counts.astype(np.int64), mode="clip")
+        return counts * self.discounts[length - 1].take(counts.astype(np.int64), mode="clip")
 
 
 @dataclass(frozen=True)
@@ -62,13 +67,30 @@ class KatzModel:
     summary: Summary
     tables: DataFrame
 
+    def save(self, path: str) -> None:
+        """Keep the model in a new shared folder, to score other corpora with later."""
+        self.tables.write.partitionBy("length").parquet(f"{path}/tables")
+        arrays = vars(self.summary) | {"lexicon": self.summary.lexicon.hashes}
+        np.savez(content := BytesIO(), **arrays)
+        with create_file(f"{path}/summary.npz") as stream:
+            stream.write(content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> KatzModel:
+        """The model that ``save`` wrote."""
+        with open_file(f"{path}/summary.npz") as stream:
+            arrays = np.load(BytesIO(stream.read()))
+        stored = {name: array if array.ndim else array.item() for name, array in arrays.items()}
+        tables = spark.read.schema(TABLE_COLUMNS).parquet(f"{path}/tables")
+        return cls(Summary(**stored | {"lexicon": Lexicon(stored["lexicon"])}), tables)
+
 
 class Shard:
     """The rows that a model's tables have for one shard. Whatever they lack has the value 0."""
 
     def __init__(self, rows: pa.Table | pa.RecordBatch) -> None:
         parcels = zip(rows["length"].to_pylist(), rows["parcel"].to_pylist(), strict=True)
-        self.tables = {length: unpack([parcel]) for length, parcel in parcels}
+        self.tables = {length: decompress(parcel) for length, parcel in parcels}
 
     def counts(self, ngrams: np.ndarray, order: int) -> np.ndarray:
         """How often n-grams of any one length up to ``order`` occur."""

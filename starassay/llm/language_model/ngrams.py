@@ -1,4 +1,4 @@
-"""N-grams as matrices of word codes, and their way to the shard that holds them.
+"""N-grams as matrices of word codes, and the shard that holds each.
 
 Tokens are the runs between white space, with A to Z in lower case, and then one end per text. A
 matrix has a column per n-gram and its **last** word in row 0, so its first rows are its suffixes.
@@ -6,18 +6,18 @@ matrix has a column per n-gram and its **last** word in row 0, so its first rows
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from xxhash import xxh3_64_intdigest
 
 from starassay.llm.arrays import combine_hashes, sort_order, starts_run
 from starassay.llm.words import WHITESPACE, Words
 
+# How much text is counted or scored at once. A larger block repeats more of its n-grams.
+BLOCK_BYTES = 2**22
 # The code of the padding before a text's first word.
 BEGIN = 0
 # The end of a text goes by the hash of the empty word, which no text contains.
@@ -95,32 +95,6 @@ def shards_of(ngrams: np.ndarray, shards: int) -> np.ndarray:
     return (combine_hashes([ngrams[0], before]) >> np.uint64(32)).astype(np.int64) % shards
 
 
-def parcels_by_shard(matrix: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    """The distinct ``shards`` in order, and for each its columns of ``matrix``, packed in order."""
-    order = sort_order(shards)
-    firsts = np.flatnonzero(starts_run(shards[order]))
-    parts = np.split(matrix[:, order], firsts, axis=1)[1:]
-    return shards[order[firsts]], [pack(part) for part in parts]
-
-
-def pack(matrix: np.ndarray) -> bytes:
-    """A matrix of 64-bit integers as a *parcel*: compressed, with bytes of equal rank together.
-
-    Spark shuffles a parcel as one row, at a small fraction of the cost of a row per n-gram.
-    """
-    values = np.ascontiguousarray(matrix, "<i8").view(np.uint8).reshape(len(matrix), -1, 8)
-    return bytes([len(matrix)]) + zstandard.compress(values.transpose(0, 2, 1).tobytes(), 1)
-
-
-def unpack(parcels: Iterable[bytes]) -> np.ndarray:
-    """The columns of one or more parcels, side by side."""
-    planes = [
-        np.frombuffer(zstandard.decompress(parcel[1:]), np.uint8).reshape(parcel[0], 8, -1)
-        for parcel in parcels
-    ]
-    return np.stack(np.concatenate(planes, axis=2).swapaxes(0, 1), axis=2).view("<i8")[..., 0]
-
-
 def _token_hashes(words: Words) -> np.ndarray:
     return np.append(words.hashes, _END_HASH).view(np.int64)
 

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starassay.llm.arrays import list_array, offsets_of, sort_order
+from starassay.llm.arrays import list_array, sort_order
 from starassay.llm.language_model.model import (
     KatzModel,
     Shard,
@@ -24,22 +24,15 @@ from starassay.llm.language_model.model import (
     by_shard,
     with_common_words,
 )
-from starassay.llm.language_model.ngrams import (
-    ngrams_of,
+from starassay.llm.language_model.ngrams import BLOCK_BYTES, ngrams_of, shards_of
+from starassay.llm.language_model.parcels import (
+    compress,
+    decompress,
     pack,
     parcels_by_shard,
-    shards_of,
     unpack,
 )
-from starassay.llm.tasks import (
-    BLOCK_BYTES,
-    Columns,
-    map_batches,
-    map_cogroups,
-    map_groups,
-    text_blocks,
-    text_bytes,
-)
+from starassay.llm.tasks import Columns, map_batches, map_cogroups, text_blocks, text_bytes
 
 # A shard is copied into as many lanes as it takes for each to answer about this much text.
 _LANE_BYTES = 2**24
@@ -54,37 +47,40 @@ def score_texts(docs: DataFrame, model: KatzModel, lane_bytes: int = _LANE_BYTES
     own, whether their ids are null or repeated. Other columns are not read.
     """
     summary = docs.sparkSession.sparkContext.broadcast(model.summary)
-    rows = docs.select(F.col("doc_id").alias("doc_id"), text_bytes())
+    rows = docs.select("doc_id", text_bytes())
     size = rows.selectExpr("coalesce(sum(length(text) + 1), 0)").first()[0]
     lanes = size // (model.summary.shards * lane_bytes) + 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         first_block = TaskContext.get().partitionId() << 32
-        for block, batch in enumerate(text_blocks(batches), first_block):
+        for block, batch in enumerate(text_blocks(batches, BLOCK_BYTES), first_block):
             yield _questions(batch, block, summary.value)
 
-    def answer(questions: pa.Table, tables: pa.Table) -> Columns:
+    def answer(questions: pa.Table, tables: pa.Table) -> Columns | None:
         return _answers(questions, tables, summary.value.order)
 
-    def evaluate(answers: pa.Table) -> Columns:
-        return _scores(answers, summary.value)
+    def evaluate(sent: pa.Table, answers: pa.Table) -> Columns | None:
+        return _scores(sent, answers, summary.value) if _is_layout(sent) else None
 
     id_type = rows.dtypes[0][1]
-    letters = f"shard long, block long, parcel binary, doc_ids array<{id_type}>"
+    asked = f"shard long, block long, parcel binary, doc_ids array<{id_type}>"
+    answered = "shard long, lane long, sender long, parcel binary"
     scores = f"""
         doc_id {id_type}, n_tokens long, n_known long,
         log10_probability double, log10_baseline double
     """
     # With a fixed order, a task that is run again after a loss forms the very same blocks.
     ordered = rows.sortWithinPartitions(F.xxhash64("text"), "doc_id")
-    questions = map_batches(ordered, ask, letters).selectExpr(
+    questions = map_batches(ordered, ask, asked).selectExpr(
         "*", f"pmod(xxhash64(block), {lanes}) AS lane"
     )
     tables = model.tables.selectExpr("*", f"explode(sequence(0L, {lanes - 1})) AS lane")
     groups = model.summary.shards * lanes + size // BLOCK_BYTES
-    sides = (by_shard(side, groups, "lane") for side in (questions, tables))
-    answers = map_cogroups(*sides, ["shard", "lane"], answer, letters)
-    return map_groups(answers, ["block"], evaluate, scores)
+    questions, tables = (by_shard(side, groups, "lane") for side in (questions, tables))
+    answers = map_cogroups(questions, tables, ["shard", "lane"], answer, answered)
+    # Answers are addressed to their layout, which Spark reads from the first shuffle again.
+    replies = by_shard(answers, groups, "lane")
+    return map_cogroups(questions, replies, ["shard", "lane"], evaluate, scores)
 
 
 def _questions(batch: pa.RecordBatch, block: int, summary: Summary) -> Columns:
@@ -94,37 +90,45 @@ def _questions(batch: pa.RecordBatch, block: int, summary: Summary) -> Columns:
     addresses, parcels = parcels_by_shard(ngrams, shards)
     answer_of = np.empty_like(shards)
     answer_of[sort_order(shards)] = np.arange(len(shards))
-    layout = pack(np.concatenate((offsets, answer_of[ngram_at]))[None])
+    layout = compress(np.concatenate((offsets, answer_of[ngram_at]))[None])
     return {
         "shard": np.append(-1 - block, addresses),
         "block": np.full(len(parcels) + 1, block),
-        "parcel": [layout, *parcels],
-        "doc_ids": list_array(batch["doc_id"], [0, *[len(batch)] * (len(parcels) + 1)]),
+        "parcel": pa.concat_arrays([pa.array([layout], parcels.type), parcels]),
+        "doc_ids": list_array(batch["doc_id"], np.append(0, np.full(len(parcels) + 1, len(batch)))),
     }
 
 
-def _answers(questions: pa.Table, tables: pa.Table, order: int) -> pa.Table:
-    """Replace each parcel of n-grams by the rows that ``_Block`` describes. Layouts pass."""
-    if len(questions) == 0 or questions["shard"][0].as_py() < 0:
-        return questions
-    shard, asked = Shard(tables), [unpack([parcel]) for parcel in questions["parcel"].to_pylist()]
-    ngrams = np.hstack(asked)
-    rows = [np.maximum(ngrams[0], -1)]
+def _is_layout(sent: pa.Table) -> bool:
+    return sent["shard"][0].as_py() < 0
+
+
+def _answers(questions: pa.Table, tables: pa.Table, order: int) -> Columns | None:
+    """For each parcel of n-grams, one of the rows that ``_Block`` describes."""
+    if len(questions) == 0 or _is_layout(questions):
+        return None
+    shard, (ngrams, offsets) = Shard(tables), unpack(questions["parcel"], order)
+    rows = [np.maximum(ngrams[0] + 1, 0)]
     for length in range(1, order + 1):
         found = [shard.counts(ngrams[:length], order)]
         if length < order:
             found.extend(shard.weights(ngrams[:length]))
         rows += [row * (ngrams[0] < 0) for row in found] if length == 1 else found
-    parts = np.split(np.array(rows), offsets_of([part.shape[1] for part in asked])[1:-1], axis=1)
-    return questions.drop_columns("parcel").append_column("parcel", [list(map(pack, parts))])
+    return {
+        "shard": -1 - questions["block"].to_numpy(),
+        "lane": questions["lane"],
+        "sender": questions["shard"],
+        "parcel": pack(np.array(rows), offsets),
+    }
 
 
-def _scores(answers: pa.Table, summary: Summary) -> Columns:
-    answers = answers.sort_by("shard")
-    doc_ids = answers["doc_ids"][0].values
-    layout, *parcels = answers["parcel"].to_pylist()
-    offsets, answer_at = np.split(unpack([layout])[0], [len(doc_ids) + 1])
-    block = _Block(unpack(parcels), answer_at, summary)
+def _scores(layout: pa.Table, answers: pa.Table, summary: Summary) -> Columns:
+    doc_ids = layout["doc_ids"][0].values
+    offsets, answer_at = np.split(decompress(layout["parcel"][0].as_py())[0], [len(doc_ids) + 1])
+    values, _ = unpack(answers.sort_by("sender")["parcel"], rows=3 * summary.order - 1)
+    if values.shape[1] != answer_at.max() + 1:
+        raise RuntimeError("the documents changed while they were being scored")
+    block = _Block(values, answer_at, summary)
 
     def per_text(values: np.ndarray) -> np.ndarray:
         values[offsets[:-1]] = 0
@@ -144,14 +148,14 @@ def _scores(answers: pa.Table, summary: Summary) -> Columns:
 class _Block:
     """What the model knows at every position of a block.
 
-    Row 0 of the answers is the last word's code, or -1 outside the lexicon. For each length of
-    suffix there follow its count and, below the model's order, its total and backoff as a context.
+    Row 0 of the answers is the last word's code plus 1, or 0 outside the lexicon. Then come each
+    suffix's count and, below the model's order, its total and backoff weight as a context.
     """
 
     def __init__(self, answers: np.ndarray, answer_at: np.ndarray, summary: Summary) -> None:
         common = (summary.word_counts, summary.word_totals, summary.word_backoffs.view(np.int64))
         for row, by_code in zip(answers[1:], common, strict=False):
-            row[:] = with_common_words(row, answers[0], by_code)
+            row[:] = with_common_words(row, answers[0] - 1, by_code)
         self._counts, self._totals, self._backoffs = answers[1::3], answers[2::3], answers[3::3]
         self._here, self._before = answer_at, np.roll(answer_at, 1)
         self._summary = summary

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from starassay.functions.columns import named
 from starassay.llm.language_model.model import (
     MAX_DISCOUNTED,
+    TABLE_COLUMNS,
     KatzModel,
     Shard,
     Summary,
@@ -23,15 +24,14 @@ from starassay.llm.language_model.model import (
 )
 from starassay.llm.language_model.ngrams import (
     BEGIN,
+    BLOCK_BYTES,
     Lexicon,
     ngrams_of,
-    pack,
-    parcels_by_shard,
     shards_of,
     sum_by_ngram,
     token_counts,
-    unpack,
 )
+from starassay.llm.language_model.parcels import compress, parcels_by_shard, unpack
 from starassay.llm.tasks import (
     Columns,
     map_batches,
@@ -41,8 +41,6 @@ from starassay.llm.tasks import (
     text_bytes,
 )
 
-_TABLES = "shard long, length int, parcel binary"
-
 
 def train_katz(
     docs: DataFrame, order: int = 2, common_words: int = 2**18, shard_tokens: int = 2**20
@@ -64,7 +62,8 @@ def train_katz(
     texts = docs.select(text_bytes())
     summary = _summarise_words(texts, order, common_words, shard_tokens)
     counts = tables = store_step(_count_ngrams(texts, summary))
-    summary = replace(summary, discounts=summary.discounts | _ngram_discounts(counts, order))
+    discounts = np.vstack((summary.discounts, *_ngram_discounts(counts, order)))
+    summary = replace(summary, discounts=discounts)
     for length in range(1, order):
         weights = store_step(_context_weights(counts, tables, summary, length))
         tables = tables.unionByName(weights)
@@ -75,10 +74,8 @@ def train_katz(
 
 def _summarise_words(texts: DataFrame, order: int, common_words: int, shard_tokens: int) -> Summary:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            found = np.hstack([token_counts(block["text"]) for block in text_blocks([batch])])
-            words = pa.array(found[0]).dictionary_encode()
-            yield {"word": words.dictionary, "n": np.bincount(words.indices, found[1]).astype(int)}
+        for block in text_blocks(batches, BLOCK_BYTES):
+            yield dict(zip(("word", "n"), token_counts(block["text"]), strict=True))
 
     counted = map_batches(texts, count, "word long, n long")
     vocabulary = store_step(counted.groupBy("word").agg(*named(n="sum(n)")))
@@ -97,7 +94,7 @@ def _summarise_words(texts: DataFrame, order: int, common_words: int, shard_toke
         shards=tokens // shard_tokens + 1,
         tokens=tokens,
         vocabulary=int(words.sum()),
-        discounts={1: discounts},
+        discounts=discounts[None],
         unseen_count=float(unseen_count),
         unigram_total=float(unigram_total),
         lexicon=Lexicon(common["word"].to_numpy()),
@@ -113,21 +110,22 @@ def _count_ngrams(texts: DataFrame, summary: Summary) -> DataFrame:
     lexicon = texts.sparkSession.sparkContext.broadcast(summary.lexicon)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, BLOCK_BYTES):
             ngrams, ngram_at, _ = ngrams_of(block["text"], lexicon.value, order)
             counted = np.vstack((ngrams, np.bincount(ngram_at)))[:, ngrams[0] != BEGIN]
             yield _addressed(counted, order, shards)
 
     def merge(parcels: pa.Table) -> Columns:
-        counted = unpack(parcels["parcel"].to_pylist())
+        counted, _ = unpack(parcels["parcel"], order + 1)
         ngrams, counts = sum_by_ngram(counted[:-1], counted[-1])
         return _table(parcels, np.vstack((ngrams, counts.astype(np.int64))), order)
 
-    parcels = by_shard(map_batches(texts, count, _TABLES), shards)
-    return map_groups(parcels, ["shard"], merge, _TABLES)
+    parcels = by_shard(map_batches(texts, count, TABLE_COLUMNS), shards)
+    return map_groups(parcels, ["shard"], merge, TABLE_COLUMNS)
 
 
-def _ngram_discounts(counts: DataFrame, order: int) -> dict[int, np.ndarray]:
+def _ngram_discounts(counts: DataFrame, order: int) -> list[np.ndarray]:
+    """The discounts for each length from two words up."""
     lengths, small = range(2, order + 1), np.arange(MAX_DISCOUNTED + 2)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -141,7 +139,7 @@ def _ngram_discounts(counts: DataFrame, order: int) -> dict[int, np.ndarray]:
     counts_of_counts = defaultdict(dict)
     for length, count, ngrams in tallies.groupBy("length", "n").sum("ngrams").collect():
         counts_of_counts[length][count] = ngrams
-    return {length: good_turing_discounts(counts_of_counts[length]) for length in lengths}
+    return [good_turing_discounts(counts_of_counts[length]) for length in lengths]
 
 
 def _context_weights(
@@ -163,25 +161,26 @@ def _context_weights(
                 shorter = with_common_words(shorter, ngrams[0], model.word_counts)
             freed = seen - model.discounted(length + 1, seen)
             covered = model.discounted(length, shorter)
-            contexts, *sums = sum_by_ngram(ngrams[1:], seen, freed, covered)
-            summed = np.vstack((contexts, np.array(sums).view(np.int64)))
+            contexts, seen, *masses = sum_by_ngram(ngrams[1:], seen, freed, covered)
+            summed = np.vstack((contexts, seen.astype(np.int64), np.array(masses).view(np.int64)))
             yield _addressed(summed, length, model.shards)
 
     def weigh(rows: pa.Table) -> Columns:
         model, is_sum = shared.value, rows["length"].to_numpy() == length
         if not is_sum.any():
             return rows[:0]
-        summed = unpack(rows["parcel"].filter(is_sum).to_pylist())
-        contexts, seen, freed, covered = sum_by_ngram(summed[:length], *summed[length:].view(float))
+        summed, _ = unpack(rows["parcel"].filter(is_sum), length + 3)
+        parts = (summed[:length], summed[length], *summed[-2:].view(float))
+        contexts, seen, freed, covered = sum_by_ngram(*parts)
         total, freed = with_reserve(seen, freed)
         shorter_total = _totals(Shard(rows.filter(~is_sum)), contexts[:-1], model)
         backoff = np.log10(freed / total * shorter_total / (shorter_total - covered))
         weights = np.vstack((contexts, total.astype(np.int64), backoff.view(np.int64)))
         return _table(rows, weights, length)
 
-    sums = map_batches(counts, partial_sums, _TABLES)
+    sums = map_batches(counts, partial_sums, TABLE_COLUMNS)
     rows = sums.unionByName(tables.where(f"length = {length - 1}"))
-    return map_groups(by_shard(rows, summary.shards), ["shard"], weigh, _TABLES)
+    return map_groups(by_shard(rows, summary.shards), ["shard"], weigh, TABLE_COLUMNS)
 
 
 def _with_word_weights(summary: Summary, weights: DataFrame) -> Summary:
@@ -224,8 +223,8 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
 def _addressed(matrix: np.ndarray, length: int, shards: int) -> Columns:
     """The columns of a matrix that begins with n-grams, in a parcel for each of their shards."""
     addresses, parcels = parcels_by_shard(matrix, shards_of(matrix[:length], shards))
-    return {"shard": addresses, "length": [length] * len(parcels), "parcel": parcels}
+    return {"shard": addresses, "length": np.full(len(parcels), length), "parcel": parcels}
 
 
 def _table(group: pa.Table, matrix: np.ndarray, length: int) -> Columns:
-    return {"shard": group["shard"][:1], "length": [length], "parcel": [pack(matrix)]}
+    return {"shard": group["shard"][:1], "length": [length], "parcel": [compress(matrix)]}

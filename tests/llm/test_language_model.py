@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from contextlib import redirect_stdout
+from io import StringIO
 from math import log10
 from random import Random
 from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from starassay.llm.language_model.model import good_turing_discounts
+from starassay.llm.language_model.model import KatzModel, good_turing_discounts
+from starassay.llm.language_model.parcels import parcels_by_shard, unpack
 from starassay.llm.language_model.scoring import score_texts
 from starassay.llm.language_model.training import train_katz
 from starassay.llm.queries import language_model_scores, read_table
@@ -110,6 +117,27 @@ def test_a_very_long_text_of_one_word_pair(spark):
     assert_close(scored.collect(), [(doc_id, *textbook.scores(text)) for doc_id, text in rows])
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(*[st.integers(-(2**63), 2**63 - 1)] * 2, st.integers(0, 3)), min_size=1))
+def test_parcels_give_back_any_numbers_by_shard(columns):
+    matrix = np.array(columns * 2).T
+    shards, parcels = parcels_by_shard(matrix, matrix[2])
+    restored, offsets = unpack(pa.chunked_array([parcels]), 3)
+    assert list(zip(*restored, strict=True)) == sorted(columns * 2, key=lambda column: column[2])
+    assert np.array_equal(np.repeat(shards, np.diff(offsets)), restored[2])
+
+
+def test_a_saved_model_scores_alike_and_texts_are_split_only_once(spark, output):
+    docs = table(spark, ODD_ROWS)
+    model = train_katz(docs.where("doc_id > 903"), order=3, common_words=2)
+    model.save(output)
+    scored = score_texts(docs, KatzModel.load(spark, output))
+    assert bag(scored) == bag(score_texts(docs, model))
+    with redirect_stdout(StringIO()) as plan:
+        scored.explain()
+    assert "ReusedExchange" in plan.getvalue()
+
+
 def test_either_corpus_may_be_empty(spark):
     model = train_katz(table(spark, []))
     assert bag(score_texts(table(spark, [(1, "a b")]), model)) == bag([(1, 3, 0, 0, 0)])
