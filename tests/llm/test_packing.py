@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from starassay.llm.queries import packed_sequences, token_length_histogram
@@ -67,6 +68,22 @@ def test_the_files_are_plain_numpy_with_positions_that_reset(spark, output, libr
         assert segments["doc_id"].tolist() == [2, 1, 3]
 
 
+def test_a_task_that_is_lost_half_way_doubles_nothing(spark, output, library):
+    def lost_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost for the test")
+
+    docs = spark.range(4_000, numPartitions=1).selectExpr(
+        "id AS doc_id", "repeat('a ', 2000) AS text"
+    )
+    manifest = write_packed(docs.mapInArrow(lost_once, docs.schema), output, Packing(pool_tokens=1))
+    assert len(list(Path(output).glob("*.ids.npy"))) > manifest.count()
+    assert sum(
+        row.n_docs for row in manifest.collect()
+    ) == read_packed(spark, output).count() == 4_000
+
+
 def test_no_documents_give_no_shards_and_a_used_folder_is_refused(spark, output, library):
     assert write_packed(table(spark, []), output).count() == read_packed(spark, output).count() == 0
     with pytest.raises(AnalysisException, match="already exists"):
