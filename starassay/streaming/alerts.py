@@ -61,7 +61,7 @@ def stream_star_sprees(
     sprees = job.log("sprees", _widest_sittings)
 
     def apply(rows: DataFrame, batch: int) -> None:
-        stars.add(rows.distinct())
+        stars.add(rows.distinct(), batch)
         sittings = _sittings_around(rows, stars, gap_seconds)
         sprees.append(sittings.where(f"n_repos >= {min_repos}"), batch)
 

@@ -14,7 +14,7 @@ from starassay.toolkit.files import Folder, one_task_per_core
 
 @dataclass(frozen=True)
 class DailyRows:
-    """A plain Parquet table with ``day=...`` folders that holds each ``identity`` once."""
+    """A Parquet table with folders ``day=.../batch=...`` that holds each ``identity`` once."""
 
     spark: SparkSession
     path: str
@@ -23,21 +23,26 @@ class DailyRows:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of ``days``, for which no other day's folder is even listed."""
-        reader, paths = self.spark.read.schema(self.schema), [self.path]
+        return self._stored(days).select(*self.schema.names)
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Store those of the distinct ``rows`` that are new. A repeated batch replaces itself."""
+        earlier = self._stored(days_of(rows)).where(f"batch < {batch}")
+        unseen = rows.join(earlier, list(self.identity), "left_anti")
+        by_day = unseen.selectExpr(*self.schema.names, f"{batch} AS batch").hint("rebalance", "day")
+        writer = by_day.write.option("partitionOverwriteMode", "dynamic")
+        with one_task_per_core(self.spark):
+            writer.parquet(self.path, "overwrite", ["day", "batch"])
+
+    def _stored(self, days: Collection[date] | None) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*self.schema]).add("batch", "long"))
+        paths, folder = [self.path], Folder(self.spark, self.path)
         if days is not None:
-            folder = Folder(self.spark, self.path)
             paths = [f"{self.path}/day={day}" for day in days if folder.has(f"day={day}")]
         if paths:
             reader = reader.option("basePath", self.path)
         with one_task_per_core(self.spark):
-            return reader.parquet(*paths).select(*self.schema.names)
-
-    def add(self, rows: DataFrame) -> None:
-        """Append those of the distinct ``rows`` that are new, so a repeated batch adds nothing."""
-        unseen = rows.join(self.read(days_of(rows)), list(self.identity), "left_anti")
-        by_day = unseen.select(*self.schema.names).hint("rebalance", "day")
-        with one_task_per_core(self.spark):
-            by_day.write.parquet(self.path, "append", "day")
+            return reader.parquet(*paths)
 
 
 def days_of(rows: DataFrame) -> set[date]:

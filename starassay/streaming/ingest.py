@@ -34,7 +34,7 @@ def stream_archive_ingest(lines: DataFrame, job: StreamJob) -> LiveTable:
         refused = rows.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
         concurrently(
             job.spark,
-            lambda: events.add(latest_per_key(accepted, identity, ["line_id"])),
+            lambda: events.add(latest_per_key(accepted, identity, ["line_id"]), batch),
             lambda: quarantine.append(refused, batch),
         )
 

@@ -74,7 +74,7 @@ class Table:
         if staged := self._folder.read_note(_POINTER):
             untouched = rows.where(~_among(staged["column"], staged["touched"]))
             rows = untouched.unionByName(self._staged_rows(staged))
-        return rows.select(*self._layout()["columns"])
+        return rows.select(*[f"`{name.replace('`', '``')}`" for name in self._layout()["columns"]])
 
     def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the whole table."""
