@@ -4,23 +4,26 @@ Each stage takes the session, the documents that the stage before it kept and th
 ``labels`` and ``benchmark`` lie. All but the last return whole input rows, whatever their columns.
 A null text counts as empty, and no documents give no rows.
 
-As a script: ``spark-submit corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER``.
+As a script: ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``.
 """
 
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starassay.jobs.progress import resumable
 from starassay.llm.decontamination.passages import drop_contaminated
 from starassay.llm.dedup.exact import drop_copies
 from starassay.llm.dedup.jaccard import drop_near_copies
 from starassay.llm.quality.classifier import drop_low_quality
 from starassay.llm.queries import quality_model, read_table
-from starassay.llm.tasks import store_step
+from starassay.llm.tasks import freeing_shuffles
 from starassay.llm.tokens.encoding import encode_texts
 from starassay.session import build_session
+from starassay.toolkit.scratch import scratch_path, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,17 +60,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the folder's ``documents``, storing each result as Parquet."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply ``STAGES`` to the folder's ``documents`` and return the last result.
+
+    Each result is written as Parquet to ``<output>/<stage>`` and read back, so a run that is
+    stopped carries on after its last finished stage. By default nothing outlasts the application.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store_step(stage(spark, docs, sf_dir))
+    with resumable(spark, output or scratch_path(spark), "corpus", settings=sf_dir) as progress:
+        for name, stage in STAGES:
+            with scratch_scope(spark), freeing_shuffles(spark):
+                docs = progress.stored(name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
 if __name__ == "__main__":
     parser = ArgumentParser(description="Turn raw documents into token ids.")
     parser.add_argument("data", help="folder with documents, labels and benchmark")
-    parser.add_argument("output", help="new folder for the result")
+    parser.add_argument("output", help="folder for each stage's result")
     given = parser.parse_args()
-    run(build_session(), given.data).write.parquet(given.output)
+    run(build_session(), given.data, given.output)
