@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from random import Random
 
 import corpus_pipeline
 from starassay.llm.tasks import store_step
+from tests.builders import stopping_at
 from tests.llm.corpus import ODD_ROWS, prose, table, with_clashes
 
 
@@ -38,8 +40,13 @@ def test_each_stage_removes_its_fault_and_nothing_else(spark, tmp_path, library)
     assert encoded == {number: library.encode(texts[number]) for number in left}
 
 
-def test_odd_rows_pass_with_one_row_for_each_text(spark, tmp_path, library):
-    result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, ODD_ROWS))
+def test_odd_rows_pass_with_one_row_for_each_text_despite_a_stop(spark, tmp_path, output, library):
+    folder = write_folder(spark, tmp_path, ODD_ROWS)
+    with stopping_at("exact_dedup", after=True):
+        corpus_pipeline.run(spark, folder, output)
+    finished = set(Path(output, "quality_classifier").iterdir())
+    result = corpus_pipeline.run(spark, folder, output)
+    assert set(Path(output, "quality_classifier").iterdir()) == finished
     decoded = [library.decode(row.token_ids) for row in result.collect()]
     assert sorted(decoded) == sorted({text or "" for _, text in ODD_ROWS})
 
