@@ -82,7 +82,7 @@ def _with_originals(pages: DataFrame) -> DataFrame:
     salts = shuffle_partitions(pages)
     rows = pages.selectExpr(
         "page_id",
-        "coalesce(nullif(url, ''), 'about:blank') AS url",
+        "coalesce(nullif(make_valid_utf8(url), ''), 'about:blank') AS url",
         "CAST(coalesce(html, '') AS BINARY) AS payload",
         "unhex(sha2(coalesce(html, ''), 256)) AS digest",
         f"pmod(xxhash64(page_id), {salts}) AS salt",
