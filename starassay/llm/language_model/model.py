@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from starassay.llm.arrays import combine_hashes, positions_in
+from starassay.llm.arrays import combine_hashes, positions_in, starts_run
 from starassay.llm.language_model.ngrams import Lexicon
 from starassay.llm.language_model.parcels import decompress
 from starassay.llm.shared_files import create_file, open_file
@@ -96,11 +96,12 @@ class Shard:
         """How often n-grams of any one length up to ``order`` occur."""
         if order not in self.tables:
             return np.zeros(ngrams.shape[1], np.int64)
+        # The table is in order, so the n-grams that share a suffix lie together.
         table = self.tables[order]
-        both = np.concatenate((combine_hashes(table[: len(ngrams)]), combine_hashes(ngrams)))
-        numbers = pa.array(both).dictionary_encode().indices.to_numpy()
-        stored, asked = np.split(numbers, [table.shape[1]])
-        return np.bincount(stored, table[-1], len(both))[asked].astype(np.int64)
+        suffixes = combine_hashes(table[: len(ngrams)])
+        firsts = np.flatnonzero(starts_run(suffixes))
+        places = positions_in(combine_hashes(ngrams), suffixes[firsts])
+        return np.append(np.add.reduceat(table[-1], firsts), 0)[places]
 
     def weights(self, contexts: np.ndarray) -> np.ndarray:
         """Two rows: the contexts' totals, and the bits of their log10 backoff weights."""

@@ -80,8 +80,11 @@ def ngrams_of(
 
 def sum_by_ngram(ngrams: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct n-grams in order, and for each the sums of ``values``, as floats."""
-    codes, ranks = np.unique(ngrams, return_inverse=True)
-    firsts, group = _distinct(list(ranks), len(codes))
+    words = pa.array(ngrams.ravel()).dictionary_encode()
+    codes, ranks = np.unique(words.dictionary, return_inverse=True)
+    firsts, group = _distinct(
+        list(ranks[words.indices.to_numpy()].reshape(ngrams.shape)), len(codes)
+    )
     return ngrams[:, firsts], *(np.bincount(group, column, len(firsts)) for column in values)
 
 

@@ -6,6 +6,8 @@ packs all its parcels in a few array operations, so at worst an n-gram costs one
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -21,26 +23,21 @@ def parcels_by_shard(matrix: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray
     """The distinct ``shards`` in order, and for each a parcel of its columns, in order."""
     order = sort_order(shards)
     firsts = np.flatnonzero(starts_run(shards[order]))
-    return shards[order[firsts]], pack(matrix[:, order], np.append(firsts, len(order)))
+    return shards[order[firsts]], pack(matrix.take(order, axis=1), np.append(firsts, len(order)))
 
 
-def pack(matrix: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def pack(matrix: Sequence[np.ndarray], offsets: np.ndarray) -> pa.Array:
     """A parcel for each run of columns. Small numbers, and repeats in row 0, take one byte."""
-    columns = np.array(matrix.T, np.int64, order="C").view(np.uint64)
-    before = np.roll(columns[:, 0], 1)
+    before = np.roll(matrix[0], 1)
     before[offsets[:-1]] = 0
-    columns[:, 0] ^= before
-
-    values = columns.ravel()
-    sizes, is_long = np.ones(len(values), np.uint8), values >= _MORE
-    sizes[is_long] = 1 + np.searchsorted(_SIZE_STEPS, values[is_long], "right")
-    bounds = offsets_of(sizes)
-    data, places = np.empty(bounds[-1], np.uint8), bounds[:-1]
-    while len(values):
-        more = values >= _MORE
-        data[places] = values.astype(np.uint8) | more * np.uint8(_MORE)
-        places, values = places[more] + 1, values[more] >> 7
-    return binary_array(data.tobytes(), bounds[offsets * len(matrix)])
+    rows = [row.view(np.uint64) for row in (matrix[0] ^ before, *matrix[1:])]
+    sizes = [_sizes(row) for row in rows]
+    bounds = offsets_of(np.sum(sizes, axis=0, dtype=np.int64))
+    data, places = np.empty(bounds[-1], np.uint8), bounds[:-1].copy()
+    for row, size in zip(rows, sizes, strict=True):
+        _write(data, places, row)
+        places += size
+    return binary_array(data.data, bounds[offsets])
 
 
 def unpack(parcels: pa.ChunkedArray, rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,14 +45,10 @@ def unpack(parcels: pa.ChunkedArray, rows: int) -> tuple[np.ndarray, np.ndarray]
     content, bounds = binary_parts(parcels.combine_chunks())
     data = np.frombuffer(content, np.uint8)
     ends = np.flatnonzero(data < _MORE)
-    values = data[ends].astype(np.int64)
-    longer, depth = np.flatnonzero(data[ends - 1] >= _MORE), 1
-    while len(longer):
-        values[longer] = values[longer] << 7 | data[ends[longer] - depth] - _MORE
-        depth += 1
-        longer = longer[data[ends[longer] - depth] >= _MORE]
-
-    matrix, offsets = values.reshape(-1, rows).T.copy(), np.searchsorted(ends, bounds) // rows
+    matrix = np.empty((rows, len(ends) // rows), np.int64)
+    for number, row in enumerate(matrix):
+        _read(data, ends[number::rows], row)
+    offsets = np.searchsorted(ends, bounds) // rows
     running = np.bitwise_xor.accumulate(np.append(0, matrix[0]))
     matrix[0] = running[1:] ^ np.repeat(running[offsets[:-1]], np.diff(offsets))
     return matrix, offsets
@@ -63,11 +56,36 @@ def unpack(parcels: pa.ChunkedArray, rows: int) -> tuple[np.ndarray, np.ndarray]
 
 def compress(matrix: np.ndarray) -> bytes:
     """One large matrix, compressed with the bytes of equal rank together."""
-    values = np.ascontiguousarray(matrix, "<i8").view(np.uint8).reshape(len(matrix), -1, 8)
-    return bytes([len(matrix)]) + zstandard.compress(values.transpose(0, 2, 1).tobytes(), 1)
+    planes = [(row >> shift).astype(np.uint8) for row in matrix for shift in range(0, 64, 8)]
+    return bytes([len(matrix)]) + zstandard.compress(b"".join(planes), 1)
 
 
 def decompress(content: bytes) -> np.ndarray:
     """The matrix that ``compress`` was given."""
     planes = np.frombuffer(zstandard.decompress(content[1:]), np.uint8).reshape(content[0], 8, -1)
     return np.stack(planes.swapaxes(0, 1), axis=2).view("<i8")[..., 0]
+
+
+def _sizes(values: np.ndarray) -> np.ndarray:
+    sizes = np.ones(len(values), np.uint8)
+    for step in _SIZE_STEPS[_SIZE_STEPS <= values.max(initial=0)]:
+        sizes += values >= step
+    return sizes
+
+
+def _write(data: np.ndarray, places: np.ndarray, values: np.ndarray) -> None:
+    while len(values):
+        more = values >= _MORE
+        data[places] = values.astype(np.uint8) | more * np.uint8(_MORE)
+        longer = np.flatnonzero(more)
+        places, values = places[longer] + 1, values[longer] >> 7
+
+
+def _read(data: np.ndarray, ends: np.ndarray, values: np.ndarray) -> None:
+    """Fill in ``values`` from their last bytes backwards."""
+    values[:] = data[ends]
+    longer, depth = np.flatnonzero(data[ends - 1] >= _MORE), 1
+    while len(longer):
+        values[longer] = values[longer] << 7 | data[ends[longer] - depth] - _MORE
+        depth += 1
+        longer = longer.compress(data[ends[longer] - depth] >= _MORE)

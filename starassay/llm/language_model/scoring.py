@@ -108,17 +108,22 @@ def _answers(questions: pa.Table, tables: pa.Table, order: int) -> Columns | Non
     if len(questions) == 0 or _is_layout(questions):
         return None
     shard, (ngrams, offsets) = Shard(tables), unpack(questions["parcel"], order)
-    rows = [np.maximum(ngrams[0] + 1, 0)]
-    for length in range(1, order + 1):
-        found = [shard.counts(ngrams[:length], order)]
-        if length < order:
-            found.extend(shard.weights(ngrams[:length]))
-        rows += [row * (ngrams[0] < 0) for row in found] if length == 1 else found
+
+    def facts(suffixes: np.ndarray) -> list[np.ndarray]:
+        as_context = shard.weights(suffixes) if len(suffixes) < order else ()
+        return [shard.counts(suffixes, order), *as_context]
+
+    rows, rare = [np.maximum(ngrams[0] + 1, 0)], np.flatnonzero(ngrams[0] < 0)
+    for values in facts(ngrams[:1, rare]):
+        rows.append(np.zeros_like(rows[0]))
+        rows[-1][rare] = values
+    for length in range(2, order + 1):
+        rows += facts(ngrams[:length])
     return {
         "shard": -1 - questions["block"].to_numpy(),
         "lane": questions["lane"],
         "sender": questions["shard"],
-        "parcel": pack(np.array(rows), offsets),
+        "parcel": pack(rows, offsets),
     }
 
 
