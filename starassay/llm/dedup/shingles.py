@@ -9,7 +9,14 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from starassay.llm.arrays import binary_array, combine_hashes, offsets_of, ranges, starts_run
+from starassay.llm.arrays import (
+    binary_array,
+    binary_parts,
+    combine_hashes,
+    offsets_of,
+    ranges,
+    starts_run,
+)
 from starassay.llm.words import Words
 
 # How many values an intermediate matrix may hold.
@@ -28,8 +35,7 @@ class Shingles:
 
     def min_hashes(self, multipliers: np.ndarray) -> np.ndarray:
         """Per odd 32-bit multiplier and text, the least product with a shingle's hash, or 0."""
-        hashes = np.append(self._words.hashes, np.uint64(0))[self._stream]
-        windows = sliding_window_view(hashes, self._width)
+        windows = sliding_window_view(self._word_hashes[self._stream], self._width)
         values = (combine_hashes(windows.T)[self._starts] >> np.uint64(32)).astype(np.uint32)
         filled = np.flatnonzero(self.counts)
         firsts = offsets_of(self.counts)[filled]
@@ -55,14 +61,16 @@ class Shingles:
         shingle, text = self._members
         is_common = 2 * np.bincount(shingle) > len(self.counts)
         shared = np.bincount(text, is_common[shingle], len(self.counts))
-        spelling = [*self._words.vocabulary.to_pylist(), b""]
-        common = self._encoded.dictionary.filter(is_common).to_pylist()
-        spelled = (
-            b" ".join(spelling[word] for word in memoryview(ids).cast("i")) for ids in common
-        )
-        digest = sha256(b",".join(sorted(spelled))).hexdigest()
+        ids, _ = binary_parts(self._encoded.dictionary.filter(is_common))
+        common = np.frombuffer(ids, self._stream.dtype).reshape(-1, self._width)
+        digest = sha256(np.sort(combine_hashes(self._word_hashes[common].T))).hexdigest()
         return digest, shared / (self._sizes + len(common) - shared)
 
+    @cached_property
+    def _word_hashes(self) -> np.ndarray:
+        """By id, with a last entry for the padding."""
+        return np.append(self._words.hashes, np.uint64(0))
+
     @cached_property
     def _encoded(self) -> pa.DictionaryArray:
         """Every shingle, as the bytes of its words' ids."""
