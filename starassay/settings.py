@@ -1,7 +1,4 @@
-"""Sizes to be chosen for the cluster at hand, as Spark settings named ``spark.starassay.*``.
-
-Nothing in the library picks its layout from the size of the data; these do.
-"""
+"""Sizes to be chosen for the cluster at hand, as Spark settings named ``spark.starassay.*``."""
 
 from __future__ import annotations
 
