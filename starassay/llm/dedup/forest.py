@@ -30,8 +30,8 @@ class Forest:
 
     threshold: float = 0.8
     shingle_words: int = 5
-    recall: float = 0.9999
-    trees: int = 32
+    recall: float = 0.999999
+    trees: int = 48
     depth: int = 8
 
     def __post_init__(self) -> None:
@@ -49,13 +49,14 @@ class Forest:
         """The longest prefix at which the target recall is reached."""
         return next(n for n in range(self.depth, 0, -1) if self.recall_at(n) >= self.recall)
 
-    def labels(self, shingles: Shingles) -> np.ndarray:
-        """The MinHash values by level, tree and text."""
-        return shingles.min_hashes(self._multipliers).reshape(self.depth, self.trees, -1)
+    def labels(self, shingles: Shingles, levels: int) -> np.ndarray:
+        """The first ``levels`` MinHash values of every label, by level, tree and text."""
+        multipliers = self._multipliers[: levels * self.trees]
+        return shingles.min_hashes(multipliers).reshape(levels, self.trees, -1)
 
     def branches(self, shingles: Shingles) -> np.ndarray:
         """Per text and tree, a name for the subtree below the safe prefix of its label."""
-        prefixes = self.labels(shingles)[: self.safe_prefix]
+        prefixes = self.labels(shingles, self.safe_prefix)
         return combine_hashes([*prefixes, np.arange(self.trees)[:, None]]).view(np.int64).T
 
     def links(
@@ -67,7 +68,7 @@ class Forest:
         pair that meets for the first time is verified exactly. Each text climbs as far as the safe
         prefix, and on from there for as long as the last step still brought it a partner.
         """
-        tries = _Tries(self.labels(shingles))
+        tries = _Tries(self.labels(shingles, self.depth))
         untested, climbing = wanted.copy(), np.ones(len(wanted), bool)
         found = []
         for prefix in range(self.depth, 0, -1):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import cache
 from itertools import combinations
+from math import comb
 from random import Random
 from unittest.mock import patch
 
@@ -110,8 +111,23 @@ def test_measured_recall_at_the_threshold_reaches_the_target(forest):
     assert (whole == part).any(axis=1).mean() >= forest.recall - 0.001
 
 
+def test_pairs_at_the_threshold_meet_in_as_many_trees_as_independent_trees_promise():
+    forest, pairs, meetings = Forest(), 100_000, []
+    for start in range(0, pairs, 5_000):
+        texts = [run(f"p{start + n}w", 0, words) for words in (14, 12) for n in range(5_000)]
+        whole, part = np.split(forest.branches(Shingles(batch(texts), 5)), 2)
+        meetings.append((whole == part).sum(axis=1))
+    seen, chance = np.bincount(np.concatenate(meetings)), forest.threshold**forest.safe_prefix
+    for n in range(1, 8):
+        expected = pairs * comb(forest.trees, n) * chance**n * (1 - chance) ** (forest.trees - n)
+        assert abs(seen[n] - expected) <= 4 * expected**0.5
+    # At one loss in a million, a second one among these pairs has a chance below 0.005.
+    assert seen[0] <= 1
+
+
 def test_a_higher_target_takes_shorter_prefixes():
-    assert [Forest(recall=recall).safe_prefix for recall in (0.99, 0.999, 0.9999)] == [8, 7, 6]
+    forests = [Forest(recall=recall, trees=32) for recall in (0.99, 0.999, 0.9999)]
+    assert [forest.safe_prefix for forest in forests] == [8, 7, 6]
     with pytest.raises(ValueError, match="cannot reach"):
         Forest(trees=2)
 
