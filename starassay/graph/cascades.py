@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named, union_all
 from starassay.graph.nodes import KINDS, OPPOSITE, as_nodes, degrees
-from starassay.toolkit.scratch import keeps_only_its_result, materialize, materialize_split
+from starassay.toolkit.scratch import keeps_only_its_result, materialize, materialize_if_any
 from starassay.toolkit.skew import lookup_join
 
+# After so many waves of a kind their entries are summed up, so that plans stay small.
+_WAVES_PER_FOLD = 16
+
 
 @dataclass(frozen=True)
 class Cascade:
@@ -34,23 +37,31 @@ def spread_marks(stars: DataFrame, seeds: DataFrame, nodes: Mapping[str, DataFra
     """Spread marks from the accounts in ``seeds`` until a wave marks nothing.
 
     ``nodes`` holds, per kind, the other nodes with their ``degree`` and the number of marked
-    neighbours they ``need``. Only newly marked nodes are joined to the edges, and Spark knows
-    their size, so the long tail of small waves scans the edges without shuffling them.
+    neighbours they ``need``. They are stored once, and a wave adds only an entry for each node that
+    it reached. Spark knows the size of a wave and of its entries, so the long tail of small waves
+    scans the edges and the nodes without shuffling or rewriting them.
     """
-    waves, unmarked, sender = [seeds], dict(nodes), "actor"
+    # Per kind, stored entries that add up to what each node still needs.
+    ledgers = {kind: [materialize(rows)] for kind, rows in nodes.items()}
+    needing_nothing = {kind: [ledger[0].where("need <= 0")] for kind, ledger in ledgers.items()}
+    waves, sender = [seeds], "actor"
     while True:
         kind = OPPOSITE[sender]
-        reached = lookup_join(stars, waves[-1], [sender], "left_semi").selectExpr(kind, "1 AS hit")
-        updated = (
-            union_all([unmarked[kind], reached])
-            .groupBy(kind)
-            .agg(*named(degree="max(degree)", need="max(need) - count(hit)"))
-            .where("need IS NOT NULL")
+        reached = lookup_join(stars, waves[-1], [sender], "left_semi")
+        hits = materialize(reached.groupBy(kind).agg(*named(hits="count(*)")))
+        tipped = (
+            lookup_join(union_all(ledgers[kind]), hits, [kind])
+            .transform(_unmarked, kind, "hits")
+            .where("need <= hits")
+        )
+        marked = materialize_if_any(
+            union_all(rows.select(kind) for rows in [tipped, *needing_nothing.pop(kind, [])])
         )
-        marked, rest = materialize_split(updated, "need <= 0")
-        unmarked[kind] = updated.limit(0) if rest is None else rest
+        ledgers[kind].append(hits.selectExpr(kind, "-hits AS need"))
         if marked is None:
-            return Cascade(waves, unmarked)
+            return Cascade(waves, {k: _unmarked(union_all(ledgers[k]), k) for k in KINDS})
+        if len(ledgers[kind]) > _WAVES_PER_FOLD:
+            ledgers[kind] = [materialize(_unmarked(union_all(ledgers[kind]), kind))]
         waves.append(marked)
         sender = kind
 
@@ -97,3 +108,8 @@ def star_graph_core(stars: DataFrame, k: int = 4) -> DataFrame:
     return union_all(
         as_nodes(core[kind], kind, f"need + {k - 1} AS core_degree", "degree") for kind in KINDS
     )
+
+
+def _unmarked(entries: DataFrame, *keys: str) -> DataFrame:
+    totals = entries.groupBy(*keys).agg(*named(degree="max(degree)", need="sum(need)"))
+    return totals.where("need > 0")

@@ -19,6 +19,7 @@ from starassay.graph.lockstep import lockstep_pairs
 from starassay.graph.propagation import suspicion_scores
 from starassay.queries import networks
 from starassay.queries.options import Run
+from starassay.toolkit.scratch import materialize
 from starassay.toolkit.set_joins import similar_sets
 from tests.builders import MARCH, frame
 
@@ -89,6 +90,38 @@ def test_snowball_follows_a_chain_at_exactly_the_thresholds(spark):
     assert ("actor", "half") not in marks
 
 
+def ladder(steps: int) -> set[tuple[str, str]]:
+    """Trios of accounts, each of which marks two repositories that mark the next trio."""
+    return {
+        (f"{step}-{n}", f"r{step + k}") for step in range(steps) for n in range(3) for k in range(3)
+    }
+
+
+def test_a_cascade_is_the_same_when_its_entries_are_summed_up_on_the_way(spark):
+    edges, seeds = ladder(4), ["0-0", "0-1", "0-2"]
+    with patch("starassay.graph.cascades._WAVES_PER_FOLD", 2):
+        found = snowball(frame(spark, edges, EDGES), frame(spark, zip(seeds), "actor string"))
+    marks = by_node(found, "marked_in")
+    assert marks == slow_snowball(edges, seeds)
+    assert marks["repo", "r5"] == 4
+
+
+def test_nodes_that_no_wave_reaches_are_written_once(spark):
+    edges = ladder(2) | {(f"far{n}", f"away{n % 50 + k}") for n in range(500) for k in range(2)}
+    sizes = []
+
+    def counting(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    seeds = frame(spark, [("0-0",), ("0-1",), ("0-2",)], "actor string")
+    with patch("starassay.graph.cascades.materialize", counting):
+        snowball(frame(spark, edges, EDGES), seeds)
+    assert sorted(sizes[:2]) == [55, 503]
+    assert 0 < max(sizes[2:]) <= 6
+
+
 def test_the_core_is_empty_when_peeling_unravels_everything(spark):
     edges = {(f"a{n}", f"r{n + k}") for n in range(6) for k in range(4)}
     assert star_graph_core(frame(spark, edges, EDGES)).isEmpty()
