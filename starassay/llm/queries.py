@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starassay.llm.clustering.kmeans import cluster_vectors, exact_sum
 from starassay.llm.decontamination.passages import find_contamination
 from starassay.llm.dedup.exact import mark_copies
 from starassay.llm.dedup.jaccard import similarity_classes
@@ -13,6 +15,9 @@ from starassay.llm.licenses.scan import scan_licenses
 from starassay.llm.licenses.templates import PHRASES
 from starassay.llm.quality.boosting import BoostedTrees
 from starassay.llm.quality.classifier import fit_quality_model, score_quality
+from starassay.llm.resampling.importance import rank_by_importance
+from starassay.llm.secrets.rules import GENERIC_RULES
+from starassay.llm.secrets.scan import scan_secrets
 from starassay.llm.tasks import store_step
 from starassay.llm.tokens.counts import length_histogram
 from starassay.llm.tokens.encoding import encode_texts
@@ -147,3 +152,42 @@ def archived_pages(spark: SparkSession, sf_dir: str, output: str | None = None)
         "original.page_id AS refers_to",
         "struct(target_uri, request_line, response.status) AS capture",
     )
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every usable embedding's cluster among sixteen, with how tight it and all of them are."""
+    found = cluster_vectors(read_table(spark, sf_dir, "embeddings"))
+    clusters = store_step(found.clusters)
+    (inertia,) = clusters.selectExpr(exact_sum("inertia")).first()
+    digests = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(inertia).cast("long").alias("inertia"),
+        F.expr("sha2(array_join(centroid, ','), 256) AS centroid_sha256"),
+    )
+    # There is one row per centroid to broadcast.
+    members = found.members.join(F.broadcast(digests), "cluster")
+    return members.selectExpr("vec_id", "* EXCEPT (vec_id)")
+
+
+def exposed_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The generic secrets in plain sight in every document, and the spans of all its secrets."""
+
+    def listed(secrets: str) -> str:
+        return f"array_join(transform({secrets}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    kinds = tuple(rule.kind for rule in GENERIC_RULES)
+    plain = f"filter(secrets, s -> size(s.encodings) = 0 AND s.kind IN {kinds})"
+    scanned = scan_secrets(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return scanned.selectExpr("*", f"{plain} AS base").selectExpr(
+        "doc_id",
+        *[f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in kinds],
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('secrets')} AS spans",
+    )
+
+
+def importance_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank if it is among the 5% drawn."""
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return rank_by_importance(docs, benchmark).drop("n_words")

@@ -37,6 +37,13 @@ def text_bytes() -> Column:
     return F.expr("CAST(coalesce(text, '') AS BINARY) AS text")
 
 
+def other_columns(docs: DataFrame) -> Column:
+    """As ``others``, a text that tells apart, and so orders, rows with the same id and text."""
+    names = [name for name in docs.columns if name.lower() not in ("doc_id", "text")]
+    quoted = [f"`{name.replace('`', '``')}`" for name in names]
+    return F.to_json(F.struct(*quoted, F.isnull("text"))).alias("others")
+
+
 def annotate(docs: DataFrame, compute: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
     """Add the columns that ``compute`` derives from each block of ``text_bytes``.
 
