@@ -41,7 +41,7 @@ class HilbertGrid:
 
 
 def curve_positions(cells: np.ndarray, bits: int) -> np.ndarray:
-    """For rows of coordinates of up to eight ``bits``, each position's bits packed from the left."""
+    """For rows of coordinates of up to eight ``bits``, the positions, packed from the left."""
     axes = np.array(cells.T, np.uint8, order="C")
     levels = range(bits - 1, 0, -1)
     # Undo the turn of each sub-cube: an axis either mirrors the first or changes places with it.

@@ -70,7 +70,7 @@ class Clustering:
 
     Attributes:
         members: Per vector its ``vec_id``, its ``cluster`` and its squared ``distance``.
-        clusters: Per ``cluster`` its ``centroid``, its ``size`` and its summed distance ``inertia``.
+        clusters: Per ``cluster`` its ``centroid``, ``size`` and summed distance ``inertia``.
     """
 
     members: DataFrame

@@ -45,7 +45,7 @@ class Zone:
         """The numbers of the centroids that may be nearest to some place in the box, ascending.
 
         The *leader* is the centroid whose farthest corner is closest. Another is out if its closest
-        place lies beyond that, or if it loses to the leader even in the corner that favours it most.
+        place lies beyond that, or if it loses to the leader even in its most favourable corner.
         """
         low, high, centroids = exactly(self.low, self.high, centroids)
         closest = _squared(np.maximum(np.maximum(low - centroids, centroids - high), 0))

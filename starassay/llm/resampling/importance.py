@@ -71,7 +71,9 @@ class Resampling:
 _DEFAULTS = Resampling()
 
 
-def bucket_gains(docs: DataFrame, target: DataFrame, settings: Resampling = _DEFAULTS) -> np.ndarray:
+def bucket_gains(
+    docs: DataFrame, target: DataFrame, settings: Resampling = _DEFAULTS
+) -> np.ndarray:
     """Per bucket, the logarithm of how much likelier it is in ``target`` than in ``docs``.
 
     All whole texts of both count, with one added to every bucket, so either may be empty.

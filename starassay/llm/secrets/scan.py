@@ -28,7 +28,7 @@ class Scanner:
 
     Attributes:
         spare_bytes, growth: A few bytes of nested archives can hold more than any machine. So all
-            layers of one text may take up ``spare_bytes`` plus ``growth`` times its own size. A part
+            layers of one text may take up ``spare_bytes`` plus ``growth`` times its size. A part
             that needs more is reported whole as ``OVERSIZED`` and so never passes for clean.
     """
 
@@ -81,7 +81,7 @@ _DEFAULT_SCANNER = Scanner()
 def scan_secrets(docs: DataFrame, scanner: Scanner = _DEFAULT_SCANNER) -> DataFrame:
     """Add ``secrets``: what the rules find in each whole text and in all layers encoded in it.
 
-    Each entry has its ``kind``; its ``start`` and exclusive ``end`` in the text, in code points from
+    An entry has its ``kind``; its ``start`` and exclusive ``end`` in code points of the text, from
     0; and the ``encodings`` around it, outermost first. The span of an encoded secret is the text
     that it was decoded from. Entries are sorted by start, then in the order of the rules, then by
     end. They may overlap, but one that several layers show is listed once, for the shallowest.

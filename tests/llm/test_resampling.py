@@ -38,10 +38,8 @@ def by_definition(rows: list[tuple], target: list[str | None], how: Resampling)
     ours = Counter(bucket for _, text in rows for bucket in features(text))
     theirs = Counter(bucket for text in target for bucket in features(text))
     all_ours, all_theirs = ours.total() + how.buckets, theirs.total() + how.buckets
-    gains = {
-        bucket: math.floor(1000 * math.log((theirs[bucket] + 1) * all_ours / ((n + 1) * all_theirs)))
-        for bucket, n in ours.items()
-    }
+    ratios = {b: (theirs[b] + 1) * all_ours / ((ours[b] + 1) * all_theirs) for b in ours}
+    gains = {bucket: math.floor(1000 * math.log(ratio)) for bucket, ratio in ratios.items()}
     scored = []
     for doc_id, text in rows:
         lot = sha256(f"{how.seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()
