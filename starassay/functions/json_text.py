@@ -30,23 +30,31 @@ _OPTIONS = f"""map(
     'columnNameOfCorruptRecord', 'error')"""
 
 
-def with_object(rows: DataFrame, text: str, schema: T.StructType, name: str) -> DataFrame:
-    """Add column ``name``: the JSON object in ``text`` as a ``schema`` struct, else null."""
+def with_object(
+    rows: DataFrame, text: str, schema: T.StructType, name: str, exact_numbers: bool = False
+) -> DataFrame:
+    """Add column ``name``: the JSON object in ``text`` as a ``schema`` struct, else null.
+
+    With ``exact_numbers``, those inside an ``ANY_JSON`` field keep every digit and their spelling.
+    Otherwise the parser writes fractions anew as doubles.
+    """
     shape = f"STRUCT<{_text_fields(schema.names)}, `end`: STRING>"
-    parsed = _sole_value(text, shape, ending='{"end":1}', is_ending="last.`end` = '1'")
-    return _computed_once(rows, name, _let(parsed, "object", _decode_object("object", schema)))
+    marked = _numbers_quoted(_marked(text)) if exact_numbers else _marked(text)
+    parsed = _sole_value(marked, shape, ending='{"end":1}', is_ending="last.`end` = '1'")
+    decoded = _decode_object("object", schema, exact_numbers)
+    return _computed_once(rows, name, _let(parsed, "object", decoded))
 
 
 def with_array(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add column ``name``: the JSON texts of the elements of the array in ``text``, else null."""
-    parsed = _sole_value(text, "ARRAY<STRING>", ending='["end"]', is_ending="last = array('end')")
+    parsed = _sole_value(_marked(text), "ARRAY<STRING>", '["end"]', is_ending="last = array('end')")
     elements = f"transform({parsed}, element -> coalesce({_decode('element', ANY_JSON)}, 'null'))"
     return _computed_once(rows, name, elements)
 
 
-def _sole_value(text: str, shape: str, ending: str, is_ending: str) -> str:
-    """The marked ``text`` as ``shape`` if, in a list with ``ending``, it is the first of two."""
-    listed = f"""concat('{{"items":[', {_marked(text)}, ',{ending}]}}')"""
+def _sole_value(marked: str, shape: str, ending: str, is_ending: str) -> str:
+    """A ``marked`` text as ``shape`` if, in a list with ``ending``, it is the first of two."""
+    listed = f"""concat('{{"items":[', {marked}, ',{ending}]}}')"""
     parsed = f"from_json({listed}, 'items ARRAY<{shape}>, error STRING', {_OPTIONS})"
     has_ending = _let("get(list.items, 1)", "last", is_ending)
     is_intact = f"list.error IS NULL AND size(list.items) = 2 AND {has_ending}"
@@ -61,7 +69,19 @@ def _marked(text: str) -> str:
     return f"""replace({uniform}, '"', '" ')"""
 
 
-def _decode(value: str, data_type: T.DataType) -> str:
+def _numbers_quoted(marked: str) -> str:
+    """Turn the numbers that the parser would respell into strings, which then lack the mark.
+
+    Each match runs on from the last over whole strings and other text. Only a number before a
+    comma or a closing bracket is taken, where a string is exactly as valid.
+    """
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    number = r"(?=-0|-?\d++[.eE])-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
+    up_to_next = rf"""\G((?:[^"\d-]++|{string}|(?!{number})[\d.eE+-]++)*+)({number})"""
+    return f"""regexp_replace({marked}, r'{up_to_next}', '$1"$2"')"""
+
+
+def _decode(value: str, data_type: T.DataType, numbers_quoted: bool = False) -> str:
     """A marked value, read as text, as ``data_type``; null where it has another JSON type."""
     is_string, unmarked = f"startswith({value}, ' ')", f"""replace({value}, '" ', '"')"""
     match data_type:
@@ -76,15 +96,21 @@ def _decode(value: str, data_type: T.DataType) -> str:
         case T.StructType():
             text = f"IF(startswith({value}, '{{'), {value}, NULL)"
             parsed = f"from_json({text}, 'STRUCT<{_text_fields(data_type.names)}>', {_OPTIONS})"
-            return _let(parsed, "nested", _decode_object("nested", data_type))
+            return _let(parsed, "nested", _decode_object("nested", data_type, numbers_quoted))
         case T.VariantType():
             quoted = f"btrim(to_json(array(substr({unmarked}, 2))), '[]')"
+            if numbers_quoted:
+                restored = rf"""regexp_replace({value}, r'"([\d-][\d.eE+-]*+)"', '$1')"""
+                unmarked = f"""replace({restored}, '" ', '"')"""
             return f"IF({is_string}, {quoted}, {unmarked})"
     raise TypeError(f"no JSON value is read as {data_type}")
 
 
-def _decode_object(parsed: str, schema: T.StructType) -> str:
-    fields = [f"{_decode(f'{parsed}.` {f.name}`', f.dataType)} AS `{f.name}`" for f in schema]
+def _decode_object(parsed: str, schema: T.StructType, numbers_quoted: bool) -> str:
+    fields = [
+        f"{_decode(f'{parsed}.` {field.name}`', field.dataType, numbers_quoted)} AS `{field.name}`"
+        for field in schema
+    ]
     return f"IF({parsed} IS NULL, NULL, struct({', '.join(fields)}))"
 
 

@@ -46,7 +46,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Works on batches and on streams.
     """
     file_date = exact_date("left(file_name, 10)")
-    events = with_object(lines, "line", ARCHIVE_LINE_DOCUMENT, "event")
+    events = with_object(lines, "line", ARCHIVE_LINE_DOCUMENT, "event", exact_numbers=True)
     is_json_null = "event IS NOT NULL AND array_contains(json_object_keys(line), 'payload')"
     return with_object(events, "event.payload", PAYLOAD, "details").select(
         *named(

@@ -83,6 +83,23 @@ def test_repeated_keys_and_huge_payloads_lose_no_event(spark):
     assert all(row.payload == payload for row, payload in zip(rows, payloads, strict=True))
 
 
+def test_numbers_in_payloads_keep_their_digits_and_their_spelling(spark):
+    payloads = [
+        '{"a":1.10,"b":[0.12345678901234567890123,1e400,-0,-0.0,2E+3,7,-12],"c":{"d":1.50}}',
+        r'{"text":"1.10, \"2.50\",3.0] \\","after":4.0,"5.0":"6.0"}',
+        f"[{','.join(['1.10', '2', 'true'] * 50_000)}]",
+        f"[{','.join(['1', as_json('x')] * 50_000)},1.0]",
+        "1.10",
+    ]
+    actor = '"actor":{"id":-0,"login":1.5}'
+    rows = parsed_lines(spark, *[f'{actor},"payload":{payload} ' for payload in payloads])
+    assert [row.payload for row in rows] == payloads
+    assert {(row.actor.id, row.actor.login) for row in rows} == {(0, None)}
+    broken = ["01.5", "1.", "1.5.5", "+1.5", "1e", "{1.5:1}", "[1.5 2.5]", '"a"1.5', "--1.5"]
+    refused = parsed_lines(spark, *[f'"payload":{payload}' for payload in broken])
+    assert {row.reason for row in refused} == {"malformed"}
+
+
 def test_strings_come_back_exactly_however_quotes_and_spaces_are_escaped(spark):
     parts = [r"\"", r"\\", r"\u0022", r"\u005c", "u0022", " ", r"\u0020", "é"]
     texts = [f'"{"".join(chosen)}"' for chosen in product(parts, repeat=3)]
