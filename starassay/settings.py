@@ -21,6 +21,8 @@ class Setting:
 
 # The partitions of a new table that is keyed by name. An upsert rewrites those it touches.
 TABLE_BUCKETS = Setting("spark.starassay.tableBuckets", 4)
+# After how many updates of single targets the published results are written whole again.
+MAX_PATCHES = Setting("spark.starassay.maxPatches", 200)
 # The tasks over which raw JSON is shuffled before it is parsed; 0 parses it where it is read.
 PARSE_TASKS = Setting("spark.starassay.parseTasks", 0)
 # The tasks that train a random forest. Its samples, and so the model, depend on their number.

@@ -33,6 +33,19 @@ class Folder:
         """Whether there is nothing at this path, or an empty folder."""
         return not (self._system.exists(self._own_path) and self._system.listStatus(self._own_path))
 
+    def qualified_path(self) -> str:
+        """The absolute path with its file system, which means the same to any machine."""
+        return self._system.makeQualified(self._own_path).toString()
+
+    def size(self) -> int:
+        """The bytes in all files here."""
+        return self._system.getContentSummary(self._own_path).getLength()
+
+    def last_name(self, pattern: str) -> str | None:
+        """Of the names here that match a pattern such as ``*.json``, the one that sorts last."""
+        found = self._system.globStatus(self._child(pattern))
+        return found[-1].getPath().getName() if found else None
+
     def read_note(self, name: str) -> dict[str, Any]:
         """What ``write_note`` wrote; empty if it never did, or was stopped half way."""
         if self.has(name):
@@ -45,6 +58,13 @@ class Folder:
         with closing(self._system.create(self._child(name))) as stream:
             stream.write(json.dumps(content).encode())
 
+    def add_note(self, name: str, /, **content: Any) -> None:
+        """Write a note under an unused name, where it appears whole or not at all."""
+        hidden = f".{uuid4().hex}"
+        self.write_note(hidden, **content)
+        if self.has(name) or not self._system.rename(self._child(hidden), self._child(name)):
+            raise FileExistsError(f"another job has written {self.path}/{name}")
+
     def _child(self, name: str) -> Any:
         return self._to_path(f"{self.path}/{name}")
 

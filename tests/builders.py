@@ -144,10 +144,13 @@ def stopping_at(ending: str, after: bool = False) -> Iterator[None]:
         name: stopping(getattr(DataFrameWriter, name), lambda _, path: path)
         for name in ("save", "parquet")
     }
-    note_writer = stopping(Folder.write_note, lambda folder, name: f"{folder.path}/{name}")
+    note_writers = {
+        name: stopping(getattr(Folder, name), lambda folder, note: f"{folder.path}/{note}")
+        for name in ("write_note", "add_note")
+    }
     with (
         patch.multiple(DataFrameWriter, **writers),
-        patch.object(Folder, "write_note", note_writer),
+        patch.multiple(Folder, **note_writers),
         pytest.raises(Exception, match="stopped for the test"),
     ):
         yield
