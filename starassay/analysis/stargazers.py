@@ -31,7 +31,7 @@ def profiled_accounts(stargazers: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def signup_waves(accounts: DataFrame, min_accounts: int = 5) -> DataFrame:
     """The days on which at least ``min_accounts`` of a target's stargazers signed up."""
-    days = accounts.groupBy("target_repo", *named(signup_date="to_date(created_at)")).agg(
+    days = _with_signup_date(accounts).groupBy("target_repo", "signup_date").agg(
         *named(
             accounts="count(*)",
             same_day_stars="count_if(starred_at = to_date(created_at))",
@@ -52,10 +52,9 @@ def signup_waves(accounts: DataFrame, min_accounts: int = 5) -> DataFrame:
 
 def login_families(stargazers: DataFrame, min_accounts: int = 4) -> DataFrame:
     """The stems that at least ``min_accounts`` of a target's logins continue with a number."""
-    stem = _lower_ascii("trim(TRAILING '0123456789' FROM login)")
     return (
-        earliest_stars(stargazers.where(r"login RLIKE r'[^0-9][0-9]+\z'"))
-        .groupBy("target_repo", *named(stem=stem))
+        _with_stem(stargazers)
+        .groupBy("target_repo", "stem")
         .agg(
             *named(
                 accounts="count(*)",
@@ -70,10 +69,9 @@ def login_families(stargazers: DataFrame, min_accounts: int = 4) -> DataFrame:
 
 def copied_bios(accounts: DataFrame, min_accounts: int = 3) -> DataFrame:
     """The texts that at least ``min_accounts`` stargazers share, ignoring case and spacing."""
-    bio_key = _lower_ascii(r"trim(regexp_replace(bio, r'[ \t\r\n]+', ' '))")
     return (
-        accounts.where(r"bio RLIKE r'[^ \t\r\n]'")
-        .groupBy("target_repo", *named(bio_key=bio_key))
+        _with_bio_key(accounts)
+        .groupBy("target_repo", "bio_key")
         .agg(
             *named(
                 accounts="count(*)", first_created="min(created_at)", last_created="max(created_at)"
@@ -83,6 +81,21 @@ def copied_bios(accounts: DataFrame, min_accounts: int = 3) -> DataFrame:
     )
 
 
+def signup_wave_members(accounts: DataFrame) -> DataFrame:
+    """``(target_repo, login)`` for every account that ``signup_waves`` counts."""
+    return _members(_with_signup_date(accounts), signup_waves(accounts), "signup_date", "username")
+
+
+def login_family_members(stargazers: DataFrame) -> DataFrame:
+    """``(target_repo, login)`` for every login that ``login_families`` counts."""
+    return _members(_with_stem(stargazers), login_families(stargazers), "stem", "login")
+
+
+def copied_bio_members(accounts: DataFrame) -> DataFrame:
+    """``(target_repo, login)`` for every account that ``copied_bios`` counts."""
+    return _members(_with_bio_key(accounts), copied_bios(accounts), "bio_key", "username")
+
+
 def account_age_at_star(accounts: DataFrame) -> DataFrame:
     """How many days old each target's accounts were when they starred it.
 
@@ -179,5 +192,24 @@ def sampled_profile_score(
     return populations.join(samples, "target_repo")
 
 
+def _with_signup_date(accounts: DataFrame) -> DataFrame:
+    return accounts.selectExpr("*", "to_date(created_at) AS signup_date")
+
+
+def _with_stem(stargazers: DataFrame) -> DataFrame:
+    numbered = earliest_stars(stargazers.where(r"login RLIKE r'[^0-9][0-9]+\z'"))
+    return numbered.select("*", *named(stem=_lower_ascii("trim(TRAILING '0123456789' FROM login)")))
+
+
+def _with_bio_key(accounts: DataFrame) -> DataFrame:
+    bio_key = _lower_ascii(r"trim(regexp_replace(bio, r'[ \t\r\n]+', ' '))")
+    return accounts.where(r"bio RLIKE r'[^ \t\r\n]'").select("*", *named(bio_key=bio_key))
+
+
+def _members(rows: DataFrame, groups: DataFrame, key: str, login: str) -> DataFrame:
+    counted = lookup_join(rows, groups, ["target_repo", key], "left_semi")
+    return counted.selectExpr("target_repo", f"{login} AS login")
+
+
 def _lower_ascii(text: str) -> str:
     return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"

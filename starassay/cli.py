@@ -8,6 +8,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import fields
 from typing import Any
 
+from starassay.jobs.results import register_views
 from starassay.jobs.scorecard import DETECTORS
 from starassay.queries.catalog import AREAS, QUERIES, queries_of
 from starassay.queries.options import Options
@@ -29,6 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if given.data is None:
         parser.error("--data is required")
+    if given.database and not given.output:
+        parser.error("--database needs --output")
     try:
         options = _options(given)
     except ValueError as error:
@@ -41,6 +44,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         path = f"{given.output}/results/{given.query}/{given.format}"
         result = Table(spark, path, fmt=given.format).replace(result).read()
         print("Result:", path)
+    if given.database:
+        register_views(spark, given.output, given.database)
     result.show(given.show)
 
 
@@ -52,7 +57,9 @@ def _parser() -> argparse.ArgumentParser:
     add("query", choices=["list", *QUERIES], metavar="QUERY", help="a query, or 'list' to see all")
     add("--data", help="folder of input tables")
     add("--table", action="append", default=[], metavar="NAME=PATH", help="a table kept elsewhere")
-    add("--labels", metavar="TABLE", help="stored actor labels for a report to start from")
+    add("--labels", metavar="FOLDER", help="an earlier run's output for a report to start from")
+    add("--baseline", metavar="DAY", help="count label changes from this shard, or 'published'")
+    add("--database", help="expose the results in --output as views in this catalog database")
     add("--output", help="folder for result tables; without it nothing is kept")
     add("--format", choices=FORMATS, default="parquet", help="format of the stored result")
     add("--show", type=int, default=20, metavar="ROWS", help="rows to print")
@@ -73,6 +80,7 @@ def _options(given: argparse.Namespace) -> Options:
     known = [field.name for rules in (ActivityRules, ProfileRules) for field in fields(rules)]
     thresholds = _assignments(given.set, known)
     needs_repo = QUERIES[given.query] is rescore_single_target
+    baseline = given.baseline or str(Options.baseline)
     return Options(
         output=given.output,
         days=DayRange.parse(given.first_day, given.last_day),
@@ -80,6 +88,7 @@ def _options(given: argparse.Namespace) -> Options:
         profile_rules=ProfileRules(**_fields_of(ProfileRules, thresholds)),
         tables=_assignments(given.table, INPUT_TABLES),
         labels=given.labels,
+        baseline=None if baseline == "published" else parse_day(baseline),
         run_id=given.run_id,
         repo=check_repo_name(given.repo) if needs_repo or given.repo else None,
         detectors=(given.detector,) if given.detector else DETECTORS,

@@ -10,13 +10,21 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starassay.analysis.evidence import label_changes, members_of_suspicious_repos
 from starassay.functions.columns import literal_rows, named, union_all
 from starassay.jobs.archive import merge_events, validate_lines
 from starassay.jobs.progress import resumable
-from starassay.operators.actors import ACTOR_OVERLAPS
+from starassay.jobs.results import (
+    BRIEF_RESULTS,
+    FULL_RESULTS,
+    published_labels,
+    published_results,
+    register_views,
+    resume_results,
+    write_results,
+)
 from starassay.operators.cohorts import starring_actors, targets_starred_by
-from starassay.operators.labels import IS_SUSPECTED, SCORE_COLUMNS, SCORE_COUNTS, activity_score
-from starassay.operators.repos import mark_overlap
+from starassay.operators.labels import SCORE_COLUMNS, SCORE_COUNTS
 from starassay.plans.activity import (
     ActivityResult,
     ActivityVerdicts,
@@ -33,85 +41,11 @@ from starassay.rules import (
 )
 from starassay.session import concurrently
 from starassay.sources.archive import flatten_events, read_event_archive
+from starassay.toolkit.publishing import Release
 from starassay.toolkit.scratch import materialize, scratch_scope
 from starassay.toolkit.skew import lookup_join
 from starassay.toolkit.tables import Table
 
-# Result tables are named after the attribute of ``ActivityResult`` that they hold. Every job
-# uses these names and keeps all the tables that a folder has in step.
-EVIDENCE_TABLES = ("actions", "actors", "repo_labels")
-FULL_RESULTS = (*EVIDENCE_TABLES, "scores")
-BRIEF_RESULTS = ("actor_labels", "scores")
-RESULT_KEY = "target_repo"
-_LABEL_TABLES = ("actor_labels", "actors")
-
-
-def result_table(spark: SparkSession, output: str, name: str) -> Table:
-    """One of the detector's tables. Replacing a target's rows rewrites only its bucket."""
-    return Table(spark, f"{output}/{name}", bucket_by=RESULT_KEY)
-
-
-def tables_to_replace(
-    spark: SparkSession, output: str, at_least: Sequence[str] = FULL_RESULTS
-) -> list[str]:
-    """The result tables that ``output`` holds, together with ``at_least``."""
-    others = {*FULL_RESULTS, *BRIEF_RESULTS} - {*at_least}
-    return sorted([*at_least, *(n for n in others if result_table(spark, output, n).exists())])
-
-
-def write_results(
-    result: ActivityVerdicts,
-    output: str,
-    names: Sequence[str] = FULL_RESULTS,
-    only: DataFrame | None = None,
-) -> None:
-    """Replace the named tables or, given ``only``, just the rows of those targets in them.
-
-    ``scores`` comes last, so a folder that has it has the others too.
-    """
-    spark = result.cohort.sparkSession
-
-    def write(name: str, rows: DataFrame | None = None) -> DataFrame:
-        table = result_table(spark, output, name)
-        rows = getattr(result, name) if rows is None else rows
-        if only is None:
-            return table.replace(rows).read()
-        return lookup_join(table.merge(rows, only).read(), only, only.columns, "left_semi")
-
-    first = [name for name in names if name != "scores"]
-    written = concurrently(spark, *[partial(write, name) for name in first])
-    labelled = (rows for name, rows in zip(first, written, strict=True) if name in _LABEL_TABLES)
-    labels = next(labelled, None) or result.actor_labels
-    write("scores", activity_score(labels, result.targets))
-
-
-def register_views(
-    spark: SparkSession, output: str, rules: ActivityRules = DEFAULT_ACTIVITY_RULES
-) -> None:
-    """Expose four relations over the tables that a run with ``rules`` stored to Spark SQL.
-
-    They are ``actor_similarity``, ``repo_clusters``, ``suspicious_repos`` and ``repo_members``.
-    """
-    actions, actors, repos = (result_table(spark, output, name).read() for name in EVIDENCE_TABLES)
-    ordinary = actors.where(f"n_repos <= {rules.max_repos}")
-    touches = (
-        actions.where("repo IS NOT NULL")
-        .groupBy("target_repo", "repo", "actor")
-        .agg(*named(n="count(*)"))
-        .transform(lookup_join, ordinary, ["target_repo", "actor"], "left_semi")
-    )
-    overlaps = [prefix + name for prefix in ("n_", "p_", "") for name in ACTOR_OVERLAPS.values()]
-    views = {
-        "actor_similarity": actors.selectExpr("target_repo", "actor", *overlaps),
-        "repo_clusters": repos.drop("fake_acct"),
-        "suspicious_repos": repos.where(IS_SUSPECTED).selectExpr(
-            "target_repo", "repo", "n_actors", "n_partners", "n_actor_overlap", "p_actor_overlap"
-        ),
-        "repo_members": mark_overlap(touches, rules.min_shared),
-    }
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
-
 
 def run_activity_detector(
     spark: SparkSession,
@@ -121,13 +55,12 @@ def run_activity_detector(
     days: DayRange = DEFAULT_DAYS,
     rules: ActivityRules = DEFAULT_ACTIVITY_RULES,
 ) -> DataFrame:
-    """Score all targets, replace the four result tables and return the stored scores."""
+    """Score all targets, replace all result tables at once and return the stored scores."""
     events = flatten_events(read_event_archive(spark, archive, days))
-    names = tables_to_replace(spark, output)
     with scratch_scope(spark):
-        write_results(detect_from_activity(events, targets, rules, store_steps=True), output, names)
-    register_views(spark, output, rules)
-    return result_table(spark, output, "scores").read()
+        release = write_results(_detect_for(FULL_RESULTS, events, targets, rules), output)
+    register_views(spark, output)
+    return published_results(spark, output).read("scores", release)
 
 
 def rescore_target(
@@ -141,13 +74,64 @@ def rescore_target(
     """Score one repository, replace only its rows in the result tables and return its score."""
     target = literal_rows(spark, [(check_repo_name(repo),)], "target_repo string")
     events = flatten_events(read_event_archive(spark, archive, days))
-    scores = result_table(spark, output, "scores")
-    names = tables_to_replace(spark, output, () if scores.exists() else FULL_RESULTS)
+    results = published_results(spark, output)
+    names = last.tables if (last := results.current()) else FULL_RESULTS
     with scratch_scope(spark):
         cohort = materialize(starring_actors(events.where(F.col("repo") == repo)))
-        result = ActivityResult.of_cohort(cohort, events, target, rules, store_steps=True)
-        write_results(result, output, names, only=target)
-    return scores.read().where(F.col("target_repo") == repo)
+        result = ActivityResult.of_cohort(cohort, events, target, rules, "actions" in names)
+        release = write_results(result, output, names, only=target)
+    register_views(spark, output)
+    return results.read("scores", release).where(F.col("target_repo") == repo)
+
+
+def investigate_suspicious_repos(spark: SparkSession, output: str) -> DataFrame:
+    """The members of every suspicious repository, from the results in ``output`` alone."""
+    results = published_results(spark, output)
+    release = results.current()
+    members, repos = (results.read(name, release) for name in ("repo_members", "repo_labels"))
+    return members_of_suspicious_repos(members, repos, published_labels(results, release))
+
+
+def publish_label_changes(
+    spark: SparkSession,
+    archive: str,
+    targets: DataFrame,
+    output: str,
+    days: DayRange = DEFAULT_DAYS,
+    rules: ActivityRules = DEFAULT_ACTIVITY_RULES,
+    baseline: DayRange | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Publish a run over ``days``, and store in ``label_changes`` whom it labels differently.
+
+    It is compared with a run over the shards ``baseline``, which is published first; or, without
+    those, with the results that ``output`` already has. The comparison reads only the two stored
+    runs. After a stop the job carries on with the tables that it had not finished.
+    """
+    results = published_results(spark, output)
+
+    def publish(shards: DayRange, stage: str) -> Release:
+        events = flatten_events(read_event_archive(spark, archive, shards))
+        with scratch_scope(spark):
+            detect = partial(_detect_for, FULL_RESULTS, events, targets, rules)
+            release = resume_results(run, detect, targets, f"{stage}-")
+        register_views(spark, output)
+        return release
+
+    def found_at_start() -> Release:
+        release = results.release(run.notes("baseline").get("release", 0)) or results.current()
+        if not release:
+            raise FileNotFoundError(f"{output} has no published results to compare with")
+        run.finish("baseline", release=release.number)
+        return release
+
+    def changes() -> DataFrame:
+        earlier = publish(baseline, "baseline") if baseline else found_at_start()
+        later = publish(days, f"after-{earlier.number}")
+        return label_changes(published_labels(results, earlier), published_labels(results, later))
+
+    with resumable(spark, output, "changes", run_id, (archive, days, rules, baseline)) as run:
+        return run.stored("label_changes", changes)
 
 
 def refresh_after_delivery(
@@ -166,15 +150,14 @@ def refresh_after_delivery(
     over. Returns each score beside the earlier one.
     """
     spark = archive.spark
-    scores = result_table(spark, output, "scores")
-    affected = Table(spark, f"{output}/affected_targets", bucket_by=RESULT_KEY)
+    results = published_results(spark, output)
+    affected = Table(spark, f"{output}/affected_targets", bucket_by="target_repo")
     stored = flatten_events(archive.read().where(days.holds()))
 
     def first_scores() -> DataFrame:
-        if not scores.exists():
-            names = tables_to_replace(spark, output, BRIEF_RESULTS)
-            write_results(_detect_for(names, stored, targets, rules), output, names)
-        return scores.read()
+        if not results.current():
+            write_results(label_from_activity(stored, targets, rules), output, BRIEF_RESULTS)
+        return results.read("scores")
 
     with resumable(spark, output, "refresh", run_id, (days, rules)) as run, scratch_scope(spark):
         before, delivered = concurrently(
@@ -191,9 +174,10 @@ def refresh_after_delivery(
             affected.replace(found)
             run.finish("affected_targets")
         merged = flatten_events(merge_events(archive, delivered).read().where(days.holds()))
-        names, due = tables_to_replace(spark, output, ()), affected.read()
+        names, due = results.current().tables, affected.read()
         write_results(_detect_for(names, merged, due, rules), output, names, only=due)
-    return _score_changes(before, scores.read())
+    register_views(spark, output)
+    return _score_changes(before, results.read("scores"))
 
 
 def affected_targets(
@@ -286,7 +270,7 @@ def _detect_for(
     names: Sequence[str], events: DataFrame, targets: DataFrame, rules: ActivityRules
 ) -> ActivityVerdicts:
     """As much of the detector as the named tables need."""
-    if any(name in EVIDENCE_TABLES for name in names):
+    if set(names) - set(BRIEF_RESULTS):
         return detect_from_activity(events, targets, rules, store_steps=True)
     return label_from_activity(events, targets, rules)
 

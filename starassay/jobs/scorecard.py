@@ -7,10 +7,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starassay.jobs.activity import RESULT_KEY, register_views, result_table, tables_to_replace
 from starassay.jobs.progress import Progress, resumable
+from starassay.jobs.results import published_results, register_views, resume_results
 from starassay.operators.cohorts import starring_actors
-from starassay.operators.labels import activity_score
 from starassay.operators.monitoring import require_unique
 from starassay.plans.activity import ActivityResult
 from starassay.plans.combined import account_verdicts, scorecard
@@ -61,21 +60,14 @@ def run_detectors(
 def _activity_stages(
     run: Progress, inputs: Inputs, days: DayRange, rules: ActivityRules
 ) -> tuple[DataFrame, DataFrame]:
-    """Store all the activity detector's tables, and return its actors and scores."""
+    """Publish all the activity detector's tables, and return its actors and scores."""
     events, targets = inputs.events(days), inputs.targets()
     cohort = run.stored("cohort", lambda: starring_actors(events, targets))
-    names = [name for name in tables_to_replace(run.spark, run.output) if name != "scores"]
-    if due := [name for name in names if not run.has_stored(name)]:
-        result = ActivityResult.of_cohort(cohort, events, targets, rules, store_steps=True)
-
-        def store(name: str) -> None:
-            run.stored(name, lambda: getattr(result, name), bucket_by=RESULT_KEY)
-
-        concurrently(run.spark, *[partial(store, name) for name in due])
-    actors = result_table(run.spark, run.output, "actors").read()
-    scores = run.stored("scores", lambda: activity_score(actors, targets), bucket_by=RESULT_KEY)
-    register_views(run.spark, run.output, rules)
-    return actors, scores
+    detect = partial(ActivityResult.of_cohort, cohort, events, targets, rules, store_steps=True)
+    release = resume_results(run, detect, targets)
+    register_views(run.spark, run.output)
+    results = published_results(run.spark, run.output)
+    return results.read("actors", release), results.read("scores", release)
 
 
 def _profile_stages(

@@ -15,9 +15,19 @@ from pyspark.sql import DataFrame
 from starassay.functions.columns import named
 from starassay.functions.events import BY_PERSON, IS_STAR, ORG_OR_NONE
 from starassay.functions.json_text import with_object
+from starassay.settings import PARSE_TASKS
 from starassay.sources.schemas import PAYLOAD_AS_JSON
 from starassay.toolkit.scratch import materialize
-from starassay.toolkit.skew import first_per_group, lookup_join, salted_join, shuffle_join
+from starassay.toolkit.skew import (
+    bloom_filters_for,
+    first_per_group,
+    fits_broadcast,
+    lookup_join,
+    salted_join,
+    shuffle_join,
+)
+
+_ACTION_COLUMNS = ["actor", "event", "date", "created_at", "avatar_url", "repo", "org", "is_star"]
 
 # The sets that describe an account, and the value that one action contributes to each.
 _TRAIT_VALUES = {
@@ -100,26 +110,38 @@ def normalize_actions(events: DataFrame) -> DataFrame:
     )
 
 
-def member_actions(events: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The members' normalized actions without payloads, which are dropped before the shuffle.
+def member_actions(events: DataFrame, cohort: DataFrame, with_payloads: bool = False) -> DataFrame:
+    """Store the normalized actions of a stored cohort's accounts: one scan, one parse per event.
 
-    A filter on the cohort, in a join that shuffles, lets Spark put a Bloom filter of the members on
-    the scan, so that few other accounts' payloads are even parsed.
+    The members' events are picked out before they are parsed, unless that would shuffle payloads
+    that nobody wants. A cohort too large to broadcast thins out the scan as a Bloom filter.
     """
-    actions = normalize_actions(events.where(BY_PERSON)).select(
-        "actor", "event", "date", "created_at", "avatar_url", "repo", "org", "is_star"
-    )
-    return shuffle_join(actions, cohort.where(BY_PERSON), ["actor"], "left_semi")
+    spark, members = events.sparkSession, cohort.where(BY_PERSON).select("actor")
+    columns = [*_ACTION_COLUMNS, "payload"] if with_payloads else _ACTION_COLUMNS
+    own = cohort_activity(events, members)
+    if fits_broadcast(members):
+        tasks = PARSE_TASKS.of(spark)
+        return materialize(normalize_actions(own.repartition(tasks) if tasks else own)[columns])
+    if with_payloads:
+        actions = normalize_actions(own)[columns]
+    else:
+        reduced = normalize_actions(events.where(BY_PERSON))[columns]
+        actions = shuffle_join(reduced, members, ["actor"], "left_semi")
+    with bloom_filters_for(spark, cohort.count()):
+        return materialize(actions)
 
 
 def cohort_actions(events: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Each event, normalized, once for every target that its account starred.
+    """Each event, normalized, once for every target that its account starred."""
+    return actions_per_target(member_actions(events, cohort, with_payloads=True), cohort)
+
+
+def actions_per_target(actions: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Repeat ``member_actions`` with payloads for every target of their account.
 
     An account with many events and many targets is spread over many tasks before it multiplies.
     """
-    own = cohort_activity(events, cohort).drop("actor_id", "repo_id", "day")
-    per_target = salted_join(cohort.select("target_repo", "actor"), own, ["actor"])
-    return normalize_actions(per_target).selectExpr(
+    return salted_join(cohort.select("target_repo", "actor"), actions, ["actor"]).selectExpr(
         "target_repo",
         "actor",
         "event",

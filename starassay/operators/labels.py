@@ -14,6 +14,7 @@ from starassay.toolkit.skew import lookup_join
 
 IS_SUSPECTED = f"fake_acct <> '{UNKNOWN}'"
 
+LABEL_COLUMNS = ("actor", "star_time", "n", "n_repos", "fake_acct")
 OVERLAP_COLUMNS = ("spammy_repo_overlap", "n_spammy_repo_overlap", "p_spammy_repo_overlap")
 
 SCORE_COUNTS = {
@@ -105,9 +106,7 @@ def actor_labels(cohorts: Cohorts, suspicious: DataFrame, rules: Thresholds) ->
         f"n_suspicious / n_repos > {rules.spammy_share}"
     )
     overlap = _with_hits(cohorts, _hits_among_own(cohorts, suspicious, in_reach))
-    return label_actors(overlap, rules).selectExpr(
-        *cohorts.keys, "actor", "star_time", "n", "n_repos", "fake_acct"
-    )
+    return label_actors(overlap, rules).selectExpr(*cohorts.keys, *LABEL_COLUMNS)
 
 
 def activity_score(

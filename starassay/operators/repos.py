@@ -27,6 +27,13 @@ REPO_OVERLAPS = {
 _ARRAY_OVERLAPS = {facet: name for facet, name in REPO_OVERLAPS.items() if facet != "actors"}
 _REPO = ["target_repo", "repo"]
 
+# Of one account's actions on one repository: the first, the last and the first star, if any.
+VISIT_TIMES = {
+    "first_at": "min(created_at)",
+    "last_at": "max(created_at)",
+    "repo_star_time": "min(IF(is_star, created_at, NULL))",
+}
+
 
 def repo_activity(actions: DataFrame, cohorts: Cohorts) -> DataFrame:
     """One row per target and repository: what the cohort did there, and when."""
@@ -38,9 +45,7 @@ def repo_activity(actions: DataFrame, cohorts: Cohorts) -> DataFrame:
                 events="collect_set(event)",
                 dates="collect_set(date)",
                 orgs=f"collect_set({ORG_OR_NONE})",
-                first_at="min(created_at)",
-                last_at="max(created_at)",
-                starred_at="min(IF(is_star, created_at, NULL))",
+                **VISIT_TIMES,
                 actions="count(*)",
             )
         )
@@ -54,7 +59,7 @@ def repo_activity(actions: DataFrame, cohorts: Cohorts) -> DataFrame:
                 events=sorted_set("item.events"),
                 min_activity="min(first_at)",
                 max_activity="max(last_at)",
-                star_time="min(IF(repo = target_repo, starred_at, NULL))",
+                star_time="min(IF(repo = target_repo, repo_star_time, NULL))",
                 dates=sorted_set("item.dates"),
                 n="sum(IF(is_first_item, actions, 0))",
                 orgs=sorted_set("item.orgs"),
@@ -72,21 +77,25 @@ def repo_activity(actions: DataFrame, cohorts: Cohorts) -> DataFrame:
     )
 
 
-def repo_members(cohorts: Cohorts, min_shared: int) -> DataFrame:
-    """One row per target, repository and member; ``in_overlap`` if it touched a partner too."""
-    members = drop_hyperactive(cohorts.members).select("target_repo", "actor")
-    return mark_overlap(lookup_join(members, cohorts.touches, ["actor"]), min_shared)
+def timed_touches(actions: DataFrame) -> DataFrame:
+    """Like ``Cohorts.touches``, with the ``VISIT_TIMES``."""
+    on_repos = actions.where("repo IS NOT NULL")
+    return on_repos.groupBy("actor", "repo").agg(*named(n="count(*)", **VISIT_TIMES))
 
 
-def mark_overlap(touches: DataFrame, min_shared: int) -> DataFrame:
-    """Add ``in_overlap`` to the distinct rows ``(target_repo, repo, actor, n)`` of the members.
+def repo_members(cohorts: Cohorts, min_shared: int, touches: DataFrame | None = None) -> DataFrame:
+    """One row per target, repository and member; ``in_overlap`` if it touched a partner too.
 
     Every member touched the target, so a repository has partners exactly if it has ``min_shared``
-    members, and then the target is among them. No pairs are needed.
+    members, and then the target is among them. No pairs are needed. Given ``timed_touches``, the
+    rows have their times too.
     """
+    touches, times = (cohorts.touches, ()) if touches is None else (touches, VISIT_TIMES)
+    members = drop_hyperactive(cohorts.members).select("target_repo", "actor")
+    rows = lookup_join(members, touches, ["actor"])
     shared_repos = "count_if(is_shared) OVER (PARTITION BY target_repo, actor)"
-    return with_group_totals(touches, _REPO, is_shared=f"count(*) >= {min_shared}").selectExpr(
-        *_REPO, "actor", "n", f"is_shared AND {shared_repos} > 1 AS in_overlap"
+    return with_group_totals(rows, _REPO, is_shared=f"count(*) >= {min_shared}").selectExpr(
+        *_REPO, "actor", "n", f"is_shared AND {shared_repos} > 1 AS in_overlap", *times
     )
 
 

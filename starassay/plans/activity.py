@@ -15,6 +15,7 @@ from starassay.operators import actors, labels, repos
 from starassay.operators.cohorts import (
     Cohorts,
     account_traits,
+    actions_per_target,
     cohort_actions,
     cohort_activity,
     member_actions,
@@ -101,8 +102,8 @@ class ActivityResult(ActivityVerdicts):
     """The verdicts together with their evidence.
 
     Attributes:
-        events: The flat events of the run, which only ``actions`` reads again, for the payloads.
-        activity: The stored ``member_actions``.
+        activity: The stored ``member_actions``, with payloads if steps are stored.
+        events: The flat events of the run, which ``actions`` otherwise reads again.
     """
 
     events: DataFrame
@@ -118,7 +119,7 @@ class ActivityResult(ActivityVerdicts):
         store_steps: bool = False,
     ) -> ActivityResult:
         """Extract, once, what the members of stored ``starring_actors`` did."""
-        activity = materialize(member_actions(events, cohort))
+        activity = member_actions(events, cohort, with_payloads=store_steps)
         traits = account_traits(activity)
         return cls(
             cohort, traits, targets, rules, (), store_steps, events=events, activity=activity
@@ -127,6 +128,8 @@ class ActivityResult(ActivityVerdicts):
     @_step
     def actions(self) -> DataFrame:
         """Everything that each target's members did."""
+        if "payload" in self.activity.columns:
+            return actions_per_target(self.activity, self.cohort)
         return cohort_actions(self.events, self.cohort)
 
     @_step
@@ -154,6 +157,12 @@ class ActivityResult(ActivityVerdicts):
         """What each cohort did on each repository."""
         return repos.repo_activity(self.activity, self.cohorts)
 
+    @_step
+    def repo_members(self) -> DataFrame:
+        """Who touched each repository, how often and when."""
+        touches = repos.timed_touches(self.activity)
+        return repos.repo_members(self.cohorts, self.rules.min_shared, touches)
+
     @_step
     def repo_pairs(self) -> DataFrame:
         """The overlap of every pair of partners."""
@@ -204,8 +213,8 @@ def detect_from_activity(
 ) -> ActivityResult:
     """Like ``label_from_activity``, with the evidence tables as well.
 
-    Set ``store_steps`` when several of them will be read: the repositories are then paired once
-    instead of once per table.
+    Set ``store_steps`` when several of them will be read. All tables together then take two scans
+    of the log and one parse of each member's events, and the repositories are paired once.
     """
     cohort = materialize(starring_actors(events, targets))
     return ActivityResult.of_cohort(cohort, events, targets, rules, store_steps)

@@ -21,7 +21,7 @@ def cohort_actions(spark: SparkSession, data_dir: str, options: Options = DEFAUL
     run = Run(spark, data_dir, options)
     events = run.events_in_range()
     cohort = materialize(cohorts.starring_actors(events, run.targets()))
-    return run.store_result("actions", cohorts.cohort_actions(events, cohort))
+    return run.store("actions", cohorts.cohort_actions(events, cohort))
 
 
 def actor_activity(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -60,7 +60,7 @@ def suspicious_overlap(
 def actor_labels(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each stargazer as a cluster suspect, a low-activity suspect or unknown; stored."""
     run = Run(spark, data_dir, options)
-    return run.store_result("actor_labels", run.verdicts().actor_labels)
+    return run.store("actor_labels", run.verdicts().actor_labels)
 
 
 def actor_summary(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -97,5 +97,5 @@ def suspicious_repos(spark: SparkSession, data_dir: str, options: Options = DEFA
 def repo_labels(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each repository's mean overlap with its partners and its label; stored with its sets."""
     run = Run(spark, data_dir, options)
-    stored = run.store_result("repo_labels", run.evidence().repo_labels)
+    stored = run.store("repo_labels", run.evidence().repo_labels)
     return stored.drop("events", "dates", "orgs", "n_events", "n_dates", "n_orgs")

@@ -9,7 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from starassay.jobs.activity import result_table
+from starassay.jobs.results import published_labels, published_results
 from starassay.jobs.scorecard import DETECTORS
 from starassay.operators.cohorts import first_stars
 from starassay.plans.activity import (
@@ -41,8 +41,10 @@ class Options:
         output: Folder for result tables; by default one that lasts as long as the application.
         days: The archive shards that the activity detector reads.
         tables: Paths of input tables that lie outside the data folder, by name.
-        labels: A stored ``actor_labels`` or ``actors`` table for reports to start from; by default
-            they run the activity detector first.
+        labels: An earlier run's output folder, or a stored table of its labels, for reports to
+            start from; by default they run the activity detector first.
+        baseline: The last shard of the run that label changes are counted from; ``None`` stands for
+            the results that are already published in ``output``.
         run_id: Names a resumable run; by default a stopped run is resumed, or a new one begun.
         repo: The repository to score on demand.
         detectors: Which detectors the combined job runs.
@@ -57,6 +59,7 @@ class Options:
     profile_rules: ProfileRules = DEFAULT_PROFILE_RULES
     tables: Mapping[str, str] = field(default_factory=dict)
     labels: str | None = None
+    baseline: date | None = date(2023, 9, 30)
     run_id: str | None = None
     repo: str | None = None
     detectors: tuple[str, ...] = DETECTORS
@@ -87,10 +90,6 @@ class Run(Inputs):
         """Replace the named result table and return it as read back."""
         return store(rows, f"{self.output}/{name}")
 
-    def store_result(self, name: str, rows: DataFrame) -> DataFrame:
-        """Like ``store``, for a table of the activity detector that later jobs update by target."""
-        return result_table(self.spark, self.output, name).replace(rows).read()
-
     def working_archive(self) -> Table:
         """The output's copy of the archive, by day, which deliveries are merged into."""
         archive = archive_table(self.spark, f"{self.output}/archive")
@@ -106,10 +105,11 @@ class Run(Inputs):
         return label_from_activity(self.events_in_range(), self.targets(), rules)
 
     def labels(self) -> DataFrame:
-        """The watch list's actor labels: those of an earlier run if the options name its table."""
-        if self.options.labels:
-            return Table(self.spark, self.options.labels).read()
-        return self.verdicts().actor_labels
+        """The watch list's actor labels: those of an earlier run if the options name one."""
+        if not (path := self.options.labels):
+            return self.verdicts().actor_labels
+        results = published_results(self.spark, path)
+        return published_labels(results) if results.current() else Table(self.spark, path).read()
 
     def evidence(self, targets: DataFrame | None = None) -> ActivityResult:
         """The activity detector with all its tables, for the watch list or other ``targets``."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starassay.jobs import activity as jobs
@@ -18,7 +20,7 @@ _EXAMPLE_TARGET = Options(repo="quorvane/tessellary")
 def run_activity_detector(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
-    """Score every target from the event archive and replace the four result tables."""
+    """Score every target from the event archive and replace all result tables at once."""
     run = Run(spark, data_dir, options)
     archive, rules = run.path("archive_events"), options.activity_rules
     return jobs.run_activity_detector(
@@ -35,6 +37,29 @@ def rescore_single_target(
     return jobs.rescore_target(spark, archive, options.repo, run.output, options.days, rules)
 
 
+def investigate_suspicious_repos(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """Who touched each suspicious repository, when and under which label, from stored results."""
+    if options.labels:
+        return jobs.investigate_suspicious_repos(spark, options.labels)
+    output = Run(spark, data_dir, options).output
+    run_activity_detector(spark, data_dir, replace(options, output=output))
+    return jobs.investigate_suspicious_repos(spark, output)
+
+
+def publish_label_changes(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """Publish a later run over an earlier one, and list whom it flags, clears or relabels."""
+    run = Run(spark, data_dir, options)
+    archive, days, rules = run.path("archive_events"), options.days, options.activity_rules
+    baseline = options.baseline and replace(days, last=options.baseline)
+    return jobs.publish_label_changes(
+        spark, archive, run.targets(), run.output, days, rules, baseline, options.run_id
+    )
+
+
 def run_all_detectors(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Run both detectors as one resumable job that ends in a scorecard per target."""
     run = Run(spark, data_dir, options)

@@ -20,6 +20,37 @@ RESCORE_SINGLE_TARGET = statement(
     LOG, detector(watched="SELECT 0 AS run, 'quorvane/tessellary' AS target_repo"), _SCORES
 )
 
+INVESTIGATE_SUSPICIOUS_REPOS = statement(
+    DETECTOR,
+    """timed AS (
+        SELECT target_repo, repo, actor, count(*) AS n, min(created_at) AS first_at,
+            max(created_at) AS last_at,
+            min(created_at) FILTER (type = 'WatchEvent') AS repo_star_time
+        FROM compared SEMI JOIN suspicious USING (target_repo, repo) GROUP BY ALL
+    )""",
+    """SELECT target_repo, repo, actor, t.n, EXISTS (
+        FROM partners p JOIN visits w ON w.target_repo = p.target_repo AND w.repo = p.repo2
+        WHERE p.target_repo = t.target_repo AND p.repo = t.repo AND w.actor = t.actor
+    ) AS in_overlap, fake_acct, star_time, first_at, last_at, repo_star_time
+    FROM timed t JOIN verdicts USING (target_repo, actor)""",
+)
+
+PUBLISH_LABEL_CHANGES = statement(
+    LOG,
+    detector(
+        events=f"""FROM (SELECT unnest([0, 1]) AS run, * FROM log)
+            WHERE {IN_2023} AND (run = 1 OR month(day) <= 9)""",
+        watched=_TARGETS_TWICE,
+    ),
+    """SELECT target_repo, actor, a.fake_acct AS old_label, b.fake_acct AS new_label,
+        CASE WHEN NOT b.suspected THEN 'cleared' WHEN a.suspected THEN 'relabelled'
+            ELSE 'flagged' END AS change,
+        a.n AS n_before, b.n AS n_after, coalesce(a.n = b.n, false) AS caused_by_others
+    FROM (FROM verdicts WHERE run = 1) b
+        LEFT JOIN (FROM verdicts WHERE run = 0) a USING (target_repo, actor)
+    WHERE coalesce(a.fake_acct, 'unknown') <> b.fake_acct""",
+)
+
 RUN_ALL_DETECTORS = statement(
     DETECTOR,
     LISTED,

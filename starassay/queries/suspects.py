@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starassay.analysis import evaluation, suspects, timing
+from starassay.jobs.signals import report_signals
 from starassay.operators import history
 from starassay.operators.cohorts import first_stars
 from starassay.operators.labels import activity_score
@@ -94,6 +95,14 @@ def review_sample(spark: SparkSession, data_dir: str, options: Options = DEFAULT
     return evaluation.review_sample(run.labels(), run.table("reviewed_accounts"))
 
 
+def stargazer_signal_report(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """All signs of fraud for each stargazer; stored with a queue of the unreviewed suspects."""
+    run = Run(spark, data_dir, options)
+    return report_signals(run, run.labels, run.output, options.profile_rules)
+
+
 def reconcile_star_sources(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:

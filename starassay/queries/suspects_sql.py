@@ -1,5 +1,12 @@
 """DuckDB statements of the queries in ``suspects``."""
 
+from string import ascii_lowercase, ascii_uppercase
+
+from starassay.queries.networks_sql import (
+    DORMANT_ACCOUNT_STARS,
+    IDENTICAL_FOOTPRINTS,
+    LOCKSTEP_ACCOUNT_PAIRS,
+)
 from starassay.queries.shared_sql import DETECTOR, IS_PERSON, LISTED, LOOKUPS, STARS, statement
 
 ACTIVITY_STAR_HISTORY = statement(
@@ -135,6 +142,52 @@ REVIEW_SAMPLE = statement(
     WINDOW stratum AS (PARTITION BY target_repo, fake_acct) QUALIFY draw <= 5""",
 )
 
+_TO_LOWER = f"'{ascii_uppercase}', '{ascii_lowercase}'"
+_SIGNALS = {
+    "activity_cluster": "labelled WHERE fake_acct = 'suspected-activity_cluster'",
+    "low_activity": "labelled WHERE fake_acct = 'suspected-low_activity'",
+    "profile": "classified WHERE flagged",
+    "copied_bio": rf"""(
+        SELECT *, translate(trim(regexp_replace(bio, '[ \t\r\n]+', ' ', 'g'), ' '), {_TO_LOWER})
+            AS bio_key FROM accounts
+        ) WHERE bio_key <> '' QUALIFY count(*) OVER (PARTITION BY target_repo, bio_key) >= 3""",
+    "login_family": f"""(
+        SELECT DISTINCT target_repo, login,
+            translate(regexp_replace(login, '[0-9]+$', ''), {_TO_LOWER}) AS stem
+        FROM listed WHERE regexp_matches(login, '[0-9]$')
+        ) WHERE stem <> '' QUALIFY count(*) OVER (PARTITION BY target_repo, stem) >= 4""",
+    "signup_wave": """accounts
+        QUALIFY count(*) OVER (PARTITION BY target_repo, created_at::DATE) >= 5""",
+    "dormant": f"(SELECT target_repo, actor AS login FROM ({DORMANT_ACCOUNT_STARS}))",
+    "same_footprint": f"everybody WHERE login IN (SELECT actor FROM ({IDENTICAL_FOOTPRINTS}))",
+    "lockstep": f"""everybody
+        WHERE login IN (SELECT unnest([actor, actor2]) FROM ({LOCKSTEP_ACCOUNT_PAIRS}))""",
+}
+_SIGNAL_ROWS = " UNION ".join(
+    f"(SELECT target_repo, login, '{name}' AS signal FROM {rows})"
+    for name, rows in _SIGNALS.items()
+)
+
+STARGAZER_SIGNAL_REPORT = statement(
+    DETECTOR,
+    LISTED,
+    "labelled AS (SELECT target_repo, actor AS login, fake_acct FROM verdicts)",
+    """everybody AS (
+        SELECT target_repo, login FROM labelled
+        UNION SELECT target_repo, login FROM listed WHERE login IS NOT NULL
+    )""",
+    f"""found AS (
+        SELECT target_repo, login, list_sort(list(signal)) AS held
+        FROM ({_SIGNAL_ROWS}) GROUP BY ALL
+    )""",
+    """SELECT target_repo, login, coalesce(held, []) AS signals, len(signals) AS n_signals,
+        n_signals > 0 AND NOT list_has_any(signals, ['activity_cluster', 'low_activity', 'profile'])
+            AS missed_by_detectors,
+        is_fake AS reviewed_fake
+    FROM everybody LEFT JOIN found USING (target_repo, login)
+        LEFT JOIN reviewed_accounts USING (login)""",
+)
+
 RECONCILE_STAR_SOURCES = statement(
     STARS,
     LISTED,

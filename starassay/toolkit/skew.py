@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starassay.functions.columns import named, union_all
+from starassay.session import session_settings
 from starassay.toolkit.scratch import materialize_if_any
 
 # Cutting one key finer than this would copy more rows without keeping more tasks busy.
 _CELLS_PER_TASK = 8
+# Every task gets a Bloom filter, which takes a byte per key.
+_MAX_BLOOM_KEYS = 2**26
 
 
 def lookup_join(
@@ -38,6 +42,28 @@ def shuffle_join(
     return lookup_join(rows, lookup.hint("merge"), keys, how)
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether Spark's own size check lets it broadcast rows that were read from files."""
+    limit = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def bloom_filters_for(spark: SparkSession, keys: int) -> AbstractContextManager[None]:
+    """Joins in the block thin out any scan by a Bloom filter with room for that many ``keys``.
+
+    Left alone, Spark filters only huge scans, and sizes the filter for a million keys.
+    """
+    expected = min(max(keys, 2**10), _MAX_BLOOM_KEYS)
+    settings = {
+        "applicationSideScanSizeThreshold": 0,
+        "creationSideThreshold": 64 * _MAX_BLOOM_KEYS,
+        **dict.fromkeys(["expectedNumItems", "maxNumItems"], expected),
+        **dict.fromkeys(["numBits", "maxNumBits"], 8 * expected),
+    }
+    prefix = "spark.sql.optimizer.runtime.bloomFilter."
+    return session_settings(spark, {prefix + name: value for name, value in settings.items()})
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], strip_rows: int = 250
 ) -> DataFrame:

@@ -49,8 +49,7 @@ class Table:
 
     Attributes:
         partition_by: A date column, never null, whose values each get a partition.
-        bucket_by: Or a key, whose hash picks the partition ``bucket``. Such rows are written from
-            the tasks that produce them, without a shuffle.
+        bucket_by: Or a key, whose hash picks the partition ``bucket``.
         fmt: ``parquet``, ``json`` or ``csv``.
     """
 
@@ -127,8 +126,9 @@ class Table:
             self._folder.write_note(_POINTER)
 
     def _save(self, rows: DataFrame, overwriting: str) -> None:
-        if self.partition_by:
-            rows = rows.hint("rebalance", self.partition_by)
+        if self._column:
+            # Few files per partition, and yet several tasks for a large one.
+            rows = rows.hint("rebalance", self._column)
         writer = rows.write.options(partitionOverwriteMode=overwriting, **_FORMAT_OPTIONS[self.fmt])
         with one_task_per_core(self.spark):
             writer.save(self.path, self.fmt, "overwrite", self._column)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date, datetime
@@ -12,9 +13,13 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
-from starassay import DayRange, Inputs, Table
-from starassay.jobs.activity import FULL_RESULTS, backfill_monthly_scores, rescore_target
+from starassay import DayRange, Inputs, Table, published_results, register_views
+from starassay.functions.columns import named
+from starassay.jobs.activity import backfill_monthly_scores, rescore_target
 from starassay.jobs.progress import resumable
+from starassay.jobs.results import FULL_RESULTS
+from starassay.operators.labels import IS_SUSPECTED
+from starassay.operators.repos import VISIT_TIMES
 from starassay.queries import activity, archive, crawls, profiles, scores, suspects
 from starassay.queries.options import Options
 from tests.builders import (
@@ -46,12 +51,26 @@ def stored(spark, output):
     return lambda name: Table(spark, f"{output}/{name}")
 
 
-def test_the_detector_exposes_its_staging_relations_as_views(spark, messy_dir, options):
+@pytest.fixture
+def published(spark, output):
+    """Reads one of the activity detector's tables in the output folder."""
+    return published_results(spark, output).read
+
+
+def test_stored_results_give_views_and_answers_without_the_archive(spark, messy_dir, options):
     scores.run_activity_detector(spark, messy_dir, options)
     for view in ("actor_similarity", "suspicious_repos", "repo_members"):
-        assert_matches_sql(view, spark.table(view), messy_dir)
+        assert_matches_sql(view, spark.table(view).drop(*VISIT_TIMES), messy_dir)
     assert spark.table("repo_clusters").count() > spark.table("suspicious_repos").count()
 
+    later, stored = spark.newSession(), Options(labels=options.output)
+    members = scores.investigate_suspicious_repos(later, "not/to/be/read", stored)
+    assert_matches_sql("investigate_suspicious_repos", members, messy_dir)
+    assert_matches_sql("repeat_offenders", suspects.repeat_offenders(later, "", stored), messy_dir)
+    totals = members.groupBy("target_repo", "repo").agg(*named(n_actors="count(*)", n="sum(n)"))
+    repos = published_results(later, options.output).read("repo_labels")
+    assert_same_rows(totals, repos.where(IS_SUSPECTED).select(totals.columns))
+
 
 @pytest.mark.parametrize("table", ["actor_labels", "actor_summary"])
 def test_reports_can_start_from_stored_labels(spark, messy_dir, output, table):
@@ -61,10 +80,10 @@ def test_reports_can_start_from_stored_labels(spark, messy_dir, output, table):
         assert_matches_sql(report.__name__, report(spark, messy_dir, options), messy_dir)
 
 
-def test_rescoring_replaces_one_target_in_every_table(spark, tmp_path, options, stored):
+def test_rescoring_replaces_one_target_in_every_table(spark, tmp_path, options, published):
     def rows(target: str) -> dict[str, list[dict]]:
         own = f"target_repo = '{target}'"
-        return {name: rows_of(stored(name).read().where(own)) for name in FULL_RESULTS}
+        return {name: rows_of(published(name).where(own)) for name in FULL_RESULTS}
 
     old = write_inputs(tmp_path / "old", archive_events=RING_ONE + RING_TWO, targets=TARGETS)
     scores.run_activity_detector(spark, old, options)
@@ -72,7 +91,7 @@ def test_rescoring_replaces_one_target_in_every_table(spark, tmp_path, options,
     new = write_inputs(tmp_path / "new", archive_events=stars_of("a", ["t/one"]))
     score = scores.rescore_single_target(spark, new, replace(options, repo="t/one"))
     assert score.collect() == [("t/one", 1, 1, 0, 1, 0, 100)]
-    assert [len(table) for table in rows("t/one").values()] == [1, 1, 0, 1]
+    assert [len(table) for table in rows("t/one").values()] == [1, 1, 0, 1, 1]
     for name, table in rows("t/two").items():
         assert_same_rows(table, other_before[name])
 
@@ -82,7 +101,9 @@ def test_a_malformed_name_is_refused_before_anything_is_read(spark, output):
         rescore_target(spark, "no/such/archive", "t/one ", output)
 
 
-def test_a_stopped_refresh_resumes_and_rescoring_is_limited(spark, tmp_path, options, stored):
+def test_a_stopped_refresh_resumes_and_rescoring_is_limited(
+    spark, tmp_path, options, stored, published
+):
     # One star moves out of the range, which only the replaced row can tell; one is sent again.
     delivery = [RING_ONE[0] | {"day": date(2024, 1, 5)}, RING_TWO[0]]
     data = write_inputs(
@@ -91,41 +112,57 @@ def test_a_stopped_refresh_resumes_and_rescoring_is_limited(spark, tmp_path, opt
         archive_lines=lines_of(delivery),
         targets=TARGETS,
     )
-    with stopping_at("scores/_staged.json"):
+    with stopping_at("scores/side=blue/patch=1", after=True):
         scores.refresh_scores_after_delivery(spark, data, options)
     result = scores.refresh_scores_after_delivery(spark, data, options)
     assert_matches_sql("refresh_scores_after_delivery", result, data)
     assert stored("affected_targets").read().collect() == [("t/one",)]
-    assert stored("actor_labels").read().count() == 7
+    assert published("actor_labels").count() == 7
     again = scores.refresh_scores_after_delivery(spark, data, options)
     assert [row.changed for row in again.collect()] == [False, False]
 
 
-def test_the_combined_job_resumes_without_redoing_stages(spark, messy_dir, options, stored):
-    with stopping_at("scores", after=True):
+def test_the_combined_job_resumes_without_redoing_stages(
+    spark, messy_dir, options, stored, published
+):
+    def files() -> set[Path]:
+        return set(Path(options.output).rglob("part-*"))
+
+    with stopping_at("scores/side=blue/patch=0"):
         scores.run_all_detectors(spark, messy_dir, options)
-    finished = ("cohort", "actions", "actors", "repo_labels", "classified_stargazers")
-    files = {stage: set(stored(stage).read().inputFiles()) for stage in finished}
+    with pytest.raises(FileNotFoundError):
+        published("actors")
+    finished = files()
     card = scores.run_all_detectors(spark, messy_dir, options)
     assert_matches_sql("run_all_detectors", card, messy_dir)
-    assert files == {stage: set(stored(stage).read().inputFiles()) for stage in finished}
-    for stage in (*finished, "scores", "scorecard"):
+    assert finished < files()
+    assert all({"scores", "scorecard"} & set(file.parts) for file in files() - finished)
+    for stage in ("cohort", *FULL_RESULTS, "classified_stargazers", "scorecard"):
         (marker,) = Path(options.output).glob(f"_runs/detectors/*/{stage}.json")
-        assert json.loads(marker.read_text())["row_count"] == stored(stage).read().count() > 0
-    assert_matches_sql("cohort_actions", stored("actions").read(), messy_dir)
-    assert_matches_sql("actor_summary", stored("actors").read(), messy_dir)
+        rows = published(stage) if stage in FULL_RESULTS else stored(stage).read()
+        assert json.loads(marker.read_text())["row_count"] == rows.count() > 0
+    assert_matches_sql("cohort_actions", published("actions"), messy_dir)
+    assert_matches_sql("actor_summary", published("actors"), messy_dir)
     assert_matches_sql("suspicious_repos", spark.table("suspicious_repos"), messy_dir)
 
 
-def test_all_jobs_keep_one_set_of_result_tables_in_step(spark, tmp_path, options):
+def test_all_jobs_keep_the_tables_and_every_sessions_views_in_step(
+    spark, tmp_path, options, published
+):
     def members() -> dict[str, int]:
-        plain = {name: spark.read.parquet(f"{options.output}/{name}") for name in FULL_RESULTS}
-        totals = sorted(
-            plain["scores"].select("target_repo", "total_users_starring_repo").collect()
-        )
-        for rows in (plain["actors"], plain["actions"].where("is_target_repo")):
-            assert sorted(rows.groupBy("target_repo").count().collect()) == totals
-        return dict(totals)
+        def per_target(rows) -> dict[str, int]:
+            return dict(Counter(row.target_repo for row in rows.collect()))
+
+        scored = published("scores").select("target_repo", "total_users_starring_repo")
+        totals = dict(scored.collect())
+        assert per_target(published("actions").where("is_target_repo")) == totals
+        assert per_target(reader.table("actor_similarity")) == totals
+        assert per_target(reader.table("repo_members").where("repo = target_repo")) == totals
+        rings = {target: 2 for target, size in totals.items() if size >= 4}
+        assert per_target(reader.table("repo_clusters")) == rings
+        assert per_target(reader.table("suspicious_repos")) == rings
+        assert per_target(spark.newSession().table("in_step.actors")) == totals
+        return totals
 
     data = write_inputs(
         tmp_path / "all",
@@ -134,13 +171,45 @@ def test_all_jobs_keep_one_set_of_result_tables_in_step(spark, tmp_path, options
         targets=TARGETS,
     )
     scores.run_all_detectors(spark, data, options)
+    # The reader registers its views once, and learns nothing of the jobs that follow.
+    register_views(reader := spark.newSession(), options.output)
+    spark.sql(f"CREATE DATABASE in_step LOCATION '{tmp_path}/catalog'")
+    register_views(spark, options.output, "in_step")
     assert members() == {"t/one": 4, "t/two": 4}
     fewer = write_inputs(tmp_path / "fewer", archive_events=stars_of("a", ["t/one"]))
     scores.rescore_single_target(spark, fewer, replace(options, repo="t/one"))
     assert members() == {"t/one": 1, "t/two": 4}
     scores.refresh_scores_after_delivery(spark, data, options)
     assert members() == {"t/one": 1, "t/two": 5}
-    assert Path(options.output, f"archive/day={MARCH.date()}").is_dir()
+    changes = scores.publish_label_changes(spark, data, replace(options, baseline=None))
+    assert members() == {"t/one": 4, "t/two": 4}
+    assert dict(changes.select("actor", "change").collect()) == {
+        "a": "relabelled",
+        **dict.fromkeys("bcd", "flagged"),
+    }
+
+
+def test_label_changes_survive_stops_and_add_up_to_the_change_in_score(
+    spark, messy_dir, options, published
+):
+    def fake_stars() -> Counter:
+        return Counter(dict(published("scores").select("target_repo", "fake_stars").collect()))
+
+    results = published_results(spark, options.output)
+    with stopping_at("actions/side=green/patch=0", after=True):
+        scores.publish_label_changes(spark, messy_dir, options)
+    assert results.current().number == 1
+    balance = fake_stars()
+    with stopping_at("releases/00000002.json", after=True):
+        scores.publish_label_changes(spark, messy_dir, options)
+    changes = scores.publish_label_changes(spark, messy_dir, options)
+    assert results.current().number == 2
+    assert_matches_sql("publish_label_changes", changes, messy_dir)
+    assert_matches_sql("suspicious_repos", spark.table("suspicious_repos"), messy_dir)
+    assert balance != fake_stars()
+    for row in changes.collect():
+        balance[row.target_repo] += {"flagged": 1, "cleared": -1, "relabelled": 0}[row.change]
+    assert balance == fake_stars()
 
 
 def test_a_second_report_leaves_one_copy_for_any_reader(spark, messy_dir, options):
@@ -274,6 +343,22 @@ def test_the_work_list_is_stored_oldest_star_first(spark, sample_dir, options, s
     assert dates == sorted(dates)
 
 
+def test_the_signal_report_is_replaced_and_its_queue_is_sorted_by_many_tasks(
+    spark, messy_dir, options, stored
+):
+    stored("signal_report").replace(spark.range(3))
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    report = rows_of(suspects.stargazer_signal_report(session, messy_dir, options))
+    assert_same_rows(report, spark.read.parquet(stored("signal_report").path))
+    queue = pq.read_table(stored("review_queue").path).to_pylist()
+    due = [row for row in report if row["signals"] and row["reviewed_fake"] is None]
+    assert queue == sorted(due, key=lambda row: (-row["n_signals"], *row.values()))
+    assert len({row["n_signals"] for row in queue}) > 1
+    assert len(stored("review_queue").read().inputFiles()) == 3
+
+
 def test_more_rule_sets_than_fit_one_pass(spark, messy_dir):
     with patch("starassay.plans.variants._RULE_SETS_PER_PASS", 2):
         result = scores.score_by_rule_set(spark, messy_dir)

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from starassay import label_from_activity
 from starassay.graph.lockstep import lockstep_pairs
-from starassay.jobs.activity import result_table
 from starassay.operators.cohorts import cohort_actions, starring_actors
 from starassay.plans.variants import scan_scores
 from starassay.queries.catalog import QUERIES
@@ -22,6 +21,7 @@ from starassay.queries.options import Options
 from starassay.toolkit.ordering import GroupOrder
 from starassay.toolkit.set_joins import similar_sets
 from starassay.toolkit.skew import first_per_group, salted_join, with_group_totals
+from starassay.toolkit.tables import store
 from tests.compare import assert_same_rows
 
 
@@ -147,7 +147,7 @@ def test_a_ring_of_identical_accounts_counts_in_full_although_it_is_paired_once(
 def test_an_account_that_stars_every_target_is_written_by_many_tasks(cluster, output):
     events = events_with_a_hot_account(cluster)
     actions = cohort_actions(events, starring_actors(events))
-    stored = result_table(cluster, output, "actions").replace(actions).read()
+    stored = store(actions, output)
     assert stored.count() == 10_000 * 100 + 20_000
     assert largest_share(stored, "left(_metadata.file_name, 10)") < 1 / 4
 
@@ -184,14 +184,22 @@ def test_evidence_takes_two_scans_and_shuffles_no_payload(cluster, messy_dir, qu
     assert sum("archive_events" in step for step in steps) == 2
 
 
-def test_a_large_scan_is_filtered_by_the_cohort_before_payloads_are_parsed(cluster, messy_dir):
-    large = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
-    cluster.conf.set(large, "0")
+def test_a_scan_is_filtered_by_a_large_cohort_before_payloads_are_parsed(cluster, messy_dir):
     steps = plans_of("actor_activity", cluster, messy_dir)
     scan = next(place for place, step in enumerate(steps) if "payload" in step)
     assert "archive_events" in steps[scan] and "might_contain" in steps[scan + 1]
 
 
+@pytest.mark.parametrize("session", ["spark", "cluster"])
+def test_a_whole_run_scans_twice_and_parses_only_members_events_once(request, messy_dir, session):
+    steps = plans_of("run_activity_detector", request.getfixturevalue(session), messy_dir)
+    _, second_scan = [place for place, step in enumerate(steps) if "archive_events" in step]
+    (parse,) = [place for place, step in enumerate(steps) if "from_json" in step]
+    assert "target_repo" not in steps[parse]
+    assert any("LeftSemi" in step for step in steps[second_scan:parse])
+    assert ("might_contain" in steps[second_scan + 1]) == (session == "cluster")
+
+
 def test_a_single_target_is_pushed_to_the_scan(cluster, messy_dir):
     steps = plans_of("rescore_single_target", cluster, messy_dir, repo="t/t")
     assert "EqualTo(repo.name,t/t)" in next(step for step in steps if "archive_events" in step)

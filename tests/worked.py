@@ -475,4 +475,80 @@ _STREAMS = {
     ),
 }
 
-CASES = _ACTIVITY | _SUSPECTS | _PROFILES | _ARCHIVE | _NETWORKS | _STREAMS
+# By September "b", "d" and "low" have only starred the target, and "a" and "c" have starred s/x as
+# well. In October "b" and "d" complete the ring, "low" gets to work and "new" arrives.
+_OCTOBER = 214
+_GROWING = archive(
+    *stars_of(["a", "b", "c", "d", "low"], ["t/t"]),
+    *stars_of("ac", ["s/x"], at(_OCTOBER - 1)),
+    *stars_of("bd", ["s/x"], at(_OCTOBER)),
+    *[event("c", "s/x", PUSH, at(_OCTOBER + n)) for n in (1, 2)],
+    event("low", "low/app", PUSH, at(_OCTOBER)),
+    event("new", "t/t", STAR, at(_OCTOBER)),
+)
+# A ring with numbered logins stars three repositories at once. Three of it share a bio, and with
+# "empty" five accounts signed up on one day. "sleeper" had been silent for exactly 180 days.
+_NUMBERED = ["ring1", "Ring2", "ring3", "ring44"]
+_ALL_SIGNALS = listed(
+    *[profile(login, bio=bio) for login, bio in zip(_NUMBERED, ["a b", "A  b ", "a\tB", "c"])],
+    profile("empty"),
+    archive_events=[
+        *stars_of(_NUMBERED, ["t/t", "s/x", "s/y"]),
+        *stars_of(["empty", "sleeper", "tool[bot]"], ["t/t"]),
+        event("sleeper", "old/app", PUSH, at(-180)),
+        event("sleeper", "old/app", PUSH, at(1)),
+    ],
+    targets=targets_of("t/t", "t/other", "t/none"),
+    reviewed_accounts=reviews(at(400), ring1=True, empty=False, stranger=True),
+)
+_ALL_SIGNALS["star_records"] += [
+    *[star_record("t/t", login) for login in ("tool[bot]", "ghost", None, "empty")],
+    star_record("t/other", "ring1"),
+    star_record("not/watched", "ring1"),
+]
+_OF_THE_RING = ["lockstep", "login_family", "same_footprint", "signup_wave"]
+_WITH_BIO = ["activity_cluster", "copied_bio", *_OF_THE_RING]
+
+_STORED_RESULTS = {
+    "investigate_suspicious_repos": Case(
+        archive(
+            *stars_of("abcde", ["t/t"]),
+            *stars_of("abc", ["s/x"], at(1)),
+            event("a", "s/x", STAR, at(3)),
+            event("a", "s/x", FORK, at(-1)),
+            event("d", "s/x", FORK, at(2)),
+            event("e", "e/own", PUSH),
+        ),
+        [
+            ("t/t", "t/t", "a", 1, True, UNKNOWN, at(), at(), at(), at()),
+            *[("t/t", "t/t", actor, 1, True, CLUSTER, at(), at(), at(), at()) for actor in "bcd"],
+            ("t/t", "t/t", "e", 1, False, UNKNOWN, at(), at(), at(), at()),
+            ("t/t", "s/x", "a", 3, True, UNKNOWN, at(), at(-1), at(3), at(1)),
+            *[("t/t", "s/x", actor, 1, True, CLUSTER, at(), at(1), at(1), at(1)) for actor in "bc"],
+            ("t/t", "s/x", "d", 1, True, CLUSTER, at(), at(2), at(2), None),
+        ],
+    ),
+    "publish_label_changes": Case(
+        _GROWING,
+        [
+            ("t/t", "a", UNKNOWN, CLUSTER, "flagged", 2, 2, True),
+            *[("t/t", actor, LOW_ACTIVITY, CLUSTER, "relabelled", 1, 2, False) for actor in "bd"],
+            ("t/t", "low", LOW_ACTIVITY, UNKNOWN, "cleared", 1, 2, False),
+            ("t/t", "new", None, LOW_ACTIVITY, "flagged", None, 1, False),
+        ],
+    ),
+    "stargazer_signal_report": Case(
+        _ALL_SIGNALS,
+        [
+            ("t/t", "ring1", _WITH_BIO, 6, False, True),
+            *[("t/t", login, _WITH_BIO, 6, False, None) for login in ("Ring2", "ring3")],
+            ("t/t", "ring44", ["activity_cluster", *_OF_THE_RING], 5, False, None),
+            ("t/t", "empty", ["low_activity", "profile", "signup_wave"], 3, False, False),
+            ("t/t", "sleeper", ["dormant"], 1, True, None),
+            *[("t/t", login, [], 0, False, None) for login in ("tool[bot]", "ghost")],
+            ("t/other", "ring1", ["lockstep", "same_footprint"], 2, True, True),
+        ],
+    ),
+}
+
+CASES = _ACTIVITY | _STORED_RESULTS | _SUSPECTS | _PROFILES | _ARCHIVE | _NETWORKS | _STREAMS
