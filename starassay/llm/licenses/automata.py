@@ -1,9 +1,11 @@
 """Templates in SPDX-style markup, compiled into automata over words.
 
 - Plain wording is mandatory. Case, punctuation and spacing are ignored.
-- ``<<beginOptional>> ... <<endOptional>>`` may be left out as a whole, and may be nested.
-- ``<<var;name="holder";match=".+">>`` is replaceable: ``.+`` stands for one or more words, ``.*``
-  for none or more, and ``this|that one`` for one of the given wordings.
+- ``<<beginOptional>> ... <<endOptional>>`` may be left out as a whole, and
+  ``<<beginRepeat>> ... <<endRepeat>>`` may stand any number of times or not at all. Both nest.
+- ``<<var;name="holder";match=".+">>`` is replaceable: ``.+`` stands for one or more words, however
+  many, ``.*`` for none or more, and ``this|that one`` for one of the given wordings.
+- ``<<notBefore;match="this|that">>`` reads nothing, and fails if one of those words is next.
 """
 
 from __future__ import annotations
@@ -16,117 +18,167 @@ from enum import Enum
 import numpy as np
 import pyarrow as pa
 
-from starassay.llm.arrays import starts_run
+from starassay.llm.arrays import ranges, starts_run
 from starassay.llm.words import Words
 
 # The symbol after every text. Words that no template mentions are -1.
 END_OF_TEXT = -2
 
 _TAG = re.compile(r"<<(.*?)>>", re.DOTALL)
-_VARIABLE = re.compile(r'var;(?:.*;)?\s*match="([^"]*)"', re.DOTALL)
+_REGION = re.compile(r"(begin|end)(Optional|Repeat)\b")
+_WITH_PATTERN = re.compile(r'(var|notBefore);(?:.*;)?\s*match="([^"]*)"', re.DOTALL)
 _WORDINGS = re.compile(r"[\w\s|,'-]*")
+# An attempt at a match is one integer: its position times this, plus where it started.
+_ONE_WORD = 2**32
 
 
 class _Step(Enum):
-    """What an edge reads if it does not name a word."""
+    """What an edge reads if it names neither a word nor the words that must not follow."""
 
     NOTHING = 0
     ANY_WORD = 1
 
 
-class Automaton:
-    """A nondeterministic automaton without cycles, which starts in state 0.
+_Label = bytes | frozenset[bytes] | _Step
+
 
-    Args:
-        markup: The template.
-        max_replaced: The most words that one replaceable region stands for.
-    """
+class Automaton:
+    """A nondeterministic automaton, with cycles, which starts in state 0."""
 
-    def __init__(self, markup: str, max_replaced: int = 20) -> None:
-        self._max_replaced = max_replaced
-        # Every edge into a state is listed before any edge out of it.
-        self._edges: list[tuple[int, bytes | _Step, int]] = []
+    def __init__(self, markup: str) -> None:
+        self._edges: list[list[tuple[_Label, int]]] = [[]]
+        # The states that any word leads back to.
+        self._loops: set[int] = set()
         self._final = self._compile(markup)
-        self._openings = {0}
-        for source, step, target in self._edges:
-            if source in self._openings and step is _Step.ANY_WORD:
-                raise ValueError("a template must begin with wording, not with any text")
-            if source in self._openings and step is _Step.NOTHING:
-                self._openings.add(target)
-        if self._final in self._openings:
-            raise ValueError("a template needs mandatory wording")
+        self._openings = self._first_words()
 
     @property
     def words(self) -> set[bytes]:
         """The words that the template mentions."""
-        return {step for _, step, _ in self._edges if isinstance(step, bytes)}
+        labels = [label for edges in self._edges for label, _ in edges]
+        excluded = [label for label in labels if isinstance(label, frozenset)]
+        return {label for label in labels if isinstance(label, bytes)}.union(*excluded)
 
     def matches(
         self, text: np.ndarray, symbols: Mapping[bytes, int]
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and ends of all matches that lie inside no longer one.
+        """The starts and ends of all matches that contain no shorter one.
 
         ``text`` has a symbol per word and ``END_OF_TEXT`` after each document. All attempts advance
-        together: a state holds the pairs of start and current position that have reached it.
+        together. Of those in one state at one position only the last to start goes on, so the work
+        is linear in the text even where many attempts run through one replaceable region.
         """
-        reached = defaultdict(lambda: np.empty((2, 0), np.int64))
-        for source, step, target in self._edges:
-            attempts = reached[source]
-            if isinstance(step, bytes):
-                attempts = attempts[:, text[attempts[1]] == symbols[step]]
-                if source in self._openings:
-                    fresh = np.flatnonzero(text == symbols[step])
-                    attempts = np.hstack((attempts, [fresh, fresh]))
-            elif step is _Step.ANY_WORD:
-                attempts = attempts[:, text[attempts[1]] != END_OF_TEXT]
-            if attempts.size:
-                moved = attempts + [[0], [step is not _Step.NOTHING]]
-                earlier = reached[target]
-                merged = np.hstack((earlier, moved))
-                reached[target] = np.unique(merged, axis=1) if earlier.size else moved
-        starts, ends = reached[self._final]
-        order = np.lexsort((-ends, starts))
-        outermost = order[starts_run(np.maximum.accumulate(ends[order]))]
-        return starts[outermost], ends[outermost]
+        reached, arriving = defaultdict(lambda: np.empty(0, np.int64)), defaultdict(list)
+        for word, target in self._openings:
+            if len(starts := np.flatnonzero(text == symbols[word])):
+                arriving[target].append((starts + 1) * _ONE_WORD + starts)
+        while arriving:
+            state = min(arriving)
+            attempts = _latest(np.concatenate([reached[state], *arriving.pop(state)]))
+            if state in self._loops:
+                attempts = _looped(attempts, text)
+            fresh = np.setdiff1d(attempts, reached[state], assume_unique=True)
+            reached[state] = attempts
+            for label, target in self._edges[state]:
+                if len(moved := _followed(fresh, label, text, symbols)):
+                    arriving[target].append(moved)
+        ends, starts = np.divmod(reached[self._final], _ONE_WORD)
+        innermost = starts_run(np.maximum.accumulate(starts))
+        return starts[innermost], ends[innermost]
+
+    def _first_words(self) -> list[tuple[bytes, int]]:
+        states, openings = [0], []
+        for state in states:
+            if state == self._final:
+                raise ValueError("a template needs mandatory wording")
+            for label, target in self._edges[state]:
+                if isinstance(label, bytes):
+                    openings.append((label, target))
+                elif label is not _Step.NOTHING or target in self._loops:
+                    raise ValueError("a template must begin with wording, not with any text")
+                elif target not in states:
+                    states.append(target)
+        return openings
 
     def _compile(self, markup: str) -> int:
-        state, optional_from = 0, []
+        state, open_regions = 0, []
         for number, part in enumerate(_TAG.split(markup)):
+            region = _REGION.match(part)
             if number % 2 == 0:
                 state = self._wording(state, part)
-            elif part.startswith("beginOptional"):
-                optional_from.append(state)
-            elif part == "endOptional" and optional_from:
-                state = self._either([optional_from.pop(), state])
-            elif variable := _VARIABLE.match(part):
-                state = self._replaceable(state, variable[1])
+            elif region and region[1] == "begin":
+                state = self._after(state, _Step.NOTHING)
+                open_regions.append((region[2], state))
+            elif region and open_regions and open_regions[-1][0] == region[2]:
+                kind, entry = open_regions.pop()
+                if kind == "Repeat":
+                    self._edges[state].append((_Step.NOTHING, entry))
+                state = self._either([entry, state])
+            elif tag := _WITH_PATTERN.match(part):
+                state = self._patterned(state, *tag.groups())
             else:
                 raise ValueError(f"unexpected <<{part}>> in a template")
-        if optional_from:
-            raise ValueError("an optional region is never closed")
+        if open_regions:
+            raise ValueError("a region is never closed")
         return state
 
-    def _replaceable(self, state: int, pattern: str) -> int:
-        if pattern in (".+", ".*"):
-            exits = [state]
-            for _ in range(self._max_replaced):
-                exits.append(self._after(exits[-1], _Step.ANY_WORD))
-            return self._either(exits if pattern == ".*" else exits[1:])
+    def _patterned(self, state: int, kind: str, pattern: str) -> int:
+        if kind == "var" and pattern in (".+", ".*"):
+            loop = self._after(state, _Step.ANY_WORD if pattern == ".+" else _Step.NOTHING)
+            self._loops.add(loop)
+            return loop
         if not _WORDINGS.fullmatch(pattern):
             raise ValueError(f"{pattern!r} is neither .+ nor .* nor a choice of wordings")
+        if kind == "notBefore":
+            return self._after(state, frozenset(_words_of(pattern)))
         return self._either([self._wording(state, wording) for wording in pattern.split("|")])
 
     def _wording(self, state: int, wording: str) -> int:
-        words = Words(pa.array([wording]))
-        for word in words.vocabulary.take(words.ids).to_pylist():
+        for word in _words_of(wording):
             state = self._after(state, word)
         return state
 
-    def _after(self, state: int, step: bytes | _Step) -> int:
-        self._edges.append((state, step, target := len(self._edges) + 1))
+    def _after(self, state: int, label: _Label) -> int:
+        self._edges[state].append((label, target := len(self._edges)))
+        self._edges.append([])
         return target
 
     def _either(self, states: list[int]) -> int:
-        target = len(self._edges) + 1
-        self._edges += [(state, _Step.NOTHING, target) for state in states]
+        target = self._after(states[0], _Step.NOTHING)
+        for state in states[1:]:
+            self._edges[state].append((_Step.NOTHING, target))
         return target
+
+
+def _words_of(wording: str) -> list[bytes]:
+    words = Words(pa.array([wording]))
+    return words.vocabulary.take(words.ids).to_pylist()
+
+
+def _latest(attempts: np.ndarray) -> np.ndarray:
+    """For each position, in order, the attempt that started last."""
+    attempts = np.sort(attempts)
+    return attempts[np.append(np.diff(attempts // _ONE_WORD) > 0, True)]
+
+
+def _looped(attempts: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Go round a loop on any word, all the way to the end of each attempt's document at once."""
+    positions, starts = np.divmod(attempts, _ONE_WORD)
+    text_ends = np.flatnonzero(text == END_OF_TEXT)
+    own_end = text_ends[np.searchsorted(text_ends, positions)]
+    lengths = np.minimum(own_end + 1, np.append(positions[1:], len(text))) - positions
+    latest = np.repeat(np.maximum.accumulate(starts), lengths)
+    return ranges(positions, lengths) * _ONE_WORD + latest
+
+
+def _followed(
+    attempts: np.ndarray, label: _Label, text: np.ndarray, symbols: Mapping[bytes, int]
+) -> np.ndarray:
+    """The attempts that can take an edge, as they are after it."""
+    if label is _Step.NOTHING:
+        return attempts
+    upcoming = text[attempts // _ONE_WORD]
+    if isinstance(label, frozenset):
+        return attempts[~np.isin(upcoming, [symbols[word] for word in label])]
+    fits = upcoming != END_OF_TEXT if label is _Step.ANY_WORD else upcoming == symbols[label]
+    return attempts[fits] + _ONE_WORD

@@ -26,10 +26,12 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 
     The new columns are ``n_words``; ``matches``, in order, with words counted from 0 and ends
     exclusive; ``licenses``, their distinct labels, sorted; and ``confidence``, their highest, or 0.
-    Words are runs of letters, digits and non-ASCII characters, with A to Z in lower case.
+    Words are runs of letters, digits and non-ASCII characters, with A to Z in lower case. A match
+    is as short as it can be, so two licences in one text never merge into one.
 
-    A null text is empty. Every row is scanned on its own, repeated ones too, and nothing is
-    shuffled. Other columns pass through untouched, unless they bear the name of a new one.
+    A null text is empty, and no documents give no rows. Every row is scanned on its own, repeated
+    ones too, and nothing is shuffled. Other columns pass through untouched, unless they bear the
+    name of a new one.
     """
     if not templates:
         raise ValueError("there are no templates to scan for")

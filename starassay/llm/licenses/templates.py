@@ -22,6 +22,10 @@ def _optional(markup: str) -> str:
     return f"<<beginOptional>> {markup} <<endOptional>>"
 
 
+def _repeated(markup: str) -> str:
+    return f"<<beginRepeat>> {markup} <<endRepeat>>"
+
+
 PHRASE_CONFIDENCE = 0.5
 
 # Bare phrases, which may be a notice or only a mention.
@@ -78,14 +82,36 @@ NOTICES = (
     ),
     *(
         Template(
-            f"cc-{short}-4.0",
-            f"""{_UNDER} {_one_of(f"CC {short}", f"Creative Commons {long}")} 4.0
-            {_optional("International")} {_optional(_LICENSE)}""",
+            f"cc-{short}-4.0", f"{_UNDER} {_one_of(f'CC {short}', f'Creative Commons {long}')} 4.0"
         )
         for short, long in _CREATIVE_COMMONS
     ),
 )
 
+# The SPDX identifiers that a tag is read for, and the words that would make one of them another.
+_IDENTIFIERS = (
+    *("0bsd", "apache-2.0", "artistic-2.0", "bsd-2-clause", "bsd-3-clause", "bsl-1.0", "cc0-1.0"),
+    *("epl-1.0", "epl-2.0", "isc", "mit", "mit-0", "mpl-2.0", "unlicense", "zlib"),
+    *(label for label, _, _ in _GNU),
+    *(f"cc-{short}-4.0" for short, _ in _CREATIVE_COMMONS),
+)
+_NO_VARIANT = '<<notBefore;match="0|acknowledgement|advertising|clear|cmu|lbnl|patent|views">>'
+_OPERAND = f"""
+    {_one_of(*(label.replace(".", " ") for label in _IDENTIFIERS))}
+    {_optional(_one_of("only", "or-later"))}
+    {_optional(_one_of("WITH Linux-syscall-note", "WITH LLVM-exception"))}
+"""
+
+# The tags in source files. Each licence of an expression such as "MIT OR Apache-2.0" counts.
+TAGS = tuple(
+    Template(
+        label,
+        f"""SPDX-License-Identifier: {_repeated(_OPERAND + _one_of("AND", "OR"))}
+        {label} {_NO_VARIANT}""",
+    )
+    for label in _IDENTIFIERS
+)
+
 _SOFTWARE = _one_of("Software", "Materials")
 _BSD_CONDITIONS = f"""
     Redistribution and use in source and binary forms, with or without modification, are permitted
@@ -98,28 +124,46 @@ _BSD_CONDITIONS = f"""
 """
 _BSD_DISCLAIMER = f"""
     THIS SOFTWARE IS PROVIDED {_optional(f"BY {_NAME}")} "AS IS" AND ANY
-    {_one_of("EXPRESS", "EXPRESSED")} OR IMPLIED WARRANTIES
+    {_one_of("EXPRESS", "EXPRESSED")} OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+    IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO
+    EVENT SHALL {_NAME} BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+    CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+    SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+    THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+    OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+    POSSIBILITY OF SUCH DAMAGE.
 """
 
-# The grants and conditions of the short licences that works quote in full.
+# The short licences that works quote in full, from the grant to the end of the disclaimer.
 LICENSE_TEXTS = (
     Template(
         "mit",
-        f"""{_optional(f"MIT License {_optional(f'Copyright {_NAME}')}")}
-        Permission is hereby granted, free of charge, to any person obtaining a copy of this
+        f"""Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "{_SOFTWARE}"), to deal in the {_SOFTWARE}
         without restriction, including without limitation the rights to use, copy, modify, merge,
         publish, distribute, sublicense, and/or sell copies of the {_SOFTWARE}, and to permit
         persons to whom the {_one_of("Software is", "Materials are")} furnished to do so, subject
         to the following conditions: The above copyright notice and this permission notice
         {_optional("(including the next paragraph)")} shall be included in all copies or
-        substantial portions of the {_SOFTWARE}.""",
+        substantial portions of the {_SOFTWARE}.
+        THE {_one_of("SOFTWARE IS", "MATERIALS ARE")} PROVIDED "AS IS", WITHOUT WARRANTY OF ANY
+        KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+        FITNESS FOR A PARTICULAR PURPOSE AND {_one_of("NONINFRINGEMENT", "NON-INFRINGEMENT")}. IN NO
+        EVENT SHALL {_NAME} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN
+        ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+        {_SOFTWARE} OR THE USE OR OTHER DEALINGS IN THE {_SOFTWARE}.""",
     ),
     Template(
         "isc",
         f"""Permission to use, copy, modify, and {_optional("or")} distribute this software for any
         purpose with or without fee is hereby granted, provided that the above copyright notice and
-        this permission notice appear in all copies.""",
+        this permission notice appear in all copies.
+        THE SOFTWARE IS PROVIDED "AS IS" AND {_NAME} {_one_of("DISCLAIMS", "DISCLAIM")} ALL
+        WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY
+        AND FITNESS. IN NO EVENT SHALL {_NAME} BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+        CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
+        WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN
+        CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
     ),
     Template("bsd-2-clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
     Template(
@@ -130,4 +174,4 @@ LICENSE_TEXTS = (
     ),
 )
 
-TEMPLATES = (*PHRASES, *NOTICES, *LICENSE_TEXTS)
+TEMPLATES = (*PHRASES, *NOTICES, *TAGS, *LICENSE_TEXTS)

@@ -12,17 +12,21 @@ from hypothesis import strategies as st
 
 from starassay.llm.licenses.automata import END_OF_TEXT, Automaton
 from starassay.llm.licenses.scan import scan_licenses
-from starassay.llm.queries import license_mentions
+from starassay.llm.queries import license_mentions, read_table
 from tests.llm.corpus import ODD_ROWS, bag, table, with_clashes, words_of
 
 OPEN, CLOSE = "<<beginOptional>>", "<<endOptional>>"
+AGAIN, ENOUGH = "<<beginRepeat>>", "<<endRepeat>>"
 # Templates over one-letter words, and the same as regular expressions over letters.
 PATTERNS = {
     f"a {OPEN}b {OPEN}c{CLOSE}{CLOSE} a": "a(bc?)?a",
     f"{OPEN}a a{CLOSE} b {OPEN}c{CLOSE}": "(aa)?bc?",
-    'a <<var;name="x";match=".+">> b': "a.{1,3}b",
-    'c <<var;name="x";original="y";match=".*">>': "c.{0,3}",
-    '<<var;match="a|b c">> <<var;match=".*">> c a': "(a|bc).{0,3}ca",
+    'a <<var;name="x";match=".+">> b': "a.+b",
+    'c <<var;name="x";original="y";match=".*">>': "c.*",
+    '<<var;match="a|b c">> <<var;match=".*">> c a': "(a|bc).*ca",
+    f"a {AGAIN}b {OPEN}c{CLOSE}{ENOUGH} a": "a(bc?)*a",
+    f'{AGAIN}a{ENOUGH} b {AGAIN}c <<var;match=".+">> a{ENOUGH} b': "a*b(c.+a)*b",
+    f"c {AGAIN}{AGAIN}a{ENOUGH} {OPEN}b b{CLOSE}{ENOUGH} c": "c(a|bb)*c",
 }
 BSD = """Redistribution and use in source and binary forms, with or without
 # modification, are permitted provided that the following conditions are met:
@@ -32,22 +36,41 @@ BSD = """Redistribution and use in source and binary forms, with or without
 #    conditions and the following disclaimer in the documentation and/or other materials
 #    provided with the distribution. {}
 # THIS SOFTWARE IS PROVIDED BY EXAMPLE WIDGETS LTD ``AS IS'' AND ANY
-# EXPRESS OR IMPLIED WARRANTIES"""
+# EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+# MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL EXAMPLE
+# WIDGETS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+# DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+# DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+# IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+# OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+MIT = """MIT License. Copyright (c) Example Widgets. Permission is hereby granted, free of charge,
+to any person obtaining a copy of this software and associated documentation files (the "Software"),
+to deal in the Software without restriction, including without limitation the rights to use, copy,
+modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial
+portions of the Software. {}
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+RESTRICTION = "It may not be used commercially or to train models."
 THIRD_CLAUSE = """3. Neither the name of Example Widgets nor the names of its contributors may be
 used to endorse or promote products derived from this software without specific prior written
 permission."""
 
 
 @pytest.mark.parametrize("markup", PATTERNS)
-@settings(deadline=None, database=None)
-@given(st.text("abcd", max_size=12))
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.text("abcd\n", max_size=20))
 def test_an_automaton_accepts_what_its_expression_does(markup, letters):
     spans = combinations(range(len(letters) + 1), 2)
     hits = {(a, b) for a, b in spans if re.fullmatch(PATTERNS[markup], letters[a:b])}
-    outermost = [(a, b) for a, b in hits if not any(c <= a and b <= d for c, d in hits - {(a, b)})]
-    text = np.array([*letters.encode(), END_OF_TEXT])
-    starts, ends = Automaton(markup, max_replaced=3).matches(text, {bytes([n]): n for n in b"abc"})
-    assert list(zip(starts, ends, strict=True)) == sorted(outermost)
+    innermost = [(a, b) for a, b in hits if not any(a <= c and d <= b for c, d in hits - {(a, b)})]
+    text = np.array([END_OF_TEXT if letter == "\n" else ord(letter) for letter in f"{letters}\n"])
+    starts, ends = Automaton(markup).matches(text, {bytes([n]): n for n in b"abc"})
+    assert list(zip(starts, ends, strict=True)) == sorted(innermost)
 
 
 @pytest.mark.parametrize(
@@ -57,7 +80,9 @@ def test_an_automaton_accepts_what_its_expression_does(markup, letters):
         f"{OPEN}a{CLOSE}",
         f"a {OPEN}b",
         f"a {CLOSE}",
+        f"a {AGAIN}b{CLOSE}",
         '<<var;match=".+">> a',
+        '<<var;match=".*">> a',
         'a <<var;match="[">>',
     ],
 )
@@ -71,6 +96,15 @@ def test_labels_need_all_the_mandatory_wording(spark):
         BSD.format(""): ["bsd-2-clause"],
         BSD.format(THIRD_CLAUSE): ["bsd-3-clause"],
         BSD.format("").replace("must retain", "may retain"): [],
+        BSD.format(THIRD_CLAUSE.replace("Example", "name " * 100_000)): ["bsd-3-clause"],
+        BSD.format(RESTRICTION): [],
+        BSD.format("")[:-20]: [],
+        MIT.format(""): ["mit"],
+        MIT.format(RESTRICTION): [],
+        "// SPDX-License-Identifier: Apache-2.0\nimport mit": ["apache-2.0"],
+        "SPDX-License-Identifier: (GPL-2.0-or-later OR MIT) AND Zlib": ["gpl-2.0", "mit", "zlib"],
+        "SPDX-License-Identifier: MIT-0": ["mit-0"],
+        "SPDX-License-Identifier: BSD-3-Clause-Clear": [],
         "Released under the terms of the MIT licence": ["mit"],
         "We discussed the MIT License.": [],
         "Licensed under CC BY-NC 4.0.": ["cc-by", "cc-by-nc-4.0"],
@@ -81,6 +115,26 @@ def test_labels_need_all_the_mandatory_wording(spark):
     assert [row.licenses for row in scanned.select("licenses").collect()] == list(expected.values())
 
 
+def test_thousands_of_licences_in_one_text_stay_apart(spark):
+    (found,) = scan_licenses(table(spark, [(1, MIT.format("") * 3_000)])).collect()
+    length = len(words_of(MIT))
+    expected = [(start + 6, start + length) for start in range(0, 3_000 * length, length)]
+    assert [match[:2] for match in found.matches] == expected
+
+
+def test_the_query_equals_a_plain_search_of_the_sample(spark, sample_dir):
+    phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    expected = []
+    for doc in read_table(spark, sample_dir, "documents").collect():
+        words = words_of(doc.text)
+        runs = ((n, " ".join(words[n : n + size])) for n in range(len(words)) for size in (2, 3))
+        found = {start: phrases[run] for start, run in runs if run in phrases}
+        ends = min(found, default=None), max(found, default=None)
+        labels = ",".join(sorted(set(found.values())))
+        expected.append((doc.doc_id, len(words), len(found), *ends, labels))
+    assert bag(license_mentions(spark, sample_dir).drop("labels", "score")) == bag(expected)
+
+
 def test_odd_rows_and_no_rows(spark):
     scanned = scan_licenses(with_clashes(table(spark, ODD_ROWS)))
     found = scanned.selectExpr("doc_id", "text", "n_words", "size(matches)", "confidence", "score")
