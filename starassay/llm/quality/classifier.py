@@ -29,7 +29,8 @@ def fit_quality_model(
 
     Labels that are neither 0 nor 1, or whose id is null or names no document, are ignored. A
     repeated label or document counts once, and contradicting labels both count. A null text is
-    empty. Without any example the model scores everything 0.5.
+    empty. Without examples of both labels there is nothing to tell apart, and the model scores
+    everything 0.5. Other columns of either table are not read.
     """
     usable = labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct()
     present = lookup_join(usable, docs.select("doc_id").distinct(), ["doc_id"], "left_semi")
@@ -38,6 +39,8 @@ def fit_quality_model(
     labelled = docs.select("doc_id", "text").join(sample, "doc_id")
     described = annotate(labelled, _features, "features array<float>").drop("text").distinct()
     examples = described.orderBy(*lot, "features").limit(max_examples).toArrow()
+    if len(examples["quality"].unique()) < 2:
+        examples = examples[:0]
     rows = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return fit_trees(rows, examples["quality"].to_numpy(), boosting)
 
@@ -46,7 +49,7 @@ def score_quality(docs: DataFrame, model: BoostedTrees) -> DataFrame:
     """Add ``score``, the chance from 0 to 1 that the whole text would be labelled 1.
 
     Every row is scored on its own, repeated ones too, and a null text as an empty one. Other
-    columns pass through untouched; an earlier ``score`` is replaced.
+    columns pass through untouched; an earlier ``score`` is replaced. No documents give no rows.
     """
 
     def scores(texts: pa.Array) -> Columns:

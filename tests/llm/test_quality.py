@@ -32,7 +32,8 @@ def model(spark):
     rows = labelled(300)
     labels = [(n, label) for n, _, label in rows] * 2 + [(None, 1), (1, None), (2, 7), (5000, 0)]
     docs = with_clashes(table(spark, [row[:2] for row in rows] + ODD_ROWS))
-    return fit_quality_model(docs, table(spark, labels, LABELS), max_examples=200)
+    labelled_rows = table(spark, labels, LABELS).selectExpr("*", "'' AS text", "0 AS features")
+    return fit_quality_model(docs, labelled_rows, max_examples=200)
 
 
 def test_statistics_worked_by_hand():
@@ -54,6 +55,45 @@ def test_statistics_worked_by_hand():
     assert {name: found[name] for name in expected} == pytest.approx(expected)
 
 
+def test_the_other_statistics_worked_by_hand():
+    (row,) = text_statistics(batch(["Oh, an incomprehensibilities café!\nso; \x07."]))
+    expected = {
+        "lower_share": 29 / 42,
+        "space_share": 5 / 42,
+        "stop_share": 1 / 42,
+        "pause_share": 2 / 42,
+        "exclamation_share": 1 / 42,
+        "control_share": 1 / 42,
+        "non_ascii_share": 2 / 42,
+        "mean_word_bytes": 32 / 5,
+        "short_word_share": 3 / 5,
+        "long_word_share": 1 / 5,
+        "lines": 2,
+        "mean_line_bytes": 41 / 2,
+        "short_line_share": 1 / 2,
+    }
+    assert {name: row[FEATURES.index(name)] for name in expected} == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_histograms_find_the_split_that_trying_every_one_finds(seed):
+    random = np.random.default_rng(seed)
+    rows = random.integers(0, 9, (400, 4)).astype(np.float32)
+    labels = (random.random(400) < 0.3 + 0.03 * rows[:, seed % 4]).astype(int)
+    trees = fit_trees(rows, labels, Boosting(trees=1, depth=1))
+    chance = 1 / (1 + np.exp(-trees.bias))
+
+    def merit(split: tuple[int, float]) -> float:
+        left = rows[:, split[0]] <= split[1]
+        return sum(
+            (chance - side).sum() ** 2 / (len(side) * chance * (1 - chance) + Boosting.penalty)
+            for side in (labels[left], labels[~left])
+        )
+
+    best = max(((feature, value + 0.5) for feature in range(4) for value in range(8)), key=merit)
+    assert (trees.features[0, 0], trees.thresholds[0, 0]) == best
+
+
 def test_statistics_do_not_depend_on_the_batch():
     texts = [text or "" for _, text in ODD_ROWS]
     alone = [text_statistics(batch([text]))[0] for text in texts]
@@ -96,6 +136,13 @@ def test_without_examples_everything_scores_a_half(spark):
     assert score_quality(table(spark, []), blank).count() == 0
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_labels_of_one_class_drop_nothing(spark, label):
+    docs = table(spark, ODD_ROWS)
+    one_sided = fit_quality_model(docs, table(spark, [(901, label), (904, label)], LABELS))
+    assert {row.score for row in score_quality(docs, one_sided).collect()} == {0.5}
+
+
 def test_held_out_labels_change_no_score(spark, tmp_path):
     rows = labelled(90)
 
