@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starassay.llm.tasks import store_step, text_bytes
+from starassay.llm.tasks import other_columns, store_step, text_bytes
 from starassay.toolkit.scratch import materialize_if_any
 from starassay.toolkit.skew import lookup_join
 
@@ -31,7 +31,8 @@ def mark_copies(docs: DataFrame, salts: int = _SALTS, digest: Digest = sha256) -
 
     Of the rows with byte-identical text, the one with the largest ``doc_id`` is kept. A null text
     equals an empty one, and a null id is the smallest. Rows that repeat both id and text all count
-    towards ``group_size`` and get the same answer. Other columns are not read.
+    towards ``group_size`` and get the same answer. Other columns are not read. No documents give no
+    rows.
 
     Once the comparison has shown that a digest stands for one text, rows find their group by the
     digest alone. Only those whose digest stands for several texts are matched by content again.
@@ -52,9 +53,12 @@ def mark_copies(docs: DataFrame, salts: int = _SALTS, digest: Digest = sha256) -
 
 
 def drop_copies(docs: DataFrame, salts: int = _SALTS, digest: Digest = sha256) -> DataFrame:
-    """Exactly one row per distinct text, with its columns unchanged: one that is marked kept."""
-    rows = docs.select("doc_id", text_bytes(), F.struct("*").alias("row"))
-    winners = _combine(rows.withColumn("digest", digest(F.col("text"))), salts, "row")
+    """Exactly one row per distinct text, with its columns unchanged: one that is marked kept.
+
+    If several are, their other columns decide. No documents give no rows.
+    """
+    rows = docs.select("doc_id", text_bytes(), other_columns(docs), F.struct("*").alias("row"))
+    winners = _combine(rows.withColumn("digest", digest(F.col("text"))), salts, "others", "row")
     return winners.select("row.*")
 
 
@@ -63,7 +67,7 @@ def _combine(rows: DataFrame, salts: int, *carried: str) -> DataFrame:
     winner = [
         F.max("keep_id").alias("keep_id"),
         F.sum("group_size").alias("group_size"),
-        *(F.max_by(name, F.struct("keep_id")).alias(name) for name in carried),
+        *(F.max_by(name, F.struct("keep_id", "others")).alias(name) for name in carried),
     ]
     # A partition has one salt, so the map side of the first aggregation merges all its copies.
     contenders = rows.withColumns(

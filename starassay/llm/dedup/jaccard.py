@@ -1,8 +1,9 @@
 """The self-join of a corpus on the Jaccard similarity of word shingles.
 
-Identical texts are collapsed, an LSH forest (``forest``) proposes candidates among the rest, and
-those are verified exactly in groups of bounded size (``tiles``). No bucket, family or list of
-partners is capped. What leaves a tile is a row per text, not per link.
+Identical texts are collapsed, an LSH forest (``forest``) proposes candidates among the rest, an
+exact filter thins them out (``candidates``), and they are verified exactly in groups of bounded
+size (``tiles``). No bucket, family or list of partners is capped. What leaves a tile is a row per
+text, not per link.
 
 Words are runs of letters, digits and non-ASCII characters, with A to Z in lower case. A text
 without words, null included, is similar only to its exact copies; null equals empty.
@@ -18,10 +19,11 @@ from pyspark.sql import functions as F
 from starassay.functions.columns import named
 from starassay.graph.components import connected_components
 from starassay.llm.arrays import list_array
+from starassay.llm.dedup.candidates import candidates_of
 from starassay.llm.dedup.forest import Forest
 from starassay.llm.dedup.shingles import Shingles
-from starassay.llm.dedup.tiles import candidates_of, cores_of, tiles_of, verify_tiles
-from starassay.llm.tasks import Columns, annotate, store_step, text_bytes
+from starassay.llm.dedup.tiles import cores_of, tiles_of, verify_tiles
+from starassay.llm.tasks import Columns, annotate, other_columns, store_step, text_bytes
 from starassay.toolkit.skew import lookup_join, with_group_totals
 
 _DEFAULT_FOREST = Forest()
@@ -40,7 +42,8 @@ def similarity_classes(
     ``n_linked_texts`` (the distinct other texts among them).
 
     Repeated rows are copies of each other. A row with a null id takes part like any other, and a
-    class of only such rows has a null ``class_id``. Other columns are not read.
+    class of only such rows has a null ``class_id``. Other columns are not read. No documents give
+    no rows.
     """
     members, nodes = _index(docs, forest)
     linked = _linked_nodes(docs, nodes, forest, block_nodes)
@@ -59,12 +62,14 @@ def drop_near_copies(
 ) -> DataFrame:
     """Exactly one row per similarity class, with its columns unchanged.
 
-    It is the row with the smallest ``doc_id``. Null ids come last; ties go by the text's digest.
+    It is the row with the smallest ``doc_id``. Null ids come last; ties go by the text's digest and
+    then by the other columns. No documents give no rows.
     """
     _, nodes = _index(docs, forest)
     losers = _linked_nodes(docs, nodes, forest, block_nodes).where("digest <> first_digest")
-    rows = docs.select("doc_id", _digest(), F.struct("*").alias("row"))
-    firsts = rows.groupBy("digest").agg(*named(row="min_by(row, struct(doc_id IS NULL, doc_id))"))
+    rows = docs.select("doc_id", _digest(), other_columns(docs), F.struct("*").alias("row"))
+    first = "min_by(row, struct(doc_id IS NULL, doc_id, others))"
+    firsts = rows.groupBy("digest").agg(*named(row=first))
     return firsts.join(store_step(losers.select("digest")), "digest", "left_anti").select("row.*")
 
 
@@ -84,7 +89,7 @@ def similar_pairs(
         return {"doc_id": ids.take(first), "doc_id2": ids.take(second), "jaccard": jaccard}
 
     kind = docs.select("doc_id").dtypes[0][1]
-    candidates, leaves = candidates_of(_index(docs, forest)[1], _distinct_texts(docs))
+    candidates, leaves = candidates_of(_index(docs, forest)[1], _texts(docs), forest)
     tiles = tiles_of(candidates.selectExpr("*", "string(NULL) AS core"), leaves, block_nodes)
     return verify_tiles(tiles, forest, pairs, f"doc_id {kind}, doc_id2 {kind}, jaccard double")
 
@@ -115,13 +120,13 @@ def _index(docs: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
     return sketches.select("doc_id", "digest"), store_step(nodes)
 
 
-def _distinct_texts(docs: DataFrame) -> DataFrame:
-    return docs.select(_digest(), text_bytes()).dropDuplicates(["digest"])
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(_digest(), text_bytes())
 
 
 def _linked_nodes(docs: DataFrame, nodes: DataFrame, forest: Forest, block_nodes: int) -> DataFrame:
     """Per ``digest`` with any link: how many rows and texts it is linked to, and its class."""
-    candidates, leaves = candidates_of(nodes, _distinct_texts(docs))
+    candidates, leaves = candidates_of(nodes, _texts(docs), forest)
     cores = cores_of(candidates, forest, block_nodes)
     tiles = tiles_of(candidates.join(cores.drop("copies"), "node", "left"), leaves, block_nodes)
     verified = verify_tiles(tiles, forest, _tile_summary, _SUMMARY)

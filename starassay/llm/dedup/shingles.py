@@ -35,8 +35,7 @@ class Shingles:
 
     def min_hashes(self, multipliers: np.ndarray) -> np.ndarray:
         """Per odd 32-bit multiplier and text, the least product with a shingle's hash, or 0."""
-        windows = sliding_window_view(self._word_hashes[self._stream], self._width)
-        values = (combine_hashes(windows.T)[self._starts] >> np.uint64(32)).astype(np.uint32)
+        values = (self._hashes() >> np.uint64(32)).astype(np.uint32)
         filled = np.flatnonzero(self.counts)
         firsts = offsets_of(self.counts)[filled]
         least = np.zeros((len(multipliers), len(self.counts)), np.uint32)
@@ -46,6 +45,13 @@ class Shingles:
             least[row : row + step, filled] = np.minimum.reduceat(products, firsts, axis=1)
         return least
 
+    def distinct_hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's shingles once, by a hash that is the same in every batch; and that text."""
+        hashes = np.empty(len(self._encoded.dictionary), np.int64)
+        hashes[self._encoded.indices.to_numpy()] = self._hashes().view(np.int64)
+        shingle, text = self._members
+        return hashes[shingle], text
+
     def jaccard(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """The exact similarity of pairs of texts, from the words themselves and not from hashes."""
         sizes, bits = self._sizes, self._bit_sets
@@ -66,6 +72,10 @@ class Shingles:
         digest = sha256(np.sort(combine_hashes(self._word_hashes[common].T))).hexdigest()
         return digest, shared / (self._sizes + len(common) - shared)
 
+    def _hashes(self) -> np.ndarray:
+        windows = sliding_window_view(self._word_hashes[self._stream], self._width)
+        return combine_hashes(windows.T)[self._starts]
+
     @cached_property
     def _word_hashes(self) -> np.ndarray:
         """By id, with a last entry for the padding."""

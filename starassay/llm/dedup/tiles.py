@@ -2,8 +2,8 @@
 
 - A *node* is a distinct text. It is a leaf in every tree of the forest, which is spread over the
   cluster by *branch*, the subtree below a prefix short enough for the target recall.
-- A *candidate* is a node that shares a branch. Those with the same lowest neighbour are a *family*,
-  which is cut into *blocks* of bounded size.
+- A *candidate* is a node that shares a branch once crowds are broken up; see ``candidates``. Those
+  with the same lowest neighbour are a *family*, which is cut into *blocks* of bounded size.
 - Two blocks that meet in a branch, or a block and itself, form a *tile*. Every candidate pair lies
   in exactly one tile, so no pair is shuffled or counted twice.
 - A *core* is the part of a large family that lies within half the allowed distance of its
@@ -31,18 +31,6 @@ _SHINGLES_PER_PLACE = 1024
 _MARGIN = 1e-9
 
 
-def candidates_of(nodes: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The candidates with their ``family`` and ``text``; and their shared leaves, both stored."""
-    leaves = nodes.where("shingles > 0").selectExpr("node", "explode(branches) AS branch")
-    branches = leaves.groupBy("branch").agg(*named(lowest="min(node)", leaves="count(*)"))
-    shared = store_step(
-        shuffle_join(leaves, branches.where("leaves > 1").drop("leaves"), ["branch"])
-    )
-    families = shared.groupBy("node").agg(*named(family="min(lowest)"))
-    chosen = nodes.drop("branches").join(families, "node")
-    return store_step(texts.join(chosen.hint("merge"), "digest")), shared.drop("lowest")
-
-
 def cores_of(candidates: DataFrame, forest: Forest, block_nodes: int) -> DataFrame:
     """``(node, copies, core)`` for the nodes in a core, which is named by its consensus.
 

@@ -11,6 +11,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
+from starassay.llm.dedup.candidates import circles_of
 from starassay.llm.dedup.forest import Forest
 from starassay.llm.dedup.jaccard import drop_near_copies, similar_pairs, similarity_classes
 from starassay.llm.dedup.shingles import Shingles
@@ -89,6 +90,28 @@ def test_a_large_tight_family_gets_all_its_links_without_a_comparison_of_pairs(s
     assert verify.call_args.args[0].count() == 0
 
 
+def test_pages_with_a_common_passage_are_hardly_copied_and_lose_no_link(spark):
+    # Two pages have a similarity of 0.42 or, with less of their own, of 0.78. Twenty have a twin.
+    own = [run(f"p{n}w", 0, 80 if n % 2 else 16) for n in range(4_000)]
+    texts = [f"{run('site', 0, 120)} {text}" for text in own + [f"{t} twin" for t in own[:20]]]
+    with patch("starassay.llm.dedup.jaccard.verify_tiles", wraps=verify_tiles) as verify:
+        pairs = similar_pairs(table(spark, enumerate(texts))).drop("jaccard")
+    assert bag(pairs) == bag((n, 4_000 + n) for n in range(20))
+    assert verify.call_args.args[0].count() < 100
+
+
+def test_the_filter_for_crowds_keeps_pairs_that_are_exactly_at_the_threshold(spark):
+    # With 40 shingles in common: 40 and 50 in all, or 45 and 45, are linked; 46 and 46 are not.
+    extras = {"a": (0, 10), "b": (5, 5), "c": (6, 6), "d": (0, 11)}
+    texts = [
+        f"{run(pair, 0, 44)} {run(f'{pair}{side}own', 0, words)}"
+        for pair, both in extras.items()
+        for side, words in enumerate(both)
+    ]
+    nodes = table(spark, enumerate(map(str.encode, texts)), "node long, text binary")
+    assert sorted(circles_of(nodes, Forest()).collect()) == [(0, 0), (1, 0), (2, 2), (3, 2)]
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     docs = with_clashes(table(spark, ROWS))
     kept = drop_near_copies(docs)
