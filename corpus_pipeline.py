@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept and the data folder, where
 ``labels`` and ``benchmark`` lie. All but the last return whole input rows, whatever their columns.
-A null text counts as empty, and no documents give no rows.
+A null text counts as empty, a text of any length is judged and encoded whole, and no documents give
+no rows.
 
 As a script: ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``.
 """
@@ -21,13 +22,14 @@ from starassay.llm.dedup.jaccard import drop_near_copies
 from starassay.llm.quality.classifier import drop_low_quality
 from starassay.llm.queries import quality_model, read_table
 from starassay.llm.tasks import freeing_shuffles
+from starassay.llm.tokens.codec import read_model
 from starassay.llm.tokens.encoding import encode_texts
 from starassay.session import build_session
 from starassay.toolkit.scratch import scratch_path, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier scores below 0.5. Without labels, everything stays."""
+    """Drop what the quality classifier scores below 0.5. Without both labels, all stay."""
     return drop_low_quality(docs, quality_model(docs, sf_dir))
 
 
@@ -66,6 +68,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     Each result is written as Parquet to ``<output>/<stage>`` and read back, so a run that is
     stopped carries on after its last finished stage. By default nothing outlasts the application.
     """
+    # A missing model should stop the run now, not at its last stage.
+    read_model(spark)
     docs = read_table(spark, sf_dir, "documents")
     with resumable(spark, output or scratch_path(spark), "corpus", settings=sf_dir) as progress:
         for name, stage in STAGES:

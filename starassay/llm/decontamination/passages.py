@@ -4,19 +4,16 @@ A *window* is a run of ``window`` words of a benchmark item; a shorter item with
 window. Words are runs of letters, digits and non-ASCII characters, with A to Z in lower case.
 
 The corpus stays where it is. Each task builds an FM-index for every shard of a few megabytes that
-it reads, and streams the benchmark past it in blocks from the shared folder. So nothing is shuffled
-or broadcast, and a task's memory depends on the size of neither table.
+it reads, and searches it for the windows that the encoded ``benchmark`` cannot rule out. Nothing of
+the corpus is shuffled, and a task's memory is bounded whatever the size of either table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +25,12 @@ from starassay.llm.arrays import (
     ranges,
     struct_array,
 )
+from starassay.llm.decontamination.benchmark import Benchmark, Phrases
 from starassay.llm.decontamination.fm_index import FmIndex
-from starassay.llm.shared_files import locate
-from starassay.llm.tasks import Columns, annotate, keep_where, text_blocks, text_bytes
+from starassay.llm.tasks import Columns, annotate, keep_where
 from starassay.llm.words import Words
-from starassay.toolkit.scratch import scratch_path
 
 _WINDOW = 10
-_ITEMS_PER_READ = 4096
 # The symbol that follows every document in a shard; words are numbered after it.
 _SEPARATOR = 1
 _FINDINGS = """
@@ -53,15 +48,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = _WIN
 
     A null text has no words, in either table. Items that share an id are one item, and a null id
     is the empty string. Every document row is judged on its own, repeated ones too. Other columns
-    pass through untouched, unless they bear the name of a new one.
+    pass through untouched, unless they bear the name of a new one; those of ``benchmark`` are not
+    read. No items hit nothing, and no documents give no rows.
     """
-    return annotate(docs, _Benchmark.store(benchmark, window).findings, _FINDINGS)
+    return annotate(docs, partial(_findings, Benchmark.encode(benchmark, window)), _FINDINGS)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = _WINDOW) -> DataFrame:
     """The rows in which ``find_contamination`` hits no word, with their columns unchanged."""
-    stored = _Benchmark.store(benchmark, window)
-    return keep_where(docs, lambda texts: stored.findings(texts)["n_hit"] == 0)
+    encoded = Benchmark.encode(benchmark, window)
+    return keep_where(docs, lambda texts: _findings(encoded, texts)["n_hit"] == 0)
 
 
 def remove_spans(findings: DataFrame) -> DataFrame:
@@ -74,34 +70,11 @@ def remove_spans(findings: DataFrame) -> DataFrame:
     return findings.withColumn("text", F.expr(f"nvl2(text, array_join({between}, ''), NULL)"))
 
 
-@dataclass(frozen=True)
-class _Benchmark:
-    """The items in a folder that every task can read."""
-
-    path: str
-    window: int
-
-    @classmethod
-    def store(cls, items: DataFrame, window: int) -> _Benchmark:
-        if window < 1:
-            raise ValueError("a window has at least one word")
-        path = scratch_path(items.sparkSession)
-        item_id = F.expr("coalesce(CAST(item_id AS STRING), '') AS item_id")
-        items.select(item_id, text_bytes()).distinct().coalesce(8).write.parquet(path)
-        return cls(path, window)
-
-    def findings(self, texts: pa.Array) -> Columns:
-        shard = _Shard(Words(texts))
-        for block in text_blocks(self._batches()):
-            shard.search(Words(block["text"]), block["item_id"].to_pylist(), self.window)
-        return shard.findings()
-
-    def _batches(self) -> Iterator[pa.RecordBatch]:
-        system, folder = locate(self.path)
-        for entry in system.get_file_info(fs.FileSelector(folder)):
-            if entry.extension == "parquet":
-                with pq.ParquetFile(entry.path, filesystem=system) as part:
-                    yield from part.iter_batches(_ITEMS_PER_READ, use_threads=False)
+def _findings(benchmark: Benchmark, texts: pa.Array) -> Columns:
+    shard = _Shard(words := Words(texts))
+    for phrases in benchmark.candidates(words):
+        shard.search(phrases)
+    return shard.findings()
 
 
 class _Shard:
@@ -109,15 +82,15 @@ class _Shard:
 
     def __init__(self, words: Words) -> None:
         self._words = words
-        symbols, self._offsets = words.padded(words.ids + _SEPARATOR + 1, _SEPARATOR)
-        self._index = FmIndex(symbols)
+        self._symbols, self._offsets = words.padded(words.ids + _SEPARATOR + 1, _SEPARATOR)
         # At each position, the occurrences that begin minus those that end.
-        self._depth_change = np.zeros(len(symbols), np.int64)
+        self._depth_change = np.zeros(len(self._symbols), np.int64)
         self._item_ids: list[set[str]] = [set() for _ in words.counts]
 
-    def search(self, items: Words, item_ids: list[str], window: int) -> None:
-        """Record every occurrence of the items' windows."""
-        item, *match = self._matching_windows(items, window)
+    def search(self, phrases: Phrases) -> None:
+        """Record every occurrence of some windows."""
+        occurring, *match = self._matches(phrases)
+        item_ids = phrases.item_ids.take(occurring).to_pylist()
         # Items may share a window; it is located once.
         (first_rows, hits, lengths), phrase_of = np.unique(match, axis=1, return_inverse=True)
         starts = self._index.locate(ranges(first_rows, hits))
@@ -125,9 +98,9 @@ class _Shard:
         np.subtract.at(self._depth_change, starts + np.repeat(lengths, hits), 1)
 
         docs_of = np.split(owners_at(self._offsets, starts), offsets_of(hits)[1:-1])
-        for phrase, number in set(zip(phrase_of.tolist(), item.tolist(), strict=True)):
+        for phrase, item_id in set(zip(phrase_of.tolist(), item_ids, strict=True)):
             for doc in set(docs_of[phrase].tolist()):
-                self._item_ids[doc].add(item_ids[number])
+                self._item_ids[doc].add(item_id)
 
     def findings(self) -> Columns:
         """The result for each document, with overlapping and adjacent occurrences merged."""
@@ -149,16 +122,15 @@ class _Shard:
             "spans": lists_by_owner(spans, doc, docs),
         }
 
-    def _matching_windows(self, items: Words, window: int) -> list[np.ndarray]:
-        """For the windows that occur: their item, first row, number of matches and length."""
-        places = positions_in(items.vocabulary, self._words.vocabulary)[items.ids]
-        windows = np.maximum(items.counts - window + 1, np.minimum(items.counts, 1))
-        item = np.repeat(np.arange(len(windows)), windows)
-        lengths = np.minimum(items.counts, window)[item]
-        ends = ranges(items.offsets[:-1], windows) + lengths
-
-        absent_before = offsets_of(places < 0)
-        possible = absent_before[ends] == absent_before[ends - lengths]
-        item, ends, lengths = item[possible], ends[possible], lengths[possible]
+    def _matches(self, phrases: Phrases) -> list[np.ndarray]:
+        """For the phrases that occur: their number, first row, number of matches and length."""
+        places = positions_in(phrases.words, self._words.vocabulary)
+        bounds = offsets_of(phrases.lengths)
+        possible = np.flatnonzero(np.diff(offsets_of(places < 0)[bounds]) == 0)
+        ends, lengths = bounds[possible + 1], phrases.lengths[possible]
         first_rows, hits = self._index.search(places + _SEPARATOR + 1, ends, lengths)
-        return [column[hits > 0] for column in (item, first_rows, hits, lengths)]
+        return [column[hits > 0] for column in (possible, first_rows, hits, lengths)]
+
+    @cached_property
+    def _index(self) -> FmIndex:
+        return FmIndex(self._symbols)

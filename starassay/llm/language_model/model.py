@@ -13,16 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from starassay.llm.arrays import combine_hashes, positions_in, starts_run
 from starassay.llm.language_model.ngrams import Lexicon
 from starassay.llm.language_model.parcels import decompress
-from starassay.llm.shared_files import create_file, open_file
-from starassay.llm.tasks import shuffle_partitions
+from starassay.llm.language_model.spelling import Spelling
+from starassay.llm.shared_files import create_file, open_file, shared_path
 
 # Counts above this are trusted as they are.
 MAX_DISCOUNTED = 5
 
 TABLE_COLUMNS = "shard long, length int, parcel binary"
 
-_SHARDS_PER_TASK = 4
-
 
 @dataclass(frozen=True)
 class Summary:
@@ -33,7 +31,8 @@ class Summary:
         shards: Into how many shards the n-grams are divided.
         tokens, vocabulary: The number of training tokens, and of distinct ones.
         discounts: A row of ``good_turing_discounts`` for each length of n-gram.
-        unseen_count: What discounting takes from single words and gives to the unknown word.
+        unseen_count: What discounting takes from single words and gives to the unknown words.
+        spelling: How that is shared out among them.
         unigram_total: What the discounted counts of single words are divided by.
         word_counts, word_totals, word_backoffs: By code, what a shard would say of a common word.
     """
@@ -44,6 +43,7 @@ class Summary:
     vocabulary: int
     discounts: np.ndarray
     unseen_count: float
+    spelling: Spelling
     unigram_total: float
     lexicon: Lexicon
     word_counts: np.ndarray
@@ -70,19 +70,20 @@ class KatzModel:
     def save(self, path: str) -> None:
         """Keep the model in a new shared folder, to score other corpora with later."""
         self.tables.write.partitionBy("length").parquet(f"{path}/tables")
-        arrays = vars(self.summary) | {"lexicon": self.summary.lexicon.hashes}
-        np.savez(content := BytesIO(), **arrays)
-        with create_file(f"{path}/summary.npz") as stream:
+        parts = {"lexicon": self.summary.lexicon.hashes, "spelling": self.summary.spelling.steps}
+        np.savez(content := BytesIO(), **vars(self.summary) | parts)
+        with create_file(shared_path(self.tables.sparkSession, f"{path}/summary.npz")) as stream:
             stream.write(content.getvalue())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> KatzModel:
         """The model that ``save`` wrote."""
-        with open_file(f"{path}/summary.npz") as stream:
+        with open_file(shared_path(spark, f"{path}/summary.npz")) as stream:
             arrays = np.load(BytesIO(stream.read()))
         stored = {name: array if array.ndim else array.item() for name, array in arrays.items()}
         tables = spark.read.schema(TABLE_COLUMNS).parquet(f"{path}/tables")
-        return cls(Summary(**stored | {"lexicon": Lexicon(stored["lexicon"])}), tables)
+        parts = {"lexicon": Lexicon(stored["lexicon"]), "spelling": Spelling(stored["spelling"])}
+        return cls(Summary(**stored | parts), tables)
 
 
 class Shard:
@@ -133,9 +134,3 @@ def with_reserve(total: np.ndarray, freed: np.ndarray) -> tuple[np.ndarray, np.n
 def with_common_words(values: np.ndarray, codes: np.ndarray, by_code: np.ndarray) -> np.ndarray:
     """A shard's ``values`` for single words, completed with those that the summary holds."""
     return np.where(codes >= 0, by_code.take(codes, mode="clip"), values)
-
-
-def by_shard(rows: DataFrame, groups: int, *keys: str) -> DataFrame:
-    """Spread parcels over enough tasks that each gets only a few of the ``groups``."""
-    tasks = max(min(shuffle_partitions(rows), 2 * groups), groups // _SHARDS_PER_TASK)
-    return rows.repartition(tasks, "shard", *keys)

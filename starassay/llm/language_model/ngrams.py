@@ -16,12 +16,8 @@ from xxhash import xxh3_64_intdigest
 from starassay.llm.arrays import combine_hashes, sort_order, starts_run
 from starassay.llm.words import WHITESPACE, Words
 
-# How much text is counted or scored at once. A larger block repeats more of its n-grams.
-BLOCK_BYTES = 2**22
 # The code of the padding before a text's first word.
 BEGIN = 0
-# The end of a text goes by the hash of the empty word, which no text contains.
-_END_HASH = np.uint64(xxh3_64_intdigest(b""))
 _SIGN_BIT = np.iinfo(np.int64).min
 
 
@@ -51,22 +47,39 @@ class Lexicon:
         return order, self.hashes[order]
 
 
-def token_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the distinct tokens in some texts, and how often each occurs."""
-    words = Words(texts, WHITESPACE)
-    return _token_hashes(words), np.append(np.bincount(words.ids), len(texts))
+class Tokens:
+    """The tokens of some texts.
+
+    Attributes:
+        spellings: The distinct ones. The last is the end, which is spelled as the empty word.
+    """
+
+    def __init__(self, texts: pa.Array) -> None:
+        self.words = Words(texts, WHITESPACE)
+        end = pa.array([b""], self.words.vocabulary.type)
+        self.spellings = pa.concat_arrays([self.words.vocabulary, end])
+
+    def counts(self) -> np.ndarray:
+        """How often each of the ``spellings`` occurs."""
+        return np.append(np.bincount(self.words.ids), len(self.words.counts))
+
+
+def hashes_of(spellings: pa.Array) -> np.ndarray:
+    """The hashes that tokens go by."""
+    words = spellings.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
 def ngrams_of(
-    texts: pa.Array, lexicon: Lexicon, order: int
+    tokens: Tokens, codes: np.ndarray, order: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct n-grams of some texts, the one that ends at each position, and the offsets.
 
-    A text's first position holds nothing but padding; it is the context of its first token.
+    ``codes`` are those of the tokens' spellings. A text's first position holds nothing but padding;
+    it is the context of its first token.
     """
-    words = Words(texts, WHITESPACE)
-    codes = np.append(lexicon.encode(_token_hashes(words)), BEGIN)
-    codes, ranks = np.unique(codes, return_inverse=True)
+    words = tokens.words
+    codes, ranks = np.unique(np.append(codes, BEGIN), return_inverse=True)
     end, begin = ranks[-2:]
     stream, offsets = words.padded(ranks[words.ids], filler=end, gap=2)
     rows = []
@@ -78,14 +91,19 @@ def ngrams_of(
     return codes[[row[firsts] for row in rows]], ngram_at, offsets
 
 
-def sum_by_ngram(ngrams: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct n-grams in order, and for each the sums of ``values``, as floats."""
+def distinct_ngrams(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in order, and the place of each given one among them."""
     words = pa.array(ngrams.ravel()).dictionary_encode()
     codes, ranks = np.unique(words.dictionary, return_inverse=True)
-    firsts, group = _distinct(
-        list(ranks[words.indices.to_numpy()].reshape(ngrams.shape)), len(codes)
-    )
-    return ngrams[:, firsts], *(np.bincount(group, column, len(firsts)) for column in values)
+    rows = ranks[words.indices.to_numpy()].reshape(ngrams.shape)
+    firsts, places = _distinct(list(rows), len(codes))
+    return ngrams[:, firsts], places
+
+
+def sum_by_ngram(ngrams: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct n-grams in order, and for each the sums of ``values``, as floats."""
+    distinct, places = distinct_ngrams(ngrams)
+    return distinct, *(np.bincount(places, column, distinct.shape[1]) for column in values)
 
 
 def shards_of(ngrams: np.ndarray, shards: int) -> np.ndarray:
@@ -98,10 +116,6 @@ def shards_of(ngrams: np.ndarray, shards: int) -> np.ndarray:
     return (combine_hashes([ngrams[0], before]) >> np.uint64(32)).astype(np.int64) % shards
 
 
-def _token_hashes(words: Words) -> np.ndarray:
-    return np.append(words.hashes, _END_HASH).view(np.int64)
-
-
 def _distinct(rows: list[np.ndarray], base: int) -> tuple[np.ndarray, np.ndarray]:
     """For rows of values below ``base``: a place of each distinct column, and each one's number."""
     numbers = rows[0]

@@ -1,7 +1,7 @@
 """Matrices of 64-bit integers as binary values, which Spark moves as one row each.
 
-A *parcel* holds the columns that one task sends to one shard. However many shards there are, a task
-packs all its parcels in a few array operations, so at worst an n-gram costs one short Spark row.
+A *parcel* holds the columns that one task sends to one address; see ``routing``. However many
+addresses there are, a task packs all its parcels in a few array operations.
 """
 
 from __future__ import annotations

@@ -1,14 +1,23 @@
 """Scoring texts with a sharded Katz model.
 
-Each block of texts sends its distinct n-grams to their shards, which answer with the counts and
-context weights of all their suffixes. The answers meet the block's *layout*, which says where each
-n-gram stands, and the backoff recursion runs over every token. The texts are read once and never
-shuffled, and a block asks once even for an n-gram that makes up most of it.
+A task takes its texts in *bundles* of a buffer's size. Each bundle sends its distinct n-grams to
+their shards, which answer with the counts and context weights of all their suffixes. The answers
+meet the bundle's *layout*, which says where each n-gram stands, and the backoff recursion runs over
+every token. The texts are read once and never shuffled, and a bundle asks once even for an n-gram
+that makes up most of it.
+
+A host with several shards treats the questions that it gets just as a bundle treats its texts: it
+asks its shards for the distinct n-grams, and keeps a layout by which to hand the answers back.
+
+Every row on the way is a *message*. Its ``route`` picks a task: a host's lane or, if negative, the
+place where a layout waits for its answers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +25,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starassay.llm.arrays import list_array, sort_order
-from starassay.llm.language_model.model import (
-    KatzModel,
-    Shard,
-    Summary,
-    by_shard,
-    with_common_words,
+from starassay.functions.columns import union_all
+from starassay.llm.arrays import list_array, offsets_of, positions_in, sort_order
+from starassay.llm.language_model.model import KatzModel, Shard, Summary, with_common_words
+from starassay.llm.language_model.ngrams import (
+    Tokens,
+    distinct_ngrams,
+    hashes_of,
+    ngrams_of,
+    shards_of,
 )
-from starassay.llm.language_model.ngrams import BLOCK_BYTES, ngrams_of, shards_of
 from starassay.llm.language_model.parcels import (
     compress,
     decompress,
@@ -32,132 +42,239 @@ from starassay.llm.language_model.parcels import (
     parcels_by_shard,
     unpack,
 )
+from starassay.llm.language_model.routing import Routing, gathered, runs_by
 from starassay.llm.tasks import Columns, map_batches, map_cogroups, text_blocks, text_bytes
 
-# A shard is copied into as many lanes as it takes for each to answer about this much text.
-_LANE_BYTES = 2**24
+# The ``length`` of a message is that of a model's table, or 0; a layout has the ``shard`` -1.
+_MESSAGE = "route long, shard long, length int, sender long, parcel binary"
+_LAYOUT = -1
+# In a layout, log10 probabilities are whole multiples of this.
+_RESOLUTION = 2.0**-32
 
 
-def score_texts(docs: DataFrame, model: KatzModel, lane_bytes: int = _LANE_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     """One row per input row, with the likelihood of its whole text.
 
     The columns are ``doc_id``; ``n_tokens``, the words and the end; ``n_known``, those seen in
-    training; ``log10_probability``; and ``log10_baseline``, the same under single-word counts with
-    add-one smoothing. A null text is empty: its only token is the end. Rows are scored on their
-    own, whether their ids are null or repeated. Other columns are not read.
+    training; ``log10_probability``, in which an unknown word counts by its spelling; and
+    ``log10_baseline``, under single-word counts with add-one smoothing.
+
+    A null text is empty: its only token is the end. Rows are scored on their own, whether their ids
+    are null or repeated. No documents give no rows. Other columns are not read.
     """
     summary = docs.sparkSession.sparkContext.broadcast(model.summary)
-    rows = docs.select("doc_id", text_bytes())
-    size = rows.selectExpr("coalesce(sum(length(text) + 1), 0)").first()[0]
-    lanes = size // (model.summary.shards * lane_bytes) + 1
+    order, routing = model.summary.order, Routing.of(docs, model.summary.shards)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        first_block = TaskContext.get().partitionId() << 32
-        for block, batch in enumerate(text_blocks(batches, BLOCK_BYTES), first_block):
-            yield _questions(batch, block, summary.value)
-
-    def answer(questions: pa.Table, tables: pa.Table) -> Columns | None:
-        return _answers(questions, tables, summary.value.order)
+        blocks = (_Block.of(b, summary.value) for b in text_blocks(batches, routing.block_bytes))
+        bundles = gathered(blocks, lambda block: len(block.ngram_at), routing.buffer)
+        for sender, bundle in enumerate(bundles, TaskContext.get().partitionId() << 32):
+            yield _bundle_questions(bundle, sender, routing)
 
-    def evaluate(sent: pa.Table, answers: pa.Table) -> Columns | None:
-        return _scores(sent, answers, summary.value) if _is_layout(sent) else None
+    def evaluate(layout: pa.Table, answers: pa.Table) -> Columns:
+        return _scores(layout, answers, summary.value)
 
+    rows = docs.select("doc_id", text_bytes())
     id_type = rows.dtypes[0][1]
-    asked = f"shard long, block long, parcel binary, doc_ids array<{id_type}>"
-    answered = "shard long, lane long, sender long, parcel binary"
+    # With a fixed order, a task that is run again after a loss forms the very same bundles.
+    ordered = rows.sortWithinPartitions(F.xxhash64("text"), "doc_id")
+    asked = map_batches(ordered, ask, f"{_MESSAGE}, doc_ids array<{id_type}>")
+    hosts = routing.hosts
+    lanes = f"sequence(shard % {hosts}, {hosts * _lanes(routing) - 1}, {hosts})"
+    tables = model.tables.selectExpr("*", f"explode({lanes}) AS route", "0L AS sender")
+    sent = union_all([asked, tables]).repartition(routing.tasks, "route")
+    # Naming the partition keeps the two filters behind the shuffle, which both then share.
+    is_layout = F.col("route") < F.least(F.spark_partition_id(), F.lit(0))
+    answers = _answered(sent.where(~is_layout), routing, order).repartition(routing.tasks, "route")
     scores = f"""
         doc_id {id_type}, n_tokens long, n_known long,
         log10_probability double, log10_baseline double
     """
-    # With a fixed order, a task that is run again after a loss forms the very same blocks.
-    ordered = rows.sortWithinPartitions(F.xxhash64("text"), "doc_id")
-    questions = map_batches(ordered, ask, asked).selectExpr(
-        "*", f"pmod(xxhash64(block), {lanes}) AS lane"
-    )
-    tables = model.tables.selectExpr("*", f"explode(sequence(0L, {lanes - 1})) AS lane")
-    groups = model.summary.shards * lanes + size // BLOCK_BYTES
-    questions, tables = (by_shard(side, groups, "lane") for side in (questions, tables))
-    answers = map_cogroups(questions, tables, ["shard", "lane"], answer, answered)
-    # Answers are addressed to their layout, which Spark reads from the first shuffle again.
-    replies = by_shard(answers, groups, "lane")
-    return map_cogroups(questions, replies, ["shard", "lane"], evaluate, scores)
-
-
-def _questions(batch: pa.RecordBatch, block: int, summary: Summary) -> Columns:
-    """A block's layout, under a negative shard of its own, and its n-grams by shard."""
-    ngrams, ngram_at, offsets = ngrams_of(batch["text"], summary.lexicon, summary.order)
-    shards = shards_of(ngrams, summary.shards)
-    addresses, parcels = parcels_by_shard(ngrams, shards)
-    answer_of = np.empty_like(shards)
-    answer_of[sort_order(shards)] = np.arange(len(shards))
-    layout = compress(np.concatenate((offsets, answer_of[ngram_at]))[None])
+    return map_cogroups(sent.where(is_layout), answers, ["route"], evaluate, scores)
+
+
+class _Block(NamedTuple):
+    """Some texts as ``ngrams_of`` gives them, and their words outside the lexicon."""
+
+    doc_ids: pa.Array
+    ngrams: np.ndarray
+    ngram_at: np.ndarray
+    lengths: np.ndarray
+    rare_codes: np.ndarray
+    rare_spellings: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, summary: Summary) -> _Block:
+        tokens = Tokens(batch["text"])
+        codes = summary.lexicon.encode(hashes_of(tokens.spellings))
+        ngrams, ngram_at, offsets = ngrams_of(tokens, codes, summary.order)
+        spelled = summary.spelling.log10_probabilities(tokens.spellings.filter(codes < 0))
+        costs = np.rint(spelled / -_RESOLUTION).astype(np.int64)
+        return cls(batch["doc_id"], ngrams, ngram_at, np.diff(offsets), codes[codes < 0], costs)
+
+
+def _lanes(routing: Routing) -> int:
+    """A model with fewer shards than there are tasks is copied, so that all of them can answer."""
+    return max(routing.tasks // routing.hosts, 1)
+
+
+def _bundle_questions(bundle: list[_Block], sender: int, routing: Routing) -> Columns:
+    doc_ids, *arrays = zip(*bundle, strict=True)
+    ngrams, ngram_at, lengths, rare_codes, rare_spellings = map(np.hstack, arrays)
+    if len(bundle) > 1:
+        firsts = offsets_of([block.ngrams.shape[1] for block in bundle])[:-1]
+        ngrams, places = distinct_ngrams(ngrams)
+        ngram_at = places[ngram_at + np.repeat(firsts, [len(block.ngram_at) for block in bundle])]
+    hosts = shards_of(ngrams, routing.shards) % routing.hosts
+    last_words = ngrams[0][sort_order(hosts)]
+    spellings = rare_spellings[positions_in(last_words[last_words < 0], rare_codes)]
+    messages = _questions(ngrams, ngram_at, hosts, sender, lengths, spellings)
+    messages["route"][1:] += routing.hosts * (sum(divmod(sender, 2**32)) % _lanes(routing))
+    with_layout = np.append(0, np.full(len(messages["route"]), len(lengths)))
+    return messages | {"doc_ids": list_array(pa.concat_arrays(doc_ids), with_layout)}
+
+
+def _questions(
+    ngrams: np.ndarray, wanted: np.ndarray, addresses: np.ndarray, sender: int, *notes: np.ndarray
+) -> dict:
+    """A layout and then a message for each address.
+
+    The layout keeps the ``notes``, and where the ``wanted`` n-grams will be among the answers.
+    """
+    used, parcels = parcels_by_shard(ngrams, addresses)
+    answer_of = np.empty_like(addresses)
+    answer_of[sort_order(addresses)] = np.arange(len(addresses))
+    parts = [answer_of[wanted], *notes]
+    layout = compress(np.concatenate([[len(parts), *map(len, parts)], *parts])[None])
     return {
-        "shard": np.append(-1 - block, addresses),
-        "block": np.full(len(parcels) + 1, block),
+        "route": np.append(-1 - sender, used),
+        "shard": np.append(_LAYOUT, used),
+        "length": np.zeros(len(used) + 1, np.int32),
+        "sender": np.full(len(used) + 1, sender),
         "parcel": pa.concat_arrays([pa.array([layout], parcels.type), parcels]),
-        "doc_ids": list_array(batch["doc_id"], np.append(0, np.full(len(parcels) + 1, len(batch)))),
     }
 
 
-def _is_layout(sent: pa.Table) -> bool:
-    return sent["shard"][0].as_py() < 0
+def _replies(senders: np.ndarray, addresses: np.ndarray, parcels: pa.Array) -> Columns:
+    return {
+        "route": -1 - senders,
+        "shard": addresses,
+        "length": np.zeros(len(parcels), np.int32),
+        "sender": senders,
+        "parcel": parcels,
+    }
+
+
+def _received(layout: pa.Table, answers: pa.Table, order: int) -> list[np.ndarray]:
+    """The rows that ``_Positions`` describes, and then the parts of the layout."""
+    content = decompress(layout["parcel"][0].as_py())[0]
+    sizes, joined = np.split(content[1:], content[:1])
+    answer_at, *notes = np.split(joined, np.cumsum(sizes)[:-1])
+    values, _ = unpack(answers.sort_by("shard")["parcel"], rows=3 * order - 1)
+    if values.shape[1] != answer_at.max() + 1:
+        raise RuntimeError("the documents changed while they were being scored")
+    return [values, answer_at, *notes]
+
+
+def _answered(messages: DataFrame, routing: Routing, order: int) -> DataFrame:
+    """The replies to the questions among the messages of each task, from the tables among them."""
+    tables_first = ["shard", F.desc("length")]
+    steps = [(tables_first, _answer)]
+    if not routing.is_direct:
+        steps = [(["shard"], _ask_onward), *steps, (["route", "shard"], _hand_back)]
+    for keys, step in steps:
+        in_order = messages.sortWithinPartitions(*keys)
+        messages = map_batches(in_order, partial(step, routing, order), _MESSAGE)
+    return messages
+
+
+def _ask_onward(routing: Routing, order: int, rows: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for sender, (tables, questions) in enumerate(map(_tables_apart, routing.buffers(rows))):
+        yield tables
+        if len(questions):
+            asked, offsets = unpack(questions["parcel"], order)
+            ngrams, wanted = distinct_ngrams(asked)
+            origin = [questions[name].to_numpy() for name in ("sender", "shard")]
+            shards = shards_of(ngrams, routing.shards)
+            yield _questions(ngrams, wanted, shards, sender, offsets, *origin)
 
 
-def _answers(questions: pa.Table, tables: pa.Table, order: int) -> Columns | None:
-    """For each parcel of n-grams, one of the rows that ``_Block`` describes."""
-    if len(questions) == 0 or _is_layout(questions):
-        return None
-    shard, (ngrams, offsets) = Shard(tables), unpack(questions["parcel"], order)
+def _hand_back(routing: Routing, order: int, rows: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for _, run in runs_by("route", rows):
+        messages = pa.Table.from_batches(run)
+        values, answer_at, offsets, *origin = _received(messages[:1], messages[1:], order)
+        yield _replies(*origin, pack(values.take(answer_at, axis=1), offsets))
 
-    def facts(suffixes: np.ndarray) -> list[np.ndarray]:
+
+def _answer(routing: Routing, order: int, rows: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for address, run in runs_by("shard", rows):
+        if address == _LAYOUT:
+            yield from run
+            continue
+        stored, shard = [], None
+        for tables, questions in map(_tables_apart, routing.buffers(run)):
+            stored.append(tables)
+            if len(questions):
+                shard = shard or Shard(pa.concat_tables(stored))
+                ngrams, offsets = unpack(questions["parcel"], order)
+                origin = [questions[name].to_numpy() for name in ("sender", "shard")]
+                yield _replies(*origin, pack(_facts(shard, ngrams, order), offsets))
+
+
+def _tables_apart(messages: pa.Table) -> tuple[pa.Table, pa.Table]:
+    is_table = messages["length"].to_numpy() > 0
+    return messages.filter(is_table), messages.filter(~is_table)
+
+
+def _facts(shard: Shard, ngrams: np.ndarray, order: int) -> list[np.ndarray]:
+    """The rows that ``_Positions`` describes."""
+
+    def of(suffixes: np.ndarray) -> list[np.ndarray]:
         as_context = shard.weights(suffixes) if len(suffixes) < order else ()
         return [shard.counts(suffixes, order), *as_context]
 
     rows, rare = [np.maximum(ngrams[0] + 1, 0)], np.flatnonzero(ngrams[0] < 0)
-    for values in facts(ngrams[:1, rare]):
+    for values in of(ngrams[:1, rare]):
         rows.append(np.zeros_like(rows[0]))
         rows[-1][rare] = values
     for length in range(2, order + 1):
-        rows += facts(ngrams[:length])
-    return {
-        "shard": -1 - questions["block"].to_numpy(),
-        "lane": questions["lane"],
-        "sender": questions["shard"],
-        "parcel": pack(rows, offsets),
-    }
+        rows += of(ngrams[:length])
+    return rows
 
 
 def _scores(layout: pa.Table, answers: pa.Table, summary: Summary) -> Columns:
-    doc_ids = layout["doc_ids"][0].values
-    offsets, answer_at = np.split(decompress(layout["parcel"][0].as_py())[0], [len(doc_ids) + 1])
-    values, _ = unpack(answers.sort_by("sender")["parcel"], rows=3 * summary.order - 1)
-    if values.shape[1] != answer_at.max() + 1:
-        raise RuntimeError("the documents changed while they were being scored")
-    block = _Block(values, answer_at, summary)
+    values, answer_at, lengths, spellings = _received(layout, answers, summary.order)
+    positions = _Positions(values, answer_at, spellings * -_RESOLUTION, summary)
+    offsets = offsets_of(lengths)
 
     def per_text(values: np.ndarray) -> np.ndarray:
         values[offsets[:-1]] = 0
         return np.add.reduceat(values, offsets[:-1])
 
-    counts = block.counts(1)
+    counts = positions.counts(1)
     smoothed = (counts + 1) / (summary.tokens + summary.vocabulary + 1)
     return {
-        "doc_id": doc_ids,
-        "n_tokens": np.diff(offsets) - 1,
+        "doc_id": layout["doc_ids"][0].values,
+        "n_tokens": lengths - 1,
         "n_known": per_text(np.sign(counts)),
-        "log10_probability": per_text(block.log10_probabilities(summary.order)),
+        "log10_probability": per_text(positions.log10_probabilities(summary.order)),
         "log10_baseline": per_text(np.log10(smoothed)),
     }
 
 
-class _Block:
-    """What the model knows at every position of a block.
+class _Positions:
+    """What the model knows at every position of a bundle.
 
     Row 0 of the answers is the last word's code plus 1, or 0 outside the lexicon. Then come each
     suffix's count and, below the model's order, its total and backoff weight as a context.
+    ``spellings`` has a log10 probability for each answer whose last word is outside the lexicon.
     """
 
-    def __init__(self, answers: np.ndarray, answer_at: np.ndarray, summary: Summary) -> None:
+    def __init__(
+        self, answers: np.ndarray, answer_at: np.ndarray, spellings: np.ndarray, summary: Summary
+    ) -> None:
+        self._spellings = np.zeros(answers.shape[1])
+        self._spellings[answers[0] == 0] = spellings
         common = (summary.word_counts, summary.word_totals, summary.word_backoffs.view(np.int64))
         for row, by_code in zip(answers[1:], common, strict=False):
             row[:] = with_common_words(row, answers[0] - 1, by_code)
@@ -173,7 +290,7 @@ class _Block:
         summary = self._summary
         if length == 1:
             totals = summary.unigram_total
-            result = np.full(len(self._here), np.log10(summary.unseen_count / totals))
+            result = np.log10(summary.unseen_count / totals) + self._spellings[self._here]
         else:
             totals = np.maximum(self._totals[length - 2][self._before], 1)
             backoffs = self._backoffs[length - 2].view(float)[self._before]

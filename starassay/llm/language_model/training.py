@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,29 +17,24 @@ from starassay.llm.language_model.model import (
     KatzModel,
     Shard,
     Summary,
-    by_shard,
     good_turing_discounts,
     with_common_words,
     with_reserve,
 )
 from starassay.llm.language_model.ngrams import (
     BEGIN,
-    BLOCK_BYTES,
     Lexicon,
+    Tokens,
+    hashes_of,
     ngrams_of,
     shards_of,
     sum_by_ngram,
-    token_counts,
 )
 from starassay.llm.language_model.parcels import compress, parcels_by_shard, unpack
-from starassay.llm.tasks import (
-    Columns,
-    map_batches,
-    map_groups,
-    store_step,
-    text_blocks,
-    text_bytes,
-)
+from starassay.llm.language_model.routing import Routing, gathered, runs_by
+from starassay.llm.language_model.spelling import Spelling
+from starassay.llm.tasks import Columns, map_batches, store_step, text_blocks, text_bytes
+from starassay.toolkit.scratch import scratch_scope
 
 
 def train_katz(
@@ -47,9 +42,9 @@ def train_katz(
 ) -> KatzModel:
     """Learn a model of n-grams of ``order`` words from all whole texts. Nothing is pruned.
 
-    After any context, the probabilities of all known tokens and of the one unknown word sum to 1.
+    After any context, the probabilities of all known and all unknown tokens together are 1.
     A null text is empty and contributes its end. Repeated rows count again; only ``text`` is read.
-    A model of no documents gives all probability to the unknown word.
+    To a model of no documents every token is unknown, and every byte equally likely.
 
     Args:
         common_words: At most this many of the commonest words are known to every task.
@@ -60,7 +55,8 @@ def train_katz(
     if order < 1:
         raise ValueError("the order is at least 1")
     texts = docs.select(text_bytes())
-    summary = _summarise_words(texts, order, common_words, shard_tokens)
+    with scratch_scope(docs.sparkSession):
+        summary = _summarise_words(texts, order, common_words, shard_tokens)
     counts = tables = store_step(_count_ngrams(texts, summary))
     discounts = np.vstack((summary.discounts, *_ngram_discounts(counts, order)))
     summary = replace(summary, discounts=discounts)
@@ -74,17 +70,22 @@ def train_katz(
 
 def _summarise_words(texts: DataFrame, order: int, common_words: int, shard_tokens: int) -> Summary:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for block in text_blocks(batches, BLOCK_BYTES):
-            yield dict(zip(("word", "n"), token_counts(block["text"]), strict=True))
+        for block in text_blocks(batches, block_bytes):
+            tokens = Tokens(block["text"])
+            yield {"spelling": tokens.spellings, "n": tokens.counts()}
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return ({"word": hashes_of(batch["spelling"]), "n": batch["n"]} for batch in batches)
 
-    counted = map_batches(texts, count, "word long, n long")
-    vocabulary = store_step(counted.groupBy("word").agg(*named(n="sum(n)")))
+    block_bytes = Routing.of(texts, shards=1).block_bytes
+    counted = map_batches(texts, count, "spelling binary, n long")
+    vocabulary = store_step(counted.groupBy("spelling").agg(*named(n="sum(n)")))
     # N tokens have fewer than sqrt(2N) distinct counts.
     counts_of_counts = dict(vocabulary.groupBy("n").count().collect())
     counts, words = np.array(sorted(counts_of_counts.items()), np.int64).reshape(-1, 2)[::-1].T
     largest_rare_count = counts[np.cumsum(words) > common_words].max(initial=0)
-    common = vocabulary.where(f"n > {largest_rare_count}").toArrow()
-    common = common.sort_by([("n", "descending"), ("word", "ascending")])
+    common = map_batches(vocabulary.where(f"n > {largest_rare_count}"), hashed, "word long, n long")
+    common = common.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
 
     tokens, discounts = int(counts @ words), good_turing_discounts(counts_of_counts)
     freed = (counts * words) @ (1 - discounts.take(counts, mode="clip"))
@@ -96,6 +97,7 @@ def _summarise_words(texts: DataFrame, order: int, common_words: int, shard_toke
         vocabulary=int(words.sum()),
         discounts=discounts[None],
         unseen_count=float(unseen_count),
+        spelling=Spelling.fit(vocabulary),
         unigram_total=float(unigram_total),
         lexicon=Lexicon(common["word"].to_numpy()),
         word_counts=np.append(0, common["n"].to_numpy()),
@@ -105,23 +107,18 @@ def _summarise_words(texts: DataFrame, order: int, common_words: int, shard_toke
 
 
 def _count_ngrams(texts: DataFrame, summary: Summary) -> DataFrame:
-    """The table of the longest n-grams. A block sends each of its n-grams once, with a count."""
-    order, shards = summary.order, summary.shards
+    """The table of the longest n-grams."""
+    order, routing = summary.order, Routing.of(texts, summary.shards)
     lexicon = texts.sparkSession.sparkContext.broadcast(summary.lexicon)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for block in text_blocks(batches, BLOCK_BYTES):
-            ngrams, ngram_at, _ = ngrams_of(block["text"], lexicon.value, order)
-            counted = np.vstack((ngrams, np.bincount(ngram_at)))[:, ngrams[0] != BEGIN]
-            yield _addressed(counted, order, shards)
-
-    def merge(parcels: pa.Table) -> Columns:
-        counted, _ = unpack(parcels["parcel"], order + 1)
-        ngrams, counts = sum_by_ngram(counted[:-1], counted[-1])
-        return _table(parcels, np.vstack((ngrams, counts.astype(np.int64))), order)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for block in text_blocks(batches, routing.block_bytes):
+            tokens = Tokens(block["text"])
+            codes = lexicon.value.encode(hashes_of(tokens.spellings))
+            ngrams, ngram_at, _ = ngrams_of(tokens, codes, order)
+            yield np.vstack((ngrams, np.bincount(ngram_at)))[:, ngrams[0] != BEGIN]
 
-    parcels = by_shard(map_batches(texts, count, TABLE_COLUMNS), shards)
-    return map_groups(parcels, ["shard"], merge, TABLE_COLUMNS)
+    return _Sums(routing, order).tables(texts, count, lambda counted, _: counted)
 
 
 def _ngram_discounts(counts: DataFrame, order: int) -> list[np.ndarray]:
@@ -152,7 +149,7 @@ def _context_weights(
     """
     shared = counts.sparkSession.sparkContext.broadcast(summary)
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         model = shared.value
         for shard in _shards(batches):
             ngrams, seen = _ngrams_of_length(shard, length + 1, model.order)
@@ -161,26 +158,81 @@ def _context_weights(
                 shorter = with_common_words(shorter, ngrams[0], model.word_counts)
             freed = seen - model.discounted(length + 1, seen)
             covered = model.discounted(length, shorter)
-            contexts, seen, *masses = sum_by_ngram(ngrams[1:], seen, freed, covered)
-            summed = np.vstack((contexts, seen.astype(np.int64), np.array(masses).view(np.int64)))
-            yield _addressed(summed, length, model.shards)
-
-    def weigh(rows: pa.Table) -> Columns:
-        model, is_sum = shared.value, rows["length"].to_numpy() == length
-        if not is_sum.any():
-            return rows[:0]
-        summed, _ = unpack(rows["parcel"].filter(is_sum), length + 3)
-        parts = (summed[:length], summed[length], *summed[-2:].view(float))
-        contexts, seen, freed, covered = sum_by_ngram(*parts)
-        total, freed = with_reserve(seen, freed)
-        shorter_total = _totals(Shard(rows.filter(~is_sum)), contexts[:-1], model)
+            yield np.vstack((ngrams[1:], seen, freed.view(np.int64), covered.view(np.int64)))
+
+    def weigh(summed: np.ndarray, shorter: Shard) -> np.ndarray:
+        contexts, (freed, covered) = summed[:length], summed[-2:].view(float)
+        total, freed = with_reserve(summed[length], freed)
+        shorter_total = _totals(shorter, contexts[:-1], shared.value)
         backoff = np.log10(freed / total * shorter_total / (shorter_total - covered))
-        weights = np.vstack((contexts, total.astype(np.int64), backoff.view(np.int64)))
-        return _table(rows, weights, length)
+        return np.vstack((contexts, total, backoff.view(np.int64)))
+
+    sums = _Sums(Routing.of(counts, summary.shards), length, masses=2)
+    return sums.tables(counts, partial_sums, weigh, tables.where(f"length = {length - 1}"))
+
 
-    sums = map_batches(counts, partial_sums, TABLE_COLUMNS)
-    rows = sums.unionByName(tables.where(f"length = {length - 1}"))
-    return map_groups(by_shard(rows, summary.shards), ["shard"], weigh, TABLE_COLUMNS)
+@dataclass(frozen=True)
+class _Sums:
+    """Adds matrices up by n-gram: within each task, then within each host, then in the shards.
+
+    Their rows are an n-gram of ``length`` words, a count, and the bits of some float ``masses``.
+    """
+
+    routing: Routing
+    length: int
+    masses: int = 0
+
+    def tables(
+        self,
+        source: DataFrame,
+        produce: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
+        finish: Callable[[np.ndarray, Shard], np.ndarray],
+        shorter: DataFrame | None = None,
+    ) -> DataFrame:
+        """Per shard, what ``finish`` makes of its sums and its rows in the tables ``shorter``."""
+        routing = self.routing
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for matrices in gathered(produce(batches), lambda held: held.shape[1], routing.buffer):
+                yield self._addressed(self._added(matrices), routing.hosts)
+
+        def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for matrix, others in map(self._opened, routing.buffers(batches)):
+                yield others
+                if matrix.size:
+                    yield self._addressed(self._added([matrix]), routing.shards)
+
+        def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for shard, rows in runs_by("shard", batches):
+                sums, stored = [], []
+                for matrix, others in map(self._opened, routing.buffers(rows)):
+                    sums, stored = [self._added([*sums, matrix])], [*stored, others]
+                if sums[0].size:
+                    table = finish(sums[0], Shard(pa.concat_tables(stored)))
+                    yield {"shard": [shard], "length": [self.length], "parcel": [compress(table)]}
+
+        rows = map_batches(source, send, TABLE_COLUMNS)
+        rows = rows if shorter is None else rows.unionByName(shorter)
+        rows = rows.repartition(min(routing.tasks, 2 * routing.hosts), rows.shard % routing.hosts)
+        if not routing.is_direct:
+            rows = map_batches(rows.sortWithinPartitions("shard"), relay, TABLE_COLUMNS)
+        return map_batches(rows.sortWithinPartitions("shard"), receive, TABLE_COLUMNS)
+
+    def _opened(self, rows: pa.Table) -> tuple[np.ndarray, pa.Table]:
+        """The content of the parcels among some rows, and the rows that are tables."""
+        is_parcel = rows["length"].to_numpy() == self.length
+        matrix, _ = unpack(rows["parcel"].filter(is_parcel), self.length + 1 + self.masses)
+        return matrix, rows.filter(~is_parcel)
+
+    def _added(self, matrices: list[np.ndarray]) -> np.ndarray:
+        ngrams, (counts,), masses = np.split(np.hstack(matrices), [self.length, self.length + 1])
+        ngrams, counts, *masses = sum_by_ngram(ngrams, counts, *(row.view(float) for row in masses))
+        return np.vstack((ngrams, counts.astype(np.int64), *(row.view(np.int64) for row in masses)))
+
+    def _addressed(self, matrix: np.ndarray, addresses: int) -> Columns:
+        shards = shards_of(matrix[: self.length], self.routing.shards)
+        used, parcels = parcels_by_shard(matrix, shards % addresses)
+        return {"shard": used, "length": np.full(len(parcels), self.length), "parcel": parcels}
 
 
 def _with_word_weights(summary: Summary, weights: DataFrame) -> Summary:
@@ -218,13 +270,3 @@ def _ngrams_of_length(shard: Shard, length: int, order: int) -> tuple[np.ndarray
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
     return (Shard(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
-
-
-def _addressed(matrix: np.ndarray, length: int, shards: int) -> Columns:
-    """The columns of a matrix that begins with n-grams, in a parcel for each of their shards."""
-    addresses, parcels = parcels_by_shard(matrix, shards_of(matrix[:length], shards))
-    return {"shard": addresses, "length": np.full(len(parcels), length), "parcel": parcels}
-
-
-def _table(group: pa.Table, matrix: np.ndarray, length: int) -> Columns:
-    return {"shard": group["shard"][:1], "length": [length], "parcel": [compress(matrix)]}

@@ -10,14 +10,24 @@ from typing import BinaryIO
 from uuid import uuid4
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from starassay.toolkit.files import Folder
 
 _BUFFER_BYTES = 2**20
 
 
+def shared_path(spark: SparkSession, path: str) -> str:
+    """A path together with the file system that Spark takes it to be on, for tasks to use."""
+    return Folder(spark, path).qualified_path()
+
+
 def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path as Spark spells it, and the path inside that system."""
-    if path.startswith("file:") or "://" not in path:
+    """The file system of a ``shared_path``, and the path inside that system."""
+    if path.startswith("file:"):
         return fs.LocalFileSystem(), re.sub("^file:/+", "/", path)
+    if "://" not in path:
+        raise ValueError(f"{path} names no file system, so it may differ from machine to machine")
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starassay.llm.arrays import offsets_of
-from starassay.llm.shared_files import create_file
+from starassay.llm.shared_files import create_file, shared_path
 from starassay.session import session_settings
 from starassay.toolkit.scratch import application_folder, materialize
 
@@ -170,7 +170,7 @@ def _supply_package(spark: SparkSession) -> None:
     with ZipFile(content := BytesIO(), "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    path = f"{application_folder(spark)}/{package.name}-sources.zip"
+    path = shared_path(spark, f"{application_folder(spark)}/{package.name}-sources.zip")
     with create_file(path) as stream:
         stream.write(content.getvalue())
     context.addPyFile(path)

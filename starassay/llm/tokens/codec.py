@@ -8,7 +8,6 @@ sends each to the tokenizer once and remembers the answer.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 from functools import cached_property
 from itertools import batched, chain
 from typing import NamedTuple
@@ -19,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer
 
 from starassay.llm.arrays import binary_array, binary_parts, offsets_of, owners_at, positions_in
+from starassay.llm.tokens.normalizer import Normalizer
 from starassay.llm.tokens.piece_model import MARKER, Kind, PieceModel
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
@@ -30,20 +30,19 @@ _MAX_MODEL_BYTES = 2**26
 _REMEMBERED_SEGMENTS, _REMEMBERED_SEGMENT_BYTES = 2**20, 32
 _SEGMENTS_PER_CALL, _SEGMENTS_PER_INPUT = 2**12, 256
 _ID_BYTES = np.dtype(np.int32).itemsize
-# Appended to a model file, this normaliser message turns off character map, prefix and trimming.
-_NO_NORMALIZATION = bytes.fromhex("1a06 1200 1800 2000")
 
 
 class Encoded(NamedTuple):
-    """The ``ids`` of some texts, cut by ``offsets``, and per text whether it passed the check."""
+    """The ``ids`` of some texts, cut by ``offsets``."""
 
     ids: np.ndarray
     offsets: np.ndarray
-    parity: np.ndarray
 
 
 def read_model(spark: SparkSession, path: str | None = None) -> bytes:
     """A model file of at most 64 MiB; by default ``DEFAULT_MODEL_FILE`` in ``$TOKENIZER_DIR``."""
+    if not (path or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"name a model or set TOKENIZER_DIR to the folder of {DEFAULT_MODEL_FILE}")
     path = path or f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL_FILE}"
     files = spark.read.format("binaryFile").load(path).where(f"length <= {_MAX_MODEL_BYTES}")
     found = files.select("content").take(2)
@@ -53,10 +52,10 @@ def read_model(spark: SparkSession, path: str | None = None) -> bytes:
 
 
 def shared_codec(
-    spark: SparkSession, path: str | None = None, threads: int = 1, verify: bool = False
+    spark: SparkSession, path: str | None = None, threads: int = 1
 ) -> Broadcast[Codec]:
     """A codec that each Python worker builds once, and keeps for all its tasks of a job."""
-    return spark.sparkContext.broadcast(Codec(read_model(spark, path), threads, verify))
+    return spark.sparkContext.broadcast(Codec(read_model(spark, path), threads))
 
 
 class Codec:
@@ -65,11 +64,10 @@ class Codec:
     Args:
         proto: The content of the model file.
         threads: How many threads encode a batch. The first codec in a process sizes the pool.
-        verify: Whether every segment's ids are compared with the sentencepiece library's.
     """
 
-    def __init__(self, proto: bytes, threads: int = 1, verify: bool = False) -> None:
-        self.proto, self._threads, self._verify = proto, threads, verify
+    def __init__(self, proto: bytes, threads: int = 1) -> None:
+        self.proto, self._threads = proto, threads
         self._known_segments = self._known_ids = pa.array([], pa.large_binary())
 
     @cached_property
@@ -79,20 +77,22 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of whole UTF-8 texts, without any mark for their beginning or end."""
-        data, bounds = binary_parts(self._normalized(texts))
+        data, bounds = binary_parts(self._normalizer(texts))
         cuts = self._cuts(data, bounds)
         segments = binary_array(data, cuts).dictionary_encode()
-        packed, disputed = self._look_up(segments.dictionary)
+        packed = self._look_up(segments.dictionary)
         id_bytes, id_offsets = binary_parts(packed.take(segments.indices))
         first_segments = np.searchsorted(cuts, bounds)
         ids, offsets = np.frombuffer(id_bytes, np.int32), id_offsets[first_segments] // _ID_BYTES
-
-        parity = np.ones(len(texts), bool)
-        failing = np.flatnonzero(disputed[segments.indices.to_numpy()])
-        parity[owners_at(first_segments, failing)] = False
         if not self.model.byte_fallback:
             ids, offsets = self._fuse_unknown(ids, offsets)
-        return Encoded(ids, offsets, parity)
+        return Encoded(ids, offsets)
+
+    def parity(self, texts: pa.Array, encoded: Encoded) -> list[bool]:
+        """Whether the sentencepiece library gives the same ids for each whole, untouched text."""
+        expected = self._library.encode(texts.to_pylist(), num_threads=self._threads)
+        ours = np.split(encoded.ids, encoded.offsets[1:-1])
+        return [ids.tolist() == theirs for ids, theirs in zip(ours, expected, strict=True)]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The texts of runs of ids. Ids outside the vocabulary count as the unknown piece."""
@@ -110,13 +110,6 @@ class Codec:
         spans = zip(starts.tolist(), ends.tolist(), strict=True)
         return pa.array([data[a:b].decode(errors="replace") for a, b in spans], pa.large_string())
 
-    def _normalized(self, texts: pa.Array) -> pa.Array:
-        strings = [text.decode(errors="replace") for text in texts.to_pylist()]
-        if self._normalizer:
-            strings = map(self._normalizer.normalize_str, strings)
-        prefix = " " if self.model.adds_prefix else ""
-        return pa.array([text and prefix + text.replace(MARKER, " ") for text in strings], "string")
-
     def _cuts(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
         """The offsets of the segments."""
         is_cut = np.ones(len(data) + 1, bool)
@@ -124,45 +117,35 @@ class Codec:
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, segments: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Each distinct segment's ids as bytes, and whether the two libraries disagree on it."""
+    def _look_up(self, segments: pa.Array) -> pa.Array:
+        """Each distinct segment's ids as bytes."""
         places = positions_in(self._known_segments, segments)
         entries = np.full(len(segments), -1)
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        is_new, disputed = entries < 0, np.zeros(len(segments), bool)
+        is_new = entries < 0
         packed = self._known_ids.take(pa.array(entries, mask=is_new))
         if is_new.any():
-            found, disputed[is_new] = self._learn(segments.filter(is_new))
-            packed = pc.replace_with_mask(packed, is_new, found)
-        return packed, disputed
+            packed = pc.replace_with_mask(packed, is_new, self._learn(segments.filter(is_new)))
+        return packed
 
-    def _learn(self, segments: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Encode new segments and, while there is room, remember the short, undisputed ones."""
+    def _learn(self, segments: pa.Array) -> pa.Array:
+        """Encode new segments and, while there is room, remember the short ones."""
         strings = segments.cast(pa.large_string())
-
-        def by(tokenize: Callable[[list[str]], pa.Array]) -> pa.Array:
-            starts = range(0, len(strings), _SEGMENTS_PER_CALL)
-            calls = (strings.slice(start, _SEGMENTS_PER_CALL).to_pylist() for start in starts)
-            return pa.concat_arrays(map(tokenize, calls))
-
-        found = by(self._tokenize)
-        agreed = pc.equal(found, by(self._tokenize_by_library) if self._verify else found)
+        starts = range(0, len(strings), _SEGMENTS_PER_CALL)
+        calls = (strings.slice(start, _SEGMENTS_PER_CALL).to_pylist() for start in starts)
+        found = pa.concat_arrays(map(self._tokenize, calls))
         if len(self._known_segments) < _REMEMBERED_SEGMENTS:
-            is_short = pc.less_equal(pc.binary_length(segments), _REMEMBERED_SEGMENT_BYTES)
-            keep = pc.and_(agreed, is_short)
+            keep = pc.less_equal(pc.binary_length(segments), _REMEMBERED_SEGMENT_BYTES)
             self._known_segments = pa.concat_arrays([self._known_segments, segments.filter(keep)])
             self._known_ids = pa.concat_arrays([self._known_ids, found.filter(keep)])
-        return found, ~agreed.to_numpy(zero_copy_only=False)
+        return found
 
     def _tokenize(self, segments: list[str]) -> pa.Array:
         inputs = list(batched(segments, _SEGMENTS_PER_INPUT))
         results = self._tokenizer.encode_batch(inputs, is_pretokenized=True)
         lengths = np.concatenate([np.bincount(result.word_ids) for result in results])
-        return _packed([result.ids for result in results], lengths)
-
-    def _tokenize_by_library(self, segments: list[str]) -> pa.Array:
-        results = self._library.encode(segments, num_threads=self._threads)
-        return _packed(results, np.fromiter(map(len, results), np.int64))
+        ids = np.fromiter(chain.from_iterable(result.ids for result in results), np.int32)
+        return binary_array(ids.tobytes(), offsets_of(lengths) * _ID_BYTES)
 
     def _fuse_unknown(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A run of unknown characters is one token, even across segments."""
@@ -178,12 +161,12 @@ class Codec:
         return self.model.tokenizer()
 
     @cached_property
-    def _normalizer(self) -> normalizers.Normalizer | None:
-        return self.model.normalizer()
+    def _normalizer(self) -> Normalizer:
+        return Normalizer(self.model)
 
     @cached_property
     def _library(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self.proto + _NO_NORMALIZATION)
+        return SentencePieceProcessor(model_proto=self.proto)
 
     @cached_property
     def _surfaces(self) -> pa.Array:
@@ -206,8 +189,3 @@ class Codec:
 def _byte_pairs(data: bytes) -> np.ndarray:
     values = np.frombuffer(data, np.uint8)
     return values[:-1].astype(np.uint16) << 8 | values[1:]
-
-
-def _packed(ids: list[list[int]], lengths: np.ndarray) -> pa.Array:
-    flat = np.fromiter(chain.from_iterable(ids), np.int32)
-    return binary_array(flat.tobytes(), offsets_of(lengths) * _ID_BYTES)

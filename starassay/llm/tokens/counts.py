@@ -22,7 +22,10 @@ _BAND_LENGTHS = 4096
 
 
 def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Add ``n_tokens``, the length of the whole encoded text. Null and empty texts have 0."""
+    """Add ``n_tokens``, the length of the whole encoded text. Null and empty texts have 0.
+
+    Other columns pass through untouched; an earlier ``n_tokens`` is replaced.
+    """
     codec = shared_codec(docs.sparkSession, model_path)
 
     def lengths(texts: pa.Array) -> Columns:

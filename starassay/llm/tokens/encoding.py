@@ -12,7 +12,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from starassay.llm.arrays import list_array, offsets_of
 from starassay.llm.tasks import Columns, annotate, prepare_workers
@@ -22,20 +21,22 @@ from starassay.llm.tokens.codec import shared_codec
 def encode_texts(docs: DataFrame, model_path: str | None = None, threads: int = 2) -> DataFrame:
     """Add each whole text's ``token_ids`` and ``n_tokens``, and the outcome of two checks.
 
-    ``parity`` says that the sentencepiece library gives the same ids for every segment of the
-    text. ``round_trip`` says that the ids decode to the very same text, which fails only where the
-    model itself loses something: by normalising, by lacking a character, or by taking a literal
-    marker for a space. A null text is empty and has no ids. Names of control pieces, such as
-    ``<s>``, are ordinary text.
+    ``parity`` says that the sentencepiece library, given the whole text as it came, has the same
+    ids; that covers normalising and cutting too. ``round_trip`` says that the ids decode to the
+    very same text, which fails only where the model itself loses something: by normalising, by
+    lacking a character, or by taking a literal marker for a space.
+
+    A null text is empty and has no ids, and no documents give no rows. Names of control pieces,
+    such as ``<s>``, are ordinary text.
     """
-    codec = shared_codec(docs.sparkSession, model_path, threads, verify=True)
+    codec = shared_codec(docs.sparkSession, model_path, threads)
 
     def encode(texts: pa.Array) -> Columns:
-        ids, offsets, parity = codec.value.encode(texts)
+        ids, offsets = encoded = codec.value.encode(texts)
         return {
             "token_ids": list_array(ids, offsets),
             "n_tokens": np.diff(offsets),
-            "parity": parity,
+            "parity": codec.value.parity(texts, encoded),
             "round_trip": pc.equal(codec.value.decode(ids, offsets).cast(texts.type), texts),
         }
 
@@ -58,20 +59,3 @@ def decode_ids(rows: DataFrame, model_path: str | None = None) -> DataFrame:
         return codec.value.decode(lists.flatten().fill_null(-1).to_numpy(), offsets).cast("string")
 
     return rows.withColumn("text", decode("token_ids"))
-
-
-def verify_parity(docs: DataFrame, model_path: str | None = None, threads: int = 2) -> DataFrame:
-    """Add ``parity``: whether the sentencepiece library, given the uncut text, has the same ids.
-
-    Unlike the check in ``encode_texts`` this covers normalisation too, at several times the cost.
-    It is meant for accepting a new model file. A null text is empty.
-    """
-    codec = shared_codec(docs.sparkSession, model_path, threads)
-
-    def compare(texts: pa.Array) -> Columns:
-        ids, offsets, _ = codec.value.encode(texts)
-        library = SentencePieceProcessor(model_proto=codec.value.proto)
-        expected = library.encode(texts.to_pylist(), num_threads=threads)
-        return {"parity": list(map(np.array_equal, np.split(ids, offsets[1:-1]), expected))}
-
-    return annotate(docs, compare, "parity boolean")

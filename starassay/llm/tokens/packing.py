@@ -15,7 +15,7 @@ The Parquet table ``manifest`` lists the shards, and exists only once all of the
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from io import BytesIO
 from typing import NamedTuple
 
@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starassay.llm.arrays import list_array, offsets_of, ranges
-from starassay.llm.shared_files import create_file, open_file
+from starassay.llm.shared_files import create_file, open_file, shared_path
 from starassay.llm.tasks import Columns, map_batches, shuffle_partitions, text_blocks, text_bytes
 from starassay.llm.tokens.best_fit import best_fit_decreasing
 from starassay.llm.tokens.codec import Codec, shared_codec
+from starassay.llm.tokens.piece_model import PieceModel
 
 _MANIFEST = "shard string, n_docs long, n_sequences long, n_tokens long"
 _SEQUENCES = """
@@ -45,20 +46,31 @@ class Packing:
 
     Attributes:
         length: The ids in a sequence.
-        end_id: The id that follows every document.
-        pad_id: The id that fills a sequence after its last segment.
+        end_id: The id that follows every document; by default the model's own.
+        pad_id: The id that fills a sequence after its last segment; by default the model's own or,
+            if it has none, that of the unknown piece.
         pool_tokens: How many tokens are gathered before they are packed as one shard.
     """
 
     length: int = 2048
-    end_id: int = 2
-    pad_id: int = 0
+    end_id: int | None = None
+    pad_id: int | None = None
     pool_tokens: int = 2**23
 
     def __post_init__(self) -> None:
-        if self.length < 1 or min(self.end_id, self.pad_id) < 0:
+        if self.length < 1 or min(self.end_id or 0, self.pad_id or 0) < 0:
             raise ValueError("a sequence has at least one id, and no id is negative")
 
+    def completed_by(self, model: PieceModel) -> Packing:
+        """With the model's ids in place of those that are left open."""
+        end_id, pad_id = (
+            next((number for number in choices if number is not None), None)
+            for choices in ((self.end_id, model.end_id), (self.pad_id, model.pad_id))
+        )
+        if end_id is None:
+            raise ValueError("the model has no piece that ends a text, so end_id must be given")
+        return replace(self, end_id=end_id, pad_id=model.unknown_id if pad_id is None else pad_id)
+
 
 _DEFAULT_PACKING = Packing()
 
@@ -79,13 +91,13 @@ def write_packed(
     and null or repeated ids are recorded as they are. Only ``doc_id``, an integer, and ``text`` are
     read. No documents give an empty manifest. A folder with a manifest is refused.
     """
-    codec = shared_codec(docs.sparkSession, model_path)
+    codec, path = shared_codec(docs.sparkSession, model_path), shared_path(docs.sparkSession, path)
+    packing = packing.completed_by(codec.value.model)
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         task = TaskContext.get()
         for number, pool in enumerate(_pools(batches, codec.value, packing)):
-            # Each attempt of a task has names of its own; the manifest takes one attempt's.
-            shard = f"{task.partitionId():06d}-{number:04d}-{task.taskAttemptId()}"
+            shard = f"{task.partitionId():06d}-{number:04d}"
             ids, segments = _pack(pool, packing)
             _write_shard(f"{path}/{shard}", ids, segments)
             yield {
@@ -96,7 +108,9 @@ def write_packed(
             }
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes())
-    map_batches(rows, write_shards, _MANIFEST).write.parquet(f"{path}/manifest")
+    # With a fixed order, a task that is run again writes the same files over those it left behind.
+    ordered = rows.sortWithinPartitions("doc_id", F.xxhash64("text"))
+    map_batches(ordered, write_shards, _MANIFEST).write.parquet(f"{path}/manifest")
     return read_manifest(docs.sparkSession, path)
 
 
@@ -112,6 +126,7 @@ def read_packed(spark: SparkSession, path: str) -> DataFrame:
     ``n_tokens``; positions start again at each of the ``position_resets``. The other lists have an
     entry per segment.
     """
+    path = shared_path(spark, path)
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -131,7 +146,7 @@ def _pools(batches: Iterator[pa.RecordBatch], codec: Codec, packing: Packing) ->
 
     gathered: list[_Pool] = []
     for block in text_blocks(batches):
-        ids, offsets, _ = codec.encode(block["text"])
+        ids, offsets = codec.encode(block["text"])
         largest = max(len(codec.model.pieces) - 1, packing.end_id, packing.pad_id)
         narrow = ids.astype(np.uint16 if largest < 2**16 else np.uint32)
         tokens = np.insert(narrow, offsets[1:], packing.end_id)

@@ -9,7 +9,7 @@ from enum import IntEnum
 from io import BytesIO
 from typing import Any, NamedTuple
 
-from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers, pre_tokenizers
+from tokenizers import AddedToken, Tokenizer, models, pre_tokenizers
 
 # The character that stands for a space inside pieces.
 MARKER = "▁"
@@ -38,7 +38,11 @@ class Piece(NamedTuple):
 
 @dataclass(frozen=True)
 class PieceModel:
-    """The parts of a model file that decide how text is encoded and decoded."""
+    """The parts of a model file that decide how text is encoded and decoded.
+
+    Attributes:
+        end_id, pad_id: The control pieces that end a text and that fill a sequence, if it has them.
+    """
 
     pieces: list[Piece]
     is_unigram: bool
@@ -47,6 +51,8 @@ class PieceModel:
     character_map: bytes
     adds_prefix: bool
     trims_spaces: bool
+    end_id: int | None
+    pad_id: int | None
 
     @classmethod
     def parse(cls, proto: bytes) -> PieceModel:
@@ -67,6 +73,7 @@ class PieceModel:
             raise ValueError("not a SentencePiece model: it has no unknown piece")
         if algorithm > _BPE or marks_word_ends or rewrites_decoded or not marks_spaces:
             raise ValueError("only unigram and BPE models that mark word starts are supported")
+        controls = {p.text.encode(): n for n, p in enumerate(pieces) if p.kind is Kind.CONTROL}
         return cls(
             pieces,
             is_unigram=algorithm == _UNIGRAM,
@@ -75,6 +82,8 @@ class PieceModel:
             character_map=normalizer.value(2, b""),
             adds_prefix=bool(normalizer.value(3, True)),
             trims_spaces=bool(normalizer.value(4, True)),
+            end_id=controls.get(trainer.value(47, b"</s>")),
+            pad_id=controls.get(trainer.value(48, b"<pad>")),
         )
 
     @property
@@ -82,14 +91,6 @@ class PieceModel:
         """The id of text that the vocabulary cannot spell."""
         return next(i for i, piece in enumerate(self.pieces) if piece.kind is Kind.UNKNOWN)
 
-    def normalizer(self) -> normalizers.Normalizer | None:
-        """What the model does to a whole text before it marks the spaces, if anything."""
-        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
-        if self.trims_spaces:
-            steps.append(normalizers.Replace(Regex(" {2,}"), " "))
-            steps.append(normalizers.Replace(Regex(rf"\A |[ {MARKER}]+\z"), ""))
-        return normalizers.Sequence(steps) if steps else None
-
     def tokenizer(self) -> Tokenizer:
         """The tokenizer for stretches of normalised text, to which it adds no prefix."""
         spellings = [_spelling(piece, number) for number, piece in enumerate(self.pieces)]

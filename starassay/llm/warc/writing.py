@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named
-from starassay.llm.shared_files import create_file
+from starassay.llm.shared_files import create_file, shared_path
 from starassay.llm.tasks import Columns, freeing_shuffles, map_batches, shuffle_partitions
 
 # The field of a capture's metadata record that holds the page's id.
@@ -50,7 +50,7 @@ def write_warc(
     No pages give no files. A folder that has been written before is refused.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    crawl = uuid4().hex
+    crawl, path = uuid4().hex, shared_path(pages.sparkSession, path)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         partition = TaskContext.get().partitionId()

@@ -10,6 +10,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starassay.llm.decontamination import benchmark
 from starassay.llm.decontamination.fm_index import FmIndex, suffix_array
 from starassay.llm.decontamination.passages import (
     drop_contaminated,
@@ -17,7 +18,8 @@ from starassay.llm.decontamination.passages import (
     remove_spans,
 )
 from starassay.llm.queries import benchmark_contamination, read_table
-from tests.llm.corpus import ODD_ROWS, bag, prose, table, with_clashes, words_of
+from starassay.llm.words import Words
+from tests.llm.corpus import ODD_ROWS, bag, batch, prose, table, with_clashes, words_of
 
 ITEMS = "item_id long, text string"
 SYMBOLS = st.lists(st.integers(1, 3), max_size=200)
@@ -59,17 +61,33 @@ def test_the_index_locates_every_occurrence(symbols, phrase, sample_rate):
     assert sorted(index.locate(np.arange(first_row, first_row + hits))) == expected
 
 
-def test_findings_match_a_scan_with_more_items_than_one_block(spark):
+def test_findings_match_a_scan_with_more_parts_than_a_worker_keeps(spark, monkeypatch):
+    monkeypatch.setattr(benchmark, "_PART_BYTES", 2**17)
     random = Random(0)
     docs = [(n, prose(random, random.randint(0, 80), 12)) for n in range(60)] + ODD_ROWS
     items = [(n % 9, prose(random, random.randint(3, 7), 12)) for n in range(30)]
     items += [(None, "ÉMILE"), (10, "the SAME row"), (10, "the SAME row"), (11, None), (12, "?")]
     items += [(n, f"absent {n}") for n in range(100, 40_000)]
-    found = find_contamination(with_clashes(table(spark, docs)), table(spark, items, ITEMS), 4)
+    listed = with_clashes(table(spark, items, ITEMS)).selectExpr("*", "1 AS doc_id", "2 AS path")
+    found = find_contamination(with_clashes(table(spark, docs)), listed, 4)
     rows = [(r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids)) for r in found.collect()]
     assert bag(rows) == bag(scan(docs, items, 4))
 
 
+def test_a_shard_is_searched_for_few_of_a_large_benchmarks_windows(spark):
+    random = Random(1)
+    items = [(n, prose(random, 29, 50_000)) for n in range(20_000)]
+    encoded = benchmark.Benchmark.encode(table(spark, items, ITEMS), 10)
+    (phrases,) = encoded.candidates(Words(batch([prose(random, 300_000, 50_000), items[7][1]])))
+    assert phrases.item_ids.to_pylist().count("7") == 20
+    assert len(phrases.lengths) < 20 * len(items) / 50
+
+
+def test_items_without_words_hit_nothing(spark):
+    items = table(spark, [(1, None), (2, "?")], ITEMS)
+    assert bag(drop_contaminated(table(spark, ODD_ROWS), items)) == bag(ODD_ROWS)
+
+
 def test_spans_merge_and_are_cut_out_but_never_cross_documents(spark):
     docs = [(1, "Été: a b, C d! é c d x"), (2, "x a"), (3, "b c"), (4, None)]
     items = table(spark, [(1, "a b c"), (2, "c d")], ITEMS)

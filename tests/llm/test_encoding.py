@@ -3,23 +3,31 @@
 from __future__ import annotations
 
 import struct
+from dataclasses import replace
 from itertools import product
 from random import Random
+from unicodedata import normalize
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from starassay.llm.arrays import offsets_of
-from starassay.llm.queries import sentencepiece_ids
+from starassay.llm.queries import read_table, sentencepiece_ids
+from starassay.llm.tokens import encoding
 from starassay.llm.tokens.codec import Codec
-from starassay.llm.tokens.encoding import decode_ids, encode_texts, verify_parity
+from starassay.llm.tokens.encoding import decode_ids, encode_texts
 from starassay.llm.tokens.piece_model import Kind, PieceModel
 from tests.llm.corpus import ODD_ROWS, bag, batch, prose, table, with_clashes
 
 FRAGMENTS = [*"abc .\n\t▁é日🙂ﬁＡ", "   ", " " * 17, "the", "====", "<s>", "<0x41>", "<sep>"]
+# Combining marks, half-width kana, Hangul letters, and characters that become a space or nothing.
+FRAGMENTS += "e\u0301\u0302\u0323ｶﾞ\u1112\u1161\u11ab\u00a8\u3000\x01"
+FORMS = ("NFC", "NFD")
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4)
 
 
@@ -61,17 +69,17 @@ def unigram_proto(byte_fallback: bool, normalizing: bool) -> bytes:
 def both(request) -> tuple[Codec, SentencePieceProcessor]:
     is_public = request.param == "bpe"
     proto = request.getfixturevalue("model_proto") if is_public else unigram_proto(*request.param)
-    return Codec(proto, threads=2, verify=True), SentencePieceProcessor(model_proto=proto)
+    return Codec(proto, threads=2), SentencePieceProcessor(model_proto=proto)
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(TEXTS)
 def test_ids_and_decoded_texts_are_the_librarys(both, texts):
     codec, processor = both
-    ids, offsets, parity = codec.encode(batch(texts))
+    ids, offsets = encoded = codec.encode(batch(texts))
     expected = processor.encode(texts)
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
-    assert parity.all()
+    assert all(codec.parity(batch(texts), encoded))
     assert codec.decode(ids, offsets).to_pylist() == [processor.decode(part) for part in expected]
 
 
@@ -84,12 +92,41 @@ def test_any_ids_decode_as_in_the_library(both, lists):
     assert codec.decode(flat, offsets).to_pylist() == [processor.decode(ids) for ids in lists]
 
 
+def test_decomposed_half_width_and_broken_text_has_the_librarys_ids(both):
+    codec, processor = both
+    composed = ["Việt Nam", "한국어 문장", "ｶﾞｷﾞ ﾊﾟ", "Ａ\u0301", "\x01", " \x01 ", "a<sep>\u0338"]
+    everything = "".join(map(chr, [*range(0x3400), *range(0xF900, 0x10000)]))
+    texts = [normalize(form, text).encode() for text in [*composed, everything] for form in FORMS]
+    # These bytes are deliberately not UTF-8.
+    texts += [b"a\xe2\x82b", b"\xff\xcc\x81", b"e", b"\xcc\x81"]
+    ids, offsets = codec.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == processor.encode(texts)
+
+
 def test_a_disagreement_is_reported_every_time():
-    codec = Codec(unigram_proto(True, False), verify=True)
+    codec, texts = Codec(unigram_proto(True, False)), batch(["abc", "", "a."])
     pieces = codec.model.pieces
     pieces[-5], pieces[-6] = pieces[-6], pieces[-5]
     for _ in range(2):
-        assert codec.encode(batch(["abc", "", "a."])).parity.tolist() == [True, True, False]
+        assert codec.parity(texts, codec.encode(texts)) == [True, True, False]
+
+
+@pytest.mark.parametrize(("fault", "spoiled"), [("normalising", 2), ("cutting", 3)])
+def test_a_fault_in_normalising_or_in_cutting_turns_parity_false(spark, fault, spoiled):
+    codec = Codec(unigram_proto(True, True))
+    if fault == "normalising":
+        codec.model = replace(codec.model, character_map=b"")
+    else:
+        codec._separable = np.arange(2**16) & 0xC0 != 0x80
+    docs = table(spark, [(1, "."), (2, "．"), (3, "abc cab bca")])
+    with patch.object(encoding, "shared_codec", return_value=spark.sparkContext.broadcast(codec)):
+        assert encode_texts(docs).where("NOT parity").select("doc_id").collect() == [(spoiled,)]
+
+
+def test_a_missing_model_folder_is_named(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        encode_texts(table(spark, []))
 
 
 @pytest.mark.parametrize("proto", [b"", b"not a model", unigram_proto(False, False)[:-1]])
@@ -114,7 +151,7 @@ def test_a_lossy_model_from_a_path_keeps_parity_but_not_the_round_trip(spark, tm
     docs = table(spark, [(1, "ab c"), (2, " ab  c"), (3, "a 日 b")])
     found = encode_texts(docs, str(path)).select("doc_id", "parity", "round_trip")
     assert sorted(found.collect()) == [(1, True, True), (2, True, False), (3, True, False)]
-    assert all(row.parity for row in verify_parity(table(spark, ODD_ROWS), str(path)).collect())
+    assert all(row.parity for row in encode_texts(table(spark, ODD_ROWS), str(path)).collect())
 
 
 def test_null_and_foreign_ids_decode(spark, library):
@@ -124,7 +161,8 @@ def test_null_and_foreign_ids_decode(spark, library):
     assert decode_ids(encode_texts(table(spark, []))).count() == 0
 
 
-def test_the_sample_encodes_with_parity(spark, sample_dir, library):
-    assert bag(sentencepiece_ids(spark, sample_dir).select("parity", "round_trip")).keys() == {
-        (True, True)
-    }
+def test_the_sample_encodes_as_in_the_library(spark, sample_dir, library):
+    docs = read_table(spark, sample_dir, "documents").collect()
+    ids = {doc.doc_id: library.encode(doc.text) for doc in docs}
+    expected = [(doc_id, ids[doc_id], len(ids[doc_id]), True, True) for doc_id in sorted(ids)]
+    assert sorted(sentencepiece_ids(spark, sample_dir).collect()) == expected

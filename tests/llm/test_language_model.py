@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from contextlib import redirect_stdout
 from io import StringIO
+from itertools import pairwise
 from math import log10
 from random import Random
+from string import ascii_lowercase
 from zlib import crc32
 
 import numpy as np
@@ -15,20 +18,27 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starassay.llm.language_model import routing
 from starassay.llm.language_model.model import KatzModel, good_turing_discounts
 from starassay.llm.language_model.parcels import parcels_by_shard, unpack
 from starassay.llm.language_model.scoring import score_texts
 from starassay.llm.language_model.training import train_katz
 from starassay.llm.queries import language_model_scores, read_table
-from tests.llm.corpus import ODD_ROWS, bag, prose, table, with_clashes, words_of
+from tests.llm.corpus import ODD_ROWS, bag, batch, prose, table, with_clashes, words_of
 
 BEGIN, END = " begin", " end"
+# The bytes that can occur in a token.
+BYTES = sorted(set(b"".join(bytes(range(256)).lower().split())))
 
 
 def tokens_of(text: str | None) -> list[str]:
     return [*words_of(text, r"[^\x20\x09-\x0D]+"), END]
 
 
+def spelled_out(token: str) -> Iterator[tuple[int | None, int | None]]:
+    return pairwise([None, *(b"" if token == END else token.encode()), None])
+
+
 class Textbook:
     """Katz backoff, one context at a time."""
 
@@ -41,6 +51,24 @@ class Textbook:
         self.spectra = defaultdict(Counter)
         for context, counts in self.followers.items():
             self.spectra[len(context)].update(counts.values())
+        self.next_bytes = defaultdict(Counter)
+        for token in self.followers[()]:
+            for before, after in spelled_out(token):
+                self.next_bytes[before][after] += 1
+        self.steps_from = Counter({byte: seen.total() for byte, seen in self.next_bytes.items()})
+        self.known_share = sum(10 ** self.log10_spelling(token) for token in self.followers[()])
+
+    def log10_spelling(self, token: str) -> float:
+        return sum(
+            log10((self.next_bytes[before][after] + 1) / (self.steps_from[before] + len(BYTES) + 1))
+            for before, after in spelled_out(token)
+        )
+
+    def log10_share(self, token: str) -> float:
+        """The token's part of what ``probability`` gives to all unknown words together."""
+        if token in self.followers[()]:
+            return 0
+        return self.log10_spelling(token) - log10(1 - self.known_share)
 
     def events(self, text: str | None) -> list[tuple[tuple, str]]:
         tokens = tokens_of(text)
@@ -75,7 +103,8 @@ class Textbook:
         return (
             len(tokens),
             sum(token in counts for token in tokens),
-            sum(log10(self.probability(*event)) for event in self.events(text)),
+            sum(log10(self.probability(*event)) for event in self.events(text))
+            + sum(map(self.log10_share, tokens)),
             sum(log10((counts[token] + 1) / smoothed_total) for token in tokens),
         )
 
@@ -87,13 +116,22 @@ def assert_close(actual: list[tuple], expected: list[tuple]) -> None:
     assert in_order(actual) == [(n, pytest.approx(row, rel=1e-9)) for n, row in in_order(expected)]
 
 
-@pytest.mark.parametrize(("order", "common_words"), [(1, 20), (2, 0), (2, 10_000), (3, 20), (4, 5)])
-def test_scores_are_the_textbooks_however_the_model_is_sharded(spark, order, common_words):
+@pytest.mark.parametrize(
+    ("order", "common_words", "shard_tokens"),
+    [(1, 20, 700), (2, 0, 700), (2, 10_000, 700), (2, 20, 9), (3, 20, 30), (4, 5, 700)],
+)
+def test_scores_are_the_textbooks_however_the_model_is_sharded(
+    spark, monkeypatch, order, common_words, shard_tokens
+):
+    # Several blocks make a bundle, and a task takes several buffers to read its parcels.
+    monkeypatch.setattr(routing, "_BLOCK_BYTES", 1_000)
+    monkeypatch.setattr(routing, "_BUFFER_LIMITS", (500, 500))
+    (spark := spark.newSession()).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 500)
     random = Random(order)
     rows = ODD_ROWS + [(n, prose(random, random.randint(0, 60), 1500)) for n in range(200)]
     training = rows[:150]
-    model = train_katz(with_clashes(table(spark, training)), order, common_words, shard_tokens=700)
-    scored = score_texts(with_clashes(table(spark, rows)), model, lane_bytes=3_000)
+    model = train_katz(with_clashes(table(spark, training)), order, common_words, shard_tokens)
+    scored = score_texts(with_clashes(table(spark, rows)), model)
     textbook = Textbook([text for _, text in training], order)
     assert model.summary.shards > 5
     assert_close(scored.collect(), [(doc_id, *textbook.scores(text)) for doc_id, text in rows])
@@ -103,6 +141,30 @@ def test_scores_are_the_textbooks_however_the_model_is_sharded(spark, order, com
         assert sum(textbook.probability(context, token) for token in outcomes) == pytest.approx(1)
 
 
+def test_the_spellings_of_all_unknown_words_add_up_to_one(spark):
+    known = ["a", "ab", "abab", "é", ""]
+    spelling = train_katz(table(spark, enumerate(known)), order=1).summary.spelling
+    steps, end = 10**spelling.steps, 256
+    # The expected visits to each byte, over words of every length.
+    visits = np.linalg.solve(np.eye(len(BYTES)) - steps[BYTES][:, BYTES].T, steps[end, BYTES])
+    everything = steps[end, end] + visits @ steps[BYTES, end]
+    assert everything - sum(10 ** spelling.log10_probabilities(batch(known))) == pytest.approx(1)
+
+
+def test_tasks_and_addresses_follow_the_cluster_and_not_the_corpus(spark):
+    small, huge = (routing.Routing.of(spark.range(1), shards) for shards in (100, 10**7))
+    assert (small.tasks, small.hosts) == (huge.tasks, huge.hosts) == (8, 32)
+
+
+def test_gibberish_is_less_fluent_than_held_out_documents(spark, sample_dir):
+    docs, random = read_table(spark, sample_dir, "documents").select("doc_id", "text"), Random(0)
+    gibberish = " ".join("".join(random.choices(ascii_lowercase, k=n % 6 + 3)) for n in range(300))
+    held_out = docs.where("doc_id % 5 = 0").union(table(spark, [(-1, gibberish)]))
+    scored = score_texts(held_out, train_katz(docs.where("doc_id % 5 > 0")))
+    fluency = dict(scored.selectExpr("doc_id", "log10_probability / n_tokens").collect())
+    assert fluency.pop(-1) < np.quantile(list(fluency.values()), 0.05)
+
+
 def test_discounts_free_exactly_the_share_of_what_was_seen_once():
     spectrum = {1: 2000, 2: 700, 3: 350, 4: 210, 5: 140, 6: 100}
     factors = good_turing_discounts(spectrum)
@@ -140,7 +202,9 @@ def test_a_saved_model_scores_alike_and_texts_are_split_only_once(spark, output)
 
 def test_either_corpus_may_be_empty(spark):
     model = train_katz(table(spark, []))
-    assert bag(score_texts(table(spark, [(1, "a b")]), model)) == bag([(1, 3, 0, 0, 0)])
+    five_steps = -5 * log10(len(BYTES) + 1)
+    scored = score_texts(table(spark, [(1, "a b")]), model)
+    assert_close(scored.collect(), [(1, 3, 0, five_steps, 0)])
     assert score_texts(table(spark, []), model).count() == 0
 
 

@@ -15,9 +15,12 @@ from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from starassay.llm.queries import packed_sequences, token_length_histogram
+from starassay.llm.shared_files import locate, shared_path
 from starassay.llm.tokens.best_fit import best_fit_decreasing
 from starassay.llm.tokens.packing import Packing, read_packed, write_packed
+from starassay.llm.tokens.piece_model import Kind, PieceModel
 from tests.llm.corpus import ODD_ROWS, bag, prose, table, with_clashes
+from tests.llm.test_encoding import field, unigram_proto
 
 SHORT = Packing(length=32, pad_id=7, pool_tokens=500)
 
@@ -78,12 +81,29 @@ def test_a_task_that_is_lost_half_way_doubles_nothing(spark, output, library):
         "id AS doc_id", "repeat('a ', 2000) AS text"
     )
     manifest = write_packed(docs.mapInArrow(lost_once, docs.schema), output, Packing(pool_tokens=1))
-    assert len(list(Path(output).glob("*.ids.npy"))) > manifest.count()
+    assert len(list(Path(output).glob("*.ids.npy"))) == manifest.count() > 1
     assert sum(
         row.n_docs for row in manifest.collect()
     ) == read_packed(spark, output).count() == 4_000
 
 
+def test_the_end_and_the_padding_are_the_models_own_unless_given():
+    def with_controls(*names: bytes) -> PieceModel:
+        pieces = [field(1, field(1, name) + field(3, Kind.CONTROL)) for name in names]
+        return PieceModel.parse(b"".join(pieces) + unigram_proto(False, False))
+
+    assert Packing().completed_by(with_controls(b"</s>", b"<pad>")) == Packing(end_id=0, pad_id=1)
+    assert Packing(end_id=5).completed_by(with_controls(b"</s>")) == Packing(end_id=5, pad_id=1)
+    with pytest.raises(ValueError, match="end_id"):
+        Packing().completed_by(with_controls())
+
+
+def test_tasks_take_only_paths_that_name_their_file_system(spark):
+    assert shared_path(spark, "/corpus/the output") == "file:/corpus/the output"
+    with pytest.raises(ValueError, match="names no file system"):
+        locate("/corpus/the output")
+
+
 def test_no_documents_give_no_shards_and_a_used_folder_is_refused(spark, output, library):
     assert write_packed(table(spark, []), output).count() == read_packed(spark, output).count() == 0
     with pytest.raises(AnalysisException, match="already exists"):

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pathlib import Path
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from starassay.llm.tasks import store_step
 from tests.builders import stopping_at
@@ -41,14 +43,28 @@ def test_each_stage_removes_its_fault_and_nothing_else(spark, tmp_path, library)
 
 
 def test_odd_rows_pass_with_one_row_for_each_text_despite_a_stop(spark, tmp_path, output, library):
-    folder = write_folder(spark, tmp_path, ODD_ROWS)
+    rows = [*ODD_ROWS, (1, prose(Random(1), 500_000))]
+    folder = write_folder(spark, tmp_path, rows)
     with stopping_at("exact_dedup", after=True):
         corpus_pipeline.run(spark, folder, output)
     finished = set(Path(output, "quality_classifier").iterdir())
     result = corpus_pipeline.run(spark, folder, output)
     assert set(Path(output, "quality_classifier").iterdir()) == finished
     decoded = [library.decode(row.token_ids) for row in result.collect()]
-    assert sorted(decoded) == sorted({text or "" for _, text in ODD_ROWS})
+    assert sorted(decoded) == sorted({text or "" for _, text in rows})
+
+
+def test_ties_go_by_the_other_columns_in_any_order_of_the_rows(spark):
+    rows = [(1, "same", source) for source in "bacb"] + [(2, "other", source) for source in "cba"]
+    docs = table(spark, rows, "doc_id long, text string, others string")
+    for (_, stage), winner in zip(corpus_pipeline.STAGES[1:3], "ca", strict=True):
+        assert [row.others for row in stage(spark, docs, "").collect()] == [winner] * 2
+
+
+def test_a_missing_model_stops_the_run_before_its_first_stage(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, "not/to/be/read")
 
 
 def test_empty_tables_give_no_rows(spark, tmp_path, library):

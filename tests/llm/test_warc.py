@@ -6,11 +6,12 @@ import gzip
 import zlib
 from base64 import b32encode
 from hashlib import sha1
+from http.client import parse_headers
 from pathlib import Path
 
 import pytest
 
-from starassay.llm.queries import archived_pages
+from starassay.llm.queries import archived_pages, read_table
 from starassay.llm.warc.captures import read_captures, resolve_revisits
 from starassay.llm.warc.records import read_records
 from starassay.llm.warc.writing import write_warc
@@ -120,3 +121,25 @@ def test_a_broken_file_fails_with_its_name(spark, tmp_path, content):
 def test_no_pages_give_no_rows(spark, tmp_path):
     table(spark, [], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     assert archived_pages(spark, str(tmp_path)).count() == 0
+
+
+def test_the_sample_comes_back_as_plain_python_and_another_parser_see_it(spark, sample_dir, output):
+    pages = sorted(read_table(spark, sample_dir, "pages").select("page_id", "html").collect())
+    firsts, expected = {}, []
+    for page_id, html in pages:
+        payload = (html or "").encode()
+        first = firsts.setdefault(payload, page_id)
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), b32encode(sha1(payload).digest()).decode(), *kind))
+    assert bag(archived_pages(spark, sample_dir, output).drop("capture")) == bag(expected)
+
+    payloads = []
+    for file in Path(output).glob("*.warc.gz"):
+        with gzip.open(file) as stream:
+            while version := stream.readline():
+                head = parse_headers(stream)
+                block = stream.read(int(head["Content-Length"]))
+                assert (version, stream.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
+                if head["WARC-Type"] == "response":
+                    payloads.append(block.partition(b"\r\n\r\n")[2])
+    assert sorted(payloads) == sorted(firsts)
