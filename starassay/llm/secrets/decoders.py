@@ -14,15 +14,16 @@ import zlib
 from binascii import a2b_base64
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
-from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property, partial
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 from unicodedata import category, normalize
 
 import zstandard
 
 Span = tuple[int, int]
+# Tells how many more decoded bytes a text may give.
+Room = Callable[[], int]
 
 _BASE64_LETTER = "[A-Za-z0-9+/_-]"
 # Long lines of base64 run on into the next, as in mail and PEM files.
@@ -53,7 +54,7 @@ class Decoder:
     name: str
     sign: str
 
-    def decode(self, content: bytes, room: int) -> Iterator[Decoded]:
+    def decode(self, content: bytes, room: Room) -> Iterator[Decoded]:
         """All encoded parts of ``content``. One that outgrows ``room`` may be given unfinished."""
         raise NotImplementedError
 
@@ -68,7 +69,7 @@ class Escapes(Decoder):
 
     meaning: Callable[[bytes], bytes]
 
-    def decode(self, content: bytes, room: int) -> Iterator[Decoded]:
+    def decode(self, content: bytes, room: Room) -> Iterator[Decoded]:
         end = 0
         while first := self._sign.search(content, end):
             start = content.rfind(b"\n", 0, first.start()) + 1
@@ -101,7 +102,7 @@ class Base64(Decoder):
     decoded from each of its first four.
     """
 
-    def decode(self, content: bytes, room: int) -> Iterator[Decoded]:
+    def decode(self, content: bytes, room: Room) -> Iterator[Decoded]:
         for run in _BASE64_RUN.finditer(content):
             inner, outer = [0], [run.start()]
             for line in run[0].splitlines(keepends=True)[:-1]:
@@ -127,7 +128,7 @@ class Base64(Decoder):
 class Utf16(Decoder):
     """ASCII text with a zero byte between every two characters, in either byte order."""
 
-    def decode(self, content: bytes, room: int) -> Iterator[Decoded]:
+    def decode(self, content: bytes, room: Room) -> Iterator[Decoded]:
         for run in self._sign.finditer(content):
             yield Decoded(run[0][::2], partial(self._source, run.start()))
 
@@ -145,28 +146,46 @@ class Compression(Decoder):
 
     decompressor: Callable[[], object]
 
-    def decode(self, content: bytes, room: int) -> Iterator[Decoded]:
+    def decode(self, content: bytes, room: Room) -> Iterator[Decoded]:
         onward = 0
         while magic := self._sign.search(content, onward):
-            inflated, end, is_whole = self._inflate(content, magic.start(), len(content), room)
-            if not is_whole and len(inflated) <= room:
+            read = partial(self._inflate, content, magic.start(), room() + 1)
+            inflated, end, state = read(careful_from=len(content))
+            if state == "damaged":
                 # A failing step gives nothing, so the last one is repeated byte by byte.
-                inflated, end, _ = self._inflate(content, magic.start(), end - _STEP_BYTES, room)
-            onward = end if is_whole else magic.end()
+                inflated, end, _ = read(careful_from=end - _STEP_BYTES)
+            onward = end if state == "whole" else magic.end()
             if inflated:
                 yield Decoded(inflated, lambda *_, stream=(magic.start(), end): stream)
 
     def _inflate(
-        self, content: bytes, start: int, careful_from: int, room: int
-    ) -> tuple[bytes, int, bool]:
-        """What the stream at ``start`` holds, where reading stopped and whether that is its end."""
+        self, content: bytes, start: int, limit: int, careful_from: int
+    ) -> tuple[bytes, int, Literal["whole", "unfinished", "damaged"]]:
+        """Up to ``limit`` bytes of the stream at ``start``, where reading stopped, and why."""
         stream, inflated, end = self.decompressor(), bytearray(), start
-        with suppress(zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
-            while not stream.eof and end < len(content) and len(inflated) <= room:
+        try:
+            while not stream.eof and end < len(content) and len(inflated) < limit:
                 step = content[end : end + (_STEP_BYTES if end < careful_from else 1)]
                 end += len(step)
-                inflated += stream.decompress(step)
-        return bytes(inflated), end - len(stream.unused_data), stream.eof
+                inflated += stream.decompress(step, limit - len(inflated))
+        except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
+            return bytes(inflated), end, "damaged"
+        state = "whole" if stream.eof else "unfinished"
+        return bytes(inflated), end - len(stream.unused_data), state
+
+
+class _ZstandardStream:
+    """Like the standard library's decompressors. A step gives a few megabytes at most."""
+
+    eof, unused_data = False, b""
+
+    def __init__(self) -> None:
+        self._stream = zstandard.ZstdDecompressor().decompressobj()
+
+    def decompress(self, step: bytes, limit: int) -> bytes:
+        inflated = self._stream.decompress(step)
+        self.eof, self.unused_data = self._stream.eof, self._stream.unused_data
+        return inflated[:limit]
 
 
 def _url_escape(escape: bytes) -> bytes:
@@ -191,10 +210,6 @@ def _unicode_escape(escape: bytes) -> bytes:
     return chr(min(int(digits, 16), 0x10FFFF)).encode(errors="replace")
 
 
-def _zstandard_stream() -> object:
-    return zstandard.ZstdDecompressor().decompressobj()
-
-
 _HEX = "[0-9A-Fa-f]"
 # Escapes of programming languages and of HTML; then, in UTF-8, the full-width forms of ASCII and
 # the characters without width.
@@ -217,5 +232,5 @@ DECODERS = (
     Compression("zlib", r"\x78[\x01\x5E\x9C\xDA]", zlib.decompressobj),
     Compression("bzip2", "BZh[1-9]1AY&SY", bz2.BZ2Decompressor),
     Compression("xz", r"\xFD7zXZ\x00", lzma.LZMADecompressor),
-    Compression("zstd", r"\x28\xB5\x2F\xFD", _zstandard_stream),
+    Compression("zstd", r"\x28\xB5\x2F\xFD", _ZstandardStream),
 )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from xxhash import xxh3_128_digest
@@ -47,27 +47,31 @@ class Layer:
             layer = layer.outer
 
 
-def unwrap(text: bytes, decoders: Sequence[Decoder], room: int) -> Iterator[Layer]:
-    """The text and all layers inside it, the shallowest first, to any depth.
+def unwrap(
+    text: bytes, decoders: Sequence[Decoder], room: int, is_wanted: Callable[[bytes], object] = bool
+) -> Iterator[Layer]:
+    """The text and all wanted layers inside it, the shallowest first, to any depth.
 
     A layer is dropped if the same bytes have already come out of the same place in the text. That
     ends cycles, such as an archive that contains itself, and spares decoding the same escapes in
-    every order. All layers together may take up ``room`` bytes; those beyond come as oversized.
+    every order.
+
+    All layers together may take up ``room`` bytes. One that does not fit comes as oversized and
+    costs half of what is left, which bounds the work on any number of them.
     """
     worklist = deque([Layer(Decoded(text, lambda *span: span))])
     seen = {(0, len(text), xxh3_128_digest(text))}
     while worklist:
-        yield (layer := worklist.popleft())
+        yield (outer := worklist.popleft())
         for decoder in decoders:
-            for decoded in decoder.decode(layer.content, room):
-                if not (size := len(decoded.content)):
-                    continue
-                place = layer.in_text(*decoded.source(0, size))
-                if (identity := (*place, xxh3_128_digest(decoded.content))) in seen:
-                    continue
-                seen.add(identity)
-                if size > room:
-                    yield Layer(decoded, layer, decoder.name, is_oversized=True)
-                else:
-                    worklist.append(Layer(decoded, layer, decoder.name))
-                    room -= size
+            for decoded in decoder.decode(outer.content, lambda: room):
+                size = len(decoded.content)
+                layer = Layer(decoded, outer, decoder.name, is_oversized=size > room)
+                room = room // 2 if layer.is_oversized else room - size
+                if layer.is_oversized:
+                    yield layer
+                elif size and is_wanted(layer.content):
+                    identity = (*layer.in_text(0, size), xxh3_128_digest(layer.content))
+                    if identity not in seen:
+                        seen.add(identity)
+                        worklist.append(layer)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +45,7 @@ class Scanner:
 
     def findings(self, texts: pa.Array) -> Columns:
         """The secrets in a batch. One pass of an automaton finds the texts with any sign of one."""
-        signs = [rule.pattern for rule in self.rules] + [decoder.sign for decoder in self.decoders]
-        has_sign = pc.match_substring_regex(texts, "|".join(f"(?:{sign})" for sign in signs))
+        has_sign = pc.match_substring_regex(texts, self._any_sign.pattern)
         secrets = [[]] * len(texts)
         for row in pc.indices_nonzero(has_sign).to_pylist():
             secrets[row] = self.secrets_in(texts[row].as_py())
@@ -52,8 +53,8 @@ class Scanner:
 
     def secrets_in(self, text: bytes) -> list[tuple[str, int, int, list[str]]]:
         """The entries of one UTF-8 text's ``secrets``."""
-        found = {}
-        for layer in unwrap(text, self.decoders, self.spare_bytes + self.growth * len(text)):
+        found, room = {}, self.spare_bytes + self.growth * len(text)
+        for layer in unwrap(text, self.decoders, room, self._any_sign.search):
             if layer.is_oversized:
                 spans = [(len(self.rules), (0, len(layer.content)))]
             else:
@@ -74,6 +75,11 @@ class Scanner:
             for (start, kind, end), encodings in sorted(found.items())
         ]
 
+    @cached_property
+    def _any_sign(self) -> re.Pattern[bytes]:
+        signs = [rule.pattern for rule in self.rules] + [decoder.sign for decoder in self.decoders]
+        return re.compile("|".join(f"(?:{sign})" for sign in signs).encode())
+
 
 _DEFAULT_SCANNER = Scanner()
 
