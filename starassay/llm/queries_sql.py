@@ -42,3 +42,40 @@ degrees AS (
 SELECT doc_id, class_id, class_size, n_links, n_linked_texts
 FROM docs JOIN classes USING (doc) JOIN degrees USING (doc)
 """
+
+
+def _nearest(step: int) -> str:
+    return f"""
+nearest{step} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((x - c) * (x - c))::BIGINT AS distance
+    FROM components JOIN centroids{step} USING (axis) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1)"""
+
+
+def _moved(step: int) -> str:
+    return f"""{_nearest(step)},
+centroids{step + 1} AS MATERIALIZED (
+    SELECT cluster, axis, coalesce(mean, c) AS c
+    FROM centroids{step} LEFT JOIN (
+        SELECT cluster, axis, floor(sum(x) / count(*))::BIGINT AS mean
+        FROM nearest{step} JOIN components USING (vec_id) GROUP BY ALL) USING (cluster, axis))"""
+
+
+EMBEDDING_CLUSTERS = f"""
+WITH usable AS (
+    FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64),
+components AS MATERIALIZED (
+    SELECT vec_id, unnest(range(64)) AS axis, floor(64 * unnest(embedding)::DOUBLE)::BIGINT AS x
+    FROM usable),
+centroids0 AS MATERIALIZED (
+    SELECT cluster, axis, x AS c FROM components JOIN (
+        SELECT vec_id, (row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1)::INT AS cluster
+        FROM usable QUALIFY cluster < 16) USING (vec_id)),
+{",".join(map(_moved, range(3)))}, {_nearest(3)}
+SELECT vec_id, cluster, distance,
+    (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM nearest3 JOIN (
+    SELECT cluster, sha256(string_agg(c, ',' ORDER BY axis)) AS centroid_sha256
+    FROM centroids3 GROUP BY cluster) USING (cluster)
+"""

@@ -68,8 +68,8 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
-def run_on_documents(sql: str, data_dir: str) -> Counter:
-    """The rows of a DuckDB statement over the ``documents`` of a data folder."""
+def run_on_documents(sql: str, data_dir: str, name: str = "documents") -> Counter:
+    """The rows of a DuckDB statement over the ``documents``, or another table, of a data folder."""
     with duckdb.connect() as database:
-        database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return bag(database.sql(sql).fetchall())

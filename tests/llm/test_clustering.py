@@ -19,8 +19,9 @@ from starassay.llm.clustering.hilbert import curve_positions
 from starassay.llm.clustering.kmeans import KMeans, cluster_vectors
 from starassay.llm.clustering.zones import Zone, cut_into_zones, zones_in
 from starassay.llm.queries import embedding_clusters, read_table
+from starassay.llm.queries_sql import EMBEDDING_CLUSTERS
 from starassay.llm.tasks import store_step
-from tests.llm.corpus import bag, table, with_clashes
+from tests.llm.corpus import bag, run_on_documents, table, with_clashes
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -158,11 +159,13 @@ def test_senseless_settings_are_refused():
         replace(KMeans(), clusters=0)
 
 
-def test_the_query_equals_plain_integers_on_the_sample(spark, sample_dir):
+def test_the_query_equals_its_sql_and_plain_integers_on_the_sample(spark, sample_dir):
     rows = read_table(spark, sample_dir, "embeddings").select("vec_id", "embedding").collect()
     members, centroids = lloyd(rows, KMeans())
     inertia = [sum(far for _, at, far in members if at == n) for n in range(16)]
     digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
-    assert bag(embedding_clusters(spark, sample_dir)) == bag(
+    found = bag(embedding_clusters(spark, sample_dir))
+    assert found == run_on_documents(EMBEDDING_CLUSTERS, sample_dir, "embeddings")
+    assert found == bag(
         (vec_id, n, far, inertia[n], sum(inertia), digests[n]) for vec_id, n, far in members
     )
