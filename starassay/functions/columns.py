@@ -24,6 +24,12 @@ def percent(part: str, whole: str) -> str:
     return f"try_divide(100 * ({part}), {whole})"
 
 
+def is_one_of(column: str, texts: Iterable[str | None]) -> str:
+    """Condition: ``column`` is one of some texts, which may hold any character."""
+    listed = [f"string(x'{text.encode().hex()}')" for text in texts if text is not None]
+    return f"{column} IN ({', '.join(listed)})" if listed else "false"
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null there."""
     return reduce(lambda one, two: one.unionByName(two, allowMissingColumns=True), frames)

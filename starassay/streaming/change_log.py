@@ -9,15 +9,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starassay.functions.columns import named
+from starassay.functions.columns import is_one_of, named
 from starassay.settings import FOLD_EVERY
 from starassay.toolkit.files import Folder, one_task_per_core
-from starassay.toolkit.skew import latest_per_key
+from starassay.toolkit.skew import latest_per_key, lookup_join
 
 # Turns logged rows, which have the extra column ``batch``, into the current rows without it.
 Fold = Callable[[DataFrame], DataFrame]
 
 _FOLDED_BATCH = -1
+_KEYS_PER_LOOKUP = 10_000
 
 
 def keep_all(changes: DataFrame) -> DataFrame:
@@ -43,11 +44,15 @@ class ChangeLog:
 
     Every ``FOLD_EVERY`` batches, the folded rows begin a new generation of the log. Generations
     take turns in two folders, so the one being read is never the one being written.
+
+    Attributes:
+        key: The column that ``changes_of`` looks rows up by. Every file is sorted by it.
     """
 
     spark: SparkSession
     path: str
     fold: Fold = keep_all
+    key: str | None = None
 
     def exists(self) -> bool:
         """Whether the first batch has begun."""
@@ -61,6 +66,17 @@ class ChangeLog:
         with one_task_per_core(self.spark):
             return self.spark.read.schema(schema).parquet(f"{self.path}/{newest['turn']}")
 
+    def changes_of(self, wanted: DataFrame) -> DataFrame:
+        """The ``changes`` whose key occurs in the stored rows ``wanted``.
+
+        A few keys are handed to the Parquet reader, which then skips all pages but theirs. More
+        would lie on most pages anyway, and are joined to a whole scan.
+        """
+        keys = wanted.select(self.key).distinct()
+        if len(few := keys.take(_KEYS_PER_LOOKUP + 1)) <= _KEYS_PER_LOOKUP:
+            return self.changes().where(is_one_of(self.key, [key for (key,) in few]))
+        return lookup_join(self.changes(), keys, [self.key], "left_semi")
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self.fold(self.changes())
@@ -70,7 +86,8 @@ class ChangeLog:
         newest = self._newest()
         if not newest or batch >= newest["first_batch"] + FOLD_EVERY.of(self.spark):
             newest = self._begin_generation(newest, batch, changes.schema)
-        changes.write.parquet(f"{self.path}/{newest['turn']}/batch={batch}", "overwrite")
+        in_order = changes.sortWithinPartitions(self.key) if self.key else changes
+        in_order.write.parquet(f"{self.path}/{newest['turn']}/batch={batch}", "overwrite")
         return self
 
     def _begin_generation(
@@ -79,6 +96,7 @@ class ChangeLog:
         turn = "odd" if last.get("turn") == "even" else "even"
         if last:
             folded = self.read().selectExpr("*", f"{_FOLDED_BATCH} AS batch")
+            folded = folded.orderBy("batch", self.key) if self.key else folded
             writer = folded.write.option("partitionOverwriteMode", "static")
             writer.parquet(f"{self.path}/{turn}", "overwrite", "batch")
         generation = {"turn": turn, "first_batch": batch, "schema": schema.jsonValue()}

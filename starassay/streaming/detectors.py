@@ -20,7 +20,6 @@ from starassay.sources.stargazers import listed_stars
 from starassay.streaming.change_log import aggregated, keep_latest
 from starassay.streaming.runner import LiveTable, StreamJob
 from starassay.toolkit.scratch import materialize
-from starassay.toolkit.skew import lookup_join
 
 _DAILY_COUNTS = {
     "raw_stars": "count(matches_fake_heuristic)",
@@ -43,29 +42,34 @@ def stream_activity_scores(
     ``cohorts``; no event is kept or read again. One event can change the labels of its account's
     whole cohort, so each batch rescores the targets that its accounts have starred, and those that
     have no score yet.
+
+    ``stars`` holds the cohorts once more, by account, so that every lookup is by a table's key and
+    a small batch reads little however long the history is.
     """
-    traits = job.log("traits", aggregated(["actor", "facet", "value"], n="sum(n)"))
-    cohorts = job.log("cohorts", aggregated(["target_repo", "actor"], star_time="min(star_time)"))
+    earliest = aggregated(["target_repo", "actor"], star_time="min(star_time)")
+    traits = job.log("traits", aggregated(["actor", "facet", "value"], n="sum(n)"), key="actor")
+    cohorts = job.log("cohorts", earliest, key="target_repo")
+    stars = job.log("stars", earliest, key="actor")
     scores = job.log("scores", keep_latest(["target_repo"]))
     watched = targets.select("target_repo")
 
-    def having(rows: DataFrame, column: str, of: DataFrame) -> DataFrame:
-        return lookup_join(rows, of.select(column).distinct(), [column], "left_semi")
-
     def apply(rows: DataFrame, batch: int) -> None:
-        all_traits, all_members = concurrently(
+        members = starring_actors(rows).drop("star_events")
+        concurrently(
             job.spark,
-            lambda: traits.append(account_traits(rows), batch).changes(),
-            lambda: cohorts.append(starring_actors(rows).drop("star_events"), batch).changes(),
+            lambda: traits.append(account_traits(rows), batch),
+            lambda: cohorts.append(members, batch),
+            lambda: stars.append(members, batch),
         )
         due = watched
         if scores.exists():
             scored = scores.changes().where(f"batch < {batch}")
-            affected = having(watched, "target_repo", of=having(all_members, "actor", of=rows))
+            starred = stars.changes_of(rows).select("target_repo").distinct()
+            affected = watched.join(starred, "target_repo", "left_semi")
             unscored = watched.join(scored, "target_repo", "left_anti")
             due = materialize(affected.union(unscored).distinct())
-        cohort = materialize(cohorts.fold(having(all_members, "target_repo", of=due)))
-        theirs = traits.fold(having(all_traits, "actor", of=cohort))
+        cohort = materialize(cohorts.fold(cohorts.changes_of(due)))
+        theirs = traits.fold(traits.changes_of(cohort))
         scores.append(ActivityVerdicts(cohort, theirs, due, rules).scores, batch)
 
     needed = events.where(BY_PERSON).select("actor", "type", "repo", "org", "created_at")

@@ -53,9 +53,9 @@ class StreamJob:
     output: str
     interval: str | None = None
 
-    def log(self, name: str, fold: Fold = keep_all) -> ChangeLog:
+    def log(self, name: str, fold: Fold = keep_all, key: str | None = None) -> ChangeLog:
         """One of the job's tables of changes."""
-        return ChangeLog(self.spark, f"{self.output}/{name}", fold)
+        return ChangeLog(self.spark, f"{self.output}/{name}", fold, key)
 
     def daily_rows(self, name: str, schema: StructType, identity: Sequence[str]) -> DailyRows:
         """One of the job's tables of rows by day."""

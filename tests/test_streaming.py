@@ -106,8 +106,28 @@ def test_what_a_batch_writes_does_not_grow_with_the_history(spark, tmp_path, out
     assert 0 < written[-1] < 1.5 * written[1]
 
 
+def test_what_a_small_batch_reads_hardly_grows_with_the_history(spark, tmp_path):
+    def bytes_read() -> int:
+        file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(statistics.getBytesRead() for statistics in file_systems)
+
+    def read_for_two_accounts(history: int) -> int:
+        log = ChangeLog(session, str(tmp_path / str(history)), key="actor")
+        rows = session.range(history, numPartitions=1)
+        log.append(rows.selectExpr("concat(md5(string(id)), '\\'$') AS actor", "id"), batch=0)
+        wanted = frame(session, log.read().where("id IN (7, 8)").collect(), "actor string, id long")
+        before = bytes_read()
+        assert sorted(row.id for row in log.changes_of(wanted).collect()) == [7, 8]
+        return bytes_read() - before
+
+    # Vectored reads would bypass the file system's counters.
+    (session := spark.newSession()).conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    short, long = read_for_two_accounts(100_000), read_for_two_accounts(1_000_000)
+    assert 100_000 < long < 1.5 * short
+
+
 def test_folding_the_log_keeps_sums_and_deletions_although_batches_come_twice(spark, output):
-    sums = ChangeLog(spark, f"{output}/sums", aggregated(["key"], n="sum(n)"))
+    sums = ChangeLog(spark, f"{output}/sums", aggregated(["key"], n="sum(n)"), "key")
     latest = ChangeLog(spark, f"{output}/latest", keep_latest(["key"], where="n > 0"))
     batches = [("a", 1), ("b", 2), ("a", 0), ("b", 3), ("c", 4)]
     with session_settings(spark, {FOLD_EVERY.key: 2}):
