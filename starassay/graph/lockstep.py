@@ -36,26 +36,17 @@ def lockstep_pairs(stars: DataFrame, seconds: int = 600, min_repos: int = 3) ->
         salted_join(earlier, as_second(quiet, "repo", "slot"), ["repo", "slot"])
         .where("star_time < star_time2 OR (star_time = star_time2 AND actor < actor2)")
         .transform(_in_step, seconds)
+        .transform(_per_pair)
     )
-    acquainted = meetings.selectExpr(_BOTH_WAYS).distinct()
     on_crowded = (
-        lookup_join(acquainted, crowded, ["actor"])
+        lookup_join(meetings.selectExpr(_BOTH_WAYS), crowded, ["actor"])
         .transform(lookup_join, as_second(stars, "repo"), ["actor2", "repo"])
         .transform(_in_step, seconds)
         .distinct()
     )
-    return (
-        union_all([meetings, on_crowded])
-        .groupBy("actor", "actor2")
-        .agg(
-            *named(
-                repos_in_step="count(*)",
-                mean_gap_seconds="double(sum(gap)) / count(*)",
-                first_at="min(first_at)",
-            )
-        )
-        .where(f"repos_in_step >= {min_repos}")
-    )
+    pairs = _per_pair(union_all([meetings, on_crowded])).where(f"repos_in_step >= {min_repos}")
+    mean_gap = "double(gap) / repos_in_step AS mean_gap_seconds"
+    return pairs.selectExpr("actor", "actor2", "repos_in_step", mean_gap, "first_at")
 
 
 def lockstep_rings(pairs: DataFrame) -> DataFrame:
@@ -71,6 +62,12 @@ def _in_step(star_pairs: DataFrame, seconds: int) -> DataFrame:
         "least(actor, actor2) AS actor",
         "greatest(actor, actor2) AS actor2",
         "repo",
+        "1L AS repos_in_step",
         f"abs({seconds_between('star_time', 'star_time2')}) AS gap",
         "least(star_time, star_time2) AS first_at",
     )
+
+
+def _per_pair(meetings: DataFrame) -> DataFrame:
+    totals = named(repos_in_step="sum(repos_in_step)", gap="sum(gap)", first_at="min(first_at)")
+    return meetings.groupBy("actor", "actor2").agg(*totals)
