@@ -23,7 +23,7 @@ from starassay.graph.components import connected_components
 from starassay.llm.dedup.forest import Forest
 from starassay.llm.dedup.shingles import Shingles
 from starassay.llm.tasks import Columns, map_batches, shuffle_partitions, store_step, text_blocks
-from starassay.toolkit.skew import fits_broadcast, lookup_join, shuffle_join, with_group_totals
+from starassay.toolkit.skew import bloom_filters_for, lookup_join, shuffle_join, with_group_totals
 
 # A branch with more leaves than this is a crowd. Smaller ones are cheaper to verify than to filter.
 _CROWD_LEAVES = 8
@@ -87,7 +87,8 @@ def _with_family(nodes: DataFrame, leaves: DataFrame) -> DataFrame:
 
 
 def _with_texts(chosen: DataFrame, texts: DataFrame) -> DataFrame:
-    """Store one text for each node. If the nodes are few, no other text leaves its task."""
-    if fits_broadcast(digests := chosen.select("digest")):
-        texts = texts.join(digests, "digest", "left_semi")
-    return store_step(texts.dropDuplicates(["digest"]).join(chosen.hint("merge"), "digest"))
+    """Store one text for each node. A Bloom filter keeps nearly all other texts from moving."""
+    # Spark builds that filter only from a side that has a condition.
+    wanted = chosen.where("shingles > 0").hint("merge")
+    with bloom_filters_for(chosen.sparkSession, chosen.count()):
+        return store_step(texts.dropDuplicates(["digest"]).join(wanted, "digest"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import redirect_stdout
 from functools import cache
+from io import StringIO
 from itertools import combinations
 from math import comb
 from random import Random
@@ -18,6 +21,7 @@ from starassay.llm.dedup.shingles import Shingles
 from starassay.llm.dedup.tiles import verify_tiles
 from starassay.llm.queries import near_duplicate_classes
 from starassay.llm.queries_sql import NEAR_DUPLICATE_CLASSES
+from starassay.llm.tasks import store_step
 from tests.llm.corpus import (
     ODD_ROWS,
     bag,
@@ -63,6 +67,18 @@ def jaccard(one: str | None, other: str | None) -> float:
     return shared / (len(shingles_of(one)) + len(shingles_of(other)) - shared)
 
 
+def plan_of(rows) -> str:
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue()
+
+
+def explained(rows):
+    """Store a step after fixing its plan under the settings that it runs with."""
+    plan_of(rows)
+    return store_step(rows)
+
+
 def classes_by_brute_force() -> list[tuple]:
     near = [{j for j, (_, b) in enumerate(ROWS) if jaccard(a, b) >= 0.8} for _, a in ROWS]
     expected = []
@@ -100,6 +116,14 @@ def test_pages_with_a_common_passage_are_hardly_copied_and_lose_no_link(spark):
     assert verify.call_args.args[0].count() < 100
 
 
+def test_texts_are_thinned_out_where_they_are_read(spark, output):
+    table(spark, ROWS[60:74]).write.parquet(output)
+    with patch("starassay.llm.dedup.candidates.store_step", wraps=explained) as stored:
+        similar_pairs(spark.read.parquet(output))
+    (plan,) = [plan_of(c.args[0]) for c in stored.call_args_list if "text" in c.args[0].columns]
+    assert re.search(r"partial_first.*\n(.*(Sort|Project).*\n)*.*Filter.*might_contain", plan)
+
+
 def test_the_filter_for_crowds_keeps_pairs_that_are_exactly_at_the_threshold(spark):
     # With 40 shingles in common: 40 and 50 in all, or 45 and 45, are linked; 46 and 46 are not.
     extras = {"a": (0, 10), "b": (5, 5), "c": (6, 6), "d": (0, 11)}
