@@ -77,16 +77,19 @@ def signal_report(
 
     ``signals`` lists those that hold, sorted. ``missed_by_detectors`` marks a stargazer that only
     the other signs point to. ``reviewed_fake`` is the verdict of a check by hand, if there was one.
+    A signal from outside the cohort's date range makes no row of its own.
     """
     tagged = [rows.withColumn("signal", F.lit(name)) for name, rows in signals.items()]
     everybody = [
-        labels.selectExpr("target_repo", "actor AS login", "string(NULL) AS signal"),
+        labels.selectExpr("target_repo", "actor AS login"),
         stargazers.where("login IS NOT NULL").select(*_STARGAZER),
     ]
+    known = union_all(everybody).selectExpr("*", "true AS is_known", "string(NULL) AS signal")
     per_target = (
-        union_all(everybody + [rows for rows in tagged if "target_repo" in rows.columns])
+        union_all([known, *(rows for rows in tagged if "target_repo" in rows.columns)])
         .groupBy(*_STARGAZER)
-        .agg(*named(here="collect_set(signal)"))
+        .agg(*named(here="collect_set(signal)", is_known="max(is_known)"))
+        .where("is_known")
     )
     reviewed = reviews.selectExpr("login", "is_fake", "string(NULL) AS signal")
     per_account = (

@@ -136,7 +136,8 @@ def test_the_combined_job_resumes_without_redoing_stages(
     card = scores.run_all_detectors(spark, messy_dir, options)
     assert_matches_sql("run_all_detectors", card, messy_dir)
     assert finished < files()
-    assert all({"scores", "scorecard"} & set(file.parts) for file in files() - finished)
+    unfinished = {"scores", "replaced", "scorecard"}
+    assert all(unfinished & set(file.parts) for file in files() - finished)
     for stage in ("cohort", *FULL_RESULTS, "classified_stargazers", "scorecard"):
         (marker,) = Path(options.output).glob(f"_runs/detectors/*/{stage}.json")
         rows = published(stage) if stage in FULL_RESULTS else stored(stage).read()

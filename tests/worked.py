@@ -488,6 +488,7 @@ _GROWING = archive(
 )
 # A ring with numbered logins stars three repositories at once. Three of it share a bio, and with
 # "empty" five accounts signed up on one day. "sleeper" had been silent for exactly 180 days.
+# "late" woke up only in the next year, and is on no star list.
 _NUMBERED = ["ring1", "Ring2", "ring3", "ring44"]
 _ALL_SIGNALS = listed(
     *[profile(login, bio=bio) for login, bio in zip(_NUMBERED, ["a b", "A  b ", "a\tB", "c"])],
@@ -497,6 +498,8 @@ _ALL_SIGNALS = listed(
         *stars_of(["empty", "sleeper", "tool[bot]"], ["t/t"]),
         event("sleeper", "old/app", PUSH, at(-180)),
         event("sleeper", "old/app", PUSH, at(1)),
+        event("late", "old/app", PUSH),
+        event("late", "t/t", STAR, at(320)),
     ],
     targets=targets_of("t/t", "t/other", "t/none"),
     reviewed_accounts=reviews(at(400), ring1=True, empty=False, stranger=True),
