@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named, union_all
 from starassay.functions.times import seconds_between, time_bucket, within_seconds
-from starassay.graph.components import connected_components
 from starassay.toolkit.scratch import materialize
 from starassay.toolkit.set_joins import as_second, costliest_items
 from starassay.toolkit.skew import lookup_join, salted_join
@@ -14,34 +13,33 @@ from starassay.toolkit.skew import lookup_join, salted_join
 _BOTH_WAYS = "stack(2, actor, actor2, actor2, actor) AS (actor, actor2)"
 
 
-def lockstep_pairs(stars: DataFrame, seconds: int = 600, min_repos: int = 3) -> DataFrame:
+def lockstep_pairs(
+    stars: DataFrame, seconds: int = 600, min_repos: int = 3, involving: str | None = None
+) -> DataFrame:
     """All pairs of accounts whose stars are within ``seconds`` on at least ``min_repos`` repos.
 
     Such a pair is also in step somewhere outside both accounts' ``min_repos - 1`` most crowded
     repositories. Pairs are therefore formed only there, inside time slots, and the crowded stars
     are looked up afterwards: a repository that everybody stars at once pairs up nobody.
+
+    Args:
+        involving: A boolean column that marks all stars of some accounts, to get only their pairs.
     """
-    stars = stars.select("*", *named(slot=time_bucket("star_time", seconds)))
     # The cost of a repository is the number of stars that one of its stars shares a slot with.
     crowding = (
-        stars.groupBy("repo", "slot")
+        stars.groupBy("repo", *named(slot=time_bucket("star_time", seconds)))
         .count()
         .groupBy("repo")
         .agg(*named(cost="sum(count * CAST(count AS DECIMAL(18))) DIV sum(count)"))
     )
     crowded = materialize(costliest_items(stars, crowding, "actor", "repo", min_repos - 1))
     quiet = materialize(stars.join(crowded, ["actor", "repo"], "left_anti"))
-    earlier = quiet.selectExpr("* EXCEPT (slot)", "explode(array(slot, slot + 1)) AS slot")
-    meetings = materialize(
-        salted_join(earlier, as_second(quiet, "repo", "slot"), ["repo", "slot"])
-        .where("star_time < star_time2 OR (star_time = star_time2 AND actor < actor2)")
-        .transform(_in_step, seconds)
-        .transform(_per_pair)
-    )
+    meetings = materialize(_per_pair(_measured(stars_in_step(quiet, seconds, involving))))
     on_crowded = (
         lookup_join(meetings.selectExpr(_BOTH_WAYS), crowded, ["actor"])
         .transform(lookup_join, as_second(stars, "repo"), ["actor2", "repo"])
-        .transform(_in_step, seconds)
+        .where(within_seconds("star_time", "star_time2", seconds))
+        .transform(_measured)
         .distinct()
     )
     pairs = _per_pair(union_all([meetings, on_crowded])).where(f"repos_in_step >= {min_repos}")
@@ -49,16 +47,22 @@ def lockstep_pairs(stars: DataFrame, seconds: int = 600, min_repos: int = 3) ->
     return pairs.selectExpr("actor", "actor2", "repos_in_step", mean_gap, "first_at")
 
 
-def lockstep_rings(pairs: DataFrame) -> DataFrame:
-    """Join ``lockstep_pairs`` into rings: ``(actor, ring_id, ring_size, n_links)``."""
-    links = materialize(pairs.select("actor", "actor2"))
-    n_links = links.selectExpr(_BOTH_WAYS).groupBy("actor").agg(*named(n_links="count(*)"))
-    rings = connected_components(links, "actor").toDF("actor", "ring_id", "ring_size")
-    return rings.join(n_links, "actor")
+def stars_in_step(stars: DataFrame, seconds: int, involving: str | None = None) -> DataFrame:
+    """Every two stars of one repository within ``seconds``, once; the second's columns end in 2."""
+    stars = stars.select("*", *named(slot=time_bucket("star_time", seconds)))
+    if involving:
+        first, slots = stars.where(involving), "slot - 1, slot, slot + 1"
+        once = f"actor < actor2 OR NOT {involving}2"
+    else:
+        first, slots = stars, "slot, slot + 1"
+        once = "star_time < star_time2 OR (star_time = star_time2 AND actor < actor2)"
+    first = first.selectExpr("* EXCEPT (slot)", f"explode(array({slots})) AS slot")
+    pairs = salted_join(first, as_second(stars, "repo", "slot"), ["repo", "slot"])
+    return pairs.where(once).where(within_seconds("star_time", "star_time2", seconds))
 
 
-def _in_step(star_pairs: DataFrame, seconds: int) -> DataFrame:
-    return star_pairs.where(within_seconds("star_time", "star_time2", seconds)).selectExpr(
+def _measured(star_pairs: DataFrame) -> DataFrame:
+    return star_pairs.selectExpr(
         "least(actor, actor2) AS actor",
         "greatest(actor, actor2) AS actor2",
         "repo",

@@ -15,7 +15,7 @@ from starassay.analysis import stargazers as patterns
 from starassay.analysis.timing import dormant_account_stars
 from starassay.functions.columns import named, union_all
 from starassay.graph.footprints import identical_footprints
-from starassay.graph.lockstep import lockstep_pairs
+from starassay.graph.rings import Lockstep
 from starassay.operators.profiles import IS_FLAGGED
 from starassay.rules import CLUSTER, LOW_ACTIVITY
 from starassay.session import concurrently
@@ -61,12 +61,12 @@ def star_graph_signals(events: DataFrame, stars: DataFrame, targets: DataFrame)
         events.sparkSession,
         lambda: dormant_account_stars(events, materialize(on_targets)),
         lambda: identical_footprints(stars),
-        lambda: lockstep_pairs(stars),
+        Lockstep(stars).accounts,
     )
     return {
         "dormant": dormant.selectExpr("target_repo", "actor AS login"),
         "same_footprint": alike.selectExpr("actor AS login"),
-        "lockstep": in_step.selectExpr("explode(array(actor, actor2)) AS login"),
+        "lockstep": in_step.selectExpr("actor AS login"),
     }
 
 

@@ -10,6 +10,7 @@ from starassay.analysis import timing
 from starassay.graph import camouflage, cascades, communities, components, footprints, lockstep
 from starassay.graph.density import densest_block
 from starassay.graph.propagation import suspicion_scores
+from starassay.graph.rings import Lockstep
 from starassay.operators.cohorts import first_stars, starring_actors
 from starassay.queries.options import DEFAULTS, Options, Run
 from starassay.toolkit.scratch import materialize
@@ -42,7 +43,7 @@ def lockstep_account_pairs(
 def lockstep_rings(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Accounts that star in lockstep, joined into whole rings."""
     run = Run(spark, data_dir, options)
-    return lockstep.lockstep_rings(lockstep.lockstep_pairs(run.star_graph()))
+    return Lockstep(run.star_graph()).rings()
 
 
 def camouflaged_lockstep_groups(
