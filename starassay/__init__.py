@@ -5,6 +5,7 @@ from starassay.plans.activity import detect_from_activity, label_from_activity
 from starassay.plans.profiles import detect_from_profiles
 from starassay.rules import ActivityRules, DayRange, ProfileRules
 from starassay.sources.inputs import Inputs
+from starassay.toolkit.keyed import KeyedTable
 from starassay.toolkit.scratch import scratch_scope
 from starassay.toolkit.tables import Table
 
@@ -12,6 +13,7 @@ __all__ = [
     "ActivityRules",
     "DayRange",
     "Inputs",
+    "KeyedTable",
     "ProfileRules",
     "Table",
     "detect_from_activity",

@@ -17,8 +17,10 @@ from starassay.sources.profile_lookups import (
 )
 from starassay.sources.schemas import USER_PROFILE
 from starassay.sources.star_pages import page_stars, parse_pages, unreadable_page_content
+from starassay.toolkit.keyed import KeyedTable
 from starassay.toolkit.scratch import materialize, scratch_scope
-from starassay.toolkit.tables import Table, store
+from starassay.toolkit.skew import lookup_join
+from starassay.toolkit.tables import store
 
 
 def store_page_stars(parsed_pages: DataFrame, output: str) -> DataFrame:
@@ -50,7 +52,7 @@ def ingest_profile_lookups(lookups: DataFrame, output: str) -> DataFrame:
 
 
 def refresh_star_lists(
-    star_lists: Table,
+    star_lists: KeyedTable,
     responses: DataFrame,
     targets: DataFrame,
     output: str,
@@ -79,8 +81,9 @@ def refresh_star_lists(
     return log
 
 
-def store_profile_snapshot(snapshot: DataFrame, profiles: Table) -> Table:
+def store_profile_snapshot(snapshot: DataFrame, profiles: KeyedTable) -> KeyedTable:
     """Start a profile table that lookups can be applied to. Any lookup is newer than a snapshot."""
+    require_unique(snapshot, "login")
     return profiles.replace(
         snapshot.selectExpr(
             *USER_PROFILE.names,
@@ -91,13 +94,14 @@ def store_profile_snapshot(snapshot: DataFrame, profiles: Table) -> Table:
     )
 
 
-def upsert_profiles(profiles: Table, lookups: DataFrame) -> DataFrame:
+def upsert_profiles(profiles: KeyedTable, lookups: DataFrame) -> DataFrame:
     """Insert, replace and delete whole profiles by each login's last lookup; return the table.
 
     A lookup that is no newer than the one a row came from is skipped, so a rerun changes nothing.
+    Only changed profiles are written, and none if a login would end up with two rows.
     """
-    stored = profiles.read()
-    require_unique(stored, "login")
+    asked_for = lookups.select("login").distinct()
+    stored = lookup_join(profiles.read(), asked_for, ["login"], "left_semi")
     recency = f"struct({', '.join(LOOKUP_ORDER)})"
     fields = [f"profile.{name}" for name in USER_PROFILE.names if name != "login"]
     news = (
@@ -108,5 +112,6 @@ def upsert_profiles(profiles: Table, lookups: DataFrame) -> DataFrame:
     )
     with scratch_scope(profiles.spark):
         news = materialize(news)
+        require_unique(news, "login")
         alive = news.where("NOT is_deleted").drop("is_deleted")
         return profiles.merge(alive, replacing=news.select("login")).read()

@@ -35,7 +35,7 @@ _VIEWS = {
 
 def published_results(spark: SparkSession, output: str) -> Publication:
     """The detector's tables in an output folder."""
-    return Publication(spark, f"{output}/activity", "target_repo")
+    return Publication(spark, f"{output}/activity", ["target_repo"])
 
 
 def published_labels(results: Publication, release: Release | None = None) -> DataFrame:

@@ -10,8 +10,8 @@ from starassay.operators.history import chronological
 from starassay.queries.options import DEFAULTS, Options, Run
 from starassay.sources.profile_lookups import parse_lookups
 from starassay.sources.star_pages import parse_pages
+from starassay.toolkit.keyed import KeyedTable
 from starassay.toolkit.skew import latest_per_key
-from starassay.toolkit.tables import Table
 
 
 def ingest_star_pages(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -31,10 +31,10 @@ def refresh_star_lists(
 ) -> DataFrame:
     """Merge a newer fetch into the stored star lists and return the change log."""
     run = Run(spark, data_dir, options)
-    lists = Table(spark, f"{run.output}/star_lists", bucket_by="target_repo")
+    lists = KeyedTable(spark, f"{run.output}/star_lists", ("target_repo", "login"))
     if not lists.exists():
         listed = run.stargazers().where("login IS NOT NULL").drop("date")
-        lists.replace(latest_per_key(listed, ["target_repo", "login"], ["starred_at"]))
+        lists.replace(latest_per_key(listed, lists.key, ["starred_at"]))
     pages = run.documents("star_pages")
     return jobs.refresh_star_lists(lists, pages, run.targets(), run.output, options.run_id)
 
@@ -52,7 +52,7 @@ def upsert_user_profiles(
 ) -> DataFrame:
     """Apply newer lookups to the stored profile snapshot: insert, replace and delete."""
     run = Run(spark, data_dir, options)
-    profiles = Table(spark, f"{run.output}/user_profiles", bucket_by="login")
+    profiles = KeyedTable(spark, f"{run.output}/user_profiles", ("login",))
     if not profiles.exists():
         jobs.store_profile_snapshot(run.table("user_profiles"), profiles)
     merged = jobs.upsert_profiles(profiles, run.documents("profile_lookups"))

@@ -12,7 +12,8 @@ from starassay.sources.archive import flatten_events, read_event_archive
 from starassay.sources.archive_lines import read_archive_files
 from starassay.sources.schemas import INPUT_TABLES
 from starassay.sources.stargazers import read_stargazers, read_user_profiles
-from starassay.toolkit.files import format_of, read_records
+from starassay.toolkit.files import format_of
+from starassay.toolkit.keyed import current_records
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class Inputs:
             return read_event_archive(self.spark, path)
         if name == "archive_lines" and format_of(path) == "json":
             return read_archive_files(self.spark, path)
-        return read_records(self.spark, path, INPUT_TABLES[name])
+        return current_records(self.spark, path, INPUT_TABLES[name])
 
     def documents(self, name: str) -> DataFrame:
         """A table of raw JSON, shared out for parsing if ``PARSE_TASKS`` asks for that."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starassay.functions.json_text import with_object
 from starassay.sources.schemas import STAR_RECORD, USER_PROFILE
 from starassay.toolkit.files import format_of, read_records
+from starassay.toolkit.keyed import current_records
 from starassay.toolkit.skew import lookup_join
 
 # An account's public page is this address followed by its login.
@@ -35,7 +36,7 @@ def listed_stars(records: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def read_user_profiles(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """A profile snapshot in the columns of ``flatten_profiles``.
+    """A profile snapshot, or the upserted table, in the columns of ``flatten_profiles``.
 
     JSON lines that are no object with a login describe nobody and are skipped.
     """
@@ -44,7 +45,7 @@ def read_user_profiles(spark: SparkSession, path: str, fmt: str | None = None) -
         records = with_object(lines, "body", USER_PROFILE, "profile")
     else:
         record = F.struct("*")
-        records = read_records(spark, path, USER_PROFILE, fmt).select(
+        records = current_records(spark, path, USER_PROFILE, fmt).select(
             record.alias("profile"), F.to_json(record, _AS_THE_HOST_WRITES).alias("body")
         )
     return flatten_profiles(records.selectExpr("*", "profile.login").where("login IS NOT NULL"))

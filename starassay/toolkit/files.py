@@ -29,6 +29,10 @@ class Folder:
         """Whether a file or folder of that name exists here."""
         return self._system.exists(self._child(name))
 
+    def is_folder(self) -> bool:
+        """Whether there is a folder at this path, and not a file or nothing."""
+        return self._system.isDirectory(self._own_path)
+
     def is_unused(self) -> bool:
         """Whether there is nothing at this path, or an empty folder."""
         return not (self._system.exists(self._own_path) and self._system.listStatus(self._own_path))

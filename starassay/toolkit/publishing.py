@@ -52,11 +52,11 @@ class Release:
 
 @dataclass(frozen=True)
 class Publication:
-    """The tables under ``path``, all of which have the text column ``key``."""
+    """The tables under ``path``, all of which have the text columns ``key``."""
 
     spark: SparkSession
     path: str
-    key: str
+    key: Sequence[str]
 
     def current(self) -> Release | None:
         """The latest release, if there is one."""
@@ -118,9 +118,10 @@ class Publication:
             WHERE side = {side} AND patch <= {patch})"""
             for name in (table, _REPLACED)
         )
+        same_key = " AND ".join(f"stored.{name} = replaced.{name}" for name in self.key)
         return f"""
             SELECT * EXCEPT (side, patch) FROM {rows} AS stored LEFT ANTI JOIN {keys} AS replaced
-            ON stored.{self.key} = replaced.{self.key} AND stored.patch < replaced.patch"""
+            ON {same_key} AND stored.patch < replaced.patch"""
 
     def _holds(self, table: str, release: Release) -> bool:
         receipt = self.folder(table, replace(release, patch=0)).read_note(_RECEIPT)
@@ -146,7 +147,7 @@ class Draft:
     def write(self, table: str, rows: DataFrame) -> None:
         """Write a table's rows; in an update, those of the replaced keys."""
         if self._carries_over:
-            current, keys = self.publication.read(table), [self.publication.key]
+            current, keys = self.publication.read(table), self.publication.key
             rows = lookup_join(current, self.replacing, keys, "left_anti").unionByName(rows)
         self._save(table, rows)
 
@@ -154,7 +155,7 @@ class Draft:
         """The rows that ``write`` was given, as read back."""
         rows = _stored(self.publication.spark, self._folder(table))
         if self._carries_over:
-            return lookup_join(rows, self.replacing, [self.publication.key], "left_semi")
+            return lookup_join(rows, self.replacing, self.publication.key, "left_semi")
         return rows
 
     def publish(self, tables: Sequence[str]) -> Release:
@@ -163,10 +164,11 @@ class Draft:
         if missing := [table for table in {*tables, *release.tables} if not self.has(table)]:
             raise RuntimeError(f"cannot publish without the tables {sorted(missing)}")
         if release.patch:
-            self._save(_REPLACED, self.replacing.select(key))
+            self._save(_REPLACED, self.replacing.select(*key))
         elif release.number == 1:
             # A view needs one file to learn the table's columns from.
-            self._save(_REPLACED, spark.sql(f"SELECT '' AS {key} WHERE false"))
+            columns = ", ".join(f"'' AS {name}" for name in key)
+            self._save(_REPLACED, spark.sql(f"SELECT {columns} WHERE false"))
         size = release.patch_bytes + sum(self._folder(table).size() for table in tables)
         grown = {"patch_bytes" if release.patch else "base_bytes": size}
         release = replace(release, tables=[*tables], published_at=str(datetime.now(UTC)), **grown)

@@ -13,7 +13,7 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
-from starassay import DayRange, Inputs, Table, published_results, register_views
+from starassay import DayRange, Inputs, KeyedTable, Table, published_results, register_views
 from starassay.functions.columns import named
 from starassay.jobs.activity import backfill_monthly_scores, rescore_target
 from starassay.jobs.progress import resumable
@@ -21,7 +21,7 @@ from starassay.jobs.results import FULL_RESULTS
 from starassay.operators.labels import IS_SUSPECTED
 from starassay.operators.repos import VISIT_TIMES
 from starassay.queries import activity, archive, crawls, profiles, scores, suspects
-from starassay.queries.options import Options
+from starassay.queries.options import Options, Run
 from tests.builders import (
     MARCH,
     as_json,
@@ -48,7 +48,7 @@ def options(output) -> Options:
 @pytest.fixture
 def stored(spark, output):
     """Opens a table in the output folder."""
-    return lambda name: Table(spark, f"{output}/{name}")
+    return lambda name: KeyedTable.at(spark, path := f"{output}/{name}") or Table(spark, path)
 
 
 @pytest.fixture
@@ -282,18 +282,18 @@ def test_scan_results_are_upserted_by_request(spark, tmp_path, options, stored):
 
 
 @pytest.mark.parametrize(
-    ("job", "table"),
+    ("job", "table", "pointer"),
     [
-        (archive.merge_delivered_events, "archive"),
-        (crawls.refresh_star_lists, "star_lists"),
-        (crawls.upsert_user_profiles, "user_profiles"),
+        (archive.merge_delivered_events, "archive", "_staged.json"),
+        (crawls.refresh_star_lists, "star_lists", "releases/00000002.json"),
+        (crawls.upsert_user_profiles, "user_profiles", "releases/00000002.json"),
     ],
 )
 @pytest.mark.parametrize("after", [False, True], ids=["before the pointer", "after it"])
 def test_an_upsert_survives_a_stop_and_a_rerun(
-    spark, messy_dir, options, stored, job, table, after
+    spark, messy_dir, options, stored, job, table, pointer, after
 ):
-    with stopping_at(f"{table}/_staged.json", after=after):
+    with stopping_at(f"{table}/{pointer}", after=after):
         job(spark, messy_dir, options)
     assert_matches_sql(job.__name__, job(spark, messy_dir, options), messy_dir)
     merged = rows_of(stored(table).read())
@@ -301,6 +301,29 @@ def test_an_upsert_survives_a_stop_and_a_rerun(
     assert_same_rows(stored(table).read(), merged)
 
 
+def test_upserted_profiles_can_be_the_input_of_the_next_job(spark, tmp_path, options):
+    answers = [("gone", 404, None), ("known", 200, as_json(profile("known", followers=9)))]
+    data = write_inputs(
+        tmp_path,
+        user_profiles=[profile(login) for login in ("gone", "known", "same")],
+        profile_lookups=[
+            {"lookup_id": n, "login": login, "fetched_at": MARCH, "status": code, "body": body}
+            for n, (login, code, body) in enumerate(answers)
+        ],
+    )
+    crawls.upsert_user_profiles(spark, data, options)
+    later = Run(spark, data, Options(tables={"user_profiles": f"{options.output}/user_profiles"}))
+    expected = [("known", 9), ("same", profile("same")["followers"])]
+    assert sorted(later.profiles().select("username", "followers").collect()) == expected
+    assert sorted(later.table("user_profiles").select("login", "followers").collect()) == expected
+
+
+def test_a_snapshot_with_a_login_twice_is_refused(spark, tmp_path, options):
+    data = write_inputs(tmp_path, user_profiles=[profile("ann"), profile("ann")])
+    with pytest.raises(ValueError, match="ann"):
+        crawls.upsert_user_profiles(spark, data, options)
+
+
 def test_merged_star_lists_hold_all_but_the_deleted_rows(spark, messy_dir, options, stored):
     log = crawls.refresh_star_lists(spark, messy_dir, options)
     changes = {row.change for row in log.collect()}

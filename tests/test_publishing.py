@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from starassay.toolkit.files import Folder
+from starassay.toolkit.keyed import KeyedTable
 from starassay.toolkit.publishing import Publication, Release
 from tests.builders import frame
 
@@ -19,7 +20,7 @@ TABLES = ("first", "second")
 
 @pytest.fixture
 def publication(spark, output) -> Publication:
-    return Publication(spark.newSession(), output, "key")
+    return Publication(spark.newSession(), output, ["key"])
 
 
 def publish_rows(publication: Publication, rows: DataFrame, keys: str | None = None) -> Release:
@@ -116,7 +117,7 @@ def test_patches_are_folded_when_they_grow_too_many_or_too_large(publication):
 
 def test_an_update_writes_as_little_into_a_table_of_ten_times_the_size(spark, tmp_path):
     def written_by_update(rows: int) -> int:
-        publication = Publication(spark, str(tmp_path / str(rows)), "key")
+        publication = Publication(spark, str(tmp_path / str(rows)), ["key"])
         table = spark.range(rows).selectExpr("string(id DIV 10) AS key", "hash(id) AS value")
         publish_rows(publication, table)
         before = file_sizes(publication.path)
@@ -147,3 +148,30 @@ def test_an_unfinished_or_overtaken_draft_is_not_published(publication):
     with pytest.raises(FileExistsError):
         publication.point_to(release)
     assert content(publication) == {"b": 2}
+
+
+def test_scattered_keys_cost_as_little_in_a_keyed_table_of_ten_times_the_size(spark, tmp_path):
+    def written_by_upsert(size: int) -> int:
+        table = KeyedTable(spark, str(tmp_path / str(size)), ("repo", "login"))
+        columns = "string(id % 3) AS repo", "string(id DIV 3) AS login"
+        table.replace(spark.range(size).selectExpr(*columns, "id AS value"))
+        before = file_sizes(table.path)
+        changed = spark.range(0, 20_000, 1_000, 1).selectExpr("-1L AS value", *columns)
+        table.merge(changed.where("login <> '0'"), changed).merge(*[changed.limit(0)] * 2)
+        after = file_sizes(table.path)
+        assert before.items() <= after.items()
+        assert table.read().columns == ["repo", "login", "value"]
+        assert table.read().selectExpr("count(*)", "count_if(value < 0)").first() == (size - 1, 19)
+        return sum(after.values()) - sum(before.values())
+
+    small, large = written_by_upsert(40_000), written_by_upsert(400_000)
+    assert large <= 1.01 * small < 5_000
+
+
+def test_a_keyed_table_refuses_a_path_that_holds_something_else(spark, tmp_path):
+    (precious := tmp_path / "thesis.txt").write_text("made up")
+    rows = frame(spark, [("a", "b")], "one string, two string")
+    other_key = KeyedTable(spark, str(tmp_path / "table"), ("two",)).replace(rows).path
+    for path in (tmp_path, precious, other_key):
+        with pytest.raises(FileExistsError):
+            KeyedTable(spark, str(path), ("one",)).replace(rows)
