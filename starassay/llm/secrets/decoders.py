@@ -1,7 +1,7 @@
 """The encodings that hide secrets, each with a way back from decoded bytes to their source.
 
-A decoder never judges whether its result looks like text: bytes that were not really encoded
-decode to noise, in which no rule and no further decoder finds anything.
+A decoder that has a sign never judges whether its result looks like text: bytes that were not
+really encoded decode to noise, in which no rule and no further decoder finds anything.
 """
 
 from __future__ import annotations
@@ -26,14 +26,20 @@ Span = tuple[int, int]
 Room = Callable[[], int]
 
 _BASE64_LETTER = "[A-Za-z0-9+/_-]"
-# Long lines of base64 run on into the next, as in mail and PEM files.
+# Long lines of base64 run on into the next, as in mail and PEM files, or indented in YAML and XML.
+_BASE64_LINE = rf"{_BASE64_LETTER}{{60,}}+\r?\n[ \t]*+"
 _BASE64_RUN = re.compile(
-    rf"(?:{_BASE64_LETTER}{{60,}}+\r?\n)++{_BASE64_LETTER}*+|{_BASE64_LETTER}{{16,}}+".encode()
+    f"(?:{_BASE64_LINE})++{_BASE64_LETTER}*+|{_BASE64_LETTER}{{16,}}+".encode()
 )
+_LINE_BREAK = re.compile(rb"\s+")
 _STANDARD_ALPHABET = bytes.maketrans(b"-_", b"+/")
 _BACKSLASHED = {b"n": b"\n", b"r": b"\r", b"t": b"\t"}
 # Compressed input is read in steps this small so that damage costs little of what came before it.
 _STEP_BYTES = 64
+# So many bytes of noise all but never inflate without a fault; and so many, never to text.
+_SURELY_DEFLATED, _SURELY_DEFLATED_TEXT = 256, 16
+# The fixed part of a ZIP member's header, which ends in the lengths of two more parts.
+_ZIP_HEADER_BYTES = 30
 
 
 class Decoded(NamedTuple):
@@ -49,10 +55,13 @@ class Decoded(NamedTuple):
 
 @dataclass(frozen=True)
 class Decoder:
-    """An encoding and its ``sign``, a pattern that is found in all bytes that use it."""
+    """An encoding and its ``sign``, a pattern that is found in all bytes that use it.
+
+    An encoding without a sign is tried on every decoded layer.
+    """
 
     name: str
-    sign: str
+    sign: str | None
 
     def decode(self, content: bytes, room: Room) -> Iterator[Decoded]:
         """All encoded parts of ``content``. One that outgrows ``room`` may be given unfinished."""
@@ -105,10 +114,10 @@ class Base64(Decoder):
     def decode(self, content: bytes, room: Room) -> Iterator[Decoded]:
         for run in _BASE64_RUN.finditer(content):
             inner, outer = [0], [run.start()]
-            for line in run[0].splitlines(keepends=True)[:-1]:
-                inner.append(inner[-1] + len(line.rstrip()))
-                outer.append(outer[-1] + len(line))
-            letters = run[0].translate(_STANDARD_ALPHABET, b"\r\n")
+            for gap in _LINE_BREAK.finditer(content, *run.span()):
+                inner.append(inner[-1] + gap.start() - outer[-1])
+                outer.append(gap.end())
+            letters = run[0].translate(_STANDARD_ALPHABET, b"\r\n \t")
             for skipped in range(4):
                 # A single letter left over holds no whole byte.
                 usable = letters[skipped : len(letters) - ((len(letters) - skipped) % 4 == 1)]
@@ -149,7 +158,7 @@ class Compression(Decoder):
     def decode(self, content: bytes, room: Room) -> Iterator[Decoded]:
         onward = 0
         while magic := self._sign.search(content, onward):
-            read = partial(self._inflate, content, magic.start(), room() + 1)
+            read = partial(self._inflate, content, self._stream_start(magic), room() + 1)
             inflated, end, state = read(careful_from=len(content))
             if state == "damaged":
                 # A failing step gives nothing, so the last one is repeated byte by byte.
@@ -158,6 +167,9 @@ class Compression(Decoder):
             if inflated:
                 yield Decoded(inflated, lambda *_, stream=(magic.start(), end): stream)
 
+    def _stream_start(self, magic: re.Match[bytes]) -> int:
+        return magic.start()
+
     def _inflate(
         self, content: bytes, start: int, limit: int, careful_from: int
     ) -> tuple[bytes, int, Literal["whole", "unfinished", "damaged"]]:
@@ -174,6 +186,38 @@ class Compression(Decoder):
         return bytes(inflated), end - len(stream.unused_data), state
 
 
+class ZipMembers(Compression):
+    """The deflated files of a ZIP archive, such as a JAR or an office document.
+
+    Each is found by its own header, so the archive's directory may be missing. Stored files need no
+    decoding, and those in bzip2 or Zstandard have a magic number of their own.
+    """
+
+    def _stream_start(self, magic: re.Match[bytes]) -> int:
+        end = magic.start() + _ZIP_HEADER_BYTES
+        lengths = magic.string[end - 4 : end - 2], magic.string[end - 2 : end]
+        return end + sum(int.from_bytes(length, "little") for length in lengths)
+
+
+class BareDeflate(Decoder):
+    """Deflate without a header at the start of a layer, as in SAML redirects and packed scripts.
+
+    Short or repetitive noise may inflate too, even to a run of one hexadecimal digit. So a stream
+    counts only if it comes to its end, and a short one only if it gives text.
+    """
+
+    def decode(self, content: bytes, room: Room) -> Iterator[Decoded]:
+        stream, limit = _bare_deflate(), room() + 1
+        try:
+            inflated = stream.decompress(content, limit)
+        except zlib.error:
+            return
+        end = len(content) - len(stream.unused_data or stream.unconsumed_tail)
+        is_sure = end >= _SURELY_DEFLATED or (end >= _SURELY_DEFLATED_TEXT and _is_text(inflated))
+        if is_sure and (stream.eof or len(inflated) == limit):
+            yield Decoded(inflated, lambda *_: (0, end))
+
+
 class _ZstandardStream:
     """Like the standard library's decompressors. A step gives a few megabytes at most."""
 
@@ -188,6 +232,10 @@ class _ZstandardStream:
         return inflated[:limit]
 
 
+def _is_text(content: bytes) -> bool:
+    return "".join(content.decode(errors="surrogateescape").split()).isprintable()
+
+
 def _url_escape(escape: bytes) -> bytes:
     return bytes([int(escape[-2:], 16)])
 
@@ -210,6 +258,8 @@ def _unicode_escape(escape: bytes) -> bytes:
     return chr(min(int(digits, 16), 0x10FFFF)).encode(errors="replace")
 
 
+_bare_deflate = partial(zlib.decompressobj, -zlib.MAX_WBITS)
+
 _HEX = "[0-9A-Fa-f]"
 # Escapes of programming languages and of HTML; then, in UTF-8, the full-width forms of ASCII and
 # the characters without width.
@@ -233,4 +283,6 @@ DECODERS = (
     Compression("bzip2", "BZh[1-9]1AY&SY", bz2.BZ2Decompressor),
     Compression("xz", r"\xFD7zXZ\x00", lzma.LZMADecompressor),
     Compression("zstd", r"\x28\xB5\x2F\xFD", _ZstandardStream),
+    ZipMembers("zip", r"PK\x03\x04[\x00-\xFF]{4}\x08\x00", _bare_deflate),
+    BareDeflate("deflate", None),
 )

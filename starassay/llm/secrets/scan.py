@@ -21,6 +21,8 @@ from starassay.llm.tasks import Columns, annotate
 # The kind of a finding that stands for encoded data too large to look into.
 OVERSIZED = "oversized"
 
+# How much a decoder without a sign may decode to show that a layer is in its encoding.
+_TRIAL_BYTES = 2**19
 _FINDINGS = "secrets array<struct<kind: string, start: long, end: long, encodings: array<string>>>"
 
 
@@ -54,7 +56,7 @@ class Scanner:
     def secrets_in(self, text: bytes) -> list[tuple[str, int, int, list[str]]]:
         """The entries of one UTF-8 text's ``secrets``."""
         found, room = {}, self.spare_bytes + self.growth * len(text)
-        for layer in unwrap(text, self.decoders, room, self._any_sign.search):
+        for layer in unwrap(text, self.decoders, room, self._is_promising):
             if layer.is_oversized:
                 spans = [(len(self.rules), (0, len(layer.content)))]
             else:
@@ -75,10 +77,15 @@ class Scanner:
             for (start, kind, end), encodings in sorted(found.items())
         ]
 
+    def _is_promising(self, content: bytes) -> bool:
+        unsigned = (decoder for decoder in self.decoders if not decoder.sign)
+        trials = (any(decoder.decode(content, lambda: _TRIAL_BYTES)) for decoder in unsigned)
+        return bool(self._any_sign.search(content)) or any(trials)
+
     @cached_property
     def _any_sign(self) -> re.Pattern[bytes]:
         signs = [rule.pattern for rule in self.rules] + [decoder.sign for decoder in self.decoders]
-        return re.compile("|".join(f"(?:{sign})" for sign in signs).encode())
+        return re.compile("|".join(f"(?:{sign})" for sign in signs if sign).encode())
 
 
 _DEFAULT_SCANNER = Scanner()
