@@ -34,6 +34,11 @@ def seconds_between(earlier: str, later: str) -> str:
     return f"CAST({later} - {earlier} AS DECIMAL(18, 6))"
 
 
+def microseconds(time: str) -> str:
+    """A time as a whole number, which is far cheaper to subtract where that is done very often."""
+    return f"bigint({seconds_between(_EPOCH, time)} * 1000000)"
+
+
 def within_seconds(one: str, other: str, seconds: int) -> str:
     """Condition: two times are at most ``seconds`` apart, in either order."""
     return f"abs({one} - {other}) <= INTERVAL '{seconds}' SECOND"

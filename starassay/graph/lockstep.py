@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named, union_all
-from starassay.functions.times import seconds_between, time_bucket, within_seconds
+from starassay.functions.times import microseconds, seconds_between, time_bucket, within_seconds
 from starassay.toolkit.scratch import materialize
 from starassay.toolkit.set_joins import as_second, costliest_items
 from starassay.toolkit.skew import lookup_join, salted_join
@@ -49,16 +49,16 @@ def lockstep_pairs(
 
 def stars_in_step(stars: DataFrame, seconds: int, involving: str | None = None) -> DataFrame:
     """Every two stars of one repository within ``seconds``, once; the second's columns end in 2."""
-    stars = stars.select("*", *named(slot=time_bucket("star_time", seconds)))
+    timing = named(slot=time_bucket("star_time", seconds), micros=microseconds("star_time"))
+    stars, limit = stars.select("*", *timing), seconds * 10**6
     if involving:
         first, slots = stars.where(involving), "slot - 1, slot, slot + 1"
-        once = f"actor < actor2 OR NOT {involving}2"
+        once = f"abs(micros2 - micros) <= {limit} AND (actor < actor2 OR NOT {involving}2)"
     else:
         first, slots = stars, "slot, slot + 1"
-        once = "star_time < star_time2 OR (star_time = star_time2 AND actor < actor2)"
+        once = f"micros2 - micros >= int(actor >= actor2) AND micros2 - micros <= {limit}"
     first = first.selectExpr("* EXCEPT (slot)", f"explode(array({slots})) AS slot")
-    pairs = salted_join(first, as_second(stars, "repo", "slot"), ["repo", "slot"])
-    return pairs.where(once).where(within_seconds("star_time", "star_time2", seconds))
+    return salted_join(first, as_second(stars, "repo", "slot"), ["repo", "slot"]).where(once)
 
 
 def _measured(star_pairs: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named, union_all
-from starassay.functions.times import time_bucket, within_seconds
+from starassay.functions.times import microseconds, time_bucket, within_seconds
 from starassay.graph.components import connected_components
 from starassay.graph.lockstep import lockstep_pairs, stars_in_step
 from starassay.session import concurrently
@@ -119,16 +119,18 @@ class Lockstep:
         """
         others = self.min_repos - 1
         quiet = f"slice(history, 1, size(history) - {others})"
+        in_numbers = f"s -> struct(s.repo AS repo, {microseconds('s.star_time')} AS micros)"
+        nodes = nodes.selectExpr("*", f"transform(history, {in_numbers}) AS timed")
         stars = nodes.selectExpr("*", f"posexplode({quiet}) AS (place, star)").selectExpr(
-            "* EXCEPT (history, place, star)",
+            "* EXCEPT (history, timed, place, star)",
             "star.*",
-            "slice(history, 1, place) AS quieter",
-            "slice(history, place + 2, size(history)) AS busier",
-            "history.repo AS repos",
-            "history.star_time AS times",
+            "slice(timed, 1, place) AS quieter",
+            "slice(timed, place + 2, size(timed)) AS busier",
+            "timed.repo AS repos",
+            "timed.micros AS times",
         )
         their_time = "get(times2, int(array_position(repos2, s.repo)) - 1)"
-        in_step = f"s -> {within_seconds('s.star_time', their_time, self.seconds)}"
+        in_step = f"s -> abs(s.micros - {their_time}) <= {self.seconds * 10**6}"
         return stars_in_step(stars.hint("merge"), self.seconds).where(
             f"""{condition} AND exists(quieter, {in_step}) IS NOT TRUE
             AND size(filter(busier, {in_step})) >= {others}"""
