@@ -41,7 +41,8 @@ from starassay.rules import (
 )
 from starassay.session import concurrently
 from starassay.sources.archive import flatten_events, read_event_archive
-from starassay.toolkit.publishing import Release
+from starassay.toolkit.keyed import KeyedTable
+from starassay.toolkit.publishing import Publication, Release
 from starassay.toolkit.scratch import materialize, scratch_scope
 from starassay.toolkit.skew import lookup_join
 from starassay.toolkit.tables import Table
@@ -151,7 +152,7 @@ def refresh_after_delivery(
     """
     spark = archive.spark
     results = published_results(spark, output)
-    affected = Table(spark, f"{output}/affected_targets", bucket_by="target_repo")
+    affected = KeyedTable(spark, f"{output}/affected_targets", ("target_repo",))
     stored = flatten_events(archive.read().where(days.holds()))
 
     def first_scores() -> DataFrame:
@@ -234,6 +235,11 @@ def backfill_monthly_scores(
     return table.read() if table.exists() else monthly_scores(events, targets, rules)
 
 
+def published_scans(spark: SparkSession, output: str) -> Publication:
+    """The ``results`` of all scan requests in an output folder, and the ``refused`` requests."""
+    return Publication(spark, f"{output}/scans", ["request_id"])
+
+
 def run_scan_requests(
     spark: SparkSession,
     archive: str,
@@ -244,16 +250,12 @@ def run_scan_requests(
 ) -> DataFrame:
     """Answer a queue of scan requests in one pass and upsert the answers by ``request_id``.
 
-    An invalid request gets its reason as its status and never fails the others.
+    An invalid request gets its reason as its status and never fails the others. Answers and
+    refusals are published at once, and only those of this queue are written.
     """
-    ids = requests.select("request_id")
+    published = published_scans(spark, output)
     checked = check_scan_requests(requests, default_days)
     refused = checked.where("refusal IS NOT NULL").select(*requests.columns, "refusal")
-    refusals, results = (
-        Table(spark, f"{output}/{name}", bucket_by="request_id")
-        for name in ("refused_requests", "scan_results")
-    )
-    refusals.merge(refused, replacing=ids)
     status = "coalesce(refusal, IF(total_users_starring_repo = 0, 'no_stars', 'scored')) AS status"
     with scratch_scope(spark):
         scans = materialize(checked.where("refusal IS NULL").select(*SCAN_KEY).distinct())
@@ -263,7 +265,8 @@ def run_scan_requests(
         answers = lookup_join(checked, scores, SCAN_KEY, "left").selectExpr(
             "request_id", "target_repo", status, *SCORE_COLUMNS
         )
-        return results.merge(answers, replacing=ids).read()
+        release = published.upsert(requests.select("request_id"), results=answers, refused=refused)
+    return published.read("results", release)
 
 
 def _detect_for(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starassay.functions.columns import named, union_all
 from starassay.jobs.progress import resumable
@@ -19,23 +19,31 @@ from starassay.sources.archive import (
 )
 from starassay.sources.archive_lines import accepted_events, parse_lines, refused_lines
 from starassay.sources.schemas import ARCHIVE_EVENT
+from starassay.toolkit.publishing import Publication
 from starassay.toolkit.scratch import materialize, scratch_scope
 from starassay.toolkit.skew import lookup_join
 from starassay.toolkit.tables import Table, store
 
 
+def published_quarantine(spark: SparkSession, output: str) -> Publication:
+    """The refused ``lines`` in an output folder, and their ``counts`` per file and reason."""
+    return Publication(spark, f"{output}/quarantine", ["file_name"])
+
+
 def validate_lines(lines: DataFrame, output: str) -> DataFrame:
     """Parse a delivery once and return its events, one per id.
 
-    What was left out goes to ``quarantined_lines``, in place of what it held of the same files,
-    and is counted per file and reason in ``quarantine_counts``.
+    What was left out goes to the quarantine, in place of what that held of the same files. Lines
+    and counts change at once, and at a cost that follows the delivery.
     """
     parsed = materialize(parse_lines(lines))
     accepted = materialize(accepted_events(parsed))
-    quarantine = Table(lines.sparkSession, f"{output}/quarantined_lines", bucket_by="file_name")
-    quarantine.merge(refused_lines(parsed, accepted), parsed.select("file_name").distinct())
-    counts = quarantine.read().groupBy("file_name", "reason").agg(*named(n_lines="count(*)"))
-    store(counts, f"{output}/quarantine_counts")
+    quarantine = published_quarantine(lines.sparkSession, output)
+    draft = quarantine.draft(replacing=parsed.select("file_name").distinct())
+    draft.write("lines", refused_lines(parsed, accepted))
+    by_reason = draft.read("lines").groupBy("file_name", "reason")
+    draft.write("counts", by_reason.agg(*named(n_lines="count(*)")))
+    draft.publish(["lines", "counts"])
     return accepted
 
 
@@ -43,7 +51,7 @@ def quarantine_lines(lines: DataFrame, output: str) -> DataFrame:
     """Check a delivery without loading it, and return the quarantine table."""
     with scratch_scope(lines.sparkSession):
         validate_lines(lines, output)
-    return Table(lines.sparkSession, f"{output}/quarantined_lines").read()
+    return published_quarantine(lines.sparkSession, output).read("lines")
 
 
 def merge_events(archive: Table, events: DataFrame) -> Table:

@@ -19,8 +19,6 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The partitions of a new table that is keyed by name. An upsert rewrites those it touches.
-TABLE_BUCKETS = Setting("spark.starassay.tableBuckets", 4)
 # After how many updates by key published results, or a keyed table, are written whole again.
 MAX_PATCHES = Setting("spark.starassay.maxPatches", 200)
 # The tasks over which raw JSON is shuffled before it is parsed; 0 parses it where it is read.

@@ -1,6 +1,6 @@
 """A single table that is upserted by key, at a cost that follows the change and not the table.
 
-Changed keys are scattered, so even a few of them would touch every bucket of a ``Table``. Here an
+Changed keys are scattered, so even a few of them would touch every partition of a table. Here an
 upsert is a patch of a ``Publication``: the new rows, the keys that they replace, and a pointer.
 """
 
@@ -14,13 +14,12 @@ from pyspark.sql.types import StructType
 from starassay.toolkit.files import Folder, read_records
 from starassay.toolkit.publishing import Publication
 
-_ROWS = "rows"
 _KEY_NOTE = "_key.json"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Rows that are known by the text columns ``key``, which are never null.
+    """Rows that are known by the columns ``key``, which are never null.
 
     A stop at any write leaves the old table or the new one. A table takes one writer at a time.
     """
@@ -42,7 +41,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. The next write does not disturb the frame."""
-        return self._publication.read(_ROWS)
+        return self._publication.read("rows")
 
     def replace(self, rows: DataFrame) -> KeyedTable:
         """Make ``rows`` the whole table. A folder that holds anything else is refused."""
@@ -52,7 +51,8 @@ class KeyedTable:
             if folder.last_name("[!.]*") or not (folder.is_folder() or folder.is_unused()):
                 raise FileExistsError(f"{self.path} holds something other than rows by {self.key}")
             folder.add_note(_KEY_NOTE, key=self.key)
-        return self._publish(rows)
+        self._publication.upsert(None, rows=rows)
+        return self
 
     def merge(self, rows: DataFrame, replacing: DataFrame) -> KeyedTable:
         """Drop the stored rows whose key occurs in ``replacing`` and add ``rows``.
@@ -61,14 +61,9 @@ class KeyedTable:
         """
         if not self.exists():
             return self.replace(rows)
-        if replacing.isEmpty() and rows.isEmpty():
-            return self
-        return self._publish(rows.select(self.read().columns), replacing.select(*self.key))
-
-    def _publish(self, rows: DataFrame, replacing: DataFrame | None = None) -> KeyedTable:
-        draft = self._publication.draft(replacing=replacing)
-        draft.write(_ROWS, rows)
-        draft.publish([_ROWS])
+        if not (replacing.isEmpty() and rows.isEmpty()):
+            in_order = rows.select(self.read().columns)
+            self._publication.upsert(replacing.select(*self.key), rows=in_order)
         return self
 
     @property

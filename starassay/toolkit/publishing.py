@@ -16,11 +16,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starassay.session import concurrently
 from starassay.settings import MAX_PATCHES
 from starassay.toolkit.files import Folder
 from starassay.toolkit.skew import lookup_join
@@ -52,7 +54,7 @@ class Release:
 
 @dataclass(frozen=True)
 class Publication:
-    """The tables under ``path``, all of which have the text columns ``key``."""
+    """The tables under ``path``, all of which have the columns ``key``, never null."""
 
     spark: SparkSession
     path: str
@@ -103,6 +105,12 @@ class Publication:
             release = Release(last.number + 1, other_side, 0, author)
         return Draft(self, release, replacing)
 
+    def upsert(self, replacing: DataFrame | None, /, **tables: DataFrame) -> Release:
+        """Publish ``tables`` in place of the rows of the keys ``replacing``, or of all rows."""
+        draft = self.draft(replacing=replacing)
+        concurrently(self.spark, *[partial(draft.write, *table) for table in tables.items()])
+        return draft.publish([*tables])
+
     def folder(self, table: str, release: Release) -> Folder:
         """Where the rows lie that ``release`` itself wrote."""
         return Folder(self.spark, f"{self.path}/{table}/side={release.side}/patch={release.patch}")
@@ -163,12 +171,12 @@ class Draft:
         spark, key, release = self.publication.spark, self.publication.key, self.release
         if missing := [table for table in {*tables, *release.tables} if not self.has(table)]:
             raise RuntimeError(f"cannot publish without the tables {sorted(missing)}")
+        stored_keys = _stored(spark, self._folder(tables[0])).select(*key)
         if release.patch:
-            self._save(_REPLACED, self.replacing.select(*key))
+            self._save(_REPLACED, self.replacing.to(stored_keys.schema))
         elif release.number == 1:
             # A view needs one file to learn the table's columns from.
-            columns = ", ".join(f"'' AS {name}" for name in key)
-            self._save(_REPLACED, spark.sql(f"SELECT {columns} WHERE false"))
+            self._save(_REPLACED, stored_keys.limit(0))
         size = release.patch_bytes + sum(self._folder(table).size() for table in tables)
         grown = {"patch_bytes" if release.patch else "base_bytes": size}
         release = replace(release, tables=[*tables], published_at=str(datetime.now(UTC)), **grown)

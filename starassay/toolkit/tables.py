@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starassay.settings import TABLE_BUCKETS
 from starassay.toolkit.files import Folder, OwnFolder, one_task_per_core
 from starassay.toolkit.scratch import materialize
 from starassay.toolkit.skew import lookup_join
@@ -37,7 +36,6 @@ _FORMAT_OPTIONS = {
 _READ_OPTIONS = _FORMAT_OPTIONS | {"csv": _FORMAT_OPTIONS["csv"] | {"nullValue": "\0"}}
 FORMATS = tuple(_FORMAT_OPTIONS)
 
-_BUCKET = "bucket"
 _POINTER = "_staged.json"
 
 _log = logging.getLogger(__name__)
@@ -49,14 +47,12 @@ class Table:
 
     Attributes:
         partition_by: A date column, never null, whose values each get a partition.
-        bucket_by: Or a key, whose hash picks the partition ``bucket``.
         fmt: ``parquet``, ``json`` or ``csv``.
     """
 
     spark: SparkSession
     path: str
     partition_by: str | None = None
-    bucket_by: str | None = None
     fmt: str = "parquet"
 
     def __post_init__(self) -> None:
@@ -79,12 +75,9 @@ class Table:
         """Make ``rows`` the whole table."""
         if not (self._parent.has(self._note) or self._folder.is_unused()):
             raise FileExistsError(f"{self.path} holds something other than a result table")
-        buckets = TABLE_BUCKETS.of(self.spark)
-        placed = self._placed(rows, buckets)
         self._parent.write_note(self._note)
-        self._save(placed, "static")
-        layout = {"schema": placed.schema.jsonValue(), "columns": rows.columns, "buckets": buckets}
-        self._parent.write_note(self._note, **layout)
+        self._save(rows, "static")
+        self._parent.write_note(self._note, schema=rows.schema.jsonValue(), columns=rows.columns)
         return self
 
     def merge(self, rows: DataFrame, replacing: DataFrame) -> Table:
@@ -94,44 +87,40 @@ class Table:
         staged, a pointer is set to it, and then it overwrites them. Until that is done ``read``
         follows the pointer, so a stop leaves the old table or the new one, never a mix.
         """
-        if self._column is None:
-            raise ValueError("only a table with partition_by or bucket_by can be merged into")
+        if (column := self.partition_by) is None:
+            raise ValueError("only a table with partition_by can be merged into")
         if not self.exists():
             return self.replace(rows)
         self._apply_staged()
-        stored, buckets, key = self._stored(), self._layout()["buckets"], replacing.columns
-        news = materialize(self._placed(rows, buckets))
-        if (self.bucket_by or self.partition_by) in key:
-            dropped = self._placed(replacing, buckets)
-        else:
-            dropped = lookup_join(stored, replacing, key, "left_semi")
-        touched = self._partitions(dropped.select(self._column).union(news.select(self._column)))
-        kept = lookup_join(stored.where(_among(self._column, touched)), replacing, key, "left_anti")
+        stored, news, key = self._stored(), materialize(rows), replacing.columns
+        dropped = replacing if column in key else lookup_join(stored, replacing, key, "left_semi")
+        touched = self._partitions(dropped.select(column).union(news.select(column)))
+        kept = lookup_join(stored.where(_among(column, touched)), replacing, key, "left_anti")
 
         staging = OwnFolder(self.spark, self.path, "_staged")
         kept.unionByName(news).write.parquet(f"{staging.path}/rows")
-        self._folder.write_note(_POINTER, folder=staging.name, column=self._column, touched=touched)
+        self._folder.write_note(_POINTER, folder=staging.name, column=column, touched=touched)
         self._apply_staged()
         staging.close()
         return self
 
     def _apply_staged(self) -> None:
         if staged := self._folder.read_note(_POINTER):
-            rows = self._staged_rows(staged)
+            rows, column = self._staged_rows(staged), staged["column"]
             self._save(rows, "dynamic")
             # A dynamic overwrite passes over the partitions for which it has no rows.
             for emptied in set(staged["touched"]) - set(self._partitions(rows)):
-                nothing = rows.drop(self._column).limit(0)
-                nothing.write.save(f"{self.path}/{self._column}={emptied}", self.fmt, "overwrite")
+                nothing = rows.drop(column).limit(0)
+                nothing.write.save(f"{self.path}/{column}={emptied}", self.fmt, "overwrite")
             self._folder.write_note(_POINTER)
 
     def _save(self, rows: DataFrame, overwriting: str) -> None:
-        if self._column:
+        if self.partition_by:
             # Few files per partition, and yet several tasks for a large one.
-            rows = rows.hint("rebalance", self._column)
+            rows = rows.hint("rebalance", self.partition_by)
         writer = rows.write.options(partitionOverwriteMode=overwriting, **_FORMAT_OPTIONS[self.fmt])
         with one_task_per_core(self.spark):
-            writer.save(self.path, self.fmt, "overwrite", self._column)
+            writer.save(self.path, self.fmt, "overwrite", self.partition_by)
         _log.info("wrote %s", self.path)
 
     def _stored(self) -> DataFrame:
@@ -144,13 +133,8 @@ class Table:
         return reader.parquet(f"{self.path}/{staged['folder']}/rows")
 
     def _partitions(self, rows: DataFrame) -> list[str]:
-        """The partitions that rows fall into, of which there is at most one per date or bucket."""
-        return sorted(str(value) for (value,) in rows.select(self._column).distinct().collect())
-
-    def _placed(self, rows: DataFrame, buckets: int) -> DataFrame:
-        if self.bucket_by is None:
-            return rows
-        return rows.withColumn(_BUCKET, F.expr(f"int(pmod(xxhash64({self.bucket_by}), {buckets}))"))
+        """The partitions that rows fall into, of which there is at most one per date."""
+        return sorted(str(day) for (day,) in rows.select(self.partition_by).distinct().collect())
 
     def _schema(self) -> StructType:
         return StructType.fromJson(self._layout()["schema"])
@@ -160,10 +144,6 @@ class Table:
             return layout
         raise FileNotFoundError(f"no table has been written to {self.path}")
 
-    @property
-    def _column(self) -> str | None:
-        return _BUCKET if self.bucket_by else self.partition_by
-
     @property
     def _note(self) -> str:
         return f"_{posixpath.basename(self._folder.path)}.json"

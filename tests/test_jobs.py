@@ -15,16 +15,24 @@ import pytest
 
 from starassay import DayRange, Inputs, KeyedTable, Table, published_results, register_views
 from starassay.functions.columns import named
-from starassay.jobs.activity import backfill_monthly_scores, rescore_target
+from starassay.jobs.activity import (
+    backfill_monthly_scores,
+    published_scans,
+    rescore_target,
+    run_scan_requests,
+)
+from starassay.jobs.archive import published_quarantine, quarantine_lines
 from starassay.jobs.progress import resumable
 from starassay.jobs.results import FULL_RESULTS
 from starassay.operators.labels import IS_SUSPECTED
 from starassay.operators.repos import VISIT_TIMES
 from starassay.queries import activity, archive, crawls, profiles, scores, suspects
 from starassay.queries.options import Options, Run
+from starassay.session import session_settings
 from tests.builders import (
     MARCH,
     as_json,
+    frame,
     lines_of,
     profile,
     star_record,
@@ -269,16 +277,69 @@ def test_a_new_target_and_a_correction_of_equal_size_reach_the_series(spark, tmp
     assert totals(RING_TWO, TARGETS) == {"t/two": 4}
 
 
-def test_scan_results_are_upserted_by_request(spark, tmp_path, options, stored):
+def test_scan_results_and_refusals_are_upserted_together_by_request(spark, tmp_path, options):
     def answer(name: str, requests: dict[int, str]) -> dict[int, str]:
         rows = [{"request_id": key, "target_repo": repo} for key, repo in requests.items()]
         data = write_inputs(tmp_path / name, archive_events=RING_ONE, scan_requests=rows)
         results = scores.run_scan_requests(spark, data, options)
         return {row.request_id: row.status for row in results.collect()}
 
+    def refused() -> list[int]:
+        scans = published_scans(spark, options.output)
+        ids = scans.read("refused").select("request_id")
+        assert_same_rows(ids, scans.read("results").where("status LIKE 'bad%'").select(ids.columns))
+        return sorted(request_id for (request_id,) in ids.collect())
+
     assert answer("first", {1: "t one", 2: "t/two", 3: ""})[1] == "bad_repo"
+    with stopping_at("results/side=blue/patch=1"):
+        answer("stopped", {1: "t/one", 4: "t four"})
+    assert refused() == [1, 3]
     assert answer("second", {1: "t/one"}) == {1: "scored", 2: "no_stars", 3: "bad_repo"}
-    assert [row.request_id for row in stored("refused_requests").read().collect()] == [3]
+    assert refused() == [3]
+
+
+def test_a_resent_file_replaces_its_quarantined_lines_and_counts_together(spark, output):
+    def deliver(*lines: tuple[str, str]) -> None:
+        rows = [(line_id, *line) for line_id, line in enumerate(lines)]
+        quarantine_lines(frame(spark, rows, "line_id long, file_name string, line string"), output)
+
+    def counts() -> list[tuple]:
+        quarantine = published_quarantine(spark, output)
+        recounted = quarantine.read("lines").groupBy("file_name", "reason").count().collect()
+        assert sorted(quarantine.read("counts").collect()) == sorted(recounted)
+        return sorted(recounted)
+
+    # The broken lines are made up for the test.
+    deliver(("a", "{"), ("a", "{"), ("b", ""), ("c", "{"))
+    resent = ("a", lines_of(RING_ONE)[0]["line"]), ("b", "[")
+    with stopping_at("counts/side=blue/patch=1"):
+        deliver(*resent)
+    assert counts() == [("a", "malformed", 2), ("b", "empty", 1), ("c", "malformed", 1)]
+    deliver(*resent)
+    assert counts() == [("b", "malformed", 1), ("c", "malformed", 1)]
+    with session_settings(spark, {"spark.starassay.maxPatches": 1}):
+        deliver(("c", ""))
+    assert published_quarantine(spark, output).current().patch == 0
+    assert counts() == [("b", "malformed", 1), ("c", "empty", 1)]
+
+
+def test_one_more_line_and_request_cost_as_little_after_ten_times_as_many(spark, tmp_path):
+    events = Inputs(spark, write_inputs(tmp_path / "data")).path("archive_events")
+
+    def written_after(earlier: int) -> int:
+        output, sizes = tmp_path / str(earlier), []
+        for ids in (spark.range(earlier), spark.range(-1, 0, 1, 1)):
+            lines = ids.select(*named(line_id="id", file_name="string(id % 99)", line="hex(id)"))
+            quarantine_lines(lines, str(output))
+            days = dict.fromkeys(("start_yymmdd", "end_yymmdd"), "string(NULL)")
+            requests = ids.select(*named(request_id="id", target_repo="hex(id)", **days))
+            answers = run_scan_requests(spark, events, requests, str(output))
+            sizes.append({file: file.stat().st_size for file in output.rglob("part-*")})
+        assert answers.count() == earlier + 1
+        assert sizes[0].items() <= sizes[1].items()
+        return sum(sizes[1].values()) - sum(sizes[0].values())
+
+    assert written_after(50_000) <= 1.01 * written_after(5_000) < 15_000
 
 
 @pytest.mark.parametrize(
@@ -393,11 +454,12 @@ def test_ingestion_accounts_for_every_line_and_adds_no_copies(spark, messy_dir,
     archive.ingest_archive_lines(spark, messy_dir, options)
     events = archive.ingest_archive_lines(spark, messy_dir, options)
     shards = spark.read.parquet(stored("delivered_events").path)
-    refused = stored("quarantined_lines").read()
+    quarantine = published_quarantine(spark, options.output)
+    refused = quarantine.read("lines")
     assert_same_rows(shards.select("id", "day"), events.select("id", "day"))
     line_ids = Inputs(spark, messy_dir).table("archive_lines").select("line_id")
     assert_same_rows(events.select("line_id").union(refused.select("line_id")), line_ids)
-    counts = stored("quarantine_counts").read().collect()
+    counts = quarantine.read("counts").collect()
     assert sum(row.n_lines for row in counts) == refused.count()
 
 

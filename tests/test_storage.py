@@ -9,7 +9,7 @@ from urllib.parse import unquote, urlparse
 
 import pytest
 
-from starassay import Table
+from starassay import KeyedTable, Table
 from starassay.toolkit.scratch import (
     keeps_only_its_result,
     materialize,
@@ -74,13 +74,15 @@ def test_merge_rewrites_only_the_days_it_must_and_leaves_one_copy(spark, output)
     assert not list(Path(output).glob("_staged-*"))
 
 
-def test_merge_by_key_keeps_the_other_buckets(spark, output):
-    rows = spark.range(400_000, numPartitions=1).selectExpr("id", "xxhash64(id) AS value")
-    table = Table(spark, output, bucket_by="id").replace(rows)
+def test_merge_by_a_numeric_key_rewrites_no_file_and_drops_no_neighbour(spark, output):
+    # As doubles, hundreds of these ids would be one and the same.
+    rows = spark.range(2**62, 2**62 + 400_000, 1, 1).selectExpr("id", "xxhash64(id) AS value")
+    table = KeyedTable(spark, output, ("id",)).replace(rows)
     before = set(table.read().inputFiles())
-    table.merge(rows.limit(0), replacing=spark.range(1))
+    table.merge(rows.limit(0), replacing=frame(spark, [(7,)], "id int"))
+    table.merge(rows.limit(0), replacing=frame(spark, [(2**62,)], "id long"))
     assert (table.read().columns, table.read().count()) == (rows.columns, 400_000 - 1)
-    assert len(before - set(table.read().inputFiles())) == 1 < len(before)
+    assert before <= set(table.read().inputFiles())
 
 
 def test_a_table_can_be_emptied_and_filled_again(spark, output):
