@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from starassay.llm.arrays import combine_hashes, positions_in, starts_run
-from starassay.llm.language_model.ngrams import Lexicon
+from starassay.llm.language_model.ngrams import NO_PHRASES, Lexicon, Phrases
 from starassay.llm.language_model.parcels import decompress
 from starassay.llm.language_model.spelling import Spelling
 from starassay.llm.shared_files import create_file, open_file, shared_path
@@ -35,6 +35,7 @@ class Summary:
         spelling: How that is shared out among them.
         unigram_total: What the discounted counts of single words are divided by.
         word_counts, word_totals, word_backoffs: By code, what a shard would say of a common word.
+        phrases: The same for the commonest longer suffixes, of which a bigram model has none.
     """
 
     order: int
@@ -49,6 +50,7 @@ class Summary:
     word_counts: np.ndarray
     word_totals: np.ndarray
     word_backoffs: np.ndarray
+    phrases: Phrases = NO_PHRASES
 
     def discounted(self, length: int, counts: np.ndarray) -> np.ndarray:
         """The Good-Turing estimates for counts of n-grams of this length."""
@@ -70,7 +72,11 @@ class KatzModel:
     def save(self, path: str) -> None:
         """Keep the model in a new shared folder, to score other corpora with later."""
         self.tables.write.partitionBy("length").parquet(f"{path}/tables")
-        parts = {"lexicon": self.summary.lexicon.hashes, "spelling": self.summary.spelling.steps}
+        parts = {
+            "lexicon": self.summary.lexicon.hashes,
+            "spelling": self.summary.spelling.steps,
+            "phrases": self.summary.phrases.table,
+        }
         np.savez(content := BytesIO(), **vars(self.summary) | parts)
         with create_file(shared_path(self.tables.sparkSession, f"{path}/summary.npz")) as stream:
             stream.write(content.getvalue())
@@ -82,7 +88,8 @@ class KatzModel:
             arrays = np.load(BytesIO(stream.read()))
         stored = {name: array if array.ndim else array.item() for name, array in arrays.items()}
         tables = spark.read.schema(TABLE_COLUMNS).parquet(f"{path}/tables")
-        parts = {"lexicon": Lexicon(stored["lexicon"]), "spelling": Spelling(stored["spelling"])}
+        kinds = {"lexicon": Lexicon, "spelling": Spelling, "phrases": Phrases}
+        parts = {name: kinds[name](stored[name]) for name in kinds.keys() & stored.keys()}
         return cls(Summary(**stored | parts), tables)
 
 

@@ -11,6 +11,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from xxhash import xxh3_64_intdigest
 
 from starassay.llm.arrays import combine_hashes, sort_order, starts_run
@@ -47,6 +48,53 @@ class Lexicon:
         return order, self.hashes[order]
 
 
+@dataclass(frozen=True, eq=False)
+class Phrases:
+    """The commonest n-grams that are longer than a word and shorter than the model's order.
+
+    So many n-grams end in one of them that those are spread over all shards. No shard then knows
+    the phrase as a whole, so every task does.
+
+    Attributes:
+        table: A column per phrase, in the order of row 0, its hash. The other rows are its
+            ``COUNT`` and, as a context, its ``TOTAL`` and the bits of its log10 backoff weight.
+    """
+
+    table: np.ndarray
+
+    COUNT, TOTAL = 1, 2
+
+    @staticmethod
+    def hashes_of(ngrams: np.ndarray) -> np.ndarray:
+        """The hashes that phrases go by."""
+        return combine_hashes(ngrams).view(np.int64)
+
+    def including(self, hashes: np.ndarray, counts: np.ndarray) -> Phrases:
+        """These and some more phrases, which have no weights yet."""
+        more = np.vstack((hashes, counts, np.zeros((2, len(hashes)), np.int64)))
+        table = np.hstack((self.table, more))
+        return Phrases(table.take(np.argsort(table[0]), axis=1))
+
+    def places(self, ngrams: np.ndarray) -> np.ndarray:
+        """The column of each n-gram, or -1."""
+        known, wanted = self.table[0], self.hashes_of(ngrams)
+        if len(known) == 0:
+            return np.full(len(wanted), -1)
+        places = np.searchsorted(known, wanted)
+        return np.where(known.take(places, mode="clip") == wanted, places, -1)
+
+    def completed(
+        self, values: ArrayLike, ngrams: np.ndarray, rows: int | slice = slice(COUNT, None)
+    ) -> np.ndarray:
+        """A shard's ``values`` for some n-grams, with the table's ``rows`` for the phrases."""
+        places, values = self.places(ngrams), np.array(values)
+        values[..., places >= 0] = self.table[rows, places[places >= 0]]
+        return values
+
+
+NO_PHRASES = Phrases(np.empty((4, 0), np.int64))
+
+
 class Tokens:
     """The tokens of some texts.
 
@@ -106,14 +154,18 @@ def sum_by_ngram(ngrams: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, .
     return distinct, *(np.bincount(places, column, distinct.shape[1]) for column in values)
 
 
-def shards_of(ngrams: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each n-gram, which is also that of all its suffixes outside the lexicon.
+def shards_of(ngrams: np.ndarray, shards: int, phrases: Phrases) -> np.ndarray:
+    """The shard of each n-gram, which is also that of all its suffixes that are not common.
 
     The last word decides. If that is a common one, whose n-grams would swamp a shard, the last
-    two do.
+    two do; if those are among the ``phrases``, the last three; and so on.
     """
     before = np.where(ngrams[0] >= 0, ngrams[1], 0) if len(ngrams) > 1 else np.zeros_like(ngrams[0])
-    return (combine_hashes([ngrams[0], before]) >> np.uint64(32)).astype(np.int64) % shards
+    keys, is_crowded = combine_hashes([ngrams[0], before]), ngrams[0] >= 0
+    for length in range(2, len(ngrams)):
+        is_crowded &= phrases.places(ngrams[:length]) >= 0
+        keys[is_crowded] = combine_hashes(ngrams[: length + 1, is_crowded])
+    return (keys >> np.uint64(32)).astype(np.int64) % shards
 
 
 def _distinct(rows: list[np.ndarray], base: int) -> tuple[np.ndarray, np.ndarray]:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starassay.llm.arrays import starts_run
+from starassay.llm.language_model.ngrams import NO_PHRASES, Phrases, shards_of
 from starassay.llm.tasks import shuffle_partitions
 
 # How much text is split into words at once.
@@ -44,15 +45,20 @@ class Routing:
     tasks: int
     buffer: int
     block_bytes: int
+    phrases: Phrases
 
     @classmethod
-    def of(cls, rows: DataFrame, shards: int) -> Routing:
+    def of(cls, rows: DataFrame, shards: int, phrases: Phrases = NO_PHRASES) -> Routing:
         """The routing to that many shards with the session's number of shuffle partitions."""
         tasks = shuffle_partitions(rows)
         hosts = min(shards, _HOSTS_PER_TASK * tasks)
         addresses = max(hosts, shards // hosts)
         buffer = int(np.clip(_PARCEL_NGRAMS * addresses, *_BUFFER_LIMITS))
-        return cls(shards, hosts, tasks, buffer, _BLOCK_BYTES)
+        return cls(shards, hosts, tasks, buffer, _BLOCK_BYTES, phrases)
+
+    def shards_of(self, ngrams: np.ndarray) -> np.ndarray:
+        """The shard that holds each n-gram."""
+        return shards_of(ngrams, self.shards, self.phrases)
 
     @property
     def is_direct(self) -> bool:

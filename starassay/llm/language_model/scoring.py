@@ -29,11 +29,11 @@ from starassay.functions.columns import union_all
 from starassay.llm.arrays import list_array, offsets_of, positions_in, sort_order
 from starassay.llm.language_model.model import KatzModel, Shard, Summary, with_common_words
 from starassay.llm.language_model.ngrams import (
+    Phrases,
     Tokens,
     distinct_ngrams,
     hashes_of,
     ngrams_of,
-    shards_of,
 )
 from starassay.llm.language_model.parcels import (
     compress,
@@ -63,7 +63,8 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     are null or repeated. No documents give no rows. Other columns are not read.
     """
     summary = docs.sparkSession.sparkContext.broadcast(model.summary)
-    order, routing = model.summary.order, Routing.of(docs, model.summary.shards)
+    order = model.summary.order
+    routing = Routing.of(docs, model.summary.shards, model.summary.phrases)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         blocks = (_Block.of(b, summary.value) for b in text_blocks(batches, routing.block_bytes))
@@ -125,7 +126,7 @@ def _bundle_questions(bundle: list[_Block], sender: int, routing: Routing) -> Co
         firsts = offsets_of([block.ngrams.shape[1] for block in bundle])[:-1]
         ngrams, places = distinct_ngrams(ngrams)
         ngram_at = places[ngram_at + np.repeat(firsts, [len(block.ngram_at) for block in bundle])]
-    hosts = shards_of(ngrams, routing.shards) % routing.hosts
+    hosts = routing.shards_of(ngrams) % routing.hosts
     last_words = ngrams[0][sort_order(hosts)]
     spellings = rare_spellings[positions_in(last_words[last_words < 0], rare_codes)]
     messages = _questions(ngrams, ngram_at, hosts, sender, lengths, spellings)
@@ -195,8 +196,7 @@ def _ask_onward(routing: Routing, order: int, rows: Iterator[pa.RecordBatch]) ->
             asked, offsets = unpack(questions["parcel"], order)
             ngrams, wanted = distinct_ngrams(asked)
             origin = [questions[name].to_numpy() for name in ("sender", "shard")]
-            shards = shards_of(ngrams, routing.shards)
-            yield _questions(ngrams, wanted, shards, sender, offsets, *origin)
+            yield _questions(ngrams, wanted, routing.shards_of(ngrams), sender, offsets, *origin)
 
 
 def _hand_back(routing: Routing, order: int, rows: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -218,7 +218,7 @@ def _answer(routing: Routing, order: int, rows: Iterator[pa.RecordBatch]) -> Ite
                 shard = shard or Shard(pa.concat_tables(stored))
                 ngrams, offsets = unpack(questions["parcel"], order)
                 origin = [questions[name].to_numpy() for name in ("sender", "shard")]
-                yield _replies(*origin, pack(_facts(shard, ngrams, order), offsets))
+                yield _replies(*origin, pack(_facts(shard, ngrams, routing.phrases), offsets))
 
 
 def _tables_apart(messages: pa.Table) -> tuple[pa.Table, pa.Table]:
@@ -226,8 +226,9 @@ def _tables_apart(messages: pa.Table) -> tuple[pa.Table, pa.Table]:
     return messages.filter(is_table), messages.filter(~is_table)
 
 
-def _facts(shard: Shard, ngrams: np.ndarray, order: int) -> list[np.ndarray]:
+def _facts(shard: Shard, ngrams: np.ndarray, phrases: Phrases) -> list[np.ndarray]:
     """The rows that ``_Positions`` describes."""
+    order = len(ngrams)
 
     def of(suffixes: np.ndarray) -> list[np.ndarray]:
         as_context = shard.weights(suffixes) if len(suffixes) < order else ()
@@ -238,7 +239,8 @@ def _facts(shard: Shard, ngrams: np.ndarray, order: int) -> list[np.ndarray]:
         rows.append(np.zeros_like(rows[0]))
         rows[-1][rare] = values
     for length in range(2, order + 1):
-        rows += of(ngrams[:length])
+        facts = of(ngrams[:length])
+        rows.extend(phrases.completed(facts, ngrams[:length]) if length < order else facts)
     return rows
 
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starassay.functions.columns import named
+from starassay.functions.columns import named, union_all
 from starassay.llm.language_model.model import (
     MAX_DISCOUNTED,
     TABLE_COLUMNS,
@@ -24,10 +24,10 @@ from starassay.llm.language_model.model import (
 from starassay.llm.language_model.ngrams import (
     BEGIN,
     Lexicon,
+    Phrases,
     Tokens,
     hashes_of,
     ngrams_of,
-    shards_of,
     sum_by_ngram,
 )
 from starassay.llm.language_model.parcels import compress, parcels_by_shard, unpack
@@ -36,6 +36,9 @@ from starassay.llm.language_model.spelling import Spelling
 from starassay.llm.tasks import Columns, map_batches, store_step, text_blocks, text_bytes
 from starassay.toolkit.scratch import scratch_scope
 
+# A phrase is common once its occurrences would fill this share of a shard.
+_COMMON_SHARE = 1 / 8
+
 
 def train_katz(
     docs: DataFrame, order: int = 2, common_words: int = 2**18, shard_tokens: int = 2**20
@@ -47,7 +50,8 @@ def train_katz(
     To a model of no documents every token is unknown, and every byte equally likely.
 
     Args:
-        common_words: At most this many of the commonest words are known to every task.
+        common_words: At most this many of the commonest words are known to every task, and as many
+            phrases of each length below ``order``.
         shard_tokens: A shard is made for every so many training tokens.
 
     Neither of those two changes a probability. Words are told apart by 63-bit hashes.
@@ -57,15 +61,20 @@ def train_katz(
     texts = docs.select(text_bytes())
     with scratch_scope(docs.sparkSession):
         summary = _summarise_words(texts, order, common_words, shard_tokens)
-    counts = tables = store_step(_count_ngrams(texts, summary))
-    discounts = np.vstack((summary.discounts, *_ngram_discounts(counts, order)))
-    summary = replace(summary, discounts=discounts)
-    for length in range(1, order):
-        weights = store_step(_context_weights(counts, tables, summary, length))
-        tables = tables.unionByName(weights)
-        if length == 1:
-            summary = _with_word_weights(summary, weights)
-    return KatzModel(summary, tables)
+    if order == 1:
+        return KatzModel(summary, store_step(_count_ngrams(texts, summary, 1)))
+    weights = []
+    # Each length has a pass of its own, as the commonest n-grams decide how longer ones are spread.
+    for length in range(2, order + 1):
+        counts = store_step(_count_ngrams(texts, summary, length))
+        discounts = np.vstack((summary.discounts, _ngram_discounts(counts, length)))
+        summary = replace(summary, discounts=discounts)
+        weights.append(store_step(_context_weights(counts, summary, length - 1, *weights[-1:])))
+        summary = _with_common_weights(summary, weights[-1], length - 1)
+        if length < order:
+            common = _commonest(counts, length, _COMMON_SHARE * shard_tokens, common_words)
+            summary = replace(summary, phrases=summary.phrases.including(*common))
+    return KatzModel(summary, union_all([counts, *weights]))
 
 
 def _summarise_words(texts: DataFrame, order: int, common_words: int, shard_tokens: int) -> Summary:
@@ -106,43 +115,52 @@ def _summarise_words(texts: DataFrame, order: int, common_words: int, shard_toke
     )
 
 
-def _count_ngrams(texts: DataFrame, summary: Summary) -> DataFrame:
-    """The table of the longest n-grams."""
-    order, routing = summary.order, Routing.of(texts, summary.shards)
+def _count_ngrams(texts: DataFrame, summary: Summary, length: int) -> DataFrame:
+    """The table of the n-grams of ``length`` words."""
+    routing = Routing.of(texts, summary.shards, summary.phrases)
     lexicon = texts.sparkSession.sparkContext.broadcast(summary.lexicon)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for block in text_blocks(batches, routing.block_bytes):
             tokens = Tokens(block["text"])
             codes = lexicon.value.encode(hashes_of(tokens.spellings))
-            ngrams, ngram_at, _ = ngrams_of(tokens, codes, order)
+            ngrams, ngram_at, _ = ngrams_of(tokens, codes, length)
             yield np.vstack((ngrams, np.bincount(ngram_at)))[:, ngrams[0] != BEGIN]
 
-    return _Sums(routing, order).tables(texts, count, lambda counted, _: counted)
+    return _Sums(routing, length).tables(texts, count, lambda counted, _: counted)
 
 
-def _ngram_discounts(counts: DataFrame, order: int) -> list[np.ndarray]:
-    """The discounts for each length from two words up."""
-    lengths, small = range(2, order + 1), np.arange(MAX_DISCOUNTED + 2)
+def _ngram_discounts(counts: DataFrame, length: int) -> np.ndarray:
+    """The discounts for the table of the n-grams of ``length`` words."""
+    small = np.arange(MAX_DISCOUNTED + 2)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        ngrams = np.zeros_like(small)
         for shard in _shards(batches):
-            for length in lengths:
-                _, found = _ngrams_of_length(shard, length, order)
-                ngrams = np.bincount(found[found < len(small)], minlength=len(small))
-                yield {"length": [length] * len(small), "n": small, "ngrams": ngrams}
+            found = shard.tables[length][-1]
+            ngrams += np.bincount(found[found < len(small)], minlength=len(small))
+        yield {"n": small, "ngrams": ngrams}
+
+    tallies = map_batches(counts, tally, "n long, ngrams long")
+    return good_turing_discounts(dict(tallies.groupBy("n").sum("ngrams").collect()))
+
 
-    tallies = map_batches(counts, tally, "length int, n long, ngrams long")
-    counts_of_counts = defaultdict(dict)
-    for length, count, ngrams in tallies.groupBy("length", "n").sum("ngrams").collect():
-        counts_of_counts[length][count] = ngrams
-    return [good_turing_discounts(counts_of_counts[length]) for length in lengths]
+def _commonest(counts: DataFrame, length: int, above: float, most: int) -> list[np.ndarray]:
+    """The hashes and counts of the ``most`` commonest n-grams with a count ``above`` a limit."""
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for shard in _shards(batches):
+            table = shard.tables[length].compress(shard.tables[length][-1] > above, axis=1)
+            yield {"phrase": Phrases.hashes_of(table[:-1]), "n": table[-1]}
+
+    ranked = map_batches(counts, frequent, "phrase long, n long").orderBy(F.desc("n"), "phrase")
+    return [column.to_numpy() for column in ranked.limit(most).toArrow().columns]
 
 
 def _context_weights(
-    counts: DataFrame, tables: DataFrame, summary: Summary, length: int
+    counts: DataFrame, summary: Summary, length: int, shorter_contexts: DataFrame | None = None
 ) -> DataFrame:
-    """The table of contexts of ``length`` words, given ``tables`` with all shorter ones.
+    """The table of contexts of ``length`` words, from the ``counts`` of n-grams a word longer.
 
     A context's backoff weight is the probability that its discounts free, over the probability
     that the next shorter context gives to the words which never followed it.
@@ -152,10 +170,12 @@ def _context_weights(
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         model = shared.value
         for shard in _shards(batches):
-            ngrams, seen = _ngrams_of_length(shard, length + 1, model.order)
-            shorter = shard.counts(ngrams[:length], model.order)
+            ngrams, (seen,) = np.split(shard.tables[length + 1], [length + 1])
+            shorter = shard.counts(ngrams[:length], length + 1)
             if length == 1:
                 shorter = with_common_words(shorter, ngrams[0], model.word_counts)
+            else:
+                shorter = model.phrases.completed(shorter, ngrams[:length], Phrases.COUNT)
             freed = seen - model.discounted(length + 1, seen)
             covered = model.discounted(length, shorter)
             yield np.vstack((ngrams[1:], seen, freed.view(np.int64), covered.view(np.int64)))
@@ -167,8 +187,8 @@ def _context_weights(
         backoff = np.log10(freed / total * shorter_total / (shorter_total - covered))
         return np.vstack((contexts, total, backoff.view(np.int64)))
 
-    sums = _Sums(Routing.of(counts, summary.shards), length, masses=2)
-    return sums.tables(counts, partial_sums, weigh, tables.where(f"length = {length - 1}"))
+    sums = _Sums(Routing.of(counts, summary.shards, summary.phrases), length, masses=2)
+    return sums.tables(counts, partial_sums, weigh, shorter_contexts)
 
 
 @dataclass(frozen=True)
@@ -230,23 +250,30 @@ class _Sums:
         return np.vstack((ngrams, counts.astype(np.int64), *(row.view(np.int64) for row in masses)))
 
     def _addressed(self, matrix: np.ndarray, addresses: int) -> Columns:
-        shards = shards_of(matrix[: self.length], self.routing.shards)
+        shards = self.routing.shards_of(matrix[: self.length])
         used, parcels = parcels_by_shard(matrix, shards % addresses)
         return {"shard": used, "length": np.full(len(parcels), self.length), "parcel": parcels}
 
 
-def _with_word_weights(summary: Summary, weights: DataFrame) -> Summary:
-    """Copy the common words' weights, at most one row for each, into the summary."""
+def _with_common_weights(summary: Summary, weights: DataFrame, length: int) -> Summary:
+    """Copy the weights of common words or phrases, at most one row for each, into the summary."""
+    phrases = summary.phrases
 
     def common(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard in _shards(batches):
-            code, total, backoff = shard.tables[1].compress(shard.tables[1][0] >= 0, axis=1)
-            yield {"code": code, "total": total, "backoff": backoff.view(float)}
-
-    found = map_batches(weights, common, "code long, total long, backoff double").toArrow()
+            table = shard.tables[length]
+            places = table[0] if length == 1 else phrases.places(table[:length])
+            total, backoff = table[length:, places >= 0]
+            yield {"place": places[places >= 0], "total": total, "backoff": backoff}
+
+    found = map_batches(weights, common, "place long, total long, backoff long").toArrow()
+    place, total, backoff = (column.to_numpy() for column in found.columns)
+    if length > 1:
+        table = phrases.table.copy()
+        table[Phrases.TOTAL :, place] = total, backoff
+        return replace(summary, phrases=Phrases(table))
     totals, backoffs = summary.word_totals.copy(), summary.word_backoffs.copy()
-    codes = found["code"].to_numpy()
-    totals[codes], backoffs[codes] = found["total"].to_numpy(), found["backoff"].to_numpy()
+    totals[place], backoffs[place] = total, backoff.view(float)
     return replace(summary, word_totals=totals, word_backoffs=backoffs)
 
 
@@ -256,16 +283,7 @@ def _totals(shard: Shard, contexts: np.ndarray, summary: Summary) -> np.ndarray
     totals = shard.weights(contexts)[0]
     if len(contexts) == 1:
         return with_common_words(totals, contexts[0], summary.word_totals)
-    return totals
-
-
-def _ngrams_of_length(shard: Shard, length: int, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's distinct n-grams of two or more words, and their counts."""
-    table = shard.tables[order]
-    if length == order:
-        return table[:-1], table[-1]
-    ngrams, counts = sum_by_ngram(table[:length], table[-1])
-    return ngrams, counts.astype(np.int64)
+    return summary.phrases.completed(totals, contexts, Phrases.TOTAL)
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:

@@ -20,7 +20,7 @@ from hypothesis import strategies as st
 
 from starassay.llm.language_model import routing
 from starassay.llm.language_model.model import KatzModel, good_turing_discounts
-from starassay.llm.language_model.parcels import parcels_by_shard, unpack
+from starassay.llm.language_model.parcels import decompress, parcels_by_shard, unpack
 from starassay.llm.language_model.scoring import score_texts
 from starassay.llm.language_model.training import train_katz
 from starassay.llm.queries import language_model_scores, read_table
@@ -141,6 +141,21 @@ def test_scores_are_the_textbooks_however_the_model_is_sharded(
         assert sum(textbook.probability(context, token) for token in outcomes) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_the_ngrams_that_end_in_one_very_common_phrase_are_shared_out(spark, order):
+    def listing(first: int) -> str:
+        return " ".join(f"w{n} one of the" for n in range(first, first + 50))
+
+    rows = [(n, listing(40 * n)) for n in range(60)]
+    model = train_katz(table(spark, rows[:50]), order, common_words=20, shard_tokens=500)
+    longest = model.tables.where(f"length = {order}").collect()
+    sizes = [decompress(row.parcel).shape[1] for row in longest]
+    assert len(sizes) > 20 and max(sizes) < 1.5 * np.mean(sizes)
+    textbook = Textbook([text for _, text in rows[:50]], order)
+    scored = score_texts(table(spark, rows), model).collect()
+    assert_close(scored, [(doc_id, *textbook.scores(text)) for doc_id, text in rows])
+
+
 def test_the_spellings_of_all_unknown_words_add_up_to_one(spark):
     known = ["a", "ab", "abab", "é", ""]
     spelling = train_katz(table(spark, enumerate(known)), order=1).summary.spelling
@@ -191,7 +206,8 @@ def test_parcels_give_back_any_numbers_by_shard(columns):
 
 def test_a_saved_model_scores_alike_and_texts_are_split_only_once(spark, output):
     docs = table(spark, ODD_ROWS)
-    model = train_katz(docs.where("doc_id > 903"), order=3, common_words=2)
+    model = train_katz(docs.where("doc_id > 903"), order=3, common_words=2, shard_tokens=8)
+    assert model.summary.phrases.table.size
     model.save(output)
     scored = score_texts(docs, KatzModel.load(spark, output))
     assert bag(scored) == bag(score_texts(docs, model))
