@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starassay.functions.columns import named
 from starassay.llm.arrays import list_array, sort_order, starts_run
 from starassay.llm.clustering.hilbert import HilbertGrid
-from starassay.llm.clustering.zones import cut_into_zones, zone_columns, zones_in
+from starassay.llm.clustering.zones import cut_into_zones, nearest_by_zone, zone_columns, zones_in
 from starassay.llm.tasks import Columns, map_batches, store_step
 
 _LARGEST_LONG = 2**63 - 1
@@ -156,9 +156,10 @@ def _moved(zones: DataFrame, centroids: np.ndarray) -> np.ndarray:
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         sizes, sums = np.zeros(len(centroids), np.int64), np.zeros(centroids.shape, object)
-        for zone in zones_in(batches):
-            nearest, _ = zone.nearest(centroids)
-            present, totals = _sums_by_cluster(zone.points, nearest)
+        for batch in batches:
+            run = list(zones_in([batch]))
+            nearest = np.concatenate([found for found, _ in nearest_by_zone(run, centroids)])
+            present, totals = _sums_by_cluster(np.vstack([zone.points for zone in run]), nearest)
             sums[present] += totals
             sizes += np.bincount(nearest, minlength=len(sizes))
         cluster, axis = np.nonzero(np.broadcast_to(sizes[:, None], sums.shape))
@@ -186,7 +187,7 @@ def _sums_by_cluster(points: np.ndarray, clusters: np.ndarray) -> tuple[np.ndarr
 def _assigned(zones: DataFrame, centroids: np.ndarray) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            found = [zone.nearest(centroids) for zone in zones_in([batch])]
+            found = nearest_by_zone(list(zones_in([batch])), centroids)
             nearest, distances = map(np.concatenate, zip(*found, strict=True))
             too_far = distances > _LARGEST_LONG
             longs = pa.array(np.where(too_far, 0, distances).astype(np.int64), mask=too_far)

@@ -2,13 +2,18 @@
 
 The box alone rules most centroids out for a whole zone. It never rules out a nearest one, nor one
 that ties with it, so the way in which points fall into zones affects only the time taken.
+
+Testing a box against every centroid costs about as much as comparing a zone's points with them. So
+runs of zones have boxes too, and each hands on only the centroids that it has not ruled out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -18,28 +23,22 @@ from starassay.llm.tasks import Columns
 
 # Doubles hold every integer up to here, so below it their fast matrix product is exact.
 _EXACT_IN_DOUBLES = 2**53
+# Into how many shorter runs a run of zones is divided.
+_FAN_OUT = 8
 
 
 @dataclass(frozen=True)
-class Zone:
-    """Some points and their box.
+class Box:
+    """The least and the greatest value along each axis."""
 
-    Attributes:
-        low, high: The least and the greatest value along each axis.
-        packed: The points less ``low``, in the narrowest unsigned integers that hold them.
-    """
-
-    vec_ids: pa.Array
     low: np.ndarray
     high: np.ndarray
-    packed: bytes
 
-    @cached_property
-    def points(self) -> np.ndarray:
-        """A row per point."""
-        width = len(self.packed) // (len(self.vec_ids) * len(self.low))
-        above_low = np.frombuffer(self.packed, f"u{width}").reshape(len(self.vec_ids), -1)
-        return above_low.astype(np.int64) + self.low
+    @staticmethod
+    def around(boxes: Sequence[Box]) -> Box:
+        """The smallest box that holds some others."""
+        lows, highs = zip(*((box.low, box.high) for box in boxes), strict=True)
+        return Box(np.min(lows, axis=0), np.max(highs, axis=0))
 
     def candidates(self, centroids: np.ndarray) -> np.ndarray:
         """The numbers of the centroids that may be nearest to some place in the box, ascending.
@@ -55,6 +54,25 @@ class Zone:
         corners = np.where(rivals > leader, high, low)
         return in_reach[_squared(corners - rivals) <= _squared(corners - leader)]
 
+
+@dataclass(frozen=True)
+class Zone(Box):
+    """Some points and their box.
+
+    Attributes:
+        packed: The points less ``low``, in the narrowest unsigned integers that hold them.
+    """
+
+    vec_ids: pa.Array
+    packed: bytes
+
+    @cached_property
+    def points(self) -> np.ndarray:
+        """A row per point."""
+        width = len(self.packed) // (len(self.vec_ids) * len(self.low))
+        above_low = np.frombuffer(self.packed, f"u{width}").reshape(len(self.vec_ids), -1)
+        return above_low.astype(np.int64) + self.low
+
     def nearest(self, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each point's nearest centroid, the first of equals, and its squared distance from it."""
         candidates = self.candidates(centroids)
@@ -63,6 +81,20 @@ class Zone:
         return candidates[excess.argmin(axis=1)], excess.min(axis=1) + _squared(points)
 
 
+def nearest_by_zone(
+    zones: Sequence[Zone], centroids: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``Zone.nearest`` for each of some zones, sooner if they follow each other on the curve."""
+    if len(zones) <= 1:
+        yield from (zone.nearest(centroids) for zone in zones)
+        return
+    candidates = Box.around(zones).candidates(centroids)
+    remaining = centroids[candidates]
+    for run in batched(zones, ceil(len(zones) / _FAN_OUT)):
+        for nearest, distances in nearest_by_zone(run, remaining):
+            yield candidates[nearest], distances
+
+
 def zone_columns(id_type: str) -> str:
     """The schema of a table with a row per zone."""
     return f"vec_ids array<{id_type}>, low array<long>, high array<long>, packed binary"
@@ -90,7 +122,7 @@ def zones_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Zone]:
     for batch in batches:
         for vec_ids, low, high, packed in zip(*batch.columns, strict=True):
             box = low.values.to_numpy(), high.values.to_numpy()
-            yield Zone(vec_ids.values, *box, packed.as_py())
+            yield Zone(*box, vec_ids.values, packed.as_py())
 
 
 def exactly(*arrays: np.ndarray) -> list[np.ndarray]:

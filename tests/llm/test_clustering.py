@@ -17,7 +17,7 @@ from hypothesis import strategies as st
 from starassay.llm.clustering import kmeans
 from starassay.llm.clustering.hilbert import curve_positions
 from starassay.llm.clustering.kmeans import KMeans, cluster_vectors
-from starassay.llm.clustering.zones import Zone, cut_into_zones, zones_in
+from starassay.llm.clustering.zones import Box, cut_into_zones, nearest_by_zone, zones_in
 from starassay.llm.queries import embedding_clusters, read_table
 from starassay.llm.queries_sql import EMBEDDING_CLUSTERS
 from starassay.llm.tasks import store_step
@@ -100,16 +100,30 @@ def test_a_box_never_rules_out_the_first_nearest_centroid(data, reach):
     point = st.lists(st.integers(-reach, reach), min_size=3, max_size=3)
     points, centroids = (data.draw(st.lists(point, min_size=1, max_size=9)) for _ in range(2))
     rows = cut_into_zones(pa.array(range(len(points))), np.array(points), zone_size=2)
-    found = [zone.nearest(np.array(centroids)) for zone in zones_in([pa.record_batch(rows)])]
+    found = nearest_by_zone(list(zones_in([pa.record_batch(rows)])), np.array(centroids))
     pairs = [pair for clusters, far in found for pair in zip(clusters, far, strict=True)]
     assert pairs == [nearest(point, centroids) for point in points]
 
 
 def test_a_centroid_that_only_ties_in_one_corner_stays_a_candidate():
-    box = Zone(pa.array([1]), low=np.array([0, 0]), high=np.array([2, 2]), packed=b"")
+    box = Box(low=np.array([0, 0]), high=np.array([2, 2]))
     assert box.candidates(np.array([[3, 3], [1, 1], [4, 4], [50, 0]])).tolist() == [0, 1]
 
 
+def test_runs_of_zones_spare_most_tests_of_a_box_against_a_centroid():
+    random = np.random.default_rng(0)
+    points, centroids = (random.integers(256, size=(n, 2)) for n in (8_192, 500))
+    points = points[np.lexsort(curve_positions(points, 8).T[::-1])]
+    rows = cut_into_zones(pa.array(range(len(points))), points, zone_size=16)
+    zones = list(zones_in([pa.record_batch(rows)]))
+    with patch.object(Box, "candidates", autospec=True, side_effect=Box.candidates) as tested:
+        found = np.hstack([np.vstack(pair) for pair in nearest_by_zone(zones, centroids)])
+    distances = ((points[:, None] - centroids) ** 2).sum(axis=2)
+    assert np.array_equal(found, [distances.argmin(axis=1), distances.min(axis=1)])
+    tests = sum(len(call.args[1]) for call in tested.call_args_list)
+    assert tests < len(zones) * len(centroids) / 4
+
+
 @pytest.mark.parametrize("zone_size", [1, 7, 1_000])
 def test_odd_rows_and_ties_cluster_as_in_plain_integers(spark, zone_size):
     random = np.random.default_rng(zone_size)
