@@ -56,4 +56,20 @@ FORMAT_RULES = (
     Rule("authorization", r"(?i:authorization: *(?:bearer|basic)) +[A-Za-z0-9+/_.~=-]{12,}"),
 )
 
-RULES = (*GENERIC_RULES, *FORMAT_RULES)
+# Tokens that begin with their issuer's published prefix, and JSON web tokens with a signature.
+TOKEN_RULES = (
+    Rule("github_token", "gh[oprsu]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{22,}"),
+    Rule("gitlab_token", "glpat-[A-Za-z0-9_-]{20,}"),
+    Rule("google_key", "AIza[A-Za-z0-9_-]{35}"),
+    Rule("slack_token", "xox[abprs]-[0-9][A-Za-z0-9-]{10,}"),
+    Rule("stripe_key", "[rs]k_live_[A-Za-z0-9]{20,}"),
+    # With the rest optional, a long run that is no token is used up in one match.
+    Rule(
+        "web_token",
+        r"eyJ[A-Za-z0-9_-]{8,}(?:\.eyJ[A-Za-z0-9_-]+\.([A-Za-z0-9_-]+))?",
+        min_length=16,
+        measured=1,
+    ),
+)
+
+RULES = (*GENERIC_RULES, *FORMAT_RULES, *TOKEN_RULES)
