@@ -1,8 +1,11 @@
 """A benchmark, encoded once, in which a shard finds the few windows worth searching it for.
 
-Every window is filed under its *anchor*: its rarest two neighbouring words, or its only word. A
+Every window is filed under its *anchor*: its rarest run of a few words, or all of a short one. A
 window cannot occur where its anchor does not, and hardly any anchor occurs by chance. The cost of
 that lookup follows the size of the shard, not the number of windows.
+
+Items often share an instruction or a passage. Each distinct window is filed once, with the *group*
+of items that hold it, and all windows of a shared passage have the same group.
 """
 
 from __future__ import annotations
@@ -18,22 +21,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starassay.llm.arrays import combine_hashes, list_array, owners_at, ranges, starts_run
+from starassay.llm.arrays import (
+    binary_array,
+    binary_parts,
+    combine_hashes,
+    list_array,
+    offsets_of,
+    owners_at,
+    ranges,
+    sort_order,
+    starts_run,
+)
 from starassay.llm.shared_files import create_file, open_file, shared_path
 from starassay.llm.tasks import Columns, map_batches, text_blocks, text_bytes
 from starassay.llm.words import Words
 from starassay.toolkit.scratch import scratch_path
 
-# The text in one part of a benchmark. Encoded, a part takes up about three times as much.
+# The text in one part of a benchmark. Encoded, a part takes up up to four times as much.
 _PART_BYTES = 2**24
 # How many parts a worker keeps in memory. It reads the others again for every shard.
 _RESIDENT_PARTS = 5
+# Among millions of windows, even rare pairs of words turn up by chance in every shard.
+_ANCHOR_WORDS = 4
 
 
 class Phrases(NamedTuple):
-    """Some windows: the ``item_ids`` and ``lengths`` of each, and all their ``words`` in a row."""
+    """Distinct windows: the ``lengths`` of each, and all their ``words`` in a row.
 
-    item_ids: pa.Array
+    Attributes:
+        groups: For each window, the place of its items' list in ``item_ids``.
+    """
+
+    item_ids: pa.ListArray
+    groups: np.ndarray
     lengths: np.ndarray
     words: pa.Array
 
@@ -44,6 +64,7 @@ class Benchmark:
 
     parts: tuple[str, ...]
     window: int
+    anchor_lengths: frozenset[int]
 
     @classmethod
     def encode(cls, items: DataFrame, window: int) -> Benchmark:
@@ -55,19 +76,23 @@ class Benchmark:
 
         def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for block in text_blocks(batches, 2 * part_bytes):
-                _Part.of(block, window).write(path := f"{folder}/{uuid4().hex}.arrow")
-                yield {"path": [path]}
+                part = _Part.of(block, window)
+                part.write(path := f"{folder}/{uuid4().hex}.arrow")
+                yield {"path": [path], "lengths": [part.anchor_lengths(window)]}
 
         item_id = F.expr("coalesce(CAST(item_id AS STRING), '') AS item_id")
         texts = items.select(item_id, text_bytes())
         (size,) = texts.selectExpr("coalesce(sum(length(text)), 0)").first()
         spread = texts.distinct().repartition(size // part_bytes + 1)
-        written = map_batches(spread, write_parts, "path string").collect()
-        return cls(tuple(path for (path,) in written), window)
+        written = map_batches(spread, write_parts, "path string, lengths array<int>").collect()
+        lengths = frozenset(length for part in written for length in part.lengths)
+        return cls(tuple(part.path for part in written), window, lengths)
 
     def candidates(self, shard: Words) -> Iterator[Phrases]:
         """From each part, the windows whose anchor occurs in ``shard``, if there are any."""
-        present = np.sort(np.append(shard.hashes, _pair_hashes(shard)))
+        if not self.anchor_lengths:
+            return
+        present = np.sort(np.concatenate([_run_hashes(shard, n) for n in self.anchor_lengths]))
         present = present[starts_run(present)]
         resident = _resident(self.parts[:_RESIDENT_PARTS])
         for number, path in enumerate(self.parts):
@@ -77,7 +102,12 @@ class Benchmark:
 
 
 class _Part(NamedTuple):
-    """Some items as in ``Words``, and the ``starts`` of their windows by sorted ``anchors``."""
+    """Some items as in ``Words``, and the ``starts`` of their windows by sorted ``anchors``.
+
+    Attributes:
+        groups: The group of each window.
+        members, member_offsets: The items of all groups, and where each group's lie.
+    """
 
     item_ids: pa.Array
     vocabulary: pa.Array
@@ -85,24 +115,31 @@ class _Part(NamedTuple):
     offsets: np.ndarray
     anchors: np.ndarray
     starts: np.ndarray
+    groups: np.ndarray
+    members: np.ndarray
+    member_offsets: np.ndarray
 
     @classmethod
     def of(cls, items: pa.RecordBatch, window: int) -> _Part:
         words = Words(items["text"])
         windows = np.maximum(words.counts - window + 1, np.minimum(words.counts, 1))
-        starts = ranges(words.offsets[:-1], windows).astype(np.int32)
-        lengths = np.repeat(np.minimum(words.counts, window), windows)
+        starts, holders = _distinct_windows(words, ranges(words.offsets[:-1], windows), window)
+        lengths = np.minimum(words.counts, window)[owners_at(words.offsets, starts)]
 
-        frequency = np.bincount(words.ids)[words.ids]
-        commonness, rarest = frequency * np.roll(frequency, -1), starts
-        for step in range(1, window - 1):
-            other = np.where(step < lengths - 1, starts + step, starts)
+        frequency = np.log(np.bincount(words.ids))[words.ids]
+        commonness, rarest = sum(_runs(frequency, _ANCHOR_WORDS)), starts
+        for step in range(1, window - _ANCHOR_WORDS + 1):
+            other = np.where(step + _ANCHOR_WORDS <= lengths, starts + step, starts)
             rarest = np.where(commonness[other] < commonness[rarest], other, rarest)
-        alone = words.hashes[words.ids[starts]]
-        anchors = np.where(lengths > 1, _pair_hashes(words)[rarest], alone)
+        anchors, sizes = np.empty(len(starts), np.uint64), np.minimum(lengths, _ANCHOR_WORDS)
+        for size in np.flatnonzero(np.bincount(sizes)):
+            anchors[sizes == size] = _run_hashes(words, size)[rarest[sizes == size]]
         order = np.argsort(anchors)
         described = (items["item_id"], words.vocabulary, words.ids, words.offsets)
-        return cls(*described, anchors[order], starts[order])
+        packed, bounds = binary_parts(holders.dictionary)
+        members = np.frombuffer(packed, np.int32)
+        grouped = (holders.indices.to_numpy()[order], members, bounds // members.itemsize)
+        return cls(*described, anchors[order], starts[order], *grouped)
 
     @classmethod
     def read(cls, path: str) -> _Part:
@@ -116,22 +153,57 @@ class _Part(NamedTuple):
         with create_file(path) as stream, pa.ipc.new_stream(stream, row.schema) as writer:
             writer.write_batch(row)
 
+    def anchor_lengths(self, window: int) -> list[int]:
+        lengths = np.minimum(np.diff(self.offsets), min(window, _ANCHOR_WORDS))
+        return np.unique(lengths[lengths > 0]).tolist()
+
     def anchored_in(self, present: np.ndarray, window: int) -> Phrases:
         firsts = np.searchsorted(self.anchors, present)
         inside = np.flatnonzero(firsts < len(self.anchors))
         found = inside[self.anchors[firsts[inside]] == present[inside]]
         counts = np.searchsorted(self.anchors, present[found], "right") - firsts[found]
-        starts = self.starts[ranges(firsts[found], counts)]
+        starts = self.starts[chosen := ranges(firsts[found], counts)]
         item = owners_at(self.offsets, starts)
         lengths = np.minimum(self.offsets[item + 1] - starts, window)
         words = self.vocabulary.take(self.ids[ranges(starts, lengths)])
-        return Phrases(self.item_ids.take(item), lengths, words)
-
-
-def _pair_hashes(words: Words) -> np.ndarray:
-    """For every word, a hash of it and the next."""
-    hashes = words.hashes[words.ids]
-    return combine_hashes([hashes, np.roll(hashes, -1)])
+        groups, group_of = np.unique(self.groups[chosen], return_inverse=True)
+        sizes = self.member_offsets[groups + 1] - self.member_offsets[groups]
+        item_ids = self.item_ids.take(self.members[ranges(self.member_offsets[groups], sizes)])
+        return Phrases(list_array(item_ids, offsets_of(sizes)), group_of, lengths, words)
+
+
+def _distinct_windows(
+    words: Words, starts: np.ndarray, window: int
+) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """One start of each distinct window, and the bytes of the numbers of the items that hold it."""
+    numbers = _run_numbers(words, window)[starts]
+    order = sort_order(numbers)
+    starts, is_first = starts[order].astype(np.int32), starts_run(numbers[order])
+    items = owners_at(words.offsets, starts).astype(np.int32)
+    listed = is_first | starts_run(items)
+    bounds = np.flatnonzero(np.append(is_first[listed], True)) * items.itemsize
+    return starts[is_first], binary_array(items[listed].tobytes(), bounds).dictionary_encode()
+
+
+def _run_numbers(words: Words, length: int) -> np.ndarray:
+    """For every word, a number that only equal runs of up to ``length`` words of a text share."""
+    numbers, covered = words.ids.astype(np.int64), 1
+    remaining = -ranges(-words.counts, words.counts)
+    while step := min(covered, length - covered):
+        onward = np.where(step < remaining, np.roll(numbers, -step) + 1, 0)
+        _, numbers = np.unique(numbers << 32 | onward, return_inverse=True)
+        covered += step
+    return numbers
+
+
+def _run_hashes(words: Words, length: int) -> np.ndarray:
+    """For every word, a hash of the run of ``length`` words that it begins."""
+    return combine_hashes(_runs(words.hashes[words.ids], length))
+
+
+def _runs(values: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    """The first values of the runs that begin at each place, then their second ones, and so on."""
+    return (np.roll(values, -step) for step in range(length))
 
 
 @lru_cache(maxsize=1)

@@ -23,6 +23,7 @@ from starassay.llm.arrays import (
     owners_at,
     positions_in,
     ranges,
+    starts_run,
     struct_array,
 )
 from starassay.llm.decontamination.benchmark import Benchmark, Phrases
@@ -33,6 +34,8 @@ from starassay.llm.words import Words
 _WINDOW = 10
 # The symbol that follows every document in a shard; words are numbered after it.
 _SEPARATOR = 1
+# About how many pairs of a document and an item are listed before the repeats are dropped.
+_PAIRS_AT_ONCE = 2**21
 _FINDINGS = """
     n_words long, n_hit long, item_ids array<string>,
     spans array<struct<first_word: long, end_word: long, first_byte: int, end_byte: int>>
@@ -85,26 +88,20 @@ class _Shard:
         self._symbols, self._offsets = words.padded(words.ids + _SEPARATOR + 1, _SEPARATOR)
         # At each position, the occurrences that begin minus those that end.
         self._depth_change = np.zeros(len(self._symbols), np.int64)
-        self._item_ids: list[set[str]] = [set() for _ in words.counts]
+        self._items_hit = [pa.schema({"doc": pa.int64(), "item_id": pa.string()}).empty_table()]
 
     def search(self, phrases: Phrases) -> None:
         """Record every occurrence of some windows."""
-        occurring, *match = self._matches(phrases)
-        item_ids = phrases.item_ids.take(occurring).to_pylist()
-        # Items may share a window; it is located once.
-        (first_rows, hits, lengths), phrase_of = np.unique(match, axis=1, return_inverse=True)
+        occurring, first_rows, hits, lengths = self._matches(phrases)
         starts = self._index.locate(ranges(first_rows, hits))
         np.add.at(self._depth_change, starts, 1)
         np.subtract.at(self._depth_change, starts + np.repeat(lengths, hits), 1)
-
-        docs_of = np.split(owners_at(self._offsets, starts), offsets_of(hits)[1:-1])
-        for phrase, item_id in set(zip(phrase_of.tolist(), item_ids, strict=True)):
-            for doc in set(docs_of[phrase].tolist()):
-                self._item_ids[doc].add(item_id)
+        groups = np.repeat(phrases.groups[occurring], hits)
+        self._note_items(*_distinct(owners_at(self._offsets, starts), groups), phrases.item_ids)
 
     def findings(self) -> Columns:
         """The result for each document, with overlapping and adjacent occurrences merged."""
-        words, docs = self._words, len(self._item_ids)
+        words, docs = self._words, len(self._words.counts)
         covered = np.cumsum(self._depth_change) > 0
         edges = np.flatnonzero(np.diff(covered, prepend=False))
         doc = owners_at(self._offsets, edges[::2])
@@ -115,13 +112,26 @@ class _Shard:
             first_byte=words.starts[first] - words.byte_offsets[doc],
             end_byte=words.ends[end - 1] - words.byte_offsets[doc],
         )
+        pairs = pa.concat_tables(self._items_hit).group_by(["doc", "item_id"], use_threads=False)
+        listed = pairs.aggregate([]).sort_by([("doc", "ascending"), ("item_id", "ascending")])
+        item_ids = listed["item_id"].combine_chunks()
         return {
             "n_words": words.counts,
             "n_hit": np.bincount(doc, end - first, docs).astype(np.int64),
-            "item_ids": [sorted(ids) for ids in self._item_ids],
+            "item_ids": lists_by_owner(item_ids, listed["doc"].to_numpy(), docs),
             "spans": lists_by_owner(spans, doc, docs),
         }
 
+    def _note_items(self, docs: np.ndarray, groups: np.ndarray, item_ids: pa.ListArray) -> None:
+        """Record that each of ``docs`` is hit by all items of its group."""
+        items, offsets = item_ids.values.dictionary_encode(), item_ids.offsets.to_numpy()
+        sizes = np.diff(offsets)[groups]
+        cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // _PAIRS_AT_ONCE)) + 1
+        for doc, group, size in np.split(np.array([docs, groups, sizes]), cuts, axis=1):
+            members = items.indices.to_numpy()[ranges(offsets[group], size)]
+            hit, item = _distinct(np.repeat(doc, size), members)
+            self._items_hit.append(pa.table({"doc": hit, "item_id": items.dictionary.take(item)}))
+
     def _matches(self, phrases: Phrases) -> list[np.ndarray]:
         """For the phrases that occur: their number, first row, number of matches and length."""
         places = positions_in(phrases.words, self._words.vocabulary)
@@ -134,3 +144,9 @@ class _Shard:
     @cached_property
     def _index(self) -> FmIndex:
         return FmIndex(self._symbols)
+
+
+def _distinct(docs: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a document and a 32-bit number."""
+    pairs = np.sort(docs << 32 | numbers)
+    return np.divmod(pairs[starts_run(pairs)], 2**32)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections import defaultdict
 from hashlib import sha256
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starassay.llm.decontamination import benchmark
+from starassay.llm.decontamination import benchmark, passages
 from starassay.llm.decontamination.fm_index import FmIndex, suffix_array
 from starassay.llm.decontamination.passages import (
     drop_contaminated,
@@ -23,6 +25,7 @@ from tests.llm.corpus import ODD_ROWS, bag, batch, prose, table, with_clashes, w
 
 ITEMS = "item_id long, text string"
 SYMBOLS = st.lists(st.integers(1, 3), max_size=200)
+TEXTS = st.lists(st.text("ab", max_size=14).map(" ".join), min_size=1, max_size=8)
 
 
 def scan(docs: list, items: list, window: int) -> list[tuple]:
@@ -79,10 +82,34 @@ def test_a_shard_is_searched_for_few_of_a_large_benchmarks_windows(spark):
     items = [(n, prose(random, 29, 50_000)) for n in range(20_000)]
     encoded = benchmark.Benchmark.encode(table(spark, items, ITEMS), 10)
     (phrases,) = encoded.candidates(Words(batch([prose(random, 300_000, 50_000), items[7][1]])))
-    assert phrases.item_ids.to_pylist().count("7") == 20
+    assert phrases.item_ids.take(phrases.groups).to_pylist().count(["7"]) == 20
     assert len(phrases.lengths) < 20 * len(items) / 50
 
 
+def test_an_instruction_that_all_items_share_is_searched_for_once(spark):
+    instruction = " ".join(f"word{n}" for n in range(19))
+    items = table(spark, [(n, f"question{n} {instruction}") for n in range(5_000)], ITEMS)
+    (phrases,) = benchmark.Benchmark.encode(items, 10).candidates(Words(batch([instruction])))
+    assert phrases.groups.tolist() == [0] * 10
+    assert sorted(map(int, phrases.item_ids[0].as_py())) == list(range(5_000))
+
+
+@settings(deadline=None, database=None, max_examples=400)
+@given(TEXTS, TEXTS, st.integers(1, 7))
+def test_shared_repeated_and_short_windows_are_credited_to_all_their_items(docs, items, window):
+    named = [(n % 4 * 7, text) for n, text in enumerate(items)]
+    listed = pa.record_batch({"item_id": [str(n) for n, _ in named], "text": batch(items)})
+    part = benchmark._Part.of(listed, window)
+    encoded = benchmark.Benchmark(("in memory",), window, frozenset(part.anchor_lengths(window)))
+    with (
+        patch.object(benchmark, "_resident", return_value=[part]),
+        patch.object(passages, "_PAIRS_AT_ONCE", 3),
+    ):
+        found = pa.table(passages._findings(encoded, batch(docs))).to_pylist()
+    rows = [(n, r["n_words"], r["n_hit"], tuple(r["item_ids"])) for n, r in enumerate(found)]
+    assert rows == scan(list(enumerate(docs)), named, window)
+
+
 def test_items_without_words_hit_nothing(spark):
     items = table(spark, [(1, None), (2, "?")], ITEMS)
     assert bag(drop_contaminated(table(spark, ODD_ROWS), items)) == bag(ODD_ROWS)
