@@ -26,7 +26,7 @@ from starassay.rules import (
     ActivityRules,
     DayRange,
 )
-from starassay.toolkit.scratch import materialize
+from starassay.toolkit.scratch import materialize, materialize_by
 from starassay.toolkit.skew import lookup_join, salted_join
 
 SCAN_RANGE = ("first_day", "last_day")
@@ -105,6 +105,7 @@ def scan_scores(
     ranges = cohort.select(*SCAN_RANGE, "actor").distinct()
     activity = salted_join(materialize(cohort_activity(events, cohort)), ranges, ["actor"])
     traits = account_traits(activity.where(in_range), scope=SCAN_RANGE)
+    traits = materialize_by(traits, [*SCAN_RANGE, "actor"])
     return ActivityVerdicts(cohort, traits, scans, rules, SCAN_RANGE).scores
 
 

@@ -61,7 +61,8 @@ def plans_of(query: str, spark: SparkSession, data_dir: str, **options: str) ->
 
         return record
 
-    writers = {name: recording(getattr(DataFrameWriter, name)) for name in ("parquet", "save")}
+    methods = ("parquet", "save", "saveAsTable")
+    writers = {name: recording(getattr(DataFrameWriter, name)) for name in methods}
     with patch.multiple(DataFrameWriter, **writers):
         plans.append(plan_of(QUERIES[query](spark, data_dir, Options(**options)), "formatted"))
     return "\n".join(plans).split("\n\n")
