@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named
 from starassay.graph.nodes import OPPOSITE
-from starassay.toolkit.scratch import keeps_only_its_result, materialize
+from starassay.toolkit.scratch import keeps_only_its_result, materialize, materialize_by
 from starassay.toolkit.set_joins import as_second
 from starassay.toolkit.skew import lookup_join, with_group_totals
 
@@ -37,6 +37,40 @@ class Sweep(NamedTuple):
     modularity: Fraction
 
 
+class _Tally(NamedTuple):
+    """The ``support`` that the communities ``chosen`` by one kind give each node of the other."""
+
+    kind: str
+    votes: DataFrame
+    chosen: DataFrame | None = None
+    support: DataFrame | None = None
+
+    def updated(self, chosen: DataFrame) -> _Tally:
+        """The tally once every node that moved has taken its votes along."""
+        kind, chooser = self.kind, OPPOSITE[self.kind]
+        changes = chosen.selectExpr(kind, "community", "1 AS sign")
+        if self.chosen is not None:
+            changes = (
+                chosen.join(self.chosen.selectExpr(kind, "community AS former").hint("merge"), kind)
+                .where("community <> former")
+                .selectExpr(kind, "stack(2, community, 1, former, -1) AS (community, sign)")
+            )
+        tasks = int(chosen.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        parts = (
+            self.votes.join(changes.hint("merge"), kind)
+            .selectExpr(chooser, "community", "sign * vote AS support")
+            .repartition(tasks, chooser)
+        )
+        if self.support is not None:
+            # Spark keeps the buckets of a scan only if an aggregation right above it needs them.
+            parts = parts.unionByName(self._summed(self.support))
+        support = materialize_by(self._summed(parts).where("support > 0"), [chooser], shuffled=True)
+        return self._replace(chosen=chosen, support=support)
+
+    def _summed(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(OPPOSITE[self.kind], "community").agg(*named(support="sum(support)"))
+
+
 @keeps_only_its_result
 def co_star_communities(stars: DataFrame) -> DataFrame:
     """Assign every starred repository to one community.
@@ -56,25 +90,30 @@ def co_star_communities(stars: DataFrame) -> DataFrame:
 
 
 def sweeps(stars: DataFrame) -> Iterator[Sweep]:
-    """The communities after each sweep, for as long as they are asked for."""
+    """The communities after each sweep, for as long as they are asked for.
+
+    The votes are stored by account and by repository, and each node's tally of them is carried
+    from sweep to sweep. A sweep therefore shuffles only the votes of the nodes that moved.
+    """
     votes = materialize(
         with_group_totals(stars.select("actor", "repo"), ["actor"], size="count(*)")
         .where("size > 1")
         .selectExpr("*", f"greatest({_VOTES_PER_ACCOUNT} DIV size, 1) AS vote")
     )
     total, voters = votes.selectExpr("coalesce(sum(vote), 1)", "count(DISTINCT actor)").first()
-    votes = materialize(
-        with_group_totals(votes, ["repo"], repo_votes="sum(vote)", reach="count(*)").selectExpr(
-            "* EXCEPT (size)", "size * vote AS actor_votes"
-        )
-    )
-    accounts = _first_choices(votes, voters)
+    votes = with_group_totals(votes, ["repo"], reach="count(*)")
+    votes = votes.selectExpr("* EXCEPT (size)", "size * vote AS actor_votes")
+    by_actor = materialize_by(votes, ["actor"])
+    by_repo = materialize_by(by_actor.select("actor", "repo", "vote"), ["repo"])
+    of_repos, of_accounts = _Tally("actor", by_actor), _Tally("repo", by_repo)
+    accounts = _first_choices(by_actor, voters)
     while True:
-        repos = _best_choices(accounts, "actor", votes, total)
+        of_repos = of_repos.updated(accounts)
+        repos = _best_choices(of_repos, total)
         (surplus,) = repos.selectExpr("coalesce(sum(surplus), 0)").first()
         yield Sweep(accounts, repos, Fraction(int(surplus), total**2))
-        merged = _merge_fragments(accounts, repos, votes, total)
-        accounts = _best_choices(merged, "repo", votes, total)
+        of_accounts = of_accounts.updated(_merge_fragments(of_repos.support, repos, total))
+        accounts = _best_choices(of_accounts, total)
 
 
 def _first_choices(votes: DataFrame, voters: int) -> DataFrame:
@@ -83,76 +122,79 @@ def _first_choices(votes: DataFrame, voters: int) -> DataFrame:
     Like-minded accounts thus tend to agree at once. A hub that most accounts starred rarely wins.
     """
     lot = f"pmod(xxhash64(repo), 1000003) * ({voters} + 1 - reach)"
-    return materialize(
-        votes.groupBy("actor").agg(
-            *named(
-                community=f"max_by(xxhash64(repo), struct({lot}, xxhash64(repo)))",
-                weight="max(actor_votes)",
-            )
+    choices = votes.groupBy("actor").agg(
+        *named(
+            community=f"max_by(xxhash64(repo), struct({lot}, xxhash64(repo)))",
+            weight="max(actor_votes)",
         )
     )
+    return materialize_by(choices, ["actor"], shuffled=True)
 
 
-def _best_choices(chosen: DataFrame, kind: str, votes: DataFrame, total: int) -> DataFrame:
+def _best_choices(tally: _Tally, total: int) -> DataFrame:
     """Given the communities of one kind of node, the best community for each node of the other.
 
     A node's ``surplus`` is its part of the modularity, times the square of all votes.
     """
-    chooser = OPPOSITE[kind]
-    offers = with_group_totals(chosen, ["community"], volume="sum(weight)").drop("weight")
+    chooser = OPPOSITE[tally.kind]
+    volumes = materialize(tally.chosen.groupBy("community").agg(*named(volume="sum(weight)")))
+    offers = tally.support.selectExpr("*", f"sum(support) OVER (PARTITION BY {chooser}) AS weight")
     surplus = f"CAST(support AS DECIMAL(19)) * {total} - CAST(weight AS DECIMAL(19)) * volume"
-    best = f"max(struct({surplus} AS surplus, community))"
-    return materialize(
-        lookup_join(votes, offers, [kind])
-        .groupBy(chooser, "community")
-        .agg(*named(support="sum(vote)", volume="max(volume)", weight=f"max({chooser}_votes)"))
+    choices = (
+        lookup_join(offers, volumes, ["community"])
         .groupBy(chooser)
-        .agg(*named(best=best, weight="max(weight)"))
+        .agg(*named(best=f"max(struct({surplus} AS surplus, community))", weight="max(weight)"))
         .selectExpr(chooser, "best.community", "weight", "best.surplus")
     )
+    return materialize_by(choices, [chooser], shuffled=True)
 
 
-def _merge_fragments(
-    accounts: DataFrame, repos: DataFrame, votes: DataFrame, total: int
-) -> DataFrame:
+def _merge_fragments(support: DataFrame, repos: DataFrame, total: int) -> DataFrame:
     """Move each community's repositories into the larger community it is most closely tied to.
 
     Single moves cannot reunite a field that has settled into several parts. A tie counts only if
     it is strong beside the community's own stars, so a small, tight group isn't swallowed.
     """
+    pair = named(community="least(home, community)", community2="greatest(home, community)")
     flows = materialize(
-        lookup_join(votes, accounts.selectExpr("actor", "community AS home"), ["actor"])
-        .transform(lookup_join, repos, ["repo"])
-        .groupBy("home", "community")
-        .agg(*named(flow="sum(vote)"))
-        .selectExpr(
-            "stack(2, home, community, flow, 0L, community, home, 0L, flow)"
-            " AS (community, community2, sent, received)"
+        support.withColumnRenamed("community", "home")
+        .join(repos.hint("merge"), "repo")
+        .groupBy(*pair)
+        .agg(
+            *named(
+                sent="sum(IF(home <= community, support, 0))",
+                received="sum(IF(home > community, support, 0))",
+            )
         )
     )
-    sizes = flows.groupBy("community").agg(
-        *named(
-            given="sum(sent)",
-            taken="sum(received)",
-            kept="sum(IF(community = community2, sent, 0))",
+    ends = flows.selectExpr(
+        "community = community2 AS is_inside",
+        "stack(2, community, sent, received, community2, received, sent)"
+        " AS (community, sent, received)",
+    )
+    sizes = materialize(
+        ends.groupBy("community").agg(
+            *named(given="sum(sent)", taken="sum(received)", kept="sum(IF(is_inside, sent, 0))")
         )
     )
     by_chance = f"given * (taken2 / {total}) + given2 * (taken / {total})"
-    moves = (
-        lookup_join(flows, sizes, ["community"])
+    moves = materialize(
+        lookup_join(flows.where("community < community2"), sizes, ["community"])
         .transform(lookup_join, as_second(sizes), ["community2"])
-        .where("taken2 > taken OR (taken2 = taken AND community2 > community)")
-        .groupBy("community", "community2", "kept")
-        .agg(*named(tie=f"sum(sent + received) - max({by_chance})"))
-        .where(f"tie > {_MIN_TIE} * kept")
-        .groupBy("community")
-        .agg(*named(larger="max_by(community2, struct(tie, community2))"))
-    )
-    return materialize(
-        lookup_join(repos, moves, ["community"], "left").selectExpr(
-            "repo", "coalesce(larger, community) AS community", "weight"
+        .selectExpr(
+            f"sent + received - ({by_chance}) AS tie",
+            "IF(taken2 >= taken, community, community2) AS smaller",
+            "IF(taken2 >= taken, community2, community) AS larger",
+            "IF(taken2 >= taken, kept, kept2) AS own",
         )
+        .where(f"tie > {_MIN_TIE} * own")
+        .groupBy(*named(community="smaller"))
+        .agg(*named(larger="max_by(larger, struct(tie, larger))"))
+    )
+    merged = lookup_join(repos, moves, ["community"], "left").selectExpr(
+        "repo", "coalesce(larger, community) AS community", "weight"
     )
+    return materialize_by(merged, ["repo"])
 
 
 def _describe(stars: DataFrame, accounts: DataFrame, repos: DataFrame) -> DataFrame:
