@@ -114,6 +114,7 @@ def scores_by_rule_set(verdicts: ActivityVerdicts, rule_sets: DataFrame) -> Data
 
     The costly part, the overlap of repositories, doesn't depend on these thresholds and is
     computed once. Rule sets are settings, so they enter the plan as literals, a few at a time.
+    A member is repeated per rule set with only the repositories that one of them suspects.
     """
     statistics = materialize(verdicts.partner_statistics)
     chunks = list(batched(rule_sets.toLocalIterator(), _RULE_SETS_PER_PASS)) or [()]
@@ -133,8 +134,10 @@ def _scores_under(
 ) -> DataFrame:
     rules = labels.RuleColumns()
     keys = ("rule_set", *cohorts.keys)
-    cohorts = replace(cohorts, members=cohorts.members.select("*", rule_sets), keys=keys)
     suspicious = labels.suspicious_repos(statistics.select("*", rule_sets), rules)
-    verdicts = labels.actor_labels(cohorts, materialize(suspicious.select(*keys, "repo")), rules)
+    suspicious = materialize(suspicious.select(*keys, "repo"))
+    cohorts = labels.narrowed_to(cohorts, suspicious.drop("rule_set").distinct())
+    cohorts = replace(cohorts, members=cohorts.members.select("*", rule_sets), keys=keys)
+    verdicts = labels.actor_labels(cohorts, suspicious, rules)
     runs = None if targets is None else targets.select("*", rule_sets)
     return labels.activity_score(verdicts, runs, keys)
