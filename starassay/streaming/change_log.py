@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from starassay.functions.columns import is_one_of, named
 from starassay.settings import FOLD_EVERY
 from starassay.toolkit.files import Folder, one_task_per_core
-from starassay.toolkit.skew import latest_per_key, lookup_join
+from starassay.toolkit.scratch import materialize_by
+from starassay.toolkit.skew import fits_broadcast, latest_per_key, lookup_join
 
 # Turns logged rows, which have the extra column ``batch``, into the current rows without it.
 Fold = Callable[[DataFrame], DataFrame]
@@ -77,6 +78,14 @@ class ChangeLog:
             return self.changes().where(is_one_of(self.key, [key for (key,) in few]))
         return lookup_join(self.changes(), keys, [self.key], "left_semi")
 
+    def rows_of(self, wanted: DataFrame) -> DataFrame:
+        """The folded ``changes_of``, shuffled once and stored by key for all that groups by it."""
+        keys = wanted.select(self.key)
+        if fits_broadcast(keys) or keys.count() <= _KEYS_PER_LOOKUP:
+            return self.fold(materialize_by(self.changes_of(wanted), [self.key]))
+        found = self.changes().join(keys.hint("merge"), self.key, "left_semi")
+        return self.fold(materialize_by(found, [self.key], shuffled=True))
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self.fold(self.changes())

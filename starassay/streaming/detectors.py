@@ -69,8 +69,7 @@ def stream_activity_scores(
             unscored = watched.join(scored, "target_repo", "left_anti")
             due = materialize(affected.union(unscored).distinct())
         cohort = materialize(cohorts.fold(cohorts.changes_of(due)))
-        theirs = traits.fold(traits.changes_of(cohort))
-        scores.append(ActivityVerdicts(cohort, theirs, due, rules).scores, batch)
+        scores.append(ActivityVerdicts(cohort, traits.rows_of(cohort), due, rules).scores, batch)
 
     needed = events.where(BY_PERSON).select("actor", "type", "repo", "org", "created_at")
     return LiveTable(job.start(needed, apply), scores)
