@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from starassay.functions.columns import named, union_all
 from starassay.functions.events import IS_CONTRIBUTION, IS_FORK, IS_STAR
 from starassay.functions.times import SECONDS_PER_DAY, time_bucket, within_seconds
-from starassay.operators.cohorts import cohort_activity
-from starassay.toolkit.scratch import materialize
+from starassay.operators.cohorts import cohort_activity, stored_by_account
+from starassay.toolkit.scratch import joins_within_buckets, materialize, materialize_by
 from starassay.toolkit.skew import first_per_group, lookup_join
 
 
@@ -116,13 +116,14 @@ def post_star_engagement(labels: DataFrame, events: DataFrame, days: int = 30) -
     Time is cut into periods of that length, so the time after a star holds an event exactly if it
     holds the last event of the star's period or the first of the next. Only those are joined to
     the stars, which keeps an account with many stars and many events from multiplying the two.
+    Stars and events are shuffled once, by account, and all up to the totals happens there.
     """
     seconds = days * SECONDS_PER_DAY
     member = ["target_repo", "fake_acct", "actor"]
-    stars = materialize(
-        labels.select(*member, "star_time", *named(period=time_bucket("star_time", seconds)))
-    )
-    ends = _period_ends(cohort_activity(events, stars), seconds)
+    stars = labels.select(*member, "star_time", *named(period=time_bucket("star_time", seconds)))
+    stars = materialize_by(stars, ["actor"])
+    theirs = stored_by_account(events.select("actor", "type", "repo", "created_at"), stars)
+    ends = _period_ends(theirs, seconds)
     on_repo = ends.where("kind IN ('fork', 'contribution')").selectExpr("*", "repo AS target_repo")
     # Of the two outermost repositories at least one is not the target.
     anywhere = first_per_group(
@@ -133,8 +134,8 @@ def post_star_engagement(labels: DataFrame, events: DataFrame, days: int = 30) -
     )
     later = union_all(
         [
-            lookup_join(stars, on_repo, ["actor", "period", "target_repo"]),
-            lookup_join(stars, anywhere, ["actor", "period"]),
+            stars.join(on_repo.hint("merge"), ["actor", "period", "target_repo"]),
+            stars.join(anywhere.hint("merge"), ["actor", "period"]),
         ]
     ).where(f"created_at > star_time AND {within_seconds('created_at', 'star_time', seconds)}")
     habits = {
@@ -143,13 +144,15 @@ def post_star_engagement(labels: DataFrame, events: DataFrame, days: int = 30) -
         "active_elsewhere": "count_if(kind = 'work' AND repo <> target_repo) > 0",
         "silent": "count(kind) = 0",
     }
-    return (
+    totals = (
         union_all([stars, later])
         .groupBy(*member)
         .agg(*named(**habits))
         .groupBy("target_repo", "fake_acct")
         .agg(*named(accounts="count(*)", **{habit: f"count_if({habit})" for habit in habits}))
     )
+    with joins_within_buckets(events.sparkSession):
+        return materialize(totals)
 
 
 def _period_ends(events: DataFrame, seconds: int) -> DataFrame:
@@ -162,7 +165,7 @@ def _period_ends(events: DataFrame, seconds: int) -> DataFrame:
         IF(NOT {IS_STAR} AND repo IS NOT NULL, 'work', NULL),
         CASE WHEN {IS_FORK} THEN 'fork' WHEN {IS_CONTRIBUTION} THEN 'contribution' END)"""
     place = named(repo="IF(kind = 'any', NULL, repo)", period=time_bucket("created_at", seconds))
-    spans = materialize(
+    spans = (
         events.selectExpr("*", f"explode({kinds}) AS kind")
         .where("kind IS NOT NULL")
         .groupBy("actor", "kind", *place)
