@@ -43,6 +43,14 @@ def shuffles_of(plans: list[str], *columns: str) -> int:
     return sum(all(re.search(rf"\b{name}#", line) for name in columns) for line in inputs)
 
 
+def shuffled_rows(rows: DataFrame) -> float:
+    """Compute ``rows`` and tell how many rows their shuffles carried, each to three digits."""
+    rows.collect()
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_of(rows))
+    assert counts
+    return sum(map(float, counts))
+
+
 def without_shuffling(column: str, query: str, spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of a query, none of whose steps may shuffle ``column``."""
     with written_plans() as plans:

@@ -2,9 +2,24 @@
 
 from __future__ import annotations
 
-from tests.shuffles.plans import without_shuffling
+from starassay.plans.activity import detect_from_activity
+from tests.shuffles.plans import shuffled_rows, without_shuffling
 
 
 def test_both_detectors_run_without_shuffling_traits(cluster, ring_dir):
     rows = without_shuffling("facet", "run_all_detectors", cluster, ring_dir)
     assert rows.select("accounts", "suspected_by_either").collect() == [(5, 5)]
+
+
+def test_one_hot_account_does_not_move_the_payloads_of_all_others(cluster):
+    events = cluster.range(20_300).selectExpr(
+        "'WatchEvent' AS type",
+        "IF(id < 300, 'hot', string(id % 100)) AS actor",
+        "string(IF(id < 300, id, 0)) AS repo",
+        *[f"string(id) AS {name}" for name in ("org", "avatar_url", "payload")],
+        "TIMESTAMP_NTZ '2023-03-01 00:00:00' AS created_at",
+    )
+    actions = detect_from_activity(events, store_steps=True).actions
+    counts = actions.selectExpr("count(payload)", "count_if(is_target_repo)")
+    assert counts.collect() == [(300 * 300 + 20_000, 20_300)]
+    assert shuffled_rows(counts) < 2_000
