@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import combinations_with_replacement
+from random import Random
+from unittest.mock import patch
+
+from starassay import label_from_activity
 from starassay.queries.scores import run_activity_detector
-from tests.shuffles.plans import shuffles_of, written_plans
+from tests.builders import event, events_frame
+from tests.shuffles.plans import shuffled_rows, shuffles_of, written_plans
 
 
 def test_a_whole_run_shuffles_the_events_once(cluster, ring_dir):
@@ -11,3 +18,14 @@ def test_a_whole_run_shuffles_the_events_once(cluster, ring_dir):
         scores = run_activity_detector(cluster, ring_dir)
     assert shuffles_of(plans, "payload") == 1
     assert scores.collect() == [("t/t", 5, 5, 4, 1, 0, 100.0)]
+
+
+def test_a_large_cohort_shuffles_a_row_per_listed_repository_not_per_pair(cluster):
+    repos = [f"{owner}/{n}" for owner in "az" for n in range(30)]
+    lists = {str(n): sorted(["t/t", *Random(n).sample(repos, 20)]) for n in range(30)}
+    events = events_frame(cluster, [event(actor, repo) for actor in lists for repo in lists[actor]])
+    with patch("starassay.toolkit.skew._SETS_PER_BLOCK", 5):
+        pairs = label_from_activity(events, cluster.sql("SELECT 't/t' target_repo")).partner_counts
+    counts = Counter(p for own in lists.values() for p in combinations_with_replacement(own, 2))
+    assert sorted(pairs.collect()) == sorted(("t/t", *p, n) for p, n in counts.items() if n > 1)
+    assert shuffled_rows(pairs) <= 30 * 21
