@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from unittest.mock import patch
 
-from tests.compare import assert_matches_sql
+from starassay.queries.options import Run
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.shuffles.plans import without_shuffling
 
 
@@ -15,3 +16,13 @@ def test_the_actor_table_is_the_same_with_small_blocks_and_many_crawlers(cluster
     ):
         rows = without_shuffling("facet", "actor_summary", cluster, messy_dir)
     assert_matches_sql("actor_summary", rows, messy_dir)
+
+
+def test_activity_and_similarity_come_side_by_side_without_a_join(cluster, messy_dir):
+    rows = without_shuffling("repo_overlap", "actor_summary", cluster, messy_dir)
+    evidence = Run(cluster, messy_dir).evidence()
+    activity = evidence.actor_activity.drop("actions_per_repo")
+    with patch("starassay.operators.actors._MAX_COPIED_TRAITS", 0):
+        joined = activity.join(evidence.actor_similarity, ["target_repo", "actor"])
+    assert rows.columns[: len(joined.columns) + 1] == [*joined.columns, "actions_per_repo"]
+    assert_same_rows(rows[joined.columns], joined)
