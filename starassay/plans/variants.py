@@ -26,7 +26,7 @@ from starassay.rules import (
     ActivityRules,
     DayRange,
 )
-from starassay.toolkit.scratch import materialize, materialize_by
+from starassay.toolkit.scratch import joins_within_buckets, materialize, materialize_by
 from starassay.toolkit.skew import lookup_join, salted_join
 
 SCAN_RANGE = ("first_day", "last_day")
@@ -53,25 +53,25 @@ def rename_aware_scores(
     """Scores with renamed accounts and repositories joined up, beside the counts by name alone.
 
     ``history`` is the whole log, as a rename after ``days`` still gives the current name.
+    An event that no rename touches is shuffled and stored once for both namings.
     """
-    events = history.where(days.holds())
-    both = union_all(
-        [
-            events.selectExpr("*", "false AS renamed"),
-            with_current_names(events, history).selectExpr("*", "true AS renamed"),
-        ]
-    )
-    verdicts = label_from_activity(both, targets, rules, ["renamed"]).actor_labels
+    events = history.where(days.holds()).selectExpr("*", "actor AS own_actor", "repo AS own_repo")
+    namings = """inline(IF(
+        actor <=> own_actor AND repo <=> own_repo,
+        array(struct(actor, repo, array(false, true) AS renamed)),
+        array(
+            struct(own_actor AS actor, own_repo AS repo, array(false) AS renamed),
+            struct(actor, repo, array(true) AS renamed))))"""
+    both = with_current_names(events, history).selectExpr("type", "org", "created_at", namings)
     runs = targets.selectExpr("target_repo", "explode(array(false, true)) AS renamed")
-    return (
-        labels.activity_score(verdicts, runs, ["renamed", "target_repo"])
-        .groupBy("target_repo")
-        .agg(
-            *named(
-                **{name: f"max({name}) FILTER (WHERE renamed)" for name in labels.SCORE_COLUMNS},
-                total_by_name="max(total_users_starring_repo) FILTER (WHERE NOT renamed)",
-                fake_by_name="max(fake_stars) FILTER (WHERE NOT renamed)",
-            )
+    with joins_within_buckets(history.sparkSession):
+        verdicts = label_from_activity(both, targets, rules, ["renamed"]).actor_labels
+        scores = materialize(labels.activity_score(verdicts, runs, ["renamed", "target_repo"]))
+    return scores.groupBy("target_repo").agg(
+        *named(
+            **{name: f"max({name}) FILTER (WHERE renamed)" for name in labels.SCORE_COLUMNS},
+            total_by_name="max(total_users_starring_repo) FILTER (WHERE NOT renamed)",
+            fake_by_name="max(fake_stars) FILTER (WHERE NOT renamed)",
         )
     )
 

@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
+from starassay.operators.cohorts import stored_by_account
+from starassay.queries.scores import rename_aware_scores
 from tests.shuffles.plans import without_shuffling
 
 
 def test_neither_naming_shuffles_traits(cluster, ring_dir):
     rows = without_shuffling("facet", "rename_aware_scores", cluster, ring_dir)
     assert rows.select("fake_stars", "fake_by_name").collect() == [(5, 5)]
+
+
+def test_events_without_a_rename_are_stored_once_for_both_namings(cluster, ring_dir):
+    with patch("starassay.plans.activity.stored_by_account", wraps=stored_by_account) as storing:
+        rows = rename_aware_scores(cluster, ring_dir)
+    assert [call.args[0].count() for call in storing.call_args_list] == [13]
+    assert rows.collect() == [("t/t", 5, 5, 4, 1, 0, 100.0, 5, 5)]
