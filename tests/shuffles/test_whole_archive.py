@@ -2,9 +2,30 @@
 
 from __future__ import annotations
 
-from tests.shuffles.plans import without_shuffling
+from starassay import label_from_activity
+from starassay.queries.scores import archive_wide_activity_scores
+from starassay.rules import CLUSTER, LOW_ACTIVITY, UNKNOWN
+from tests.builders import event, events_frame, stars_of
+from tests.shuffles.plans import shuffled_rows, without_shuffling, written_plans
 
 
 def test_all_repositories_are_scored_without_shuffling_traits(cluster, ring_dir):
     rows = without_shuffling("facet", "archive_wide_activity_scores", cluster, ring_dir)
     assert rows.selectExpr("count(*)", "sum(fake_stars)").collect() == [(3, 13)]
+
+
+def test_cohorts_and_their_activity_come_from_one_scan(cluster, ring_dir):
+    with written_plans() as plans:
+        archive_wide_activity_scores(cluster, ring_dir)
+    assert sum("archive_events" in plan for plan in plans) == 1
+
+
+def test_only_members_that_can_reach_a_cluster_have_their_repositories_matched(cluster):
+    ring = stars_of("abcd", ["t/t", "s/a", "s/b"])
+    browser = stars_of("e", ["t/t", *[f"e/{n}" for n in range(150)]])
+    quiet = [event(f"quiet{n}", "t/t") for n in range(150)]
+    events = events_frame(cluster, [*ring, *browser, *quiet])
+    labels = label_from_activity(events, cluster.sql("SELECT 't/t' AS target_repo")).actor_labels
+    counts = dict(labels.groupBy("fake_acct").count().collect())
+    assert counts == {CLUSTER: 4, UNKNOWN: 1, LOW_ACTIVITY: 150}
+    assert shuffled_rows(labels) < 100
