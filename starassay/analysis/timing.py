@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from starassay.functions.columns import named, union_all
 from starassay.functions.events import IS_CONTRIBUTION, IS_FORK, IS_STAR
 from starassay.functions.times import SECONDS_PER_DAY, time_bucket, within_seconds
-from starassay.operators.cohorts import cohort_activity, stored_by_account
+from starassay.operators.cohorts import stored_by_account
 from starassay.toolkit.scratch import joins_within_buckets, materialize, materialize_by
 from starassay.toolkit.skew import first_per_group, lookup_join
 
@@ -77,15 +77,15 @@ def star_sittings(
 def dormant_account_stars(events: DataFrame, cohort: DataFrame, min_days: int = 180) -> DataFrame:
     """The stars in ``cohort`` that ended a silence of at least ``min_days`` days.
 
-    Such a star is the first moment of its day, so each day's first and last moment suffice.
+    Such a star is the first moment of its day, so each day's first and last moment suffice. The
+    members' moments are stored by account, and only those of awakened accounts move again.
     """
     if min_days < 1:
         raise ValueError(f"min_days must be at least 1, but is {min_days}")
-    moments = cohort_activity(events, cohort).selectExpr(
-        "actor", "created_at", "to_date(created_at) AS date"
-    )
+    theirs = stored_by_account(events.select("actor", "created_at"), cohort)
+    moments = theirs.selectExpr("*", "to_date(created_at) AS date")
     in_order = "PARTITION BY actor ORDER BY date"
-    awakenings = materialize(
+    awakenings = (
         moments.groupBy("actor", "date")
         .agg(*named(star_time="min(created_at)", last_at="max(created_at)"))
         .selectExpr(
@@ -95,12 +95,15 @@ def dormant_account_stars(events: DataFrame, cohort: DataFrame, min_days: int =
         )
         .where(f"star_time - previous_at >= INTERVAL '{min_days}' DAY")
     )
+    star = ["actor", "star_time"]
+    dormant = materialize(lookup_join(cohort.select("target_repo", *star), awakenings, star))
     followed_up = (
-        lookup_join(moments, awakenings, ["actor", "date"])
-        .groupBy("actor", "star_time", "previous_at")
+        moments.join(dormant, "actor", "left_semi")
+        .transform(lookup_join, dormant.drop("target_repo").distinct(), ["actor", "date"])
+        .groupBy(*star)
         .agg(*named(next_at="min(IF(created_at > star_time, created_at, next_day_at))"))
     )
-    return lookup_join(cohort, followed_up, ["actor", "star_time"]).selectExpr(
+    return lookup_join(dormant, followed_up, star).selectExpr(
         "target_repo",
         "actor",
         "star_time",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from starassay.functions.columns import named
 from starassay.toolkit.scratch import materialize
-from starassay.toolkit.skew import lookup_join, with_group_totals
+from starassay.toolkit.skew import bloom_filters_for, lookup_join, with_group_totals
 
 
 def identical_footprints(stars: DataFrame, min_repos: int = 3, min_accounts: int = 3) -> DataFrame:
@@ -21,11 +21,13 @@ def identical_footprints(stars: DataFrame, min_repos: int = 3, min_accounts: int
         .where(f"size >= {min_repos}")
     )
     alike = with_group_totals(checksums, ["size", "checksum"], accounts="count(*)")
-    lists = materialize(
-        lookup_join(stars, alike.where(f"accounts >= {min_accounts}"), ["actor"], "left_semi")
-        .groupBy("actor")
-        .agg(*named(repos="sort_array(collect_list(repo))"))
-    )
+    candidates = materialize(alike.where(f"accounts >= {min_accounts}").select("actor"))
+    # Every name passes. Spark builds a Bloom filter only from a side that has a comparison on it.
+    theirs = lookup_join(stars, candidates.where("actor >= ''"), ["actor"], "left_semi")
+    with bloom_filters_for(stars.sparkSession, candidates.count()):
+        lists = materialize(
+            theirs.groupBy("actor").agg(*named(repos="sort_array(collect_list(repo))"))
+        )
     return (
         with_group_totals(lists, ["repos"], group_id="min(actor)", group_size="count(*)")
         .where(f"group_size >= {min_accounts}")

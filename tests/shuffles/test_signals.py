@@ -2,9 +2,40 @@
 
 from __future__ import annotations
 
-from tests.shuffles.plans import without_shuffling
+from datetime import datetime
+
+from starassay.analysis.timing import dormant_account_stars
+from starassay.graph.footprints import identical_footprints
+from starassay.operators.cohorts import starring_actors
+from starassay.toolkit.scratch import materialize
+from tests.shuffles.plans import shuffled_rows, shuffles_of, without_shuffling, written_plans
 
 
 def test_signals_are_gathered_without_shuffling_traits(cluster, ring_dir):
     rows = without_shuffling("facet", "stargazer_signal_report", cluster, ring_dir)
     assert rows.selectExpr("count(*)", "count_if(missed_by_detectors)").collect() == [(5, 0)]
+
+
+def test_only_the_moments_of_awakened_accounts_are_shuffled_again(cluster):
+    day = "IF(id < 3, array(0, 200, 201)[int(id)], int(id DIV 20))"
+    events = cluster.range(2_000).selectExpr(
+        "'WatchEvent' AS type",
+        "IF(id < 3, 'sleeper', string(id % 20)) AS actor",
+        "string(id % 3) AS repo",
+        f"TIMESTAMP_NTZ '2023-01-01 00:00:00' + make_dt_interval({day}) AS created_at",
+    )
+    with written_plans() as plans:
+        rows = dormant_account_stars(events, materialize(starring_actors(events)))
+    before, woke, after = datetime(2023, 1, 1), datetime(2023, 7, 20), datetime(2023, 7, 21)
+    assert rows.collect() == [("1", "sleeper", woke, before, 200, after)]
+    assert shuffles_of(plans, "last_at") == 0 and shuffled_rows(rows) < 20
+
+
+def test_stars_are_thinned_out_by_the_accounts_with_a_common_checksum(cluster):
+    stars = cluster.range(300).selectExpr(
+        "string(id DIV 3) AS actor", "string(IF(id < 9, id % 3, id)) AS repo"
+    )
+    with written_plans() as plans:
+        rows = identical_footprints(materialize(stars))
+    assert sorted(rows.collect()) == [(actor, "0", 3, ["0", "1", "2"]) for actor in "012"]
+    assert any("might_contain" in plan for plan in plans)
